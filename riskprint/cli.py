@@ -1,0 +1,277 @@
+"""The command line: one subcommand per job."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass, replace
+from datetime import date
+from typing import Any, TypeVar
+
+from pyspark.sql import SparkSession
+
+from riskprint import queries
+from riskprint.functions.app_lists import ListLayout
+from riskprint.functions.basic import is_before
+from riskprint.model.weights import BACKBONE
+from riskprint.operators.inference import BATCH_SIZE, spread_for_model
+from riskprint.operators.labels import OOT, Labelling, labelled_lists
+from riskprint.plans import data_sets, encoded_store, scoring
+from riskprint.plans.finetuning import Finetuning, finetune
+from riskprint.plans.preprocessing import Preprocessing, audit_uploads, preprocess
+from riskprint.plans.pretraining import Pretraining, pretrain
+from riskprint.plans.risk_model import STAGES, RiskModelBuild
+from riskprint.session import build_session
+from riskprint.sources import tables
+from riskprint.sources.models import load_model
+from riskprint.sources.vocabularies import load_vocabulary
+from riskprint.streaming import outcomes, scores, uploads
+from riskprint.streaming.runtime import Pace
+
+Options, Report = argparse.Namespace, dict[str, Any]
+Settings = TypeVar("Settings")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("riskprint").setLevel(logging.INFO)
+    print(json.dumps(run(argv), indent=2, default=str))
+
+
+def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> Report:
+    """Run the job that ``argv`` names and return its report. Bad options end the process before Spark starts."""
+    options = build_parser().parse_args(argv)
+    return options.job(spark or build_session(), options)
+
+
+def _settings(defaults: Settings, options: Options) -> Settings:
+    """``defaults`` with every field that an option of the same name sets, in nested settings too."""
+    changes = {}
+    for field in fields(defaults):
+        current, given = getattr(defaults, field.name), getattr(options, field.name, None)
+        if is_dataclass(current):
+            changes[field.name] = _settings(current, options)
+        elif given is not None:
+            changes[field.name] = tuple(given) if isinstance(given, list) else given
+    return replace(defaults, **changes)
+
+
+def _upload_sources(options: Options) -> list[str]:
+    return tables.upload_paths(options.data_dir, tables.FIXED_UPLOAD_SOURCES) + options.extra_source
+
+
+def _preprocess(spark: SparkSession, options: Options) -> Report:
+    done = preprocess(spark, _upload_sources(options), options.output, options.vocab, _settings(Preprocessing(), options))
+    return {"rows": done.rows, "vocabulary_size": len(done.vocabulary), "columns": done.table.columns}
+
+
+def _validate(spark: SparkSession, options: Options) -> Report:
+    summary = audit_uploads(spark, {path: path for path in options.uploads}, options.output, _settings(ListLayout(), options))
+    return {"statuses": [row.asDict() for row in summary.orderBy("source", "status").collect()]}
+
+
+def _merge(spark: SparkSession, options: Options) -> Report:
+    batch = tables.stack_sources(spark, options.uploads, tables.UPLOAD_COLUMNS)
+    store = encoded_store.open_store(spark, options.output)
+    return {"keyless_rows": encoded_store.merge_uploads(store, batch, load_vocabulary(spark, options.vocab))}
+
+
+def _prepare_pretrain(spark: SparkSession, options: Options) -> Report:
+    settings = _settings(Pretraining(), options)
+    sets = data_sets.prepare_pretraining_sets(spark, options.data, options.output, settings.train_share, settings.training.seed)
+    return {"reused": sets.reused, "sets": sets.figures}
+
+
+def _prepare_finetune(spark: SparkSession, options: Options) -> Report:
+    sets = data_sets.prepare_labelled_sets(spark, options.data, options.labels, options.output, _settings(Labelling(), options))
+    return {"reused": sets.reused, "sets": sets.figures}
+
+
+def _pretrain(spark: SparkSession, options: Options) -> Report:
+    return pretrain(spark, options.data, options.output, _settings(Pretraining(), options)).report()
+
+
+def _finetune(spark: SparkSession, options: Options) -> Report:
+    return finetune(spark, options.data, options.labels, options.output, options.pretrained, _settings(Finetuning(), options)).report()
+
+
+def _build(spark: SparkSession, options: Options) -> Report:
+    settings = (_settings(defaults, options) for defaults in (Preprocessing(), Pretraining(), Finetuning()))
+    steps = RiskModelBuild(_upload_sources(options), options.labels, options.output, *settings).run(spark, options.stage or STAGES)
+    return {stage: {"reused": step.reused, **step.report} for stage, step in steps.items()}
+
+
+def _score(spark: SparkSession, options: Options) -> Report:
+    model = load_model(spark, options.model, scoring.CLASSIFIER_PARTS)
+    return {"rows": scoring.score_lists(data_sets.read_lists(spark, options.data), model, options.output, options.bs).count()}
+
+
+def _score_uploads(spark: SparkSession, options: Options) -> Report:
+    model, vocabulary = load_model(spark, options.model, scoring.CLASSIFIER_PARTS), load_vocabulary(spark, options.vocab)
+    batch = spread_for_model(tables.stack_sources(spark, options.uploads, {"app_name": "string"}))
+    return {"rows": tables.write_table(scoring.scored_uploads(batch, vocabulary, model, options.bs), options.output).count()}
+
+
+def _evaluate(spark: SparkSession, options: Options) -> Report:
+    labelling, model = _settings(Labelling(), options), load_model(spark, options.model, scoring.CLASSIFIER_PARTS)
+    statements, lists = data_sets.read_statements(spark, options.labels, labelling), data_sets.read_lists(spark, options.data)
+    return scoring.evaluate(labelled_lists(statements, lists, labelling, (OOT,)), model, options.output, labelling.label_column, options.bs)
+
+
+def _stream(spark: SparkSession, options: Options) -> Report:
+    def path(table: str) -> str:
+        return tables.table_path(options.data_dir, table)
+
+    def vocabulary():
+        return load_vocabulary(spark, options.vocab or path("saved_vocab"))
+
+    def model():
+        return load_model(spark, options.model or path("model_weights"), scoring.CLASSIFIER_PARTS)
+
+    def baseline():
+        cutoff = _settings(Labelling(), options).oot_cutoff
+        return tables.read_table(spark, options.data_dir, "backtest_scores").where(is_before("apply_time", cutoff))
+
+    sources, where = options.uploads or tables.upload_paths(options.data_dir), (options.output, _settings(Pace(), options))
+    starters = {
+        "encode-uploads": lambda: uploads.encode(spark, sources, vocabulary(), *where),
+        "score-uploads": lambda: uploads.score(spark, sources, vocabulary(), model(), *where),
+        "vocabulary-candidates": lambda: uploads.count_candidates(spark, sources, vocabulary(), *where),
+        "upload-quality": lambda: uploads.watch_quality(spark, sources, vocabulary(), *where),
+        "latest-scores": lambda: scores.track_latest(spark, path("score_log"), *where),
+        "score-drift": lambda: scores.watch_drift(spark, path("score_log"), baseline(), *where),
+        "current-outcomes": lambda: outcomes.track_outcomes(spark, path("loan_labels"), *where),
+        "labelled-scores": lambda: outcomes.label_scores(spark, path("score_log"), path("loan_labels"), *where),
+    }
+    return {"rows": starters[options.name]().finish().count()}
+
+
+STREAMS = (
+    "encode-uploads",
+    "score-uploads",
+    "vocabulary-candidates",
+    "upload-quality",
+    "latest-scores",
+    "score-drift",
+    "current-outcomes",
+    "labelled-scores",
+)
+
+
+def _query(spark: SparkSession, options: Options) -> Report:
+    result = tables.write_table(queries.catalogue()[options.name](spark, options.data_dir), options.output)
+    return {"rows": result.count(), "columns": result.columns}
+
+
+def _source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--data-dir", required=True, help="folder with uploads_ok.parquet and uploads_em.parquet")
+    command.add_argument("--extra-source", action="append", default=[], help="a further upload table; may be repeated")
+    command.add_argument("--min-count", type=int, default=Preprocessing.min_count, help="occurrences that earn a token (%(default)s)")
+    command.add_argument("--max-vocab", dest="max_size", type=int, default=Preprocessing.max_size, help="most tokens (%(default)s)")
+
+
+def _layout_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--name-field", help=f"the field of an entry that is listed ({ListLayout.name_field})")
+    command.add_argument("--sort-field", help=f"the field that orders the entries ({ListLayout.sort_field})")
+    command.add_argument("--descending", action=argparse.BooleanOptionalAction, help="largest first (the default)")
+
+
+def _upload_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--uploads", nargs="+", required=True, help="upload tables")
+
+
+def _vocabulary_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--vocab", required=True, help="the vocabulary's YAML file")
+
+
+def _list_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--data", required=True, help="the table of encoded lists")
+
+
+def _split_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--train-share", type=float, help=f"share of lists to train on ({Pretraining.train_share})")
+
+
+def _seed_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--seed", type=int, help="seed of all random draws (42)")
+
+
+def _label_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--labels", required=True, help="the table of statements on loan outcomes")
+    command.add_argument("--label-column", help=f"the outcome to learn ({Labelling.label_column})")
+    command.add_argument("--oot-cutoff", type=date.fromisoformat, help=f"first out-of-time day ({Labelling.oot_cutoff})")
+    command.add_argument("--val-cutoff", type=date.fromisoformat, help="first day of a separate validation period")
+    command.add_argument("--sample-weight", action=argparse.BooleanOptionalAction, help="weight rows by their known apps (on)")
+    command.add_argument("--time-weight", action=argparse.BooleanOptionalAction, help="also weight them by their year (on)")
+
+
+def _training_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--lr", dest="learning_rate", type=float, help="peak learning rate")
+    command.add_argument("--epochs", type=int, help="most epochs")
+    command.add_argument("--bs", dest="batch_size", type=int, help="rows per step of one worker")
+    command.add_argument("--workers", type=int, help="models trained side by side (all cores)")
+    command.add_argument("--local-steps", type=int, help="most steps between two averagings")
+    for size in ("vocab-size", "max-len", "token-size", "hidden-size", "ffn-size", "layers", "heads"):
+        command.add_argument(f"--{size}", type=int, help="size of a new model")
+    _seed_options(command)
+
+
+def _tuning_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--pretrained", help="the model to start from, if it exists")
+    command.add_argument("--freeze", dest="frozen", nargs="+", choices=BACKBONE, help="parts that are not trained")
+    command.add_argument("--frozen-epochs", type=int, help="epochs after which they are trained too")
+    command.add_argument("--patience", type=int, help="epochs without a better AUC that end the run (2)")
+
+
+def _stage_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--stage", action="append", choices=STAGES, help="run only this stage; may be repeated")
+
+
+def _model_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model", required=True, help="a saved model's folder, or a table of weights")
+    command.add_argument("--bs", type=int, default=BATCH_SIZE, help="most lists scored at once (%(default)s)")
+
+
+def _stream_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=STREAMS)
+    command.add_argument("--data-dir", required=True, help="folder with a landing folder NAME.parquet per table")
+    command.add_argument("--uploads", nargs="+", help="landing folders of uploads, if not those in the data folder")
+    command.add_argument("--vocab", help="a vocabulary other than the data folder's")
+    command.add_argument("--model", help="a model other than the data folder's")
+    command.add_argument("--oot-cutoff", type=date.fromisoformat, help="end of the drift baseline")
+    command.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    command.add_argument("--files-per-batch", type=int, help=f"most files per source and batch ({Pace.files_per_batch})")
+
+
+def _query_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("name", choices=sorted(queries.catalogue()), metavar="NAME", help="one of: %(choices)s")
+    command.add_argument("--data-dir", required=True, help="folder with the lender's tables")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="riskprint", description="Credit-risk modelling from app lists, on Spark.", allow_abbrev=False)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, job: Callable[[SparkSession, Options], Report], purpose: str, *option_sets: Callable) -> None:
+        command = commands.add_parser(name, help=purpose, description=purpose, allow_abbrev=False)
+        command.add_argument("--output", required=True, help="where the result is saved")
+        for add_options in option_sets:
+            add_options(command)
+        command.set_defaults(job=job)
+
+    add("preprocess", _preprocess, "turn raw uploads into a vocabulary and token lists", _source_options, _vocabulary_options, _layout_options)
+    add("validate", _validate, "count unusable uploads and set them aside", _upload_options, _layout_options)
+    add("merge", _merge, "merge uploads into the store of newest lists", _upload_options, _vocabulary_options)
+    add("prepare-pretrain", _prepare_pretrain, "save a random train and val set", _list_options, _split_options, _seed_options)
+    add("prepare-finetune", _prepare_finetune, "save the labelled sets", _list_options, _label_options)
+    add("pretrain", _pretrain, "learn to predict hidden apps", _list_options, _split_options, _training_options)
+    add("finetune", _finetune, "learn to predict default", _list_options, _label_options, _training_options, _tuning_options)
+    add("build", _build, "go from raw uploads to a risk model", _source_options, _layout_options, _label_options, _training_options, _stage_options)
+    add("score", _score, "score encoded lists", _list_options, _model_options)
+    add("score-uploads", _score_uploads, "score raw uploads", _upload_options, _vocabulary_options, _model_options)
+    add("evaluate", _evaluate, "score the out-of-time set and report AUC and KS", _list_options, _label_options, _model_options)
+    add("stream", _stream, "run or resume a streaming job", _stream_options)
+    add("query", _query, "save the result of a ready-made query", _query_options)
+    return parser

@@ -1,0 +1,55 @@
+"""Model quality within the segments that a lender watches."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskprint.functions.basic import is_finite, month_of
+from riskprint.functions.sequences import known_count
+from riskprint.operators.joins import salted_join
+from riskprint.operators.labels import OUTCOME, current_outcomes
+from riskprint.operators.ranking import LABEL, SCORE, judged_rows, ranking_metrics
+from riskprint.tokens import TOKENS
+
+# The size class of a score whose application has no list.
+NO_LIST = -1
+
+
+def unique_scores(score_log: DataFrame) -> DataFrame:
+    """Each finite score of an at-least-once log once. Copies agree in every column, so all are grouped on."""
+    return score_log.where(is_finite(SCORE)).select("score_id", "model_name", "scored_at", SCORE).distinct()
+
+
+def metrics_by_grain(scored: DataFrame, by: Sequence[str], grains: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``ranking_metrics`` of several groupings in one pass; columns outside a row's ``grain`` are null."""
+    columns = list(dict.fromkeys(name for names in grains.values() for name in names))
+    per_grain = judged_rows(scored).withColumn("grain", F.explode(F.lit(list(grains))))
+    in_grain = {
+        column: F.when(F.col("grain").isin([grain for grain, names in grains.items() if column in names]), F.col(column))
+        for column in columns
+    }
+    return ranking_metrics(per_grain.withColumns(in_grain), [*by, "grain", *columns])
+
+
+def metrics_by_list_size(scored: DataFrame, lists: DataFrame, by: Sequence[str], floors: Sequence[int]) -> DataFrame:
+    """The ``ranking_metrics`` by ``min_known``: the highest of ``floors`` that an application's fullest list reaches."""
+    sizes = lists.where(F.col("apply_no").isNotNull()).groupBy("apply_no").agg(F.max(known_count(TOKENS)).alias("known"))
+    sized = salted_join(judged_rows(scored).select("apply_no", *by, SCORE, LABEL), sizes, "apply_no", "left")
+    floor = F.greatest(F.lit(NO_LIST), *(F.when(F.col("known") >= floor, floor) for floor in floors))
+    return ranking_metrics(sized.withColumn("min_known", floor), [*by, "min_known"])
+
+
+def live_performance(score_log: DataFrame, statements: DataFrame) -> DataFrame:
+    """The ``ranking_metrics`` of each application's first live score against its latest outcome, by model and month."""
+    first_scores = (
+        score_log.where(F.col("apply_no").isNotNull() & is_finite(SCORE))
+        .groupBy("model_name", F.col("apply_no").alias("order_id"))
+        .agg(F.min(F.struct("scored_at", "score_id", SCORE)).alias("first"))
+    )
+    judged = first_scores.join(current_outcomes(statements), "order_id", "left").select(
+        "model_name", month_of("first.scored_at").alias("month"), f"first.{SCORE}", F.col(OUTCOME).alias(LABEL)
+    )
+    return ranking_metrics(judged, ["model_name", "month"])
