@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType, VariantType
 
-from riskprint.functions.basic import ColumnOrName, as_column, bind
+from riskprint.functions.basic import bind
 
 MISSING, BLANK, MALFORMED, UNSORTABLE, EMPTY, VALID = "missing", "blank", "malformed", "unsortable", "empty", "valid"
 
@@ -35,17 +36,19 @@ class ListLayout:
     descending: bool = True
 
 
-def app_names(text: ColumnOrName, layout: ListLayout = ListLayout()) -> Column:
+@cache
+def app_names(text_column: str, layout: ListLayout = ListLayout()) -> Column:
     """The names in an upload, in time order with ties as written; empty if unusable, null for null text.
 
     Entries without the name field are skipped, a JSON null stays a null element, and any other
     value that is not a string becomes its JSON text.
     """
-    text, nothing = as_column(text), F.array().cast("array<string>")
+    text, nothing = F.col(text_column), F.array().cast("array<string>")
 
     def in_order(entries: Column, key: Callable[[Column], Column], value: Callable[[Column], Column]) -> Column:
         def keyed(entry: Column, place: Column) -> Column:
-            return F.struct(key(entry), -place if layout.descending else place, value(entry).alias("value"))
+            tie_break = -place if layout.descending else place
+            return F.struct(key(entry).alias("key"), tie_break.alias("place"), value(entry).alias("value"))
 
         return F.sort_array(F.transform(entries, keyed), asc=not layout.descending)["value"]
 
@@ -60,9 +63,10 @@ def app_names(text: ColumnOrName, layout: ListLayout = ListLayout()) -> Column:
     return F.when(text.isNotNull(), _read(text, layout, from_plain, from_described, nothing))
 
 
-def upload_profile(text: ColumnOrName, layout: ListLayout = ListLayout()) -> Column:
+@cache
+def upload_profile(text_column: str, layout: ListLayout = ListLayout()) -> Column:
     """A struct of the upload's ``status`` and, if valid, its ``entries`` and how many are ``nameless`` or ``untimed``."""
-    text = as_column(text)
+    text = F.col(text_column)
 
     def profile(status: str, *counts: Column) -> Column:
         named = zip(counts or [F.lit(0)] * 3, ("entries", "nameless", "untimed"))
@@ -101,7 +105,8 @@ def _read(
 
     def after_text_parse(parsed: Column) -> Column:
         as_text, as_json = parsed[_BODY][0], _parse(text, layout, VariantType(), VariantType())[_BODY][0]
-        described = F.zip_with(as_text, as_json, lambda texts, values: _describe(texts, values, layout))
+        typed = F.zip_with(as_text, as_json, lambda texts, values: _with_json_types(texts, values, layout))
+        described = F.transform(typed, _describe)
         well_formed = _is_one_array(parsed, layout) & F.forall(as_text, F.isnotnull)
         return F.when(well_formed, bind(described, from_described)).otherwise(if_malformed)
 
@@ -123,27 +128,31 @@ def _is_one_array(parsed: Column, layout: ListLayout) -> Column:
     return parsed[_ERROR].isNull() & ends_there & F.get(parsed[_BODY], 0).isNotNull()
 
 
-def _describe(texts: Column, values: Column, layout: ListLayout) -> Column:
-    """One entry's name, whether it has that field, the ``kind`` of its time (null if absent) and its sort key."""
-    name, written, time = texts[layout.name_field], texts[layout.sort_field], values[layout.sort_field]
-
-    def described(json_type: Column) -> Column:
-        quoted, numeric = json_type == "STRING", json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
-        present = time.isNotNull() | written.isNotNull()
-        # The decimal separates whole numbers that are too large for a double to tell apart.
-        key = F.struct(
-            F.when(numeric, time.try_cast("double")).otherwise(0.0),
-            F.when(numeric, written.try_cast("decimal(38,0)")).otherwise(0),
-            F.when(quoted, written),
-        )
-        return F.struct(
-            name.alias("name"),
-            (name.isNotNull() | values[layout.name_field].isNotNull()).alias("named"),
-            F.when(quoted, "string").when(numeric, "number").when(present, "other").alias("kind"),
-            key.alias("time"),
-        )
-
-    return bind(F.schema_of_variant(time), described)
+def _with_json_types(texts: Column, values: Column, layout: ListLayout) -> Column:
+    """One entry's fields as text, beside what only their JSON values tell: presence and type."""
+    name, time = texts[layout.name_field], values[layout.sort_field]
+    return F.struct(
+        name.alias("name"),
+        (name.isNotNull() | values[layout.name_field].isNotNull()).alias("named"),
+        texts[layout.sort_field].alias("written"),
+        F.schema_of_variant(time).alias("json_type"),
+        time.try_cast("double").alias("number"),
+    )
+
+
+def _describe(entry: Column) -> Column:
+    """An entry's name, whether it has that field, the ``kind`` of its time (null if absent) and its sort key."""
+    json_type, written = entry["json_type"], entry["written"]
+    quoted, numeric = json_type == "STRING", json_type.isin("BIGINT", "DOUBLE") | json_type.startswith("DECIMAL")
+    present = json_type.isNotNull() | written.isNotNull()
+    # The decimal separates whole numbers that are too large for a double to tell apart.
+    key = F.struct(
+        F.when(numeric, entry["number"]).otherwise(0.0).alias("number"),
+        F.when(numeric, written.try_cast("decimal(38,0)")).otherwise(0).alias("whole"),
+        F.when(quoted, written).alias("text"),
+    )
+    kind = F.when(quoted, "string").when(numeric, "number").when(present, "other")
+    return F.struct(entry["name"].alias("name"), entry["named"].alias("named"), kind.alias("kind"), key.alias("time"))
 
 
 def _is_sortable(described: Column) -> Column:

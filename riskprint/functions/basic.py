@@ -18,7 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing ``value`` once per row however often the body mentions it."""
+    """``body(value)``, computing ``value`` once per row however often the body mentions it.
+
+    Lambdas inside the body must not mention it: Spark 4.1 loses track of a variable that a nested
+    lambda captures when the result is passed to a Python function.
+    """
     return F.transform(F.array(value), body)[0]
 
 

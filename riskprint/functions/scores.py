@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import ColumnOrName, as_column, bind, is_finite, total
+from riskprint.functions.basic import ColumnOrName, as_column, is_finite
 
 DECISION_THRESHOLD = 0.5
 
@@ -55,20 +55,15 @@ def cross_entropy(logits: ColumnOrName, label: ColumnOrName) -> Column:
     return log_loss(default - good, label)
 
 
-def bin_number(value: ColumnOrName, edges: ColumnOrName, edge_count: int) -> Column:
-    """How many of the rising ``edges`` lie at or below ``value``, found by bisection."""
-    value = as_column(value)
-    strides = F.array(*(F.lit(1 << power) for power in reversed(range(max(edge_count, 1).bit_length()))))
+def bin_number(value: str, edges: str, bins: int) -> Column:
+    """How many of a row's own inner ``edges`` lie at or below ``value``; null if it has none."""
+    return F.expr(" + ".join(["0", *(f"int(get(`{edges}`, {place}) <= `{value}`)" for place in range(bins - 1))]))
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(edges, passed + stride - 1) <= value, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
-
-
-def bin_totals(bin_no: ColumnOrName, rows: ColumnOrName, bins: int) -> Column:
-    """An aggregate: the array of how many ``rows`` fall into each bin."""
-    return F.array(*(total(F.when(as_column(bin_no) == number, as_column(rows))) for number in range(bins)))
+def bin_totals(bin_no: str, bins: int, rows: str | None = None) -> Column:
+    """An aggregate: the array of how many rows fall into each bin, each input row standing for ``rows`` of them."""
+    weight = f"`{rows}`" if rows else "1"
+    return F.array(*(F.expr(f"coalesce(sum(if(`{bin_no}` = {number}, {weight}, 0)), 0)") for number in range(bins)))
 
 
 def stability_term(expected_share: Column, actual_share: Column) -> Column:
@@ -84,6 +79,7 @@ def stability_index(expected_counts: ColumnOrName, actual_counts: ColumnOrName)
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     def shares(counts: ColumnOrName) -> Column:
-        return bind(array_sum(counts), lambda n: F.when(n > 0, F.transform(counts, lambda count: count / n)))
+        rows = array_sum(counts)
+        return F.when(rows > 0, F.zip_with(counts, F.array_repeat(rows, F.size(counts)), lambda count, n: count / n))
 
     return array_sum(F.zip_with(shares(expected_counts), shares(actual_counts), stability_term))

@@ -29,6 +29,16 @@ class Masking:
         if self.vocab_size <= FIRST_APP_TOKEN:
             raise ValueError("masking needs at least one app token to draw stand-ins from")
 
+    def is_target(self, row_key: ColumnOrName, position: Column) -> Column:
+        """Whether the model has to predict this position of the row with that key."""
+        return uniform(row_key, position) < self.probability
+
+    def shown(self, row_key: ColumnOrName, position: Column, token: Column) -> Column:
+        """What the model sees in place of the ``token`` at a target."""
+        treatment, choice = (uniform(row_key, position, F.lit(purpose)) for purpose in (1, 2))
+        stand_in = (choice * (self.vocab_size - FIRST_APP_TOKEN)).cast("int") + FIRST_APP_TOKEN
+        return F.when(treatment < MASKED_SHARE, MASK).when(treatment < MASKED_SHARE + RANDOM_SHARE, stand_in).otherwise(token)
+
 
 def list_length(tokens: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(tokens), F.lit(0))
@@ -74,25 +84,3 @@ def length_mask(length: Column, max_len: int = MAX_LEN) -> Column:
 def padding_mask(input_ids: ColumnOrName) -> Column:
     """The attention mask derived from the tokens alone, which also hides a padding token inside a list."""
     return F.transform(input_ids, lambda token: (token != PAD).cast("bigint"))
-
-
-def shown_at_targets(tokens: ColumnOrName, row_key: Column, masking: Masking) -> Column:
-    """For each position the token that the model sees if it is a target, and null if it is not.
-
-    One draw per position decides everything: the lowest stretch of [0, 1) masks the token, the next
-    is divided evenly among the app tokens, and the last one below the probability keeps the token.
-    """
-    masked_below = masking.probability * MASKED_SHARE
-    random_width = masking.probability * RANDOM_SHARE
-    apps = masking.vocab_size - FIRST_APP_TOKEN
-
-    def shown(token: Column, draw: Column) -> Column:
-        stand_in = F.least(((draw - masked_below) * (apps / random_width)).cast("int"), F.lit(apps - 1))
-        return (
-            F.when(draw < masked_below, MASK)
-            .when(draw < masked_below + random_width, stand_in + FIRST_APP_TOKEN)
-            .when(draw < masking.probability, token)
-        )
-
-    draws = F.transform(F.array_repeat(row_key, F.size(tokens)), lambda key, place: uniform(key, place))
-    return F.zip_with(tokens, draws, shown)

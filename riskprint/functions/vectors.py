@@ -1,36 +1,27 @@
-"""Arithmetic on short vectors of known length, written out term by term so that Spark compiles it."""
+"""Arithmetic on columns of short vectors of known length, written out term by term so that Spark compiles it."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import ColumnOrName, as_column
-
 
-def dot(left: ColumnOrName, right: ColumnOrName, size: int) -> Column:
-    left, right = as_column(left), as_column(right)
-    return reduce(operator.add, (left[i] * right[i] for i in range(size)))
+def dot(left: str, right: str, size: int) -> Column:
+    return F.expr(" + ".join(f"`{left}`[{i}] * `{right}`[{i}]" for i in range(size)))
 
 
-def norm(vector: ColumnOrName, size: int) -> Column:
+def norm(vector: str, size: int) -> Column:
     return F.sqrt(dot(vector, vector, size))
 
 
-def distance(left: ColumnOrName, right: ColumnOrName, size: int) -> Column:
-    left, right = as_column(left), as_column(right)
-    gaps = (left[i] - right[i] for i in range(size))
-    return F.sqrt(reduce(operator.add, (gap * gap for gap in gaps)))
+def distance(left: str, right: str, size: int) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow(`{left}`[{i}] - `{right}`[{i}], 2)" for i in range(size))))
 
 
-def is_nonzero(vector: ColumnOrName) -> Column:
+def is_nonzero(vector: str) -> Column:
     return (F.array_max(vector) != 0) | (F.array_min(vector) != 0)
 
 
-def mean_vector(vector: ColumnOrName, size: int) -> Column:
+def mean_vector(vector: str, size: int) -> Column:
     """An aggregate: the mean of a group's vectors, summed on the map side."""
-    vector = as_column(vector)
-    return F.array(*(F.avg(vector[i]) for i in range(size)))
+    return F.array(*(F.expr(f"sum(`{vector}`[{i}]) / count(*)") for i in range(size)))

@@ -36,15 +36,17 @@ def _normal_cdf_series(dtype: np.dtype) -> list[np.ndarray]:
 
 
 def gelu(x: np.ndarray) -> Step:
-    offset = np.clip(x, -_CDF_REACH, _CDF_REACH) * _CDF_STEPS
+    offset = np.clip(x, -_CDF_REACH, _CDF_REACH)
+    offset *= _CDF_STEPS
     nearest = np.rint(offset)
     offset -= nearest
-    places = (nearest + _CDF_REACH * _CDF_STEPS).astype(np.intp)
+    places = nearest.astype(np.intp)
+    places += _CDF_REACH * _CDF_STEPS
     highest, *lower = _normal_cdf_series(x.dtype)
     cdf = highest.take(places, mode="clip")
     for term in lower:
         cdf *= offset
-        cdf += term.take(places, mode="clip")
+        cdf += term.take(places, mode="clip", out=nearest)
     return x * cdf, lambda dy: dy * (cdf + x * np.exp(x * x * -0.5) / math.sqrt(2 * math.pi))
 
 
@@ -81,6 +83,7 @@ class Network:
     def __init__(self, model: Model, gradient: Model | None = None, random: np.random.Generator | None = None):
         self.architecture, self.tensors, self.random = model.architecture, model.tensors(), random
         self.gradients = gradient.tensors() if gradient else None
+        self._laid_out: dict[str, np.ndarray] = {}
         # A head's values i and i + half are rotated together. Placed side by side, they are one complex number.
         halves = np.arange(self.architecture.hidden_size).reshape(self.architecture.heads, 2, -1)
         self._paired = halves.transpose(0, 2, 1).ravel()
@@ -104,7 +107,7 @@ class Network:
 
     def token_logits(self, head_outputs: np.ndarray) -> Step:
         """Every token's logit; the output layer shares its matrix with the token vectors."""
-        logits = head_outputs @ self.tensors["token"].T
+        logits = head_outputs @ self._transposed("token")
         logits += self.tensors["mlm_bias"]
 
         def back(dy: np.ndarray) -> np.ndarray:
@@ -114,6 +117,14 @@ class Network:
 
         return logits, back
 
+    def _transposed(self, name: str, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A matrix ready to be multiplied by. While scoring it does not change, and a copy in that layout is faster."""
+        if self.gradients:
+            return self.tensors[name][rows].T
+        if name not in self._laid_out:
+            self._laid_out[name] = self.tensors[name][rows].T.copy()
+        return self._laid_out[name]
+
     def _lookup(self, input_ids: np.ndarray) -> Step:
         def back(dy: np.ndarray) -> np.ndarray:
             learns, width = input_ids != PAD, dy.shape[-1]
@@ -124,7 +135,7 @@ class Network:
         return self.tensors["token"].take(input_ids, axis=0), back
 
     def _linear(self, name: str, x: np.ndarray, outputs: np.ndarray | slice = slice(None)) -> Step:
-        weight = self.tensors[f"{name}.weight"][outputs]
+        weight = self._transposed(f"{name}.weight", outputs).T
         rows = x.reshape(-1, x.shape[-1]) if self.gradients else x
         y = rows @ weight.T
         y += self.tensors[f"{name}.bias"][outputs]
@@ -192,7 +203,7 @@ class Network:
         values, back_values = self._linear(f"{prefix}v", x)
         queries, keys, values = by_head(queries), by_head(keys), by_head(values)
 
-        shares = queries @ keys.swapaxes(2, 3)
+        shares = queries @ keys.swapaxes(2, 3).copy()
         if padding is not None:
             shares += np.where(padding, -np.inf, 0).astype(x.dtype)[:, None, None]
         shares -= shares.max(axis=3, keepdims=True)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,8 +9,7 @@ from pyspark.sql import functions as F
 
 from riskprint.model.batches import Ragged, as_vectors, blocks_by_width
 from riskprint.operators.presence_models import APPS, present_apps
-from riskprint.operators.task_sums import sum_over_tasks
-from riskprint.session import core_count, materialize
+from riskprint.operators.task_sums import RepeatedScan
 
 # Every task holds all the vectors, so they may have no more values than this.
 MAX_VECTOR_VALUES = 1 << 26
@@ -30,8 +27,7 @@ def learn_app_vectors(lists: DataFrame, size: int = 128, passes: int = 3, seed:
     a pass averages each list's vectors and adds the average back to the list's apps, which is linear
     in the list's length.
     """
-    spark, tasks = lists.sparkSession, core_count(lists.sparkSession)
-    rows = materialize(lists.repartition(tasks).select(present_apps().alias(APPS)))
+    rows = lists.select(present_apps().alias(APPS))
     most_apps = MAX_VECTOR_VALUES // size
     counted = rows.select(F.explode(APPS).alias("token")).groupBy("token").agg(F.count("*").alias("lists"))
     apps = counted.limit(most_apps + 1).toArrow().sort_by("token")
@@ -41,35 +37,25 @@ def learn_app_vectors(lists: DataFrame, size: int = 128, passes: int = 3, seed:
     tokens, counts = apps["token"].to_numpy(), apps["lists"].to_numpy()[:, None]
     scale = 1 / np.sqrt(counts + COUNT_PRIOR)
     start = np.random.default_rng(seed).normal(size=(len(tokens), size))
-    vectors = start
+    scan, vectors = RepeatedScan(rows), start
     for _ in range(passes if len(tokens) else 0):
         basis = np.zeros_like(vectors)
         basis[:, : len(tokens)] = np.linalg.qr(vectors)[0] * scale
         independent = counts * (counts.T @ basis) / counts.sum()
-        vectors = (_spread_through_lists(rows, tokens, basis.astype(np.float32), tasks) - independent) * scale
+        observed = scan.sum(_spread_through_lists, (tokens, basis.astype(np.float32)), basis.shape)
+        vectors = (observed - independent) * scale
     # An app that tells nothing about the others, such as the only one, keeps a direction of its own.
     vectors = vectors + 1e-12 * start
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    return spark.createDataFrame(apps.append_column("vector", as_vectors(vectors.astype(np.float32))))
+    return lists.sparkSession.createDataFrame(apps.append_column("vector", as_vectors(vectors.astype(np.float32))))
 
 
-def _spread_through_lists(rows: DataFrame, tokens: np.ndarray, vectors: np.ndarray, tasks: int) -> np.ndarray:
+def _spread_through_lists(batch: pa.RecordBatch, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """For every app, the sum over the lists that hold it of each list's mean vector."""
-    shared, shape = rows.sparkSession.sparkContext.broadcast((tokens, vectors)), vectors.shape
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        known, basis = shared.value
-        sums = np.zeros(shape)
-        for batch in batches:
-            listed = Ragged(batch[APPS])
-            apps = known.searchsorted(listed.values)
-            means = _group_sums(basis, apps, listed.lengths) / np.maximum(listed.lengths, 1, dtype=np.float32)[:, None]
-            sums += _group_sums(means, listed.row_numbers()[apps.argsort()], np.bincount(apps, minlength=len(known)))
-        return sums
-
-    sums = sum_over_tasks(rows, summarise, vectors.size, tasks, np.float32)
-    shared.destroy()
-    return sums.reshape(shape)
+    (tokens, vectors), listed = known, Ragged(batch[APPS])
+    apps = tokens.searchsorted(listed.values)
+    means = _group_sums(vectors, apps, listed.lengths) / np.maximum(listed.lengths, 1, dtype=np.float32)[:, None]
+    return _group_sums(means, listed.row_numbers()[apps.argsort()], np.bincount(apps, minlength=len(tokens)))
 
 
 def _group_sums(matrix: np.ndarray, members: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,9 +53,10 @@ def lookalikes(vectors: DataFrame, size: int, statements: DataFrame, cutoff: dat
     direction = np.subtract(means[1], means[0]) if len(means) == 2 else np.zeros(size)
     length = float(np.linalg.norm(direction))
 
-    similarity = dot("vector", array_literal(direction.tolist(), "double"), size) / (norm("vector", size) * length)
+    similarity = dot("vector", "direction", size) / (norm("vector", size) * length)
     order = [F.desc("similarity"), F.col("apply_no")]
     candidates = known.where(F.col("recent") & is_nonzero("vector") & F.lit(length > 0))
+    candidates = candidates.withColumn("direction", array_literal(direction.tolist(), "double"))
     best = candidates.select("apply_no", similarity.alias("similarity")).orderBy(*order).limit(count)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank_no"), "apply_no", "similarity")
 
@@ -67,9 +70,6 @@ class Segments(NamedTuple):
 
 def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, max_passes: int = 30) -> Segments:
     """Cluster applications by k-means. Equal vectors stay together, and no cluster is empty while two vectors share one."""
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
     # A fixed layout of the rows makes the seeded start, and so the grouping, repeatable.
     laid_out = vectors.select("apply_no", "vector").repartition(core_count(vectors.sparkSession), "apply_no")
     points = materialize(laid_out.sortWithinPartitions("apply_no"))

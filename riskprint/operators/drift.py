@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import day_of, is_finite, month_of, total
 from riskprint.functions.scores import bin_number, bin_totals, stability_index
-from riskprint.operators.joins import lookup_table
-from riskprint.operators.ordering import join_groups, quantile_edges, value_counts
-from riskprint.operators.sketches import sketched_quantiles
+from riskprint.operators.joins import join_groups, lookup_table
+from riskprint.operators.ordering import quantile_edges, value_counts, with_bin
+from riskprint.operators.sketches import few_sketches, sketched_quantiles
 
 BINS = 10
 
@@ -36,7 +36,7 @@ def approximate_stability(
     """As ``stability``, but nothing is sorted: the ``edges`` come from a sketch, and ``psi`` is exact for them."""
     finite = rows.where(is_finite(value) & is_expected.isNotNull())
     fractions = [step / bins for step in range(1, bins)]
-    edges = lookup_table(finite.where(is_expected).groupBy(*by).agg(sketched_quantiles(value, fractions).alias("edges")))
+    edges = lookup_table(few_sketches(finite.where(is_expected)).groupBy(*by).agg(sketched_quantiles(value, fractions).alias("edges")))
     counts = finite.select(*by, value, is_expected.cast("long").alias("expected"), (~is_expected).cast("long").alias("actual"))
     return join_groups(_compare(counts, edges, by, value, bins), edges, by)
 
@@ -53,27 +53,23 @@ def baseline(expected: DataFrame, by: Sequence[str], value: str, bins: int = BIN
     """Each group's exact ``edges`` and ``expected_counts``: all that later samples need to be compared with it."""
     counts = value_counts(expected, by, value)
     edges = quantile_edges(counts, by, value, bins)
-    totals = _binned(counts, edges, by, value, bins).groupBy(*by).agg(bin_totals("_bin", "n", bins).alias("expected_counts"))
+    totals = _binned(counts, edges, by, value, bins).groupBy(*by).agg(bin_totals("_bin", bins, "n").alias("expected_counts"))
     return join_groups(totals, edges, by)
 
 
 def histogram(rows: DataFrame, by: Sequence[str], value: str, edges: Sequence[float]) -> DataFrame:
     """Each group's rows ``n`` and their ``share`` per ``bin_no``, empty bins included; the outer bins are unbounded."""
-    if sorted(edges) != list(edges):
-        raise ValueError("edges must not fall")
-    bin_no = bin_number(value, F.lit([float(edge) for edge in edges]), len(edges))
     groups = (
-        rows.where(is_finite(value))
-        .select(*by, bin_no.alias("_bin"))
+        with_bin(rows.where(is_finite(value)), value, edges, "_bin")
         .groupBy(*by)
-        .agg(F.count("*").alias("_rows"), bin_totals("_bin", F.lit(1), len(edges) + 1).alias("_counts"))
+        .agg(F.count("*").alias("_rows"), bin_totals("_bin", len(edges) + 1).alias("_counts"))
     )
     bins = groups.select(*by, "_rows", F.posexplode("_counts").alias("bin_no", "n"))
     return bins.select(*by, "bin_no", "n", F.try_divide("n", "_rows").alias("share"))
 
 
 def _binned(counts: DataFrame, edges: DataFrame, by: Sequence[str], value: str, bins: int) -> DataFrame:
-    return join_groups(counts, edges, by).withColumn("_bin", bin_number(value, "edges", bins - 1))
+    return join_groups(counts, edges, by).withColumn("_bin", bin_number(value, "edges", bins))
 
 
 def _compare(counts: DataFrame, edges: DataFrame, by: Sequence[str], value: str, bins: int) -> DataFrame:
@@ -82,7 +78,7 @@ def _compare(counts: DataFrame, edges: DataFrame, by: Sequence[str], value: str,
         figures += [
             total(sample).alias(f"n_{sample}"),
             F.try_divide(F.sum(F.col(value) * F.col(sample)), F.sum(sample)).alias(f"mean_{sample}"),
-            bin_totals("_bin", sample, bins).alias(f"_{sample}"),
+            bin_totals("_bin", bins, sample).alias(f"_{sample}"),
         ]
     compared = _binned(counts, edges, by, value, bins).groupBy(*by).agg(*figures)
     return compared.withColumn("psi", stability_index("_expected", "_actual")).drop("_expected", "_actual")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +34,16 @@ def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFra
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
+    """Attach a table with one row per group to ``rows``. Null is a group, and without ``by`` all rows are one."""
+    if not by:
+        (values,) = per_group.collect()
+        return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in per_group.schema.toNullable()})
+    theirs = {name: f"_of_{name}" for name in by}
+    same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    return rows.join(per_group.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
@@ -44,7 +55,12 @@ def salted_join(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"cannot salt a join of type {how}")
-    parts = _parts_of_heavy_keys(left, right if how == "inner" else right.limit(0), key, rows_per_salt)
+    right = right.where(F.col(key).isNotNull())
+    if how == "inner":
+        parts = _parts_of_heavy_keys(left.where(F.col(key).isNotNull()), right, key, rows_per_salt)
+    else:
+        # A left row has to meet all its partners in one place, and null is a key that stays and can be heavy.
+        parts = _parts_of_heavy_keys(left, right.limit(0), key, rows_per_salt)
     if parts.num_rows == 0:
         return left.join(right, key, how)
     heavy = F.broadcast(left.sparkSession.createDataFrame(parts))
@@ -53,7 +69,7 @@ def salted_join(
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
         # The partition number also separates exact copies, and is the same when a task is retried.
         own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), own_parts)
-        dealt = rows.join(heavy, key, "left").withColumn(own, F.when(own_parts > 1, own_salt).otherwise(0))
+        dealt = join_groups(rows, heavy, [key]).withColumn(own, F.when(own_parts > 1, own_salt).otherwise(0))
         return dealt.select(*rows.columns, own, F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other))
 
     joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), [key, "_left", "_right"], how)
@@ -65,8 +81,7 @@ def _parts_of_heavy_keys(left: DataFrame, right: DataFrame, key: str, rows_per_s
     seen_per_part = rows_per_salt * SAMPLED_SHARE
     heaviest = F.greatest("_left", "_right")
     seen = (
-        keys.where(F.col(key).isNotNull())
-        .sample(SAMPLED_SHARE, seed=0)
+        keys.sample(SAMPLED_SHARE, seed=0)
         .groupBy(key)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
         .where((heaviest > seen_per_part) | (F.least("_left", "_right") > math.sqrt(seen_per_part)))

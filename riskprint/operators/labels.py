@@ -6,8 +6,10 @@ either side multiply. Null application numbers never match.
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,14 +52,11 @@ class Labelling:
     def splits(self) -> tuple[str, ...]:
         return (TRAIN, OOT) if self.val_cutoff is None else (TRAIN, VAL, OOT)
 
-    def split(self) -> Column:
-        """The split of a row, from its ``apply_time``."""
-        return (
-            F.when(F.col("apply_time").isNull(), UNDATED)
-            .when(is_before("apply_time", self.val_cutoff or self.oot_cutoff), TRAIN)
-            .when(is_before("apply_time", self.oot_cutoff), VAL)
-            .otherwise(OOT)
-        )
+    def periods(self) -> dict[str, Column]:
+        """The condition on ``apply_time`` that puts a row into each split."""
+        for_training = is_before("apply_time", self.val_cutoff or self.oot_cutoff)
+        in_time = is_before("apply_time", self.oot_cutoff)
+        return {TRAIN: for_training, VAL: in_time & ~for_training, OOT: ~in_time, UNDATED: F.isnull("apply_time")}
 
     def count_weight(self) -> Column:
         return F.least(known_count(TOKENS) / self.full_count, F.lit(1.0))
@@ -75,11 +74,10 @@ def labelled_lists(
     statements: DataFrame, lists: DataFrame, labelling: Labelling = Labelling(), splits: tuple[str, ...] | None = None
 ) -> DataFrame:
     """The pairs in ``splits``, by default all dated ones, with their ``split`` and, on training rows, their weight."""
-    decided = (
-        statements.where(is_decided(labelling.label_column))
-        .select("order_id", "apply_time", labelling.split().alias("split"), F.col(labelling.label_column).cast("int"))
-        .where(F.col("split").isin(*(splits or labelling.splits)))
-    )
+    periods, label = labelling.periods(), F.col(labelling.label_column)
+    wanted = reduce(operator.or_, (periods[split] for split in splits or labelling.splits))
+    split = F.coalesce(*(F.when(condition, name) for name, condition in periods.items())).alias("split")
+    decided = statements.where(is_decided(label) & wanted).select("order_id", "apply_time", split, label.cast("int"))
     pairs = salted_join(decided, lists.select(F.col("apply_no").alias("order_id"), TOKENS), "order_id")
     return pairs.withColumn(WEIGHT, F.when(F.col("split") == TRAIN, labelling.weight()))
 
@@ -101,10 +99,10 @@ def _per_application(statements: DataFrame, lists: DataFrame, counts: dict[str,
 def split_sizes(statements: DataFrame, lists: DataFrame, labelling: Labelling = Labelling()) -> DataFrame:
     """Every split's pairs ``n``, ``applications``, ``positives`` and ``positive_pct``, the undated pairs included."""
     splits, label = (*labelling.splits, UNDATED), F.col(labelling.label_column)
-    counts = {}
+    counts, periods = {}, labelling.periods()
     for split in splits:
-        counts[f"{split}_rows"] = labelling.split() == split
-        counts[f"{split}_defaults"] = (labelling.split() == split) & (label == 1)
+        counts[f"{split}_rows"] = periods[split]
+        counts[f"{split}_defaults"] = periods[split] & (label == 1)
 
     def figures(split: str) -> Column:
         pairs = F.col(f"{split}_rows") * F.col("list_rows")
@@ -115,7 +113,7 @@ def split_sizes(statements: DataFrame, lists: DataFrame, labelling: Labelling =
             total(F.col(f"{split}_defaults") * F.col("list_rows")).alias("positives"),
         )
 
-    applications = _per_application(statements.where(is_decided(label)), lists, counts)
+    applications = _per_application(statements.where(F.col("order_id").isNotNull() & is_decided(label)), lists, counts)
     sizes = applications.agg(F.array(*map(figures, splits)).alias("splits")).select(F.inline("splits"))
     return sizes.withColumn("positive_pct", F.try_divide(100.0 * F.col("positives"), "n"))
 

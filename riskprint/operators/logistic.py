@@ -2,13 +2,14 @@
 
 Each model minimises its weighted mean log loss plus ``penalty`` times the sum of its squared
 coefficients; the intercept is free and features are not rescaled. Tasks add up loss and gradient,
-and L-BFGS, started from the features' covariance, needs some twenty passes to reach the minimum.
-MLlib's solver rescales features internally, and with many rare ones needs about ten times as many.
+and L-BFGS, started from the features' covariance, takes a few dozen passes until no partial
+derivative exceeds the tolerance. MLlib's solver rescales features internally, and with many rare
+ones takes hundreds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Iterator, Sequence
+from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,23 +19,21 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import ColumnOrName, array_literal, as_column
 from riskprint.model.batches import Ragged, as_matrix
-from riskprint.operators.task_sums import sum_over_tasks
-from riskprint.session import core_count, materialize
+from riskprint.operators.task_sums import RepeatedScan
 from riskprint.sources import files
 
 PENALTY = 0.0005
-
-# A fit ends once no partial derivative of its objective is larger than this.
-GRADIENT_TOLERANCE = 1e-8
 MAX_PASSES = 500
 
 
 class Presence:
     """Features that are 1 at the distinct positions a row lists, and 0 elsewhere."""
 
+    GRADIENT_TOLERANCE = 1e-7
+
     def __init__(self, lists: pa.Array, size: int):
         listed = Ragged(lists)
-        self.rows, self.columns, self.shape = listed.row_numbers(), listed.values, (len(lists), size)
+        self.rows, self.columns, self.shape = listed.row_numbers(), listed.values.astype(np.intp), (len(lists), size)
 
     def times(self, coefficients: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, coefficients[self.columns], self.shape[0])
@@ -63,6 +62,8 @@ class Presence:
 class Dense:
     """Features given as a short vector per row."""
 
+    GRADIENT_TOLERANCE = 1e-10
+
     def __init__(self, vectors: pa.Array, size: int):
         self.matrix = as_matrix(vectors, size)
 
@@ -126,26 +127,17 @@ def fit_logistic(
     penalty: float = PENALTY,
 ) -> list[LogisticModel | None]:
     """One model of ``size`` features per weighting; ``None`` where either class has no weight. A null weight counts as 0."""
-    spark, tasks = rows.sparkSession, core_count(rows.sparkSession)
     weights = F.array(*(F.coalesce(as_column(weighting).cast("double"), F.lit(0.0)) for weighting in weightings))
-    examples = rows.select(as_column(features).alias("features"), F.col(label).cast("double").alias("label"), weights.alias("weights"))
-    examples = materialize(examples.repartition(tasks))
+    examples = RepeatedScan(rows.select(features, F.col(label).cast("double"), weights).toDF("features", "label", "weights"))
     model_count = len(weightings)
 
     def one_pass(figures: Callable[..., np.ndarray], width: int, points: dict[int, np.ndarray | None]) -> np.ndarray:
-        shared = spark.sparkContext.broadcast(points)
-
-        def summarise(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums = np.zeros((len(shared.value), width))
-            for batch in batches:
-                design, labels = kind(batch["features"], size), batch["label"].to_numpy()
-                row_weights = as_matrix(batch["weights"], model_count)
-                sums += [figures(design, labels, row_weights[:, number], point) for number, point in shared.value.items()]
-            return sums
+        def of_batch(batch: pa.RecordBatch, open_fits: dict[int, np.ndarray | None]) -> np.ndarray:
+            design, labels = kind(batch["features"], size), batch["label"].to_numpy()
+            row_weights = as_matrix(batch["weights"], model_count)
+            return np.array([figures(design, labels, row_weights[:, number], point) for number, point in open_fits.items()])
 
-        sums = sum_over_tasks(examples, summarise, len(points) * width, tasks)
-        shared.destroy()
-        return sums.reshape(len(points), width)
+        return examples.sum(of_batch, points, (len(points), width))
 
     moments = one_pass(_moments, 2 + size + kind.moment_count(size), dict.fromkeys(range(model_count)))
     searches = {number: _search(kind, size, sums, penalty) for number, sums in enumerate(moments) if sums[:2].all()}
@@ -186,20 +178,26 @@ def _search(kind: FeatureKind, size: int, moments: np.ndarray, penalty: float) -
         penalised = np.concatenate([[0.0], point[1:]])
         return sums[0] / total + penalty * penalised @ penalised, sums[1:] / total + 2 * penalty * penalised
 
+    def by_covariance(gradient: np.ndarray) -> np.ndarray:
+        slopes = solve(gradient[1:] - gradient[0] * means)
+        return np.concatenate([[gradient[0] / (rate * (1 - rate)) - means @ slopes], slopes])
+
     def newton_step(gradient: np.ndarray) -> np.ndarray:
         shares = []
         for move, change in reversed(memory):
             shares.append(move @ gradient / (move @ change))
             gradient = gradient - shares[-1] * change
-        slopes = solve(gradient[1:] - gradient[0] * means)
-        step = np.concatenate([[gradient[0] / (rate * (1 - rate)) - means @ slopes], slopes])
+        step = by_covariance(gradient)
+        if memory:
+            move, change = memory[-1]
+            step *= move @ change / (change @ by_covariance(change))
         for (move, change), share in zip(memory, reversed(shares)):
             step += (share - change @ step / (move @ change)) * move
         return -step
 
     point = np.concatenate([[np.log(moments[1] / moments[0])], np.zeros(size)])
     loss, gradient = objective(point, (yield point))
-    while np.abs(gradient).max() > GRADIENT_TOLERANCE:
+    while np.abs(gradient).max() > kind.GRADIENT_TOLERANCE:
         move = newton_step(gradient)
         while True:
             new_loss, new_gradient = objective(point + move, (yield point + move))

@@ -1,26 +1,46 @@
 """Exact running totals and quantiles over groups of any size.
 
 A window over a whole group would sort the group in one task. Here equal values are first merged
-into one row, and the rows that remain are cut into ranges of values, which are sorted apart.
+into one row, and the rows that remain are cut into ranges of values. Each range is sorted apart and
+starts from the sums of the ranges below it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import array_literal, is_finite
-from riskprint.functions.scores import bin_number
-from riskprint.operators.joins import lookup_table
-from riskprint.session import materialize, shuffle_width
+from riskprint.functions.basic import is_finite
+from riskprint.operators.joins import join_groups, lookup_table
+from riskprint.session import materialize
 
-RANGES_PER_TASK = 4
-MAX_RANGES = 20_000
+# A table with no more rows than this is sorted sooner than it is cut into ranges.
+MAX_UNCUT_ROWS = 100_000
 
+ROWS_PER_RANGE, MAX_RANGES, SAMPLES_PER_RANGE = 10_000, 50_000, 20
 
-def value_counts(rows: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, Column] | None = None) -> DataFrame:
+
+def with_bin(rows: DataFrame, value: str, edges: Sequence[float], output: str) -> DataFrame:
+    """Add how many of the strictly rising ``edges`` lie at or below each finite ``value``."""
+    if any(low >= high for low, high in zip(edges, edges[1:])):
+        raise ValueError("edges must be in rising order")
+    if not edges:
+        return rows.withColumn(output, F.lit(0))
+    # Adding zero turns a negative zero, which the bisection would place below zero, into a plain one.
+    splits = [-math.inf, *(edge + 0.0 for edge in edges), math.inf]
+    bisection = Bucketizer(splits=splits, inputCol="_plain", outputCol="_found", handleInvalid="keep")
+    binned = bisection.transform(rows.withColumn("_plain", F.col(value) + 0.0))
+    return binned.select(*rows.columns, F.col("_found").cast("int").alias(output))
+
+
+def value_counts(
+    rows: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row per group and distinct finite ``value``, with the rows that meet each condition in ``counts``.
 
     Without conditions all rows are counted as ``n``. The result is kept in the shared folder, since
@@ -31,42 +51,52 @@ def value_counts(rows: DataFrame, by: Sequence[str], value: str, counts: Mapping
     return materialize(counted.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items())))
 
 
-def running_totals(counts: DataFrame, by: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
+def running_totals(
+    counts: DataFrame, by: Sequence[str], value: str, measures: Sequence[str], needed: Column | None = None
+) -> DataFrame:
     """Add to the rows of ``value_counts`` each measure's ``cum_`` up to their value and its group's ``total_``.
 
-    Each range is opened by an extra row that carries the sums of all lower ranges and the group's
-    totals, so no join or broadcast is needed and null is a group like any other.
+    With ``needed``, a condition on those columns, only the rows that meet it are returned. It is
+    first applied to whole ranges as if they were rows, so ranges that fail it are never sorted.
     """
-    ranges = min(RANGES_PER_TASK * shuffle_width(counts.sparkSession), MAX_RANGES)
-    edges = sorted(set(counts.approxQuantile(value, [i / ranges for i in range(1, ranges)], 0.5 / ranges)))
-    range_no = bin_number(value, array_literal(edges, "double"), len(edges))
-    ranged = counts.withColumn("_range", range_no)
-
-    group = Window.partitionBy(*by).orderBy("_range")
-    lower_ranges = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = (
-        ranged.groupBy(*by, "_range")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+    needed = F.lit(True) if needed is None else needed
+    size = counts.count()
+    if size <= MAX_UNCUT_ROWS:
+        return _accumulated(counts, by, value, measures).where(needed)
+
+    ranged, cell = with_bin(counts, value, _range_edges(counts, value, size), "_range"), ["_range", *by]
+    range_sums = ranged.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
+    starts = (
+        _accumulated(range_sums, by, "_range", measures)
+        .where(needed)
         .select(
-            *by,
-            "_range",
-            *(F.sum(name).over(all_ranges).alias(f"total_{name}") for name in measures),
-            *(F.sum(name).over(lower_ranges).alias(name) for name in measures),
+            *cell,
+            *(f"total_{name}" for name in measures),
+            *((F.col(f"cum_{name}") - F.col(name)).alias(f"cum_{name}") for name in measures),
         )
     )
+    in_range = Window.partitionBy(*cell).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    started = join_groups(ranged, lookup_table(starts), cell, "inner")
+    sums = {f"cum_{name}": F.col(f"cum_{name}") + F.sum(name).over(in_range) for name in measures}
+    return started.withColumns(sums).drop("_range")
+
+
+def _accumulated(rows: DataFrame, by: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
+    """Running totals by a plain window, for rows whose number per group is known to be small."""
+    group = Window.partitionBy(*by).orderBy(order)
+    frames = {
+        "cum": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = (F.sum(name).over(frame).alias(f"{kind}_{name}") for kind, frame in frames.items() for name in measures)
+    return rows.select("*", *sums)
 
-    in_range = Window.partitionBy(*by, "_range").orderBy(F.asc_nulls_first(value))
-    so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        ranged.unionByName(openings, allowMissingColumns=True)
-        .select(
-            *counts.columns,
-            *(F.sum(name).over(so_far).alias(f"cum_{name}") for name in measures),
-            *(F.max(f"total_{name}").over(so_far).alias(f"total_{name}") for name in measures),
-        )
-        .where(F.col(value).isNotNull())
-    )
+
+def _range_edges(counts: DataFrame, value: str, size: int) -> list[float]:
+    """Edges that make ranges of about equal size. They come from a sample, which affects nothing but that balance."""
+    ranges = min(math.ceil(size / ROWS_PER_RANGE), MAX_RANGES)
+    sample = counts.select(value).sample(min(ranges * SAMPLES_PER_RANGE / size, 1.0), seed=0).toArrow()
+    return np.unique(np.sort(sample[value].to_numpy())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]).tolist()
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int = 10, measure: str = "n") -> DataFrame:
@@ -75,33 +105,20 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int
     Step ``s`` is the value at rank ``(n - 1) * s / parts``, interpolated linearly. Ranks are worked
     out in whole numbers, so a whole rank or equal neighbours give a stored value exactly.
     """
-    ranked = running_totals(counts.where(F.col(measure) > 0), by, value, [measure]).select(
-        *by,
-        value,
-        (F.col(f"cum_{measure}") - F.col(measure)).alias("_first"),
-        (F.col(f"cum_{measure}") - 1).alias("_last"),
-        (F.col(f"total_{measure}") - 1).alias("_top"),
-        F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("step"),
-    )
-    scaled_rank = F.col("_top") * F.col("step")
-    is_neighbour = (scaled_rank > (F.col("_first") - 1) * parts) & (scaled_rank < (F.col("_last") + 1) * parts)
-    low, high, fraction = F.min(value), F.max(value), F.max(scaled_rank % parts) / parts
-    return ranked.where(is_neighbour).groupBy(*by, "step").agg(F.least(low + (high - low) * fraction, high).alias(value))
+    through, top_rank = F.col(f"cum_{measure}"), F.col(f"total_{measure}") - 1
+
+    def is_next_to(step: Column) -> Column:
+        """Whether a row holds the rank just below or just above that of the step."""
+        return (top_rank * step > (through - F.col(measure) - 1) * parts) & (top_rank * step < through * parts)
+
+    steps = F.sequence(F.lit(0), F.lit(parts))
+    neighbours = running_totals(counts.where(F.col(measure) > 0), by, value, [measure], F.exists(steps, is_next_to))
+    low, high, fraction = F.min(value), F.max(value), F.max(top_rank * F.col("step") % parts) / parts
+    per_step = neighbours.withColumn("step", F.explode(F.filter(steps, is_next_to))).groupBy(*by, "step")
+    return per_step.agg(F.least(low + (high - low) * fraction, high).alias(value))
 
 
 def quantile_edges(counts: DataFrame, by: Sequence[str], value: str, bins: int = 10, measure: str = "n") -> DataFrame:
     """Each group's inner quantiles as the array ``edges``, ready to be joined to its rows."""
     inner = exact_quantiles(counts, by, value, bins, measure).where(F.col("step").between(1, bins - 1))
     return lookup_table(inner.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias("edges")))
-
-
-def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attach a table with one row per group to ``rows``; null is a group, and rows without a match stay."""
-    if not by:
-        values = per_group.first()
-        return rows.withColumns(
-            {field.name: F.lit(values and values[field.name]).cast(field.dataType) for field in per_group.schema}
-        )
-    renamed = per_group.withColumnsRenamed({name: f"_of_{name}" for name in by})
-    same_group = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in by]
-    return rows.join(renamed, same_group, "left").drop(*(f"_of_{name}" for name in by))

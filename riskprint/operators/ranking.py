@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import array_literal, is_finite, ratio_or_zero, total
+from riskprint.functions.basic import is_finite, ratio_or_zero, total
 from riskprint.functions.scores import DECISION_THRESHOLD, bin_number, is_decided
-from riskprint.operators.ordering import join_groups, quantile_edges, running_totals, value_counts
+from riskprint.operators.joins import join_groups
+from riskprint.operators.ordering import quantile_edges, running_totals, value_counts, with_bin
 
 SCORE, LABEL = "probs", "labels"
 
@@ -42,27 +43,33 @@ def twice_won_pairs() -> Column:
 
     It is a decimal because the number of pairs outgrows both a long and a double's whole numbers.
     """
-    return F.col("pos").cast("decimal(18,0)") * (2 * F.col("cum_neg") - F.col("neg")).cast("decimal(18,0)")
+    return F.expr("cast(pos AS decimal(18)) * cast(2 * cum_neg - neg AS decimal(18))")
 
 
 def auc_of_curve() -> Column:
     """An aggregate over a group's curve: the area under its ROC curve, 0 if a class is absent."""
-    return ratio_or_zero(F.sum(twice_won_pairs()).cast("double"), 2.0 * F.sum("pos") * F.sum("neg"))
+    return ratio_or_zero(F.sum(twice_won_pairs()).cast("double"), F.expr("2D * sum(pos) * sum(neg)"))
 
 
 def ks_of_curve() -> Column:
     """An aggregate over a group's curve: the widest gap between the two classes' distributions."""
-    positive, negative = (F.col(f"cum_{side}") / (F.col(f"total_{side}") + KS_GUARD) for side in ("pos", "neg"))
-    return F.when(F.sum("pos") + F.sum("neg") > 0, F.max(F.abs(positive - negative)))
+    gap = f"cum_pos / (total_pos + {KS_GUARD}D) - cum_neg / (total_neg + {KS_GUARD}D)"
+    return F.expr(f"if(sum(pos) + sum(neg) > 0, max(abs({gap})), NULL)")
 
 
-def decision_rates(tp: Column, fp: Column, fn: Column) -> list[Column]:
-    """Precision, recall and F1, each 0 where its denominator is."""
-    return [
-        ratio_or_zero(tp, tp + fp).alias("precision"),
-        ratio_or_zero(tp, tp + fn).alias("recall"),
-        ratio_or_zero(2 * tp, 2 * tp + fp + fn).alias("f1"),
-    ]
+def _with_decision_rates(confusion: DataFrame) -> DataFrame:
+    """Add precision, recall and F1 to confusion counts, each 0 where its denominator is."""
+    return confusion.selectExpr(
+        "*",
+        "tp / greatest(tp + fp, 1) AS precision",
+        "tp / greatest(tp + fn, 1) AS recall",
+        "2 * tp / greatest(2 * tp + fp + fn, 1) AS f1",
+    )
+
+
+def _confusion_counts(flagged: Column) -> list[Column]:
+    cells = {"tp": (flagged, "pos"), "fp": (flagged, "neg"), "tn": (~flagged, "neg"), "fn": (~flagged, "pos")}
+    return [total(F.when(applies, F.col(side))).alias(name) for name, (applies, side) in cells.items()]
 
 
 def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
@@ -71,22 +78,14 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float
     ``scored`` counts all rows of the group, and ``n`` the ``positives`` and ``negatives`` among
     them, on which the metrics rest.
     """
-    flagged = F.col(SCORE) > threshold
-    positives, negatives = total("pos"), total("neg")
-    tp, fp = total(F.when(flagged, F.col("pos"))), total(F.when(flagged, F.col("neg")))
-    return (
-        score_curve(scored, by)
-        .groupBy(*by)
-        .agg(
-            total("n").alias("scored"),
-            (positives + negatives).alias("n"),
-            positives.alias("positives"),
-            negatives.alias("negatives"),
-            auc_of_curve().alias("auc"),
-            ks_of_curve().alias("ks"),
-            F.try_divide(tp + negatives - fp, positives + negatives).alias("acc"),
-            *decision_rates(tp, fp, positives - tp),
-        )
+    figures = [total("n").alias("scored"), auc_of_curve().alias("auc"), ks_of_curve().alias("ks")]
+    groups = score_curve(scored, by).groupBy(*by).agg(*figures, *_confusion_counts(F.col(SCORE) > threshold))
+    return _with_decision_rates(groups).selectExpr(
+        "* EXCEPT (tp, fp, tn, fn)",
+        "tp + fp + tn + fn AS n",
+        "tp + fn AS positives",
+        "fp + tn AS negatives",
+        "try_divide(tp + tn, tp + fp + tn + fn) AS acc",
     )
 
 
@@ -95,21 +94,15 @@ def confusion_by_threshold(scored: DataFrame, by: Sequence[str], thresholds: Seq
 
     Rows are counted once, into the gap between two thresholds, rather than once per threshold.
     """
-    if sorted(set(thresholds)) != list(thresholds):
-        raise ValueError("thresholds must be in rising order")
-    just_above = array_literal((math.nextafter(threshold, math.inf) for threshold in thresholds), "double")
+    just_above = [math.nextafter(threshold, math.inf) for threshold in thresholds]
     gaps = (
-        judged_rows(scored)
-        .groupBy(*by, bin_number(SCORE, just_above, len(thresholds)).alias("_exceeded"))
+        with_bin(judged_rows(scored), SCORE, just_above, "_exceeded")
+        .groupBy(*by, "_exceeded")
         .agg(F.count_if(F.col(LABEL) == 1).alias("pos"), F.count_if(F.col(LABEL) == 0).alias("neg"))
         .withColumn("threshold_no", F.explode(F.sequence(F.lit(1), F.lit(len(thresholds)))))
     )
     flagged = F.col("_exceeded") >= F.col("threshold_no")
-    cells = {"tp": (flagged, "pos"), "fp": (flagged, "neg"), "tn": (~flagged, "neg"), "fn": (~flagged, "pos")}
-    confusion = gaps.groupBy(*by, "threshold_no").agg(
-        *(total(F.when(applies, F.col(side))).alias(name) for name, (applies, side) in cells.items())
-    )
-    return confusion.select("*", *decision_rates(F.col("tp"), F.col("fp"), F.col("fn")))
+    return _with_decision_rates(gaps.groupBy(*by, "threshold_no").agg(*_confusion_counts(flagged)))
 
 
 def band_gains(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
@@ -117,7 +110,7 @@ def band_gains(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFra
     counts = _class_counts(judged_rows(scored), by)
     per_band = (
         join_groups(counts, quantile_edges(counts, by, SCORE, bands), by)
-        .groupBy(*by, bin_number(SCORE, "edges", bands - 1).alias("band"))
+        .groupBy(*by, bin_number(SCORE, "edges", bands).alias("band"))
         .agg(
             (F.sum(F.col(SCORE) * F.col("n")) / F.sum("n")).alias("mean_probs"),
             F.sum("pos").alias("positives"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import array_literal, day_of, is_finite, month_of, total
 from riskprint.operators.ranking import LABEL, SCORE, auc_of_curve, judged_rows, ks_of_curve
+from riskprint.session import shuffle_width
 
 # A sketched quantile's rank is off by at most one in this many rows.
 QUANTILE_ACCURACY = 10_000
@@ -18,6 +19,11 @@ QUANTILE_ACCURACY = 10_000
 DISTINCT_SKETCH_BITS = 15
 
 
+def few_sketches(rows: DataFrame) -> DataFrame:
+    """Let tasks read several files each, so that the sketches to be merged grow with the cluster and not with the data."""
+    return rows.coalesce(4 * shuffle_width(rows.sparkSession))
+
+
 def sketched_quantiles(value: str, fractions: Sequence[float]) -> Column:
     """An aggregate: the array of a group's approximate quantiles, each of them one of its values."""
     return F.percentile_approx(value, array_literal(fractions, "double"), QUANTILE_ACCURACY)
@@ -26,7 +32,7 @@ def sketched_quantiles(value: str, fractions: Sequence[float]) -> Column:
 def approximate_quantiles(rows: DataFrame, by: Sequence[str], value: str, parts: int = 100) -> DataFrame:
     """Each group's exact size ``n`` and its approximate quantile at every inner ``step`` of ``parts``."""
     quantiles = sketched_quantiles(value, [step / parts for step in range(1, parts)])
-    groups = rows.where(is_finite(value)).groupBy(*by).agg(F.count("*").alias("n"), quantiles.alias("_quantiles"))
+    groups = few_sketches(rows.where(is_finite(value))).groupBy(*by).agg(F.count("*").alias("n"), quantiles.alias("_quantiles"))
     steps = groups.select(*by, "n", F.posexplode("_quantiles").alias("step", value))
     return steps.withColumn("step", F.col("step") + 1)
 
@@ -39,7 +45,7 @@ def approximate_ranking(scored: DataFrame, by: Sequence[str], points: int = 2_00
     both metrics move by no more than the two distribution functions together.
     """
     middles = sketched_quantiles(SCORE, [(point + 0.5) / points for point in range(points)])
-    classes = judged_rows(scored).groupBy(*by, LABEL).agg(F.count("*").alias("rows"), middles.alias("points"))
+    classes = few_sketches(judged_rows(scored)).groupBy(*by, LABEL).agg(F.count("*").alias("rows"), middles.alias("points"))
     is_positive = F.col(LABEL) == 1
     stand_ins = (
         classes.select(*by, LABEL, "rows", F.explode("points").alias(SCORE))
@@ -71,7 +77,7 @@ def frequent_apps(lists: DataFrame, names: str, share: float = 0.001) -> DataFra
     counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
     apps = lists.select(F.explode_outer(names).alias("app")).where(F.col("app").isNotNull())
     top = F.call_function("approx_top_k", F.col("app"), F.lit(candidates), F.lit(counters))
-    estimates = apps.agg(F.count("*").alias("_all"), top.alias("_top")).select("_all", F.inline("_top"))
+    estimates = few_sketches(apps).agg(F.count("*").alias("_all"), top.alias("_top")).select("_all", F.inline("_top"))
     reported = estimates.where(F.col("count") >= 0.75 * share * F.col("_all"))
     return reported.select(F.col("item").alias("app"), F.col("count").alias("occurrences"))
 
@@ -87,7 +93,7 @@ def distinct_apps_by_month(lists: DataFrame, names: str, time: str) -> DataFrame
     )
     # The sketch would skip the empty name, so it is given hashes.
     hashed = F.when(F.col("app").isNotNull(), F.xxhash64("app"))
-    months = entries.groupBy("month").agg(
+    months = few_sketches(entries).groupBy("month").agg(
         total((F.coalesce("place", F.lit(0)) == 0).cast("long")).alias("uploads"),
         F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("sketch"),
     )

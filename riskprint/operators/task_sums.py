@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskprint.session import ship_package
+from riskprint.session import core_count, materialize, ship_package
 
 # The tasks' vectors are fetched directly only if together they hold no more values than this.
 MAX_FETCHED_VALUES = 1 << 24
@@ -50,6 +51,41 @@ def sum_over_tasks(
     return np.concatenate([added for _, added in _added(fetched.to_batches(), dtype)] or [np.zeros(size, dtype)])
 
 
+class RepeatedScan:
+    """Rows that a fit passes over many times, one task per core.
+
+    They are kept in the shared folder as ready-made Arrow batches, so that a pass converts nothing.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._tasks = core_count(rows.sparkSession)
+        ship_package(rows.sparkSession)
+        self._packed = materialize(rows.repartition(self._tasks).mapInArrow(_packed, "batch binary"))
+
+    def sum(self, figures: Callable[[pa.RecordBatch, Any], np.ndarray], argument: Any, shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of ``figures(batch, argument)`` over all batches."""
+        shared = self._packed.sparkSession.sparkContext.broadcast(argument)
+
+        def summarise(packed: Iterator[pa.RecordBatch]) -> np.ndarray:
+            sums = np.zeros(shape)
+            for content in (content for rows in packed for content in rows["batch"]):
+                sums += figures(pa.ipc.open_stream(content.as_buffer()).read_next_batch(), shared.value)
+            return sums
+
+        try:
+            return sum_over_tasks(self._packed, summarise, math.prod(shape), self._tasks).reshape(shape)
+        finally:
+            shared.destroy()
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, batch.schema) as stream:
+            stream.write_batch(batch)
+        yield pa.record_batch({"batch": [content.getvalue().to_pybytes()]})
+
+
 def _piece(piece: int, task: int, values: np.ndarray) -> pa.RecordBatch:
     numbers = [pa.array([number], pa.int32()) for number in (piece, task)]
     return pa.record_batch([*numbers, pa.array([values.tobytes()])], ["piece", "task", "values"])

@@ -23,10 +23,11 @@ past AS (
     SELECT place, avg(value) FILTER (defaulted = 1) - avg(value) FILTER (defaulted = 0) AS lean
     FROM means JOIN past USING (apply_no) GROUP BY place
 ), candidates AS (
-    SELECT apply_no, sum(value * lean) / nullif(sqrt(sum(value * value) * sum(lean * lean)), 0) AS similarity
+    SELECT apply_no, list_cosine_similarity(list(value ORDER BY place), list(lean ORDER BY place)) AS similarity
     FROM means JOIN direction USING (place)
-    WHERE apply_no IN (SELECT order_id FROM loan_labels WHERE apply_time >= {CUTOFF}) GROUP BY apply_no
+    WHERE lean IS NOT NULL AND apply_no IN (SELECT order_id FROM loan_labels WHERE apply_time >= {CUTOFF})
+    GROUP BY apply_no HAVING bool_or(value <> 0) AND bool_or(lean <> 0)
 )
 SELECT (row_number() OVER (ORDER BY similarity DESC, apply_no))::INT AS rank_no, apply_no, similarity
-FROM candidates WHERE similarity IS NOT NULL QUALIFY rank_no <= 100
+FROM candidates QUALIFY rank_no <= 100
 """

@@ -31,6 +31,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     conf.set("spark.ui.showConsoleProgress", "false")
     conf.set("spark.sql.session.timeZone", "UTC")
     conf.set("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    conf.set("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()

@@ -47,9 +47,9 @@ def watch_drift(
     baseline = lookup_table(spark.read.schema(schema).parquet(baseline_path))
     scores = arriving_scores(spark, source, pace).dropDuplicates(["score_id"]).join(baseline, "model_name", "left")
     days = (
-        scores.withColumn("bin_no", bin_number(SCORE, "edges", bins - 1))
+        scores.withColumn("bin_no", bin_number(SCORE, "edges", bins))
         .groupBy("model_name", day_of("scored_at").alias("scored_on"), "expected_counts")
-        .agg(F.count("*").alias("n"), bin_totals("bin_no", F.lit(1), bins).alias("counts"))
+        .agg(F.count("*").alias("n"), bin_totals("bin_no", bins).alias("counts"))
         .select("model_name", "scored_on", "n", stability_index("expected_counts", "counts").alias("psi"))
     )
     return keep_current(days, ["model_name", "scored_on"], folder, pace)
