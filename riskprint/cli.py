@@ -63,12 +63,16 @@ def _upload_sources(options: Options) -> list[str]:
 
 
 def _preprocess(spark: SparkSession, options: Options) -> Report:
-    done = preprocess(spark, _upload_sources(options), options.output, options.vocab, _settings(Preprocessing(), options))
+    done = preprocess(
+        spark, _upload_sources(options), options.output, options.vocab, _settings(Preprocessing(), options)
+    )
     return {"rows": done.rows, "vocabulary_size": len(done.vocabulary), "columns": done.table.columns}
 
 
 def _validate(spark: SparkSession, options: Options) -> Report:
-    summary = audit_uploads(spark, {path: path for path in options.uploads}, options.output, _settings(ListLayout(), options))
+    summary = audit_uploads(
+        spark, {path: path for path in options.uploads}, options.output, _settings(ListLayout(), options)
+    )
     return {"statuses": [row.asDict() for row in summary.orderBy("source", "status").collect()]}
 
 
@@ -80,12 +84,16 @@ def _merge(spark: SparkSession, options: Options) -> Report:
 
 def _prepare_pretrain(spark: SparkSession, options: Options) -> Report:
     settings = _settings(Pretraining(), options)
-    sets = data_sets.prepare_pretraining_sets(spark, options.data, options.output, settings.train_share, settings.training.seed)
+    sets = data_sets.prepare_pretraining_sets(
+        spark, options.data, options.output, settings.train_share, settings.training.seed
+    )
     return {"reused": sets.reused, "sets": sets.figures}
 
 
 def _prepare_finetune(spark: SparkSession, options: Options) -> Report:
-    sets = data_sets.prepare_labelled_sets(spark, options.data, options.labels, options.output, _settings(Labelling(), options))
+    sets = data_sets.prepare_labelled_sets(
+        spark, options.data, options.labels, options.output, _settings(Labelling(), options)
+    )
     return {"reused": sets.reused, "sets": sets.figures}
 
 
@@ -94,30 +102,46 @@ def _pretrain(spark: SparkSession, options: Options) -> Report:
 
 
 def _finetune(spark: SparkSession, options: Options) -> Report:
-    return finetune(spark, options.data, options.labels, options.output, options.pretrained, _settings(Finetuning(), options)).report()
+    return finetune(
+        spark, options.data, options.labels, options.output, options.pretrained, _settings(Finetuning(), options)
+    ).report()
 
 
 def _build(spark: SparkSession, options: Options) -> Report:
     settings = (_settings(defaults, options) for defaults in (Preprocessing(), Pretraining(), Finetuning()))
-    steps = RiskModelBuild(_upload_sources(options), options.labels, options.output, *settings).run(spark, options.stage or STAGES)
+    steps = RiskModelBuild(_upload_sources(options), options.labels, options.output, *settings).run(
+        spark, options.stage or STAGES
+    )
     return {stage: {"reused": step.reused, **step.report} for stage, step in steps.items()}
 
 
 def _score(spark: SparkSession, options: Options) -> Report:
     model = load_model(spark, options.model, scoring.CLASSIFIER_PARTS)
-    return {"rows": scoring.score_lists(data_sets.read_lists(spark, options.data), model, options.output, options.bs).count()}
+    return {
+        "rows": scoring.score_lists(
+            data_sets.read_lists(spark, options.data), model, options.output, options.bs
+        ).count()
+    }
 
 
 def _score_uploads(spark: SparkSession, options: Options) -> Report:
-    model, vocabulary = load_model(spark, options.model, scoring.CLASSIFIER_PARTS), load_vocabulary(spark, options.vocab)
+    model, vocabulary = load_model(
+        spark, options.model, scoring.CLASSIFIER_PARTS
+    ), load_vocabulary(spark, options.vocab)
     batch = spread_for_model(tables.stack_sources(spark, options.uploads, {"app_name": "string"}))
-    return {"rows": tables.write_table(scoring.scored_uploads(batch, vocabulary, model, options.bs), options.output).count()}
+    return {
+        "rows": tables.write_table(scoring.scored_uploads(batch, vocabulary, model, options.bs), options.output).count()
+    }
 
 
 def _evaluate(spark: SparkSession, options: Options) -> Report:
     labelling, model = _settings(Labelling(), options), load_model(spark, options.model, scoring.CLASSIFIER_PARTS)
-    statements, lists = data_sets.read_statements(spark, options.labels, labelling), data_sets.read_lists(spark, options.data)
-    return scoring.evaluate(labelled_lists(statements, lists, labelling, (OOT,)), model, options.output, labelling.label_column, options.bs)
+    statements, lists = data_sets.read_statements(
+        spark, options.labels, labelling
+    ), data_sets.read_lists(spark, options.data)
+    return scoring.evaluate(
+        labelled_lists(statements, lists, labelling, (OOT,)), model, options.output, labelling.label_column, options.bs
+    )
 
 
 def _stream(spark: SparkSession, options: Options) -> Report:
@@ -134,7 +158,10 @@ def _stream(spark: SparkSession, options: Options) -> Report:
         cutoff = _settings(Labelling(), options).oot_cutoff
         return tables.read_table(spark, options.data_dir, "backtest_scores").where(is_before("apply_time", cutoff))
 
-    sources, where = options.uploads or tables.upload_paths(options.data_dir), (options.output, _settings(Pace(), options))
+    sources, where = (
+        options.uploads
+        or tables.upload_paths(options.data_dir), (options.output, _settings(Pace(), options))
+    )
     starters = {
         "encode-uploads": lambda: uploads.encode(spark, sources, vocabulary(), *where),
         "score-uploads": lambda: uploads.score(spark, sources, vocabulary(), model(), *where),
@@ -168,8 +195,12 @@ def _query(spark: SparkSession, options: Options) -> Report:
 def _source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--data-dir", required=True, help="folder with uploads_ok.parquet and uploads_em.parquet")
     command.add_argument("--extra-source", action="append", default=[], help="a further upload table; may be repeated")
-    command.add_argument("--min-count", type=int, default=Preprocessing.min_count, help="occurrences that earn a token (%(default)s)")
-    command.add_argument("--max-vocab", dest="max_size", type=int, default=Preprocessing.max_size, help="most tokens (%(default)s)")
+    command.add_argument(
+        "--min-count", type=int, default=Preprocessing.min_count, help="occurrences that earn a token (%(default)s)"
+    )
+    command.add_argument(
+        "--max-vocab", dest="max_size", type=int, default=Preprocessing.max_size, help="most tokens (%(default)s)"
+    )
 
 
 def _layout_options(command: argparse.ArgumentParser) -> None:
@@ -201,10 +232,16 @@ def _seed_options(command: argparse.ArgumentParser) -> None:
 def _label_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--labels", required=True, help="the table of statements on loan outcomes")
     command.add_argument("--label-column", help=f"the outcome to learn ({Labelling.label_column})")
-    command.add_argument("--oot-cutoff", type=date.fromisoformat, help=f"first out-of-time day ({Labelling.oot_cutoff})")
+    command.add_argument(
+        "--oot-cutoff", type=date.fromisoformat, help=f"first out-of-time day ({Labelling.oot_cutoff})"
+    )
     command.add_argument("--val-cutoff", type=date.fromisoformat, help="first day of a separate validation period")
-    command.add_argument("--sample-weight", action=argparse.BooleanOptionalAction, help="weight rows by their known apps (on)")
-    command.add_argument("--time-weight", action=argparse.BooleanOptionalAction, help="also weight them by their year (on)")
+    command.add_argument(
+        "--sample-weight", action=argparse.BooleanOptionalAction, help="weight rows by their known apps (on)"
+    )
+    command.add_argument(
+        "--time-weight", action=argparse.BooleanOptionalAction, help="also weight them by their year (on)"
+    )
 
 
 def _training_options(command: argparse.ArgumentParser) -> None:
@@ -242,7 +279,9 @@ def _stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model", help="a model other than the data folder's")
     command.add_argument("--oot-cutoff", type=date.fromisoformat, help="end of the drift baseline")
     command.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
-    command.add_argument("--files-per-batch", type=int, help=f"most files per source and batch ({Pace.files_per_batch})")
+    command.add_argument(
+        "--files-per-batch", type=int, help=f"most files per source and batch ({Pace.files_per_batch})"
+    )
 
 
 def _query_options(command: argparse.ArgumentParser) -> None:
@@ -251,7 +290,9 @@ def _query_options(command: argparse.ArgumentParser) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="riskprint", description="Credit-risk modelling from app lists, on Spark.", allow_abbrev=False)
+    parser = argparse.ArgumentParser(
+        prog="riskprint", description="Credit-risk modelling from app lists, on Spark.", allow_abbrev=False
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, job: Callable[[SparkSession, Options], Report], purpose: str, *option_sets: Callable) -> None:
@@ -261,17 +302,55 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(command)
         command.set_defaults(job=job)
 
-    add("preprocess", _preprocess, "turn raw uploads into a vocabulary and token lists", _source_options, _vocabulary_options, _layout_options)
+    add(
+        "preprocess",
+        _preprocess,
+        "turn raw uploads into a vocabulary and token lists",
+        _source_options,
+        _vocabulary_options,
+        _layout_options,
+    )
     add("validate", _validate, "count unusable uploads and set them aside", _upload_options, _layout_options)
     add("merge", _merge, "merge uploads into the store of newest lists", _upload_options, _vocabulary_options)
-    add("prepare-pretrain", _prepare_pretrain, "save a random train and val set", _list_options, _split_options, _seed_options)
+    add(
+        "prepare-pretrain",
+        _prepare_pretrain,
+        "save a random train and val set",
+        _list_options,
+        _split_options,
+        _seed_options,
+    )
     add("prepare-finetune", _prepare_finetune, "save the labelled sets", _list_options, _label_options)
     add("pretrain", _pretrain, "learn to predict hidden apps", _list_options, _split_options, _training_options)
-    add("finetune", _finetune, "learn to predict default", _list_options, _label_options, _training_options, _tuning_options)
-    add("build", _build, "go from raw uploads to a risk model", _source_options, _layout_options, _label_options, _training_options, _stage_options)
+    add(
+        "finetune",
+        _finetune,
+        "learn to predict default",
+        _list_options,
+        _label_options,
+        _training_options,
+        _tuning_options,
+    )
+    add(
+        "build",
+        _build,
+        "go from raw uploads to a risk model",
+        _source_options,
+        _layout_options,
+        _label_options,
+        _training_options,
+        _stage_options,
+    )
     add("score", _score, "score encoded lists", _list_options, _model_options)
     add("score-uploads", _score_uploads, "score raw uploads", _upload_options, _vocabulary_options, _model_options)
-    add("evaluate", _evaluate, "score the out-of-time set and report AUC and KS", _list_options, _label_options, _model_options)
+    add(
+        "evaluate",
+        _evaluate,
+        "score the out-of-time set and report AUC and KS",
+        _list_options,
+        _label_options,
+        _model_options,
+    )
     add("stream", _stream, "run or resume a streaming job", _stream_options)
     add("query", _query, "save the result of a ready-made query", _query_options)
     return parser

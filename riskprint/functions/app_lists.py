@@ -65,7 +65,7 @@ def app_names(text_column: str, layout: ListLayout = ListLayout()) -> Column:
 
 @cache
 def upload_profile(text_column: str, layout: ListLayout = ListLayout()) -> Column:
-    """A struct of the upload's ``status`` and, if valid, its ``entries`` and how many are ``nameless`` or ``untimed``."""
+    """An upload's ``status`` and, if it is valid, its ``entries`` and how many are ``nameless`` or ``untimed``."""
     text = F.col(text_column)
 
     def profile(status: str, *counts: Column) -> Column:
@@ -93,7 +93,7 @@ def _read(
     from_described: Callable[[Column], Column],
     if_malformed: Column,
 ) -> Column:
-    """Hand a plain upload's entries to ``from_plain``, and those of any other array of objects to ``from_described``."""
+    """Hand a plain upload's entries to ``from_plain``, and any other array of objects to ``from_described``."""
 
     def after_typed_parse(parsed: Column) -> Column:
         entries = parsed[_BODY][0]

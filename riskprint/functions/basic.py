@@ -42,6 +42,11 @@ def holds_finite_numbers(values: ColumnOrName, length: int) -> Column:
     return F.coalesce((F.array_size(values) == length) & F.forall(values, is_finite), F.lit(False))
 
 
+def array_sum(values: ColumnOrName) -> Column:
+    """The sum of an array's numbers as a double, added from first to last."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import ColumnOrName, as_column, is_finite
+from riskprint.functions.basic import ColumnOrName, array_sum, as_column, is_finite
 
 DECISION_THRESHOLD = 0.5
 
@@ -75,9 +75,6 @@ def stability_term(expected_share: Column, actual_share: Column) -> Column:
 def stability_index(expected_counts: ColumnOrName, actual_counts: ColumnOrName) -> Column:
     """The population stability index of two arrays of bin counts; null if either sample is empty."""
 
-    def array_sum(values: ColumnOrName) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
     def shares(counts: ColumnOrName) -> Column:
         rows = array_sum(counts)
         return F.when(rows > 0, F.zip_with(counts, F.array_repeat(rows, F.size(counts)), lambda count, n: count / n))

@@ -37,7 +37,11 @@ class Masking:
         """What the model sees in place of the ``token`` at a target."""
         treatment, choice = (uniform(row_key, position, F.lit(purpose)) for purpose in (1, 2))
         stand_in = (choice * (self.vocab_size - FIRST_APP_TOKEN)).cast("int") + FIRST_APP_TOKEN
-        return F.when(treatment < MASKED_SHARE, MASK).when(treatment < MASKED_SHARE + RANDOM_SHARE, stand_in).otherwise(token)
+        return (
+            F.when(treatment < MASKED_SHARE, MASK)
+            .when(treatment < MASKED_SHARE + RANDOM_SHARE, stand_in)
+            .otherwise(token)
+        )
 
 
 def list_length(tokens: ColumnOrName) -> Column:

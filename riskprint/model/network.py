@@ -70,7 +70,7 @@ def _row_means(x: np.ndarray) -> np.ndarray:
 
 
 def softmax_losses(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's cross-entropy. ``logits`` is overwritten with chances that remain to be divided by the returned sums."""
+    """Each row's cross-entropy, and the sums that turn the overwritten ``logits`` into chances."""
     logits -= logits.max(axis=1, keepdims=True)
     own = logits[np.arange(len(labels)), labels]
     sums = np.einsum("ij->i", np.exp(logits, out=logits))
@@ -89,13 +89,15 @@ class Network:
         self._paired = halves.transpose(0, 2, 1).ravel()
 
     def encode(self, input_ids: np.ndarray, wanted: slice = slice(None), lengths: np.ndarray | None = None) -> Step:
-        """The final vectors at the ``wanted`` positions. Positions from ``lengths`` on are padding and not attended to."""
+        """The final vectors at the ``wanted`` positions. Positions from ``lengths`` on are not attended to."""
         padding = None if lengths is None else np.arange(input_ids.shape[1]) >= lengths[:, None]
         layers = [self._lookup, partial(self._norm, "emb_norm"), self._dropout]
         if "proj.weight" in self.tensors:
             layers.append(partial(self._linear, "proj"))
         last = self.architecture.layers - 1
-        layers += [partial(self._block, f"b{n}.", padding, wanted if n == last else slice(None)) for n in range(last + 1)]
+        layers += [
+            partial(self._block, f"b{n}.", padding, wanted if n == last else slice(None)) for n in range(last + 1)
+        ]
         return _chain(input_ids, *layers)
 
     def class_logits(self, vectors: np.ndarray) -> Step:

@@ -62,7 +62,9 @@ class Architecture:
         of_part = {
             EMBEDDINGS: embeddings,
             ENCODER: encoder,
-            MASKED_HEAD: layer("mlm_dense", token, hidden) | layer("mlm_norm", token) | {"mlm_bias": (self.vocab_size,)},
+            MASKED_HEAD: layer("mlm_dense", token, hidden) | layer("mlm_norm", token) | {
+                "mlm_bias": (self.vocab_size,)
+            },
             CLASSIFIER: layer("classifier", 2, hidden),
         }
         return {name: shape for part in parts for name, shape in of_part[part].items()}
@@ -116,7 +118,9 @@ class Model:
         """A backbone and one head with random matrices, neutral norms and no bias."""
         random, parts = np.random.default_rng(seed), (*BACKBONE, head)
         tensors = {
-            name: random.normal(0, INITIAL_SPREAD, shape) if len(shape) == 2 else np.full(shape, float(name.endswith(".weight")))
+            name: random.normal(0, INITIAL_SPREAD, shape) if len(shape) == 2 else np.full(
+                shape, float(name.endswith(".weight"))
+            )
             for name, shape in architecture.shapes(parts).items()
         }
         tensors["token"][PAD] = 0

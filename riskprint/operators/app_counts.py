@@ -67,7 +67,9 @@ def compare_vocabularies(old: Vocabulary, new: Vocabulary, counts: DataFrame) ->
     apps = (
         tokens.unionByName(seen, allowMissingColumns=True)
         .groupBy("app")
-        .agg(*(F.max(name).alias(name) for name in ("old_token", "new_token")), total("occurrences").alias("occurrences"))
+        .agg(
+            *(F.max(name).alias(name) for name in ("old_token", "new_token")), total("occurrences").alias("occurrences")
+        )
     )
     change = (
         F.when(F.col("old_token").isNull(), "added")
@@ -84,7 +86,9 @@ def coverage_sweep(counts: DataFrame, min_counts: Sequence[int], max_sizes: Sequ
     Names with the same count are interchangeable here, so they are merged into one tier. N
     occurrences leave fewer than the square root of 2N tiers, which one window can rank.
     """
-    tiers = counts.groupBy("occurrences").agg(F.count_if(_can_have_token()).alias("names"), F.count("*").alias("all_names"))
+    tiers = counts.groupBy("occurrences").agg(
+        F.count_if(_can_have_token()).alias("names"), F.count("*").alias("all_names")
+    )
     higher = Window.orderBy(F.desc("occurrences")).rowsBetween(Window.unboundedPreceding, -1)
     ranked = tiers.withColumn("ahead", F.coalesce(F.sum("names").over(higher), F.lit(0)))
 
@@ -115,7 +119,9 @@ def unknown_apps_by_month(lists: DataFrame, vocabulary: Vocabulary, time: str, t
     counts = materialize(counts.join(F.broadcast(vocabulary.known_apps(lists.sparkSession)), "app", "left"))
     is_unknown = F.col("token").isNull()
     months = counts.groupBy("month").agg(
-        F.sum("uploads").alias("uploads"), total(F.when(is_unknown, F.col("apps"))).alias("unknown"), F.sum("apps").alias("apps")
+        F.sum("uploads").alias("uploads"),
+        total(F.when(is_unknown, F.col("apps"))).alias("unknown"),
+        F.sum("apps").alias("apps"),
     )
     # Spark applies a rank limit before the shuffle too, so a month's names never meet in one task.
     rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("apps"), "app"))
@@ -137,7 +143,7 @@ def unknown_apps_by_month(lists: DataFrame, vocabulary: Vocabulary, time: str, t
 
 
 def vocabulary_candidates(lists: DataFrame, vocabulary: Vocabulary, time: str, min_count: int = MIN_COUNT) -> DataFrame:
-    """The apps that the vocabulary lacks: their ``occurrences``, whether that makes them ``eligible``, and when they were seen."""
+    """The apps that the vocabulary lacks, whether their ``occurrences`` make them ``eligible``, and when seen."""
     entries = lists.select(day_of(time).alias("_day"), F.explode_outer(NAMES).alias("app")).where(_can_have_token())
     lacking = entries.join(F.broadcast(vocabulary.known_apps(lists.sparkSession)), "app", "left_anti")
     return lacking.groupBy("app").agg(

@@ -28,7 +28,9 @@ def mean_vectors(lists: DataFrame, model: Model) -> DataFrame:
     table = model.tensors()["token"][FIRST_APP_TOKEN:]
     tokens = np.arange(len(table), dtype=np.int32) + FIRST_APP_TOKEN
     # The model's size was checked when it was loaded.
-    token_vectors = F.broadcast(lists.sparkSession.createDataFrame(pa.table({"token": tokens, "vector": as_vectors(table)})))
+    token_vectors = F.broadcast(
+        lists.sparkSession.createDataFrame(pa.table({"token": tokens, "vector": as_vectors(table)}))
+    )
     return (
         lists.where(F.col("apply_no").isNotNull())
         .select("apply_no", F.explode(TOKENS).alias("token"))
@@ -39,17 +41,20 @@ def mean_vectors(lists: DataFrame, model: Model) -> DataFrame:
 
 
 def lookalikes(vectors: DataFrame, size: int, statements: DataFrame, cutoff: date, count: int = 100) -> DataFrame:
-    """The ``count`` applications from ``cutoff`` on that lean most towards earlier defaulters and away from good payers.
+    """The ``count`` applications from ``cutoff`` on that lean most from earlier good payers towards defaulters.
 
     ``similarity`` is the cosine with the difference between those two groups' mean vectors. There are
     no rows if a group is empty or the means are equal.
     """
     earlier = is_before("apply_time", cutoff)
     histories = statements.groupBy(F.col("order_id").alias("apply_no")).agg(
-        F.max(F.when(earlier & is_decided(OUTCOME), F.col(OUTCOME))).alias("defaulted"), F.bool_or(~earlier).alias("recent")
+        F.max(F.when(earlier & is_decided(OUTCOME), F.col(OUTCOME))).alias("defaulted"),
+        F.bool_or(~earlier).alias("recent"),
     )
     known = materialize(vectors.join(histories, "apply_no").select("apply_no", "vector", "defaulted", "recent"))
-    means = dict(known.where(F.col("defaulted").isNotNull()).groupBy("defaulted").agg(mean_vector("vector", size)).collect())
+    means = dict(
+        known.where(F.col("defaulted").isNotNull()).groupBy("defaulted").agg(mean_vector("vector", size)).collect()
+    )
     direction = np.subtract(means[1], means[0]) if len(means) == 2 else np.zeros(size)
     length = float(np.linalg.norm(direction))
 
@@ -69,7 +74,7 @@ class Segments(NamedTuple):
 
 
 def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, max_passes: int = 30) -> Segments:
-    """Cluster applications by k-means. Equal vectors stay together, and no cluster is empty while two vectors share one."""
+    """Cluster by k-means. Equal vectors stay together, and no cluster is empty while two vectors share one."""
     # A fixed layout of the rows makes the seeded start, and so the grouping, repeatable.
     laid_out = vectors.select("apply_no", "vector").repartition(core_count(vectors.sparkSession), "apply_no")
     points = materialize(laid_out.sortWithinPartitions("apply_no"))
@@ -81,7 +86,9 @@ def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, m
         assigned = k_means.fit(features).transform(features).drop("features")
 
     def centres_of(rows: DataFrame) -> DataFrame:
-        return lookup_table(rows.groupBy("cluster_no").agg(F.count("*").alias("size"), mean_vector("vector", size).alias("centre")))
+        return lookup_table(
+            rows.groupBy("cluster_no").agg(F.count("*").alias("size"), mean_vector("vector", size).alias("centre"))
+        )
 
     centres = centres_of(assigned)
     for unused in sorted(set(range(clusters)) - {row.cluster_no for row in centres.collect()}):
@@ -92,11 +99,17 @@ def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, m
         assigned = assigned.withColumn("cluster_no", F.when(moves, unused).otherwise(F.col("cluster_no")))
         centres = centres_of(assigned)
     members = assigned.join(centres, "cluster_no")
-    return Segments(members.select("apply_no", "cluster_no", distance("vector", "centre", size).alias("distance")), centres)
+    return Segments(
+        members.select("apply_no", "cluster_no", distance("vector", "centre", size).alias("distance")), centres
+    )
 
 
 def _farthest_from_shared_centre(assigned: DataFrame, centres: DataFrame, size: int) -> list[float] | None:
     """The worst-fitting vector that can leave its cluster without emptying it."""
     farthest = F.max(F.struct(distance("vector", "centre", size), "vector")).alias("farthest")
-    per_cluster = assigned.join(centres, "cluster_no").groupBy("cluster_no").agg(farthest, (F.min("vector") != F.max("vector")).alias("shared"))
+    per_cluster = (
+        assigned.join(centres, "cluster_no")
+        .groupBy("cluster_no")
+        .agg(farthest, (F.min("vector") != F.max("vector")).alias("shared"))
+    )
     return per_cluster.where("shared").agg(F.max("farthest")["vector"]).first()[0]

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.operators.ranking import judged_rows, score_curve, twice_won_pairs
@@ -27,7 +27,7 @@ def auc_interval(
     have in the data; they are at most a thousandth of all pairs, ties aside.
     """
 
-    def parts_passed(side: str):
+    def parts_passed(side: str) -> Column:
         through, size = F.col(f"cum_{side}"), F.col(f"total_{side}")
         return F.floor((through - F.col(side)) / size * CLASS_PARTS) + F.floor(through / size * CLASS_PARTS)
 
@@ -55,7 +55,9 @@ def auc_interval(
     return bounded.select(*by, "n", "auc", F.col("bounds")[0].alias("auc_low"), F.col("bounds")[1].alias("auc_high"))
 
 
-def _resampled_aucs(positives: np.ndarray, negatives: np.ndarray, won: np.ndarray, resamples: int, seed: int) -> np.ndarray:
+def _resampled_aucs(
+    positives: np.ndarray, negatives: np.ndarray, won: np.ndarray, resamples: int, seed: int
+) -> np.ndarray:
     counts = np.concatenate([positives, negatives])
     won_within = won - positives * (np.cumsum(negatives) - negatives).astype(float)
     win_share = np.clip(won_within / np.maximum(positives * negatives.astype(float), 1), 0, 1)

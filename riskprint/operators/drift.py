@@ -36,8 +36,12 @@ def approximate_stability(
     """As ``stability``, but nothing is sorted: the ``edges`` come from a sketch, and ``psi`` is exact for them."""
     finite = rows.where(is_finite(value) & is_expected.isNotNull())
     fractions = [step / bins for step in range(1, bins)]
-    edges = lookup_table(few_sketches(finite.where(is_expected)).groupBy(*by).agg(sketched_quantiles(value, fractions).alias("edges")))
-    counts = finite.select(*by, value, is_expected.cast("long").alias("expected"), (~is_expected).cast("long").alias("actual"))
+    edges = lookup_table(
+        few_sketches(finite.where(is_expected)).groupBy(*by).agg(sketched_quantiles(value, fractions).alias("edges"))
+    )
+    counts = finite.select(
+        *by, value, is_expected.cast("long").alias("expected"), (~is_expected).cast("long").alias("actual")
+    )
     return join_groups(_compare(counts, edges, by, value, bins), edges, by)
 
 
@@ -53,7 +57,11 @@ def baseline(expected: DataFrame, by: Sequence[str], value: str, bins: int = BIN
     """Each group's exact ``edges`` and ``expected_counts``: all that later samples need to be compared with it."""
     counts = value_counts(expected, by, value)
     edges = quantile_edges(counts, by, value, bins)
-    totals = _binned(counts, edges, by, value, bins).groupBy(*by).agg(bin_totals("_bin", bins, "n").alias("expected_counts"))
+    totals = (
+        _binned(counts, edges, by, value, bins)
+        .groupBy(*by)
+        .agg(bin_totals("_bin", bins, "n").alias("expected_counts"))
+    )
     return join_groups(totals, edges, by)
 
 

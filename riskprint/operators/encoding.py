@@ -17,7 +17,9 @@ from riskprint.vocabulary import Vocabulary
 NAMES = "app_name"
 
 
-def parse_uploads(uploads: DataFrame, layout: ListLayout = ListLayout(), text: str = NAMES, output: str | None = None) -> DataFrame:
+def parse_uploads(
+    uploads: DataFrame, layout: ListLayout = ListLayout(), text: str = NAMES, output: str | None = None
+) -> DataFrame:
     """Put each upload's ordered names into ``output``, by default in place of its ``text``."""
     return uploads.withColumn(output or text, app_names(text, layout))
 
@@ -49,4 +51,8 @@ def reencode_lists(lists: DataFrame, old: Vocabulary, new: Vocabulary) -> DataFr
     new_tokens = new.as_mapping()
     table = array_literal([UNK] * FIRST_APP_TOKEN + [new_tokens.get(app, UNK) for app in old.apps], "int")
     carried = lists.withColumn("_new", F.transform(TOKENS, lambda token: F.coalesce(F.get(table, token), F.lit(UNK))))
-    return carried.withColumn("lost", known_count(TOKENS) - known_count("_new")).drop(TOKENS).withColumnRenamed("_new", TOKENS)
+    return (
+        carried.withColumn("lost", known_count(TOKENS) - known_count("_new"))
+        .drop(TOKENS)
+        .withColumnRenamed("_new", TOKENS)
+    )

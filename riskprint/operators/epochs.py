@@ -30,7 +30,9 @@ def log_losses(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
         F.when(is_finite("weight"), F.col("weight").cast("double")).otherwise(1.0).alias("_weight"),
     )
     weighted = F.sum(F.col("_weight") * F.col("_loss")) / F.greatest(F.sum("_weight"), F.lit(SMALLEST_TOTAL_WEIGHT))
-    return losses.groupBy(*by).agg(F.count("*").alias("n"), F.avg("_loss").alias("loss"), weighted.alias("weighted_loss"))
+    return losses.groupBy(*by).agg(
+        F.count("*").alias("n"), F.avg("_loss").alias("loss"), weighted.alias("weighted_loss")
+    )
 
 
 def early_stopping(epochs: DataFrame, run: str, epoch: str, metric: str, patience: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import ColumnOrName, holds_finite_numbers
+from riskprint.functions.basic import ColumnOrName
 from riskprint.functions.sequences import framed, kept_tokens
 from riskprint.model.batches import Ragged, as_matrix, as_vectors, blocks_by_width
 from riskprint.model.network import Network, softmax_losses
@@ -87,13 +87,6 @@ class Scorer:
         return F.arrow_udf(apply_model, kind).asNondeterministic()(*columns)
 
 
-def stored_targets(states: DataFrame, scorer: Scorer) -> DataFrame:
-    """The stored head outputs that hide a token of the model and hold a whole, finite vector."""
-    sizes = scorer.architecture
-    usable = F.col("labels").between(0, sizes.vocab_size - 1) & holds_finite_numbers("head_output", sizes.token_size)
-    return spread_for_model(states.where(usable))
-
-
 def _checked_inputs(network: Network, input_ids: pa.Array) -> Ragged:
     inputs = Ragged(input_ids)
     if ((inputs.values < 0) | (inputs.values >= network.architecture.vocab_size)).any():
@@ -135,7 +128,9 @@ def _likeliest(logits: np.ndarray, count: int) -> np.ndarray:
     return tokens
 
 
-def _masked_predictions(network: Network, batch_size: int, input_ids: pa.Array, labels: pa.Array, candidates: int) -> pa.Array:
+def _masked_predictions(
+    network: Network, batch_size: int, input_ids: pa.Array, labels: pa.Array, candidates: int
+) -> pa.Array:
     inputs, hidden = _checked_inputs(network, input_ids), Ragged(labels)
     targets = np.flatnonzero(hidden.values != NO_TARGET)
     owners, hidden_tokens = hidden.row_numbers()[targets], hidden.values[targets]
@@ -152,7 +147,12 @@ def _masked_predictions(network: Network, batch_size: int, input_ids: pa.Array,
         likeliest[rows] = _likeliest(logits, candidates)
         losses[rows], _ = softmax_losses(logits, hidden_tokens[rows])
 
-    fields = [(targets - hidden.starts[owners]).astype(np.int32), hidden_tokens.astype(np.int32), losses, as_vectors(likeliest)]
+    fields = [
+        (targets - hidden.starts[owners]).astype(np.int32),
+        hidden_tokens.astype(np.int32),
+        losses,
+        as_vectors(likeliest),
+    ]
     predictions = pa.StructArray.from_arrays(fields, ["pos", "label", "loss", "top_tokens"])
     return pa.ListArray.from_arrays(owners.searchsorted(np.arange(len(labels) + 1)).astype(np.int32), predictions)
 

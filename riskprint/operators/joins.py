@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.session import materialize, shuffle_width
@@ -38,7 +38,9 @@ def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: s
     """Attach a table with one row per group to ``rows``. Null is a group, and without ``by`` all rows are one."""
     if not by:
         (values,) = per_group.collect()
-        return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in per_group.schema.toNullable()})
+        return rows.withColumns(
+            {field.name: F.lit(values[field.name]).cast(field.dataType) for field in per_group.schema.toNullable()}
+        )
     theirs = {name: f"_of_{name}" for name in by}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
     return rows.join(per_group.withColumnsRenamed(theirs), same_group, how).drop(*theirs.values())
@@ -90,7 +92,7 @@ def _parts_of_heavy_keys(left: DataFrame, right: DataFrame, key: str, rows_per_s
     )
     most_parts = 4 * shuffle_width(left.sparkSession)
 
-    def parts(own: str, other: str):
+    def parts(own: str, other: str) -> Column:
         # A key that repeats on both sides yields far more rows than it has, so those are what is divided.
         for_input = F.col(own) / seen_per_part
         for_output = F.least(F.col(own) / SAMPLED_SHARE / math.sqrt(rows_per_salt), F.lit(math.sqrt(most_parts)))

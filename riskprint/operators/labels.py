@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import is_before, total
+from riskprint.functions.basic import is_before, month_of, total
 from riskprint.functions.scores import is_decided
 from riskprint.functions.sequences import known_count
 from riskprint.operators.joins import salted_join
@@ -82,14 +82,33 @@ def labelled_lists(
     return pairs.withColumn(WEIGHT, F.when(F.col("split") == TRAIN, labelling.weight()))
 
 
-def current_outcomes(statements: DataFrame) -> DataFrame:
-    """Each loan's latest statement; ties go to the higher outcome, then the later application, and null ranks lowest."""
+def current_outcomes(statements: DataFrame, *figures: Column) -> DataFrame:
+    """Each loan's latest statement, with any further aggregate ``figures`` over all its statements.
+
+    Ties go to the higher outcome, then to the later application, and null ranks lowest.
+    """
     latest = F.max(F.struct("label_time", OUTCOME, "apply_time")).alias("latest")
-    return statements.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest).select("order_id", "latest.*")
+    loans = statements.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(latest, *figures)
+    return loans.select("*", "latest.*").drop("latest")
+
+
+def outcome_maturity(statements: DataFrame) -> DataFrame:
+    """Each application ``month``'s ``loans``, those now ``decided`` or ever ``revised``, and its default rate."""
+    loans = current_outcomes(statements, (F.min(OUTCOME) != F.max(OUTCOME)).alias("revised"))
+    return (
+        loans.where(F.col("apply_time").isNotNull())
+        .groupBy(month_of("apply_time").alias("month"))
+        .agg(
+            F.count("*").alias("loans"),
+            F.count_if(is_decided(OUTCOME)).alias("decided"),
+            F.count_if("revised").alias("revised"),
+            F.avg(F.when(is_decided(OUTCOME), F.col(OUTCOME))).alias("default_rate"),
+        )
+    )
 
 
 def _per_application(statements: DataFrame, lists: DataFrame, counts: dict[str, Column]) -> DataFrame:
-    """Each number's ``list_rows`` and its statements that meet each condition: enough to count pairs without forming them."""
+    """Each number's ``list_rows`` and statements per condition: enough to count pairs without forming them."""
     stated = statements.select("order_id", *(condition.alias(name) for name, condition in counts.items()))
     listed = lists.select(F.col("apply_no").alias("order_id"), F.lit(True).alias("list_rows"))
     both = stated.unionByName(listed, allowMissingColumns=True)

@@ -34,9 +34,21 @@ def by_position(lists: DataFrame) -> DataFrame:
 def feature_drift(sets: DataFrame) -> DataFrame:
     """The mean and ``psi`` of list length, known apps and unknown share, leaving out lists without tokens."""
     length = list_length(TOKENS)
-    features = {"length": length, "known": known_count(TOKENS), "unknown_share": F.try_divide(unknown_count(TOKENS), length)}
+    features = {
+        "length": length,
+        "known": known_count(TOKENS),
+        "unknown_share": F.try_divide(unknown_count(TOKENS), length),
+    }
     measured = sets.where(F.col("split").isin(TRAIN, OOT) & (length > 0)).select(
-        "split", F.inline(F.array(*(F.struct(F.lit(name).alias("feature"), value.cast("double").alias("value")) for name, value in features.items())))
+        "split",
+        F.inline(
+            F.array(
+                *(
+                    F.struct(F.lit(name).alias("feature"), value.cast("double").alias("value"))
+                    for name, value in features.items()
+                )
+            )
+        ),
     )
     drift = stability(measured, ["feature"], "value", F.col("split") == TRAIN)
     every_feature = sets.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import ColumnOrName, array_literal, as_column
+from riskprint.functions.basic import ColumnOrName, array_literal, array_sum, as_column
 from riskprint.model.batches import Ragged, as_matrix
 from riskprint.operators.task_sums import RepeatedScan
 from riskprint.sources import files
@@ -102,10 +102,14 @@ class LogisticModel:
     def log_odds(self, features: ColumnOrName) -> Column:
         """The log odds of label 1, as a native expression. Positions that the model has not seen add nothing."""
         terms = self.kind.terms(features, array_literal(self.coefficients.tolist(), "double"))
-        return F.aggregate(terms, F.lit(self.intercept), lambda so_far, term: so_far + term)
+        return array_sum(terms) + self.intercept
 
     def save(self, spark: SparkSession, path: str) -> None:
-        content = {"features": self.kind.__name__, "intercept": self.intercept, "coefficients": self.coefficients.tolist()}
+        content = {
+            "features": self.kind.__name__,
+            "intercept": self.intercept,
+            "coefficients": self.coefficients.tolist(),
+        }
         files.write_json(spark, path, content)
 
     @classmethod
@@ -126,16 +130,20 @@ def fit_logistic(
     weightings: Sequence[ColumnOrName],
     penalty: float = PENALTY,
 ) -> list[LogisticModel | None]:
-    """One model of ``size`` features per weighting; ``None`` where either class has no weight. A null weight counts as 0."""
+    """One model per weighting, or ``None`` where either class has no weight. A null weight counts as 0."""
     weights = F.array(*(F.coalesce(as_column(weighting).cast("double"), F.lit(0.0)) for weighting in weightings))
-    examples = RepeatedScan(rows.select(features, F.col(label).cast("double"), weights).toDF("features", "label", "weights"))
+    examples = RepeatedScan(
+        rows.select(features, F.col(label).cast("double"), weights).toDF("features", "label", "weights")
+    )
     model_count = len(weightings)
 
     def one_pass(figures: Callable[..., np.ndarray], width: int, points: dict[int, np.ndarray | None]) -> np.ndarray:
         def of_batch(batch: pa.RecordBatch, open_fits: dict[int, np.ndarray | None]) -> np.ndarray:
             design, labels = kind(batch["features"], size), batch["label"].to_numpy()
             row_weights = as_matrix(batch["weights"], model_count)
-            return np.array([figures(design, labels, row_weights[:, number], point) for number, point in open_fits.items()])
+            return np.array(
+                [figures(design, labels, row_weights[:, number], point) for number, point in open_fits.items()]
+            )
 
         return examples.sum(of_batch, points, (len(points), width))
 
@@ -160,14 +168,18 @@ def _moments(design: Presence | Dense, labels: np.ndarray, weights: np.ndarray,
     return np.concatenate([class_weights, design.weighted_sum(weights), design.second_moments(weights)])
 
 
-def _loss_and_gradient(design: Presence | Dense, labels: np.ndarray, weights: np.ndarray, point: np.ndarray) -> np.ndarray:
+def _loss_and_gradient(
+    design: Presence | Dense, labels: np.ndarray, weights: np.ndarray, point: np.ndarray
+) -> np.ndarray:
     log_odds = point[0] + design.times(point[1:])
     normaliser = np.logaddexp(0, log_odds)
     errors = weights * (np.exp(log_odds - normaliser) - labels)
     return np.concatenate([[weights @ (normaliser - labels * log_odds), errors.sum()], design.weighted_sum(errors)])
 
 
-def _search(kind: FeatureKind, size: int, moments: np.ndarray, penalty: float) -> Generator[np.ndarray, np.ndarray, None]:
+def _search(
+    kind: FeatureKind, size: int, moments: np.ndarray, penalty: float
+) -> Generator[np.ndarray, np.ndarray, None]:
     """L-BFGS: yields points, intercept first, is sent their summed loss and gradient, and ends on the minimum."""
     total = moments[:2].sum()
     rate, means = moments[1] / total, moments[2 : 2 + size] / total

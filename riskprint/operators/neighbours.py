@@ -37,7 +37,7 @@ ROUNDING = 1e-12
 def nearest_neighbours(
     vectors: DataFrame, size: int, k: int = 10, reach: float = 0.4, seed: int = 42, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """For every ``apply_no`` with a non-zero ``vector``, its ``k`` most similar others by ``rank_no``, ties to the lower number."""
+    """For every ``apply_no`` with a non-zero ``vector``, the ``k`` most similar others, ties to the lower number."""
     spark = vectors.sparkSession
     ship_package(spark)
     points = materialize(vectors.select("apply_no", "vector")).where(is_nonzero("vector"))
@@ -71,16 +71,25 @@ def nearest_neighbours(
 
     keys = ["cell", "probe_block", "member_block"]
     probe_blocks, member_blocks = (_block_counts(rows, cells, block_rows) for rows in (probes, members))
-    probes = probes.withColumn("probe_block", _own_block(probe_blocks)).withColumn("member_block", _every_block(member_blocks))
-    members = members.withColumn("member_block", _own_block(member_blocks)).withColumn("probe_block", _every_block(probe_blocks))
+    probes = probes.withColumn("probe_block", _own_block(probe_blocks)).withColumn(
+        "member_block", _every_block(member_blocks)
+    )
+    members = members.withColumn("member_block", _own_block(member_blocks)).withColumn(
+        "probe_block", _every_block(probe_blocks)
+    )
     candidates = (
         probes.repartition(width, *keys)
         .groupBy(*keys)
         .cogroup(members.repartition(width, *keys).groupBy(*keys))
-        .applyInArrow(lambda asking, offered: _search(asking, offered, size, k), "apply_no bigint, neighbour_no bigint, similarity double")
+        .applyInArrow(
+            lambda asking, offered: _search(asking, offered, size, k),
+            "apply_no bigint, neighbour_no bigint, similarity double",
+        )
     )
     rank = F.row_number().over(Window.partitionBy("apply_no").orderBy(F.desc("similarity"), "neighbour_no"))
-    return candidates.select("apply_no", rank.alias("rank_no"), "neighbour_no", "similarity").where(F.col("rank_no") <= k)
+    return candidates.select(
+        "apply_no", rank.alias("rank_no"), "neighbour_no", "similarity"
+    ).where(F.col("rank_no") <= k)
 
 
 def _choose_pivots(members: DataFrame, size: int, seed: int) -> np.ndarray:
@@ -129,7 +138,7 @@ def _lowest_of_best(similarities: np.ndarray, count: int) -> np.ndarray:
 
 
 def _plan_search(block: pa.Table, pivots: Broadcast, size: int, k: int, reach: float) -> pa.Table:
-    """For the points of one cell: the ``floor`` that their k-th similarity is known to reach, and the ``cells`` to search."""
+    """For each point of one cell, a ``floor`` for its k-th similarity and the ``cells`` that it has to search."""
     units, home = _units(block["vector"].combine_chunks(), size), block["cell"][0].as_py()
     floors = np.concatenate([_lowest_of_best(similarities, k + 1) for _, similarities in _similarities(units, units)])
     radii = np.sqrt(np.maximum(2 - 2 * floors, 0)) * np.where(floors > -1, reach, 1)

@@ -41,7 +41,9 @@ def token_range(rows: DataFrame) -> int:
     return highest + 1
 
 
-def fit_presence_models(rows: DataFrame, weightings: Sequence[Column], label: str = OUTCOME) -> list[LogisticModel | None]:
+def fit_presence_models(
+    rows: DataFrame, weightings: Sequence[Column], label: str = OUTCOME
+) -> list[LogisticModel | None]:
     """One model per weighting on the column ``apps``, whose coefficients are indexed by token."""
     return fit_logistic(rows, APPS, Presence, token_range(rows), label, weightings)
 
@@ -54,7 +56,11 @@ def run_trials(labelled: DataFrame, trials: Sequence[Trial], label: str = OUTCOM
     """
     weights = F.array(*(F.when(trial.trains_on, trial.weight.cast("double")) for trial in trials))
     tested = F.array(*(trial.tests_on for trial in trials))
-    rows = materialize(labelled.select(present_apps().alias(APPS), F.col(label).alias(LABEL), weights.alias("weights"), tested.alias("tested")))
+    rows = materialize(
+        labelled.select(
+            present_apps().alias(APPS), F.col(label).alias(LABEL), weights.alias("weights"), tested.alias("tested")
+        )
+    )
     training = rows.where(F.array_max("weights") > 0)
     models = fit_presence_models(training, [F.col("weights")[number] for number in range(len(trials))], LABEL)
 

@@ -130,6 +130,35 @@ def band_gains(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFra
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
+    """Whether scores can be read as chances: their mean against the ``default_rate``, and two errors.
+
+    ``brier`` is the mean squared gap between score and outcome. ``calibration_error`` is the mean
+    gap between predicted and observed defaults within bins of equal width.
+    """
+    gap = F.col(SCORE) - F.col(LABEL)
+    per_bin = (
+        with_bin(judged_rows(scored), SCORE, [step / bins for step in range(1, bins)], "_bin")
+        .groupBy(*by, "_bin")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(SCORE).alias("predicted"),
+            F.sum(LABEL).alias("observed"),
+            F.sum(gap * gap).alias("squares"),
+        )
+    )
+    means = {
+        "mean_probs": F.col("predicted"),
+        "default_rate": F.col("observed"),
+        "brier": F.col("squares"),
+        "calibration_error": F.abs(F.col("predicted") - F.col("observed")),
+    }
+    rows = F.sum("rows")
+    return per_bin.groupBy(*by).agg(
+        rows.alias("n"), *((F.sum(part) / rows).alias(name) for name, part in means.items())
+    )
+
+
 def paired_comparison(scored: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Every two models' AUC and differing decisions on the applications that both scored.
 

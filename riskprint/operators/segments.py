@@ -28,15 +28,21 @@ def metrics_by_grain(scored: DataFrame, by: Sequence[str], grains: Mapping[str,
     columns = list(dict.fromkeys(name for names in grains.values() for name in names))
     per_grain = judged_rows(scored).withColumn("grain", F.explode(F.lit(list(grains))))
     in_grain = {
-        column: F.when(F.col("grain").isin([grain for grain, names in grains.items() if column in names]), F.col(column))
+        column: F.when(
+            F.col("grain").isin([grain for grain, names in grains.items() if column in names]), F.col(column)
+        )
         for column in columns
     }
     return ranking_metrics(per_grain.withColumns(in_grain), [*by, "grain", *columns])
 
 
 def metrics_by_list_size(scored: DataFrame, lists: DataFrame, by: Sequence[str], floors: Sequence[int]) -> DataFrame:
-    """The ``ranking_metrics`` by ``min_known``: the highest of ``floors`` that an application's fullest list reaches."""
-    sizes = lists.where(F.col("apply_no").isNotNull()).groupBy("apply_no").agg(F.max(known_count(TOKENS)).alias("known"))
+    """The ``ranking_metrics`` by ``min_known``, the highest floor that an application's fullest list reaches."""
+    sizes = (
+        lists.where(F.col("apply_no").isNotNull())
+        .groupBy("apply_no")
+        .agg(F.max(known_count(TOKENS)).alias("known"))
+    )
     sized = salted_join(judged_rows(scored).select("apply_no", *by, SCORE, LABEL), sizes, "apply_no", "left")
     floor = F.greatest(F.lit(NO_LIST), *(F.when(F.col("known") >= floor, floor) for floor in floors))
     return ranking_metrics(sized.withColumn("min_known", floor), [*by, "min_known"])

@@ -20,7 +20,7 @@ DISTINCT_SKETCH_BITS = 15
 
 
 def few_sketches(rows: DataFrame) -> DataFrame:
-    """Let tasks read several files each, so that the sketches to be merged grow with the cluster and not with the data."""
+    """Let tasks read several files each, so that the sketches to merge grow with the cluster, not the data."""
     return rows.coalesce(4 * shuffle_width(rows.sparkSession))
 
 
@@ -32,7 +32,11 @@ def sketched_quantiles(value: str, fractions: Sequence[float]) -> Column:
 def approximate_quantiles(rows: DataFrame, by: Sequence[str], value: str, parts: int = 100) -> DataFrame:
     """Each group's exact size ``n`` and its approximate quantile at every inner ``step`` of ``parts``."""
     quantiles = sketched_quantiles(value, [step / parts for step in range(1, parts)])
-    groups = few_sketches(rows.where(is_finite(value))).groupBy(*by).agg(F.count("*").alias("n"), quantiles.alias("_quantiles"))
+    groups = (
+        few_sketches(rows.where(is_finite(value)))
+        .groupBy(*by)
+        .agg(F.count("*").alias("n"), quantiles.alias("_quantiles"))
+    )
     steps = groups.select(*by, "n", F.posexplode("_quantiles").alias("step", value))
     return steps.withColumn("step", F.col("step") + 1)
 
@@ -45,7 +49,11 @@ def approximate_ranking(scored: DataFrame, by: Sequence[str], points: int = 2_00
     both metrics move by no more than the two distribution functions together.
     """
     middles = sketched_quantiles(SCORE, [(point + 0.5) / points for point in range(points)])
-    classes = few_sketches(judged_rows(scored)).groupBy(*by, LABEL).agg(F.count("*").alias("rows"), middles.alias("points"))
+    classes = (
+        few_sketches(judged_rows(scored))
+        .groupBy(*by, LABEL)
+        .agg(F.count("*").alias("rows"), middles.alias("points"))
+    )
     is_positive = F.col(LABEL) == 1
     stand_ins = (
         classes.select(*by, LABEL, "rows", F.explode("points").alias(SCORE))
@@ -60,7 +68,9 @@ def approximate_ranking(scored: DataFrame, by: Sequence[str], points: int = 2_00
     so_far = Window.partitionBy(*by).orderBy(SCORE)
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     frames = (("cum", so_far), ("total", whole))
-    curve = stand_ins.withColumns({f"{name}_{side}": F.sum(side).over(frame) for name, frame in frames for side in ("pos", "neg")})
+    curve = stand_ins.withColumns(
+        {f"{name}_{side}": F.sum(side).over(frame) for name, frame in frames for side in ("pos", "neg")}
+    )
     return curve.groupBy(*by).agg(
         *(F.coalesce(F.max(size), F.lit(0)).alias(size) for size in ("positives", "negatives")),
         auc_of_curve().alias("auc"),

@@ -46,7 +46,9 @@ def sum_over_tasks(
     if size * tasks > max_fetched_values:
         adders = min(tasks, math.ceil(size / VALUES_PER_PIECE))
         pieces = pieces.repartitionById(adders, "piece").sortWithinPartitions("piece", "task")
-        pieces = pieces.mapInArrow(lambda batches: (_piece(piece, 0, added) for piece, added in _added(batches, dtype)), _PIECES)
+        pieces = pieces.mapInArrow(
+            lambda batches: (_piece(piece, 0, added) for piece, added in _added(batches, dtype)), _PIECES
+        )
     fetched = pieces.toArrow().sort_by([("piece", "ascending"), ("task", "ascending")])
     return np.concatenate([added for _, added in _added(fetched.to_batches(), dtype)] or [np.zeros(size, dtype)])
 
@@ -62,7 +64,9 @@ class RepeatedScan:
         ship_package(rows.sparkSession)
         self._packed = materialize(rows.repartition(self._tasks).mapInArrow(_packed, "batch binary"))
 
-    def sum(self, figures: Callable[[pa.RecordBatch, Any], np.ndarray], argument: Any, shape: tuple[int, ...]) -> np.ndarray:
+    def sum(
+        self, figures: Callable[[pa.RecordBatch, Any], np.ndarray], argument: Any, shape: tuple[int, ...]
+    ) -> np.ndarray:
         """The sum of ``figures(batch, argument)`` over all batches."""
         shared = self._packed.sparkSession.sparkContext.broadcast(argument)
 

@@ -39,9 +39,13 @@ def scored_uploads(uploads: DataFrame, vocabulary: Vocabulary, model: Model, bat
     return encode_uploads(uploads, vocabulary).withColumns(figures).drop(NAMES, TOKENS)
 
 
-def evaluate(labelled: DataFrame, model: Model, output: str, label_column: str = OUTCOME, batch_size: int = BATCH_SIZE) -> dict:
+def evaluate(
+    labelled: DataFrame, model: Model, output: str, label_column: str = OUTCOME, batch_size: int = BATCH_SIZE
+) -> dict:
     """Save the ``order_id``, ``labels`` and ``probs`` of labelled lists, and report their ranking metrics."""
-    scores = score_lists(labelled.select("order_id", F.col(label_column).cast("bigint").alias(LABEL), TOKENS), model, output, batch_size)
+    scores = score_lists(
+        labelled.select("order_id", F.col(label_column).cast("bigint").alias(LABEL), TOKENS), model, output, batch_size
+    )
     figures = ranking_metrics(scores).first().asDict()
     log.info("scored %(n)s rows: AUC %(auc)s, KS %(ks)s", figures)
     return figures

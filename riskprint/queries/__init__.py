@@ -13,7 +13,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-TOPICS = ("uploads", "vocabulary", "examples", "labelled_sets", "quality", "stability", "inference", "training", "vectors", "streams")
+TOPICS = (
+    "uploads",
+    "vocabulary",
+    "examples",
+    "labelled_sets",
+    "quality",
+    "stability",
+    "inference",
+    "training",
+    "vectors",
+    "streams",
+)
 
 
 def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

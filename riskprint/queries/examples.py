@@ -33,7 +33,7 @@ def stable_application_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pad_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each list as a fixed-length input: opening token, newest apps, closing token and padding, with its attention mask."""
+    """Each list as opening token, newest apps, closing token and padding, with its attention mask."""
     return examples.padded_examples(_lists(spark, data_dir)).select("apply_no", "input_ids", "attention_mask")
 
 
@@ -60,6 +60,11 @@ def mask_training_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     return examples.epoch_masks(spread(_lists(spark, data_dir)), range(1, 11)).drop(TOKENS)
 
 
+def mask_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A check before pretraining: how many places each epoch hides, and whether the 80/10/10 treatment holds."""
+    return examples.mask_shares(mask_training_epochs(spark, data_dir))
+
+
 def position_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stands at each list position, and how much of the data a given maximum length would keep."""
     return list_profiles.by_position(_lists(spark, data_dir))

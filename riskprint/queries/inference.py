@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import logging
-
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskprint.functions.sequences import framed, kept_tokens
 from riskprint.model.weights import BACKBONE, EMBEDDINGS, MASKED_HEAD
-from riskprint.operators.examples import masked_examples
-from riskprint.operators.inference import Scorer, spread_for_model, stored_targets
-from riskprint.operators.labels import OOT, labelled_lists
+from riskprint.operators import drift, masked_tokens
+from riskprint.operators.inference import Scorer, spread_for_model
+from riskprint.operators.labels import OOT, TRAIN, labelled_lists
 from riskprint.plans import scoring
+from riskprint.plans.pretraining import validate_model
 from riskprint.session import new_folder
 from riskprint.sources.models import saved_model
 from riskprint.sources.tables import read_statements_and_lists, read_table, read_uploads, write_table
 from riskprint.sources.vocabularies import saved_vocabulary
-from riskprint.tokens import FIRST_APP_TOKEN, MASK, NO_TARGET, TOKENS
-
-log = logging.getLogger(__name__)
+from riskprint.tokens import FIRST_APP_TOKEN, TOKENS
 
 
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,50 +45,44 @@ def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the saved classifier's scores on the out-of-time set, and return their AUC and KS."""
     labelled = labelled_lists(*read_statements_and_lists(spark, data_dir), splits=(OOT,))
-    figures = scoring.evaluate(labelled, saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS), new_folder(spark, "scores"))
+    figures = scoring.evaluate(
+        labelled, saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS), new_folder(spark, "scores")
+    )
     columns = pa.schema({"n": pa.int64(), "positives": pa.int64(), "auc": pa.float64(), "ks": pa.float64()})
     return spark.createDataFrame(pa.Table.from_pylist([figures], columns))
 
 
+def saved_model_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the saved classifier's scores have moved from the training to the out-of-time set."""
+    sets = labelled_lists(*read_statements_and_lists(spark, data_dir)).select("split", TOKENS)
+    scores = scoring.score_lists(
+        sets, saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS), new_folder(spark, "scores")
+    )
+    names = {"n_expected": "n_train", "n_actual": "n_oot", "mean_expected": "train_mean", "mean_actual": "oot_mean"}
+    return drift.stability(scores, [], "probs", F.col("split") == TRAIN).select(*names, "psi").withColumnsRenamed(names)
+
+
 def predict_masked_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide each list's newest app; return the model's five likeliest candidates and its chance for the true one."""
     scorer = Scorer(spark, saved_model(spark, data_dir, *BACKBONE, MASKED_HEAD))
-    lists = _lists(spark, data_dir).where(F.array_size(TOKENS) > 0).withColumn(TOKENS, kept_tokens(TOKENS))
-    older = F.size(TOKENS) - 1
-    input_ids = framed(F.concat(F.array(F.lit(MASK)), F.slice(TOKENS, 2, older)))
-    labels = framed(F.concat(F.slice(TOKENS, 1, 1), F.array_repeat(F.lit(NO_TARGET), older)), NO_TARGET, NO_TARGET)
-    guesses = lists.select("apply_no", scorer.masked_predictions(input_ids, labels, candidates=5)[0].alias("guess"))
-    return guesses.select("apply_no", "guess.label", "guess.top_tokens", F.exp(-F.col("guess.loss")).alias("label_prob"))
+    return masked_tokens.guess_newest_app(_lists(spark, data_dir), scorer, candidates=5)
 
 
 def validate_masked_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list under its fixed validation masks, with the saved model's mean loss on its hidden tokens."""
-    scorer = Scorer(spark, saved_model(spark, data_dir, *BACKBONE, MASKED_HEAD))
-    examples = masked_examples(_lists(spark, data_dir)).withColumn("losses", scorer.masked_predictions("input_ids", "labels")["loss"])
-    mean_loss = F.try_divide(F.aggregate("losses", F.lit(0.0), lambda so_far, loss: so_far + loss), F.size("losses"))
-    judged = examples.select("apply_no", "input_ids", "labels", F.size("losses").alias("targets"), mean_loss.alias("loss"))
-    saved = write_table(judged, new_folder(spark, "validation"))
-    overall = saved.agg(F.try_divide(F.sum(F.col("loss") * F.col("targets")), F.sum("targets")), F.sum("targets")).first()
-    log.info("mean loss %s over %s targets", *overall)
-    return saved
+    model = saved_model(spark, data_dir, *BACKBONE, MASKED_HEAD)
+    examples, _ = validate_model(read_table(spark, data_dir, "encoded_lists"), model, new_folder(spark, "validation"))
+    return examples
 
 
 def masked_token_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkpoint's masked-token cross-entropy over the full vocabulary, from its stored head outputs."""
     scorer = Scorer(spark, saved_model(spark, data_dir, EMBEDDINGS, MASKED_HEAD))
-    states = read_table(spark, data_dir, "masked_states")
-    losses = stored_targets(states, scorer).select("epoch_no", scorer.head_loss("head_output", "labels").alias("loss"))
-    every_epoch = losses.unionByName(states.select("epoch_no"), allowMissingColumns=True)
-    return every_epoch.groupBy("epoch_no").agg(F.count("loss").alias("targets"), F.avg("loss").alias("loss"))
+    return masked_tokens.stored_losses(read_table(spark, data_dir, "masked_states"), scorer, ["epoch_no"])
 
 
 def masked_token_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each checkpoint ranks the hidden app first or in the top ten, for common and for rare apps."""
     scorer = Scorer(spark, saved_model(spark, data_dir, EMBEDDINGS, MASKED_HEAD))
-    token, rank = F.col("labels"), F.col("rank")
-    band = F.when(token < FIRST_APP_TOKEN, "special").when(token < 100, "head").when(token < 1_000, "middle").otherwise("tail")
-    targets = stored_targets(read_table(spark, data_dir, "masked_states"), scorer)
-    ranked = targets.select("epoch_no", band.alias("band"), scorer.head_rank("head_output", token).alias("rank"))
-    return ranked.groupBy("epoch_no", "band").agg(
-        F.count("*").alias("targets"), F.count_if(rank == 1).alias("top1"), F.count_if(rank <= 10).alias("top10"), F.avg(1 / rank).alias("mrr")
-    )
+    bands = {0: "special", FIRST_APP_TOKEN: "head", 100: "middle", 1_000: "tail"}
+    return masked_tokens.stored_accuracy(read_table(spark, data_dir, "masked_states"), scorer, ["epoch_no"], bands)

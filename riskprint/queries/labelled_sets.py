@@ -13,7 +13,7 @@ from riskprint.operators.labels import OUTCOME, TRAIN, WEIGHT, Labelling
 from riskprint.plans.data_sets import examples_from_uploads, prepare_labelled_sets
 from riskprint.session import new_folder
 from riskprint.sources.saved_sets import load_sets
-from riskprint.sources.tables import read_statements_and_lists, table_path, upload_paths
+from riskprint.sources.tables import read_statements_and_lists, read_table, table_path, upload_paths
 from riskprint.sources.vocabularies import saved_vocabulary
 from riskprint.tokens import TOKENS
 
@@ -30,7 +30,7 @@ def finetune_prepare_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_way_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the sets with January and February 2026 held out, so that choosing a model and testing it use different periods."""
+    """Save three sets, holding out January and February 2026 so that choosing a model does not use its test set."""
     sets = _saved_sets(spark, data_dir, Labelling(val_cutoff=date(2026, 1, 1)))
     return sets.select("order_id", "split", OUTCOME, TOKENS)
 
@@ -55,7 +55,9 @@ def labelled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_uploads_to_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw uploads and outcomes to saved, time-split model inputs in one job."""
-    examples = examples_from_uploads(spark, upload_paths(data_dir), table_path(data_dir, "loan_labels"), new_folder(spark, "examples"))
+    examples = examples_from_uploads(
+        spark, upload_paths(data_dir), table_path(data_dir, "loan_labels"), new_folder(spark, "examples")
+    )
     return examples.select("order_id", "split", "input_ids", "attended", "labels")
 
 
@@ -69,6 +71,11 @@ def label_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join_audit(*read_statements_and_lists(spark, data_dir))
 
 
+def label_maturity_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How settled each application month's outcomes are, which shows how late a cutoff the labels can bear."""
+    return labels.outcome_maturity(read_table(spark, data_dir, "loan_labels"))
+
+
 def list_feature_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of list length, known apps and unknown share from the training to the out-of-time set."""
     return list_profiles.feature_drift(labels.labelled_lists(*read_statements_and_lists(spark, data_dir)))

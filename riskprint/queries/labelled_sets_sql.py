@@ -10,7 +10,8 @@ def labelled(lists: str = "encoded_lists") -> str:
     return f"""
 pairs AS (
     SELECT order_id, apply_time, dpd5_ever, app_name_encoded,
-           CASE WHEN apply_time < {CUTOFF} THEN 'train' WHEN apply_time >= {CUTOFF} THEN 'oot' ELSE 'undated' END AS split
+           CASE WHEN apply_time < {CUTOFF} THEN 'train' WHEN apply_time >= {CUTOFF} THEN 'oot'
+               ELSE 'undated' END AS split
     FROM loan_labels JOIN {lists} ON order_id = apply_no WHERE dpd5_ever IN (0, 1)
 ), sets AS (
     SELECT *, coalesce(len(list_filter(app_name_encoded, lambda token: token >= 5)), 0)::INT AS known,
@@ -52,21 +53,38 @@ FROM unnest(['train', 'oot', 'undated']) splits(split) LEFT JOIN pairs USING (sp
 
 LABEL_JOIN_AUDIT_SQL = """
 WITH stated AS (
-    SELECT order_id AS number, count(*) AS label_rows, count(*) FILTER (dpd5_ever IN (0, 1)) AS decided FROM loan_labels GROUP BY ALL
+    SELECT order_id AS number, count(*) AS label_rows, count(*) FILTER (dpd5_ever IN (0, 1)) AS decided
+    FROM loan_labels GROUP BY ALL
 ), listed AS (
     SELECT apply_no AS number, count(*) AS list_rows FROM encoded_lists GROUP BY ALL
 )
-SELECT CASE WHEN number IS NULL THEN 'null_key' WHEN label_rows IS NULL THEN 'no_label' WHEN list_rows IS NULL THEN 'no_list'
-            WHEN decided = 0 THEN 'undecided' WHEN decided * list_rows = 1 THEN 'single' ELSE 'multiplied' END AS outcome,
+SELECT CASE WHEN number IS NULL THEN 'null_key' WHEN label_rows IS NULL THEN 'no_label'
+       WHEN list_rows IS NULL THEN 'no_list'
+            WHEN decided = 0 THEN 'undecided' WHEN decided * list_rows = 1 THEN 'single'
+                ELSE 'multiplied' END AS outcome,
        count(number) AS applications, coalesce(sum(label_rows), 0)::BIGINT AS label_rows,
        coalesce(sum(list_rows), 0)::BIGINT AS list_rows, coalesce(sum(decided * list_rows), 0)::BIGINT AS pairs
 FROM stated FULL JOIN listed USING (number) GROUP BY outcome
 """
 
+LABEL_MATURITY_BY_MONTH_SQL = """
+WITH loans AS (
+    SELECT *, count(DISTINCT dpd5_ever) OVER (PARTITION BY order_id) AS outcomes
+    FROM loan_labels WHERE order_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY label_time DESC NULLS LAST, dpd5_ever DESC NULLS LAST, apply_time DESC NULLS LAST
+    ) = 1
+)
+SELECT strftime(apply_time, '%Y-%m') AS month, count(*) AS loans, count(*) FILTER (dpd5_ever IN (0, 1)) AS decided,
+       count(*) FILTER (outcomes > 1) AS revised, avg(dpd5_ever) FILTER (dpd5_ever IN (0, 1)) AS default_rate
+FROM loans WHERE apply_time IS NOT NULL GROUP BY month
+"""
+
 LIST_FEATURE_PSI_SQL = f"""{WITH_SETS},
 measured AS (
     SELECT split, unnest(['length', 'known', 'unknown_share']) AS feature,
-           unnest([len(app_name_encoded), known, len(list_filter(app_name_encoded, lambda token: token = 1)) / len(app_name_encoded)]) AS value
+           unnest([len(app_name_encoded), known,
+               len(list_filter(app_name_encoded, lambda token: token = 1)) / len(app_name_encoded)]) AS value
     FROM sets WHERE len(app_name_encoded) > 0
 ), expected AS (FROM measured WHERE split = 'train'), actual AS (FROM measured WHERE split = 'oot'),
 {stability("feature")}
@@ -84,7 +102,8 @@ counts AS (
            greatest(oot_count / nullif(sum(oot_count) OVER (), 0), 1e-6) AS a
     FROM counts
 )
-SELECT shares.token, app, train_count, oot_count, (a - e) * ln(a / e) AS psi_term FROM shares LEFT JOIN saved_vocab USING (token)
+SELECT shares.token, app, train_count, oot_count, (a - e) * ln(a / e) AS psi_term
+FROM shares LEFT JOIN saved_vocab USING (token)
 """
 
 APP_DEFAULT_RATES_SQL = f"""{WITH_SETS}, training AS (FROM sets WHERE split = 'train')

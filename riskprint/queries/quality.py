@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import is_before, month_of
@@ -20,7 +20,9 @@ def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logits_to_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored pair of logits as a chance of default and a decision; both are null for unusable logits."""
-    chances = read_table(spark, data_dir, "eval_logits").select("apply_no", *_EPOCH, default_probability("logits").alias("probs"))
+    chances = read_table(spark, data_dir, "eval_logits").select(
+        "apply_no", *_EPOCH, default_probability("logits").alias("probs")
+    )
     return chances.withColumn("pred", decision("probs"))
 
 
@@ -37,7 +39,9 @@ def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint that each run would choose by AUC, stopping after two epochs without a gain."""
-    return epochs.early_stopping(classification_metrics(spark, data_dir).select(*_EPOCH, "auc"), *_EPOCH, "auc", patience=2)
+    return epochs.early_stopping(
+        classification_metrics(spark, data_dir).select(*_EPOCH, "auc"), *_EPOCH, "auc", patience=2
+    )
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,16 +57,20 @@ def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ROC and KS curve: at every distinct score, both classes' counts up to it and their shares above it."""
 
-    def share_above(side: str):
+    def share_above(side: str) -> Column:
         return F.try_divide(F.col(f"total_{side}") - F.col(f"cum_{side}"), F.col(f"total_{side}"))
 
     curve = ranking.score_curve(_backtest(spark, data_dir), _MODEL)
-    return curve.select(*_MODEL, "probs", "n", "cum_pos", "cum_neg", share_above("pos").alias("tpr"), share_above("neg").alias("fpr"))
+    return curve.select(
+        *_MODEL, "probs", "n", "cum_pos", "cum_neg", share_above("pos").alias("tpr"), share_above("neg").alias("fpr")
+    )
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, precision, recall and F1 at the thresholds from 1% to 99%."""
-    sweep = ranking.confusion_by_threshold(_backtest(spark, data_dir), _MODEL, [percent / 100 for percent in range(1, 100)])
+    sweep = ranking.confusion_by_threshold(
+        _backtest(spark, data_dir), _MODEL, [percent / 100 for percent in range(1, 100)]
+    )
     return sweep.withColumnRenamed("threshold_no", "threshold_pct")
 
 
@@ -71,6 +79,11 @@ def score_band_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.band_gains(_backtest(spark, data_dir), _MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores match observed default rates, which pricing needs and AUC does not show."""
+    return ranking.calibration(_backtest(spark, data_dir), _MODEL)
+
+
 def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models' AUC and differing decisions on the applications that both scored."""
     return ranking.paired_comparison(_backtest(spark, data_dir))
@@ -78,7 +91,11 @@ def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's AUC, KS and decision quality by sales channel, by month and by both."""
-    dated = _backtest(spark, data_dir).where(F.col("apply_time").isNotNull()).withColumn("month", month_of("apply_time"))
+    dated = (
+        _backtest(spark, data_dir)
+        .where(F.col("apply_time").isNotNull())
+        .withColumn("month", month_of("apply_time"))
+    )
     grains = {"channel": ["channel"], "month": ["month"], "channel_month": ["channel", "month"]}
     metrics = segments.metrics_by_grain(dated, _MODEL, grains)
     return metrics.select(*_MODEL, "grain", "channel", "month", "n", "positives", "auc", "ks", "acc", "f1")
@@ -93,7 +110,9 @@ def metrics_by_known_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_score_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores given at application time against the loans' latest outcomes, by model and month."""
-    metrics = segments.live_performance(read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "loan_labels"))
+    metrics = segments.live_performance(
+        read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "loan_labels")
+    )
     auc = F.when(F.col("n") > 0, F.col("auc")).alias("auc")
     return metrics.select(*_MODEL, "month", "scored", F.col("n").alias("labelled"), "positives", auc, "ks")
 

@@ -19,13 +19,16 @@ def metrics(rows: str, by: str) -> str:
     """A query for the metrics of each group of ``rows``; AUC comes from the positives' rank sum."""
     return f"""
 SELECT {by}, count(*) AS n, sum(labels)::BIGINT AS positives, sum(1 - labels)::BIGINT AS negatives,
-       coalesce((sum(middle_rank * labels) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0), 0) AS auc,
+       coalesce((sum(middle_rank * labels) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0),
+           0) AS auc,
        max(abs(gap)) AS ks, avg((flagged = labels)::INT) AS acc,
        coalesce(2 * sum(flagged * labels) / nullif(sum(flagged + labels), 0), 0) AS f1,
-       coalesce(avg(labels) FILTER (flagged = 1), 0) AS precision, coalesce(avg(flagged) FILTER (labels = 1), 0) AS recall
+       coalesce(avg(labels) FILTER (flagged = 1), 0) AS precision,
+       coalesce(avg(flagged) FILTER (labels = 1), 0) AS recall
 FROM (
     SELECT {by}, labels, (probs > 0.5)::INT AS flagged, (rank() OVER rising + count(*) OVER rising) / 2 AS middle_rank,
-           sum(labels) OVER rising / (sum(labels) OVER whole + 1e-8) - sum(1 - labels) OVER rising / (sum(1 - labels) OVER whole + 1e-8) AS gap
+           sum(labels) OVER rising / (sum(labels) OVER whole + 1e-8) - sum(1 - labels) OVER rising
+               / (sum(1 - labels) OVER whole + 1e-8) AS gap
     FROM {rows} WINDOW whole AS (PARTITION BY {by}), rising AS (PARTITION BY {by} ORDER BY probs)
 ) GROUP BY {by}"""
 
@@ -33,9 +36,15 @@ FROM (
 EPOCH_METRICS = f"WITH {CHANCES}, epochs AS ({metrics('judged', 'run_name, epoch_no')})"
 MODEL_METRICS = f"WITH {JUDGED}, models AS ({metrics('judged', 'model_name')})"
 
-LOGITS_TO_PROBABILITIES_SQL = f"WITH {CHANCES} SELECT apply_no, run_name, epoch_no, probs, (probs > 0.5)::INT AS pred FROM chances"
+LOGITS_TO_PROBABILITIES_SQL = f"""
+WITH {CHANCES}
+SELECT apply_no, run_name, epoch_no, probs, (probs > 0.5)::INT AS pred FROM chances
+"""
 
-CLASSIFICATION_METRICS_SQL = f"{EPOCH_METRICS} SELECT run_name, epoch_no, n, auc, acc, f1, precision, recall FROM epochs"
+CLASSIFICATION_METRICS_SQL = f"""
+{EPOCH_METRICS}
+SELECT run_name, epoch_no, n, auc, acc, f1, precision, recall FROM epochs
+"""
 
 WEIGHTED_LOG_LOSS_SQL = f"""
 WITH {CHANCES}, losses AS (
@@ -50,14 +59,17 @@ FROM losses GROUP BY ALL
 
 SELECT_BEST_EPOCH_SQL = f"""{EPOCH_METRICS},
 stalls AS (
-    SELECT *, auc <= max(auc) OVER (PARTITION BY run_name ORDER BY epoch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stalled
+    SELECT *, auc <= max(auc) OVER (PARTITION BY run_name ORDER BY epoch_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stalled
     FROM epochs
 ), stops AS (
-    SELECT *, CASE WHEN stalled AND lag(stalled) OVER (PARTITION BY run_name ORDER BY epoch_no) THEN epoch_no END AS stop FROM stalls
+    SELECT *, CASE WHEN stalled AND lag(stalled)
+           OVER (PARTITION BY run_name ORDER BY epoch_no) THEN epoch_no END AS stop FROM stalls
 ), course AS (
     SELECT *, coalesce(epoch_no <= min(stop) OVER (PARTITION BY run_name), true) AS reached FROM stops
 )
-SELECT run_name, epoch_no, auc, reached, row_number() OVER (PARTITION BY run_name ORDER BY reached DESC, auc DESC, epoch_no) = 1 AS best
+SELECT run_name, epoch_no, auc, reached,
+       row_number() OVER (PARTITION BY run_name ORDER BY reached DESC, auc DESC, epoch_no) = 1 AS best
 FROM course
 """
 
@@ -66,7 +78,8 @@ ROC_AUC_SQL = f"{MODEL_METRICS} SELECT model_name, positives, negatives, auc FRO
 KS_STATISTIC_SQL = f"{MODEL_METRICS} SELECT model_name, n, ks FROM models"
 
 CUMULATIVE_SCORE_CURVE_SQL = f"""
-WITH {JUDGED}, scores AS (SELECT model_name, probs, count(*) AS n, sum(labels) AS pos, sum(1 - labels) AS neg FROM judged GROUP BY ALL)
+WITH {JUDGED}, scores AS (SELECT model_name, probs, count(*) AS n, sum(labels) AS pos, sum(1 - labels) AS neg
+      FROM judged GROUP BY ALL)
 SELECT model_name, probs, n, (sum(pos) OVER rising)::BIGINT AS cum_pos, (sum(neg) OVER rising)::BIGINT AS cum_neg,
        1 - cum_pos / nullif(sum(pos) OVER whole, 0) AS tpr, 1 - cum_neg / nullif(sum(neg) OVER whole, 0) AS fpr
 FROM scores WINDOW whole AS (PARTITION BY model_name), rising AS (PARTITION BY model_name ORDER BY probs)
@@ -80,7 +93,8 @@ WITH {JUDGED}, decisions AS (
 SELECT model_name, threshold_pct,
        count(*) FILTER (flagged AND labels = 1) AS tp, count(*) FILTER (flagged AND labels = 0) AS fp,
        count(*) FILTER (NOT flagged AND labels = 0) AS tn, count(*) FILTER (NOT flagged AND labels = 1) AS fn,
-       tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
+       tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall,
+       2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
 FROM decisions GROUP BY model_name, threshold_pct
 """
 
@@ -96,6 +110,16 @@ SELECT *, sum(positives) OVER (PARTITION BY model_name ORDER BY band DESC)
 FROM bands
 """
 
+SCORE_CALIBRATION_SQL = f"""
+WITH {JUDGED}, binned AS (
+    SELECT *, len(list_filter(range(1, 10), lambda tenth: tenth / 10 <= probs)) AS bin_no FROM judged
+)
+SELECT model_name, count(*) AS n, avg(probs) AS mean_probs, avg(labels) AS default_rate,
+       avg((probs - labels) ** 2) AS brier, avg(abs(bin_gap)) AS calibration_error
+FROM (SELECT *, avg(probs - labels) OVER (PARTITION BY model_name, bin_no) AS bin_gap FROM binned)
+GROUP BY model_name
+"""
+
 COMPARE_MODELS_PAIRED_SQL = f"""
 WITH {JUDGED},
 outcomes AS (SELECT apply_no, max(labels) AS labels FROM judged GROUP BY ALL),
@@ -143,7 +167,8 @@ WITH first_scores AS (
     SELECT order_id AS apply_no, dpd5_ever AS labels FROM loan_labels
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY label_time DESC NULLS LAST, dpd5_ever DESC NULLS LAST) = 1
 ), applications AS (
-    SELECT model_name, strftime(scored_at, '%Y-%m') AS month, probs, labels FROM first_scores LEFT JOIN outcomes USING (apply_no)
+    SELECT model_name, strftime(scored_at, '%Y-%m') AS month, probs, labels
+    FROM first_scores LEFT JOIN outcomes USING (apply_no)
 )
 SELECT model_name, month, scored, coalesce(n, 0) AS labelled, coalesce(positives, 0) AS positives, auc, ks
 FROM (SELECT model_name, month, count(*) AS scored FROM applications GROUP BY ALL)

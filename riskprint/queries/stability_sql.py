@@ -10,7 +10,8 @@ def deciles(sample: str, by: str) -> str:
 SELECT {by}, decile::INT AS decile, low + (high - low) * (scaled % 10 / 10) AS score FROM (
     SELECT {by}, decile, (len(sorted) - 1) * decile AS scaled,
            sorted[scaled // 10 + 1] AS low, sorted[(scaled + 9) // 10 + 1] AS high
-    FROM (SELECT *, unnest(range(11)) AS decile FROM (SELECT {by}, list(value ORDER BY value) AS sorted FROM {sample} GROUP BY ALL))
+    FROM (SELECT *, unnest(range(11)) AS decile
+          FROM (SELECT {by}, list(value ORDER BY value) AS sorted FROM {sample} GROUP BY ALL))
 )"""
 
 
@@ -20,12 +21,13 @@ def edges(sample: str, by: str) -> str:
 
 
 def stability(on: str, by: str | None = None) -> str:
-    """Defines ``stability``: the ``psi`` of each group ``by`` of ``actual`` against the ``expected`` rows that match it ``on``."""
+    """Defines ``stability``: the ``psi`` of ``actual``, grouped ``by``, against ``expected``, matched ``on``."""
     by = by or on
 
     def shares(sample: str, keys: str) -> str:
         return f"""
-    SELECT {keys}, list_transform(range(10), lambda bin: greatest(len(list_filter(bins, lambda own: own = bin)) / len(bins), 1e-6)) AS shares
+    SELECT {keys}, list_transform(range(10),
+           lambda bin: greatest(len(list_filter(bins, lambda own: own = bin)) / len(bins), 1e-6)) AS shares
     FROM (
         SELECT {keys}, list(len(list_filter(edges, lambda edge: edge <= value))) AS bins
         FROM {sample} JOIN bin_edges USING ({on}) GROUP BY {keys}
@@ -34,7 +36,8 @@ def stability(on: str, by: str | None = None) -> str:
     return f"""
 bin_edges AS ({edges("expected", on)}),
 stability AS (
-    SELECT {by}, list_sum(list_transform(list_zip(e.shares, a.shares), lambda s: (s[2] - s[1]) * ln(s[2] / s[1]))) AS psi
+    SELECT {by}, list_sum(list_transform(list_zip(e.shares, a.shares),
+           lambda s: (s[2] - s[1]) * ln(s[2] / s[1]))) AS psi
     FROM ({shares("expected", on)}) e JOIN ({shares("actual", by)}) a USING ({on})
 )"""
 
@@ -58,7 +61,8 @@ SCORE_PSI_SQL = f"""
 WITH {BACKTEST_VALUES},
 expected AS (FROM scores WHERE apply_time < {CUTOFF}), actual AS (FROM scores WHERE apply_time >= {CUTOFF}),
 {stability("model_name")}
-SELECT model_name, count(*) FILTER (apply_time < {CUTOFF}) AS n_expected, count(*) FILTER (apply_time >= {CUTOFF}) AS n_actual, psi
+SELECT model_name, count(*) FILTER (apply_time < {CUTOFF}) AS n_expected,
+       count(*) FILTER (apply_time >= {CUTOFF}) AS n_actual, psi
 FROM scores LEFT JOIN stability USING (model_name) WHERE apply_time IS NOT NULL GROUP BY ALL
 """
 

@@ -23,7 +23,9 @@ def stream_encode_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's chance of default for every upload that arrives from the extra source."""
     vocabulary, model = saved_vocabulary(spark, data_dir), saved_model(spark, data_dir, *CLASSIFIER_PARTS)
-    return uploads.score(spark, [table_path(data_dir, "uploads_extra")], vocabulary, model, new_folder(spark, "upload-scores")).finish()
+    return uploads.score(
+        spark, [table_path(data_dir, "uploads_extra")], vocabulary, model, new_folder(spark, "upload-scores")
+    ).finish()
 
 
 def stream_vocabulary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,13 +37,19 @@ def stream_vocabulary_candidates(spark: SparkSession, data_dir: str) -> DataFram
 def stream_daily_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's uploads, empty lists, over-long lists and unknown apps, revised when late uploads arrive."""
     vocabulary = saved_vocabulary(spark, data_dir)
-    return uploads.watch_quality(spark, upload_paths(data_dir), vocabulary, new_folder(spark, "upload-quality")).finish()
+    return uploads.watch_quality(
+        spark, upload_paths(data_dir), vocabulary, new_folder(spark, "upload-quality")
+    ).finish()
 
 
 def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's current outcome, from a stream of statements and revisions."""
-    current = outcomes.track_outcomes(spark, table_path(data_dir, "loan_labels"), new_folder(spark, "outcomes")).finish()
-    return current.select("order_id", OUTCOME, day_of("apply_time").alias("applied_on"), day_of("label_time").alias("stated_on"))
+    current = outcomes.track_outcomes(
+        spark, table_path(data_dir, "loan_labels"), new_folder(spark, "outcomes")
+    ).finish()
+    return current.select(
+        "order_id", OUTCOME, day_of("apply_time").alias("applied_on"), day_of("label_time").alias("stated_on")
+    )
 
 
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +60,9 @@ def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of each day's live scores from the model's backtest scores before the cutoff."""
     expected = read_table(spark, data_dir, "backtest_scores").where(is_before("apply_time", OOT_CUTOFF))
-    return scores.watch_drift(spark, table_path(data_dir, "score_log"), expected, new_folder(spark, "score-drift")).finish()
+    return scores.watch_drift(
+        spark, table_path(data_dir, "score_log"), expected, new_folder(spark, "score-drift")
+    ).finish()
 
 
 def stream_score_label_join(spark: SparkSession, data_dir: str) -> DataFrame:

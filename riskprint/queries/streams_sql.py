@@ -17,11 +17,13 @@ STREAM_DAILY_UPLOAD_QUALITY_SQL = f"""{WITH_SAVED_ENCODING}
 SELECT uploaded_at::DATE AS uploaded_on, count(*) AS uploads, count(*) FILTER (len(tokens) = 0) AS empty_lists,
        count(*) FILTER (len(tokens) > 198) AS long_lists, sum(len(tokens))::BIGINT AS apps,
        sum(len(list_filter(tokens, lambda token: token = 1)))::BIGINT AS unknown
-FROM (SELECT uploaded_at, coalesce(app_name_encoded, []) AS tokens FROM encoded WHERE uploaded_at IS NOT NULL) GROUP BY ALL
+FROM (SELECT uploaded_at, coalesce(app_name_encoded, []) AS tokens FROM encoded WHERE uploaded_at IS NOT NULL)
+GROUP BY ALL
 """
 
 STREAM_LABEL_UPSERT_SQL = """
-SELECT order_id, dpd5_ever, apply_time::DATE AS applied_on, label_time::DATE AS stated_on FROM loan_labels WHERE order_id IS NOT NULL
+SELECT order_id, dpd5_ever, apply_time::DATE AS applied_on, label_time::DATE AS stated_on
+FROM loan_labels WHERE order_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY order_id ORDER BY label_time DESC NULLS LAST, dpd5_ever DESC NULLS LAST, apply_time DESC NULLS LAST
 ) = 1
@@ -39,7 +41,8 @@ WITH {LIVE_SCORES}, {BACKTEST_VALUES},
 expected AS (FROM scores WHERE apply_time < {CUTOFF}),
 actual AS (SELECT model_name, scored_at::DATE AS scored_on, probs AS value FROM live),
 {stability("model_name", "model_name, scored_on")}
-SELECT model_name, scored_on, count(*) AS n, psi FROM actual LEFT JOIN stability USING (model_name, scored_on) GROUP BY ALL
+SELECT model_name, scored_on, count(*) AS n, psi
+FROM actual LEFT JOIN stability USING (model_name, scored_on) GROUP BY ALL
 """
 
 STREAM_SCORE_LABEL_JOIN_SQL = """

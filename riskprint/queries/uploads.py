@@ -41,7 +41,9 @@ def encode_with_saved_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_app_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a vocabulary of all sources and their encoded lists, and return the lists as read back."""
     folder = new_folder(spark, "preprocessed")
-    done = preprocess(spark, upload_paths(data_dir), files.join(folder, LISTS_TABLE), files.join(folder, VOCABULARY_FILE))
+    done = preprocess(
+        spark, upload_paths(data_dir), files.join(folder, LISTS_TABLE), files.join(folder, VOCABULARY_FILE)
+    )
     return done.table.select("apply_no", NAMES, TOKENS)
 
 
@@ -55,7 +57,7 @@ def preprocess_from_command_line(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def upsert_encoded_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each application's newest encoded list, after building a store from the fixed sources and merging the extra one."""
+    """Each application's newest list, after building a store from the fixed sources and merging the extra one."""
     store, vocabulary = open_store(spark, new_folder(spark, "encoded-store")), saved_vocabulary(spark, data_dir)
     merge_uploads(store, read_uploads(spark, data_dir, FIXED_UPLOAD_SOURCES), vocabulary)
     merge_uploads(store, read_table(spark, data_dir, "uploads_extra"), vocabulary)

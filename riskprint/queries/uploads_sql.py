@@ -28,11 +28,13 @@ arrays AS MATERIALIZED (
     SELECT upload_no, place,
            fields[list_position(keys, '{name_field}')] AS name, fields[list_position(keys, '{sort_field}')] AS time
     FROM (
-        SELECT upload_no, place, list_reverse(json_keys(item)) AS keys, list_reverse(json_extract(item, '$.*')) AS fields
+        SELECT upload_no, place, list_reverse(json_keys(item)) AS keys,
+               list_reverse(json_extract(item, '$.*')) AS fields
         FROM (SELECT upload_no, unnest(items) AS item, generate_subscripts(items, 1) AS place FROM arrays)
     )
 ), ordered AS (
-    SELECT upload_no, count(*) AS entries, count(*) - count(name ->> '$') AS nameless, count(*) - count(time) AS untimed,
+    SELECT upload_no, count(*) AS entries, count(*) - count(name ->> '$') AS nameless,
+           count(*) - count(time) AS untimed,
            count(*) = 1 OR bool_and(time IS NULL OR json_type(time) IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
                OR bool_and(json_type(time) IS NOT DISTINCT FROM 'VARCHAR') AS sortable,
            list(name ->> '$' ORDER BY coalesce(try_cast(time::VARCHAR AS DOUBLE), 0) {direction},

@@ -21,7 +21,9 @@ def _vectors_and_size(spark: SparkSession, data_dir: str) -> tuple[DataFrame, in
 
 def fit_app_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save a vector of 128 values for every app, so that apps used together lie close."""
-    return write_table(learn_app_vectors(read_table(spark, data_dir, "encoded_lists")), new_folder(spark, "app-vectors"))
+    return write_table(
+        learn_app_vectors(read_table(spark, data_dir, "encoded_lists")), new_folder(spark, "app-vectors")
+    )
 
 
 def mean_application_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ stored AS MATERIALIZED (SELECT row_number() OVER () AS list_no, * FROM encoded_l
 carried AS (
     SELECT list_no, list(coalesce(built.token, 1) ORDER BY place) AS tokens,
            count(*) FILTER (old_token >= 5 AND built.token IS NULL) AS lost
-    FROM (SELECT list_no, unnest(app_name_encoded) AS old_token, generate_subscripts(app_name_encoded, 1) AS place FROM stored)
+    FROM (SELECT list_no, unnest(app_name_encoded) AS old_token, generate_subscripts(app_name_encoded, 1) AS place
+          FROM stored)
     LEFT JOIN saved_vocab ON saved_vocab.token = old_token LEFT JOIN vocabulary built USING (app)
     GROUP BY list_no
 )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import posixpath
+import time
+import uuid
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -86,6 +88,16 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Move ``path`` into the folder ``_replaced`` beside it, which readers skip, and return where it now lies."""
+    system, location = _locate(spark, qualified(spark, path))
+    name = f"{location.getName()}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    _, target = _locate(spark, join(location.getParent().toString(), "_replaced", name))
+    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
+        raise OSError(f"could not set {path} aside")
+    return target.toString()
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the caller itself named and filled in this run."""
     system, location = _locate(spark, folder)

@@ -28,7 +28,9 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
     rows = []
     for name, tensor in model.in_precision(np.float32).tensors().items():
         matrix = np.atleast_2d(tensor)
-        rows.append(pa.table({"tensor": [name] * len(matrix), "row_no": np.arange(len(matrix)), "vals": as_vectors(matrix)}))
+        rows.append(
+            pa.table({"tensor": [name] * len(matrix), "row_no": np.arange(len(matrix)), "vals": as_vectors(matrix)})
+        )
     content = pa.BufferOutputStream()
     pq.write_table(pa.concat_tables(rows), content, use_dictionary=["tensor"])
     files.write_json(spark, files.join(folder, ARCHITECTURE_FILE), dataclasses.asdict(model.architecture))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskprint.session import core_count
 from riskprint.sources import files
 
+log = logging.getLogger(__name__)
+
 FIXED_UPLOAD_SOURCES = ("uploads_ok", "uploads_em")
 UPLOAD_SOURCES = (*FIXED_UPLOAD_SOURCES, "uploads_extra")
 
@@ -145,14 +148,16 @@ def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataF
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Save ``rows`` as Parquet in place of an earlier output, and return them as read back.
 
-    A path that holds anything but a table written by Spark is refused, so that a mistyped output
-    cannot cost a folder of inputs.
+    The earlier output is set aside, not deleted. A path that holds anything but a table written by
+    Spark is refused, so that a mistyped output cannot displace a folder of inputs.
     """
     spark = rows.sparkSession
     partitioning = [partition_by] if partition_by else []
-    table_names = ("part-", "_", ".", *(f"{column}=" for column in partitioning))
-    foreign = [name for name in files.list_names(spark, path) if not name.startswith(table_names)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier output of this job: it holds {foreign[0]}")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partitioning).parquet(path)
+    found = files.list_names(spark, path)
+    for name in found:
+        if not name.startswith(("part-", "_", ".", *(f"{column}=" for column in partitioning))):
+            raise FileExistsError(f"{path} is not an earlier output of this job: it holds {name}")
+    if found:
+        log.info("the earlier output at %s is kept as %s", path, files.set_aside(spark, path))
+    rows.write.mode("append").partitionBy(*partitioning).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -47,7 +47,12 @@ def label_scores(
     statements = (
         read_arrivals(spark, [label_source], COLUMNS["loan_labels"], pace)
         .where(is_decided(OUTCOME))
-        .select(F.col("order_id").alias("apply_no"), F.col(OUTCOME).cast("bigint").alias("labels"), "label_time", period("label_time"))
+        .select(
+            F.col("order_id").alias("apply_no"),
+            F.col(OUTCOME).cast("bigint").alias("labels"),
+            "label_time",
+            period("label_time"),
+        )
     )
     arrivals = scores.unionByName(statements, allowMissingColumns=True).dropna(subset=["apply_no", "period"])
     known_scores = table("scores", _SCORES, ["score_id", "period"])
@@ -56,12 +61,18 @@ def label_scores(
 
     def take_batch(batch: DataFrame, _batch_no: int) -> None:
         is_score, period_no = F.col("labels").isNull(), F.col("period")
-        score_periods, stated_periods = batch.agg(*(F.collect_set(F.when(side, period_no)) for side in (is_score, ~is_score))).first()
+        score_periods, stated_periods = batch.agg(
+            *(F.collect_set(F.when(side, period_no)) for side in (is_score, ~is_score))
+        ).first()
         new_scores = batch.where(is_score).select(*_SCORES)
         new_statements = batch.where(~is_score).select(*_STATEMENTS)
-        earlier_scores = known_scores.read().where(period_no.isin([p - back for p in stated_periods for back in (0, 1)]))
+        earlier_scores = known_scores.read().where(
+            period_no.isin([p - back for p in stated_periods for back in (0, 1)])
+        )
         known_statements.upsert(new_statements.distinct())
-        all_statements = known_statements.read().where(period_no.isin([p + ahead for p in score_periods for ahead in (0, 1)]))
+        all_statements = known_statements.read().where(
+            period_no.isin([p + ahead for p in score_periods for ahead in (0, 1)])
+        )
         found = _matches(new_scores, all_statements, days)
         if not known_scores.is_new():
             found = found.unionByName(_matches(earlier_scores, new_statements, days))
@@ -77,7 +88,9 @@ def _matches(scores: DataFrame, statements: DataFrame, days: int) -> DataFrame:
     A window is as long as a period, so it cannot lie strictly inside one. If it holds any statement
     of a period, it therefore holds the period's first or last one, and only those two are joined.
     """
-    ends = statements.groupBy("apply_no", "labels", "period").agg(F.min("label_time").alias("first"), F.max("label_time").alias("last"))
+    ends = statements.groupBy("apply_no", "labels", "period").agg(
+        F.min("label_time").alias("first"), F.max("label_time").alias("last")
+    )
     opens = F.col("scored_at")
     closes = opens + F.make_dt_interval(F.lit(days))
     paired = salted_join(scores.drop("period"), ends.drop("period"), "apply_no")

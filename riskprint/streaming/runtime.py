@@ -6,7 +6,8 @@ No job sets a watermark, because rows count on their own day however late they c
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,8 +18,12 @@ from riskprint.sources import files
 from riskprint.sources.keyed_table import KeyedTable
 from riskprint.sources.tables import schema_of
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -82,10 +87,18 @@ def keep_current(aggregates: DataFrame, keys: Sequence[str], folder: str, pace:
     spark = aggregates.sparkSession
     table = KeyedTable(spark, files.join(folder, "table"), aggregates.schema.toNullable().toDDL(), keys)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_no: table.upsert(changed))
-    if spark.conf.get(STATE_STORE_SETTING, None):
+    with _unless_set(spark, STATE_ON_DISK):
         return RunningJob(start(writer, folder, pace), table.read)
-    spark.conf.set(STATE_STORE_SETTING, DISK_STATE_STORE)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for as long as it takes a query to start and copy them."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
-        return RunningJob(start(writer, folder, pace), table.read)
+        yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +24,27 @@ def arriving_scores(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return read_arrivals(spark, [source], tables.COLUMNS["score_log"], pace).where(is_finite(SCORE))
 
 
+def _each_once(scores: DataFrame) -> DataFrame:
+    """Drop copies, however far apart they arrive.
+
+    Streaming deduplication sends all copies of a score to one task. Thinning them where they are read
+    keeps a storm of redeliveries from doing so.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["score_id"], return_index=True)[1])
+
+    return scores.mapInArrow(thin, scores.schema).dropDuplicates(["score_id"])
+
+
 def track_latest(spark: SparkSession, source: str, folder: str, pace: Pace = Pace()) -> RunningJob:
-    """Keep each application's latest score per model, ties to the higher ``score_id``, and how many ``scores`` it has had."""
-    scores = arriving_scores(spark, source, pace).where(F.col("apply_no").isNotNull()).dropDuplicates(["score_id"])
+    """Keep each application's latest score per model, ties to the higher ``score_id``, and count its ``scores``."""
+    scores = _each_once(arriving_scores(spark, source, pace).where(F.col("apply_no").isNotNull()))
     keys = ["apply_no", "model_name"]
-    latest = scores.groupBy(*keys).agg(F.max(F.struct("scored_at", "score_id", SCORE)).alias("latest"), F.count("*").alias("scores"))
+    latest = scores.groupBy(*keys).agg(
+        F.max(F.struct("scored_at", "score_id", SCORE)).alias("latest"), F.count("*").alias("scores")
+    )
     return keep_current(latest.select(*keys, "latest.score_id", f"latest.{SCORE}", "scores"), keys, folder, pace)
 
 
@@ -45,7 +65,7 @@ def watch_drift(
 
     schema = run_once(spark, baseline_folder, f"{bins} bins", [baseline_path], save_baseline).report["schema"]
     baseline = lookup_table(spark.read.schema(schema).parquet(baseline_path))
-    scores = arriving_scores(spark, source, pace).dropDuplicates(["score_id"]).join(baseline, "model_name", "left")
+    scores = _each_once(arriving_scores(spark, source, pace).drop("apply_no")).join(baseline, "model_name", "left")
     days = (
         scores.withColumn("bin_no", bin_number(SCORE, "edges", bins))
         .groupBy("model_name", day_of("scored_at").alias("scored_on"), "expected_counts")

@@ -26,7 +26,9 @@ def arriving_uploads(spark: SparkSession, sources: Sequence[str], pace: Pace) ->
     return uploads.repartition(core_count(spark)) if leaves_cores_idle(spark, sources) else uploads
 
 
-def encode(spark: SparkSession, sources: Sequence[str], vocabulary: Vocabulary, folder: str, pace: Pace = Pace()) -> RunningJob:
+def encode(
+    spark: SparkSession, sources: Sequence[str], vocabulary: Vocabulary, folder: str, pace: Pace = Pace()
+) -> RunningJob:
     """Append every upload's tokens. Malformed text gives an empty list and never stops the stream."""
     encoded = encode_uploads(arriving_uploads(spark, sources, pace), vocabulary)
     return append_rows(encoded.select("apply_no", "uploaded_on", TOKENS), folder, pace)
@@ -41,7 +43,12 @@ def score(
 
 
 def count_candidates(
-    spark: SparkSession, sources: Sequence[str], vocabulary: Vocabulary, folder: str, pace: Pace = Pace(), min_count: int = MIN_COUNT
+    spark: SparkSession,
+    sources: Sequence[str],
+    vocabulary: Vocabulary,
+    folder: str,
+    pace: Pace = Pace(),
+    min_count: int = MIN_COUNT,
 ) -> RunningJob:
     """Keep running counts of the apps that the vocabulary lacks."""
     lists = parse_uploads(arriving_uploads(spark, sources, pace))
@@ -49,7 +56,12 @@ def count_candidates(
 
 
 def watch_quality(
-    spark: SparkSession, sources: Sequence[str], vocabulary: Vocabulary, folder: str, pace: Pace = Pace(), max_len: int = MAX_LEN
+    spark: SparkSession,
+    sources: Sequence[str],
+    vocabulary: Vocabulary,
+    folder: str,
+    pace: Pace = Pace(),
+    max_len: int = MAX_LEN,
 ) -> RunningJob:
     """Keep each day's counts of uploads, of lists that are empty or too long for the model, and of unknown apps."""
     dated = arriving_uploads(spark, sources, pace).where(F.col("uploaded_at").isNotNull())

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
+        # Jobs here are too short to gain from the JVM's slower optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC and with daylight saving time, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

@@ -142,11 +142,15 @@ class PlainModel:
         for block in ("b0.", "b1."):
             heads = []
             for q, k, v in zip(*(np.hsplit(self.linear(block + name, x), 4) for name in "qkv")):
-                q, k = (np.hstack([a * cos - b * sin, b * cos + a * sin]) for a, b in (np.hsplit(q, 2), np.hsplit(k, 2)))
+                q, k = (
+                    np.hstack([a * cos - b * sin, b * cos + a * sin]) for a, b in (np.hsplit(q, 2), np.hsplit(k, 2))
+                )
                 weights = np.exp(q @ k.T / math.sqrt(8))
                 heads.append(weights @ v / weights.sum(1, keepdims=True))
             x = self.norm(block + "ln1", x + self.linear(block + "out", np.hstack(heads)))
-            x = x + self.linear(block + "ffn_out", self.gelu(self.linear(block + "ffn_in", self.norm(block + "ln2", x))))
+            x = x + self.linear(
+                block + "ffn_out", self.gelu(self.linear(block + "ffn_in", self.norm(block + "ln2", x)))
+            )
         return x
 
     def embedding(self, tokens):

@@ -33,7 +33,11 @@ CASES = [
     (upload((12, 3), ("true", 2), ('{"b": [1.50], "a": null}', 1)), ["12", "true", '{"b":[1.5],"a":null}'], "valid"),
     (upload((r'" é\t\"},{"', 1), ('""', 0)), [' é\t"},{', ""], "valid"),
     ('[{"appName":"a","appName":"b","AppName":"c"}]', ["b"], "valid"),
-    ('[{"appName":"a","lastUpdateTime":"x","lastUpdateTime":1},{"appName":"b","lastUpdateTime":2}]', ["b", "a"], "valid"),
+    (
+        '[{"appName":"a","lastUpdateTime":"x","lastUpdateTime":1},{"appName":"b","lastUpdateTime":2}]',
+        ["b", "a"],
+        "valid",
+    ),
     (upload((A, '"7"'), (B, 3)), [], "unsortable"),
     (upload((A, '"7"'), (None, None)), [], "unsortable"),
     (upload((A, "null"), (B, "null")), [], "unsortable"),
@@ -42,8 +46,23 @@ CASES = [
         (text, [], "malformed")
         for text in (
             *("  ", "no access", "null", "7", '"[]"', "[1]", "[null]", "[[]]", '[""]', '{"appName":"a"}', "[{},]"),
-            *("[{'appName':'a'}]", ONE[:-1], ONE[:-4], ONE + "]", ONE + " again", ONE + ONE, f"{ONE},{ONE}", ONE + "]}"),
-            *(f'{ONE}],"more":[{ONE}', upload((A, "NaN")), upload((A, "01")), upload((r'"\q"', 1)), upload(('"\t"', 1))),
+            *(
+                "[{'appName':'a'}]",
+                ONE[:-1],
+                ONE[:-4],
+                ONE + "]",
+                ONE + " again",
+                ONE + ONE,
+                f"{ONE},{ONE}",
+                ONE + "]}",
+            ),
+            *(
+                f'{ONE}],"more":[{ONE}',
+                upload((A, "NaN")),
+                upload((A, "01")),
+                upload((r'"\q"', 1)),
+                upload(('"\t"', 1)),
+            ),
         )
     ),
 ]

@@ -25,7 +25,9 @@ def assert_treatments(hidden, shown):
 
 def test_validation_masks_follow_their_laws_and_can_be_undone(spark, medium_dir):
     masked = records(queries.mask_validation_examples(spark, medium_dir))
-    inputs, labels, attention = (np.array([row[name] for row in masked]) for name in ("input_ids", "labels", "attention_mask"))
+    inputs, labels, attention = (
+        np.array([row[name] for row in masked]) for name in ("input_ids", "labels", "attention_mask")
+    )
     is_target, lengths = labels != NO_TARGET, attention.sum(axis=1)
     in_list = (np.arange(200) > 0) & (np.arange(200) < lengths[:, None] - 1)
     assert not (is_target & ~in_list).any()
@@ -42,7 +44,9 @@ def test_training_masks_are_independent_from_epoch_to_epoch(spark, medium_dir):
     lists = grouped(table_records(medium_dir, "encoded_lists"), "apply_no")
     only_list = {number: rows[0][TOKENS] or [] for number, rows in lists.items() if len(rows) == 1}
     epochs = grouped(records(queries.mask_training_epochs(spark, medium_dir)), "epoch_no")
-    assert {epoch: len(rows) for epoch, rows in epochs.items()} == dict.fromkeys(range(1, 11), sum(map(len, lists.values())))
+    assert {epoch: len(rows) for epoch, rows in epochs.items()} == dict.fromkeys(
+        range(1, 11), sum(map(len, lists.values()))
+    )
     previous = None
     for epoch in range(1, 11):
         rows = [row for row in epochs[epoch] if row["apply_no"] in only_list]
@@ -59,6 +63,19 @@ def test_training_masks_are_independent_from_epoch_to_epoch(spark, medium_dir):
         previous = targets
 
 
+def test_mask_rates_count_the_training_masks(spark, messy_dir):
+    expected = []
+    for epoch, rows in grouped(records(queries.mask_training_epochs(spark, messy_dir)), "epoch_no").items():
+        targets = [target for row in rows for target in zip(row["shown"], row["labels"])]
+        kinds = Counter(
+            "masked" if shown == MASK else "unchanged" if shown == token else "replaced" for shown, token in targets
+        )
+        expected.append(
+            {"epoch_no": epoch, "places": sum(row["kept"] for row in rows), "targets": len(targets), **kinds}
+        )
+    assert_same_rows(records(queries.mask_rates(spark, messy_dir)), expected)
+
+
 def test_masks_depend_on_seed_and_epoch_but_not_on_layout(spark, messy_dir):
     lists = read_table(spark, messy_dir, "encoded_lists")
     third = records(epoch_masks(lists, [3]))
@@ -92,7 +109,10 @@ def test_saved_split_is_exact_and_loses_no_row(spark, messy_dir):
 
 
 def test_saved_split_is_reused_until_the_seed_changes(spark, small_dir, tmp_path):
-    runs = [prepare_pretraining_sets(spark, table_path(small_dir, "encoded_lists"), str(tmp_path), seed=seed) for seed in (1, 1, 2)]
+    runs = [
+        prepare_pretraining_sets(spark, table_path(small_dir, "encoded_lists"), str(tmp_path), seed=seed)
+        for seed in (1, 1, 2)
+    ]
     assert [run.reused for run in runs] == [False, True, False]
 
 

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from riskprint.model.weights import BACKBONE, CLASSIFIER, Architecture, Model, ModelError
+from riskprint.operators.examples import padded_examples
+from riskprint.operators.external_models import external_outputs
 from riskprint.operators.inference import Scorer
 from riskprint.plans.scoring import CLASSIFIER_PARTS, scored_uploads
 from riskprint.queries import inference, streams
@@ -14,7 +16,17 @@ from riskprint.sources.models import load_model, save_model, saved_model
 from riskprint.sources.tables import read_table, read_uploads, table_path
 from riskprint.tokens import MASK, NO_TARGET, TOKENS
 from riskprint.vocabulary import Vocabulary
-from tests.helpers import PlainModel, assert_same_rows, plain_auc, plain_ks, records, sql_records, table_records
+from tests.helpers import (
+    PlainModel,
+    assert_same_rows,
+    grouped,
+    plain_auc,
+    plain_ks,
+    plain_psi,
+    records,
+    sql_records,
+    table_records,
+)
 
 
 @pytest.fixture(scope="module")
@@ -52,17 +64,37 @@ def test_scores_of_raw_uploads_in_batch_and_stream(spark, messy_dir, plain):
 def test_out_of_time_evaluation(spark, messy_dir, plain):
     rows = sql_records(f"{FINETUNE_PREPARE_SETS_SQL} WHERE split = 'oot'", messy_dir)
     scores, labels = [plain.default_probability(row[TOKENS]) for row in rows], [row["dpd5_ever"] for row in rows]
-    expected = {"n": len(rows), "positives": sum(labels), "auc": plain_auc(scores, labels), "ks": plain_ks(scores, labels)}
+    expected = {
+        "n": len(rows),
+        "positives": sum(labels),
+        "auc": plain_auc(scores, labels),
+        "ks": plain_ks(scores, labels),
+    }
     assert_same_rows(records(inference.evaluate_out_of_time(spark, messy_dir)), [expected])
 
 
+def test_score_stability_across_the_cutoff(spark, messy_dir, plain):
+    sets = grouped(sql_records(FINETUNE_PREPARE_SETS_SQL, messy_dir), "split")
+    train, oot = ([plain.default_probability(row[TOKENS]) for row in sets[split]] for split in ("train", "oot"))
+    expected = [
+        len(train),
+        len(oot),
+        np.mean(train),
+        np.mean(oot),
+        plain_psi(train, oot, np.quantile(train, np.arange(1, 10) / 10)),
+    ]
+    assert list(inference.saved_model_score_psi(spark, messy_dir).first()) == pytest.approx(expected)
+
+
 def test_candidates_for_the_newest_app(spark, messy_dir, plain, lists):
     expected = []
     for number, tokens in lists:
         if tokens:
             (chances,) = plain.token_chances([2, MASK, *tokens[1:198], 3], [1])
             top = np.argsort(-chances, kind="stable")[:5].tolist()
-            expected.append({"apply_no": number, "label": tokens[0], "top_tokens": top, "label_prob": chances[tokens[0]]})
+            expected.append(
+                {"apply_no": number, "label": tokens[0], "top_tokens": top, "label_prob": chances[tokens[0]]}
+            )
     assert_same_rows(records(inference.predict_masked_app(spark, messy_dir)), expected)
 
 
@@ -71,7 +103,9 @@ def test_validation_losses(spark, messy_dir, plain):
     for row in records(mask_validation_examples(spark, messy_dir)):
         input_ids, labels = (row[name][: sum(row["attention_mask"])] for name in ("input_ids", "labels"))
         places = [place for place, label in enumerate(labels) if label != NO_TARGET]
-        losses = [-np.log(chances[labels[place]]) for place, chances in zip(places, plain.token_chances(input_ids, places))]
+        losses = [
+            -np.log(chances[labels[place]]) for place, chances in zip(places, plain.token_chances(input_ids, places))
+        ]
         figures = {"targets": len(places), "loss": np.mean(losses) if losses else None}
         expected.append({"apply_no": row["apply_no"], "input_ids": input_ids, "labels": labels, **figures})
     assert_same_rows(records(inference.validate_masked_model(spark, messy_dir)), expected)
@@ -86,6 +120,18 @@ def test_scores_do_not_depend_on_batching_to_the_last_bit(spark, medium_dir):
     assert together == alone
 
 
+def test_a_model_from_elsewhere_sees_padded_inputs_and_masks(spark, messy_dir, lists):
+    def make_predict():
+        return lambda input_ids, attention_mask: np.column_stack(
+            [input_ids.sum(1), attention_mask.sum(1)]
+        ).astype(float)
+
+    examples = padded_examples(read_table(spark, messy_dir, "encoded_lists"), max_len=12)
+    found = records(examples.select("apply_no", external_outputs(make_predict, 12, batch_size=50).alias("outputs")))
+    kept = [(number, (tokens or [])[:10]) for number, tokens in lists]
+    assert_same_rows(found, [{"apply_no": number, "outputs": [sum(own) + 5.0, len(own) + 2.0]} for number, own in kept])
+
+
 def test_a_saved_model_comes_back_with_its_architecture(spark, tmp_path):
     model = Model.untrained(Architecture(20, 16, 8, 8, layers=3, heads=2, ffn_size=4), CLASSIFIER, seed=1)
     save_model(spark, model, str(tmp_path))

@@ -20,7 +20,14 @@ def sets(messy_dir):
     apps = [{token for token in tokens[:198] if token >= 5} for tokens in lists]
     overlaps = np.array([[len(one & other) for other in apps] for one in apps], float)
     weight = columns["count_weight"] * columns["year_weight"]
-    return {**columns, "lists": lists, "apps": apps, "overlaps": overlaps, "weight": weight, "trains": columns["split"] == "train"}
+    return {
+        **columns,
+        "lists": lists,
+        "apps": apps,
+        "overlaps": overlaps,
+        "weight": weight,
+        "trains": columns["split"] == "train",
+    }
 
 
 def newton_log_odds(products, labels, weights):
@@ -40,7 +47,9 @@ def test_presence_coefficients_are_at_the_minimum(spark, messy_dir, sets):
     found = records(queries.fit_presence_classifier(spark, messy_dir))
     coefficients = {row["token"]: row["coefficient"] for row in found}
     training, shares = np.flatnonzero(sets["trains"]), sets["weight"] / sets["weight"][sets["trains"]].sum()
-    assert {row["token"]: row["n"] for row in found} == Counter(token for row in training for token in (-1, *sets["apps"][row]))
+    assert {row["token"]: row["n"] for row in found} == Counter(
+        token for row in training for token in (-1, *sets["apps"][row])
+    )
     gradient = {token: 0.001 * value * (token != -1) for token, value in coefficients.items()}
     for row in training:
         features = (-1, *sets["apps"][row])
@@ -52,7 +61,9 @@ def test_presence_coefficients_are_at_the_minimum(spark, messy_dir, sets):
 
 def test_frozen_head_matches_newtons_method(spark, messy_dir, sets):
     vectors = np.array(list(map(PlainModel(messy_dir).embedding, sets["lists"])))
-    chances = 1 / (1 + np.exp(-newton_log_odds(vectors @ vectors.T, sets["dpd5_ever"], sets["weight"] * sets["trains"])))
+    chances = 1 / (
+        1 + np.exp(-newton_log_odds(vectors @ vectors.T, sets["dpd5_ever"], sets["weight"] * sets["trains"]))
+    )
     columns = (values[~sets["trains"]].tolist() for values in (sets["order_id"], sets["dpd5_ever"], chances))
     expected = [dict(zip(("order_id", "labels", "probs"), row)) for row in zip(*columns)]
     assert_same_rows(records(queries.fit_frozen_backbone_head(spark, messy_dir)), expected, tolerance=1e-6)
@@ -85,4 +96,7 @@ def test_a_saved_model_scores_alike_and_one_class_gives_none(spark, tmp_path):
     loaded = LogisticModel.load(spark, str(tmp_path / "model.json"))
     unseen_app_added = loaded.log_odds(F.array_append("apps", 99))
     assert one_class is None
-    assert all(own == again and (own > 0) == label for own, again, label in rows.select(model.log_odds("apps"), unseen_app_added, "label").collect())
+    assert all(
+        own == again and (own > 0) == label
+        for own, again, label in rows.select(model.log_odds("apps"), unseen_app_added, "label").collect()
+    )

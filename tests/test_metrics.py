@@ -88,10 +88,16 @@ def test_losses_stay_finite_for_huge_logits_and_zero_weights(spark):
 def test_early_stopping_ignores_epochs_after_the_stop(spark):
     runs = {"stops": [0.6, 0.7, 0.7, 0.5, 0.9], "recovers": [0.6, 0.5, 0.7, 0.6, 0.8], "flat": [0.5] * 4}
     rows = [(run, epoch, auc) for run, aucs in runs.items() for epoch, auc in enumerate(aucs, 1)]
-    marked = records(epochs.early_stopping(spark.createDataFrame(rows, "run string, epoch int, auc double"), "run", "epoch", "auc"))
+    marked = records(
+        epochs.early_stopping(spark.createDataFrame(rows, "run string, epoch int, auc double"), "run", "epoch", "auc")
+    )
     reached = {run: max(row["epoch"] for row in own if row["reached"]) for run, own in grouped(marked, "run").items()}
     assert reached == {"stops": 4, "recovers": 5, "flat": 3}
-    assert sorted((row["run"], row["epoch"]) for row in marked if row["best"]) == [("flat", 1), ("recovers", 5), ("stops", 2)]
+    assert sorted((row["run"], row["epoch"]) for row in marked if row["best"]) == [
+        ("flat", 1),
+        ("recovers", 5),
+        ("stops", 2),
+    ]
 
 
 @pytest.mark.parametrize(("size", "default_rate", "decimals"), [(300, 0.2, 1), (20_000, 0.002, 9), (20_000, 0.3, 9)])

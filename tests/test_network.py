@@ -12,12 +12,17 @@ INPUTS = [[2, 5, 4, 7, 5, 3], [2, 8, 9, 4, 3], [2, 3]]
 HIDDEN = [[-100, 5, 6, -100, -100, -100], [-100, -100, -100, 11, -100], [-100, -100]]
 BATCHES = {
     MASKED_HEAD: (masked_token_gradient, pa.record_batch({"input_ids": INPUTS, "labels": HIDDEN})),
-    CLASSIFIER: (classifier_gradient, pa.record_batch({"input_ids": INPUTS, "labels": [1, 0, 1], "weight": [0.5, 2, 0.1]})),
+    CLASSIFIER: (
+        classifier_gradient,
+        pa.record_batch({"input_ids": INPUTS, "labels": [1, 0, 1], "weight": [0.5, 2, 0.1]}),
+    ),
 }
 
 
 def tiny_model(head, token_size=6):
-    model = Model.untrained(Architecture(12, 8, token_size, hidden_size=8, layers=2, heads=2, ffn_size=10), head, seed=1)
+    model = Model.untrained(
+        Architecture(12, 8, token_size, hidden_size=8, layers=2, heads=2, ffn_size=10), head, seed=1
+    )
     return model.with_values(model.values + np.random.default_rng(2).normal(0, 0.3, model.values.size))
 
 
@@ -41,7 +46,9 @@ def test_every_gradient_matches_finite_differences(head, token_size):
     for name in model.tensors():
         nudge = model.with_values(np.zeros_like(model.values))
         nudge.tensors()[name][...] = np.random.default_rng(4).normal(0, 1e-6, nudge.tensors()[name].shape)
-        change = (loss_and_gradient(model.values + nudge.values)[0] - loss_and_gradient(model.values - nudge.values)[0]) / 2
+        change = (
+            loss_and_gradient(model.values + nudge.values)[0] - loss_and_gradient(model.values - nudge.values)[0]
+        ) / 2
         assert change == pytest.approx(gradient @ nudge.values, rel=1e-5, abs=1e-13), name
 
 
@@ -55,7 +62,9 @@ def test_padding_is_not_attended_to():
 def test_the_first_step_moves_by_the_rate_and_only_matrices_decay():
     state = LearningState.starting_from(tiny_model(CLASSIFIER))
     before = state.copy().model.tensors()
-    AdamW(state, weight_decay=0.5, max_gradient_norm=1, frozen=[EMBEDDINGS]).step(np.full_like(state.model.values, 7), 0.1)
+    AdamW(state, weight_decay=0.5, max_gradient_norm=1, frozen=[EMBEDDINGS]).step(
+        np.full_like(state.model.values, 7), 0.1
+    )
     after = state.model.tensors()
     assert np.array_equal(after["token"], before["token"])
     np.testing.assert_allclose(after["b0.ln1.weight"], before["b0.ln1.weight"] - 0.1, atol=1e-6)
@@ -71,7 +80,9 @@ def test_a_new_head_keeps_the_backbone():
     pretrained = tiny_model(MASKED_HEAD).in_precision(np.float32)
     tensors = pretrained.with_new_head(CLASSIFIER, seed=9).tensors()
     assert "mlm_bias" not in tensors and tensors["classifier.weight"].shape == (2, 8)
-    assert all(np.array_equal(own, pretrained.tensors()[name]) for name, own in tensors.items() if "classifier" not in name)
+    assert all(
+        np.array_equal(own, pretrained.tensors()[name]) for name, own in tensors.items() if "classifier" not in name
+    )
 
 
 def test_heads_need_an_even_number_of_values():

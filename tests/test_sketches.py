@@ -51,8 +51,12 @@ def test_distinct_apps_are_within_five_percent(spark, large_dir, uploads):
 
 
 def test_repeats_and_layout_do_not_move_distinct_estimates(spark):
-    lists = spark.range(200_000).select(F.array(F.col("id").cast("string"), F.lit("")).alias("names"), F.lit("2026-01-05").alias("at"))
-    once, repeated = (records(distinct_apps_by_month(rows, "names", "at"))[0] for rows in (lists, lists.union(lists).repartition(3)))
+    lists = spark.range(200_000).select(
+        F.array(F.col("id").cast("string"), F.lit("")).alias("names"), F.lit("2026-01-05").alias("at")
+    )
+    once, repeated = (
+        records(distinct_apps_by_month(rows, "names", "at"))[0] for rows in (lists, lists.union(lists).repartition(3))
+    )
     assert once["apps"] == repeated["apps"] == repeated["apps_so_far"] == pytest.approx(200_001, rel=0.05)
 
 
@@ -61,13 +65,17 @@ def test_percentiles_keep_their_rank_error(spark, large_dir, live_scores):
     assert found.keys() == live_scores.keys()
     for model, rows in found.items():
         assert [(row["pct"], row["n"]) for row in rows] == [(pct, len(live_scores[model])) for pct in range(1, 100)]
-        assert_ranks([row["score"] for row in rows], np.arange(1, 100) / 100, [row["probs"] for row in live_scores[model]])
+        assert_ranks(
+            [row["score"] for row in rows], np.arange(1, 100) / 100, [row["probs"] for row in live_scores[model]]
+        )
 
 
 def test_stability_is_exact_for_its_sketched_edges(spark, large_dir, live_scores):
     found = {row["model_name"]: row for row in records(stability.approx_score_psi(spark, large_dir))}
     for model, rows in live_scores.items():
-        expected, actual = ([r["probs"] for r in rows if (r["scored_at"] < datetime(2026, 3, 1)) == early] for early in (True, False))
+        expected, actual = (
+            [r["probs"] for r in rows if (r["scored_at"] < datetime(2026, 3, 1)) == early] for early in (True, False)
+        )
         assert (model in found) == bool(expected and actual)
         if model in found:
             assert (found[model]["n_expected"], found[model]["n_actual"]) == (len(expected), len(actual))
@@ -76,7 +84,10 @@ def test_stability_is_exact_for_its_sketched_edges(spark, large_dir, live_scores
 
 
 def test_estimated_auc_and_ks_are_close_to_the_exact_ones(spark, large_dir):
-    exact = sql_records(f"{quality_sql.MODEL_METRICS} SELECT model_name, positives, negatives, auc, ks FROM models ORDER BY 1", large_dir)
+    exact = sql_records(
+        f"{quality_sql.MODEL_METRICS} SELECT model_name, positives, negatives, auc, ks FROM models ORDER BY 1",
+        large_dir,
+    )
     found = records(quality.approx_auc_ks(spark, large_dir).orderBy("model_name"))
     assert found == [pytest.approx(row, abs=0.001) for row in exact]
 
@@ -87,4 +98,6 @@ def test_estimates_hold_for_crowded_and_tied_scores(spark, distort):
     labels = (random.random(200_000) < 0.1).astype(int)
     scores = distort(random.normal(size=len(labels)) + labels)
     (found,) = records(approximate_ranking(spark.createDataFrame(pa.table({"probs": scores, "labels": labels})), []))
-    assert [found["auc"], found["ks"]] == pytest.approx([plain_auc(scores, labels), plain_ks(scores, labels)], abs=0.001)
+    assert [found["auc"], found["ks"]] == pytest.approx(
+        [plain_auc(scores, labels), plain_ks(scores, labels)], abs=0.001
+    )

@@ -36,6 +36,12 @@ def test_an_output_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_replaced_output_is_kept_beside_the_new_one(spark, tmp_path):
+    assert [write_table(spark.range(rows), str(tmp_path / "table")).count() for rows in (3, 5)] == [3, 5]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert len(pq.read_table(earlier)) == 3
+
+
 def test_a_step_that_stopped_is_redone_even_under_its_earlier_recipe(spark, tmp_path):
     def stop():
         raise InterruptedError
@@ -101,5 +107,9 @@ def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     assert table.read().count() == 0
     table.upsert(spark.range(4).withColumn("value", F.col("id")))
     with pytest.raises(Exception, match="stopped"):
-        table.upsert(spark.range(8).withColumn("value", F.when(F.col("id") < 7, -F.col("id")).otherwise(F.raise_error("stopped"))))
+        table.upsert(
+            spark.range(8).withColumn(
+                "value", F.when(F.col("id") < 7, -F.col("id")).otherwise(F.raise_error("stopped"))
+            )
+        )
     assert sorted(table.read().collect()) == [(number, number) for number in range(4)]

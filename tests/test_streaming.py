@@ -60,14 +60,18 @@ def test_upload_jobs(spark, messy_dir, after_a_restart, job, statement):
 
 def test_upload_scores(spark, messy_dir, after_a_restart):
     vocabulary, model = saved_vocabulary(spark, messy_dir), saved_model(spark, messy_dir, *CLASSIFIER_PARTS)
-    table = after_a_restart(["uploads_extra"], lambda sources, folder: uploads.score(spark, sources, vocabulary, model, folder))
+    table = after_a_restart(
+        ["uploads_extra"], lambda sources, folder: uploads.score(spark, sources, vocabulary, model, folder)
+    )
     in_batch = scored_uploads(read_table(spark, messy_dir, "uploads_extra"), vocabulary, model)
     assert_same_rows(records(table.drop("uploaded_on")), records(in_batch.select("apply_no", "probs")))
 
 
 def test_current_outcomes(spark, messy_dir, after_a_restart):
     table = after_a_restart(["loan_labels"], lambda sources, folder: outcomes.track_outcomes(spark, *sources, folder))
-    dated = table.select("order_id", "dpd5_ever", day_of("apply_time").alias("applied_on"), day_of("label_time").alias("stated_on"))
+    dated = table.select(
+        "order_id", "dpd5_ever", day_of("apply_time").alias("applied_on"), day_of("label_time").alias("stated_on")
+    )
     assert_same_rows(records(dated), sql_records(streams_sql.STREAM_LABEL_UPSERT_SQL, messy_dir))
 
 
@@ -79,12 +83,16 @@ def test_latest_scores(spark, messy_dir, after_a_restart):
 def test_daily_drift_keeps_its_first_baseline(spark, messy_dir, after_a_restart):
     backtest = read_table(spark, messy_dir, "backtest_scores")
     baselines = iter([backtest.where(is_before("apply_time", OOT_CUTOFF)), backtest])
-    table = after_a_restart(["score_log"], lambda sources, folder: scores.watch_drift(spark, *sources, next(baselines), folder))
+    table = after_a_restart(
+        ["score_log"], lambda sources, folder: scores.watch_drift(spark, *sources, next(baselines), folder)
+    )
     assert_same_rows(records(table), sql_records(streams_sql.STREAM_DAILY_PSI_SQL, messy_dir))
 
 
 def test_labelled_scores(spark, messy_dir, after_a_restart):
-    table = after_a_restart(["score_log", "loan_labels"], lambda sources, folder: outcomes.label_scores(spark, *sources, folder))
+    table = after_a_restart(
+        ["score_log", "loan_labels"], lambda sources, folder: outcomes.label_scores(spark, *sources, folder)
+    )
     assert_same_rows(records(table), sql_records(streams_sql.STREAM_SCORE_LABEL_JOIN_SQL, messy_dir))
 
 
@@ -92,12 +100,18 @@ def test_a_running_job_matches_both_ends_of_the_window_and_nothing_beyond(spark,
     scored_at, window, tick = datetime(2026, 2, 20, 12), timedelta(days=45), timedelta(microseconds=1)
     delays = [(1, -tick), (2, timedelta(0)), (3, window), (4, window + tick), (5, -tick), (5, window + tick)]
     arrivals = {
-        "statements": [{"order_id": n, "dpd5_ever": np.int32(1), "label_time": scored_at + delay} for n, delay in delays],
-        "scores": [{"score_id": n, "apply_no": n, "model_name": "m", "scored_at": scored_at, "probs": 0.1} for n in range(1, 6)],
+        "statements": [
+            {"order_id": n, "dpd5_ever": np.int32(1), "label_time": scored_at + delay} for n, delay in delays
+        ],
+        "scores": [
+            {"score_id": n, "apply_no": n, "model_name": "m", "scored_at": scored_at, "probs": 0.1} for n in range(1, 6)
+        ],
     }
     for name in arrivals:
         (tmp_path / name).mkdir()
-    job = outcomes.label_scores(spark, *(str(tmp_path / name) for name in ("scores", "statements", "job")), Pace(interval="1 second"))
+    job = outcomes.label_scores(
+        spark, *(str(tmp_path / name) for name in ("scores", "statements", "job")), Pace(interval="1 second")
+    )
     try:
         for name, rows in arrivals.items():
             pq.write_table(pa.Table.from_pylist(rows), tmp_path / "arriving")

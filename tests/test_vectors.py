@@ -19,7 +19,9 @@ def application_vectors(data_dir):
 
 
 def as_frame(spark, matrix):
-    return spark.createDataFrame(pa.table({"apply_no": np.arange(len(matrix)), "vector": np.asarray(matrix, float).tolist()}))
+    return spark.createDataFrame(
+        pa.table({"apply_no": np.arange(len(matrix)), "vector": np.asarray(matrix, float).tolist()})
+    )
 
 
 def units(matrix):
@@ -46,13 +48,17 @@ def test_nearly_all_true_neighbours_are_found(spark, large_dir):
 def test_full_reach_is_exact_with_copies_and_split_cells(spark):
     vectors = np.random.default_rng(1).normal(size=(3_000, 5))
     vectors[::3] = vectors[0]
-    _, _, neighbours, _ = neighbour_table(nearest_neighbours(as_frame(spark, vectors), 5, k=4, reach=1, block_rows=300), 4)
+    _, _, neighbours, _ = neighbour_table(
+        nearest_neighbours(as_frame(spark, vectors), 5, k=4, reach=1, block_rows=300), 4
+    )
     cosines = (units(vectors) @ units(vectors).T).round(13) - 3 * np.eye(len(vectors))
     assert np.array_equal(neighbours, np.argsort(-cosines, kind="stable")[:, :4])
 
 
 def test_with_few_applications_all_others_are_neighbours(spark):
-    own, _, neighbours, similarities = neighbour_table(nearest_neighbours(as_frame(spark, [[1, 0], [-1, 0], [0, 0], [0, 2]]), 2), 2)
+    own, _, neighbours, similarities = neighbour_table(
+        nearest_neighbours(as_frame(spark, [[1, 0], [-1, 0], [0, 0], [0, 2]]), 2), 2
+    )
     assert own[:, 0].tolist() == [0, 1, 3] and neighbours.tolist() == [[3, 1], [3, 0], [0, 1]]
     assert similarities.tolist() == [[0, -1], [0, -1], [0, 0]]
 
@@ -80,7 +86,9 @@ def test_segments_are_tight(spark, request, tables):
 
 def test_segments_do_not_depend_on_layout(spark):
     frame = as_frame(spark, np.random.default_rng(2).normal(size=(300, 3)))
-    first, second = (sorted(segment(rows, 3, 5).members.drop("distance").collect()) for rows in (frame, frame.repartition(3)))
+    first, second = (
+        sorted(segment(rows, 3, 5).members.drop("distance").collect()) for rows in (frame, frame.repartition(3))
+    )
     assert first == second
 
 
@@ -93,7 +101,10 @@ def test_no_segment_is_empty_while_two_vectors_share_one(spark, distinct, expect
 
 
 def test_apps_used_together_get_close_vectors(spark, large_dir):
-    lists = [{token for token in (row[TOKENS] or [])[:198] if token >= 5} for row in table_records(large_dir, "encoded_lists")]
+    lists = [
+        {token for token in (row[TOKENS] or [])[:198] if token >= 5}
+        for row in table_records(large_dir, "encoded_lists")
+    ]
     found = sorted(records(queries.fit_app_vectors(spark, large_dir)), key=lambda row: (-row["lists"], row["token"]))
     assert {row["token"]: row["lists"] for row in found} == Counter(token for apps in lists for token in apps)
     vectors = np.array([row["vector"] for row in found])
@@ -105,5 +116,7 @@ def test_apps_used_together_get_close_vectors(spark, large_dir):
 
 
 def test_even_a_lone_app_gets_a_vector(spark):
-    (found,) = records(learn_app_vectors(spark.createDataFrame([([7, 7, 1],), (None,), ([],)], f"{TOKENS} array<int>"), size=4))
+    (found,) = records(
+        learn_app_vectors(spark.createDataFrame([([7, 7, 1],), (None,), ([],)], f"{TOKENS} array<int>"), size=4)
+    )
     assert (found["token"], found["lists"]) == (7, 1) and np.linalg.norm(found["vector"]) == pytest.approx(1)
