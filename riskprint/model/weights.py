@@ -59,14 +59,9 @@ class Architecture:
                 encoder |= layer(f"b{block}.{name}", hidden, hidden)
             encoder |= layer(f"b{block}.ln1", hidden) | layer(f"b{block}.ln2", hidden)
             encoder |= layer(f"b{block}.ffn_in", ffn, hidden) | layer(f"b{block}.ffn_out", hidden, ffn)
-        of_part = {
-            EMBEDDINGS: embeddings,
-            ENCODER: encoder,
-            MASKED_HEAD: layer("mlm_dense", token, hidden) | layer("mlm_norm", token) | {
-                "mlm_bias": (self.vocab_size,)
-            },
-            CLASSIFIER: layer("classifier", 2, hidden),
-        }
+        masked_head = layer("mlm_dense", token, hidden) | layer("mlm_norm", token) | {"mlm_bias": (self.vocab_size,)}
+        classifier = layer("classifier", 2, hidden)
+        of_part = {EMBEDDINGS: embeddings, ENCODER: encoder, MASKED_HEAD: masked_head, CLASSIFIER: classifier}
         return {name: shape for part in parts for name, shape in of_part[part].items()}
 
     @classmethod
@@ -117,12 +112,12 @@ class Model:
     def untrained(cls, architecture: Architecture, head: str, seed: int) -> Model:
         """A backbone and one head with random matrices, neutral norms and no bias."""
         random, parts = np.random.default_rng(seed), (*BACKBONE, head)
-        tensors = {
-            name: random.normal(0, INITIAL_SPREAD, shape) if len(shape) == 2 else np.full(
-                shape, float(name.endswith(".weight"))
-            )
-            for name, shape in architecture.shapes(parts).items()
-        }
+        tensors = {}
+        for name, shape in architecture.shapes(parts).items():
+            if len(shape) == 2:
+                tensors[name] = random.normal(0, INITIAL_SPREAD, shape)
+            else:
+                tensors[name] = np.ones(shape) if name.endswith(".weight") else np.zeros(shape)
         tensors["token"][PAD] = 0
         return cls.of_tensors(tensors, architecture, parts).in_precision(np.float32)
 

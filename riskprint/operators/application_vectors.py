@@ -26,11 +26,9 @@ from riskprint.tokens import FIRST_APP_TOKEN, TOKENS
 def mean_vectors(lists: DataFrame, model: Model) -> DataFrame:
     """Per ``apply_no``, the known ``tokens`` in all its lists and the mean ``vector`` that the model gives them."""
     table = model.tensors()["token"][FIRST_APP_TOKEN:]
-    tokens = np.arange(len(table), dtype=np.int32) + FIRST_APP_TOKEN
+    rows = pa.table({"token": np.arange(len(table), dtype=np.int32) + FIRST_APP_TOKEN, "vector": as_vectors(table)})
     # The model's size was checked when it was loaded.
-    token_vectors = F.broadcast(
-        lists.sparkSession.createDataFrame(pa.table({"token": tokens, "vector": as_vectors(table)}))
-    )
+    token_vectors = F.broadcast(lists.sparkSession.createDataFrame(rows))
     return (
         lists.where(F.col("apply_no").isNotNull())
         .select("apply_no", F.explode(TOKENS).alias("token"))
@@ -52,9 +50,8 @@ def lookalikes(vectors: DataFrame, size: int, statements: DataFrame, cutoff: dat
         F.bool_or(~earlier).alias("recent"),
     )
     known = materialize(vectors.join(histories, "apply_no").select("apply_no", "vector", "defaulted", "recent"))
-    means = dict(
-        known.where(F.col("defaulted").isNotNull()).groupBy("defaulted").agg(mean_vector("vector", size)).collect()
-    )
+    past = known.where(F.col("defaulted").isNotNull())
+    means = dict(past.groupBy("defaulted").agg(mean_vector("vector", size)).collect())
     direction = np.subtract(means[1], means[0]) if len(means) == 2 else np.zeros(size)
     length = float(np.linalg.norm(direction))
 
@@ -86,9 +83,8 @@ def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, m
         assigned = k_means.fit(features).transform(features).drop("features")
 
     def centres_of(rows: DataFrame) -> DataFrame:
-        return lookup_table(
-            rows.groupBy("cluster_no").agg(F.count("*").alias("size"), mean_vector("vector", size).alias("centre"))
-        )
+        figures = [F.count("*").alias("size"), mean_vector("vector", size).alias("centre")]
+        return lookup_table(rows.groupBy("cluster_no").agg(*figures))
 
     centres = centres_of(assigned)
     for unused in sorted(set(range(clusters)) - {row.cluster_no for row in centres.collect()}):
@@ -98,10 +94,8 @@ def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, m
         moves = F.col("vector") == array_literal(outlier, "double")
         assigned = assigned.withColumn("cluster_no", F.when(moves, unused).otherwise(F.col("cluster_no")))
         centres = centres_of(assigned)
-    members = assigned.join(centres, "cluster_no")
-    return Segments(
-        members.select("apply_no", "cluster_no", distance("vector", "centre", size).alias("distance")), centres
-    )
+    members = assigned.join(centres, "cluster_no").withColumn("distance", distance("vector", "centre", size))
+    return Segments(members.select("apply_no", "cluster_no", "distance"), centres)
 
 
 def _farthest_from_shared_centre(assigned: DataFrame, centres: DataFrame, size: int) -> list[float] | None:

@@ -39,17 +39,9 @@ def feature_drift(sets: DataFrame) -> DataFrame:
         "known": known_count(TOKENS),
         "unknown_share": F.try_divide(unknown_count(TOKENS), length),
     }
-    measured = sets.where(F.col("split").isin(TRAIN, OOT) & (length > 0)).select(
-        "split",
-        F.inline(
-            F.array(
-                *(
-                    F.struct(F.lit(name).alias("feature"), value.cast("double").alias("value"))
-                    for name, value in features.items()
-                )
-            )
-        ),
-    )
+    columns = [value.cast("double").alias(name) for name, value in features.items()]
+    listed = sets.where(F.col("split").isin(TRAIN, OOT) & (length > 0))
+    measured = listed.select("split", *columns).unpivot("split", list(features), "feature", "value")
     drift = stability(measured, ["feature"], "value", F.col("split") == TRAIN)
     every_feature = sets.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
     return every_feature.join(drift, "feature", "left").select(

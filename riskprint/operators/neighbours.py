@@ -4,7 +4,7 @@ Vectors are scaled to length 1 and divided into cells around randomly chosen piv
 learns from its own cell how far away its k-th neighbour can be at most, then searches the cells
 whose border lies within ``reach`` times that distance. A ``reach`` of 1 searches every cell that
 could hold a neighbour and is exact. A neighbour seldom lies straight across a border, though, so
-0.4 already finds about 97% of them, whatever the number of cells.
+0.4 already finds about 97% of them.
 
 Tasks compare bounded blocks of vectors in memory and emit only each vector's best k, and crowded
 cells are split into several blocks on both sides.
@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import array_literal
@@ -33,6 +34,9 @@ BLOCK_ROWS = 50_000
 SIMILARITIES_AT_ONCE = 1 << 18
 ROUNDING = 1e-12
 
+_PLANS = "apply_no bigint, vector array<double>, floor double, cells array<int>"
+_CANDIDATES = "apply_no bigint, neighbour_no bigint, similarity double"
+
 
 def nearest_neighbours(
     vectors: DataFrame, size: int, k: int = 10, reach: float = 0.4, seed: int = 42, block_rows: int = BLOCK_ROWS
@@ -41,55 +45,33 @@ def nearest_neighbours(
     spark = vectors.sparkSession
     ship_package(spark)
     points = materialize(vectors.select("apply_no", "vector")).where(is_nonzero("vector"))
-    # Of applications with the same vector, only the k + 1 lowest numbers can be anyone's neighbours.
-    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("apply_no"))
-    members = materialize(points.withColumn("_place", among_equals).where(F.col("_place") <= k + 1).drop("_place"))
+    members = _possible_neighbours(points, k)
     pivots = spark.sparkContext.broadcast(_choose_pivots(members, size, seed))
-    cells, width = len(pivots.value), shuffle_width(spark)
+    search, blocks = _Search(pivots, size, k, reach), _Blocks(len(pivots.value), block_rows)
+    points, members = _with_cells(points, members, search)
 
-    @F.arrow_udf("int")
-    def nearest_cell(batch: pa.Array) -> pa.Array:
-        nearest = np.empty(len(batch), np.int32)
-        for rows, similarities in _similarities(_units(batch, size), pivots.value):
-            nearest[rows] = similarities.argmax(axis=1)
-        return pa.array(nearest)
-
-    placed = points.withColumn("is_member", F.lit(False)).unionByName(members.withColumn("is_member", F.lit(True)))
-    placed = materialize(placed.withColumn("cell", nearest_cell("vector")))
-    points, members = (placed.where(F.col("is_member") == flag).drop("is_member") for flag in (False, True))
-
-    at_home = points.withColumn("block", _own_block(_block_counts(points, cells, block_rows)))
-    planned = (
-        at_home.repartition(width, "cell", "block")
-        .groupBy("cell", "block")
-        .applyInArrow(
-            lambda block: _plan_search(block, pivots, size, k, reach),
-            "apply_no bigint, vector array<double>, floor double, cells array<int>",
-        )
-    )
+    at_home = points.withColumn("block", _own_block(blocks.needed_by(points)))
+    planned = _in_tasks(at_home, "cell", "block").applyInArrow(lambda block: search.plan(block), _PLANS)
     probes = materialize(planned).select("apply_no", "vector", "floor", F.explode("cells").alias("cell"))
 
-    keys = ["cell", "probe_block", "member_block"]
-    probe_blocks, member_blocks = (_block_counts(rows, cells, block_rows) for rows in (probes, members))
-    probes = probes.withColumn("probe_block", _own_block(probe_blocks)).withColumn(
-        "member_block", _every_block(member_blocks)
-    )
-    members = members.withColumn("member_block", _own_block(member_blocks)).withColumn(
-        "probe_block", _every_block(probe_blocks)
-    )
-    candidates = (
-        probes.repartition(width, *keys)
-        .groupBy(*keys)
-        .cogroup(members.repartition(width, *keys).groupBy(*keys))
-        .applyInArrow(
-            lambda asking, offered: _search(asking, offered, size, k),
-            "apply_no bigint, neighbour_no bigint, similarity double",
-        )
-    )
+    probe_blocks, member_blocks = blocks.needed_by(probes), blocks.needed_by(members)
+    probes = probes.select("*", _own_block(probe_blocks).alias("row"), _every_block(member_blocks).alias("column"))
+    members = members.select("*", _every_block(probe_blocks).alias("row"), _own_block(member_blocks).alias("column"))
+    meetings = _in_tasks(probes, "cell", "row", "column").cogroup(_in_tasks(members, "cell", "row", "column"))
+    candidates = meetings.applyInArrow(lambda asking, offered: search.best(asking, offered), _CANDIDATES)
+
     rank = F.row_number().over(Window.partitionBy("apply_no").orderBy(F.desc("similarity"), "neighbour_no"))
-    return candidates.select(
-        "apply_no", rank.alias("rank_no"), "neighbour_no", "similarity"
-    ).where(F.col("rank_no") <= k)
+    ranked = candidates.select("apply_no", rank.alias("rank_no"), "neighbour_no", "similarity")
+    return ranked.where(F.col("rank_no") <= k)
+
+
+def _possible_neighbours(points: DataFrame, k: int) -> DataFrame:
+    """Of applications with the same vector, only the k + 1 lowest numbers can be anyone's neighbours.
+
+    Spark applies a rank limit before the shuffle too, so even a very common vector burdens no task.
+    """
+    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("apply_no"))
+    return materialize(points.withColumn("_place", among_equals).where(F.col("_place") <= k + 1).drop("_place"))
 
 
 def _choose_pivots(members: DataFrame, size: int, seed: int) -> np.ndarray:
@@ -103,12 +85,31 @@ def _choose_pivots(members: DataFrame, size: int, seed: int) -> np.ndarray:
     return np.unique(_units(chosen["vector"].combine_chunks(), size), axis=0)
 
 
-def _block_counts(rows: DataFrame, cells: int, block_rows: int) -> Column:
-    """Into how many blocks a row's ``cell`` has to be split."""
-    blocks = [1] * cells
-    for cell, count in rows.groupBy("cell").count().where(F.col("count") > block_rows).collect():
-        blocks[cell] = math.ceil(count / block_rows)
-    return array_literal(blocks, "int")[F.col("cell")]
+def _with_cells(points: DataFrame, members: DataFrame, search: _Search) -> tuple[DataFrame, DataFrame]:
+    @F.arrow_udf("int")
+    def nearest_cell(vectors: pa.Array) -> pa.Array:
+        return search.cells_of(vectors)
+
+    both = points.withColumn("is_member", F.lit(False)).unionByName(members.withColumn("is_member", F.lit(True)))
+    placed = materialize(both.withColumn("cell", nearest_cell("vector")))
+    return placed.where("NOT is_member").drop("is_member"), placed.where("is_member").drop("is_member")
+
+
+def _in_tasks(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group on a fixed number of tasks, since these groups cost far more than their bytes suggest."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
+
+
+class _Blocks(NamedTuple):
+    cells: int
+    block_rows: int
+
+    def needed_by(self, rows: DataFrame) -> Column:
+        """Into how many blocks a row's ``cell`` has to be split."""
+        blocks = [1] * self.cells
+        for cell, count in rows.groupBy("cell").count().where(F.col("count") > self.block_rows).collect():
+            blocks[cell] = math.ceil(count / self.block_rows)
+        return array_literal(blocks, "int")[F.col("cell")]
 
 
 def _own_block(blocks: Column) -> Column:
@@ -134,42 +135,66 @@ def _lowest_of_best(similarities: np.ndarray, count: int) -> np.ndarray:
     """Each row's ``count``-th highest value, or the lowest possible cosine where there are fewer."""
     if similarities.shape[1] < count:
         return np.full(len(similarities), -1.0)
-    return np.partition(similarities, -count, axis=1)[:, -count]
-
-
-def _plan_search(block: pa.Table, pivots: Broadcast, size: int, k: int, reach: float) -> pa.Table:
-    """For each point of one cell, a ``floor`` for its k-th similarity and the ``cells`` that it has to search."""
-    units, home = _units(block["vector"].combine_chunks(), size), block["cell"][0].as_py()
-    floors = np.concatenate([_lowest_of_best(similarities, k + 1) for _, similarities in _similarities(units, units)])
-    radii = np.sqrt(np.maximum(2 - 2 * floors, 0)) * np.where(floors > -1, reach, 1)
-    pivot_gaps = np.linalg.norm(pivots.value - pivots.value[home], axis=1)
-    counts, cells = [], []
-    for rows, similarities in _similarities(units, pivots.value):
-        # A border lies midway between two pivots; a point's distance from it is its lead divided by their gap.
-        near = similarities[:, [home]] - similarities <= radii[rows, None] * pivot_gaps + ROUNDING
-        counts.append(near.sum(axis=1))
-        cells.append(np.nonzero(near)[1])
-    offsets = np.concatenate([[0], *counts]).cumsum()
-    searched = pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(cells).astype(np.int32))
-    return pa.table({"apply_no": block["apply_no"], "vector": block["vector"], "floor": floors, "cells": searched})
-
-
-def _search(probes: pa.Table, members: pa.Table, size: int, k: int) -> pa.Table:
-    """Each probe's ``k`` best members, as far as they reach its floor."""
-    (asking, asking_numbers), (offered, offered_numbers) = (
-        (_units(side["vector"].combine_chunks(), size), side["apply_no"].to_numpy()) for side in (probes, members)
-    )
-    floors = probes["floor"].to_numpy()
-    found = [(asking_numbers[:0], offered_numbers[:0], floors[:0])]
-    for rows, similarities in _similarities(asking, offered):
-        needed = np.maximum(_lowest_of_best(similarities, k + 1), floors[rows]) - ROUNDING
-        probe, member = np.nonzero(similarities >= needed[:, None])
-        probe += rows.start
-        others = asking_numbers[probe] != offered_numbers[member]
-        probe, member = probe[others], member[others]
-        # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
-        cosines = np.einsum("ij,ij->i", asking[probe], offered[member]).clip(-1, 1)
-        order = np.lexsort((offered_numbers[member], -cosines, probe))
-        best = order[np.arange(len(order)) - probe.searchsorted(probe) < k]
-        found.append((asking_numbers[probe[best]], offered_numbers[member[best]], cosines[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["apply_no", "neighbour_no", "similarity"])
+    return np.partition(similarities, -count, axis=1)[:, -count].copy()
+
+
+class _Search(NamedTuple):
+    """What tasks do with one block of vectors."""
+
+    pivots: Broadcast
+    size: int
+    k: int
+    reach: float
+
+    def cells_of(self, vectors: pa.Array) -> pa.Array:
+        nearest = np.empty(len(vectors), np.int32)
+        for rows, similarities in _similarities(_units(vectors, self.size), self.pivots.value):
+            nearest[rows] = similarities.argmax(axis=1)
+        return pa.array(nearest)
+
+    def plan(self, block: pa.Table) -> pa.Table:
+        """For each point of one cell, a ``floor`` for its k-th similarity and the ``cells`` that it has to search."""
+        units, pivots, home = self._units_of(block), self.pivots.value, block["cell"][0].as_py()
+        floors = np.concatenate([_lowest_of_best(among, self.k + 1) for _, among in _similarities(units, units)])
+        radii = np.sqrt(np.maximum(2 - 2 * floors, 0)) * np.where(floors > -1, self.reach, 1)
+        pivot_gaps = np.linalg.norm(pivots - pivots[home], axis=1)
+
+        counts, cells = [], []
+        for rows, similarities in _similarities(units, pivots):
+            # A border lies midway between two pivots; a point's distance from it is its lead divided by their gap.
+            near = similarities[:, [home]] - similarities <= radii[rows, None] * pivot_gaps + ROUNDING
+            counts.append(near.sum(axis=1))
+            cells.append(np.nonzero(near)[1])
+        offsets = np.concatenate([[0], *counts]).cumsum()
+        searched = pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(cells).astype(np.int32))
+        return pa.table({"apply_no": block["apply_no"], "vector": block["vector"], "floor": floors, "cells": searched})
+
+    def best(self, probes: pa.Table, members: pa.Table) -> pa.Table:
+        """Each probe's ``k`` best members other than itself, as far as they reach its floor."""
+        asking, asking_numbers = self._units_of(probes), probes["apply_no"].to_numpy()
+        offered, offered_numbers = self._units_of(members), members["apply_no"].to_numpy()
+        floors = probes["floor"].to_numpy()
+
+        found = [(asking_numbers[:0], offered_numbers[:0], floors[:0])]
+        for rows, similarities in _similarities(asking, offered):
+            probe, member = self._contenders(similarities, floors[rows])
+            probe += rows.start
+            others = asking_numbers[probe] != offered_numbers[member]
+            probe, member = probe[others], member[others]
+            # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
+            cosines = np.einsum("ij,ij->i", asking[probe], offered[member]).clip(-1, 1)
+            order = np.lexsort((offered_numbers[member], -cosines, probe))
+            best = order[np.arange(len(order)) - probe.searchsorted(probe) < self.k]
+            found.append((asking_numbers[probe[best]], offered_numbers[member[best]], cosines[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["apply_no", "neighbour_no", "similarity"])
+
+    def _contenders(self, similarities: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and column of each similarity that reaches its row's floor and is among the row's k + 1 best."""
+        hopeful = np.flatnonzero(similarities.max(axis=1, initial=-np.inf) >= floors - ROUNDING)
+        similarities = similarities[hopeful]
+        needed = np.maximum(_lowest_of_best(similarities, self.k + 1), floors[hopeful]) - ROUNDING
+        rows, columns = np.nonzero(similarities >= needed[:, None])
+        return hopeful[rows], columns
+
+    def _units_of(self, block: pa.Table) -> np.ndarray:
+        return _units(block["vector"].combine_chunks(), self.size)

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskprint.functions.basic import array_literal
 from riskprint.functions.scores import log_loss
 from riskprint.functions.sequences import kept_tokens, known_tokens
 from riskprint.operators.labels import OUTCOME
@@ -48,19 +49,25 @@ def fit_presence_models(
     return fit_logistic(rows, APPS, Presence, token_range(rows), label, weightings)
 
 
+def coefficient_table(rows: DataFrame, model: LogisticModel | None) -> DataFrame:
+    """Each ``token`` of the rows with its rows ``n`` and its ``coefficient``; token -1 is the intercept."""
+    features = rows.select(F.explode(F.array_prepend(APPS, -1)).alias("token"))
+    tokens = features.groupBy("token").agg(F.count("*").alias("n"))
+    if model is None:
+        return tokens.withColumn("coefficient", F.lit(0.0)).where(F.lit(False))
+    coefficients = array_literal([model.intercept, *model.coefficients.tolist()], "double")
+    return tokens.withColumn("coefficient", coefficients[F.col("token") + 1])
+
+
 def run_trials(labelled: DataFrame, trials: Sequence[Trial], label: str = OUTCOME) -> DataFrame:
     """Fit and test one presence model per trial, all in the same passes over the rows.
 
     Returns per ``trial_no``, from 0, its ``n_train``, ``total_weight`` and ``n_test``, and the test
     rows' ``auc`` and ``log_loss``, which are null without test rows or without a model.
     """
-    weights = F.array(*(F.when(trial.trains_on, trial.weight.cast("double")) for trial in trials))
-    tested = F.array(*(trial.tests_on for trial in trials))
-    rows = materialize(
-        labelled.select(
-            present_apps().alias(APPS), F.col(label).alias(LABEL), weights.alias("weights"), tested.alias("tested")
-        )
-    )
+    weights = F.array(*(F.when(trial.trains_on, trial.weight.cast("double")) for trial in trials)).alias("weights")
+    tested = F.array(*(trial.tests_on for trial in trials)).alias("tested")
+    rows = materialize(labelled.select(present_apps().alias(APPS), F.col(label).alias(LABEL), weights, tested))
     training = rows.where(F.array_max("weights") > 0)
     models = fit_presence_models(training, [F.col("weights")[number] for number in range(len(trials))], LABEL)
 

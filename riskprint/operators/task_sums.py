@@ -42,13 +42,14 @@ def sum_over_tasks(
         for piece, start in enumerate(range(0, size, VALUES_PER_PIECE)):
             yield _piece(piece, TaskContext.get().partitionId(), vector[start : start + VALUES_PER_PIECE])
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, added in _added(batches, dtype):
+            yield _piece(piece, 0, added)
+
     pieces = rows.mapInArrow(emit, _PIECES)
     if size * tasks > max_fetched_values:
         adders = min(tasks, math.ceil(size / VALUES_PER_PIECE))
-        pieces = pieces.repartitionById(adders, "piece").sortWithinPartitions("piece", "task")
-        pieces = pieces.mapInArrow(
-            lambda batches: (_piece(piece, 0, added) for piece, added in _added(batches, dtype)), _PIECES
-        )
+        pieces = pieces.repartitionById(adders, "piece").sortWithinPartitions("piece", "task").mapInArrow(add, _PIECES)
     fetched = pieces.toArrow().sort_by([("piece", "ascending"), ("task", "ascending")])
     return np.concatenate([added for _, added in _added(fetched.to_batches(), dtype)] or [np.zeros(size, dtype)])
 

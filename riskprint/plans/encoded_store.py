@@ -31,9 +31,8 @@ def merge_uploads(store: KeyedTable, uploads: DataFrame, vocabulary: Vocabulary)
     newest = uploads.where(F.col("apply_no").isNotNull()).groupBy("apply_no").agg(F.max(recency).alias("offered"))
     if not store.is_new():
         stored = store.read().select("apply_no", recency.alias("stored"))
-        newest = newest.join(stored, "apply_no", "left").where(
-            F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
-        )
+        wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
+        newest = newest.join(stored, "apply_no", "left").where(wins)
     store.upsert(encode_uploads(newest.select("apply_no", "offered.*"), vocabulary))
     keyless = uploads.where(F.col("apply_no").isNull()).count()
     log.info("merged a batch into %s, leaving out %s uploads without a number", store.path, keyless)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskprint.functions.app_lists import ListLayout
 from riskprint.functions.sequences import list_length, unknown_count
 from riskprint.model.weights import BACKBONE, CLASSIFIER, Model
 from riskprint.operators.encoding import NAMES, encode_uploads
@@ -28,7 +30,19 @@ def score_lists(lists: DataFrame, model: Model, output: str, batch_size: int = B
     return write_table(spread_for_model(lists).withColumn(SCORE, chance).drop(TOKENS), output)
 
 
-def scored_uploads(uploads: DataFrame, vocabulary: Vocabulary, model: Model, batch_size: int = BATCH_SIZE) -> DataFrame:
+def embedded_lists(lists: DataFrame, model: Model, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Every row with the encoder's ``embedding`` in place of its tokens."""
+    embedding = Scorer(lists.sparkSession, model, batch_size).embedding(TOKENS)
+    return spread_for_model(lists).withColumn("embedding", embedding).drop(TOKENS)
+
+
+def scored_uploads(
+    uploads: DataFrame,
+    vocabulary: Vocabulary,
+    model: Model,
+    batch_size: int = BATCH_SIZE,
+    layout: ListLayout = ListLayout(),
+) -> DataFrame:
     """Every upload with ``probs`` in place of its text, and how many ``apps`` it lists and how many are ``unknown``.
 
     Unusable text gets the score of the empty list. ``uploads`` may be a stream.
@@ -36,16 +50,14 @@ def scored_uploads(uploads: DataFrame, vocabulary: Vocabulary, model: Model, bat
     check_vocabulary(model, vocabulary)
     chance = Scorer(uploads.sparkSession, model, batch_size).default_probability(TOKENS)
     figures = {"apps": list_length(TOKENS), "unknown": unknown_count(TOKENS), SCORE: chance}
-    return encode_uploads(uploads, vocabulary).withColumns(figures).drop(NAMES, TOKENS)
+    return encode_uploads(uploads, vocabulary, layout).withColumns(figures).drop(NAMES, TOKENS)
 
 
 def evaluate(
     labelled: DataFrame, model: Model, output: str, label_column: str = OUTCOME, batch_size: int = BATCH_SIZE
-) -> dict:
+) -> dict[str, Any]:
     """Save the ``order_id``, ``labels`` and ``probs`` of labelled lists, and report their ranking metrics."""
-    scores = score_lists(
-        labelled.select("order_id", F.col(label_column).cast("bigint").alias(LABEL), TOKENS), model, output, batch_size
-    )
-    figures = ranking_metrics(scores).first().asDict()
+    lists = labelled.select("order_id", F.col(label_column).cast("bigint").alias(LABEL), TOKENS)
+    figures = ranking_metrics(score_lists(lists, model, output, batch_size)).first().asDict()
     log.info("scored %(n)s rows: AUC %(auc)s, KS %(ks)s", figures)
     return figures

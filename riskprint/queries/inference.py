@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskprint.model.weights import BACKBONE, EMBEDDINGS, MASKED_HEAD
+from riskprint.model.weights import BACKBONE, EMBEDDINGS, MASKED_HEAD, Model
 from riskprint.operators import drift, masked_tokens
 from riskprint.operators.inference import Scorer, spread_for_model
 from riskprint.operators.labels import OOT, TRAIN, labelled_lists
@@ -14,50 +13,44 @@ from riskprint.plans import scoring
 from riskprint.plans.pretraining import validate_model
 from riskprint.session import new_folder
 from riskprint.sources.models import saved_model
-from riskprint.sources.tables import read_statements_and_lists, read_table, read_uploads, write_table
+from riskprint.sources.tables import read_statements_and_lists, read_table, read_uploads, report_table, write_table
 from riskprint.sources.vocabularies import saved_vocabulary
 from riskprint.tokens import FIRST_APP_TOKEN, TOKENS
 
 
-def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_model(read_table(spark, data_dir, "encoded_lists"))
+def _classifier(spark: SparkSession, data_dir: str) -> Model:
+    return saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS)
 
 
 def extract_list_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved encoder's vector for every list, for clustering and similarity work."""
-    scorer = Scorer(spark, saved_model(spark, data_dir, *BACKBONE))
-    return _lists(spark, data_dir).select("apply_no", scorer.embedding(TOKENS).alias("embedding"))
+    return scoring.embedded_lists(read_table(spark, data_dir, "encoded_lists"), saved_model(spark, data_dir, *BACKBONE))
 
 
 def score_encoded_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the saved classifier's chance of default for every encoded list."""
-    model = saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS)
-    return scoring.score_lists(read_table(spark, data_dir, "encoded_lists"), model, new_folder(spark, "scores"))
+    lists = read_table(spark, data_dir, "encoded_lists")
+    return scoring.score_lists(lists, _classifier(spark, data_dir), new_folder(spark, "scores"))
 
 
 def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return every upload's chance of default, straight from its JSON."""
-    model, vocabulary = saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS), saved_vocabulary(spark, data_dir)
-    scored = scoring.scored_uploads(read_uploads(spark, data_dir), vocabulary, model)
+    uploads = read_uploads(spark, data_dir)
+    scored = scoring.scored_uploads(uploads, saved_vocabulary(spark, data_dir), _classifier(spark, data_dir))
     return write_table(scored.select("apply_no", "apps", "unknown", "probs"), new_folder(spark, "scores"))
 
 
 def evaluate_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the saved classifier's scores on the out-of-time set, and return their AUC and KS."""
     labelled = labelled_lists(*read_statements_and_lists(spark, data_dir), splits=(OOT,))
-    figures = scoring.evaluate(
-        labelled, saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS), new_folder(spark, "scores")
-    )
-    columns = pa.schema({"n": pa.int64(), "positives": pa.int64(), "auc": pa.float64(), "ks": pa.float64()})
-    return spark.createDataFrame(pa.Table.from_pylist([figures], columns))
+    figures = scoring.evaluate(labelled, _classifier(spark, data_dir), new_folder(spark, "scores"))
+    return report_table(spark, [figures], "n bigint, positives bigint, auc double, ks double")
 
 
 def saved_model_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the saved classifier's scores have moved from the training to the out-of-time set."""
     sets = labelled_lists(*read_statements_and_lists(spark, data_dir)).select("split", TOKENS)
-    scores = scoring.score_lists(
-        sets, saved_model(spark, data_dir, *scoring.CLASSIFIER_PARTS), new_folder(spark, "scores")
-    )
+    scores = scoring.score_lists(sets, _classifier(spark, data_dir), new_folder(spark, "scores"))
     names = {"n_expected": "n_train", "n_actual": "n_oot", "mean_expected": "train_mean", "mean_actual": "oot_mean"}
     return drift.stability(scores, [], "probs", F.col("split") == TRAIN).select(*names, "psi").withColumnsRenamed(names)
 
@@ -65,7 +58,8 @@ def saved_model_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_masked_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide each list's newest app; return the model's five likeliest candidates and its chance for the true one."""
     scorer = Scorer(spark, saved_model(spark, data_dir, *BACKBONE, MASKED_HEAD))
-    return masked_tokens.guess_newest_app(_lists(spark, data_dir), scorer, candidates=5)
+    lists = spread_for_model(read_table(spark, data_dir, "encoded_lists"))
+    return masked_tokens.guess_newest_app(lists, scorer, candidates=5)
 
 
 def validate_masked_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import is_before, month_of
 from riskprint.functions.scores import decision, default_probability
-from riskprint.operators import bootstrap, epochs, ranking, segments, sketches
+from riskprint.operators import bootstrap, breakdowns, epochs, ranking, sketches
 from riskprint.operators.labels import OOT_CUTOFF
 from riskprint.sources.tables import read_table
 
@@ -20,9 +20,8 @@ def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logits_to_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored pair of logits as a chance of default and a decision; both are null for unusable logits."""
-    chances = read_table(spark, data_dir, "eval_logits").select(
-        "apply_no", *_EPOCH, default_probability("logits").alias("probs")
-    )
+    outputs = read_table(spark, data_dir, "eval_logits")
+    chances = outputs.select("apply_no", *_EPOCH, default_probability("logits").alias("probs"))
     return chances.withColumn("pred", decision("probs"))
 
 
@@ -39,9 +38,8 @@ def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint that each run would choose by AUC, stopping after two epochs without a gain."""
-    return epochs.early_stopping(
-        classification_metrics(spark, data_dir).select(*_EPOCH, "auc"), *_EPOCH, "auc", patience=2
-    )
+    aucs = classification_metrics(spark, data_dir).select(*_EPOCH, "auc")
+    return epochs.early_stopping(aucs, "run_name", "epoch_no", "auc", patience=2)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +66,8 @@ def cumulative_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, precision, recall and F1 at the thresholds from 1% to 99%."""
-    sweep = ranking.confusion_by_threshold(
-        _backtest(spark, data_dir), _MODEL, [percent / 100 for percent in range(1, 100)]
-    )
+    thresholds = [percent / 100 for percent in range(1, 100)]
+    sweep = ranking.confusion_by_threshold(_backtest(spark, data_dir), _MODEL, thresholds)
     return sweep.withColumnRenamed("threshold_no", "threshold_pct")
 
 
@@ -97,20 +94,20 @@ def metrics_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("month", month_of("apply_time"))
     )
     grains = {"channel": ["channel"], "month": ["month"], "channel_month": ["channel", "month"]}
-    metrics = segments.metrics_by_grain(dated, _MODEL, grains)
+    metrics = breakdowns.metrics_by_grain(dated, _MODEL, grains)
     return metrics.select(*_MODEL, "grain", "channel", "month", "n", "positives", "auc", "ks", "acc", "f1")
 
 
 def metrics_by_known_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model ranks applicants with few known apps as well as those with many."""
     lists = read_table(spark, data_dir, "encoded_lists")
-    metrics = segments.metrics_by_list_size(_backtest(spark, data_dir), lists, _MODEL, floors=(0, 1, 20, 40, 200))
+    metrics = breakdowns.metrics_by_list_size(_backtest(spark, data_dir), lists, _MODEL, floors=(0, 1, 20, 40, 200))
     return metrics.select(*_MODEL, "min_known", "n", "positives", "auc", "ks")
 
 
 def live_score_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores given at application time against the loans' latest outcomes, by model and month."""
-    metrics = segments.live_performance(
+    metrics = breakdowns.live_performance(
         read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "loan_labels")
     )
     auc = F.when(F.col("n") > 0, F.col("auc")).alias("auc")

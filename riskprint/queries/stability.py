@@ -9,46 +9,43 @@ from riskprint.functions.basic import is_before
 from riskprint.operators import drift, ordering, sketches
 from riskprint.operators.labels import OOT_CUTOFF
 from riskprint.operators.ranking import SCORE
-from riskprint.operators.segments import unique_scores
+from riskprint.operators.breakdowns import unique_scores
 from riskprint.session import materialize
 from riskprint.sources.tables import read_table
 
 _MODEL = ["model_name"]
 
 
+def _backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "backtest_scores")
+
+
 def _live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_scores(read_table(spark, data_dir, "score_log"))
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact deciles of each model's backtest scores, from the lowest score to the highest."""
-    counts = ordering.value_counts(read_table(spark, data_dir, "backtest_scores"), _MODEL, SCORE)
-    return ordering.exact_quantiles(counts, _MODEL, SCORE, parts=10).withColumnsRenamed(
-        {"step": "decile", SCORE: "score"}
-    )
+    counts = ordering.value_counts(_backtest(spark, data_dir), _MODEL, SCORE)
+    deciles = ordering.exact_quantiles(counts, _MODEL, SCORE, parts=10)
+    return deciles.withColumnsRenamed({"step": "decile", SCORE: "score"})
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's backtest scores in ten bins a tenth wide, empty bins included."""
-    return drift.histogram(
-        read_table(spark, data_dir, "backtest_scores"), _MODEL, SCORE, [tenth / 10 for tenth in range(1, 10)]
-    )
+    return drift.histogram(_backtest(spark, data_dir), _MODEL, SCORE, [tenth / 10 for tenth in range(1, 10)])
 
 
 def score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's population stability index between its backtest scores before and after the cutoff."""
-    compared = drift.stability(
-        read_table(spark, data_dir, "backtest_scores"), _MODEL, SCORE, is_before("apply_time", OOT_CUTOFF)
-    )
+    compared = drift.stability(_backtest(spark, data_dir), _MODEL, SCORE, is_before("apply_time", OOT_CUTOFF))
     return compared.select(*_MODEL, "n_expected", "n_actual", "psi")
 
 
 def monthly_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live model's score stability from one calendar month to the next."""
     months = drift.monthly_stability(_live_scores(spark, data_dir), _MODEL, SCORE, "scored_at")
-    return months.select(
-        *_MODEL, "month", F.col("n_actual").alias("n"), F.col("mean_actual").alias("mean_probs"), "psi"
-    )
+    return months.selectExpr(*_MODEL, "month", "n_actual AS n", "mean_actual AS mean_probs", "psi")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +56,8 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stability of live scores across the cutoff with sketched bin edges, for logs too large to order."""
-    scores = materialize(
-        _live_scores(spark, data_dir).select(*_MODEL, SCORE, is_before("scored_at", OOT_CUTOFF).alias("earlier"))
-    )
+    earlier = is_before("scored_at", OOT_CUTOFF).alias("earlier")
+    scores = materialize(_live_scores(spark, data_dir).select(*_MODEL, SCORE, earlier))
     compared = drift.approximate_stability(scores, _MODEL, SCORE, F.col("earlier"))
-    return compared.where(F.least("n_expected", "n_actual") > 0).select(
-        *_MODEL, "n_expected", "n_actual", "edges", "psi"
-    )
+    with_both_samples = compared.where(F.least("n_expected", "n_actual") > 0)
+    return with_both_samples.select(*_MODEL, "n_expected", "n_actual", "edges", "psi")

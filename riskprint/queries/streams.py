@@ -4,68 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskprint.functions.basic import day_of, is_before
-from riskprint.operators.labels import OOT_CUTOFF, OUTCOME
-from riskprint.plans.scoring import CLASSIFIER_PARTS
+from riskprint.functions.basic import day_of
+from riskprint.operators.labels import OUTCOME
 from riskprint.session import new_folder
-from riskprint.sources.models import saved_model
-from riskprint.sources.tables import read_table, table_path, upload_paths
-from riskprint.sources.vocabularies import saved_vocabulary
-from riskprint.streaming import outcomes, scores, uploads
+from riskprint.streaming.landing import Landing
 
 
 def stream_encode_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving upload's tokens in the saved vocabulary, appended exactly once."""
-    vocabulary = saved_vocabulary(spark, data_dir)
-    return uploads.encode(spark, upload_paths(data_dir), vocabulary, new_folder(spark, "encoded-uploads")).finish()
+    return Landing(spark, data_dir).encode_uploads(new_folder(spark, "encoded-uploads")).finish()
 
 
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's chance of default for every upload that arrives from the extra source."""
-    vocabulary, model = saved_vocabulary(spark, data_dir), saved_model(spark, data_dir, *CLASSIFIER_PARTS)
-    return uploads.score(
-        spark, [table_path(data_dir, "uploads_extra")], vocabulary, model, new_folder(spark, "upload-scores")
-    ).finish()
+    landing = Landing(spark, data_dir, upload_sources=("uploads_extra",))
+    return landing.score_uploads(new_folder(spark, "upload-scores")).finish()
 
 
 def stream_vocabulary_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of the apps that the saved vocabulary lacks, marking those frequent enough to enter it."""
-    vocabulary = saved_vocabulary(spark, data_dir)
-    return uploads.count_candidates(spark, upload_paths(data_dir), vocabulary, new_folder(spark, "candidates")).finish()
+    return Landing(spark, data_dir).vocabulary_candidates(new_folder(spark, "candidates")).finish()
 
 
 def stream_daily_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's uploads, empty lists, over-long lists and unknown apps, revised when late uploads arrive."""
-    vocabulary = saved_vocabulary(spark, data_dir)
-    return uploads.watch_quality(
-        spark, upload_paths(data_dir), vocabulary, new_folder(spark, "upload-quality")
-    ).finish()
+    return Landing(spark, data_dir).upload_quality(new_folder(spark, "upload-quality")).finish()
 
 
 def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's current outcome, from a stream of statements and revisions."""
-    current = outcomes.track_outcomes(
-        spark, table_path(data_dir, "loan_labels"), new_folder(spark, "outcomes")
-    ).finish()
-    return current.select(
-        "order_id", OUTCOME, day_of("apply_time").alias("applied_on"), day_of("label_time").alias("stated_on")
-    )
+    current = Landing(spark, data_dir).current_outcomes(new_folder(spark, "outcomes")).finish()
+    dates = [day_of("apply_time").alias("applied_on"), day_of("label_time").alias("stated_on")]
+    return current.select("order_id", OUTCOME, *dates)
 
 
 def stream_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's latest score per model, from a log that is delivered at least once and out of order."""
-    return scores.track_latest(spark, table_path(data_dir, "score_log"), new_folder(spark, "latest-scores")).finish()
+    return Landing(spark, data_dir).latest_scores(new_folder(spark, "latest-scores")).finish()
 
 
 def stream_daily_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drift of each day's live scores from the model's backtest scores before the cutoff."""
-    expected = read_table(spark, data_dir, "backtest_scores").where(is_before("apply_time", OOT_CUTOFF))
-    return scores.watch_drift(
-        spark, table_path(data_dir, "score_log"), expected, new_folder(spark, "score-drift")
-    ).finish()
+    return Landing(spark, data_dir).score_drift(new_folder(spark, "score-drift")).finish()
 
 
 def stream_score_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live scores with the outcomes stated within 45 days after them, whichever side arrives first."""
-    sources = (table_path(data_dir, name) for name in ("score_log", "loan_labels"))
-    return outcomes.label_scores(spark, *sources, new_folder(spark, "labelled-scores")).finish()
+    return Landing(spark, data_dir).labelled_scores(new_folder(spark, "labelled-scores")).finish()

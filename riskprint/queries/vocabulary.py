@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from riskprint.operators import app_counts as counting
@@ -11,7 +10,7 @@ from riskprint.operators.encoding import NAMES, parse_uploads
 from riskprint.plans.preprocessing import VOCABULARY_FILE, migrate_lists
 from riskprint.session import materialize, new_folder
 from riskprint.sources import files
-from riskprint.sources.tables import read_uploads, table_path
+from riskprint.sources.tables import read_uploads, report_table, table_path
 from riskprint.sources.vocabularies import load_vocabulary, save_vocabulary, saved_vocabulary
 from riskprint.tokens import TOKENS
 from riskprint.vocabulary import Vocabulary
@@ -32,12 +31,8 @@ def build_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     path = files.join(new_folder(spark, "vocabulary"), VOCABULARY_FILE)
     save_vocabulary(spark, Vocabulary(tuple(occurrences)), path)
     tokens = load_vocabulary(spark, path).as_mapping()
-    columns = {
-        "token": pa.array(tokens.values(), pa.int32()),
-        "app": pa.array(list(tokens)),
-        "occurrences": pa.array(map(occurrences.get, tokens), pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+    entries = [{"token": token, "app": app, "occurrences": occurrences.get(app)} for app, token in tokens.items()]
+    return report_table(spark, entries, "token int, app string, occurrences bigint")
 
 
 def vocabulary_changes(spark: SparkSession, data_dir: str) -> DataFrame:

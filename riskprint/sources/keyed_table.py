@@ -29,7 +29,8 @@ class KeyedTable:
 
     A folder counts only once its marker is in ``_commits``, so a stop in the middle of an upsert
     leaves the table as it was, and repeating an upsert changes nothing. Beyond ``max_parts``
-    folders they are folded together. The table expects one writer at a time and no null keys.
+    folders they are folded together. Files are sorted by the first key, so that a filter on it can
+    skip most of them. The table expects one writer at a time and no null keys.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_parts: int = 16):
@@ -65,7 +66,7 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, first: int, last: int) -> _Part:
         name = f"{first:010d}-{last:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(files.join(self.path, name))
+        rows.sortWithinPartitions(self.keys[0]).write.parquet(files.join(self.path, name))
         files.write_bytes(self.spark, files.join(self.path, "_commits", name), b"")
         self._written_here.add(name)
         return _Part(first, last, name)

@@ -5,8 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from riskprint.session import core_count
 from riskprint.sources import files
@@ -130,6 +134,11 @@ def stack_sources(spark: SparkSession, paths: Sequence[str], required: Required)
     return reduce(DataFrame.unionByName, sources)
 
 
+def report_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+    """Figures that a job has already worked out, as a DataFrame; other keys than the schema's are left out."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema))))
+
+
 def leaves_cores_idle(spark: SparkSession, paths: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> bool:
     """Whether the files under ``paths`` are too few and too small to give every core a task."""
     cores = core_count(spark)

@@ -29,69 +29,65 @@ def track_outcomes(spark: SparkSession, source: str, folder: str, pace: Pace = P
 def label_scores(
     spark: SparkSession, score_source: str, label_source: str, folder: str, pace: Pace = Pace(), days: int = 45
 ) -> RunningJob:
-    """Keep one row per score and distinct outcome stated for its application within ``days`` after it.
+    """Keep one row per score and distinct outcome stated for its application within ``days`` after it."""
+    matcher = _Matcher(spark, folder, days)
+    scores = arriving_scores(spark, score_source, pace).withColumn("period", matcher.period_of("scored_at"))
+    decided = read_arrivals(spark, [label_source], COLUMNS["loan_labels"], pace).where(is_decided(OUTCOME))
+    statements = decided.select(
+        F.col("order_id").alias("apply_no"),
+        F.col(OUTCOME).cast("bigint").alias("labels"),
+        "label_time",
+        matcher.period_of("label_time").alias("period"),
+    )
+    arrivals = scores.unionByName(statements, allowMissingColumns=True).dropna(subset=["apply_no", "period"])
+    return RunningJob(start(arrivals.writeStream.foreachBatch(matcher.take), folder, pace), matcher.matches.read)
+
+
+class _Matcher:
+    """Matches each batch of scores and statements with everything that came before.
 
     Spark's own stream join would keep all rows of an application in one task and pair every score
-    with every statement. Instead both sides are kept in tables, by periods of ``days``. A batch
-    reads only the periods it can match, and heavy applications are spread over many tasks. Every
+    with every statement. Here both sides are kept in tables, by periods of ``days``. A batch reads
+    only the periods that it can match, and heavy applications are spread over many tasks. Every
     write is an upsert, so a replayed batch changes nothing.
     """
 
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(day_of(time)) / days).cast("int").alias("period")
-
-    def table(name: str, columns: dict[str, str], keys: list[str]) -> KeyedTable:
-        return KeyedTable(spark, files.join(folder, name), schema_of(columns), keys)
-
-    scores = arriving_scores(spark, score_source, pace).select("*", period("scored_at"))
-    statements = (
-        read_arrivals(spark, [label_source], COLUMNS["loan_labels"], pace)
-        .where(is_decided(OUTCOME))
-        .select(
-            F.col("order_id").alias("apply_no"),
-            F.col(OUTCOME).cast("bigint").alias("labels"),
-            "label_time",
-            period("label_time"),
-        )
-    )
-    arrivals = scores.unionByName(statements, allowMissingColumns=True).dropna(subset=["apply_no", "period"])
-    known_scores = table("scores", _SCORES, ["score_id", "period"])
-    known_statements = table("statements", _STATEMENTS, list(_STATEMENTS))
-    matches = table("table", _MATCHES, ["score_id", "labels"])
-
-    def take_batch(batch: DataFrame, _batch_no: int) -> None:
-        is_score, period_no = F.col("labels").isNull(), F.col("period")
-        score_periods, stated_periods = batch.agg(
-            *(F.collect_set(F.when(side, period_no)) for side in (is_score, ~is_score))
-        ).first()
-        new_scores = batch.where(is_score).select(*_SCORES)
-        new_statements = batch.where(~is_score).select(*_STATEMENTS)
-        earlier_scores = known_scores.read().where(
-            period_no.isin([p - back for p in stated_periods for back in (0, 1)])
-        )
-        known_statements.upsert(new_statements.distinct())
-        all_statements = known_statements.read().where(
-            period_no.isin([p + ahead for p in score_periods for ahead in (0, 1)])
-        )
-        found = _matches(new_scores, all_statements, days)
-        if not known_scores.is_new():
-            found = found.unionByName(_matches(earlier_scores, new_statements, days))
-        matches.upsert(found.distinct())
-        known_scores.upsert(new_scores.distinct())
-
-    return RunningJob(start(arrivals.writeStream.foreachBatch(take_batch), folder, pace), matches.read)
+    def __init__(self, spark: SparkSession, folder: str, days: int):
+        self.days = days
+        self.scores = KeyedTable(spark, files.join(folder, "scores"), schema_of(_SCORES), ["period", "score_id"])
+        statement_keys = ["period", "apply_no", "labels", "label_time"]
+        self.statements = KeyedTable(spark, files.join(folder, "statements"), schema_of(_STATEMENTS), statement_keys)
+        self.matches = KeyedTable(spark, files.join(folder, "table"), schema_of(_MATCHES), ["score_id", "labels"])
 
+    def period_of(self, time: str) -> Column:
+        return F.floor(F.unix_date(day_of(time)) / self.days).cast("int")
 
-def _matches(scores: DataFrame, statements: DataFrame, days: int) -> DataFrame:
-    """Scores with the outcomes stated in their window.
+    def take(self, batch: DataFrame, _batch_no: int) -> None:
+        is_score, period = F.col("labels").isNull(), F.col("period")
+        new_scores = batch.where(is_score).select(*_SCORES)
+        new_statements = batch.where(~is_score).select(*_STATEMENTS)
+        scored_in, stated_in = batch.agg(
+            F.collect_set(F.when(is_score, period)), F.collect_set(F.when(~is_score, period))
+        ).first()
 
-    A window is as long as a period, so it cannot lie strictly inside one. If it holds any statement
-    of a period, it therefore holds the period's first or last one, and only those two are joined.
-    """
-    ends = statements.groupBy("apply_no", "labels", "period").agg(
-        F.min("label_time").alias("first"), F.max("label_time").alias("last")
-    )
-    opens = F.col("scored_at")
-    closes = opens + F.make_dt_interval(F.lit(days))
-    paired = salted_join(scores.drop("period"), ends.drop("period"), "apply_no")
-    return paired.where(F.col("first").between(opens, closes) | F.col("last").between(opens, closes)).select(*_MATCHES)
+        self.statements.upsert(new_statements.distinct())
+        statements_in_reach = self.statements.read().where(period.isin(*scored_in, *(p + 1 for p in scored_in)))
+        found = self._match(new_scores, statements_in_reach)
+        if not self.scores.is_new():
+            scores_in_reach = self.scores.read().where(period.isin(*stated_in, *(p - 1 for p in stated_in)))
+            found = found.unionByName(self._match(scores_in_reach, new_statements))
+        self.matches.upsert(found.distinct())
+        self.scores.upsert(new_scores.distinct())
+
+    def _match(self, scores: DataFrame, statements: DataFrame) -> DataFrame:
+        """Scores with the outcomes stated in their window.
+
+        A window is as long as a period, so it cannot lie strictly inside one. If it holds any statement
+        of a period, it therefore holds the period's first or last one, and only those two are joined.
+        """
+        ends = statements.groupBy("apply_no", "labels", "period").agg(
+            F.min("label_time").alias("first"), F.max("label_time").alias("last")
+        )
+        window = (F.col("scored_at"), F.col("scored_at") + F.make_dt_interval(F.lit(self.days)))
+        paired = salted_join(scores.drop("period"), ends.drop("period"), "apply_no")
+        return paired.where(F.col("first").between(*window) | F.col("last").between(*window)).select(*_MATCHES)
