@@ -1,0 +1,4 @@
+import os
+
+# The tests' own small matrices are far slower when NumPy's threads compete with Spark for the cores.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
