@@ -5,7 +5,8 @@ compared: with two or more entries they must be all numbers or all strings, an a
 as the number 0. Nothing here raises on bad text.
 
 Nearly all uploads are *plain*, with whole-number times and no JSON nulls, and cost one typed parse.
-Only the others are parsed again to learn each value's JSON type.
+Only the others are parsed again to learn each value's JSON type. The expressions are large, so
+each is built once per process.
 """
 
 from __future__ import annotations
@@ -37,11 +38,12 @@ class ListLayout:
 
 
 @cache
-def app_names(text_column: str, layout: ListLayout = ListLayout()) -> Column:
+def app_names(text_column: str, layout: ListLayout = ListLayout(), ordered: bool = True) -> Column:
     """The names in an upload, in time order with ties as written; empty if unusable, null for null text.
 
     Entries without the name field are skipped, a JSON null stays a null element, and any other
-    value that is not a string becomes its JSON text.
+    value that is not a string becomes its JSON text. Work that only counts names can save the sort
+    with ``ordered=False``, and gets the same names as written.
     """
     text, nothing = F.col(text_column), F.array().cast("array<string>")
 
@@ -50,6 +52,8 @@ def app_names(text_column: str, layout: ListLayout = ListLayout()) -> Column:
             tie_break = -place if layout.descending else place
             return F.struct(key(entry).alias("key"), tie_break.alias("place"), value(entry).alias("value"))
 
+        if not ordered:
+            return F.transform(entries, value)
         return F.sort_array(F.transform(entries, keyed), asc=not layout.descending)["value"]
 
     def from_plain(entries: Column) -> Column:

@@ -24,6 +24,11 @@ def parse_uploads(
     return uploads.withColumn(output or text, app_names(text, layout))
 
 
+def parse_for_counting(uploads: DataFrame, layout: ListLayout = ListLayout()) -> DataFrame:
+    """Put each upload's names in place of its text, without the cost of ordering them."""
+    return uploads.withColumn(NAMES, app_names(NAMES, layout, ordered=False))
+
+
 def encode_lists(lists: DataFrame, vocabulary: Vocabulary, names: str = NAMES, output: str = TOKENS) -> DataFrame:
     """Add each list's tokens. Null and unknown names, and apps named like a special token, become the unknown token.
 

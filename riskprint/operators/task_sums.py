@@ -16,7 +16,7 @@ from riskprint.session import core_count, materialize, ship_package
 
 # The tasks' vectors are fetched directly only if together they hold no more values than this.
 MAX_FETCHED_VALUES = 1 << 24
-VALUES_PER_PIECE = 1 << 16
+MIN_PIECE_VALUES, MAX_PIECE_VALUES = 1 << 10, 1 << 16
 
 _PIECES = "piece int, task int, values binary"
 
@@ -36,11 +36,12 @@ def sum_over_tasks(
     makes the result repeatable.
     """
     ship_package(rows.sparkSession)
+    piece_size = min(max(math.ceil(size / tasks), MIN_PIECE_VALUES), MAX_PIECE_VALUES)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = summarise(batches).astype(dtype, copy=False).reshape(size)
-        for piece, start in enumerate(range(0, size, VALUES_PER_PIECE)):
-            yield _piece(piece, TaskContext.get().partitionId(), vector[start : start + VALUES_PER_PIECE])
+        for piece, start in enumerate(range(0, size, piece_size)):
+            yield _piece(piece, TaskContext.get().partitionId(), vector[start : start + piece_size])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, added in _added(batches, dtype):
@@ -48,7 +49,7 @@ def sum_over_tasks(
 
     pieces = rows.mapInArrow(emit, _PIECES)
     if size * tasks > max_fetched_values:
-        adders = min(tasks, math.ceil(size / VALUES_PER_PIECE))
+        adders = min(tasks, math.ceil(size / piece_size))
         pieces = pieces.repartitionById(adders, "piece").sortWithinPartitions("piece", "task").mapInArrow(add, _PIECES)
     fetched = pieces.toArrow().sort_by([("piece", "ascending"), ("task", "ascending")])
     return np.concatenate([added for _, added in _added(fetched.to_batches(), dtype)] or [np.zeros(size, dtype)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskprint.operators import app_counts as counting
 from riskprint.operators import sketches
-from riskprint.operators.encoding import NAMES, parse_uploads
+from riskprint.operators.encoding import NAMES, parse_for_counting
 from riskprint.plans.preprocessing import VOCABULARY_FILE, migrate_lists
 from riskprint.session import materialize, new_folder
 from riskprint.sources import files
@@ -17,7 +17,7 @@ from riskprint.vocabulary import Vocabulary
 
 
 def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_uploads(read_uploads(spark, data_dir))
+    return parse_for_counting(read_uploads(spark, data_dir))
 
 
 def app_counts(spark: SparkSession, data_dir: str) -> DataFrame:

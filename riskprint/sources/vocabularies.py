@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from types import ModuleType
+
 from pyspark.sql import SparkSession
 
 from riskprint.sources import files
 from riskprint.sources.tables import COLUMNS, schema_of, table_path
 from riskprint.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary
 
-YAML_SUFFIXES = (".yaml", ".yml")
-
 
-def _yaml():
+def _yaml() -> ModuleType:
     try:
         import yaml
     except ImportError as error:
@@ -32,8 +32,8 @@ def save_vocabulary(spark: SparkSession, vocabulary: Vocabulary, path: str) -> N
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    """Load a ``.yaml`` or ``.yml`` file, or else a Parquet table with the columns ``app`` and ``token``."""
-    if path.endswith(YAML_SUFFIXES):
+    """Load a YAML file, or a Parquet file or folder with the columns ``app`` and ``token``."""
+    if not (path.endswith(".parquet") or files.is_folder(spark, path)):
         yaml = _yaml()
         loader = getattr(yaml, "CSafeLoader", yaml.SafeLoader)
         return Vocabulary.from_mapping(yaml.load(files.read_bytes(spark, path), Loader=loader))

@@ -6,6 +6,7 @@ No job sets a watermark, because rows count on their own day however late they c
 from __future__ import annotations
 
 import posixpath
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -87,7 +90,7 @@ def keep_current(aggregates: DataFrame, keys: Sequence[str], folder: str, pace:
     spark = aggregates.sparkSession
     table = KeyedTable(spark, files.join(folder, "table"), aggregates.schema.toNullable().toDDL(), keys)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _batch_no: table.upsert(changed))
-    with _unless_set(spark, STATE_ON_DISK):
+    with _starting, _unless_set(spark, STATE_ON_DISK):
         return RunningJob(start(writer, folder, pace), table.read)
 
 

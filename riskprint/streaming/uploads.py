@@ -11,7 +11,7 @@ from riskprint.functions.basic import day_of
 from riskprint.functions.sequences import list_length, unknown_count
 from riskprint.model.weights import Model
 from riskprint.operators.app_counts import MIN_COUNT, vocabulary_candidates
-from riskprint.operators.encoding import encode_uploads, parse_uploads
+from riskprint.operators.encoding import encode_uploads, parse_for_counting
 from riskprint.operators.ranking import SCORE
 from riskprint.plans.scoring import scored_uploads
 from riskprint.session import core_count
@@ -51,7 +51,7 @@ def count_candidates(
     min_count: int = MIN_COUNT,
 ) -> RunningJob:
     """Keep running counts of the apps that the vocabulary lacks."""
-    lists = parse_uploads(arriving_uploads(spark, sources, pace))
+    lists = parse_for_counting(arriving_uploads(spark, sources, pace))
     return keep_current(vocabulary_candidates(lists, vocabulary, "uploaded_at", min_count), ["app"], folder, pace)
 
 

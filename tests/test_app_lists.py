@@ -98,6 +98,13 @@ def test_random_uploads_match_a_plain_reading(spark, layout):
     assert parsed(spark, texts, "text", app_names("text", layout)) == expected
 
 
+def test_skipping_the_sort_gives_the_same_names(spark):
+    draw = random.Random(2)
+    texts = [None, *(random_upload(draw) for _ in range(2_000))]
+    both = parsed(spark, texts, *(F.sort_array(app_names("text", ordered=ordered)) for ordered in (True, False)))
+    assert all(in_order == as_written for in_order, as_written in both)
+
+
 def test_profile_counts_entries_of_valid_uploads_only(spark):
     texts = [upload((A, 1), (None, 2), ("null", None)), upload((A, "null")), upload((A, 1), (None, '"2"'))]
     profiles = [tuple(profile) for (profile,) in parsed(spark, texts, upload_profile("text"))]
