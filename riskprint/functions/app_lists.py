@@ -24,6 +24,7 @@ from riskprint.functions.basic import bind
 
 MISSING, BLANK, MALFORMED, UNSORTABLE, EMPTY, VALID = "missing", "blank", "malformed", "unsortable", "empty", "valid"
 
+# The fields of the envelope in which an upload is parsed, and an arbitrary number that marks its end.
 _BODY, _ERROR, _END_MARK = "riskprint_upload", "riskprint_error", -8_613_577_402_911_046_303
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 

@@ -1 +1 @@
-"""The sequence encoder as NumPy kernels, which Spark tasks apply to one batch of lists at a time."""
+"""The numerical parts: the encoder as NumPy kernels that Spark tasks apply to one batch, and the optimisers."""

@@ -30,6 +30,14 @@ class Ragged:
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
 
+def without_copies(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct lists, and the place of each row's list among them."""
+    flat, seen = Ragged(lists), {}
+    contents = (flat.values[start : start + length].tobytes() for start, length in zip(flat.starts, flat.lengths))
+    places = np.array([seen.setdefault(content, len(seen)) for content in contents], np.intp)
+    return lists.take(np.unique(places, return_index=True)[1]), places
+
+
 def blocks_by_width(widths: np.ndarray, max_rows: int) -> Iterator[tuple[np.ndarray, int]]:
     """Row numbers in blocks of equal width, each with that width."""
     for width in np.unique(widths).tolist():

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import ColumnOrName
 from riskprint.functions.sequences import framed, kept_tokens
-from riskprint.model.batches import Ragged, as_matrix, as_vectors, blocks_by_width
+from riskprint.model.batches import Ragged, as_matrix, as_vectors, blocks_by_width, without_copies
 from riskprint.model.network import Network, softmax_losses
 from riskprint.model.weights import Model, ModelError
 from riskprint.session import ship_package
-from riskprint.sources.tables import spread
+from riskprint.sources.tables import FULL_SPLIT_BYTES, spread
 from riskprint.tokens import NO_TARGET
 from riskprint.vocabulary import Vocabulary
 
@@ -24,14 +24,12 @@ BATCH_SIZE = 256
 # How many rows' logits over the whole vocabulary are held at a time.
 LOGIT_ROWS = 16
 
-# The model costs so much per byte that an input up to this size per core is worth dealing out evenly.
-SPREAD_BYTES_PER_CORE = 128 << 20
-
 _OPENING = slice(0, 1)
 
 
 def spread_for_model(rows: DataFrame) -> DataFrame:
-    return spread(rows, SPREAD_BYTES_PER_CORE)
+    """The model costs so much per byte that any input short of a full task per core is worth dealing out."""
+    return spread(rows, FULL_SPLIT_BYTES)
 
 
 def check_vocabulary(model: Model, vocabulary: Vocabulary) -> None:
@@ -95,11 +93,12 @@ def _checked_inputs(network: Network, input_ids: pa.Array) -> Ragged:
 
 
 def _opening_vectors(network: Network, batch_size: int, input_ids: pa.Array) -> np.ndarray:
-    inputs = _checked_inputs(network, input_ids)
-    vectors = np.empty((len(input_ids), 1, network.architecture.hidden_size))
+    distinct, places = without_copies(input_ids)
+    inputs = _checked_inputs(network, distinct)
+    vectors = np.empty((len(distinct), 1, network.architecture.hidden_size))
     for rows, width in blocks_by_width(inputs.lengths, batch_size):
         vectors[rows], _ = network.encode(inputs.block(rows, width), _OPENING)
-    return vectors
+    return vectors[places]
 
 
 def _embeddings(network: Network, batch_size: int, input_ids: pa.Array) -> pa.Array:

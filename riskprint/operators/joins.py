@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.session import materialize, shuffle_width
@@ -18,6 +19,9 @@ MAX_BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 20_000
 SAMPLED_SHARE = 0.01
 
+# A key that the sample shows this often on both sides is split too, since its rows multiply.
+MIN_SAMPLED_REPEATS = 5
+
 # Beyond this many heavy keys, the next one holds too small a share of the rows to unbalance a join.
 MAX_SALTED_KEYS = 10_000
 
@@ -74,29 +78,35 @@ def salted_join(
         dealt = join_groups(rows, heavy, [key]).withColumn(own, F.when(own_parts > 1, own_salt).otherwise(0))
         return dealt.select(*rows.columns, own, F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other))
 
-    joined = salted(left, "_left", "_right").join(salted(right, "_right", "_left"), [key, "_left", "_right"], how)
-    return joined.drop("_left", "_right")
+    sides, keys = [salted(left, "_left", "_right"), salted(right, "_right", "_left")], [key, "_left", "_right"]
+    if any(min(row["_left_parts"], row["_right_parts"]) > 1 for row in parts.to_pylist()):
+        # Such parts multiply, so Spark must not merge their tasks just because they read few bytes.
+        sides = [side.repartition(shuffle_width(left.sparkSession), *keys) for side in sides]
+    return sides[0].join(sides[1], keys, how).drop("_left", "_right")
 
 
 def _parts_of_heavy_keys(left: DataFrame, right: DataFrame, key: str, rows_per_salt: int) -> pa.Table:
+    """The heavy keys, with the number of parts into which each side's rows are dealt."""
     keys = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
-    seen_per_part = rows_per_salt * SAMPLED_SHARE
-    heaviest = F.greatest("_left", "_right")
-    seen = (
+    larger, smaller = F.greatest("_left", "_right"), F.least("_left", "_right")
+    heavy = (
         keys.sample(SAMPLED_SHARE, seed=0)
         .groupBy(key)
         .agg(F.count_if("_is_left").alias("_left"), F.count_if(~F.col("_is_left")).alias("_right"))
-        .where((heaviest > seen_per_part) | (F.least("_left", "_right") > math.sqrt(seen_per_part)))
-        .orderBy(heaviest.desc())
+        .where((larger > rows_per_salt * SAMPLED_SHARE) | (smaller >= MIN_SAMPLED_REPEATS))
+        .orderBy(larger.desc())
         .limit(MAX_SALTED_KEYS)
+        .toArrow()
     )
     most_parts = 4 * shuffle_width(left.sparkSession)
 
-    def parts(own: str, other: str) -> Column:
-        # A key that repeats on both sides yields far more rows than it has, so those are what is divided.
-        for_input = F.col(own) / seen_per_part
-        for_output = F.least(F.col(own) / SAMPLED_SHARE / math.sqrt(rows_per_salt), F.lit(math.sqrt(most_parts)))
-        wanted = F.greatest(for_input, F.when(F.col(other) > 1, for_output), F.lit(1))
-        return F.least(F.ceil(wanted), F.lit(most_parts)).alias(f"{own}_parts")
+    def parts(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        rows = own / SAMPLED_SHARE
+        # A key that repeats on both sides yields far more rows than it has, so then its output is divided too.
+        for_output = np.minimum(rows / math.sqrt(rows_per_salt), math.sqrt(most_parts)) * (other >= MIN_SAMPLED_REPEATS)
+        return np.ceil(np.maximum(rows / rows_per_salt, for_output)).clip(1, most_parts).astype(np.int64)
 
-    return seen.select(key, parts("_left", "_right"), parts("_right", "_left")).toArrow()
+    on_left, on_right = heavy["_left"].to_numpy(), heavy["_right"].to_numpy()
+    return pa.table(
+        {key: heavy[key], "_left_parts": parts(on_left, on_right), "_right_parts": parts(on_right, on_left)}
+    )

@@ -9,8 +9,9 @@ ones takes hundreds.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Generator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import ColumnOrName, array_literal, array_sum, as_column
 from riskprint.model.batches import Ragged, as_matrix
+from riskprint.model.lbfgs import Minimiser
 from riskprint.operators.task_sums import RepeatedScan
 from riskprint.sources import files
 
@@ -95,6 +97,8 @@ FeatureKind = type[Presence] | type[Dense]
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
+    """A fitted model; ``coefficients`` are indexed like its ``kind`` of features."""
+
     kind: FeatureKind
     intercept: float
     coefficients: np.ndarray
@@ -132,90 +136,73 @@ def fit_logistic(
 ) -> list[LogisticModel | None]:
     """One model per weighting, or ``None`` where either class has no weight. A null weight counts as 0."""
     weights = F.array(*(F.coalesce(as_column(weighting).cast("double"), F.lit(0.0)) for weighting in weightings))
-    examples = RepeatedScan(
-        rows.select(features, F.col(label).cast("double"), weights).toDF("features", "label", "weights")
-    )
-    model_count = len(weightings)
-
-    def one_pass(figures: Callable[..., np.ndarray], width: int, points: dict[int, np.ndarray | None]) -> np.ndarray:
-        def of_batch(batch: pa.RecordBatch, open_fits: dict[int, np.ndarray | None]) -> np.ndarray:
-            design, labels = kind(batch["features"], size), batch["label"].to_numpy()
-            row_weights = as_matrix(batch["weights"], model_count)
-            return np.array(
-                [figures(design, labels, row_weights[:, number], point) for number, point in open_fits.items()]
-            )
-
-        return examples.sum(of_batch, points, (len(points), width))
-
-    moments = one_pass(_moments, 2 + size + kind.moment_count(size), dict.fromkeys(range(model_count)))
-    searches = {number: _search(kind, size, sums, penalty) for number, sums in enumerate(moments) if sums[:2].all()}
-    points = {number: next(search) for number, search in searches.items()}
-    models: list[LogisticModel | None] = [None] * model_count
+    columns = rows.select(features, F.col(label).cast("double"), weights)
+    examples = RepeatedScan(columns.toDF("features", "label", "weights"))
+    sums = _BatchSums(kind, size, len(weightings))
+
+    moments = examples.sum(sums.moments, None, (len(weightings), 2 + size + kind.moment_count(size)))
+    fits = {number: _Fit(kind, size, own, penalty) for number, own in enumerate(moments) if own[:2].all()}
     for _ in range(MAX_PASSES):
+        points = {number: fit.search.point for number, fit in fits.items() if not fit.search.done}
         if not points:
-            return models
-        for number, sums in zip(list(points), one_pass(_loss_and_gradient, 2 + size, points)):
-            try:
-                points[number] = searches[number].send(sums)
-            except StopIteration:
-                found = points.pop(number)
-                models[number] = LogisticModel(kind, float(found[0]), found[1:])
+            return [fits[number].model() if number in fits else None for number in range(len(weightings))]
+        for number, own in zip(points, examples.sum(sums.losses_and_gradients, points, (len(points), 2 + size))):
+            fits[number].advance(summed_loss=own[0], summed_gradient=own[1:])
     raise ArithmeticError(f"the fit did not reach its minimum in {MAX_PASSES} passes")
 
 
-def _moments(design: Presence | Dense, labels: np.ndarray, weights: np.ndarray, _point: None) -> np.ndarray:
-    class_weights = [weights @ (1 - labels), weights @ labels]
-    return np.concatenate([class_weights, design.weighted_sum(weights), design.second_moments(weights)])
-
-
-def _loss_and_gradient(
-    design: Presence | Dense, labels: np.ndarray, weights: np.ndarray, point: np.ndarray
-) -> np.ndarray:
-    log_odds = point[0] + design.times(point[1:])
-    normaliser = np.logaddexp(0, log_odds)
-    errors = weights * (np.exp(log_odds - normaliser) - labels)
-    return np.concatenate([[weights @ (normaliser - labels * log_odds), errors.sum()], design.weighted_sum(errors)])
-
-
-def _search(
-    kind: FeatureKind, size: int, moments: np.ndarray, penalty: float
-) -> Generator[np.ndarray, np.ndarray, None]:
-    """L-BFGS: yields points, intercept first, is sent their summed loss and gradient, and ends on the minimum."""
-    total = moments[:2].sum()
-    rate, means = moments[1] / total, moments[2 : 2 + size] / total
-    solve = kind.solver(moments[2 + size :] / total, means, rate * (1 - rate), 2 * penalty)
-    memory: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def objective(point: np.ndarray, sums: np.ndarray) -> tuple[float, np.ndarray]:
-        penalised = np.concatenate([[0.0], point[1:]])
-        return sums[0] / total + penalty * penalised @ penalised, sums[1:] / total + 2 * penalty * penalised
-
-    def by_covariance(gradient: np.ndarray) -> np.ndarray:
-        slopes = solve(gradient[1:] - gradient[0] * means)
-        return np.concatenate([[gradient[0] / (rate * (1 - rate)) - means @ slopes], slopes])
-
-    def newton_step(gradient: np.ndarray) -> np.ndarray:
-        shares = []
-        for move, change in reversed(memory):
-            shares.append(move @ gradient / (move @ change))
-            gradient = gradient - shares[-1] * change
-        step = by_covariance(gradient)
-        if memory:
-            move, change = memory[-1]
-            step *= move @ change / (change @ by_covariance(change))
-        for (move, change), share in zip(memory, reversed(shares)):
-            step += (share - change @ step / (move @ change)) * move
-        return -step
-
-    point = np.concatenate([[np.log(moments[1] / moments[0])], np.zeros(size)])
-    loss, gradient = objective(point, (yield point))
-    while np.abs(gradient).max() > kind.GRADIENT_TOLERANCE:
-        move = newton_step(gradient)
-        while True:
-            new_loss, new_gradient = objective(point + move, (yield point + move))
-            # The slack admits steps near the minimum, whose gain is lost in the last bits of the sum.
-            if new_loss <= loss + 1e-4 * gradient @ move + 1e-13:
-                break
-            move *= np.clip(gradient @ move / ((gradient - new_gradient) @ move), 0.01, 0.5)
-        memory = [*memory[-29:], (move, new_gradient - gradient)]
-        point, loss, gradient = point + move, new_loss, new_gradient
+class _BatchSums(NamedTuple):
+    """What a task adds up for one batch of examples, with one row of sums per weighting."""
+
+    kind: FeatureKind
+    size: int
+    weightings: int
+
+    def moments(self, batch: pa.RecordBatch, _unused: None) -> np.ndarray:
+        """The weight of either class, then the features' weighted first and second moments."""
+        design, labels, weights = self._unpack(batch)
+        return np.array(
+            [[w @ (1 - labels), w @ labels, *design.weighted_sum(w), *design.second_moments(w)] for w in weights]
+        )
+
+    def losses_and_gradients(self, batch: pa.RecordBatch, points: dict[int, np.ndarray]) -> np.ndarray:
+        """The weighted log loss at each open fit's point, then its gradient; the intercept comes first in both."""
+        design, labels, weights = self._unpack(batch)
+        sums = []
+        for number, point in points.items():
+            log_odds = point[0] + design.times(point[1:])
+            normaliser = np.logaddexp(0, log_odds)
+            errors = weights[number] * (np.exp(log_odds - normaliser) - labels)
+            loss = weights[number] @ (normaliser - labels * log_odds)
+            sums.append(np.concatenate([[loss, errors.sum()], design.weighted_sum(errors)]))
+        return np.array(sums)
+
+    def _unpack(self, batch: pa.RecordBatch) -> tuple[Presence | Dense, np.ndarray, np.ndarray]:
+        weights = as_matrix(batch["weights"], self.weightings).T
+        return self.kind(batch["features"], self.size), batch["label"].to_numpy(), weights
+
+
+class _Fit:
+    """One model on its way to the minimum, starting from the overall default rate."""
+
+    def __init__(self, kind: FeatureKind, size: int, moments: np.ndarray, penalty: float):
+        good, defaults = moments[:2]
+        self._kind, self._penalty, self._weight = kind, penalty, good + defaults
+        self._variance = good * defaults / self._weight**2
+        self._means, second_moments = np.split(moments[2:] / self._weight, [size])
+        self._solve = kind.solver(second_moments, self._means, self._variance, 2 * penalty)
+        start = np.concatenate([[np.log(defaults / good)], np.zeros(size)])
+        self.search = Minimiser(start, self._precondition, kind.GRADIENT_TOLERANCE)
+
+    def advance(self, summed_loss: float, summed_gradient: np.ndarray) -> None:
+        penalised = np.concatenate([[0.0], self.search.point[1:]])
+        loss = summed_loss / self._weight + self._penalty * penalised @ penalised
+        self.search.tell(loss, summed_gradient / self._weight + 2 * self._penalty * penalised)
+
+    def model(self) -> LogisticModel:
+        return LogisticModel(self._kind, float(self.search.point[0]), self.search.point[1:])
+
+    def _precondition(self, gradient: np.ndarray) -> np.ndarray:
+        """The Newton step for the curvature at the start, where centring the features frees the intercept."""
+        slopes = self._solve(gradient[1:] - gradient[0] * self._means)
+        return np.concatenate([[gradient[0] / self._variance - self._means @ slopes], slopes])

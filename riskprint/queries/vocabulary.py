@@ -56,9 +56,8 @@ def reencode_for_new_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists carried over to a vocabulary of the current uploads, with the known apps that each loses."""
     new = counting.fit_vocabulary(counting.name_counts(_lists(spark, data_dir)))
     old, folder = saved_vocabulary(spark, data_dir), new_folder(spark, "reencoded")
-    return migrate_lists(
-        spark, table_path(data_dir, "encoded_lists"), old, new, folder
-    ).select("apply_no", TOKENS, "lost")
+    carried = migrate_lists(spark, table_path(data_dir, "encoded_lists"), old, new, folder)
+    return carried.select("apply_no", TOKENS, "lost")
 
 
 def approx_frequent_apps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ class KeyedTable:
         if len(parts) > self._max_parts:
             self._fold(parts)
 
+    def superseded(self) -> list[str]:
+        """The folders and markers that folding has made needless, for a retention job to remove."""
+        commits = files.join(self.path, "_commits")
+        needless = set(files.list_names(self.spark, commits)) - {part.name for part in self._live_parts()}
+        return [files.join(folder, name) for name in sorted(needless) for folder in (commits, self.path)]
+
     def _live_parts(self) -> list[_Part]:
         """The committed parts that no folded part stands in for, oldest first."""
         names = files.list_names(self.spark, files.join(self.path, "_commits"))

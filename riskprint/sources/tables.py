@@ -9,6 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,8 +70,8 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
-# Spark cuts files into no smaller pieces than this, so less input per core leaves cores idle.
-SMALLEST_SPLIT_BYTES = 4 << 20
+# The smallest and the largest piece into which Spark cuts files by default.
+SMALLEST_SPLIT_BYTES, FULL_SPLIT_BYTES = 4 << 20, 128 << 20
 
 TIME_TYPES = ("timestamp_ntz", "timestamp", "date")
 KEY_TYPES = ("int", "bigint", "string")
@@ -140,12 +141,20 @@ def report_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sche
 
 
 def leaves_cores_idle(spark: SparkSession, paths: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> bool:
-    """Whether the files under ``paths`` are too few and too small to give every core a task."""
+    """Whether the Parquet files under ``paths`` are too few, and too small or too coarse, to keep the cores busy."""
     cores = core_count(spark)
     if len(paths) >= cores:
         return False
     found = [files.footprint(spark, path) for path in paths]
-    return sum(part.files for part in found) < cores and sum(part.size for part in found) < cores * bytes_per_core
+    size_per_core = sum(part.size for part in found) / cores
+    if sum(part.files for part in found) >= cores or size_per_core >= FULL_SPLIT_BYTES:
+        return False
+    if size_per_core < bytes_per_core:
+        return True
+    # A file is only as divisible as its row groups. Counting each task's rows reads no column.
+    scan = spark.read.schema("unread int").parquet(*paths)
+    task_rows = [row["count"] for row in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(task_rows, default=0) > 2 * sum(task_rows) / cores
 
 
 def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataFrame:

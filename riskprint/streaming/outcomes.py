@@ -66,9 +66,8 @@ class _Matcher:
         is_score, period = F.col("labels").isNull(), F.col("period")
         new_scores = batch.where(is_score).select(*_SCORES)
         new_statements = batch.where(~is_score).select(*_STATEMENTS)
-        scored_in, stated_in = batch.agg(
-            F.collect_set(F.when(is_score, period)), F.collect_set(F.when(~is_score, period))
-        ).first()
+        periods = [F.collect_set(F.when(side, period)) for side in (is_score, ~is_score)]
+        scored_in, stated_in = batch.agg(*periods).first()
 
         self.statements.upsert(new_statements.distinct())
         statements_in_reach = self.statements.read().where(period.isin(*scored_in, *(p + 1 for p in scored_in)))

@@ -122,9 +122,7 @@ def test_scores_do_not_depend_on_batching_to_the_last_bit(spark, medium_dir):
 
 def test_a_model_from_elsewhere_sees_padded_inputs_and_masks(spark, messy_dir, lists):
     def make_predict():
-        return lambda input_ids, attention_mask: np.column_stack(
-            [input_ids.sum(1), attention_mask.sum(1)]
-        ).astype(float)
+        return lambda input_ids, mask: np.column_stack([input_ids.sum(1), mask.sum(1)]).astype(float)
 
     examples = padded_examples(read_table(spark, messy_dir, "encoded_lists"), max_len=12)
     found = records(examples.select("apply_no", external_outputs(make_predict, 12, batch_size=50).alias("outputs")))

@@ -102,6 +102,14 @@ def test_keyed_table_keeps_the_newest_row_through_folds_and_reopening(spark, tmp
     assert len(list(tmp_path.glob("0*"))) <= 4
 
 
+def test_parts_of_earlier_runs_are_listed_as_superseded_but_left_in_place(spark, tmp_path):
+    for batch in range(5):
+        table = KeyedTable(spark, str(tmp_path), "id bigint, batch int", ["id"], max_parts=2)
+        table.upsert(spark.range(batch, batch + 2, numPartitions=1).withColumn("batch", F.lit(batch)))
+    assert len(table.superseded()) == 2 * 6 and all(files.exists(spark, path) for path in table.superseded())
+    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+
+
 def test_a_failed_upsert_leaves_the_table_readable(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
     assert table.read().count() == 0
