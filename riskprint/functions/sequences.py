@@ -72,6 +72,11 @@ def kept_tokens(tokens: ColumnOrName, max_len: int = MAX_LEN) -> Column:
     return F.slice(F.coalesce(tokens, F.array().cast("array<int>")), 1, max_len - 2)
 
 
+def present_apps(tokens: ColumnOrName, max_len: int = MAX_LEN) -> Column:
+    """The distinct known tokens that a model input would hold, in rising order so that equal sets score alike."""
+    return F.sort_array(F.array_distinct(known_tokens(kept_tokens(tokens, max_len))))
+
+
 def framed(tokens: ColumnOrName, opening: int = CLS, closing: int = SEP) -> Column:
     return F.concat(F.array(F.lit(opening)), tokens, F.array(F.lit(closing))).cast("array<bigint>")
 

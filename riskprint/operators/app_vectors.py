@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskprint.functions.sequences import present_apps
 from riskprint.model.batches import Ragged, as_vectors, blocks_by_width
-from riskprint.operators.presence_models import APPS, present_apps
 from riskprint.operators.task_sums import RepeatedScan
+from riskprint.tokens import TOKENS
 
 # Every task holds all the vectors, so they may have no more values than this.
 MAX_VECTOR_VALUES = 1 << 26
@@ -27,9 +28,9 @@ def learn_app_vectors(lists: DataFrame, size: int = 128, passes: int = 3, seed:
     a pass averages each list's vectors and adds the average back to the list's apps, which is linear
     in the list's length.
     """
-    rows = lists.select(present_apps().alias(APPS))
+    rows = lists.select(present_apps(TOKENS).alias("apps"))
     most_apps = MAX_VECTOR_VALUES // size
-    counted = rows.select(F.explode(APPS).alias("token")).groupBy("token").agg(F.count("*").alias("lists"))
+    counted = rows.select(F.explode("apps").alias("token")).groupBy("token").agg(F.count("*").alias("lists"))
     apps = counted.limit(most_apps + 1).toArrow().sort_by("token")
     if apps.num_rows > most_apps:
         raise ValueError(f"vectors of {size} values can be learned for at most {most_apps:,} apps")
@@ -52,7 +53,7 @@ def learn_app_vectors(lists: DataFrame, size: int = 128, passes: int = 3, seed:
 
 def _spread_through_lists(batch: pa.RecordBatch, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """For every app, the sum over the lists that hold it of each list's mean vector."""
-    (tokens, vectors), listed = known, Ragged(batch[APPS])
+    (tokens, vectors), listed = known, Ragged(batch["apps"])
     apps = tokens.searchsorted(listed.values)
     means = _group_sums(vectors, apps, listed.lengths) / np.maximum(listed.lengths, 1, dtype=np.float32)[:, None]
     return _group_sums(means, listed.row_numbers()[apps.argsort()], np.bincount(apps, minlength=len(tokens)))

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskprint.functions.basic import total
 from riskprint.operators.ranking import judged_rows, score_curve, twice_won_pairs
 from riskprint.session import ship_package
 
@@ -35,7 +36,7 @@ def auc_interval(
         score_curve(judged_rows(scored), by)
         .where((F.col("total_pos") > 0) & (F.col("total_neg") > 0))
         .groupBy(*by, (parts_passed("pos") + parts_passed("neg")).alias("stretch"))
-        .agg(F.sum(twice_won_pairs()).alias("twice_won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        .agg(total(twice_won_pairs()).alias("twice_won"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     )
     figures = F.struct("stretch", "pos", "neg", (F.col("twice_won").cast("double") / 2).alias("won"))
     groups = stretches.groupBy(*by).agg(

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import array_literal
 from riskprint.functions.scores import log_loss
-from riskprint.functions.sequences import kept_tokens, known_tokens
+from riskprint.functions.sequences import present_apps
 from riskprint.operators.labels import OUTCOME
 from riskprint.operators.logistic import LogisticModel, Presence, fit_logistic
 from riskprint.operators.ranking import LABEL, SCORE, ranking_metrics
 from riskprint.session import materialize
-from riskprint.tokens import MAX_LEN, TOKENS
+from riskprint.tokens import TOKENS
 from riskprint.vocabulary import MAX_VOCABULARY_SIZE
 
+# The column that holds the distinct known tokens of a list.
 APPS = "apps"
 
 
@@ -29,11 +30,6 @@ class Trial(NamedTuple):
     tests_on: Column
 
 
-def present_apps(max_len: int = MAX_LEN) -> Column:
-    """The distinct known tokens that a model input would hold, in rising order so that equal sets score alike."""
-    return F.sort_array(F.array_distinct(known_tokens(kept_tokens(TOKENS, max_len))))
-
-
 def token_range(rows: DataFrame) -> int:
     """One more than the highest token in the column ``apps``."""
     highest = rows.agg(F.max(F.array_max(APPS))).first()[0] or 0
@@ -67,7 +63,7 @@ def run_trials(labelled: DataFrame, trials: Sequence[Trial], label: str = OUTCOM
     """
     weights = F.array(*(F.when(trial.trains_on, trial.weight.cast("double")) for trial in trials)).alias("weights")
     tested = F.array(*(trial.tests_on for trial in trials)).alias("tested")
-    rows = materialize(labelled.select(present_apps().alias(APPS), F.col(label).alias(LABEL), weights, tested))
+    rows = materialize(labelled.select(present_apps(TOKENS).alias(APPS), F.col(label).alias(LABEL), weights, tested))
     training = rows.where(F.array_max("weights") > 0)
     models = fit_presence_models(training, [F.col("weights")[number] for number in range(len(trials))], LABEL)
 

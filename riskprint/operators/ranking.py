@@ -42,8 +42,9 @@ def twice_won_pairs() -> Column:
     """Twice the pairs in which a curve row's positives outrank a negative, ties counting half.
 
     It is a decimal because the number of pairs outgrows both a long and a double's whole numbers.
+    That arithmetic is slow, so rows without positives skip it and give null.
     """
-    return F.expr("cast(pos AS decimal(18)) * cast(2 * cum_neg - neg AS decimal(18))")
+    return F.expr("if(pos > 0, cast(pos AS decimal(18)) * cast(2 * cum_neg - neg AS decimal(18)), NULL)")
 
 
 def auc_of_curve() -> Column:

@@ -1,5 +1,6 @@
 import shutil
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -29,6 +30,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_without_a_shared_folder_gets_a_temporary_one():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", setCheckpointDir=chosen.append)
+    context.getCheckpointDir = lambda: chosen[-1] if chosen else None
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) and Path(*chosen).is_dir()
+
+
 def test_an_output_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
