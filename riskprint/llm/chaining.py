@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count
+from itertools import count
 from typing import NamedTuple
 
 # Neighbouring matches may overlap by this many words, as they do around a doubled word.
@@ -114,7 +114,7 @@ def edit_distance(words: Sequence, source: Sequence) -> int:
     return next(edits for edits, front in _wavefronts(words, source) if front.get(corner) == len(words))
 
 
-def _extension(words: Sequence, source: Sequence) -> tuple[int, int, int]:
+def _extension(words: Sequence, source: Sequence, exact: bool) -> tuple[int, int, int]:
     """The words, source words and edits of the best alignment of the two beginnings."""
     best_score, best = 0.0, (0, 0, 0)
     for edits, front in _wavefronts(words, source):
@@ -122,7 +122,7 @@ def _extension(words: Sequence, source: Sequence) -> tuple[int, int, int]:
         score = aligned - EDIT_PENALTY * edits
         if score > best_score:
             best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
-        elif score < best_score - MAX_DROP:
+        if exact or score < best_score - MAX_DROP:
             break
     return best
 
@@ -130,27 +130,31 @@ def _extension(words: Sequence, source: Sequence) -> tuple[int, int, int]:
 def align(
     words: Sequence, source: Sequence, chain: Sequence[Match], min_words: int, min_identity: float
 ) -> Iterator[Alignment]:
-    """Fill a chain's gaps and extend its ends. While the whole is too unlike, it is split at its worst stretch."""
-    end, source_end = chain[0].start, chain[0].source_start
-    steps = [_extension(words[:end][::-1], source[:source_end][::-1])]
-    origin = (end - steps[0][0], source_end - steps[0][1], 0)
-    for start, source_start, size in chain:
-        overlap = max(end - start, source_end - source_start, 0)
-        gap, source_gap = words[end : start + overlap], source[source_end : source_start + overlap]
-        steps += [(len(gap), len(source_gap), edit_distance(gap, source_gap)), (size - overlap, size - overlap, 0)]
-        end, source_end = start + size, source_start + size
-    steps.append(_extension(words[end:], source[source_end:]))
-
-    places, source_places, edits = (list(accumulate(sizes, initial=at)) for sizes, at in zip(zip(*steps), origin))
-    parts = [(0, len(steps))]
+    """Fill a chain's gaps and extend its ends. A chain that is then too unlike its source is split at its worst gap."""
+
+    def gap_edits(earlier: Match, later: Match) -> int:
+        end, source_end = earlier.start + earlier.size, earlier.source_start + earlier.size
+        overlap = max(end - later.start, source_end - later.source_start, 0)
+        return edit_distance(words[end : later.start + overlap], source[source_end : later.source_start + overlap])
+
+    def grown(first: int, last: int, exact: bool) -> Alignment:
+        (start, source_start, _), tail = chain[first], chain[last]
+        end, source_end = tail.start + tail.size, tail.source_start + tail.size
+        back = _extension(words[:start][::-1], source[:source_start][::-1], exact)
+        on = _extension(words[end:], source[source_end:], exact)
+        edits = back[2] + sum(gaps[first:last]) + on[2]
+        return Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
+
+    gaps, parts = list(map(gap_edits, chain, chain[1:])), [(0, len(chain) - 1, False)]
     while parts:
-        first, last = parts.pop()
-        size, changed = places[last] - places[first], edits[last] - edits[first]
-        if size < min_words:
-            continue
-        longer = max(size, source_places[last] - source_places[first])
-        if (longer - changed) / longer >= min_identity:
-            yield Alignment(places[first], places[last], source_places[first], source_places[last], changed)
+        first, last, exact = parts.pop()
+        found = grown(first, last, exact)
+        longer = max(found.end - found.start, found.source_end - found.source_start)
+        if exact or (longer - found.edits) / longer >= min_identity:
+            if found.end - found.start >= min_words:
+                yield found
+        elif first == last:
+            parts.append((first, last, True))
         else:
-            worst = max(range(first, last), key=lambda step: (steps[step][2], -abs(2 * step - first - last)))
-            parts += [(worst + 1, last), (first, worst)]
+            worst = max(range(first, last), key=lambda gap: (gaps[gap], -abs(2 * gap - first - last)))
+            parts += [(worst + 1, last, False), (first, worst, False)]

@@ -131,7 +131,7 @@ def _chained(docs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """The chains that span half a passage or more, each with the regions of both texts that it may grow into."""
     doc, source, *columns = _maximal_matches(docs["matches"], search.min_words)
     starts, _, sizes = columns
-    pairs, doc_ids, margin = run_offsets(doc, source), docs["doc_id"].to_numpy()[doc], search.min_words
+    pairs, doc_ids, margin = run_offsets(doc, source), docs["doc_id"].to_numpy()[doc], 2 * search.min_words
     least_span = search.min_words // 2
     promising = np.maximum.reduceat(starts + sizes, pairs[:-1]) - starts[pairs[:-1]] >= least_span
     matches, regions, source_regions, packed = np.stack(columns, axis=1), [], [], []
