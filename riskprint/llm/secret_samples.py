@@ -21,6 +21,9 @@ KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
 )
 
+# The characters that rulers and placeholders repeat.
+FILLERS = "-_+/0xXfFaA"
+
 # Words that are common in the names of variables, functions, settings and paths.
 CODE_WORDS = """
     abstract access account action adapter add address application argument array async attribute authentication
@@ -64,7 +67,9 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2_000, generated: int
     camel = F.concat(F.left(phrase, F.lit(1)), F.substr(F.initcap(phrase), F.lit(2)))
     styles = [(phrase, "_"), (phrase, "-"), (phrase, "/"), (F.upper(phrase), "_"), (F.initcap(phrase), ""), (camel, "")]
     styled = F.array(*(F.replace(cased, F.lit(" "), F.lit(separator)) for cased, separator in styles))
-    identifiers = numbered.select(styled[draw(len(styles), "style")], F.lit(False))
+    filler = F.repeat(F.substring(F.lit(FILLERS), draw(len(FILLERS), "filler") + 1, 1), 24)
+    ordinary = F.when(draw(50, "is filler") == 0, filler).otherwise(styled[draw(len(styles), "style")])
+    identifiers = numbered.select(ordinary, F.lit(False))
 
     lots = docs.select(F.xxhash64("doc_id").alias("lot"), whole_text().alias("text"))
     drawn = lots.join(F.broadcast(lots.select("lot").orderBy("lot").limit(max_documents)), "lot", "left_semi")
