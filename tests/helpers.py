@@ -3,12 +3,13 @@
 import json
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
-from riskprint.sources.tables import COLUMNS, UPLOAD_SOURCES
+from riskprint.sources.tables import UPLOAD_SOURCES
 
 
 def records(frame):
@@ -25,8 +26,8 @@ def upload_records(data_dir, sources=UPLOAD_SOURCES):
 
 def sql_records(statement, data_dir):
     with duckdb.connect() as connection:
-        for name in COLUMNS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table().to_pylist()
 
 
