@@ -15,7 +15,6 @@ from riskprint.model.batches import Ragged, as_matrix, as_vectors, blocks_by_wid
 from riskprint.model.network import Network, softmax_losses
 from riskprint.model.weights import Model, ModelError
 from riskprint.session import ship_package
-from riskprint.sources.tables import FULL_SPLIT_BYTES, spread
 from riskprint.tokens import NO_TARGET
 from riskprint.vocabulary import Vocabulary
 
@@ -27,11 +26,6 @@ LOGIT_ROWS = 16
 _OPENING = slice(0, 1)
 
 
-def spread_for_model(rows: DataFrame) -> DataFrame:
-    """The model costs so much per byte that any input short of a full task per core is worth dealing out."""
-    return spread(rows, FULL_SPLIT_BYTES)
-
-
 def check_vocabulary(model: Model, vocabulary: Vocabulary) -> None:
     if len(vocabulary) > model.architecture.vocab_size:
         raise ModelError(f"the model has vectors for {model.architecture.vocab_size:,} of {len(vocabulary):,} tokens")

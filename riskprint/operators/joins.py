@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from riskprint.session import materialize, shuffle_width
 
-# The most rows of a narrow table that are copied to every executor.
-MAX_BROADCAST_ROWS = 200_000
+# The most rows of a narrow table, and of a table of bare keys, that are copied to every executor.
+MAX_BROADCAST_ROWS, MAX_BROADCAST_KEYS = 200_000, 5_000_000
 
 # A key is split once it has more rows than this, as estimated from this share of the keys.
 ROWS_PER_SALT = 20_000
@@ -29,13 +29,15 @@ MAX_SALTED_KEYS = 10_000
 def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow join side once, and mark it for broadcast if it proves to be small.
 
-    A larger one is kept in the shared folder and joined by a shuffle, whose heavy partitions
-    adaptive execution splits.
+    A larger one is joined by a shuffle, whose heavy partitions adaptive execution splits.
     """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def key_filter(rows: DataFrame, *keys: str) -> DataFrame:
+    """The distinct ``keys`` of ``rows``, for semi-joins that cut a large table down to them where it lies."""
+    return lookup_table(rows.select(*keys).distinct(), MAX_BROADCAST_KEYS)
 
 
 def join_groups(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:

@@ -10,19 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import is_finite
 from riskprint.operators.joins import join_groups, lookup_table
-from riskprint.session import materialize
+from riskprint.session import materialize, shuffle_width
 
-# A table with no more rows than this is sorted sooner than it is cut into ranges.
-MAX_UNCUT_ROWS = 100_000
-
-ROWS_PER_RANGE, MAX_RANGES, SAMPLES_PER_RANGE = 10_000, 50_000, 20
+# Ranges are hashed to tasks, which evens out only if each task gets several.
+RANGES_PER_TASK, MAX_RANGES = 8, 50_000
 
 
 def with_bin(rows: DataFrame, value: str, edges: Sequence[float], output: str) -> DataFrame:
@@ -60,11 +57,7 @@ def running_totals(
     first applied to whole ranges as if they were rows, so ranges that fail it are never sorted.
     """
     needed = F.lit(True) if needed is None else needed
-    size = counts.count()
-    if size <= MAX_UNCUT_ROWS:
-        return _accumulated(counts, by, value, measures).where(needed)
-
-    ranged, cell = with_bin(counts, value, _range_edges(counts, value, size), "_range"), ["_range", *by]
+    ranged, cell = with_bin(counts, value, _range_edges(counts, value), "_range"), ["_range", *by]
     range_sums = ranged.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
     starts = (
         _accumulated(range_sums, by, "_range", measures)
@@ -92,11 +85,10 @@ def _accumulated(rows: DataFrame, by: Sequence[str], order: str, measures: Seque
     return rows.select("*", *sums)
 
 
-def _range_edges(counts: DataFrame, value: str, size: int) -> list[float]:
-    """Edges that make ranges of about equal size. They come from a sample, which affects nothing but that balance."""
-    ranges = min(math.ceil(size / ROWS_PER_RANGE), MAX_RANGES)
-    sample = counts.select(value).sample(min(ranges * SAMPLES_PER_RANGE / size, 1.0), seed=0).toArrow()
-    return np.unique(np.sort(sample[value].to_numpy())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]).tolist()
+def _range_edges(counts: DataFrame, value: str) -> list[float]:
+    """Edges that make ranges of about equal size. They come from a sketch, which affects nothing but that balance."""
+    ranges = min(RANGES_PER_TASK * shuffle_width(counts.sparkSession), MAX_RANGES)
+    return sorted(set(counts.approxQuantile(value, [step / ranges for step in range(ranges)], 0.5 / ranges)))
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int = 10, measure: str = "n") -> DataFrame:

@@ -12,10 +12,10 @@ from riskprint.functions.app_lists import ListLayout
 from riskprint.functions.sequences import list_length, unknown_count
 from riskprint.model.weights import BACKBONE, CLASSIFIER, Model
 from riskprint.operators.encoding import NAMES, encode_uploads
-from riskprint.operators.inference import BATCH_SIZE, Scorer, check_vocabulary, spread_for_model
+from riskprint.operators.inference import BATCH_SIZE, Scorer, check_vocabulary
 from riskprint.operators.labels import OUTCOME
 from riskprint.operators.ranking import LABEL, SCORE, ranking_metrics
-from riskprint.sources.tables import write_table
+from riskprint.sources.tables import spread, write_table
 from riskprint.tokens import TOKENS
 from riskprint.vocabulary import Vocabulary
 
@@ -27,13 +27,13 @@ CLASSIFIER_PARTS = (*BACKBONE, CLASSIFIER)
 def score_lists(lists: DataFrame, model: Model, output: str, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Save every row with ``probs`` in place of its tokens, replacing earlier scores; return them as read back."""
     chance = Scorer(lists.sparkSession, model, batch_size).default_probability(TOKENS)
-    return write_table(spread_for_model(lists).withColumn(SCORE, chance).drop(TOKENS), output)
+    return write_table(spread(lists).withColumn(SCORE, chance).drop(TOKENS), output)
 
 
 def embedded_lists(lists: DataFrame, model: Model, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Every row with the encoder's ``embedding`` in place of its tokens."""
     embedding = Scorer(lists.sparkSession, model, batch_size).embedding(TOKENS)
-    return spread_for_model(lists).withColumn("embedding", embedding).drop(TOKENS)
+    return spread(lists).withColumn("embedding", embedding).drop(TOKENS)
 
 
 def scored_uploads(

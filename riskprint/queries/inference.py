@@ -7,13 +7,20 @@ from pyspark.sql import functions as F
 
 from riskprint.model.weights import BACKBONE, EMBEDDINGS, MASKED_HEAD, Model
 from riskprint.operators import drift, masked_tokens
-from riskprint.operators.inference import Scorer, spread_for_model
+from riskprint.operators.inference import Scorer
 from riskprint.operators.labels import OOT, TRAIN, labelled_lists
 from riskprint.plans import scoring
 from riskprint.plans.pretraining import validate_model
 from riskprint.session import new_folder
 from riskprint.sources.models import saved_model
-from riskprint.sources.tables import read_statements_and_lists, read_table, read_uploads, report_table, write_table
+from riskprint.sources.tables import (
+    read_statements_and_lists,
+    read_table,
+    read_uploads,
+    report_table,
+    spread,
+    write_table,
+)
 from riskprint.sources.vocabularies import saved_vocabulary
 from riskprint.tokens import FIRST_APP_TOKEN, TOKENS
 
@@ -58,7 +65,7 @@ def saved_model_score_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_masked_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hide each list's newest app; return the model's five likeliest candidates and its chance for the true one."""
     scorer = Scorer(spark, saved_model(spark, data_dir, *BACKBONE, MASKED_HEAD))
-    lists = spread_for_model(read_table(spark, data_dir, "encoded_lists"))
+    lists = spread(read_table(spark, data_dir, "encoded_lists"))
     return masked_tokens.guess_newest_app(lists, scorer, candidates=5)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskprint.session import core_count
 from riskprint.sources import files
 
 log = logging.getLogger(__name__)
@@ -70,8 +69,8 @@ COLUMNS: dict[str, dict[str, str]] = {
     },
 }
 
-# The smallest and the largest piece into which Spark cuts files by default.
-SMALLEST_SPLIT_BYTES, FULL_SPLIT_BYTES = 4 << 20, 128 << 20
+# The session setting that deals every input out to so many tasks before it is parsed, masked or scored.
+INPUT_TASKS_SETTING = "spark.riskprint.inputTasks"
 
 TIME_TYPES = ("timestamp_ntz", "timestamp", "date")
 KEY_TYPES = ("int", "bigint", "string")
@@ -108,7 +107,7 @@ def read_statements_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataF
 
 
 def read_uploads(spark: SparkSession, data_dir: str, sources: Sequence[str] = UPLOAD_SOURCES) -> DataFrame:
-    """The upload sources as one scan, ready to be parsed on all cores."""
+    """The upload sources as one scan, ready to be parsed."""
     return spread(spark.read.schema(schema_of(UPLOAD_COLUMNS)).parquet(*upload_paths(data_dir, sources)))
 
 
@@ -140,27 +139,14 @@ def report_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], sche
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema))))
 
 
-def leaves_cores_idle(spark: SparkSession, paths: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> bool:
-    """Whether the Parquet files under ``paths`` are too few, and too small or too coarse, to keep the cores busy."""
-    cores = core_count(spark)
-    if len(paths) >= cores:
-        return False
-    found = [files.footprint(spark, path) for path in paths]
-    size_per_core = sum(part.size for part in found) / cores
-    if sum(part.files for part in found) >= cores or size_per_core >= FULL_SPLIT_BYTES:
-        return False
-    if size_per_core < bytes_per_core:
-        return True
-    # A file is only as divisible as its row groups. Counting each task's rows reads no column.
-    scan = spark.read.schema("unread int").parquet(*paths)
-    task_rows = [row["count"] for row in scan.groupBy(F.spark_partition_id()).count().collect()]
-    return max(task_rows, default=0) > 2 * sum(task_rows) / cores
-
-
-def spread(rows: DataFrame, bytes_per_core: int = SMALLEST_SPLIT_BYTES) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large one is not shuffled."""
-    spark = rows.sparkSession
-    return rows.repartition(core_count(spark)) if leaves_cores_idle(spark, rows.inputFiles(), bytes_per_core) else rows
+def spread(rows: DataFrame) -> DataFrame:
+    """Prepare an input, or a stream, for costly per-row work.
+
+    The work follows the file splits and nothing is shuffled. For inputs that come as a few large row
+    groups, which Spark cannot split, ``spark.riskprint.inputTasks`` names a number of tasks instead.
+    """
+    tasks = rows.sparkSession.conf.get(INPUT_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows
 
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

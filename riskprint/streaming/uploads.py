@@ -14,16 +14,14 @@ from riskprint.operators.app_counts import MIN_COUNT, vocabulary_candidates
 from riskprint.operators.encoding import encode_uploads, parse_for_counting
 from riskprint.operators.ranking import SCORE
 from riskprint.plans.scoring import scored_uploads
-from riskprint.session import core_count
-from riskprint.sources.tables import UPLOAD_COLUMNS, leaves_cores_idle
+from riskprint.sources.tables import UPLOAD_COLUMNS, spread
 from riskprint.streaming.runtime import Pace, RunningJob, append_rows, keep_current, read_arrivals
 from riskprint.tokens import MAX_LEN, TOKENS
 from riskprint.vocabulary import Vocabulary
 
 
 def arriving_uploads(spark: SparkSession, sources: Sequence[str], pace: Pace) -> DataFrame:
-    uploads = read_arrivals(spark, sources, UPLOAD_COLUMNS, pace).withColumn("uploaded_on", day_of("uploaded_at"))
-    return uploads.repartition(core_count(spark)) if leaves_cores_idle(spark, sources) else uploads
+    return spread(read_arrivals(spark, sources, UPLOAD_COLUMNS, pace)).withColumn("uploaded_on", day_of("uploaded_at"))
 
 
 def encode(

@@ -7,7 +7,6 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from riskprint.operators import ordering
 from riskprint.session import build_session
 from riskprint.sources.tables import COLUMNS
 
@@ -83,12 +82,3 @@ def messy_dir(small_dir, tmp_path_factory):
 def empty_dir(small_dir, tmp_path_factory):
     """The saved vocabulary and model, and no other rows."""
     return altered_copy(small_dir, tmp_path_factory.mktemp("empty"), lambda table: table.slice(0, 0))
-
-
-@pytest.fixture(params=["one range", "many ranges"])
-def any_number_of_ranges(request, monkeypatch):
-    """Runs a test twice, the second time cutting even a small table the way a large one is cut."""
-    if request.param == "many ranges":
-        monkeypatch.setattr(ordering, "MAX_UNCUT_ROWS", 0)
-        monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 7)
-        monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 3)

@@ -33,7 +33,6 @@ def scored(spark, samples):
     return spark.createDataFrame(rows + unusable, "model string, probs double, labels bigint")
 
 
-@pytest.mark.usefixtures("any_number_of_ranges")
 def test_ranking_metrics_match_counting_by_hand(scored, samples):
     found = {row["model"]: row for row in records(ranking.ranking_metrics(scored, ["model"]))}
     assert found.keys() == samples.keys()
@@ -45,7 +44,6 @@ def test_ranking_metrics_match_counting_by_hand(scored, samples):
     assert found["constant"]["auc"] == 0.5 and found["one class"]["f1"] == 0
 
 
-@pytest.mark.usefixtures("any_number_of_ranges")
 def test_quantiles_match_numpy(scored, samples):
     found = records(exact_quantiles(value_counts(scored, ["model"], "probs"), ["model"], "probs").orderBy("step"))
     for model, (scores, _) in samples.items():
@@ -53,7 +51,6 @@ def test_quantiles_match_numpy(scored, samples):
         assert deciles == pytest.approx(np.quantile(scores, np.arange(11) / 10), abs=1e-12)
 
 
-@pytest.mark.usefixtures("any_number_of_ranges")
 def test_stability_without_groups(scored, samples):
     scores, labels = (np.concatenate(part) for part in zip(*samples.values()))
     expected, actual = scores[labels == 0], scores[labels == 1]
