@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 import posixpath
-import time
-import uuid
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 join = posixpath.join
 
+# Bytes cross to the JVM as text, so a large file goes in pieces.
+_PIECE_BYTES = 1 << 20
+
 
 class Footprint(NamedTuple):
     """How many files lie under a path, and their size in bytes."""
@@ -63,7 +64,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         raise FileNotFoundError(path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return b"".join(iter(lambda: stream.readNBytes(_PIECE_BYTES), b""))
     finally:
         stream.close()
 
@@ -76,7 +77,8 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         system = system.getRawFileSystem()
     stream = system.create(location)
     try:
-        stream.write(content)
+        for start in range(0, len(content), _PIECE_BYTES):
+            stream.write(content[start : start + _PIECE_BYTES])
     finally:
         stream.close()
 
@@ -93,14 +95,11 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
-def set_aside(spark: SparkSession, path: str) -> str:
-    """Move ``path`` into the folder ``_replaced`` beside it, which readers skip, and return where it now lies."""
-    system, location = _locate(spark, qualified(spark, path))
-    name = f"{location.getName()}-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    _, target = _locate(spark, join(location.getParent().toString(), "_replaced", name))
-    if not (system.mkdirs(target.getParent()) and system.rename(location, target)):
-        raise OSError(f"could not set {path} aside")
-    return target.toString()
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path at which there is nothing yet, creating its folders."""
+    (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if system.exists(destination) or not (system.mkdirs(destination.getParent()) and system.rename(origin, destination)):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:

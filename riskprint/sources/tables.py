@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -14,8 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskprint.sources import files
-
-log = logging.getLogger(__name__)
+from riskprint.sources.publishing import publishing
 
 FIXED_UPLOAD_SOURCES = ("uploads_ok", "uploads_em")
 UPLOAD_SOURCES = (*FIXED_UPLOAD_SOURCES, "uploads_extra")
@@ -149,19 +147,26 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(tasks)) if tasks else rows
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Save ``rows`` as Parquet in place of an earlier output, and return them as read back.
+def holds_earlier_table(spark: SparkSession, path: str, partitioning: Sequence[str] = ()) -> bool:
+    """Whether a table written by Spark lies at ``path``.
 
-    The earlier output is set aside, not deleted. A path that holds anything but a table written by
-    Spark is refused, so that a mistyped output cannot displace a folder of inputs.
+    Anything else there is refused, so that a mistyped output cannot displace a folder of inputs.
     """
-    spark = rows.sparkSession
-    partitioning = [partition_by] if partition_by else []
     found = files.list_names(spark, path)
     for name in found:
         if not name.startswith(("part-", "_", ".", *(f"{column}=" for column in partitioning))):
             raise FileExistsError(f"{path} is not an earlier output of this job: it holds {name}")
-    if found:
-        log.info("the earlier output at %s is kept as %s", path, files.set_aside(spark, path))
-    rows.write.mode("append").partitionBy(*partitioning).parquet(path)
+    return bool(found)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Save ``rows`` as Parquet and return them as read back. An earlier table gives way only to a complete one."""
+    spark = rows.sparkSession
+    partitioning = [partition_by] if partition_by else []
+    writer = rows.write.mode("append").partitionBy(*partitioning)
+    if holds_earlier_table(spark, path, partitioning):
+        with publishing(spark, path) as (staged,):
+            writer.parquet(staged)
+    else:
+        writer.parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -1,3 +1,4 @@
+import hashlib
 import json
 from datetime import datetime
 
@@ -5,11 +6,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import yaml
+from pyspark.sql import functions as F
 
 from riskprint.operators.app_counts import fit_vocabulary, name_counts
 from riskprint.operators.encoding import encode_lists
+from riskprint.plans import preprocessing
 from riskprint.plans.encoded_store import merge_uploads, open_store
 from riskprint.plans.preprocessing import Preprocessing, audit_uploads, preprocess
+from riskprint.sources import files
+from riskprint.sources.completion import completed_report
 from riskprint.sources.tables import UPLOAD_COLUMNS, SchemaError, schema_of, upload_paths
 from riskprint.sources.vocabularies import load_vocabulary, save_vocabulary
 from riskprint.tokens import SPECIAL_NAMES, TOKENS
@@ -63,6 +68,34 @@ def test_a_rerun_replaces_both_outputs_and_keeps_the_other_columns(spark, small_
     assert len(load_vocabulary(spark, vocabulary)) == 9
 
 
+@pytest.mark.parametrize("moment", ["in mid-write", "between the outputs", "between the moves"])
+def test_a_failed_rerun_leaves_the_earlier_pair(spark, small_dir, tmp_path, monkeypatch, moment):
+    sources, output, vocabulary = upload_paths(small_dir)[:1], str(tmp_path / "lists"), tmp_path / "vocabulary.yaml"
+    move, failures = files.move, [InterruptedError("stopped")]
+
+    def contents():
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    def stop(*_):
+        raise failures.pop()
+
+    def stop_at_last_move(session, source, target):
+        (stop if failures and target.endswith("vocabulary.yaml") else move)(session, source, target)
+
+    preprocess(spark, sources, output, str(vocabulary), Preprocessing(min_count=1))
+    before = contents()
+    assert completed_report(spark, output)["vocabulary"] == hashlib.sha256(before[vocabulary]).hexdigest()
+    faults = {
+        "in mid-write": (preprocessing, "encode_lists", lambda rows, *_: rows.select(F.raise_error("stopped") + 1)),
+        "between the outputs": (preprocessing, "save_vocabulary", stop),
+        "between the moves": (files, "move", stop_at_last_move),
+    }
+    monkeypatch.setattr(*faults[moment])
+    with pytest.raises(Exception, match="stopped"):
+        preprocess(spark, sources, output, str(vocabulary), Preprocessing(min_count=5))
+    assert contents() == before
+
+
 @pytest.mark.parametrize(
     "alter",
     [
