@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprint.operators.encoding import NAMES, encode_uploads
+from riskprint.operators.joins import key_filter
+from riskprint.session import materialize
 from riskprint.sources.keyed_table import KeyedTable
 from riskprint.sources.tables import UPLOAD_COLUMNS, schema_of
 from riskprint.tokens import TOKENS
@@ -27,13 +29,26 @@ def merge_uploads(store: KeyedTable, uploads: DataFrame, vocabulary: Vocabulary)
     The latest upload wins, then the greatest text, with null lowest, so the outcome depends neither
     on the order of batches nor on merging one twice. Only the uploads that win are parsed and written.
     """
-    recency = F.struct("uploaded_at", NAMES)
-    newest = uploads.where(F.col("apply_no").isNotNull()).groupBy("apply_no").agg(F.max(recency).alias("offered"))
-    if not store.is_new():
-        stored = store.read().select("apply_no", recency.alias("stored"))
-        wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
-        newest = newest.join(stored, "apply_no", "left").where(wins)
-    store.upsert(encode_uploads(newest.select("apply_no", "offered.*"), vocabulary))
+    numbered = uploads.where(F.col("apply_no").isNotNull()).groupBy("apply_no")
+    newest = numbered.agg(F.max(F.struct("uploaded_at", NAMES)).alias("newest")).select("apply_no", "newest.*")
+    winners = newest if store.is_new() else _newer_than_stored(materialize(newest), store)
+    store.upsert(encode_uploads(winners, vocabulary))
     keyless = uploads.where(F.col("apply_no").isNull()).count()
     log.info("merged a batch into %s, leaving out %s uploads without a number", store.path, keyless)
     return keyless
+
+
+def _newer_than_stored(offered: DataFrame, store: KeyedTable) -> DataFrame:
+    """The uploads that beat the stored one. Only their applications are looked up, and texts only where times tie."""
+
+    def stored(column: str, wanted: DataFrame) -> DataFrame:
+        # Inside a struct a null value ranks lowest, and differs from having no stored row.
+        return store.read(key_filter(wanted, "apply_no")).select("apply_no", F.struct(column).alias("stored"))
+
+    compared = materialize(offered.join(stored("uploaded_at", offered), "apply_no", "left"))
+    later = compared.where(F.col("stored").isNull() | (F.struct("uploaded_at") > F.col("stored"))).drop("stored")
+    tied = compared.where(F.struct("uploaded_at") == F.col("stored")).drop("stored")
+    if tied.isEmpty():
+        return later
+    greater = tied.join(stored(NAMES, tied), "apply_no").where(F.struct(NAMES) > F.col("stored"))
+    return later.unionByName(greater.drop("stored"))

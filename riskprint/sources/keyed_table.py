@@ -38,9 +38,13 @@ class KeyedTable:
         self._max_parts = max_parts
         self._written_here: set[str] = set()
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._net_rows(self._live_parts())
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that agree with a row of ``only`` in all its columns.
+
+        These must be columns that never change for a key. Each part is cut down before the parts are
+        reconciled, so with a ``key_filter`` just the wanted rows are shuffled, however large the table is.
+        """
+        return self._net_rows(self._live_parts(), only)
 
     def is_new(self) -> bool:
         """Whether nothing has been written to the table yet."""
@@ -77,12 +81,15 @@ class KeyedTable:
         self._written_here.add(name)
         return _Part(first, last, name)
 
-    def _net_rows(self, parts: Sequence[_Part]) -> DataFrame:
+    def _net_rows(self, parts: Sequence[_Part], only: DataFrame | None = None) -> DataFrame:
         """Only the newer parts are grouped by key; the large oldest part just loses the keys they replace."""
         reader = self.spark.read.schema(self.schema)
         if not parts:
             return reader.parquet().limit(0)
-        oldest, *newer = (reader.parquet(files.join(self.path, part.name)) for part in parts)
+        tables = (reader.parquet(files.join(self.path, part.name)) for part in parts)
+        oldest, *newer = (
+            rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns) for rows in tables
+        )
         if not newer:
             return oldest
         changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(newer)))

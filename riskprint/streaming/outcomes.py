@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import day_of
 from riskprint.functions.scores import is_decided
-from riskprint.operators.joins import salted_join
+from riskprint.operators.joins import key_filter, salted_join
 from riskprint.operators.labels import OUTCOME, current_outcomes
+from riskprint.session import scratch_folder
 from riskprint.sources import files
 from riskprint.sources.keyed_table import KeyedTable
-from riskprint.sources.tables import COLUMNS, schema_of
+from riskprint.sources.tables import COLUMNS, schema_of, write_table
 from riskprint.streaming.runtime import Pace, RunningJob, keep_current, read_arrivals, start
 from riskprint.streaming.scores import arriving_scores
 
@@ -47,9 +48,9 @@ class _Matcher:
     """Matches each batch of scores and statements with everything that came before.
 
     Spark's own stream join would keep all rows of an application in one task and pair every score
-    with every statement. Here both sides are kept in tables, by periods of ``days``. A batch reads
-    only the periods that it can match, and heavy applications are spread over many tasks. Every
-    write is an upsert, so a replayed batch changes nothing.
+    with every statement. Here both sides are kept in tables, by periods of ``days``. A batch is read
+    once. It scans only the periods that it can match and shuffles only its own applications' rows of
+    them, heavy ones over many tasks. Every write is an upsert, so a replayed batch changes nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: int):
@@ -63,20 +64,29 @@ class _Matcher:
         return F.floor(F.unix_date(day_of(time)) / self.days).cast("int")
 
     def take(self, batch: DataFrame, _batch_no: int) -> None:
+        with scratch_folder(batch.sparkSession, "arrivals") as folder:
+            self._merge(write_table(batch.distinct(), folder))
+
+    def _merge(self, arrivals: DataFrame) -> None:
         is_score, period = F.col("labels").isNull(), F.col("period")
-        new_scores = batch.where(is_score).select(*_SCORES)
-        new_statements = batch.where(~is_score).select(*_STATEMENTS)
+        new_scores = arrivals.where(is_score).select(*_SCORES)
+        new_statements = arrivals.where(~is_score).select(*_STATEMENTS)
         periods = [F.collect_set(F.when(side, period)) for side in (is_score, ~is_score)]
-        scored_in, stated_in = batch.agg(*periods).first()
+        scored_in, stated_in = arrivals.agg(*periods).first()
+
+        def in_reach(stored: KeyedTable, arrived: DataFrame, own_periods: list[int], step: int) -> DataFrame:
+            reached = period.isin(*own_periods, *(own + step for own in own_periods))
+            return stored.read(key_filter(arrived, "apply_no")).where(reached)
 
-        self.statements.upsert(new_statements.distinct())
-        statements_in_reach = self.statements.read().where(period.isin(*scored_in, *(p + 1 for p in scored_in)))
-        found = self._match(new_scores, statements_in_reach)
+        statements = new_statements
+        if not self.statements.is_new():
+            statements = statements.unionByName(in_reach(self.statements, new_scores, scored_in, 1))
+        found = self._match(new_scores, statements)
         if not self.scores.is_new():
-            scores_in_reach = self.scores.read().where(period.isin(*stated_in, *(p - 1 for p in stated_in)))
-            found = found.unionByName(self._match(scores_in_reach, new_statements))
+            found = found.unionByName(self._match(in_reach(self.scores, new_statements, stated_in, -1), new_statements))
         self.matches.upsert(found.distinct())
-        self.scores.upsert(new_scores.distinct())
+        self.statements.upsert(new_statements)
+        self.scores.upsert(new_scores)
 
     def _match(self, scores: DataFrame, statements: DataFrame) -> DataFrame:
         """Scores with the outcomes stated in their window.
