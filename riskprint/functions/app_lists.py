@@ -24,10 +24,13 @@ from riskprint.functions.basic import bind
 
 MISSING, BLANK, MALFORMED, UNSORTABLE, EMPTY, VALID = "missing", "blank", "malformed", "unsortable", "empty", "valid"
 
-# The fields of the envelope in which an upload is parsed, and an arbitrary number that marks its end.
-_BODY, _ERROR, _END_MARK = "riskprint_upload", "riskprint_error", -8_613_577_402_911_046_303
+# The fields of the envelope in which an upload is parsed.
+_BODY, _ERROR = "riskprint_upload", "riskprint_error"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _ERROR}
 
+# How Spark writes the numbers that JSON writers spell differently: very small, large and overflowing fractions.
+_JAVA_NUMBER = r'''^(-?\d\.\d+E-?\d+|"-?Infinity")$'''
+
 
 @dataclass(frozen=True)
 class ListLayout:
@@ -104,7 +107,8 @@ def _read(
         entries = parsed[_BODY][0]
         filled = F.forall(entries, lambda e: e[layout.name_field].isNotNull() & e[layout.sort_field].isNotNull())
         # A typed parse cannot tell an absent field from a null, but text without the word holds no null.
-        plain = _is_one_array(parsed, layout) & (filled | ~text.contains("null"))
+        plain = _is_one_array(parsed, text, layout) & (filled | ~text.contains("null"))
+        plain &= ~F.exists(entries[layout.name_field].cast("array<string>"), _is_java_number).eqNullSafe(True)
         careful = bind(_parse(text, layout, StringType(), StringType()), after_text_parse)
         return F.when(plain, from_plain(entries)).otherwise(careful)
 
@@ -112,7 +116,7 @@ def _read(
         as_text, as_json = parsed[_BODY][0], _parse(text, layout, VariantType(), VariantType())[_BODY][0]
         typed = F.zip_with(as_text, as_json, lambda texts, values: _with_json_types(texts, values, layout))
         described = F.transform(typed, _describe)
-        well_formed = _is_one_array(parsed, layout) & F.forall(as_text, F.isnotnull)
+        well_formed = _is_one_array(parsed, text, layout) & F.forall(as_text, F.isnotnull)
         return F.when(well_formed, bind(described, from_described)).otherwise(if_malformed)
 
     return bind(_parse(text, layout, StringType(), LongType()), after_typed_parse)
@@ -123,13 +127,18 @@ def _parse(text: Column, layout: ListLayout, name_type: DataType, time_type: Dat
     fields = {layout.name_field: name_type, layout.sort_field: time_type}
     entry = StructType([StructField(name, kind) for name, kind in fields.items()])
     envelope = StructType([StructField(_BODY, ArrayType(ArrayType(entry))), StructField(_ERROR, StringType())])
-    end = json.dumps([{layout.sort_field: _END_MARK}])
-    return F.from_json(F.concat(F.lit(f'{{"{_BODY}":['), text, F.lit(f",{end}]}}")), envelope, _STRICT_JSON)
+    end = F.lit(f",[{{{json.dumps(layout.sort_field)}:"), _end_mark(text), F.lit("}]]}")
+    return F.from_json(F.concat(F.lit(f'{{"{_BODY}":['), text, *end), envelope, _STRICT_JSON)
+
 
+def _end_mark(text: Column) -> Column:
+    """A hash of the text, which the text itself therefore cannot forge."""
+    return F.xxhash64(text).cast("string")
 
-def _is_one_array(parsed: Column, layout: ListLayout) -> Column:
+
+def _is_one_array(parsed: Column, text: Column, layout: ListLayout) -> Column:
     after_first_value = F.get(F.get(parsed[_BODY], 1), 0)[layout.sort_field]
-    ends_there = (F.size(parsed[_BODY]) == 2) & (after_first_value.cast("string") == str(_END_MARK))
+    ends_there = (F.size(parsed[_BODY]) == 2) & (after_first_value.cast("string") == _end_mark(text))
     return parsed[_ERROR].isNull() & ends_there & F.get(parsed[_BODY], 0).isNotNull()
 
 
@@ -138,6 +147,7 @@ def _with_json_types(texts: Column, values: Column, layout: ListLayout) -> Colum
     name, time = texts[layout.name_field], values[layout.sort_field]
     return F.struct(
         name.alias("name"),
+        F.when(_is_java_number(name), F.schema_of_variant(values[layout.name_field]) != "STRING").alias("misspelt"),
         (name.isNotNull() | values[layout.name_field].isNotNull()).alias("named"),
         texts[layout.sort_field].alias("written"),
         F.schema_of_variant(time).alias("json_type"),
@@ -157,7 +167,22 @@ def _describe(entry: Column) -> Column:
         F.when(quoted, written).alias("text"),
     )
     kind = F.when(quoted, "string").when(numeric, "number").when(present, "other")
-    return F.struct(entry["name"].alias("name"), entry["named"].alias("named"), kind.alias("kind"), key.alias("time"))
+    name = F.when(entry["misspelt"], bind(entry["name"], _as_json_number)).otherwise(entry["name"])
+    return F.struct(name.alias("name"), entry["named"].alias("named"), kind.alias("kind"), key.alias("time"))
+
+
+def _is_java_number(name: Column) -> Column:
+    # The comparison spares nearly all names the pattern.
+    return (name < ":") & name.rlike(_JAVA_NUMBER)
+
+
+def _as_json_number(written: Column) -> Column:
+    """Without an exponent from 0.0001 to below 1e16, and else with a signed one of two digits or more."""
+    mantissa, exponent = F.substring_index(written, "E", 1), F.substring_index(written, "E", -1).try_cast("int")
+    positional = F.regexp_replace(written.try_cast("decimal(38,21)").cast("string"), r"(\.\d+?)0*$", "$1")
+    scientific = F.format_string("%se%+03d", F.regexp_replace(mantissa, r"\.0$", ""), exponent)
+    overflowed = F.btrim(written, F.lit('"'))
+    return F.when(exponent.between(-4, 15), positional).when(exponent.isNotNull(), scientific).otherwise(overflowed)
 
 
 def _is_sortable(described: Column) -> Column:
