@@ -93,8 +93,12 @@ def current_outcomes(statements: DataFrame, *figures: Column) -> DataFrame:
 
 
 def outcome_maturity(statements: DataFrame) -> DataFrame:
-    """Each application ``month``'s ``loans``, those now ``decided`` or ever ``revised``, and its default rate."""
-    loans = current_outcomes(statements, (F.min(OUTCOME) != F.max(OUTCOME)).alias("revised"))
+    """Each application ``month``'s ``loans``, those now ``decided`` or ever ``revised``, and its default rate.
+
+    A loan is revised if two of its statements differ in their outcome, null being an outcome of its own.
+    """
+    filled_in = F.count(OUTCOME).between(1, F.count("*") - 1)
+    loans = current_outcomes(statements, ((F.min(OUTCOME) != F.max(OUTCOME)) | filled_in).alias("revised"))
     return (
         loans.where(F.col("apply_time").isNotNull())
         .groupBy(month_of("apply_time").alias("month"))

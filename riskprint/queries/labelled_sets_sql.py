@@ -69,7 +69,7 @@ FROM stated FULL JOIN listed USING (number) GROUP BY outcome
 
 LABEL_MATURITY_BY_MONTH_SQL = """
 WITH loans AS (
-    SELECT *, count(DISTINCT dpd5_ever) OVER (PARTITION BY order_id) AS outcomes
+    SELECT *, count(DISTINCT coalesce(dpd5_ever::VARCHAR, 'none')) OVER (PARTITION BY order_id) AS outcomes
     FROM loan_labels WHERE order_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY order_id ORDER BY label_time DESC NULLS LAST, dpd5_ever DESC NULLS LAST, apply_time DESC NULLS LAST
