@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from datetime import date
 from typing import NamedTuple
 
@@ -19,9 +21,13 @@ from riskprint.model.batches import as_vectors
 from riskprint.model.weights import Model
 from riskprint.operators.joins import lookup_table
 from riskprint.operators.labels import OUTCOME
-from riskprint.session import core_count, materialize
+from riskprint.session import materialize
 from riskprint.tokens import FIRST_APP_TOKEN, TOKENS
 
+log = logging.getLogger(__name__)
+
+POINTS_PER_TASK = 100_000
+
 
 def mean_vectors(lists: DataFrame, model: Model) -> DataFrame:
     """Per ``apply_no``, the known ``tokens`` in all its lists and the mean ``vector`` that the model gives them."""
@@ -64,23 +70,30 @@ def lookalikes(vectors: DataFrame, size: int, statements: DataFrame, cutoff: dat
 
 
 class Segments(NamedTuple):
-    """Each application's ``cluster_no`` and ``distance`` to its centre, and each cluster's ``size`` and ``centre``."""
+    """Each application's ``cluster_no`` and ``distance`` to its centre, and each cluster's ``size`` and ``centre``.
+
+    ``converged`` tells whether the centres came to rest within the allowed passes.
+    """
 
     members: DataFrame
     centres: DataFrame
+    converged: bool
 
 
-def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, max_passes: int = 30) -> Segments:
+def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, max_passes: int = 300) -> Segments:
     """Cluster by k-means. Equal vectors stay together, and no cluster is empty while two vectors share one."""
-    # A fixed layout of the rows makes the seeded start, and so the grouping, repeatable.
-    laid_out = vectors.select("apply_no", "vector").repartition(core_count(vectors.sparkSession), "apply_no")
-    points = materialize(laid_out.sortWithinPartitions("apply_no"))
-    if points.isEmpty():
+    # The seeded start follows the layout of the rows, so that layout depends on nothing but the rows.
+    points = materialize(vectors.select("apply_no", "vector"))
+    tasks, converged = math.ceil(points.count() / POINTS_PER_TASK), True
+    if not tasks:
         assigned = points.withColumn("cluster_no", F.lit(0))
     else:
+        points = materialize(points.repartition(tasks, "apply_no").sortWithinPartitions("apply_no"))
         features = points.withColumn("features", array_to_vector("vector"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=max_passes, predictionCol="cluster_no")
-        assigned = k_means.fit(features).transform(features).drop("features")
+        fitted = KMeans(k=clusters, seed=seed, maxIter=max_passes, predictionCol="cluster_no").fit(features)
+        assigned, converged = fitted.transform(features).drop("features"), fitted.summary.numIter < max_passes
+    if not converged:
+        log.warning("the clusters were still moving after %s passes", max_passes)
 
     def centres_of(rows: DataFrame) -> DataFrame:
         figures = [F.count("*").alias("size"), mean_vector("vector", size).alias("centre")]
@@ -95,7 +108,7 @@ def segment(vectors: DataFrame, size: int, clusters: int = 16, seed: int = 42, m
         assigned = assigned.withColumn("cluster_no", F.when(moves, unused).otherwise(F.col("cluster_no")))
         centres = centres_of(assigned)
     members = assigned.join(centres, "cluster_no").withColumn("distance", distance("vector", "centre", size))
-    return Segments(members.select("apply_no", "cluster_no", "distance"), centres)
+    return Segments(members.select("apply_no", "cluster_no", "distance"), centres, converged)
 
 
 def _farthest_from_shared_centre(assigned: DataFrame, centres: DataFrame, size: int) -> list[float] | None:

@@ -1,200 +1,142 @@
 """Nearest neighbours by cosine for every application, without comparing all pairs.
 
-Vectors are scaled to length 1 and divided into cells around randomly chosen pivots. A vector first
-learns from its own cell how far away its k-th neighbour can be at most, then searches the cells
-whose border lies within ``reach`` times that distance. A ``reach`` of 1 searches every cell that
-could hold a neighbour and is exact. A neighbour seldom lies straight across a border, though, so
-0.4 already finds about 97% of them.
-
-Tasks compare bounded blocks of vectors in memory and emit only each vector's best k, and crowded
-cells are split into several blocks on both sides.
+One vector in ``cell_rows`` is a pivot, one pivot in ``cell_rows`` is a pivot of the next level, and so on.
+Each belongs to the cell of its nearest pivot one level up. A search descends from the top: at every
+level it looks through the cells of the ``depth`` nearest pivots that it found above. Cells keep their
+size however large the table is, so a vector costs about ``depth * cell_rows`` comparisons per level, and
+no index is collected or broadcast.
+
+Tasks compare bounded blocks of vectors in memory and emit only each vector's best, and crowded cells
+are split into several blocks on both sides.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import array_literal
+from riskprint.functions.basic import uniform
 from riskprint.functions.vectors import is_nonzero
 from riskprint.model.batches import as_matrix
+from riskprint.operators.joins import lookup_table
 from riskprint.session import materialize, ship_package, shuffle_width
 
-MIN_CELL_ROWS, MAX_CELLS = 500, 50_000
-BLOCK_ROWS = 50_000
-
 # How many similarities a task holds at a time, and how far two of them may differ by rounding alone.
 SIMILARITIES_AT_ONCE = 1 << 18
 ROUNDING = 1e-12
 
-_PLANS = "apply_no bigint, vector array<double>, floor double, cells array<int>"
-_CANDIDATES = "apply_no bigint, neighbour_no bigint, similarity double"
+_FOUND = "apply_no bigint, comparisons bigint, nearest array<struct<remoteness: double, neighbour_no: bigint>>"
 
 
-def nearest_neighbours(
-    vectors: DataFrame, size: int, k: int = 10, reach: float = 0.4, seed: int = 42, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """For every ``apply_no`` with a non-zero ``vector``, the ``k`` most similar others, ties to the lower number."""
-    spark = vectors.sparkSession
-    ship_package(spark)
-    points = materialize(vectors.select("apply_no", "vector")).where(is_nonzero("vector"))
-    members = _possible_neighbours(points, k)
-    pivots = spark.sparkContext.broadcast(_choose_pivots(members, size, seed))
-    search, blocks = _Search(pivots, size, k, reach), _Blocks(len(pivots.value), block_rows)
-    points, members = _with_cells(points, members, search)
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """A greater ``depth`` finds more of the true neighbours at a proportional cost. ``block_rows`` affects no result."""
 
-    at_home = points.withColumn("block", _own_block(blocks.needed_by(points)))
-    planned = _in_tasks(at_home, "cell", "block").applyInArrow(lambda block: search.plan(block), _PLANS)
-    probes = materialize(planned).select("apply_no", "vector", "floor", F.explode("cells").alias("cell"))
+    depth: int = 16
+    cell_rows: int = 200
+    block_rows: int = 20_000
+    seed: int = 42
 
-    probe_blocks, member_blocks = blocks.needed_by(probes), blocks.needed_by(members)
-    probes = probes.select("*", _own_block(probe_blocks).alias("row"), _every_block(member_blocks).alias("column"))
-    members = members.select("*", _every_block(probe_blocks).alias("row"), _own_block(member_blocks).alias("column"))
-    meetings = _in_tasks(probes, "cell", "row", "column").cogroup(_in_tasks(members, "cell", "row", "column"))
-    candidates = meetings.applyInArrow(lambda asking, offered: search.best(asking, offered), _CANDIDATES)
+    def __post_init__(self) -> None:
+        if min(self.depth, self.cell_rows - 1, self.block_rows) < 1:
+            raise ValueError("depth and block_rows must be positive, and cell_rows at least 2")
 
-    rank = F.row_number().over(Window.partitionBy("apply_no").orderBy(F.desc("similarity"), "neighbour_no"))
-    ranked = candidates.select("apply_no", rank.alias("rank_no"), "neighbour_no", "similarity")
-    return ranked.where(F.col("rank_no") <= k)
 
+def nearest_neighbours(
+    vectors: DataFrame, size: int, k: int = 10, search: NeighbourSearch = NeighbourSearch()
+) -> DataFrame:
+    """For every ``apply_no`` with a non-zero ``vector``, the ``k`` most similar others, ties to the lower number.
 
-def _possible_neighbours(points: DataFrame, k: int) -> DataFrame:
-    """Of applications with the same vector, only the k + 1 lowest numbers can be anyone's neighbours.
-
-    Spark applies a rank limit before the shuffle too, so even a very common vector burdens no task.
+    ``comparisons`` tells how many vectors and pivots an application was compared with.
+    """
+    ship_package(vectors.sparkSession)
+    points = materialize(vectors.select("apply_no", "vector")).where(is_nonzero("vector"))
+    points = materialize(points.join(_levels(points, k, search), "apply_no", "left"))
+
+    # A level whose pivots would all be searched anyway is skipped, so the descent starts in one cell.
+    beam, per_level = max(search.depth, k + 1), dict(points.dropna().groupBy("level").count().collect())
+    at_or_above = np.cumsum([per_level.get(level, 0) for level in range(max(per_level, default=0), 0, -1)])
+    top = int((at_or_above > beam).sum())
+    placed = points.withColumns({"cells": F.array(F.lit(0).cast("bigint")), "comparisons": F.lit(0)})
+    for level in range(top, 0, -1):
+        found = _nearest_in_cells(placed, level, size, beam, search.block_rows)
+        cells = found.select("apply_no", "comparisons", F.col("nearest.neighbour_no").alias("cells"))
+        placed = materialize(points.join(cells, "apply_no"))
+
+    found = _nearest_in_cells(placed, 0, size, k + 1, search.block_rows)
+    others = F.slice(F.filter("nearest", lambda one: one["neighbour_no"] != F.col("apply_no")), 1, k)
+    ranked = found.select("apply_no", "comparisons", F.posexplode(others).alias("place", "one"))
+    rank, similarity = F.col("place") + 1, 0.0 - F.col("one.remoteness")
+    return ranked.select(
+        "apply_no", rank.alias("rank_no"), "one.neighbour_no", similarity.alias("similarity"), "comparisons"
+    )
+
+
+def _levels(points: DataFrame, k: int, search: NeighbourSearch) -> DataFrame:
+    """The highest ``level`` at which each application can be found; the pivots are those above 0.
+
+    Of applications with the same vector, only the k + 1 lowest numbers can be anyone's neighbours, and
+    only the first a pivot. Spark applies the rank limit before the shuffle too.
     """
     among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("apply_no"))
-    return materialize(points.withColumn("_place", among_equals).where(F.col("_place") <= k + 1).drop("_place"))
-
-
-def _choose_pivots(members: DataFrame, size: int, seed: int) -> np.ndarray:
-    """A seeded sample of about the square root of the vectors, which balances finding a cell against searching it."""
-    count = members.count()
-    cells = max(1, min(math.isqrt(count), count // MIN_CELL_ROWS, MAX_CELLS))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "apply_no"), 1)
-    # Only rows with a low draw can be chosen, so the others are dropped before any are ranked.
-    plausible = members.where(draw / 2.0**63 <= (2 * cells + 50) / max(count, 1))
-    chosen = plausible.orderBy(draw).limit(cells).toArrow()
-    return np.unique(_units(chosen["vector"].combine_chunks(), size), axis=0)
-
-
-def _with_cells(points: DataFrame, members: DataFrame, search: _Search) -> tuple[DataFrame, DataFrame]:
-    @F.arrow_udf("int")
-    def nearest_cell(vectors: pa.Array) -> pa.Array:
-        return search.cells_of(vectors)
-
-    both = points.withColumn("is_member", F.lit(False)).unionByName(members.withColumn("is_member", F.lit(True)))
-    placed = materialize(both.withColumn("cell", nearest_cell("vector")))
-    return placed.where("NOT is_member").drop("is_member"), placed.where("is_member").drop("is_member")
-
-
-def _in_tasks(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group on a fixed number of tasks, since these groups cost far more than their bytes suggest."""
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys).groupBy(*keys)
-
-
-class _Blocks(NamedTuple):
-    cells: int
-    block_rows: int
-
-    def needed_by(self, rows: DataFrame) -> Column:
-        """Into how many blocks a row's ``cell`` has to be split."""
-        blocks = [1] * self.cells
-        for cell, count in rows.groupBy("cell").count().where(F.col("count") > self.block_rows).collect():
-            blocks[cell] = math.ceil(count / self.block_rows)
-        return array_literal(blocks, "int")[F.col("cell")]
-
-
-def _own_block(blocks: Column) -> Column:
-    return F.pmod(F.hash("apply_no"), blocks)
-
-
-def _every_block(blocks: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), blocks - 1))
+    drawn = F.floor(-F.log1p(-uniform(F.lit(search.seed), "apply_no")) / math.log(search.cell_rows))
+    findable = points.withColumn("place", among_equals).where(F.col("place") <= k + 1)
+    return findable.select("apply_no", F.when(F.col("place") == 1, drawn).otherwise(0).alias("level"))
+
+
+def _nearest_in_cells(placed: DataFrame, level: int, size: int, count: int, block_rows: int) -> DataFrame:
+    """For each point, the ``count`` ``nearest`` points of ``level`` whose own first cell is one of its ``cells``."""
+    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
+    so_far = F.when(F.col("visit") == 0, F.col("comparisons")).otherwise(0).alias("comparisons")
+    probes = visits.select("apply_no", "vector", "cell", so_far)
+    is_member = (F.col("visit") == 0) & (F.col("level") >= level)
+    members = visits.where(is_member).select("apply_no", "vector", "cell")
+    blocks = F.ceil(F.count("*") / block_rows).alias("rows"), F.ceil(F.count_if(is_member) / block_rows).alias("columns")
+    crowded = lookup_table(visits.groupBy("cell").agg(*blocks).where("rows > 1"))
+
+    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        own_blocks, other_blocks = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
+        own_block, every_block = F.pmod(F.hash("apply_no"), own_blocks), F.explode(F.sequence(F.lit(0), other_blocks - 1))
+        split = side.join(crowded, "cell", "left").select(*side.columns, own_block.alias(own), every_block.alias(other))
+        # A fixed number of tasks, since these groups cost far more than their bytes suggest.
+        keys = ["cell", "row", "column"]
+        return split.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys)
+
+    meetings = in_blocks(probes, "row", "column").cogroup(in_blocks(members.toDF(*members.columns), "column", "row"))
+    found = meetings.applyInArrow(lambda asking, offered: _best(asking, offered, size, count), _FOUND)
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
+    return found.groupBy("apply_no").agg(nearest.alias("nearest"), F.sum("comparisons").alias("comparisons"))
+
+
+def _best(probes: pa.Table, members: pa.Table, size: int, count: int) -> pa.Table:
+    """Each probe's ``count`` best members. Remoteness is the negated cosine, so the best sort first."""
+    asking, offered = (_units(side["vector"].combine_chunks(), size) for side in (probes, members))
+    numbers, count = members["apply_no"].to_numpy(), min(count, len(offered))
+    chosen, cosines = np.zeros((len(asking), count), np.int64), np.zeros((len(asking), count))
+    step = max(16, SIMILARITIES_AT_ONCE // max(len(offered), 1))
+    for start in range(0, len(asking) if count else 0, step):
+        rows = slice(start, start + step)
+        similarities = asking[rows] @ offered.T
+        needed = np.partition(similarities, -count, axis=1)[:, [-count]] - ROUNDING
+        probe, member = np.divmod(np.flatnonzero(similarities >= needed), len(offered))
+        # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
+        exact = np.einsum("ij,ij->i", asking[rows][probe], offered[member]).clip(-1, 1)
+        best = probe.searchsorted(np.arange(len(similarities)))[:, None] + np.arange(count)
+        if len(probe) > best.size:
+            best = np.lexsort((numbers[member], -exact, probe))[best]
+        chosen[rows], cosines[rows] = numbers[member[best]], exact[best]
+
+    pairs = pa.StructArray.from_arrays([-cosines.ravel(), chosen.ravel()], ["remoteness", "neighbour_no"])
+    nearest = pa.ListArray.from_arrays(np.arange(len(asking) + 1) * count, pairs)
+    comparisons = probes["comparisons"].to_numpy().astype(np.int64) + len(offered)
+    return pa.table({"apply_no": probes["apply_no"], "comparisons": comparisons, "nearest": nearest})
 
 
 def _units(vectors: pa.Array, size: int) -> np.ndarray:
     matrix = as_matrix(vectors, size)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _similarities(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    step = max(16, SIMILARITIES_AT_ONCE // max(len(right), 1))
-    for start in range(0, len(left), step):
-        yield slice(start, start + step), left[start : start + step] @ right.T
-
-
-def _lowest_of_best(similarities: np.ndarray, count: int) -> np.ndarray:
-    """Each row's ``count``-th highest value, or the lowest possible cosine where there are fewer."""
-    if similarities.shape[1] < count:
-        return np.full(len(similarities), -1.0)
-    return np.partition(similarities, -count, axis=1)[:, -count].copy()
-
-
-class _Search(NamedTuple):
-    """What tasks do with one block of vectors."""
-
-    pivots: Broadcast
-    size: int
-    k: int
-    reach: float
-
-    def cells_of(self, vectors: pa.Array) -> pa.Array:
-        nearest = np.empty(len(vectors), np.int32)
-        for rows, similarities in _similarities(_units(vectors, self.size), self.pivots.value):
-            nearest[rows] = similarities.argmax(axis=1)
-        return pa.array(nearest)
-
-    def plan(self, block: pa.Table) -> pa.Table:
-        """For each point of one cell, a ``floor`` for its k-th similarity and the ``cells`` that it has to search."""
-        units, pivots, home = self._units_of(block), self.pivots.value, block["cell"][0].as_py()
-        floors = np.concatenate([_lowest_of_best(among, self.k + 1) for _, among in _similarities(units, units)])
-        radii = np.sqrt(np.maximum(2 - 2 * floors, 0)) * np.where(floors > -1, self.reach, 1)
-        pivot_gaps = np.linalg.norm(pivots - pivots[home], axis=1)
-
-        counts, cells = [], []
-        for rows, similarities in _similarities(units, pivots):
-            # A border lies midway between two pivots; a point's distance from it is its lead divided by their gap.
-            near = similarities[:, [home]] - similarities <= radii[rows, None] * pivot_gaps + ROUNDING
-            counts.append(near.sum(axis=1))
-            cells.append(np.nonzero(near)[1])
-        offsets = np.concatenate([[0], *counts]).cumsum()
-        searched = pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(cells).astype(np.int32))
-        return pa.table({"apply_no": block["apply_no"], "vector": block["vector"], "floor": floors, "cells": searched})
-
-    def best(self, probes: pa.Table, members: pa.Table) -> pa.Table:
-        """Each probe's ``k`` best members other than itself, as far as they reach its floor."""
-        asking, asking_numbers = self._units_of(probes), probes["apply_no"].to_numpy()
-        offered, offered_numbers = self._units_of(members), members["apply_no"].to_numpy()
-        floors = probes["floor"].to_numpy()
-
-        found = [(asking_numbers[:0], offered_numbers[:0], floors[:0])]
-        for rows, similarities in _similarities(asking, offered):
-            probe, member = self._contenders(similarities, floors[rows])
-            probe += rows.start
-            others = asking_numbers[probe] != offered_numbers[member]
-            probe, member = probe[others], member[others]
-            # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
-            cosines = np.einsum("ij,ij->i", asking[probe], offered[member]).clip(-1, 1)
-            order = np.lexsort((offered_numbers[member], -cosines, probe))
-            best = order[np.arange(len(order)) - probe.searchsorted(probe) < self.k]
-            found.append((asking_numbers[probe[best]], offered_numbers[member[best]], cosines[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["apply_no", "neighbour_no", "similarity"])
-
-    def _contenders(self, similarities: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and column of each similarity that reaches its row's floor and is among the row's k + 1 best."""
-        hopeful = np.flatnonzero(similarities.max(axis=1, initial=-np.inf) >= floors - ROUNDING)
-        similarities = similarities[hopeful]
-        needed = np.maximum(_lowest_of_best(similarities, self.k + 1), floors[hopeful]) - ROUNDING
-        rows, columns = np.nonzero(similarities >= needed[:, None])
-        return hopeful[rows], columns
-
-    def _units_of(self, block: pa.Table) -> np.ndarray:
-        return _units(block["vector"].combine_chunks(), self.size)

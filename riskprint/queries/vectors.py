@@ -32,8 +32,8 @@ def mean_application_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every application, ten others with the most similar vectors; about 97% of them are the true ten."""
-    return nearest_neighbours(*_vectors_and_size(spark, data_dir))
+    """For every application, ten others with the most similar vectors; nearly all of them are the true ten."""
+    return nearest_neighbours(*_vectors_and_size(spark, data_dir)).drop("comparisons")
 
 
 def cluster_applications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from riskprint.operators.app_vectors import learn_app_vectors
 from riskprint.operators.application_vectors import segment
-from riskprint.operators.neighbours import nearest_neighbours
+from riskprint.operators.neighbours import NeighbourSearch, nearest_neighbours
 from riskprint.queries import vectors as queries
 from riskprint.queries.vectors_sql import MEAN_APPLICATION_VECTORS_SQL
 from riskprint.tokens import TOKENS
@@ -45,16 +45,33 @@ def test_nearly_all_true_neighbours_are_found(spark, large_dir):
     assert np.mean(similarities[::20] >= tenth - 1e-9) > 0.95
 
 
-def test_full_reach_is_exact_with_copies_and_split_cells(spark):
+def test_a_search_of_every_cell_is_exact_with_copies_and_split_cells(spark):
     vectors = np.random.default_rng(1).normal(size=(3_000, 5))
     vectors[::3] = vectors[0]
     _, _, neighbours, _ = neighbour_table(
-        nearest_neighbours(as_frame(spark, vectors), 5, k=4, reach=1, block_rows=300), 4
+        nearest_neighbours(as_frame(spark, vectors), 5, 4, NeighbourSearch(depth=30, block_rows=300)), 4
     )
     cosines = (units(vectors) @ units(vectors).T).round(13) - 3 * np.eye(len(vectors))
     assert np.array_equal(neighbours, np.argsort(-cosines, kind="stable")[:, :4])
 
 
+def test_ten_times_the_vectors_cost_about_the_same_comparisons_each(spark):
+    def searched(count):
+        vectors = units(np.random.default_rng(3).normal(size=(count, 6)))
+        found = nearest_neighbours(as_frame(spark, vectors), 6, 5, NeighbourSearch(depth=10, cell_rows=100)).toArrow()
+        similarities = found.sort_by("apply_no")["similarity"].to_numpy().reshape(count, 5)[::40]
+        assert np.mean(similarities >= np.sort(vectors[::40] @ vectors.T)[:, [-6]] - 1e-9) > 0.95
+        return np.mean(found["comparisons"].to_numpy())
+
+    assert searched(30_000) < 1.4 * searched(3_000)
+
+
+def test_a_search_through_several_levels_finds_nearly_all_neighbours(spark):
+    vectors = units(np.random.default_rng(4).normal(size=(3_000, 4)))
+    found = nearest_neighbours(as_frame(spark, vectors), 4, 3, NeighbourSearch(cell_rows=10, block_rows=200))
+    assert np.mean(neighbour_table(found, 3)[3] >= np.sort(vectors @ vectors.T)[:, [-4]] - 1e-9) > 0.95
+
+
 def test_with_few_applications_all_others_are_neighbours(spark):
     own, _, neighbours, similarities = neighbour_table(
         nearest_neighbours(as_frame(spark, [[1, 0], [-1, 0], [0, 0], [0, 2]]), 2), 2
@@ -92,6 +109,11 @@ def test_segments_do_not_depend_on_layout(spark):
     assert first == second
 
 
+def test_segments_tell_whether_they_converged(spark):
+    frame = as_frame(spark, np.random.default_rng(2).normal(size=(300, 3)))
+    assert segment(frame, 3, 5).converged and not segment(frame, 3, 5, max_passes=2).converged
+
+
 @pytest.mark.parametrize(("distinct", "expected"), [(1, 1), (3, 3), (5, 4)])
 def test_no_segment_is_empty_while_two_vectors_share_one(spark, distinct, expected):
     vectors = [[0.1, 1]] * 500 + [[0.1 + 1e-9 * step, 1] for step in range(distinct)]
