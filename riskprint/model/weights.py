@@ -65,14 +65,14 @@ class Architecture:
         return {name: shape for part in parts for name, shape in of_part[part].items()}
 
     @classmethod
-    def of_tensors(cls, tensors: Mapping[str, np.ndarray]) -> Architecture:
-        """The sizes that a bare set of tensors implies; heads, input length and dropout keep their defaults."""
+    def of_tensors(cls, tensors: Mapping[str, np.ndarray], heads: int = heads) -> Architecture:
+        """The sizes that a bare set of tensors implies; input length and dropout keep their defaults."""
         for name in ("token", "b0.ffn_in.weight"):
             if name not in tensors or tensors[name].ndim != 2:
                 raise ModelError(f"the model lacks the matrix {name}")
         (vocab_size, token_size), (ffn_size, hidden_size) = tensors["token"].shape, tensors["b0.ffn_in.weight"].shape
         layers = 1 + max(int(found[1]) for name in tensors if (found := re.match(r"b(\d+)\.", name)))
-        return cls(vocab_size, MAX_LEN, token_size, hidden_size, layers, ffn_size=ffn_size)
+        return cls(vocab_size, MAX_LEN, token_size, hidden_size, layers, heads, ffn_size)
 
 
 class TensorReport(NamedTuple):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskprint.model.weights import BACKBONE, EMBEDDINGS, MASKED_HEAD, Model
 from riskprint.operators import drift, masked_tokens
+from riskprint.operators.explanations import flag_reasons
 from riskprint.operators.inference import Scorer
 from riskprint.operators.labels import OOT, TRAIN, labelled_lists
 from riskprint.plans import scoring
@@ -47,6 +48,12 @@ def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored.select("apply_no", "apps", "unknown", "probs"), new_folder(spark, "scores"))
 
 
+def explain_flagged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every list that the saved classifier flags as a default, its score without each of its apps, ranked."""
+    lists = spread(read_table(spark, data_dir, "encoded_lists"))
+    return flag_reasons(lists, Scorer(spark, _classifier(spark, data_dir)), saved_vocabulary(spark, data_dir))
+
+
 def evaluate_out_of_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the saved classifier's scores on the out-of-time set, and return their AUC and KS."""
     labelled = labelled_lists(*read_statements_and_lists(spark, data_dir), splits=(OOT,))

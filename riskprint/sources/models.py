@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from riskprint.model.batches import as_vectors
 from riskprint.model.weights import Architecture, Model, ModelError, check_tensors
 from riskprint.sources import files
+from riskprint.sources.safetensors import CONFIG_FILE, TENSOR_FILE, read_checkpoint
 from riskprint.sources.tables import COLUMNS, schema_of, table_path
 
 log = logging.getLogger(__name__)
@@ -38,13 +39,19 @@ def save_model(spark: SparkSession, model: Model, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str, parts: tuple[str, ...]) -> Model:
-    """Load the given parts from a folder written by ``save_model``, or from a bare table of weights.
+    """Load the given parts from a folder written by ``save_model``, a safetensors checkpoint or a table of weights.
 
     A missing, misshapen or non-finite tensor is an error, and an unexpected one is logged.
     """
     described = files.read_json(spark, files.join(path, ARCHITECTURE_FILE))
-    tensors = _read_tensors(spark, files.join(path, WEIGHTS_FILE) if described else path)
-    architecture = Architecture(**described) if described else Architecture.of_tensors(tensors)
+    if described:
+        tensors, architecture = _read_tensors(spark, files.join(path, WEIGHTS_FILE)), Architecture(**described)
+    elif config := files.read_json(spark, files.join(path, CONFIG_FILE)):
+        _check_size(spark, files.join(path, TENSOR_FILE))
+        tensors, architecture = read_checkpoint(files.read_bytes(spark, files.join(path, TENSOR_FILE)), config)
+    else:
+        tensors = _read_tensors(spark, path)
+        architecture = Architecture.of_tensors(tensors)
     report = check_tensors(tensors, architecture, parts)
     log.log(logging.WARNING if any(report) else logging.INFO, "loading %s of %s: %s", ", ".join(parts), path, report)
     return Model.of_tensors(tensors, architecture, parts)
@@ -55,12 +62,16 @@ def saved_model(spark: SparkSession, data_dir: str, *parts: str) -> Model:
     return load_model(spark, table_path(data_dir, "model_weights"), parts)
 
 
-def _read_tensors(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+def _check_size(spark: SparkSession, path: str) -> None:
     size = files.footprint(spark, path).size
     if size == 0:
         raise FileNotFoundError(f"there is no model at {path}")
     if size > MAX_MODEL_BYTES:
         raise ModelError(f"{path} takes {size:,} bytes, too many to copy to every executor")
+
+
+def _read_tensors(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    _check_size(spark, path)
     table = spark.read.schema(schema_of(COLUMNS["model_weights"])).parquet(path).toArrow().sort_by("row_no")
     tensors = {}
     for name in pc.unique(table["tensor"]).to_pylist():

@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -171,3 +173,41 @@ def test_tokens_beyond_the_model_are_refused(spark, small_dir):
         scored_uploads(read_uploads(spark, small_dir), Vocabulary(("a", "b")), model)
     with pytest.raises(Exception, match="no vector"):
         spark.createDataFrame([([-1],)], "tokens array<int>").select(Scorer(spark, model).embedding("tokens")).collect()
+
+
+def test_flagged_lists_are_scored_without_each_of_their_apps(spark, messy_dir, plain, lists):
+    names, expected = {row["token"]: row["app"] for row in table_records(messy_dir, "saved_vocab")}, []
+    for apply_no, tokens in lists:
+        kept = (tokens or [])[:198]
+        probs = plain.default_probability(kept)
+        apps = {token for token in kept if token >= 5 and probs > 0.5}
+        trials = sorted((plain.default_probability([other for other in kept if other != app]), app) for app in apps)
+        for rank, (without, token) in enumerate(trials, 1):
+            reason = {"token": token, "app": names[token], "probs_without": without, "reason_rank": rank}
+            expected.append({"apply_no": apply_no, "probs": probs, **reason})
+    assert expected
+    assert_same_rows(records(inference.explain_flagged_scores(spark, messy_dir)), expected)
+
+
+def test_a_safetensors_checkpoint_is_loaded(spark, tmp_path):
+    model = Model.untrained(Architecture(30, 12, 2, 4, layers=2, heads=2, ffn_size=6), CLASSIFIER, seed=1)
+    outer = {"emb_norm": "app_embeddings.LayerNorm", "proj": "app_embeddings.proj", "classifier": "classifier"}
+    inner = {"ffn_in": "intermediate", "ffn_out": "output", "ln1": "ln1", "ln2": "ln2"}
+    inner |= {name: f"attention.{name}_proj" for name in ("q", "k", "v", "out")}
+    layers = outer | {f"b{n}.{own}": f"bert.layers.{n}.{theirs}" for n in (0, 1) for own, theirs in inner.items()}
+    header, data = {"__metadata__": {"format": "pt"}}, b""
+    for name, tensor in model.tensors().items():
+        layer, _, kind = name.rpartition(".")
+        theirs = f"{layers[layer]}.{kind}" if layer else "app_embeddings.word_embeddings.weight"
+        header[theirs] = {"dtype": "F32", "shape": tensor.shape, "data_offsets": [len(data), len(data) + tensor.nbytes]}
+        data += tensor.tobytes()
+    written = json.dumps(header).encode()
+    content = len(written).to_bytes(8, "little") + written + data
+    (tmp_path / "model.safetensors").write_bytes(content)
+    (tmp_path / "config.json").write_text('{"app_config": {"num_attention_heads": 2, "max_position_embeddings": 12}}')
+
+    loaded = load_model(spark, str(tmp_path), CLASSIFIER_PARTS)
+    assert loaded.architecture == model.architecture and np.array_equal(loaded.values, model.values)
+    (tmp_path / "model.safetensors").write_bytes(content[:-4])
+    with pytest.raises(ModelError, match="damaged"):
+        load_model(spark, str(tmp_path), CLASSIFIER_PARTS)
