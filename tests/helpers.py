@@ -3,14 +3,30 @@
 import json
 import math
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 
+from riskprint.model.weights import Architecture
+from riskprint.plans.finetuning import Finetuning
+from riskprint.plans.pretraining import Pretraining
 from riskprint.sources.tables import UPLOAD_SOURCES
 
+# Settings under which the training jobs take seconds.
+NARROW = Architecture(token_size=32, hidden_size=32, layers=1, ffn_size=64)
+SMALL_PRETRAINING = Pretraining(NARROW, replace(Pretraining.training, epochs=3, learning_rate=1e-2, batch_size=64))
+SMALL_FINETUNING = Finetuning(NARROW, replace(Finetuning.training, learning_rate=1e-2, batch_size=64))
+SMALL_SETTINGS = {
+    "pretrain_transformer": [Pretraining(NARROW, replace(Pretraining.training, learning_rate=5e-3, workers=2))],
+    "pretrain_masked_predictor": [SMALL_PRETRAINING],
+    "finetune_transformer": [SMALL_FINETUNING],
+    "finetune_risk_classifier": [SMALL_FINETUNING],
+    "raw_uploads_to_risk_model": [SMALL_PRETRAINING, SMALL_FINETUNING],
+}
+
 
 def records(frame):
     return frame.toArrow().to_pylist()
