@@ -11,11 +11,14 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from riskprint.llm.arrays import offsets_of, places_in, ranges
-from riskprint.llm.texts import ALPHANUMERIC, split_words
+from riskprint.llm.texts import ALPHANUMERIC, hash_spans, split_words
 
 # Words are hashed to this many bits. Only the buckets met in training are stored; all others embed as zeros.
 BUCKET_BITS = 30
 
+# A word's vector is the sum of its own embedding and that of its first bytes, which its inflections share.
+STEM_BYTES = 6
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -49,7 +52,7 @@ class TextCnn:
     output_bias: np.ndarray
 
     def chances(self, buckets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each text, given as the buckets of its words."""
+        """The chance of label 1 for each text, given as ``word_buckets`` returns it."""
         windows, starts = self.windows(places_in(buckets, self.buckets), offsets)
         pooled = np.full((len(self.filters), len(starts) - 1), -np.inf, np.float32)
         for first in range(0, len(windows), 8192):
@@ -62,21 +65,27 @@ class TextCnn:
 
     def windows(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows under each window, and the texts' offsets among windows. Zeros surround every text."""
-        width, sizes = self.filters.shape[1] // self.embeddings.shape[1], np.diff(offsets)
+        width, sizes = self.filters.shape[1] // self.embeddings.shape[1], np.diff(offsets) // 2
         starts = offsets_of(sizes + width)
-        padded = np.full(starts[-1] + width - 1, -1, np.int32)
-        padded[ranges(starts[:-1] + width, sizes)] = rows
-        return sliding_window_view(padded, width), starts
+        padded = np.full((starts[-1] + width - 1, 2), -1, np.int32)
+        padded[ranges(starts[:-1] + width, sizes)] = rows.reshape(-1, 2)
+        return sliding_window_view(padded, width, axis=0), starts
+
+    def embedded(self, windows: np.ndarray) -> np.ndarray:
+        """Each window's word vectors, end to end."""
+        words, stems = (self.embeddings.take(windows[:, part], axis=0) for part in (0, 1))
+        return (words + stems).reshape(len(windows), -1)
 
     def responses(self, windows: np.ndarray) -> np.ndarray:
         """A row per filter and a column per window."""
-        return self.filters @ self.embeddings.take(windows, axis=0).reshape(len(windows), -1).T
+        return self.filters @ self.embedded(windows).T
 
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all words, without case or punctuation, and the offsets of the texts."""
+    """For each word, without case or punctuation, its bucket and that of its stem; and the offsets of the texts."""
     words = split_words(texts, ALPHANUMERIC)
-    return (words.hashes >> 64 - BUCKET_BITS).astype(np.int32), words.offsets
+    stems = ~hash_spans(words.data, words.starts, np.minimum(words.ends, words.starts + STEM_BYTES))
+    return (np.stack([words.hashes, stems], axis=1) >> 64 - BUCKET_BITS).astype(np.int32).ravel(), 2 * words.offsets
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray, design: Architecture) -> TextCnn:
@@ -123,8 +132,8 @@ def gradients(
 
     errors = weights * (_sigmoid(features @ model.output + model.output_bias) - labels)
     of_pooled = errors[:, None] * model.output * kept * (features > 0)
-    seen = model.embeddings[windows[best]].reshape(*best.shape, -1)
-    of_seen = (of_pooled[:, :, None] * model.filters).reshape(-1, model.embeddings.shape[1])
+    seen = model.embedded(windows[best.ravel()]).reshape(*best.shape, -1)
+    of_seen = (of_pooled[:, :, None] * np.tile(model.filters, 2)).reshape(-1, model.embeddings.shape[1])
     touched, slots = np.unique(windows[best].ravel(), return_inverse=True)
     of_rows = np.stack([np.bincount(slots, column) for column in of_seen.T], axis=1)
     dense = np.einsum("tf,tfi->fi", of_pooled, seen), of_pooled.sum(axis=0), errors @ features, errors.sum(keepdims=True)

@@ -40,8 +40,8 @@ def fit_toxicity_filter(
     docs: DataFrame,
     labels: DataFrame,
     design: Architecture = Architecture(),
-    max_per_class: int = 8_000,
-    max_words: int = 8_000_000,
+    max_per_class: int = 5_000,
+    max_words: int = 5_000_000,
     calibration_share: float = 0.15,
 ) -> ToxicityFilter:
     """Learn from the documents whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
@@ -126,7 +126,8 @@ def _sample(
 
     def hashed(rows: pa.RecordBatch) -> dict:
         buckets, offsets = word_buckets(rows["text"])
-        return {"doc_id": rows["doc_id"], "toxic": rows["toxic"], "size": np.diff(offsets), "words": pack(buckets, offsets)}
+        words = {"size": np.diff(offsets) // 2, "words": pack(buckets, offsets)}
+        return {"doc_id": rows["doc_id"], "toxic": rows["toxic"], **words}
 
     by_chance = [F.xxhash64("doc_id"), "doc_id"]
     clean, toxic = (marks.where(F.col("toxic") == label).orderBy(by_chance).limit(max_per_class) for label in (0, 1))

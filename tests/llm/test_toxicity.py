@@ -25,7 +25,7 @@ def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
     embeddings = np.vstack([random.normal(size=(5, 3)), np.zeros(3)])
     network = TextCnn(np.arange(5), embeddings, *(random.normal(size=size) for size in ((4, 6), 4, 4, 1)))
-    rows, offsets, labels = np.array([0, 3, -1, 2, 4, 4, 1]), np.array([0, 4, 4, 7]), np.array([1, 0, 0])
+    rows, offsets, labels = random.integers(-1, 5, 14), np.array([0, 8, 8, 14]), np.array([1, 0, 0])
     touched, of_rows, dense = gradients(network, rows, offsets, labels, np.ones(3), np.ones((3, 4)))
     of_embeddings = np.zeros((5, 3))
     of_embeddings[touched] = of_rows
