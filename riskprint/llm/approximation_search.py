@@ -75,7 +75,11 @@ def build_approximation_file(vectors: DataFrame, max_k: int, bits: int = 8) -> A
 
 
 def search(
-    index: ApproximationFile, queries: DataFrame, k: int, metric: str = "inner_product", block_values: int = BLOCK_VALUES
+    index: ApproximationFile,
+    queries: DataFrame,
+    k: int,
+    metric: str = "inner_product",
+    block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
     """For each ``query_id`` and ``vector``, the ``k`` best rows other than the one with its id, by ``rank`` from 1.
 
@@ -173,7 +177,8 @@ def _read_in_bound_order(
         read = unread if count is None else work.keep(leading(unread, "lower", count))
         with_vectors = salted_join(read, exact.drop("cell"), "vec_id").join(asked.toDF("query_id", "query"), "query_id")
         measured = with_vectors.select("query_id", "vec_id", distance.alias("distance"))
-        nearest = work.keep(leading(measured if nearest is None else measured.union(nearest.drop("rank")), "distance", k))
+        known = measured if nearest is None else measured.union(nearest.drop("rank"))
+        nearest = work.keep(leading(known, "distance", k))
 
         kth = nearest.where(F.col("rank") == k).select("query_id", "distance")
         open_still = unread.join(kth, "query_id").where("lower <= distance").drop("distance")

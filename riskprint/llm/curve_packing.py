@@ -31,7 +31,9 @@ TOKENS_PER_RANGE = 1 << 24
 MAX_RANGES = 200_000
 
 _ENCODED_AT_ONCE = 4 << 20
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary"
+_PIECES = (
+    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long, ids binary"
+)
 
 
 def pack_along_curve(

@@ -94,11 +94,16 @@ def drop_contaminated(
 
 
 def _searches(
-    docs: DataFrame, benchmark: DataFrame, evidence: Evidence, reduction: Reduction, answer: str | None, block_bytes: int
+    docs: DataFrame,
+    benchmark: DataFrame,
+    evidence: Evidence,
+    reduction: Reduction,
+    answer: str | None,
+    block_bytes: int,
 ) -> Iterator[Column]:
     """For each block of the benchmark, the array of its leaks in the column ``text``."""
-    answers = whole_text(answer) if answer else F.lit("")
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answers.alias("answer")).distinct()
+    answers = (whole_text(answer) if answer else F.lit("")).alias("answer")
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answers).distinct()
     space = fit_latent_space(docs, items, reduction)
     total = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 64)).first()[0] or 1
     blocks = math.ceil(total / block_bytes)
@@ -169,7 +174,8 @@ class ItemIndex:
         forwards, backwards = SubsequenceMatcher(wanted), SubsequenceMatcher(wanted[::-1])
         step = len(wanted) // 4 + 1
         width = len(wanted) * 3 // 2 + step
-        near = {at for first in firsts for at in range(max(first + stride - width, 0) // step, (first + stride) // step + 1)}
+        middles = (first + stride for first in firsts)
+        near = {at for middle in middles for at in range(max(middle - width, 0) // step, middle // step + 1)}
 
         best = None
         for start in (at * step for at in sorted(near)):
@@ -180,7 +186,7 @@ class ItemIndex:
                 continue
             first = start + end - backwards.longest(words[:end][::-1])[1]
             around = text[max(first - width, 0) : start + end + width + len(answer)].tolist()
-            has_answer = any(around[at : at + len(answer)] == answer for at, word in enumerate(around) if word == answer[0])
+            has_answer = _holds(around, answer)
             if overlap >= evidence.copy_overlap or has_answer:
                 best = (first, start + end, overlap, has_answer)
             if overlap == 1:
@@ -208,5 +214,9 @@ class SubsequenceMatcher:
         return length, needed
 
 
+def _holds(words: list[int], phrase: list[int]) -> bool:
+    return any(words[at : at + len(phrase)] == phrase for at, word in enumerate(words) if word == phrase[0])
+
+
 def _words_of(words: Words, text: int) -> np.ndarray:
     return words.hashes[words.offsets[text] : words.offsets[text + 1]]

@@ -70,10 +70,12 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
         of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
         pairs = salted_join(chained, of_source, "source_region").join(excerpts, "region")
         spans = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
-        found = map_chunks(pairs, partial(_aligned, search=search), f"{spans}, n_words long, edits long, identity double")
+        schema = f"{spans}, n_words long, edits long, identity double"
+        found = map_chunks(pairs, partial(_aligned, search=search), schema)
 
         # Two chains can grow into the same passage.
-        in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", F.desc("end"), "edits", "source_start")
+        pair = Window.partitionBy("doc_id", "source_doc_id")
+        in_order = pair.orderBy("start", F.desc("end"), "edits", "source_start", "source_end")
         reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return materialize(found.withColumn("reach", reach).where("reach IS NULL OR reach < end").drop("reach"))
 

@@ -83,8 +83,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
             links = connected_components(work, links.union(more))
 
         of_bag = work.keep(_with_class(bags, links).select("bag", "class_id"))
-        rows = salted_join(signed.select("doc_id", "bag"), of_bag, "bag")
-        return materialize(rows.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows")))
+        rows = salted_join(signed.select("doc_id", "bag"), of_bag, "bag").groupBy("doc_id")
+        return materialize(rows.agg(F.min("class_id").alias("class_id"), F.count("*").alias("n_rows")))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -135,8 +135,8 @@ def _may_have_partner(texts: DataFrame, likeness: Likeness) -> DataFrame:
         return {"doc_id": docs["doc_id"].take(doc), "shingle": bags.elements, "share": bags.weights / bags.sizes()[doc]}
 
     by_shingle = map_chunks(texts, shingles, "doc_id long, shingle long, share double").groupBy("shingle")
-    holders = by_shingle.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("share").alias("own"))
-    own = holders.where("holders = 1").groupBy("doc_id").agg(F.sum("own").alias("own"))
+    holders = by_shingle.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("share").alias("own"))
+    own = holders.where("n = 1").groupBy("doc_id").agg(F.sum("own").alias("own"))
     return texts.select("doc_id").join(own.where(F.col("own") > 1 - likeness.threshold + 1e-6), "doc_id", "left_anti")
 
 

@@ -61,8 +61,10 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2_000, generated: int
     keys = numbered.select(F.array_join(characters, "").alias("sample"), F.lit(True).alias("is_random"))
 
     vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
-    parts = F.transform(F.sequence(F.lit(0), draw(3, "parts") + 1), lambda part: vocabulary[draw(len(CODE_WORDS), part)])
-    number = F.when(draw(4, "numbered") == 0, F.substring(draw(10**9, "number").cast("string"), 1, draw(9, "digits") + 1))
+    places = F.sequence(F.lit(0), draw(3, "parts") + 1)
+    parts = F.transform(places, lambda place: vocabulary[draw(len(CODE_WORDS), place)])
+    digits = F.substring(draw(10**9, "number").cast("string"), 1, draw(9, "digits") + 1)
+    number = F.when(draw(4, "numbered") == 0, digits)
     phrase = F.concat_ws(" ", parts, number)
     camel = F.concat(F.left(phrase, F.lit(1)), F.substr(F.initcap(phrase), F.lit(2)))
     styles = [(phrase, "_"), (phrase, "-"), (phrase, "/"), (F.upper(phrase), "_"), (F.initcap(phrase), ""), (camel, "")]

@@ -136,7 +136,8 @@ def gradients(
     of_seen = (of_pooled[:, :, None] * np.tile(model.filters, 2)).reshape(-1, model.embeddings.shape[1])
     touched, slots = np.unique(windows[best].ravel(), return_inverse=True)
     of_rows = np.stack([np.bincount(slots, column) for column in of_seen.T], axis=1)
-    dense = np.einsum("tf,tfi->fi", of_pooled, seen), of_pooled.sum(axis=0), errors @ features, errors.sum(keepdims=True)
+    of_filters = np.einsum("tf,tfi->fi", of_pooled, seen)
+    dense = of_filters, of_pooled.sum(axis=0), errors @ features, errors.sum(keepdims=True)
     return touched[touched >= 0], of_rows[touched >= 0], dense
 
 

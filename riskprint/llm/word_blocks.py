@@ -8,7 +8,6 @@ However frequent an n-gram is, its shard hears of it only once from each block.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np

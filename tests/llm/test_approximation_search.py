@@ -38,7 +38,8 @@ def test_results_are_those_of_brute_force(vectors, metric, bits):
 
 def test_the_scan_rules_out_nearly_all_rows(spark):
     points = np.random.default_rng(1).normal(size=(3_000, 16))
-    index = build_approximation_file(spark.createDataFrame(pa.table({"vec_id": range(3_000), "vector": list(points)})), 5)
+    vectors = spark.createDataFrame(pa.table({"vec_id": range(3_000), "vector": list(points)}))
+    index = build_approximation_file(vectors, 5)
     queries = pa.table({"query_id": range(50), "vector": list(points[:50])})
     assert len(approximation_search._scan(index.rows.toArrow(), queries, index.marks, 5, "inner_product")) < 50 * 20
 

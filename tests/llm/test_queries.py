@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from riskprint.llm import queries
+from riskprint.llm.__main__ import main
 from riskprint.llm.queries_sql import ROOT_SCORES_SQL, TOP_INNER_PRODUCTS_SQL
 from riskprint.llm.tokenizing import read_tokenizer_file
 from tests.helpers import assert_same_rows, grouped, plain_auc, records, sql_records, table_records
@@ -31,12 +32,20 @@ def test_the_root_matches_its_statement_and_the_tree_beats_it_on_held_out_text(s
 
 def test_sentences_cover_their_documents(spark, small_dir, texts):
     found = grouped(records(queries.sentence_token_counts(spark, small_dir)), "doc_id")
-    assert {doc_id: "".join(texts[doc_id][row["start"] : row["end"]] for row in found[doc_id]) for doc_id in found} == texts
+    assert {n: "".join(texts[n][row["start"] : row["end"]] for row in found[n]) for n in found} == texts
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_command_line_saves_pieces_that_cover_every_document(small_dir, texts, tmp_path):
+    main(["packed_pieces", "--data-dir", small_dir, "--output", str(tmp_path)])
+    found = grouped(pq.read_table(tmp_path).to_pylist(), "doc_id")
+    assert found.keys() == texts.keys()
+    assert all(sum(piece["length"] for piece in pieces) == pieces[0]["doc_tokens"] for pieces in found.values())
 
 
 def test_classes_match_all_pairs(spark, small_dir, texts):
     found, ids = sorted(queries.near_duplicate_documents(spark, small_dir).collect()), sorted(texts)
-    assert [row.class_id for row in found] == [ids[number] for number in plain_classes([texts[doc_id] for doc_id in ids])]
+    assert [row.class_id for row in found] == [ids[number] for number in plain_classes([texts[n] for n in ids])]
 
 
 def test_toxicity_ranks_held_out_documents_well(spark, large_dir):
@@ -50,7 +59,8 @@ def test_toxicity_ranks_held_out_documents_well(spark, large_dir):
 
 
 def test_inner_products_match_their_statement(spark, small_dir):
-    assert_same_rows(records(queries.top_inner_products(spark, small_dir)), sql_records(TOP_INNER_PRODUCTS_SQL, small_dir))
+    found = records(queries.top_inner_products(spark, small_dir))
+    assert_same_rows(found, sql_records(TOP_INNER_PRODUCTS_SQL, small_dir))
 
 
 def test_removed_bytes_match_a_count_of_every_window(spark, small_dir, texts):

@@ -37,7 +37,8 @@ def test_suffixes_are_ordered_and_compared_to_the_depth(text, depth):
 @pytest.mark.parametrize(("size", "shard_bytes"), [(200, 1 << 19), (64, 1_500)], ids=["plain", "crowded anchors"])
 def test_removal_is_that_of_counting_every_window(spark, size, shard_bytes):
     letters = "".join(np.random.default_rng(0).choice(list("abcdefgh"), 2_000))
-    exact, short, line, split = letters[:size], letters[300 : 299 + size], letters[600 : 596 + size], letters[1_000:][:size]
+    exact, short = letters[:size], letters[300:][: size - 1]
+    line, split = letters[600:][: size - 4], letters[1_000:][:size]
     texts = [
         *[f"<{exact}>", exact, f"<{short}>", f"[{short}]", split[: size // 2], split[size // 2 :], split],
         *["z" * size, "y" * (size + 1), "ab" * 400, "é" * size + "è", "\x00" * (size + 5)],

@@ -32,8 +32,8 @@ def test_every_context_has_a_distribution():
 
 
 def test_unseen_keys_are_told_from_unseen_identifiers(scanner):
-    draw = random.Random(0)
-    keys = ["".join(draw.choices(letters, k=24)) for letters in (*KEY_ALPHABETS, string.ascii_letters) for _ in range(50)]
+    draw, alphabets = random.Random(0), (*KEY_ALPHABETS, string.ascii_letters)
+    keys = ["".join(draw.choices(letters, k=24)) for letters in alphabets for _ in range(50)]
     ordinary = ORDINARY + ["".join(words(4, seed)) for seed in range(100, 400)]
     assert np.mean(list(map(bool, scanner.spans(pa.array(keys))))) > 0.97
     assert [text for text, spans in zip(ordinary, scanner.spans(pa.array(ordinary))) if spans] == []

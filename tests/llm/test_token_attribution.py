@@ -38,7 +38,8 @@ def plain_counts(tokens, sections, rule):
 @pytest.mark.parametrize("rule", RULES)
 def test_tokens_are_allocated_as_the_rule_says(spark, ranks, offsets_of, rule):
     texts = [prose(60, 1), "international banana stand\n\n  alphabetical   order a😀a", *ODD_TEXTS]
-    found = grouped(records(attribute_tokens(documents(spark, enumerate(texts)), cut_at("(?<=a)", "part"), ranks, rule)), "doc_id")
+    docs = documents(spark, enumerate(texts))
+    found = grouped(records(attribute_tokens(docs, cut_at("(?<=a)", "part"), ranks, rule)), "doc_id")
     for doc_id, text in enumerate(texts):
         sections = [(row["start"], row["end"]) for row in found[doc_id]]
         assert "".join((text or "")[start:end] for start, end in sections) == (text or "")
@@ -51,7 +52,8 @@ def test_fields_are_counted_in_the_whole_document(spark, ranks):
     docs = spark.createDataFrame(rows, "doc_id long, title string, note string, text string")
     found = attribute_fields(docs, ["title", "note", "text"], ranks, "proportional", separator="")
     expected = [(1, "title", 5 / 13), (1, "note", 0), (1, "text", 8 / 13)] * 2
-    assert found.select("doc_id", "section", "tokens").collect() == expected + [(None, name, 0) for _, name, _ in expected[:3]]
+    expected += [(None, "title", 0), (None, "note", 0), (None, "text", 0)]
+    assert found.select("doc_id", "section", "tokens").collect() == expected
 
 
 def test_sections_that_do_not_fit_the_text_are_cut_or_completed(spark, ranks):
