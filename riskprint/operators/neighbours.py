@@ -35,7 +35,7 @@ _FOUND = "apply_no bigint, comparisons bigint, nearest array<struct<remoteness:
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """A greater ``depth`` finds more of the true neighbours at a proportional cost. ``block_rows`` affects no result."""
+    """A greater ``depth`` finds more true neighbours at a proportional cost. ``block_rows`` affects no result."""
 
     depth: int = 16
     cell_rows: int = 200
@@ -96,17 +96,20 @@ def _nearest_in_cells(placed: DataFrame, level: int, size: int, count: int, bloc
     probes = visits.select("apply_no", "vector", "cell", so_far)
     is_member = (F.col("visit") == 0) & (F.col("level") >= level)
     members = visits.where(is_member).select("apply_no", "vector", "cell")
-    blocks = F.ceil(F.count("*") / block_rows).alias("rows"), F.ceil(F.count_if(is_member) / block_rows).alias("columns")
+    sizes = {"rows": F.count("*"), "columns": F.count_if(is_member)}
+    blocks = [F.ceil(rows / block_rows).alias(name) for name, rows in sizes.items()]
     crowded = lookup_table(visits.groupBy("cell").agg(*blocks).where("rows > 1"))
 
     def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
         own_blocks, other_blocks = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
-        own_block, every_block = F.pmod(F.hash("apply_no"), own_blocks), F.explode(F.sequence(F.lit(0), other_blocks - 1))
+        own_block = F.pmod(F.hash("apply_no"), own_blocks)
+        every_block = F.explode(F.sequence(F.lit(0), other_blocks - 1))
         split = side.join(crowded, "cell", "left").select(*side.columns, own_block.alias(own), every_block.alias(other))
         # A fixed number of tasks, since these groups cost far more than their bytes suggest.
         keys = ["cell", "row", "column"]
         return split.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys)
 
+    # The two sides of a cogroup may not share columns, so one gets new ones of the same names.
     meetings = in_blocks(probes, "row", "column").cogroup(in_blocks(members.toDF(*members.columns), "column", "row"))
     found = meetings.applyInArrow(lambda asking, offered: _best(asking, offered, size, count), _FOUND)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)

@@ -98,7 +98,8 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path at which there is nothing yet, creating its folders."""
     (system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
-    if system.exists(destination) or not (system.mkdirs(destination.getParent()) and system.rename(origin, destination)):
+    is_free = not system.exists(destination) and system.mkdirs(destination.getParent())
+    if not (is_free and system.rename(origin, destination)):
         raise OSError(f"could not move {source} to {target}")
 
 

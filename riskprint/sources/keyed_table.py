@@ -86,10 +86,10 @@ class KeyedTable:
         reader = self.spark.read.schema(self.schema)
         if not parts:
             return reader.parquet().limit(0)
-        tables = (reader.parquet(files.join(self.path, part.name)) for part in parts)
-        oldest, *newer = (
-            rows if only is None else rows.join(only, only.columns, "left_semi").select(*rows.columns) for rows in tables
-        )
+        tables = [reader.parquet(files.join(self.path, part.name)) for part in parts]
+        if only is not None:
+            tables = [rows.join(only, only.columns, "left_semi").select(*rows.columns) for rows in tables]
+        oldest, *newer = tables
         if not newer:
             return oldest
         changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(newer)))

@@ -1,4 +1,4 @@
-"""Checkpoints of the same network that were trained elsewhere and saved as ``model.safetensors`` and ``config.json``."""
+"""Checkpoints of the same network trained elsewhere, saved as ``model.safetensors`` and ``config.json``."""
 
 from __future__ import annotations
 

@@ -31,7 +31,8 @@ CASES = [
     (upload((A, '"Ａ"'), (B, '"\U0001f3b2"')), ["b", "a"], "valid"),
     (upload((A, "null")), ["a"], "valid"),
     (upload(("0.0001", 3), ("12345678.5", 2), ("1e400", 1)), ["0.0001", "12345678.5", "Infinity"], "valid"),
-    (upload(("-1e7", 4), ("1e16", 3), ("2.5e-5", 2), ('"1.0E7"', 1)), ["-10000000.0", "1e+16", "2.5e-05", "1.0E7"], "valid"),
+    (upload(("-1e7", 2), ("1e16", 1)), ["-10000000.0", "1e+16"], "valid"),
+    (upload(("2.5e-5", 2), ('"1.0E7"', 1)), ["2.5e-05", "1.0E7"], "valid"),
     ('[{"appName":"a"}],[{"lastUpdateTime":-8613577402911046303}]]} junk', [], "malformed"),
     (upload((12, 3), ("true", 2), ('{"b": [1.50], "a": null}', 1)), ["12", "true", '{"b":[1.5],"a":null}'], "valid"),
     (upload((r'" é\t\"},{"', 1), ('""', 0)), [' é\t"},{', ""], "valid"),

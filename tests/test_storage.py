@@ -53,7 +53,7 @@ def test_a_replaced_output_is_kept_beside_the_new_one(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "table"))
-    failing = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("stopped")).alias("id"))
+    failing = spark.range(8).selectExpr("if(id < 7, id, raise_error('stopped')) AS id")
     with pytest.raises(Exception, match="stopped"):
         write_table(failing, str(tmp_path / "table"))
     assert len(pq.read_table(tmp_path / "table")) == 3 and not (tmp_path / "_replaced").exists()
