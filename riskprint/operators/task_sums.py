@@ -51,8 +51,10 @@ def sum_over_tasks(
     if size * tasks > max_fetched_values:
         adders = min(tasks, math.ceil(size / piece_size))
         pieces = pieces.repartitionById(adders, "piece").sortWithinPartitions("piece", "task").mapInArrow(add, _PIECES)
-    fetched = pieces.toArrow().sort_by([("piece", "ascending"), ("task", "ascending")])
-    return np.concatenate([added for _, added in _added(fetched.to_batches(), dtype)] or [np.zeros(size, dtype)])
+    total, fetched = np.zeros(size, dtype), pieces.toArrow()
+    for piece, _, row in sorted(zip(fetched["piece"].to_pylist(), fetched["task"].to_pylist(), range(len(fetched)))):
+        total[piece * piece_size :][:piece_size] += np.frombuffer(fetched["values"][row].as_buffer(), dtype)
+    return total
 
 
 class RepeatedScan:
