@@ -88,7 +88,7 @@ def _accumulated(rows: DataFrame, by: Sequence[str], order: str, measures: Seque
 def _range_edges(counts: DataFrame, value: str) -> list[float]:
     """Edges that make ranges of about equal size. They come from a sketch, which affects nothing but that balance."""
     ranges = min(RANGES_PER_TASK * shuffle_width(counts.sparkSession), MAX_RANGES)
-    return sorted(set(counts.approxQuantile(value, [step / ranges for step in range(ranges)], 0.5 / ranges)))
+    return sorted(set(counts.approxQuantile(value, [step / ranges for step in range(ranges)], 0.5 / ranges))) or [0.0]
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int = 10, measure: str = "n") -> DataFrame:

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskprint.operators.joins import MAX_BROADCAST_KEYS
 from riskprint.sources import files
 
 # Changes are folded into the oldest part only once they have reached this share of its size.
@@ -95,7 +96,10 @@ class KeyedTable:
         changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-i)) for i, rows in enumerate(newer)))
         values = [F.min_by(name, "_age").alias(name) for name in oldest.columns if name not in self.keys]
         latest = changes.groupBy(*self.keys).agg(*values) if values else changes.select(*self.keys).distinct()
-        return oldest.join(changes, self.keys, "left_anti").unionByName(latest).select(*oldest.columns)
+        replaced = changes.select(*self.keys)
+        if only is None and replaced.count() <= MAX_BROADCAST_KEYS // len(self.keys):
+            replaced = F.broadcast(replaced)
+        return oldest.join(replaced, self.keys, "left_anti").unionByName(latest).select(*oldest.columns)
 
     def _fold(self, parts: Sequence[_Part]) -> None:
         """Replace many parts by one. They stay until the next fold, for the readers that have them open."""
