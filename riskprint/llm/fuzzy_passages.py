@@ -49,7 +49,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     The source is earlier: it has a smaller id, or lies further up in the same text. A passage has
     ``n_words``, and ``edits`` words must be inserted, deleted or replaced to turn it into its source;
     ``identity`` is the share of the longer of the two that needs none. Words are split at white space and
-    compared in lower case. Text that many sources hold is reported with enough of them to cover it.
+    compared in lower case. Text that many documents hold is reported with the first to hold each part.
 
     Empty, null and short texts have no passages. Rows that share an id are taken to be repeats of one
     document, which does not repeat itself by that; rows with a null id take no part.
@@ -153,8 +153,9 @@ def _chained(docs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
 def _maximal_matches(lists: pa.ListArray, min_words: int) -> list[np.ndarray]:
     """Unite matches that continue one another; return their document, source, start, source start and size in order.
 
-    A match of ``min_words`` is sure to be reported. Of these only enough are kept to cover the same words,
-    and a shorter match within them is dropped. Periodic text would otherwise give a passage per word.
+    A match of ``min_words`` is sure to be reported. Of these each source's longest is kept, and only as
+    many others as cover the same words; a shorter match within them is dropped. Periodic text would
+    otherwise give a passage per word.
     """
     matches, offsets = unnest(lists)
     source, starts, source_starts, sizes = numbers(matches, "source_id", "start", "source_start", "size")
@@ -175,6 +176,8 @@ def _maximal_matches(lists: pa.ListArray, min_words: int) -> list[np.ndarray]:
             cover.append(match)
     kept = np.append(0, high[cover])[low[cover].searchsorted(low, "right")] < high
     kept[sure], kept[cover] = False, True
+    by_size = sure[np.lexsort(((starts - ends)[sure], source[sure], doc[sure]))]
+    kept[by_size[arrays.run_heads(doc[by_size], source[by_size])]] = True
 
     order = np.lexsort((starts, source, doc))
     return [column[order[kept[order]]] for column in (doc, source, starts, starts + diagonal, ends - starts)]
