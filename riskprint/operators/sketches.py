@@ -18,12 +18,19 @@ QUANTILE_ACCURACY = 10_000
 # Distinct counts keep 2 ** 15 hashes: exact up to that many, and a standard error of 0.55% beyond.
 DISTINCT_SKETCH_BITS = 15
 
+MERGERS = 500
+
 
 def few_sketches(rows: DataFrame) -> DataFrame:
-    """Let tasks read several files each, so that the sketches to merge grow with the cluster, not the data."""
+    """Let tasks read several files each, since Spark's quantile sketches cannot be merged in two stages."""
     return rows.coalesce(4 * shuffle_width(rows.sparkSession))
 
 
+def _merger() -> Column:
+    """Which of a few hundred reducers merges a task's sketch, so that none has to merge all of them."""
+    return (F.spark_partition_id() % MERGERS).alias("_merger")
+
+
 def sketched_quantiles(value: str, fractions: Sequence[float]) -> Column:
     """An aggregate: the array of a group's approximate quantiles, each of them one of its values."""
     return F.percentile_approx(value, array_literal(fractions, "double"), QUANTILE_ACCURACY)
@@ -86,9 +93,14 @@ def frequent_apps(lists: DataFrame, names: str, share: float = 0.001) -> DataFra
     """
     counters, candidates = math.ceil(16 / share), math.ceil(2 / share)
     apps = lists.select(F.explode_outer(names).alias("app")).where(F.col("app").isNotNull())
-    top = F.call_function("approx_top_k", F.col("app"), F.lit(candidates), F.lit(counters))
-    estimates = few_sketches(apps).agg(F.count("*").alias("_all"), top.alias("_top")).select("_all", F.inline("_top"))
-    reported = estimates.where(F.col("count") >= 0.75 * share * F.col("_all"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("app"), F.lit(counters))
+    # Spark cannot combine no sketches at all, so one nameless row is always there.
+    apps = apps.union(lists.sparkSession.range(1, numPartitions=1).select(F.lit(None)))
+    parts = apps.groupBy(_merger()).agg(F.count("app").alias("_all"), sketch.alias("_top"))
+    merged = F.call_function("approx_top_k_combine", F.col("_top"), F.lit(counters))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(candidates))
+    estimates = parts.agg(F.sum("_all").alias("_all"), top.alias("_top")).select("_all", F.inline("_top"))
+    reported = estimates.where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("_all")))
     return reported.select(F.col("item").alias("app"), F.col("count").alias("occurrences"))
 
 
@@ -103,11 +115,13 @@ def distinct_apps_by_month(lists: DataFrame, names: str, time: str) -> DataFrame
     )
     # The sketch would skip the empty name, so it is given hashes.
     hashed = F.when(F.col("app").isNotNull(), F.xxhash64("app"))
-    months = few_sketches(entries).groupBy("month").agg(
+    parts = entries.groupBy("month", _merger()).agg(
         total((F.coalesce("place", F.lit(0)) == 0).cast("long")).alias("uploads"),
         F.theta_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("sketch"),
     )
-    so_far = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS).over(Window.orderBy("month"))
+    united = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)
+    months = parts.groupBy("month").agg(total("uploads").alias("uploads"), united.alias("sketch"))
+    so_far = united.over(Window.orderBy("month"))
     return months.select(
         month_of("month").alias("month"),
         "uploads",
