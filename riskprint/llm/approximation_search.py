@@ -9,12 +9,12 @@ beat the k-th result.
 from __future__ import annotations
 
 import math
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskprint.llm.arrays import offsets_of, owners, pack, ranges, unpack
@@ -28,6 +28,9 @@ MAX_DIMENSIONS = 16_384
 # The values in a block of cells, and the bounds that a task works out at once.
 BLOCK_VALUES, _BOUNDS_AT_ONCE = 1 << 20, 1 << 19
 
+# Each wave of the scan covers this many times the blocks of those before it.
+_WAVE_GROWTH = 8
+
 # Bounds are widened by this share of the largest possible distance, against rounding.
 _SLACK = 1e-11
 
@@ -91,7 +94,7 @@ def search(
         raise ValueError(f"metric must be one of {METRICS}, and k from 1 to the index's max_k")
     with workspace(queries.sparkSession, "vector-search") as work:
         asked = work.keep(_usable(queries, "query_id").distinct())
-        unread = work.keep(_candidates(index, asked, k, metric, block_values))
+        unread = _candidates(work, index, asked, k, metric, block_values)
         nearest = _read_in_bound_order(work, unread, asked, index.rows, k, metric)
         score = 0.0 - F.col("distance") if metric == "inner_product" else F.col("distance")
         return materialize(nearest.select("query_id", "rank", "vec_id", score.alias("score")))
@@ -110,34 +113,55 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _candidates(index: ApproximationFile, asked: DataFrame, k: int, metric: str, block_values: int) -> DataFrame:
-    """Let every block of queries scan every block of cells."""
+def _leading(rows: DataFrame, by: str, count: int) -> DataFrame:
+    """Each query's first rows with their ``rank``. Spark applies the limit before the shuffle too."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(by, "vec_id"))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _candidates(
+    work: Workspace, index: ApproximationFile, asked: DataFrame, k: int, metric: str, block_values: int
+) -> DataFrame:
+    """Let every block of queries scan every block of cells.
+
+    The cells are scanned in growing waves. A query's k-th upper bound so far is its ``ceiling`` in the
+    next wave, so its candidates grow only with the logarithm of the rows.
+    """
     rows_per_block = max(block_values // len(index.marks), 1)
     cell_blocks = max(math.ceil(index.size / rows_per_block), 1)
     query_blocks = max(math.ceil(8 * asked.count() / rows_per_block), 1)
+    cells = index.rows.select("vec_id", "cell", F.pmod(F.hash("vec_id"), F.lit(cell_blocks)).alias("cell_block"))
+    asked = asked.withColumn("query_block", F.pmod(F.hash("query_id"), F.lit(query_blocks)))
+    scan = partial(_scan, marks=index.marks, k=k, metric=metric)
 
-    def tiled(rows: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int):
-        block = F.pmod(F.hash(key), F.lit(own_blocks)).alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-        return rows.select("*", block, every).groupBy("cell_block", "query_block")
+    def sent_to(rows: DataFrame, block: str, first: int, end: int) -> GroupedData:
+        every = F.explode(F.sequence(F.lit(first), F.lit(end - 1)))
+        return rows.withColumn(block, every).groupBy("cell_block", "query_block")
 
-    cells = tiled(index.rows.drop("vector"), "vec_id", "cell_block", cell_blocks, "query_block", query_blocks)
-    tiles = cells.cogroup(tiled(asked, "query_id", "query_block", query_blocks, "cell_block", cell_blocks))
-    scan = partial(_scan, marks=index.marks, k=k, metric=metric)
-    return tiles.applyInArrow(lambda block, queries: scan(block, queries), "query_id long, vec_id long, lower double")
+    waves, done, bounded = [], 0, asked.withColumn("ceiling", F.lit(math.inf))
+    while done < cell_blocks:
+        end = min(max(done, 1) * _WAVE_GROWTH, cell_blocks)
+        in_wave = sent_to(cells.where(F.col("cell_block").between(done, end - 1)), "query_block", 0, query_blocks)
+        tiles = in_wave.cogroup(sent_to(bounded, "cell_block", done, end))
+        schema = "query_id long, vec_id long, lower double, upper double"
+        waves.append(work.keep(tiles.applyInArrow(lambda block, queries: scan(block, queries), schema)))
+        found, done = reduce(DataFrame.union, waves), end
+        ceilings = _leading(found, "upper", k).where(F.col("rank") == k).select("query_id", "upper")
+        bounded = asked.join(ceilings.toDF("query_id", "ceiling"), "query_id", "left").fillna({"ceiling": math.inf})
+    return found.drop("upper")
 
 
 def _scan(block: pa.Table, queries: pa.Table, marks: np.ndarray, k: int, metric: str) -> pa.Table:
-    """The rows of a block whose lower bound does not exceed a query's k-th upper bound."""
+    """The rows of a block whose lower bound exceeds neither a query's k-th upper bound there nor its ceiling."""
     width, ids, query_ids = len(marks), block["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     codes, dimensions = unpack(block["cell"])[0].reshape(-1, width), np.arange(width)
     centres = (marks[:, 1:] / 2 + marks[:, :-1] / 2)[dimensions, codes]
     radii = (np.diff(marks) / 2)[dimensions, codes]
     radii += _SLACK * (np.abs(centres) + radii)
     centre_norms, diagonals = (centres**2).sum(axis=1), np.sqrt((radii**2).sum(axis=1))
-    points = _matrix(queries["vector"].combine_chunks(), width)
+    points, ceilings = _matrix(queries["vector"].combine_chunks(), width), queries["ceiling"].to_numpy()
 
-    found = [(query_ids[:0], ids[:0], np.zeros(0))]
+    found = [(query_ids[:0], ids[:0], np.zeros(0), np.zeros(0))]
     step = max(_BOUNDS_AT_ONCE // max(len(ids), 1), 1)
     for first in range(0, len(points) if len(ids) else 0, step):
         some, own = points[first : first + step], query_ids[first : first + step]
@@ -152,10 +176,10 @@ def _scan(block: pa.Table, queries: pa.Table, marks: np.ndarray, k: int, metric:
         others = ids != own[:, None]
         upper[~others] = np.inf
         kth = min(k, len(ids)) - 1
-        upper.partition(kth, axis=1)
-        query, row = np.divmod(np.flatnonzero((lower <= upper[:, kth, None]) & others), len(ids))
-        found.append((own[query], ids[row], lower[query, row]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "lower"])
+        limits = np.minimum(np.partition(upper, kth, axis=1)[:, kth], ceilings[first : first + step])
+        query, row = np.divmod(np.flatnonzero((lower <= limits[:, None]) & others), len(ids))
+        found.append((own[query], ids[row], lower[query, row], upper[query, row]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "lower", "upper"])
 
 
 def _read_in_bound_order(
@@ -163,10 +187,6 @@ def _read_in_bound_order(
 ) -> DataFrame:
     """Read each query's most promising vectors, then more, then all that could still enter its results."""
 
-    def leading(rows: DataFrame, by: str, count: int) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(by, "vec_id"))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
     def term(one: Column, other: Column) -> Column:
         one, other = F.coalesce(one, F.lit(0.0)), F.coalesce(other, F.lit(0.0))
         return -one * other if metric == "inner_product" else (one - other) * (one - other)
@@ -174,11 +194,11 @@ def _read_in_bound_order(
     distance = F.aggregate(F.zip_with("query", "vector", term), F.lit(0.0), lambda total, value: total + value)
     nearest = None
     for count in (4 * k, 64 * k, None):
-        read = unread if count is None else work.keep(leading(unread, "lower", count))
+        read = unread if count is None else work.keep(_leading(unread, "lower", count))
         with_vectors = salted_join(read, exact.drop("cell"), "vec_id").join(asked.toDF("query_id", "query"), "query_id")
         measured = with_vectors.select("query_id", "vec_id", distance.alias("distance"))
         known = measured if nearest is None else measured.union(nearest.drop("rank"))
-        nearest = work.keep(leading(known, "distance", k))
+        nearest = work.keep(_leading(known, "distance", k))
 
         kth = nearest.where(F.col("rank") == k).select("query_id", "distance")
         open_still = unread.join(kth, "query_id").where("lower <= distance").drop("distance")

@@ -26,7 +26,7 @@ def every_twentieth(vectors):
 
 @pytest.mark.parametrize(("metric", "bits"), [("inner_product", 1), ("inner_product", 8), ("euclidean", 3)])
 def test_results_are_those_of_brute_force(vectors, metric, bits):
-    found = search(build_approximation_file(vectors, 3, bits), every_twentieth(vectors), 3, metric, block_values=900)
+    found = search(build_approximation_file(vectors, 3, bits), every_twentieth(vectors), 3, metric, block_values=150)
     expected = []
     for query in range(0, 600, 20):
         is_product = metric == "inner_product"
@@ -40,7 +40,7 @@ def test_the_scan_rules_out_nearly_all_rows(spark):
     points = np.random.default_rng(1).normal(size=(3_000, 16))
     vectors = spark.createDataFrame(pa.table({"vec_id": range(3_000), "vector": list(points)}))
     index = build_approximation_file(vectors, 5)
-    queries = pa.table({"query_id": range(50), "vector": list(points[:50])})
+    queries = pa.table({"query_id": range(50), "vector": list(points[:50]), "ceiling": [math.inf] * 50})
     assert len(approximation_search._scan(index.rows.toArrow(), queries, index.marks, 5, "inner_product")) < 50 * 20
 
 
