@@ -21,12 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.llm.arrays import numbers, offsets_of, owners, pack, places_in, run_offsets, unpack
+from riskprint.llm.arrays import numbers, offsets_of, owners, pack, places_in, run_heads, run_offsets, unpack
 from riskprint.llm.word_blocks import BLOCK_BYTES, Block, word_blocks
 from riskprint.llm.workspace import Workspace, workspace
 from riskprint.operators.joins import salted_join
 from riskprint.session import materialize
 
+_VALUES = ("log_prob", "log_backoff")
+
 
 class SuffixTree(NamedTuple):
     """A fitted tree.
@@ -99,14 +101,14 @@ def _totals(shard: pa.Table, least: int) -> pa.Table:
 def _described(row: pa.Table, frequent: pa.Table) -> pa.Table:
     """Read off, where each n-gram occurs, its key without the oldest word and its contexts from the shortest on."""
     block, described = Block(row), []
-    for order in pc.unique(frequent["order"]).to_pylist():
+    for order in sorted(pc.unique(frequent["order"]).to_pylist()):
         grams = frequent.filter(pc.equal(frequent["order"], order)).select(["order", "key", "count"])
         found = places_in(block.grams(order).view(np.int64), grams["key"].to_numpy())
         ends = np.zeros(len(grams), np.int64)
         ends[found[found >= 0]] = np.flatnonzero(found >= 0)
-        contexts = np.stack([block.grams(length, ends - 1) for length in range(1, order)], axis=1).view(np.int64)
+        contexts = np.stack([block.grams_at(length, ends - 1) for length in range(1, order)], axis=1).view(np.int64)
         nested = pa.ListArray.from_arrays(np.arange(len(grams) + 1) * (order - 1), contexts.ravel())
-        suffixes = pa.array(block.grams(order - 1, ends).view(np.int64))
+        suffixes = pa.array(block.grams_at(order - 1, ends).view(np.int64))
         described.append(grams.append_column("suffix", suffixes).append_column("contexts", nested))
     empty = {"suffix": pa.array([], pa.int64()), "contexts": pa.array([], pa.list_(pa.int64()))}
     none = pa.table({**{name: frequent[name][:0] for name in ("order", "key", "count")}, **empty})
@@ -165,27 +167,39 @@ def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTE
         def answers(order: int) -> DataFrame:
             asked = blocks.dealt_grams(order).drop("counts").groupBy("shard")
             with_nodes = asked.cogroup(nodes.where(F.col("order") == order).groupBy("shard"))
-            found = with_nodes.applyInArrow(_answers, "block long, slots binary, log_prob binary, log_backoff binary")
+            schema = "block long, steps binary, log_prob binary, log_backoff binary"
+            found = with_nodes.applyInArrow(lambda shard, own: _answers(shard, own, order), schema)
             return work.keep(found.withColumn("order", F.lit(order)))
 
         # The longest n-grams are the most numerous, so they are asked for while the fewest answers are stored.
         answered = reduce(DataFrame.union, map(answers, range(tree.depth + 1, 0, -1)))
+        work.release(nodes)
         score = partial(_scores, depth=tree.depth, unknown=unknown)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_depth double"
         with_answers = blocks.table.groupBy("block").cogroup(answered.groupBy("block"))
         return materialize(with_answers.applyInArrow(lambda row, found: score(row, found), schema))
 
 
-def _answers(asked: pa.Table, nodes: pa.Table) -> pa.Table:
-    """Tell each block which of the n-grams it sent to this shard are in the tree, and their values."""
+def _precision(order: int) -> type:
+    """The root's values travel exactly. The far more numerous others are estimates, and travel at half the size."""
+    return np.float64 if order == 1 else np.float32
+
+
+def _answers(asked: pa.Table, nodes: pa.Table, order: int) -> pa.Table:
+    """Tell each block which of the n-grams it sent to this shard are in the tree, and their values.
+
+    They are named by the ``steps`` from one's slot to the next, which are small and compress well.
+    """
     keys, parts = unpack(asked["keys"], np.int64)
     found = places_in(keys, nodes["key"].to_numpy())
     hits = np.flatnonzero(found >= 0)
     replies = hits.searchsorted(parts)
-    slots = hits + (asked["first_slot"].to_numpy() - parts[:-1])[owners(replies)]
-    names = ("log_prob", "log_backoff")
-    values = {name: pack(column[found[hits]], replies) for name, column in zip(names, numbers(nodes, *names))}
-    return pa.table({"block": asked["block"], "slots": pack(slots.astype(np.int32), replies), **values})
+    reply = owners(replies)
+    slots = hits + (asked["first_slot"].to_numpy() - parts[:-1])[reply]
+    columns = {"steps": np.where(run_heads(reply), slots, np.diff(slots, prepend=0)).astype(np.int32)}
+    for name, values in zip(_VALUES, numbers(nodes, *_VALUES)):
+        columns[name] = values.astype(_precision(order))[found[hits]]
+    return pa.table({"block": asked["block"], **{name: pack(values, replies) for name, values in columns.items()}})
 
 
 def _scores(row: pa.Table, answers: pa.Table, depth: int, unknown: float) -> pa.Table:
@@ -196,9 +210,11 @@ def _scores(row: pa.Table, answers: pa.Table, depth: int, unknown: float) -> pa.
     def in_tree(order: int) -> list[np.ndarray]:
         """The two values of the n-gram that ends at each token; NaN where it has none."""
         own = answers.filter(pc.equal(answers["order"], order))
-        known = block.counted_grams(order)[0][unpack(own["slots"], np.int32)[0]]
+        steps, replies = unpack(own["steps"], np.int32)
+        walked = offsets_of(steps)
+        known = block.counted_grams(order)[0][walked[1:] - walked[replies[owners(replies)]]]
         found = places_in(block.grams(order), known)
-        return [np.append(unpack(own[name], np.float64)[0], np.nan)[found] for name in ("log_prob", "log_backoff")]
+        return [np.append(unpack(own[name], _precision(order))[0], np.nan).take(found) for name in _VALUES]
 
     log_probs, backoffs = in_tree(1)
     n_known = np.add.reduceat(~np.isnan(log_probs), starts, dtype=np.int64)

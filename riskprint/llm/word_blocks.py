@@ -8,6 +8,7 @@ However frequent an n-gram is, its shard hears of it only once from each block.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -36,17 +37,19 @@ class Block:
         self.sizes = row["sizes"][0].values.to_numpy()
         codes = np.ascontiguousarray(unpack(row["codes"])[0].reshape(4, -1).T).view(np.int32).ravel()
         self.tokens = unpack(row["words"], np.uint64)[0][codes]
-
-    def grams(self, order: int, ends: np.ndarray | None = None) -> np.ndarray:
-        """The key of the ``order`` tokens up to each token, or up to those at ``ends``."""
-
-        def earlier(steps: int) -> np.ndarray:
-            return np.roll(self.tokens, steps) if ends is None else self.tokens.take(ends - steps, mode="wrap")
-
-        keys = earlier(order - 1)
-        for steps in reversed(range(order - 1)):
-            keys = combine(keys, earlier(steps))
-        return keys
+        self._order, self._keys = 1, self.tokens
+
+    def grams(self, order: int) -> np.ndarray:
+        """The key of the ``order`` tokens up to each token. Rising orders build on one another."""
+        if order < self._order:
+            self._order, self._keys = 1, self.tokens
+        while self._order < order:
+            self._order, self._keys = self._order + 1, combine(np.roll(self._keys, 1), self.tokens)
+        return self._keys
+
+    def grams_at(self, order: int, ends: np.ndarray) -> np.ndarray:
+        """The same for only the tokens at ``ends``."""
+        return reduce(combine, (self.tokens.take(ends - steps, mode="wrap") for steps in reversed(range(order))))
 
     def counted_grams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams that lie within a document, in the order of their keys, and their counts."""
