@@ -6,15 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from riskprint.llm import queries
 from riskprint.llm.__main__ import main
 from riskprint.llm.queries_sql import ROOT_SCORES_SQL, TOP_INNER_PRODUCTS_SQL
+from riskprint.llm.tables import SCHEMAS
 from riskprint.llm.tokenizing import read_tokenizer_file
+from riskprint.sources.tables import write_table
 from tests.helpers import assert_same_rows, grouped, plain_auc, records, sql_records, table_records
-from tests.llm.corpora import edited, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 from tests.llm.test_near_duplicates import plain_classes
 from tests.llm.test_repeated_bytes import plain_removal
 
@@ -109,3 +112,18 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         doc_id: np.frombuffer(b"".join(piece["ids"] for piece in own), "<u4").tolist()
         for doc_id, own in grouped(pieces, "doc_id").items()
     } == {doc_id: tokenizer.encode(text, add_special_tokens=False).ids + [1] for doc_id, text in kept.items()}
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_the_stages_cope_with_odd_rows_and_extra_columns(spark, tmp_path, is_empty):
+    for name in ("labels", "benchmark"):
+        nulls = spark.range(1).select(F.from_json(F.lit("{}"), SCHEMAS[name]).alias("row")).select("row.*")
+        nulls.write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = [] if is_empty else [*enumerate([*ODD_TEXTS, prose(20_000, 1)]), (3, ODD_TEXTS[3]), (None, "no id")]
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    docs = given = documents(spark, rows)
+    for name, stage in filters:
+        docs = write_table(stage(spark, docs, str(tmp_path)), str(tmp_path / name))
+        assert docs.dtypes == given.dtypes
+    assert by_id(docs.select("doc_id", "text").collect()) == by_id(set(rows) - {(1, ""), (2, ODD_TEXTS[2])})
+    assert pack(spark, docs, str(tmp_path)).where("start = 0").count() == docs.count()
