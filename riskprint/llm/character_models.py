@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.llm.arrays import owners, ranges, unpack
-from riskprint.llm.texts import chunks
-from riskprint.session import ship_package
+from riskprint.llm.texts import chunks, prepare_session
 
 # The characters that keys and identifiers are made of. One more symbol stands for any other, and for a string's start.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -42,7 +41,7 @@ def fit_character_models(samples: DataFrame) -> CharacterModels:
     Rows with a null in either column are ignored, and repeated rows count each time. Unless both classes
     have samples, all ratios are zero.
     """
-    ship_package(samples.sparkSession)
+    prepare_session(samples.sparkSession)
     cells = 2 * SYMBOLS**3
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

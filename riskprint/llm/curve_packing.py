@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskprint.llm.arrays import GOLDEN, numbers, offsets_of, owners, pack, ranges, slices_by_size, unpack
 from riskprint.llm.hilbert import hilbert_keys
 from riskprint.llm.texts import chunks, ids_and_texts, map_chunks
-from riskprint.llm.tokenizing import id_encoder
+from riskprint.llm.tokenizing import id_encoder, id_type
 from riskprint.operators.ordering import with_bin
 from riskprint.operators.task_sums import sum_over_tasks
 from riskprint.session import materialize, shuffle_width
@@ -48,7 +48,7 @@ def pack_along_curve(
     """
     if sequence_length < 1 or not 1 <= dimensions <= CURVE_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions from 1 to {CURVE_BITS}")
-    spark, dtype = docs.sparkSession, id_encoder(tokenizer).dtype
+    spark, dtype = docs.sparkSession, id_type(tokenizer)
     if not 0 <= end_id <= np.iinfo(dtype).max:
         raise ValueError(f"end_id {end_id} does not fit the ids of this tokenizer")
     definition = spark.sparkContext.broadcast(tokenizer)

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from riskprint.llm.arrays import offsets_of, pack, ranges
 from riskprint.llm.character_models import ALPHABET, CharacterModels
-from riskprint.llm.texts import chunks, ids_and_texts, map_chunks, split_words, whole_text
-from riskprint.session import ship_package
+from riskprint.llm.texts import chunks, ids_and_texts, map_chunks, prepare_session, split_words, whole_text
 
 # Known shapes: the kind, its pattern, the group that is the secret and the least length of that group.
 SHAPES = (
@@ -81,7 +80,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]") -> DataFrame:
     """All rows and columns of ``docs``, with ``mark`` in place of each stretch of secrets. A null text stays null."""
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from riskprint.llm.arrays import offsets_of, places_in, ranges
+from riskprint.llm.arrays import offsets_of, places_in, ranges, run_heads
 from riskprint.llm.texts import ALPHANUMERIC, hash_spans, split_words
 
 # Words are hashed to this many bits. Only the buckets met in training are stored; all others embed as zeros.
@@ -95,8 +95,14 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray,
     if len(set(labels.tolist())) < 2:
         model.output[:] = 0
         return model
-    offsets = offsets_of(list(map(len, texts)))
-    rows, weights = places_in(np.concatenate(texts), model.buckets), weights / weights.mean()
+    weights, by_bucket = weights / weights.mean(), model.buckets.argsort()
+    known, row_of = np.append(model.buckets[by_bucket], 1 << BUCKET_BITS), np.append(by_bucket, -1).astype(np.int32)
+
+    def embedding_rows(text: np.ndarray) -> np.ndarray:
+        places = known.searchsorted(text)
+        return np.where(known[places] == text, row_of[places], -1)
+
+    texts = list(map(embedding_rows, texts))
 
     dense = (model.filters, model.filter_bias, model.output, model.output_bias)
     means, squares = ([np.zeros_like(part) for part in dense] for _ in range(2))
@@ -105,9 +111,10 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray,
     epochs = math.ceil(steps * design.batch_size / len(texts))
     visits = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     for step, batch in enumerate(visits[: steps * design.batch_size].reshape(steps, -1), 1):
-        sizes = offsets[batch + 1] - offsets[batch]
+        chosen = [texts[number] for number in batch]
+        rows, offsets = np.concatenate(chosen), offsets_of(list(map(len, chosen)))
         kept = (random.random((len(batch), len(model.output))) >= design.dropout) / (1 - design.dropout)
-        examples = rows[ranges(offsets[batch], sizes)], offsets_of(sizes), labels[batch], weights[batch] / len(batch)
+        examples = rows, offsets, labels[batch], weights[batch] / len(batch)
         touched, of_rows, (of_filters, *others) = gradients(model, *examples, kept)
 
         decay = 1 - (step - 1) / steps
@@ -165,15 +172,21 @@ def _initial_model(
 
 def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, max_buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets in the most texts, with the log ratio of their rates in the two classes where it is beyond chance."""
-    distinct = [np.unique_values(text) for text in texts]
-    held = np.concatenate([np.zeros(0, np.int32), *distinct])
-    buckets, counts = np.unique(held, return_counts=True)
+
+    def held_by(label: int) -> np.ndarray:
+        """Each bucket once for every text of the class that holds it, in order."""
+        ordered = (np.sort(text) for text, own in zip(texts, labels) if own == label)
+        return np.sort(np.concatenate([np.zeros(0, np.int32), *(text[run_heads(text)] for text in ordered)]))
+
+    held = [held_by(0), held_by(1)]
+    buckets = np.sort(np.concatenate([side[run_heads(side)] for side in held]))
+    buckets = buckets[run_heads(buckets)]
+    counts, positive = (side.searchsorted(buckets, "right") - side.searchsorted(buckets) for side in held)
+    counts += positive
     commonest = np.argsort(-counts, kind="stable")[: min(max_buckets, np.count_nonzero(counts > 1))]
-    buckets, counts = buckets[commonest], counts[commonest]
-    in_positives = places_in(held[np.repeat(labels == 1, list(map(len, distinct)))], buckets)
-    positive = np.bincount(in_positives[in_positives >= 0], minlength=len(buckets))
+    buckets, counts, positive = buckets[commonest], counts[commonest], positive[commonest]
 
-    share = (len(in_positives) + 1) / (len(held) + 2)
+    share = (len(held[1]) + 1) / (len(held[0]) + len(held[1]) + 2)
     classes = ((positive, share), (counts - positive, 1 - share))
     surprise = sum(seen * np.log(np.maximum(seen, 1) / (counts * expected)) for seen, expected in classes)
     ratio = np.log((positive + 1) / (counts - positive + (1 - share) / share) * (1 - share) / share)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -20,6 +22,8 @@ from riskprint.session import ship_package
 # Text is worked on in pieces of about this size, whose arrays stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+_BATCH_SIZE_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 # Tables that mark the bytes of words: all but ASCII white space, or only letters, digits and all beyond ASCII.
 NON_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -28,6 +32,17 @@ _FIRST_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Send the package to the executors and, unless the session names a size, keep Arrow batches small.
+
+    Spark's default of 10,000 rows suits narrow ones. So many documents take tens of megabytes, which are
+    held several times over outside the executor's heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(_BATCH_SIZE_SETTING, _BATCH_SIZE)
+
+
 def whole_text(column: str = "text") -> Column:
     """A text as the operators read it: null is empty, and bytes that are not UTF-8 are replacement characters."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -51,17 +66,25 @@ def map_chunks(
     budget: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``convert`` to chunks of rows of bounded size. It returns columns by name, which are cast to ``schema``."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in chunks(batch[sized_by], budget):
                 yield pa.record_batch(convert(batch[part])).select(fields.names).cast(fields)
+        _return_free_memory()
 
     return rows.mapInArrow(apply, schema)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise hold on to the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def code_point_offsets(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
     """How many characters of the UTF-8 ``data`` start before each byte offset."""
     return byte_offsets - np.flatnonzero(data & 0xC0 == 0x80).searchsorted(byte_offsets)

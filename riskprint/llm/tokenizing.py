@@ -34,6 +34,14 @@ def read_tokenizer_file(spark: SparkSession, name: str, folder: str | None = Non
     return files.read_bytes(spark, files.join(folder or "file://" + os.path.abspath(os.environ["TOKENIZER_DIR"]), name))
 
 
+def id_type(definition: bytes) -> np.dtype:
+    """The narrowest type that holds every id of a ``tokenizers`` file."""
+    parsed = json.loads(definition)
+    vocabulary = parsed["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return np.dtype("<u2" if max([*ids, *(token["id"] for token in parsed["added_tokens"])]) < 1 << 16 else "<u4")
+
+
 class SpanEncoder:
     """A byte-level vocabulary, given as the lines ``base64 rank`` of a tiktoken file, that tells where tokens lie."""
 
@@ -65,7 +73,7 @@ class IdEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.dtype = id_type(definition)
         model = json.loads(definition)["model"]
         word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
         self._by_word = bool(model.get("end_of_word_suffix")) and word_by_word == self._ids(_PROBE)

@@ -13,12 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskprint.llm.arrays import pack, unpack
+from riskprint.llm.arrays import pack
 from riskprint.llm.text_cnn import Architecture, TextCnn, train, word_buckets
-from riskprint.llm.texts import chunks, ids_and_texts, map_chunks, whole_text
+from riskprint.llm.texts import chunks, ids_and_texts, map_chunks, prepare_session, whole_text
 from riskprint.llm.workspace import Workspace, broadcast_if_few, workspace
 from riskprint.operators.joins import lookup_table
-from riskprint.session import ship_package
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -108,12 +107,12 @@ def _with_threshold(rows: DataFrame, model: ToxicityFilter) -> tuple[DataFrame,
 
 
 def _score(docs: DataFrame, network: TextCnn) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.chances(*word_buckets(texts[part])) for part in chunks(texts, 2 << 20)]
+        parts = [shared.value.chances(*word_buckets(texts[part])) for part in chunks(texts, 1 << 20)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(whole_text())
@@ -137,9 +136,9 @@ def _sample(
 
     so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy(by_chance))
     fitting = drawn.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_words // 2)
-    sample = drawn.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    fetched = drawn.join(F.broadcast(fitting), "doc_id", "left_semi").select("doc_id", "toxic", "words")
+    sample = sorted(fetched.toLocalIterator(prefetchPartitions=True))
 
-    (buckets, offsets), labels = unpack(sample["words"], np.int32), sample["toxic"].to_numpy()
-    totals = dict(marks.groupBy("toxic").count().collect())
+    labels, totals = np.array([row.toxic for row in sample], np.int64), dict(marks.groupBy("toxic").count().collect())
     weights = np.array([totals.get(0, 0), totals.get(1, 0)])[labels] / np.bincount(labels, minlength=2)[labels]
-    return [buckets[first:end] for first, end in zip(offsets, offsets[1:])], labels, weights
+    return [np.frombuffer(row.words, np.int32) for row in sample], labels, weights
