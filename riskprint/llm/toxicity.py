@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.llm.arrays import pack
@@ -134,9 +134,13 @@ def _sample(
     drawn = map_chunks(texts, hashed, "doc_id long, toxic int, size long, words binary")
     drawn = work.keep(drawn.where(F.col("size") <= max_words // 2).dropDuplicates(["doc_id"]))
 
-    so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy(by_chance))
-    fitting = drawn.select("doc_id", so_far.alias("so_far")).where(F.col("so_far") <= max_words // 2)
-    fetched = drawn.join(F.broadcast(fitting), "doc_id", "left_semi").select("doc_id", "toxic", "words")
+    room, fitting = [max_words // 2] * 2, []
+    for _, doc_id, label, size in sorted(drawn.select(*by_chance, "toxic", "size").collect()):
+        room[label] -= size
+        if room[label] >= 0:
+            fitting.append(doc_id)
+    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
+    fetched = drawn.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", "toxic", "words")
     sample = sorted(fetched.toLocalIterator(prefetchPartitions=True))
 
     labels, totals = np.array([row.toxic for row in sample], np.int64), dict(marks.groupBy("toxic").count().collect())
