@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from riskprint.llm import arrays
 from riskprint.llm.arrays import merge_spans, numbers, offsets_of, owners, pack, ranges, run_offsets, unnest, unpack
 from riskprint.llm.chaining import MAX_OVERLAP, Match, align, chains
-from riskprint.llm.texts import ids_and_texts, map_chunks, split_words
+from riskprint.llm.texts import ids_and_texts, least_text_per_id, map_chunks, split_words
 from riskprint.llm.workspace import Workspace, workspace
 from riskprint.operators.joins import salted_join
 from riskprint.session import materialize
@@ -52,7 +52,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     compared in lower case. Text that many documents hold is reported with the first to hold each part.
 
     Empty, null and short texts have no passages. Rows that share an id are taken to be repeats of one
-    document, which does not repeat itself by that; rows with a null id take no part.
+    document, which does not repeat itself by that; should their texts differ, spans refer to the one that
+    sorts first. Rows with a null id take no part.
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "passages") as work:
@@ -64,7 +65,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
         regions = chained.select(F.inline(F.array("region", "source_region"))).distinct()
         wanted = work.keep(regions.groupBy("doc_id").agg(F.collect_list(F.struct(*regions.columns)).alias("regions")))
-        sources = work.only(texts, wanted).dropDuplicates(["doc_id"]).join(wanted, "doc_id")
+        sources = least_text_per_id(work.only(texts, wanted)).join(wanted, "doc_id")
         excerpts = work.keep(map_chunks(sources, _excerpts, f"region {_REGION}, shift long, text string"))
 
         of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))

@@ -5,9 +5,9 @@ those that verifying every candidate pair would give, but a bucket is never expa
 
 1. Documents with equal bags of shingles become one.
 2. Each is verified against the first document of its buckets, which settles groups of any size.
-3. Where a bucket still holds several classes, documents with too many shingles of their own are ruled
-   out. This empties the buckets that a common passage fills.
-4. What is left outside a bucket's largest class is verified against the whole bucket, tile by tile.
+3. Where a bucket still holds several classes, the shingles that a document shares with other classes
+   bound its similarity to them. This empties the buckets that a common passage or template fills.
+4. A few probes, which have a part in every pair still open, are verified against their bucket, tile by tile.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from riskprint.llm.arrays import combine, mix, numbers, owners
 from riskprint.llm.bag_minhash import shingle_bags, signatures, similarities
 from riskprint.llm.components import connected_components
-from riskprint.llm.texts import ids_and_texts, map_chunks
+from riskprint.llm.texts import ids_and_texts, least_text_per_id, map_chunks, whole_text
 from riskprint.llm.workspace import Workspace, broadcast_if_few, workspace
 from riskprint.operators.joins import salted_join
 from riskprint.session import materialize
@@ -49,13 +49,17 @@ class Likeness:
 # In a tile, this many shingles take the room of one more document.
 _SHINGLES_PER_PLACE = 1000
 
+# Added to a sum of shares, so that rounding never rules a document out.
+_ROUNDING = 1e-6
+
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row per document, with its ``class_id``: the least ``doc_id`` that a chain of near duplicates leads to.
 
     Case and the kind of white space do not matter. A text with fewer words than a shingle matches only
     its equals, and all empty and null texts form one class. Rows that share an id are taken to be repeats
-    of one document, whose ``n_rows`` they give; rows with a null id take no part.
+    of one document, whose ``n_rows`` they give; should their texts differ, the one that sorts first is
+    verified. Rows with a null id take no part.
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "near-duplicates") as work:
@@ -67,7 +71,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         banded = bags.select("doc_id", "size", F.explode("buckets").alias("bucket"))
         firsts = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
         members = work.keep(salted_join(banded, work.keep(firsts.where("first < last").drop("last")), "bucket"))
-        candidates = work.keep(work.only(texts, members).dropDuplicates(["doc_id"]))
+        candidates = work.keep(least_text_per_id(work.only(texts, members)))
 
         is_first = F.col("doc_id") == F.col("first")
         around_first = members.select(
@@ -75,9 +79,11 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         )
         links = connected_components(work, _verified(work, around_first.distinct(), candidates, likeness))
 
-        unsettled = _in_mixed_buckets(work, _with_class(members.where(~is_first).drop("first"), links))
-        possible = _may_have_partner(work.only(candidates, unsettled), likeness)
-        unsettled = _in_mixed_buckets(work, work.only(unsettled.drop("probe"), possible))
+        others = _with_class(members.where(~is_first).drop("first"), links)
+        unsettled = _in_open_buckets(work, others.withColumn("may_be_smaller", F.lit(True)))
+        if not unsettled.isEmpty():
+            possible = _may_have_partner(work, _with_class(work.only(candidates, unsettled), links), likeness)
+            unsettled = _in_open_buckets(work, unsettled.drop("may_be_smaller", "probe").join(possible, "doc_id"))
         if not unsettled.isEmpty():
             more = _verified(work, unsettled.withColumnRenamed("bucket", "group"), candidates, likeness)
             links = connected_components(work, links.union(more))
@@ -88,13 +94,19 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Of each class, one row of the document with the least id, with all its columns. Rows with a null id stay."""
+    """Of each class, the document with the least id, with all its columns. Rows with a null id stay.
+
+    Of rows that share an id, the one stays that sorts first by its text and then by its other values.
+    """
     classes = near_duplicate_classes(docs, likeness)
     in_question = classes.where("doc_id != class_id OR n_rows > 1").select("doc_id")
     kept = docs.join(broadcast_if_few(in_question), "doc_id", "left_anti")
     repeated = classes.where("doc_id = class_id AND n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.union(docs.join(broadcast_if_few(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        rows = docs.select("doc_id", whole_text().alias("text"), F.struct("*").alias("row"))
+        repeats = rows.join(broadcast_if_few(repeated), "doc_id", "left_semi").groupBy("doc_id")
+        first = F.min_by("row", F.struct("text", F.col("row").cast("string")))
+        kept = kept.unionByName(repeats.agg(first.alias("row")).select("row.*"))
     return kept.to(docs.schema.toNullable())
 
 
@@ -117,27 +129,47 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
     return linked.withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
-def _in_mixed_buckets(work: Workspace, members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes. Those outside the largest class are marked as ``probe``."""
+def _in_open_buckets(work: Workspace, members: DataFrame) -> DataFrame:
+    """The members of buckets that may still link two classes, with ``probe`` marking one end of every such link.
+
+    A link has an end outside the largest class, and an end that ``may_be_smaller``. The rarer kind are the probes.
+    """
     members = work.keep(members)
-    classes = members.groupBy("bucket", "class_id").count().groupBy("bucket")
-    summary = classes.agg(F.max_by("class_id", "count").alias("largest"), F.count("*").alias("classes"))
-    mixed = salted_join(members, work.keep(summary.where("classes > 1")), "bucket")
-    return work.keep(mixed.select(*members.columns, (F.col("class_id") != F.col("largest")).alias("probe")))
+    counts = F.count("*").alias("n"), F.count_if("may_be_smaller").alias("smaller")
+    classes = members.groupBy("bucket", "class_id").agg(*counts)
+    summary = classes.groupBy("bucket").agg(
+        F.max_by("class_id", "n").alias("largest"),
+        (F.sum("n") - F.max("n")).alias("outside"),
+        F.sum("smaller").alias("smaller"),
+    )
+    still_open = salted_join(members, work.keep(summary.where("outside > 0 AND smaller > 0")), "bucket")
+    is_outside = F.col("class_id") != F.col("largest")
+    probe = F.when(F.col("smaller") < F.col("outside"), F.col("may_be_smaller")).otherwise(is_outside)
+    return work.keep(still_open.select(*members.columns, probe.alias("probe")))
 
 
-def _may_have_partner(texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """The documents with enough shingles in the other ``texts`` to reach the threshold with one of them."""
+def _may_have_partner(work: Workspace, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The documents that may reach the threshold with one of another class, and whether as the smaller of the two.
+
+    At a similarity of ``t``, two bags overlap in at least ``t`` of the larger and ``2t / (1 + t)`` of the
+    smaller. Only shingles that several classes hold can be part of that overlap.
+    """
 
     def shingles(docs: pa.RecordBatch) -> dict:
         bags = shingle_bags(docs["text"], likeness.shingle_words)
         doc = owners(bags.offsets)
-        return {"doc_id": docs["doc_id"].take(doc), "shingle": bags.elements, "share": bags.weights / bags.sizes()[doc]}
-
-    by_shingle = map_chunks(texts, shingles, "doc_id long, shingle long, share double").groupBy("shingle")
-    holders = by_shingle.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("share").alias("own"))
-    own = holders.where("n = 1").groupBy("doc_id").agg(F.sum("own").alias("own"))
-    return texts.select("doc_id").join(own.where(F.col("own") > 1 - likeness.threshold + 1e-6), "doc_id", "left_anti")
+        holder = {name: docs[name].take(doc) for name in ("doc_id", "class_id")}
+        return {**holder, "shingle": bags.elements, "share": bags.weights / bags.sizes()[doc]}
+
+    held = work.keep(map_chunks(texts, shingles, "doc_id long, class_id long, shingle long, share double"))
+    holders = held.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("several"))
+    common = work.keep(holders.where("several").select("shingle"))
+    by_doc = salted_join(held.drop("class_id"), common, "shingle").groupBy("doc_id")
+    shares, threshold = by_doc.agg((F.sum("share") + _ROUNDING).alias("shared")), likeness.threshold
+    may_be_smaller = (F.col("shared") >= 2 * threshold / (1 + threshold)).alias("may_be_smaller")
+    possible = work.keep(shares.where(F.col("shared") >= threshold).select("doc_id", may_be_smaller))
+    work.release(held, common)
+    return possible
 
 
 def _verified(work: Workspace, members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -53,6 +53,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def least_text_per_id(texts: DataFrame) -> DataFrame:
+    """One row per ``doc_id``, with the ``text`` that sorts first, so that no layout or retry changes the choice."""
+    return texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+
+
 def chunks(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold about ``budget`` bytes each."""
     return slices_by_size(pc.binary_length(texts).to_numpy() + 16, budget)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskprint.llm import near_duplicates
 from riskprint.llm.bag_minhash import Bags, shingle_bags, signatures, similarities
 from riskprint.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.helpers import assert_binomial
@@ -69,8 +70,29 @@ def test_classes_are_those_of_comparing_all_pairs(spark):
     assert found == [(doc_id, number, 1 + (doc_id == 3)) for doc_id, number in enumerate(plain_classes(texts))]
 
 
+def test_templates_and_large_families_below_the_threshold_are_not_compared_pairwise(spark, monkeypatch):
+    template, bare, stem = prose(174, 1), prose(174, 2), prose(174, 3)
+    texts = [
+        *(f"{template} {prose(30, seed)}" for seed in range(100, 160)),
+        *(f"{stem} {prose(30, family)} copy{number}" for family in (4, 5) for number in range(40)),
+        # These pages are near only their bare template, which comes last in all its buckets.
+        *(f"{bare} {prose(30, seed)}" for seed in range(200, 260)),
+        bare,
+    ]
+    probes, verified = [], near_duplicates._verified
+
+    def watched(work, members, *rest):
+        probes.append({row.doc_id for row in members.where("probe").collect()})
+        return verified(work, members, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verified", watched)
+    found = sorted(near_duplicate_classes(documents(spark, enumerate(texts))).collect())
+    assert [row.class_id for row in found] == plain_classes(texts)
+    assert min(probes[-1]) >= 140 and len(probes[-1]) < 5
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, ""), (5, "c"), (None, "c")]
+    rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, ""), (5, "d"), (5, "c"), (5, "e"), (None, "c")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
