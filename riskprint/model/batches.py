@@ -29,6 +29,17 @@ class Ragged:
         """The row that each flat value belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)
 
+    def framed(self, opening: int, closing: int, max_len: int) -> pa.Array:
+        """Each row's first values between ``opening`` and ``closing``, at most ``max_len`` in all."""
+        offsets = np.append(0, np.minimum(self.lengths + 2, max_len).cumsum())
+        rows = self.row_numbers()
+        places = np.arange(len(rows)) - self.starts[rows] + 1
+        fits = places < max_len - 1
+        values = np.full(offsets[-1], closing)
+        values[offsets[:-1]] = opening
+        values[(offsets[rows] + places)[fits]] = self.values[fits]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
 
 def without_copies(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct lists, and the place of each row's list among them."""

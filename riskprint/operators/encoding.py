@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprint.functions.app_lists import ListLayout, app_names
@@ -35,15 +37,20 @@ def encode_lists(lists: DataFrame, vocabulary: Vocabulary, names: str = NAMES, o
     Spark's own map lookup scans the map for every name, and a join would have to shuffle every
     list back together. One Arrow hash lookup per batch avoids both and also works on streams.
     """
-    known = lists.sparkSession.sparkContext.broadcast(pa.array(vocabulary.apps, pa.string()))
+    encode = F.arrow_udf(name_encoder(lists.sparkSession, vocabulary), "array<int>")
+    return lists.withColumn(output, encode(names))
+
+
+def name_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks that turns a batch of name lists into token lists; the vocabulary is broadcast once."""
+    known = spark.sparkContext.broadcast(pa.array(vocabulary.apps, pa.string()))
 
-    @F.arrow_udf("array<int>")
     def encode(batch: pa.Array) -> pa.Array:
         places = pc.index_in(batch.values, value_set=known.value.cast(batch.values.type))
         tokens = pc.add(places, pa.scalar(FIRST_APP_TOKEN, pa.int32())).fill_null(UNK)
         return pa.ListArray.from_arrays(batch.offsets, tokens, mask=batch.is_null())
 
-    return lists.withColumn(output, encode(names))
+    return encode
 
 
 def encode_uploads(uploads: DataFrame, vocabulary: Vocabulary, layout: ListLayout = ListLayout()) -> DataFrame:

@@ -14,8 +14,9 @@ from riskprint.functions.sequences import framed, kept_tokens
 from riskprint.model.batches import Ragged, as_matrix, as_vectors, blocks_by_width, without_copies
 from riskprint.model.network import Network, softmax_losses
 from riskprint.model.weights import Model, ModelError
+from riskprint.operators.encoding import name_encoder
 from riskprint.session import ship_package
-from riskprint.tokens import NO_TARGET
+from riskprint.tokens import CLS, NO_TARGET, SEP, UNK
 from riskprint.vocabulary import Vocabulary
 
 BATCH_SIZE = 256
@@ -42,7 +43,7 @@ class Scorer:
         if batch_size < 1:
             raise ValueError("the batch size must be at least 1")
         ship_package(spark)
-        self.architecture, self._batch_size = model.architecture, batch_size
+        self.architecture, self._spark, self._batch_size = model.architecture, spark, batch_size
         self._model = spark.sparkContext.broadcast(model.in_precision(precision))
 
     def embedding(self, tokens: ColumnOrName) -> Column:
@@ -53,6 +54,11 @@ class Scorer:
         """The classifier's chance of default for a token list."""
         return self._apply(_default_probabilities, "double", self._input_ids(tokens))
 
+    def name_scores(self, names: ColumnOrName, vocabulary: Vocabulary) -> Column:
+        """For a list of app names, encoded and scored in one call: its ``apps``, the ``unknown`` ones and ``probs``."""
+        encode, kind = name_encoder(self._spark, vocabulary), "struct<apps: int, unknown: int, probs: double>"
+        return self._apply(lambda network, size, batch: _counted_scores(network, size, encode(batch)), kind, names)
+
     def masked_predictions(self, input_ids: ColumnOrName, labels: ColumnOrName, candidates: int = 0) -> Column:
         """For each target of an unpadded example: its ``pos``, ``label``, ``loss`` and likeliest ``top_tokens``."""
         kind = "array<struct<pos: int, label: int, loss: double, top_tokens: array<int>>>"
@@ -104,6 +110,14 @@ def _default_probabilities(network: Network, batch_size: int, input_ids: pa.Arra
     return pa.array(np.exp(-np.logaddexp(0, logits[:, 0, 0] - logits[:, 0, 1])))
 
 
+def _counted_scores(network: Network, batch_size: int, lists: pa.Array) -> pa.Array:
+    tokens = Ragged(lists)
+    unknown = np.bincount(tokens.row_numbers()[tokens.values == UNK], minlength=len(lists))
+    chances = _default_probabilities(network, batch_size, tokens.framed(CLS, SEP, network.architecture.max_len))
+    fields = [tokens.lengths.astype(np.int32), unknown.astype(np.int32), chances]
+    return pa.StructArray.from_arrays(fields, ["apps", "unknown", "probs"])
+
+
 def _logit_blocks(network: Network, head_outputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     head_outputs = head_outputs.astype(network.tensors["token"].dtype)
     for start in range(0, len(head_outputs), LOGIT_ROWS):

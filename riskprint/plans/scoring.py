@@ -8,10 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.functions.app_lists import ListLayout
-from riskprint.functions.sequences import list_length, unknown_count
+from riskprint.functions.app_lists import ListLayout, app_names
 from riskprint.model.weights import BACKBONE, CLASSIFIER, Model
-from riskprint.operators.encoding import NAMES, encode_uploads
+from riskprint.operators.encoding import NAMES
 from riskprint.operators.inference import BATCH_SIZE, Scorer, check_vocabulary
 from riskprint.operators.labels import OUTCOME
 from riskprint.operators.ranking import LABEL, SCORE, ranking_metrics
@@ -48,9 +47,10 @@ def scored_uploads(
     Unusable text gets the score of the empty list. ``uploads`` may be a stream.
     """
     check_vocabulary(model, vocabulary)
-    chance = Scorer(uploads.sparkSession, model, batch_size).default_probability(TOKENS)
-    figures = {"apps": list_length(TOKENS), "unknown": unknown_count(TOKENS), SCORE: chance}
-    return encode_uploads(uploads, vocabulary, layout).withColumns(figures).drop(NAMES, TOKENS)
+    figures = Scorer(uploads.sparkSession, model, batch_size).name_scores("_names", vocabulary)
+    scored = uploads.withColumn("_names", app_names(NAMES, layout)).withColumn("_figures", figures)
+    columns = {name: F.col("_figures")[name] for name in ("apps", "unknown", SCORE)}
+    return scored.withColumns(columns).drop(NAMES, "_names", "_figures")
 
 
 def evaluate(

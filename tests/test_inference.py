@@ -211,3 +211,10 @@ def test_a_safetensors_checkpoint_is_loaded(spark, tmp_path):
     (tmp_path / "model.safetensors").write_bytes(content[:-4])
     with pytest.raises(ModelError, match="damaged"):
         load_model(spark, str(tmp_path), CLASSIFIER_PARTS)
+
+
+def test_uploads_go_to_python_once_to_be_encoded_and_scored(spark, small_dir, capsys):
+    uploads, model = read_table(spark, small_dir, "uploads_ok"), saved_model(spark, small_dir, *CLASSIFIER_PARTS)
+    scored_uploads(uploads, Vocabulary(("a", "b")), model).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("EvalPython") == plan.count("apply_model(") == 1
