@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import ColumnOrName, uniform
-from riskprint.tokens import CLS, FIRST_APP_TOKEN, MASK, MAX_LEN, MODEL_VOCAB_SIZE, PAD, SEP, UNK
+from riskprint.tokens import CLS, FIRST_APP_TOKEN, MAX_LEN, MODEL_VOCAB_SIZE, PAD, SEP, UNK, SpecialTokens
 
 # The shares of targets shown as the mask token and as a random app; the rest are shown unchanged.
 MASKED_SHARE, RANDOM_SHARE = 0.8, 0.1
@@ -16,18 +16,22 @@ MASKED_SHARE, RANDOM_SHARE = 0.8, 0.1
 
 @dataclass(frozen=True)
 class Masking:
-    """How likely a list position is to be a target, and the tokens from which stand-ins are drawn."""
+    """How likely a list position is to be a target. Stand-ins are drawn from ``first_app`` to below ``vocab_size``."""
 
     probability: float = 0.15
     vocab_size: int = MODEL_VOCAB_SIZE
     max_len: int = MAX_LEN
     seed: int = 42
+    special: SpecialTokens = SpecialTokens()
+    first_app: int = FIRST_APP_TOKEN
 
     def __post_init__(self) -> None:
         if not 0 < self.probability <= 1:
             raise ValueError("the masking probability must be above 0 and at most 1")
-        if self.vocab_size <= FIRST_APP_TOKEN:
+        if self.vocab_size <= self.first_app:
             raise ValueError("masking needs at least one app token to draw stand-ins from")
+        if any(self.first_app <= token < self.vocab_size for token in self.special):
+            raise ValueError("a special token lies among the app tokens")
 
     def is_target(self, row_key: ColumnOrName, position: Column) -> Column:
         """Whether the model has to predict this position of the row with that key."""
@@ -36,9 +40,9 @@ class Masking:
     def shown(self, row_key: ColumnOrName, position: Column, token: Column) -> Column:
         """What the model sees in place of the ``token`` at a target."""
         treatment, choice = (uniform(row_key, position, F.lit(purpose)) for purpose in (1, 2))
-        stand_in = (choice * (self.vocab_size - FIRST_APP_TOKEN)).cast("int") + FIRST_APP_TOKEN
+        stand_in = (choice * (self.vocab_size - self.first_app)).cast("int") + self.first_app
         return (
-            F.when(treatment < MASKED_SHARE, MASK)
+            F.when(treatment < MASKED_SHARE, self.special.mask)
             .when(treatment < MASKED_SHARE + RANDOM_SHARE, stand_in)
             .otherwise(token)
         )
@@ -90,6 +94,6 @@ def length_mask(length: Column, max_len: int = MAX_LEN) -> Column:
     return padded(F.array_repeat(F.lit(1).cast("bigint"), length), max_len, 0)
 
 
-def padding_mask(input_ids: ColumnOrName) -> Column:
+def padding_mask(input_ids: ColumnOrName, padding: int = PAD) -> Column:
     """The attention mask derived from the tokens alone, which also hides a padding token inside a list."""
-    return F.transform(input_ids, lambda token: (token != PAD).cast("bigint"))
+    return F.transform(input_ids, lambda token: (token != padding).cast("bigint"))

@@ -1,5 +1,7 @@
 """The token alphabet shared by vocabularies, examples and models."""
 
+from typing import NamedTuple
+
 # The special tokens and their names; known apps are numbered after them.
 PAD, UNK, CLS, SEP, MASK = 0, 1, 2, 3, 4
 SPECIAL_NAMES = ("[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]")
@@ -14,3 +16,12 @@ MODEL_VOCAB_SIZE = 10_005
 
 # The column that holds an application's tokens, newest app first.
 TOKENS = "app_name_encoded"
+
+
+class SpecialTokens(NamedTuple):
+    """The tokens that examples are built with. A model from elsewhere may number them in its own way."""
+
+    padding: int = PAD
+    opening: int = CLS
+    closing: int = SEP
+    mask: int = MASK

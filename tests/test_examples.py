@@ -5,12 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskprint.functions.sequences import Masking
-from riskprint.operators.examples import classifier_examples, epoch_masks, masked_examples, padded_examples
+from riskprint.operators.examples import (
+    classifier_examples,
+    epoch_masks,
+    masked_examples,
+    padded_examples,
+    padded_masked_examples,
+)
 from riskprint.operators.splits import DRAW, exact_split, split_by_key, with_draws
 from riskprint.plans.data_sets import prepare_pretraining_sets
 from riskprint.queries import examples as queries
 from riskprint.sources.tables import read_table, table_path
-from riskprint.tokens import MASK, NO_TARGET, TOKENS
+from riskprint.tokens import MASK, NO_TARGET, TOKENS, SpecialTokens
 from tests.helpers import assert_binomial, assert_same_rows, grouped, records, table_records
 
 
@@ -148,3 +154,14 @@ def test_an_application_keeps_its_side_as_the_table_grows(spark, medium_dir):
     sides = {row["apply_no"]: row["split"] for row in rows[::20]}
     assert dict(few.select("apply_no", split_by_key("apply_no")).collect()) == sides
     assert dict(few.select("apply_no", split_by_key("apply_no", seed=1)).collect()) != sides
+
+
+def test_examples_can_be_built_with_the_special_tokens_of_another_model(spark):
+    special = SpecialTokens(padding=9, opening=101, closing=102, mask=103)
+    lists = spark.createDataFrame([([200] * 150,)], f"{TOKENS} array<int>")
+    assert padded_examples(lists, 154, special).first().input_ids == [101, *[200] * 150, 102, 9, 9]
+    masking = Masking(probability=1, vocab_size=203, max_len=154, special=special, first_app=200)
+    opening, *shown, closing, _, padding = padded_masked_examples(lists, masking).first().input_ids
+    assert (opening, closing, padding) == (101, 102, 9) and {103, 200} < set(shown) <= {103, 200, 201, 202}
+    with pytest.raises(ValueError, match="among the app tokens"):
+        Masking(special=special)
