@@ -1,46 +1,42 @@
 """Finding passages that repeat earlier text, word for word or with edits, by seeding, chaining and aligning.
 
-Seeds are runs of words that winnowing picks from every text. Each occurrence of a seed is matched with
-the seed's first occurrence in the corpus, so a passage in a million documents gives a million matches
-and not their pairs. Every seed is taken at two lengths. The short one survives edits around it. The long
-one is itself a whole passage, so a verbatim repeat is found even if all its short seeds first occur in
-unrelated texts.
+Every run of a few words is a seed. Each occurrence of a seed is matched with the seed's first occurrence
+in the corpus, so a passage in a million documents gives a million matches and not their pairs. Some seeds
+are also taken at the length of a whole passage, so a verbatim repeat is found even if all its short seeds
+first occur in unrelated texts. A single match is enough for two texts to be compared around it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskprint.llm import arrays
-from riskprint.llm.arrays import merge_spans, numbers, offsets_of, owners, pack, ranges, run_offsets, unnest, unpack
-from riskprint.llm.chaining import MAX_OVERLAP, Match, align, chains
+from riskprint.llm.arrays import numbers, offsets_of, owners, pack, ranges, run_offsets, unnest, unpack
+from riskprint.llm.chaining import Match, align, chains
+from riskprint.llm.passage_seeds import (
+    MATCH_COLUMNS,
+    MATCH_SCHEMA,
+    PassageSearch,
+    first_matches,
+    united,
+    viable,
+    with_context,
+    word_prints,
+)
 from riskprint.llm.texts import ids_and_texts, least_text_per_id, map_chunks, split_words
+from riskprint.llm.word_blocks import word_blocks
 from riskprint.llm.workspace import Workspace, workspace
 from riskprint.operators.joins import salted_join
 from riskprint.session import materialize
 
 _REGION = "struct<doc_id: long, first: long, end: long>"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage. A verbatim repeat of ``min_words + window - 1`` words is always found."""
-
-    min_words: int = 40
-    min_identity: float = 0.8
-    seed_words: int = 6
-    window: int = 11
-    gap_cost: float = 0.12
-
-    def __post_init__(self):
-        if not MAX_OVERLAP < self.seed_words < self.min_words or self.window < 1:
-            raise ValueError(f"seed_words must lie between {MAX_OVERLAP} and min_words, and window be positive")
+_BLOCK_BYTES = 4 << 20
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -49,7 +45,8 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     The source is earlier: it has a smaller id, or lies further up in the same text. A passage has
     ``n_words``, and ``edits`` words must be inserted, deleted or replaced to turn it into its source;
     ``identity`` is the share of the longer of the two that needs none. Words are split at white space and
-    compared in lower case. Text that many documents hold is reported with the first to hold each part.
+    compared in lower case. A passage begins and ends with a word of its source. Text that many documents
+    hold is reported with the first to hold each part.
 
     Empty, null and short texts have no passages. Rows that share an id are taken to be repeats of one
     document, which does not repeat itself by that; should their texts differ, spans refer to the one that
@@ -57,22 +54,18 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "passages") as work:
-        match = F.struct("source_id", "start", "source_start", "size")
-        by_doc = _matches(work, texts, search).groupBy("doc_id").agg(F.collect_list(match).alias("matches"))
-        chain = partial(_chained, search=search)
-        schema = f"region {_REGION}, source_region {_REGION}, matches binary"
-        chained = work.keep(by_doc.mapInArrow(lambda batches: map(chain, batches), schema))
-
-        regions = chained.select(F.inline(F.array("region", "source_region"))).distinct()
-        wanted = work.keep(regions.groupBy("doc_id").agg(F.collect_list(F.struct(*regions.columns)).alias("regions")))
-        sources = least_text_per_id(work.only(texts, wanted)).join(wanted, "doc_id")
-        excerpts = work.keep(map_chunks(sources, _excerpts, f"region {_REGION}, shift long, text string"))
-
-        of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
-        pairs = salted_join(chained, of_source, "source_region").join(excerpts, "region")
-        spans = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
-        schema = f"{spans}, n_words long, edits long, identity double"
-        found = map_chunks(pairs, partial(_aligned, search=search), schema)
+        folded = map_chunks(least_text_per_id(texts), _folded, "doc_id long, text string", budget=_BLOCK_BYTES)
+        blocks = word_blocks(work, folded, _BLOCK_BYTES)
+        by_doc, prints = work.keep(first_matches(blocks, search)), work.keep(word_prints(blocks, search))
+        work.release(blocks.table)
+
+        def listed(docs: pa.RecordBatch) -> pa.RecordBatch:
+            doc, *columns = _maximal_matches(docs["matches"], search.min_words)
+            return pa.record_batch([docs["doc_id"].take(doc), *columns], list(MATCH_COLUMNS))
+
+        matches = work.keep(by_doc.mapInArrow(lambda batches: map(listed, batches), MATCH_SCHEMA))
+        in_context = with_context(with_context(matches, prints, search), prints, search, of_source=True)
+        found = _passages(work, texts, viable(in_context, search), search)
 
         # Two chains can grow into the same passage.
         pair = Window.partitionBy("doc_id", "source_doc_id")
@@ -98,54 +91,43 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return map_chunks(ids_and_texts(docs).join(spans, "doc_id", "left"), without, "doc_id long, text string")
 
 
-def _matches(work: Workspace, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Join every later occurrence of a seed to the first."""
-    schema = "doc_id long, start int, short long, long long"
-    every_seed = work.keep(map_chunks(texts, partial(_seeds, search=search), schema))
-    recurring = work.keep_recurring(every_seed, "short")
-    work.release(every_seed)
+def _folded(docs: pa.RecordBatch) -> dict:
+    return {"doc_id": docs["doc_id"], "text": pc.utf8_lower(docs["text"])}
 
-    sizes = {"short": search.seed_words, "long": search.min_words}
-    both = F.array(*(F.struct(F.col(name).alias("seed"), F.lit(size).alias("size")) for name, size in sizes.items()))
-    seeds = work.keep(recurring.distinct().select("doc_id", "start", F.inline(both)).where("seed IS NOT NULL"))
-    counted = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    firsts = work.keep(counted.where("n > 1").select("seed", "first.*").toDF("seed", "source_id", "source_start"))
-    return salted_join(seeds, firsts, "seed").where("doc_id != source_id OR start != source_start")
 
+def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Chain the matches, and align each chain on the words of both texts."""
+    by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*MATCH_COLUMNS[1:])).alias("matches"))
+    chain = partial(_chained, search=search)
+    schema = f"region {_REGION}, source_region {_REGION}, matches binary"
+    chained = work.keep(by_doc.mapInArrow(lambda batches: map(chain, batches), schema))
 
-def _seeds(docs: pa.RecordBatch, search: PassageSearch) -> dict:
-    words = split_words(docs["text"])
-    short = arrays.over_windows(words.hashes, search.seed_words)
-    long = arrays.over_windows(short, search.min_words, span=search.seed_words)
-    windows = np.maximum(np.diff(words.offsets) - search.seed_words - search.window + 2, 0)
-    chosen = arrays.minimizers(short, search.window)[ranges(words.offsets[:-1], windows)]
-    chosen = chosen[arrays.run_heads(chosen)]
-    doc = words.offsets.searchsorted(chosen, "right") - 1
-    too_late = chosen + search.min_words > words.offsets[doc + 1]
-    return {
-        "doc_id": docs["doc_id"].take(doc),
-        "start": chosen - words.offsets[doc],
-        "short": short[chosen].view(np.int64),
-        "long": pa.array(np.append(long.view(np.int64), 0).take(chosen, mode="clip"), mask=too_late),
-    }
+    regions = chained.select(F.inline(F.array("region", "source_region"))).distinct()
+    wanted = work.keep(regions.groupBy("doc_id").agg(F.collect_list(F.struct(*regions.columns)).alias("regions")))
+    sources = least_text_per_id(work.only(texts, wanted)).join(wanted, "doc_id")
+    excerpts = work.keep(map_chunks(sources, _excerpts, f"region {_REGION}, shift long, text string"))
+
+    of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
+    pairs = salted_join(chained, of_source, "source_region").join(excerpts, "region")
+    spans = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
+    schema = f"{spans}, n_words long, edits long, identity double"
+    found = work.keep(map_chunks(pairs, partial(_aligned, search=search), schema))
+    work.release(chained, wanted, excerpts)
+    return found
 
 
 def _chained(docs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
-    """The chains that span half a passage or more, each with the regions of both texts that it may grow into."""
+    """Every chain, with the regions of both texts that it may grow into."""
     doc, source, *columns = _maximal_matches(docs["matches"], search.min_words)
-    starts, _, sizes = columns
-    pairs, doc_ids, margin = run_offsets(doc, source), docs["doc_id"].to_numpy()[doc], 2 * search.min_words
-    least_span = search.min_words // 2
-    promising = np.maximum.reduceat(starts + sizes, pairs[:-1]) - starts[pairs[:-1]] >= least_span
+    pairs, doc_ids, margin = run_offsets(doc, source), docs["doc_id"].to_numpy()[doc], search.margin
     matches, regions, source_regions, packed = np.stack(columns, axis=1), [], [], []
-    for first, end in zip(pairs[:-1][promising], pairs[1:][promising]):
+    for first, end in zip(pairs[:-1], pairs[1:]):
         for chain in chains(list(map(Match._make, matches[first:end].tolist())), search.gap_cost):
             head, tail = chain[0], chain[-1]
-            if tail.start + tail.size - head.start >= least_span:
-                origin = max(head.start - margin, 0), max(head.source_start - margin, 0), 0
-                regions.append((doc_ids[first], origin[0], tail.start + tail.size + margin))
-                source_regions.append((source[first], origin[1], tail.source_start + tail.size + margin))
-                packed.append((np.array(chain) - origin).astype(np.int32).tobytes())
+            origin = max(head.start - margin, 0), max(head.source_start - margin, 0), 0
+            regions.append((doc_ids[first], origin[0], tail.start + tail.size + margin))
+            source_regions.append((source[first], origin[1], tail.source_start + tail.size + margin))
+            packed.append((np.array(chain) - origin).astype(np.int32).tobytes())
     region = pa.struct(dict.fromkeys(("doc_id", "first", "end"), pa.int64()))
     columns = [pa.array(regions, region), pa.array(source_regions, region), pa.array(packed, pa.binary())]
     return pa.record_batch(columns, ["region", "source_region", "matches"])
@@ -159,12 +141,8 @@ def _maximal_matches(lists: pa.ListArray, min_words: int) -> list[np.ndarray]:
     otherwise give a passage per word.
     """
     matches, offsets = unnest(lists)
-    source, starts, source_starts, sizes = numbers(matches, "source_id", "start", "source_start", "size")
-    keys = np.stack([owners(offsets), source, source_starts - starts])
-    order = np.lexsort(keys[::-1])
-    lines = run_offsets(*keys[:, order])
-    line, starts, ends = merge_spans(owners(lines), starts[order], (starts + sizes)[order])
-    doc, source, diagonal = keys[:, order[lines[line]]]
+    doc, source, starts, source_starts, sizes = united(owners(offsets), *numbers(matches, *MATCH_COLUMNS[1:]))
+    ends = starts + sizes
 
     shift = doc * (ends.max(initial=0) + 1)
     low, high = starts + shift, ends + shift
@@ -181,7 +159,7 @@ def _maximal_matches(lists: pa.ListArray, min_words: int) -> list[np.ndarray]:
     kept[by_size[arrays.run_heads(doc[by_size], source[by_size])]] = True
 
     order = np.lexsort((starts, source, doc))
-    return [column[order[kept[order]]] for column in (doc, source, starts, starts + diagonal, ends - starts)]
+    return [column[order[kept[order]]] for column in (doc, source, starts, source_starts, sizes)]
 
 
 def _excerpts(docs: pa.RecordBatch) -> dict:

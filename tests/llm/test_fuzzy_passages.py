@@ -94,5 +94,27 @@ def test_removal_leaves_first_occurrences(docs, passages):
     assert (left[2], left[9], left[None], left[200]) == (TEXTS[2], TEXTS[9], PASSAGE, "") and len(left[8]) < 20
 
 
+def test_passages_at_the_least_identity_are_found_wherever_their_edits_lie(spark):
+    # Made-up passages, with a fifth of their words deliberately replaced, added or left out.
+    draw, rows = random.Random(0), []
+    for number in range(120):
+        size = 50 + number % 3 * 5
+        source = [f"w{number}x{at}" for at in range(size)]
+        places = range(2, size, 5) if number < 12 else draw.sample(range(1, size - 1), size // 5)
+        shorter = [word for at, word in enumerate(source) if at not in places]
+        replaced = [f"q{word}" if at in places else word for at, word in enumerate(source)]
+        pair = [(source, replaced), (replaced, source), (source, shorter), (shorter, source)][number % 4]
+        for doc_id, passage in zip((number, number + 1_000), pair):
+            rows.append((doc_id, " ".join([*words(number % 30, doc_id), *passage, *words(20, -doc_id - 1)])))
+    found = find_repeated_passages(documents(spark, rows)).collect()
+    assert {(row.doc_id, row.source_doc_id) for row in found} == {(number + 1_000, number) for number in range(120)}
+
+
+def test_a_passage_is_found_although_a_shorter_alignment_scores_better():
+    source = list(range(40))
+    copy = [-1 if 31 <= word < 39 else word for word in source]
+    assert list(align(copy, source, [Match(0, 0, 4)], 40, 0.8)) == [(0, 40, 0, 40, 8)]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
