@@ -4,6 +4,7 @@ Every run of a few words is a seed. Each occurrence of a seed is matched with th
 in the corpus, so a passage in a million documents gives a million matches and not their pairs. Some seeds
 are also taken at the length of a whole passage, so a verbatim repeat is found even if all its short seeds
 first occur in unrelated texts. A single match is enough for two texts to be compared around it.
+A match that gives no passage with the first holder is then tried with later ones; see ``seed_pairs``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from riskprint.llm.passage_seeds import (
     with_context,
     word_prints,
 )
+from riskprint.llm.seed_pairs import later_matches
 from riskprint.llm.texts import ids_and_texts, least_text_per_id, map_chunks, split_words
 from riskprint.llm.word_blocks import word_blocks
 from riskprint.llm.workspace import Workspace, workspace
@@ -64,14 +66,12 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
             return pa.record_batch([docs["doc_id"].take(doc), *columns], list(MATCH_COLUMNS))
 
         matches = work.keep(by_doc.mapInArrow(lambda batches: map(listed, batches), MATCH_SCHEMA))
-        in_context = with_context(with_context(matches, prints, search), prints, search, of_source=True)
-        found = _passages(work, texts, viable(in_context, search), search)
+        found = _passages(work, texts, prints, matches, search)
+        later = _passages(work, texts, prints, later_matches(work, by_doc, found, search), search)
 
-        # Two chains can grow into the same passage.
-        pair = Window.partitionBy("doc_id", "source_doc_id")
-        in_order = pair.orderBy("start", F.desc("end"), "edits", "source_start", "source_end")
-        reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        return materialize(found.withColumn("reach", reach).where("reach IS NULL OR reach < end").drop("reach"))
+        # Many later holders can give the same passage, and two chains can grow into the same one.
+        passages = _outermost(found.union(_outermost(later, "doc_id")), "doc_id", "source_doc_id")
+        return materialize(passages.drop("first_word", "end_word"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -91,12 +91,22 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return map_chunks(ids_and_texts(docs).join(spans, "doc_id", "left"), without, "doc_id long, text string")
 
 
+def _outermost(passages: DataFrame, *group: str) -> DataFrame:
+    """The passages that lie within no other of their group; of equal ones, that with the earliest source."""
+    order = "start", F.desc("end"), "source_doc_id", "edits", "source_start", "source_end"
+    reach = F.max("end").over(Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reach", reach).where("reach IS NULL OR reach < end").drop("reach")
+
+
 def _folded(docs: pa.RecordBatch) -> dict:
     return {"doc_id": docs["doc_id"], "text": pc.utf8_lower(docs["text"])}
 
 
-def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
-    """Chain the matches, and align each chain on the words of both texts."""
+def _passages(
+    work: Workspace, texts: DataFrame, prints: DataFrame, matches: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Chain the matches through which a passage can run, and align each chain on the words of both texts."""
+    matches = viable(with_context(with_context(matches, prints, search), prints, search, of_source=True), search)
     by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*MATCH_COLUMNS[1:])).alias("matches"))
     chain = partial(_chained, search=search)
     schema = f"region {_REGION}, source_region {_REGION}, matches binary"
@@ -110,7 +120,7 @@ def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: Pas
     of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
     pairs = salted_join(chained, of_source, "source_region").join(excerpts, "region")
     spans = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
-    schema = f"{spans}, n_words long, edits long, identity double"
+    schema = f"{spans}, n_words long, edits long, identity double, first_word long, end_word long"
     found = work.keep(map_chunks(pairs, partial(_aligned, search=search), schema))
     work.release(chained, wanted, excerpts)
     return found
@@ -192,6 +202,8 @@ def _aligned(pairs: pa.RecordBatch, search: PassageSearch) -> dict:
 
     longer = np.maximum(end - first, source_end - source_first)
     columns = {"n_words": end - first, "edits": edits, "identity": (longer - edits) / longer}
+    origin = pairs["region"].field("first").to_numpy()[pair]
+    columns |= {"first_word": origin + first, "end_word": origin + end}
     for prefix, side, bounds in (("", own, (first, end)), ("source_", source, (source_first, source_end))):
         start, stop = side.character_spans(pair, *bounds) + pairs[f"{prefix}shift"].to_numpy()[pair]
         doc_ids = pairs[f"{prefix}region"].field("doc_id").take(pair)

@@ -25,6 +25,7 @@ from riskprint.operators.joins import salted_join
 MATCH_COLUMNS = ("doc_id", "source_id", "start", "source_start", "size")
 MATCH_SCHEMA = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
 
+_MATCH_FIELDS = (*MATCH_COLUMNS[1:], "before", "after")
 _PLACES = {"keys": np.uint64, "holders": np.int64, "starts": np.int32}
 _PLACES_SCHEMA = "block long, keys binary, holders binary, starts binary"
 
@@ -61,7 +62,10 @@ class PassageSearch:
 
 
 def first_matches(blocks: WordBlocks, search: PassageSearch) -> DataFrame:
-    """Each document's ``matches`` with the first occurrences of its seeds, united where they continue one another."""
+    """Each document's ``matches`` with the first occurrences of its seeds, united where they continue one another.
+
+    ``before`` and ``after`` are a running hash of the text, whose differences name the words between two matches.
+    """
     deal = partial(_dealt, search=search, shards=blocks.shards)
     dealt = map_chunks(blocks.table, deal, f"shard long, {_PLACES_SCHEMA}", "codes", budget=1)
     earlier = dealt.repartition(blocks.shards, "shard").groupBy("shard").applyInArrow(_earlier, _PLACES_SCHEMA)
@@ -70,7 +74,7 @@ def first_matches(blocks: WordBlocks, search: PassageSearch) -> DataFrame:
         return _matched(Block(row), answers, search)
 
     sides = [side.toDF(*side.columns).repartition(blocks.shards, "block") for side in (blocks.table, earlier)]
-    schema = "doc_id long, matches array<struct<source_id: long, start: long, source_start: long, size: long>>"
+    schema = f"doc_id long, matches array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
     return sides[0].groupBy("block").cogroup(sides[1].groupBy("block")).applyInArrow(matched, schema)
 
 
@@ -136,8 +140,11 @@ def _matched(block: Block, answers: pa.Table, search: PassageSearch) -> pa.Table
     first = _first_equal(keys)
     later = np.flatnonzero(first != np.arange(len(keys)))
     first, sizes = first[later], sizes[later - len(keys)]
-    doc, *columns = united(doc_ids[later], doc_ids[first], starts[later], starts[first], sizes)
-    docs, matches = run_offsets(doc), pa.StructArray.from_arrays(columns, MATCH_COLUMNS[1:])
+    doc, source, starts, theirs, sizes = united(doc_ids[later], doc_ids[first], starts[later], starts[first], sizes)
+    places = offsets_of(block.sizes)[arrays.places_in(doc, block.doc_ids.to_numpy())] + starts
+    running = offsets_of(arrays.mix(arrays.over_windows(block.tokens, 2)).view(np.int64))
+    columns = source, starts, theirs, sizes, running[places], running[places + sizes]
+    docs, matches = run_offsets(doc), pa.StructArray.from_arrays(columns, _MATCH_FIELDS)
     return pa.table({"doc_id": doc[docs[:-1]], "matches": pa.ListArray.from_arrays(docs.astype(np.int32), matches)})
 
 

@@ -116,5 +116,23 @@ def test_a_passage_is_found_although_a_shorter_alignment_scores_better():
     assert list(align(copy, source, [Match(0, 0, 4)], 40, 0.8)) == [(0, 40, 0, 40, 8)]
 
 
+def test_an_edited_copy_meets_its_source_although_all_its_seeds_first_occur_elsewhere(spark):
+    # Made-up texts with deliberately changed words. 13 is the first to hold both ends of 14, with another middle.
+    changed = [*PIECED[:25], "other", *PIECED[26:]]
+    head, middle, tail = words(18, 30), words(14, 31), words(18, 32)
+    patchy = edited(" ".join(["x", "x", *middle]), 3).split()[2:-1]
+    pieces = {10: head, 11: middle, 12: tail, 13: [*head, *words(14, 33), *tail], 14: [*head, *middle, *tail]}
+    pieces |= {6: [*changed, *words(60, 15)], 15: [*head, *patchy, *tail]}
+    rows = [(doc_id, TEXTS[doc_id]) for doc_id in (0, 1, 5)] + [(n, " ".join(text)) for n, text in pieces.items()]
+    found = find_repeated_passages(documents(spark, rows)).select("doc_id", "source_doc_id", "n_words", "edits")
+    assert sorted(found.collect()) == [(6, 5, 50, 1), (15, 14, 49, 6)]
+
+
+def test_long_runs_of_one_word_are_removed_without_pairing_all_their_places(spark):
+    docs = documents(spark, [(doc_id, "again " * 3_000) for doc_id in range(3)])
+    left = dict(remove_passages(docs, find_repeated_passages(docs)).collect())
+    assert [left[doc_id].split() for doc_id in range(3)] == [["again"], [], []]
+
+
 def test_an_empty_table_has_no_passages(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
