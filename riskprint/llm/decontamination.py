@@ -1,9 +1,10 @@
 """Finding benchmark items, copied or paraphrased, in training documents.
 
 Every passage of every document is compared with the benchmark's passages in a latent semantic space.
-Where the cosine is high, the words around the passage are checked against the whole item by their
-longest common subsequence, and for the item's answer. The benchmark is sent to the executors in blocks
-of bounded size, and no document is shuffled.
+Where the cosine is high, or a few words in a row equal an item's, the words around are checked against
+the whole item by their longest common subsequence, and for the item's answer. So a verbatim item is found
+however little it weighs in its passage. The benchmark is sent to the executors in blocks of bounded size,
+and no document is shuffled.
 """
 
 from __future__ import annotations
@@ -12,19 +13,24 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskprint.llm.arrays import over_windows, owners, ranges, run_heads, slices_by_size
 from riskprint.llm.latent_space import LatentSpace, Passages, Reduction, cut_passages, fit_latent_space
 from riskprint.llm.texts import ALPHANUMERIC, Words, chunks, ids_and_texts, split_words, whole_text
 
 BLOCK_BYTES = 4 << 20
 
 _COSINES_AT_ONCE = 1 << 19
+_HITS_AT_ONCE = 1 << 14
+_FILTER_BITS = 20
+# The words in a row that make a candidate: for items shorter than a passage, which it dilutes, and for the others.
+_SHORT_ITEM_GRAM, _LONG_ITEM_GRAM = 3, 4
 _LEAK = {
     "item_id": pa.int64(),
     "start": pa.int64(),
@@ -41,7 +47,8 @@ class Evidence:
     """What shows that a document holds an item.
 
     A passage is a candidate at ``min_cosine`` with one of the item's, if it also holds ``min_shared`` of that
-    one's TF-IDF weight. The overlap is the share of the item's words that recur in order within a stretch
+    one's TF-IDF weight. So is any place that shares four words in a row with the item, or three with one that
+    is shorter than a passage. The overlap is the share of the item's words that recur in order within a stretch
     half as long again. It proves a leak at ``copy_overlap``, or at ``paraphrase_overlap`` if the answer is near.
     An item that states no answer is taken to end with it, in ``answer_words`` words. Items of fewer than
     ``min_words`` words are too common to tell from chance, and match nothing.
@@ -131,11 +138,16 @@ class ItemIndex:
         self._passages = cut_passages(items["text"], space.reduction)
         self._answers = split_words(items["answer"], ALPHANUMERIC)
         self._vectors = space.embed(self._passages)
+        sizes = np.diff(self._passages.words.offsets)
+        grams = np.minimum(np.where(sizes < 2 * space.reduction.stride, _SHORT_ITEM_GRAM, _LONG_ITEM_GRAM), sizes)
+        grams[sizes < evidence.min_words] = 0
+        self._grams = [GramIndex(self._passages.words, grams == size, size) for size in set(grams.tolist()) - {0}]
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         passages = cut_passages(texts, self._space.reduction)
-        proven = []
-        for (text, item), hits in groupby(sorted(self._candidates(passages)), key=lambda hit: hit[:2]):
+        vectors = self._space.embed(passages)
+        proven, candidates = [], chain(self._candidates(passages, vectors), self._exact_candidates(passages, vectors))
+        for (text, item), hits in groupby(sorted(candidates), key=lambda hit: hit[:2]):
             hits = list(hits)
             best = self._best_stretch(_words_of(passages.words, text), item, {first for _, _, first, _ in hits})
             if best:
@@ -147,9 +159,9 @@ class ItemIndex:
             found[text].append((item_id, start, end, min(cosine, 1.0), overlap, has_answer))
         return found
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+    def _candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """The text, item, first word and cosine of each pair of passages that is close enough to check."""
-        vectors, count = self._space.embed(passages), max(len(self._vectors), 1)
+        count = max(len(self._vectors), 1)
         step = max(_COSINES_AT_ONCE // count, 16)
         for start in range(0, len(vectors), step):
             cosines = (vectors[start : start + step] @ self._vectors.T).ravel()
@@ -164,6 +176,14 @@ class ItemIndex:
             columns = passages.text[own], self._passages.text[theirs], passages.first[own], cosines[close]
             yield from zip(*(column[enough].tolist() for column in columns))
 
+    def _exact_candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """The same for a passage centred on each n-gram of an item, with the cosine of two passages that hold it."""
+        stride = self._space.reduction.stride
+        for text, at, item, item_at in chain.from_iterable(grams.hits(passages.words) for grams in self._grams):
+            own, theirs = _passage_at(passages, text, at, stride), _passage_at(self._passages, item, item_at, stride)
+            cosines = np.einsum("ij,ij->i", vectors[own], self._vectors[theirs])
+            yield from zip(*(column.tolist() for column in (text, item, at - stride, cosines)))
+
     def _best_stretch(self, text: np.ndarray, item: int, firsts: set[int]) -> tuple[int, int, float, bool] | None:
         """The first word, end, overlap and answer check of the best proof around the passages at ``firsts``."""
         evidence, stride = self._evidence, self._space.reduction.stride
@@ -174,8 +194,9 @@ class ItemIndex:
         forwards, backwards = SubsequenceMatcher(wanted), SubsequenceMatcher(wanted[::-1])
         step = len(wanted) // 4 + 1
         width = len(wanted) * 3 // 2 + step
-        middles = (first + stride for first in firsts)
-        near = {at for middle in middles for at in range(max(middle - width, 0) // step, middle // step + 1)}
+        # Stretches hold the passage's middle or, if they are short, lie anywhere in it.
+        low, high = min(stride - width, 0), max(stride, 2 * stride - width + step)
+        near = {at for first in firsts for at in range(max(first + low, 0) // step, (first + high) // step + 1)}
 
         best = None
         for start in (at * step for at in sorted(near)):
@@ -194,6 +215,32 @@ class ItemIndex:
         return best
 
 
+class GramIndex:
+    """The runs of ``size`` words in the ``chosen`` items."""
+
+    def __init__(self, items: Words, chosen: np.ndarray, size: int):
+        places = ranges(items.offsets[:-1], np.where(chosen, np.diff(items.offsets) - size + 1, 0))
+        keys, item = over_windows(items.hashes, size)[places], owners(items.offsets)[places]
+        order = np.argsort(keys, kind="stable")
+        order = order[run_heads(keys[order], item[order])]
+        self._size, self._keys, self._items = size, keys[order], item[order]
+        self._starts = places[order] - items.offsets[self._items]
+        self._maybe = np.zeros(1 << _FILTER_BITS, bool)
+        self._maybe[keys >> 64 - _FILTER_BITS] = True
+
+    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """In batches, the text and first word of each run that an item holds, then that item and its word."""
+        keys = over_windows(words.hashes, self._size)
+        places = np.flatnonzero(self._maybe[keys >> 64 - _FILTER_BITS])
+        text = words.offsets.searchsorted(places, "right") - 1
+        first, end = (self._keys.searchsorted(keys[places], side) for side in ("left", "right"))
+        counts = np.where(places + self._size <= words.offsets[text + 1], end - first, 0)
+        own = np.stack([text, places - words.offsets[text]])
+        for some in slices_by_size(counts, _HITS_AT_ONCE):
+            theirs = ranges(first[some], counts[some])
+            yield *np.repeat(own[:, some], counts[some], axis=1), self._items[theirs], self._starts[theirs]
+
+
 class SubsequenceMatcher:
     """Longest common subsequences with one sequence, a whole row of the table per step (Hyyrö, 2004)."""
 
@@ -214,6 +261,11 @@ class SubsequenceMatcher:
         return length, needed
 
 
+def _passage_at(passages: Passages, text: np.ndarray, word: np.ndarray, stride: int) -> np.ndarray:
+    first, end = (passages.text.searchsorted(text, side) for side in ("left", "right"))
+    return np.minimum(first + word // stride, end - 1)
+
+
 def _holds(words: list[int], phrase: list[int]) -> bool:
     return any(words[at : at + len(phrase)] == phrase for at, word in enumerate(words) if word == phrase[0])
 
