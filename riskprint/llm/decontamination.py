@@ -50,8 +50,10 @@ class Evidence:
     one's TF-IDF weight. So is any place that shares four words in a row with the item, or three with one that
     is shorter than a passage. The overlap is the share of the item's words that recur in order within a stretch
     half as long again. It proves a leak at ``copy_overlap``, or at ``paraphrase_overlap`` if the answer is near.
-    An item that states no answer is taken to end with it, in ``answer_words`` words. Items of fewer than
-    ``min_words`` words are too common to tell from chance, and match nothing.
+    An item that states no answer is taken to end with it, in ``answer_words`` words. These may be reworded down
+    to ``paraphrase_overlap`` too, if twice their number of words recur in all. ``quote_words`` of the item in a
+    row prove a leak whatever their share. Items of fewer than ``min_words`` words are too common to tell from
+    chance, and match nothing.
     """
 
     min_cosine: float = 0.45
@@ -60,6 +62,7 @@ class Evidence:
     paraphrase_overlap: float = 0.5
     answer_words: int = 4
     min_words: int = 6
+    quote_words: int = 13
 
 
 def find_leaks(
@@ -190,7 +193,8 @@ class ItemIndex:
         wanted = _words_of(self._passages.words, item).tolist()
         if len(wanted) < evidence.min_words:
             return None
-        answer = _words_of(self._answers, item).tolist() or wanted[-evidence.answer_words :]
+        stated, ending = _words_of(self._answers, item).tolist(), wanted[-evidence.answer_words :]
+        answer = stated or ending
         forwards, backwards = SubsequenceMatcher(wanted), SubsequenceMatcher(wanted[::-1])
         step = len(wanted) // 4 + 1
         width = len(wanted) * 3 // 2 + step
@@ -203,13 +207,23 @@ class ItemIndex:
             words = text[start : start + width].tolist()
             common, end = forwards.longest(words)
             overlap = common / len(wanted)
-            if overlap < min(evidence.paraphrase_overlap, evidence.copy_overlap) or best and overlap <= best[2]:
+            if best and overlap <= best[2]:
+                continue
+            enough = overlap >= min(evidence.paraphrase_overlap, evidence.copy_overlap)
+            if not enough and common < evidence.quote_words:
                 continue
             first = start + end - backwards.longest(words[:end][::-1])[1]
             around = text[max(first - width, 0) : start + end + width + len(answer)].tolist()
             has_answer = _holds(around, answer)
-            if overlap >= evidence.copy_overlap or has_answer:
+            if enough and not has_answer and not stated and common >= 2 * len(ending):
+                of_ending = common - SubsequenceMatcher(wanted[: -len(ending)]).longest(words)[0]
+                has_answer = of_ending >= evidence.paraphrase_overlap * len(ending)
+            if overlap >= evidence.copy_overlap or enough and has_answer:
                 best = (first, start + end, overlap, has_answer)
+            elif quoted := _quoted(words, wanted, evidence.quote_words):
+                share = forwards.longest(words[quoted])[0] / len(wanted)
+                if not best or share > best[2]:
+                    best = (start + quoted.start, start + quoted.stop, share, has_answer)
             if overlap == 1:
                 break
         return best
@@ -266,6 +280,13 @@ def _passage_at(passages: Passages, text: np.ndarray, word: np.ndarray, stride:
     return np.minimum(first + word // stride, end - 1)
 
 
+def _quoted(words: list[int], item: list[int], size: int) -> slice | None:
+    """The ``words`` from the first to the last run of ``size`` that the item holds too."""
+    runs = {tuple(item[at : at + size]) for at in range(len(item) - size + 1)}
+    starts = [at for at in range(len(words) - size + 1) if tuple(words[at : at + size]) in runs]
+    return slice(starts[0], starts[-1] + size) if starts else None
+
+
 def _holds(words: list[int], phrase: list[int]) -> bool:
     return any(words[at : at + len(phrase)] == phrase for at, word in enumerate(words) if word == phrase[0])
 
