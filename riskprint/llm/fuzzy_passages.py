@@ -27,7 +27,6 @@ from riskprint.llm.passage_seeds import (
     first_matches,
     united,
     viable,
-    with_context,
     word_prints,
 )
 from riskprint.llm.seed_pairs import later_matches
@@ -58,7 +57,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     with workspace(docs.sparkSession, "passages") as work:
         folded = map_chunks(least_text_per_id(texts), _folded, "doc_id long, text string", budget=_BLOCK_BYTES)
         blocks = word_blocks(work, folded, _BLOCK_BYTES)
-        by_doc, prints = work.keep(first_matches(blocks, search)), work.keep(word_prints(blocks, search))
+        by_doc, prints = first_matches(work, blocks, search), work.keep(word_prints(blocks, search))
         work.release(blocks.table)
 
         def listed(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -66,8 +65,9 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
             return pa.record_batch([docs["doc_id"].take(doc), *columns], list(MATCH_COLUMNS))
 
         matches = work.keep(by_doc.mapInArrow(lambda batches: map(listed, batches), MATCH_SCHEMA))
-        found = _passages(work, texts, prints, matches, search)
-        later = _passages(work, texts, prints, later_matches(work, by_doc, found, search), search)
+        sifted = partial(viable, work, prints=prints, tokens=blocks.tokens, search=search)
+        found = _passages(work, texts, sifted(matches), search)
+        later = _passages(work, texts, sifted(later_matches(work, by_doc, found, search)), search)
 
         # Many later holders can give the same passage, and two chains can grow into the same one.
         passages = _outermost(found.union(_outermost(later, "doc_id")), "doc_id", "source_doc_id")
@@ -102,11 +102,8 @@ def _folded(docs: pa.RecordBatch) -> dict:
     return {"doc_id": docs["doc_id"], "text": pc.utf8_lower(docs["text"])}
 
 
-def _passages(
-    work: Workspace, texts: DataFrame, prints: DataFrame, matches: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """Chain the matches through which a passage can run, and align each chain on the words of both texts."""
-    matches = viable(with_context(with_context(matches, prints, search), prints, search, of_source=True), search)
+def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Chain the matches, and align each chain on the words of both texts."""
     by_doc = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*MATCH_COLUMNS[1:])).alias("matches"))
     chain = partial(_chained, search=search)
     schema = f"region {_REGION}, source_region {_REGION}, matches binary"

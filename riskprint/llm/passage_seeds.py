@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,15 @@ from riskprint.llm.arrays import merge_spans, offsets_of, owners, pack, ranges,
 from riskprint.llm.chaining import MAX_OVERLAP, most_edits
 from riskprint.llm.texts import map_chunks
 from riskprint.llm.word_blocks import Block, WordBlocks
+from riskprint.llm.workspace import Workspace
 from riskprint.operators.joins import salted_join
 
 MATCH_COLUMNS = ("doc_id", "source_id", "start", "source_start", "size")
 MATCH_SCHEMA = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
 
+# Large shuffles run in waves, so that the disk holds only so many bytes per word of the corpus at a time.
+_WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES, _SEED_BYTES = 7, 1 << 27, 20
+
 _MATCH_FIELDS = (*MATCH_COLUMNS[1:], "before", "after")
 _PLACES = {"keys": np.uint64, "holders": np.int64, "starts": np.int32}
 _PLACES_SCHEMA = "block long, keys binary, holders binary, starts binary"
@@ -61,21 +65,32 @@ class PassageSearch:
         return self.reach + most_edits(self.reach, self.min_identity)
 
 
-def first_matches(blocks: WordBlocks, search: PassageSearch) -> DataFrame:
+def first_matches(work: Workspace, blocks: WordBlocks, search: PassageSearch) -> DataFrame:
     """Each document's ``matches`` with the first occurrences of its seeds, united where they continue one another.
 
     ``before`` and ``after`` are a running hash of the text, whose differences name the words between two matches.
     """
-    deal = partial(_dealt, search=search, shards=blocks.shards)
-    dealt = map_chunks(blocks.table, deal, f"shard long, {_PLACES_SCHEMA}", "codes", budget=1)
-    earlier = dealt.repartition(blocks.shards, "shard").groupBy("shard").applyInArrow(_earlier, _PLACES_SCHEMA)
+    waves, answered = _waves(blocks.tokens * _SEED_BYTES, blocks.tokens), []
+    shards = math.ceil(blocks.shards / waves)
+    for wave in range(waves):
+        deal = partial(_dealt, search=search, shards=shards, wave=wave, waves=waves)
+        dealt = map_chunks(blocks.table, deal, f"shard long, {_PLACES_SCHEMA}", "codes", budget=1)
+        by_shard = dealt.repartition(shards, "shard").groupBy("shard")
+        answered.append(work.keep(by_shard.applyInArrow(_earlier, _PLACES_SCHEMA)))
+    earlier = reduce(DataFrame.union, answered)
 
     def matched(row: pa.Table, answers: pa.Table) -> pa.Table:
         return _matched(Block(row), answers, search)
 
     sides = [side.toDF(*side.columns).repartition(blocks.shards, "block") for side in (blocks.table, earlier)]
     schema = f"doc_id long, matches array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
-    return sides[0].groupBy("block").cogroup(sides[1].groupBy("block")).applyInArrow(matched, schema)
+    by_doc = work.keep(sides[0].groupBy("block").cogroup(sides[1].groupBy("block")).applyInArrow(matched, schema))
+    work.release(*answered)
+    return by_doc
+
+
+def _waves(shuffled_bytes: int, tokens: int) -> int:
+    return max(math.ceil(shuffled_bytes / max(tokens * _WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES)), 1)
 
 
 def _seeds(block: Block, search: PassageSearch) -> tuple[np.ndarray, ...]:
@@ -109,9 +124,11 @@ def _unpacked(rows: pa.Table) -> list[np.ndarray]:
     return [unpack(rows[name], dtype)[0] for name, dtype in _PLACES.items()]
 
 
-def _dealt(row: pa.RecordBatch, search: PassageSearch, shards: int) -> dict:
-    """For each shard, the block's first occurrences of its seeds."""
-    keys, doc_ids, starts, _ = _seeds(Block(row), search)
+def _dealt(row: pa.RecordBatch, search: PassageSearch, shards: int, wave: int, waves: int) -> dict:
+    """For each shard, the block's first occurrences of its seeds of this wave."""
+    seeds = _seeds(Block(row), search)
+    in_wave = np.flatnonzero(seeds[0] % waves == wave)
+    keys, doc_ids, starts = (column[in_wave] for column in seeds[:3])
     firsts = np.flatnonzero(_first_equal(keys) == np.arange(len(keys)))
     shard = ((keys[firsts] >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
@@ -174,14 +191,24 @@ def word_prints(blocks: WordBlocks, search: PassageSearch) -> DataFrame:
     return map_chunks(blocks.table, printed, "doc_id long, prints binary", "codes", budget=1)
 
 
-def with_context(rows: DataFrame, prints: DataFrame, search: PassageSearch, of_source: bool = False) -> DataFrame:
+def _with_context(rows: DataFrame, prints: DataFrame, search: PassageSearch, of_source: bool = False) -> DataFrame:
     """Add the prints around each row's ``start`` as ``context``, or those of its source as ``source_context``."""
     doc, start, name = ("source_id", "source_start", "source_context") if of_source else ("doc_id", "start", "context")
     context = F.substring("prints", (F.col(start) + 1).cast("int"), 2 * search.margin)
     return salted_join(rows, prints.toDF(doc, "prints"), doc).select(*rows.columns, context.alias(name))
 
 
-def viable(matches: DataFrame, search: PassageSearch) -> DataFrame:
+def viable(work: Workspace, matches: DataFrame, prints: DataFrame, tokens: int, search: PassageSearch) -> DataFrame:
+    """The stored ``matches`` through which a passage can run, in a corpus of so many ``tokens``."""
+    waves, kept = _waves(matches.count() * 2 * search.margin, tokens), []
+    for wave in range(waves):
+        some = matches.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+        in_context = _with_context(_with_context(some, prints, search), prints, search, of_source=True)
+        kept.append(work.keep(_viable(in_context, search)))
+    return reduce(DataFrame.union, kept)
+
+
+def _viable(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """Of matches with both contexts, those through which a passage can run.
 
     Equal words have equal prints, so the prints never need more edits than the words do.
