@@ -9,16 +9,20 @@ from riskprint.llm.approximation_search import build_approximation_file, search
 from riskprint.llm.character_models import fit_character_models
 from riskprint.llm.curve_packing import pack_along_curve
 from riskprint.llm.decontamination import find_leaks
+from riskprint.llm.embedding_duplicates import embedding_components
 from riskprint.llm.fuzzy_passages import find_repeated_passages
+from riskprint.llm.merkle_manifest import audit, write_manifest
 from riskprint.llm.near_duplicates import near_duplicate_classes
 from riskprint.llm.repeated_bytes import remove_repeated_bytes
 from riskprint.llm.secret_samples import labelled_samples
 from riskprint.llm.secret_scan import SHAPES, SecretScanner, find_secrets
+from riskprint.llm.spelling_variants import group_spellings, letter_runs
 from riskprint.llm.suffix_tree_model import fit_suffix_tree, score_texts
 from riskprint.llm.tables import in_fold, read_corpus_table
 from riskprint.llm.token_attribution import SENTENCE_STARTS, attribute_tokens, cut_at
 from riskprint.llm.tokenizing import read_tokenizer_file
 from riskprint.llm.toxicity import fit_toxicity_filter, score_toxicity
+from riskprint.session import new_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
@@ -114,3 +118,19 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item or a paraphrase of one, a row per document and item."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_leaks(docs, benchmark)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the corpus with the more frequent spelling that it is a variant of."""
+    return group_spellings(letter_runs(read_corpus_table(spark, data_dir, "documents")))
+
+
+def inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the corpus, with the proof that each document is part of it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return audit(write_manifest(docs, new_folder(spark, "manifest")), docs)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, its component, and whether it is the one to keep."""
+    return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
