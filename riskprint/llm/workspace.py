@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -18,6 +20,10 @@ MAX_BROADCAST_IDS = 3_000_000
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session, the value that this setting had before each of its open workspaces.
+_cleanup_before: dict[SparkSession, list[str]] = defaultdict(list)
+_cleanup_lock = threading.Lock()
+
 
 def broadcast_if_few(ids: DataFrame, max_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
     """Mark a stored table of ids for broadcast if a count shows it to be small; a larger one is joined by a shuffle."""
@@ -62,13 +68,15 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """A workspace that is removed when the block ends; results must be materialized before that.
 
     Meanwhile Spark drops each step's shuffle files as soon as the step is stored, so that a job needs
-    disk for its largest step and not for all of them.
+    disk for its largest step and not for all of them. The last open workspace restores that setting.
     """
     ship_package(spark)
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _cleanup_lock:
+        _cleanup_before[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         with scratch_folder(spark, purpose) as folder:
             yield Workspace(spark, folder)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before[spark].pop())
