@@ -9,6 +9,14 @@ import pyarrow as pa
 
 # Blocks hold at most this many positions, so that their intermediate values stay in the processor's cache.
 POSITIONS_PER_BLOCK = 1024
+VALUES_PER_PIECE = 1 << 15
+
+
+def in_pieces(*arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Matching flat views of contiguous arrays, so small that many passes over them stay in the processor's cache."""
+    flat = [array.reshape(-1) for array in arrays]
+    for start in range(0, flat[0].size, VALUES_PER_PIECE):
+        yield [values[start : start + VALUES_PER_PIECE] for values in flat]
 
 
 class Ragged:
@@ -25,6 +33,12 @@ class Ragged:
         taken = self.values.take(self.starts[rows, None] + places, mode="clip")
         return np.where(places < self.lengths[rows, None], taken, filler)
 
+    def joined(self, rows: np.ndarray) -> np.ndarray:
+        """The given rows, end to end."""
+        lengths = self.lengths[rows]
+        shifts = self.starts[rows] - (lengths.cumsum() - lengths)
+        return self.values[np.repeat(shifts, lengths) + np.arange(lengths.sum())]
+
     def row_numbers(self) -> np.ndarray:
         """The row that each flat value belongs to."""
         return np.repeat(np.arange(len(self.lengths)), self.lengths)

@@ -1,8 +1,8 @@
-"""The encoder's arithmetic for one batch of equally long inputs.
+"""The encoder's arithmetic for one block of inputs, none of which is ever padded.
 
 Each step returns its output and a function that carries a gradient back through it, so scoring and
-training share one definition. When scoring, every sequence is multiplied on its own, which makes its
-result independent of the rest of the batch to the last bit.
+training share one definition. In double precision every row of a block is multiplied on its own, which makes
+its result independent of the rest of the block to the last bit. Training lays its lists end to end in one row.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import cache, partial, reduce
 
 import numpy as np
 
+from riskprint.model.batches import in_pieces
 from riskprint.model.weights import Model
 from riskprint.tokens import PAD
 
@@ -21,33 +22,75 @@ NORM_GUARD, ROTARY_BASE = 1e-12, 10_000.0
 
 Backward = Callable[[np.ndarray], np.ndarray]
 Step = tuple[np.ndarray, Backward]
+Wanted = slice | np.ndarray
+
+_ALL = slice(None)
 
 _CDF_REACH, _CDF_STEPS = 9, 1024
+_TANH_REACH, _TANH_DEGREE = 5.0, 5
 
 
 @cache
-def _normal_cdf_series(dtype: np.dtype) -> list[np.ndarray]:
+def _normal_cdf_series() -> list[np.ndarray]:
     """Taylor coefficients of the normal distribution function on a fine grid, highest first; NumPy has no ``erf``."""
     grid = np.arange(-_CDF_REACH * _CDF_STEPS, _CDF_REACH * _CDF_STEPS + 1) / _CDF_STEPS
     density = np.exp(-grid * grid / 2) / math.sqrt(2 * math.pi)
     level = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in grid])
-    series = [level, density, -grid * density / 2, (grid * grid - 1) * density / 6][: dtype.itemsize // 2]
-    return [(term / _CDF_STEPS**power).astype(dtype) for power, term in enumerate(series)][::-1]
+    series = [level, density, -grid * density / 2, (grid * grid - 1) * density / 6]
+    return [term / _CDF_STEPS**power for power, term in enumerate(series)][::-1]
 
 
-def gelu(x: np.ndarray) -> Step:
+def _double_normal_cdf(x: np.ndarray) -> np.ndarray:
     offset = np.clip(x, -_CDF_REACH, _CDF_REACH)
     offset *= _CDF_STEPS
     nearest = np.rint(offset)
     offset -= nearest
     places = nearest.astype(np.intp)
     places += _CDF_REACH * _CDF_STEPS
-    highest, *lower = _normal_cdf_series(x.dtype)
+    highest, *lower = _normal_cdf_series()
     cdf = highest.take(places, mode="clip")
     for term in lower:
         cdf *= offset
         cdf += term.take(places, mode="clip", out=nearest)
-    return x * cdf, lambda dy: dy * (cdf + x * np.exp(x * x * -0.5) / math.sqrt(2 * math.pi))
+    return cdf
+
+
+@cache
+def _tanh_polynomial() -> list[float]:
+    """The polynomial p, highest term first, for which (1 + tanh(x p(x²))) / 2 best fits the normal distribution."""
+    grid = np.linspace(0, _TANH_REACH, 1_000)[1:]
+    level = np.array([math.erf(point / math.sqrt(2)) for point in grid])
+    return np.polyfit(grid * grid, np.arctanh(level) / grid, _TANH_DEGREE, w=grid * (1 - level * level)).tolist()
+
+
+def _single_normal_cdf(x: np.ndarray) -> np.ndarray:
+    """In single precision a smooth formula is exact enough, and several times faster than a table."""
+    squares = np.minimum(x * x, _TANH_REACH**2)
+    highest, *lower, lowest = _tanh_polynomial()
+    cdf = squares * highest
+    for term in lower:
+        cdf += term
+        cdf *= squares
+    cdf += lowest
+    cdf *= x
+    np.tanh(cdf, out=cdf)
+    cdf += 1
+    cdf *= 0.5
+    return cdf
+
+
+def gelu(x: np.ndarray) -> Step:
+    normal_cdf, y, cdfs = _single_normal_cdf if x.dtype == np.float32 else _double_normal_cdf, np.empty_like(x), []
+    for inputs, outputs in in_pieces(x, y):
+        cdfs.append(normal_cdf(inputs))
+        np.multiply(inputs, cdfs[-1], out=outputs)
+
+    def back(dy: np.ndarray) -> np.ndarray:
+        for (inputs, gradients), cdf in zip(in_pieces(x, dy), cdfs):
+            gradients *= cdf + inputs * np.exp(inputs * inputs * -0.5 - math.log(2 * math.pi) / 2)
+        return dy
+
+    return y, back
 
 
 @cache
@@ -65,8 +108,13 @@ def _chain(x: np.ndarray, *layers: Callable[[np.ndarray], Step]) -> Step:
     return x, lambda dy: reduce(lambda gradient, back: back(gradient), reversed(backs), dy)
 
 
-def _row_means(x: np.ndarray) -> np.ndarray:
-    return np.einsum("...i->...", x)[..., None] / x.shape[-1]
+def _row_means(*factors: np.ndarray) -> np.ndarray:
+    return np.einsum(",".join(["...i"] * len(factors)) + "->...", *factors)[..., None] / factors[0].shape[-1]
+
+
+def _by_head(x: np.ndarray, run: tuple[slice, slice], lists: int, heads: int) -> np.ndarray:
+    """A view of a run of equally long lists, indexed by list, head and position."""
+    return x[run].reshape(lists, -1, heads, x.shape[2] // heads).swapaxes(1, 2)
 
 
 def softmax_losses(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,16 +136,17 @@ class Network:
         halves = np.arange(self.architecture.hidden_size).reshape(self.architecture.heads, 2, -1)
         self._paired = halves.transpose(0, 2, 1).ravel()
 
-    def encode(self, input_ids: np.ndarray, wanted: slice = slice(None), lengths: np.ndarray | None = None) -> Step:
-        """The final vectors at the ``wanted`` positions. Positions from ``lengths`` on are not attended to."""
-        padding = None if lengths is None else np.arange(input_ids.shape[1]) >= lengths[:, None]
+    def encode(self, input_ids: np.ndarray, wanted: Wanted = _ALL, lengths: np.ndarray | None = None) -> Step:
+        """The final vectors at the ``wanted`` positions, on which alone the last block works.
+
+        Each row is one list, or else a single row holds lists of the rising ``lengths`` and ``wanted`` is an array.
+        """
+        lengths = np.array(input_ids.shape[1:]) if lengths is None else lengths
         layers = [self._lookup, partial(self._norm, "emb_norm"), self._dropout]
         if "proj.weight" in self.tensors:
             layers.append(partial(self._linear, "proj"))
         last = self.architecture.layers - 1
-        layers += [
-            partial(self._block, f"b{n}.", padding, wanted if n == last else slice(None)) for n in range(last + 1)
-        ]
+        layers += [partial(self._block, f"b{n}.", lengths, wanted if n == last else _ALL) for n in range(last + 1)]
         return _chain(input_ids, *layers)
 
     def class_logits(self, vectors: np.ndarray) -> Step:
@@ -138,7 +187,7 @@ class Network:
 
     def _linear(self, name: str, x: np.ndarray, outputs: np.ndarray | slice = slice(None)) -> Step:
         weight = self._transposed(f"{name}.weight", outputs).T
-        rows = x.reshape(-1, x.shape[-1]) if self.gradients else x
+        rows = x.reshape(-1, x.shape[-1]) if self.gradients or x.dtype == np.float32 else x
         y = rows @ weight.T
         y += self.tensors[f"{name}.bias"][outputs]
 
@@ -153,14 +202,19 @@ class Network:
     def _norm(self, name: str, x: np.ndarray) -> Step:
         weight = self.tensors[f"{name}.weight"]
         scaled = x - _row_means(x)
-        inverse_spread = 1 / np.sqrt(_row_means(scaled * scaled) + NORM_GUARD)
+        inverse_spread = 1 / np.sqrt(_row_means(scaled, scaled) + NORM_GUARD)
         scaled *= inverse_spread
 
         def back(dy: np.ndarray) -> np.ndarray:
-            self.gradients[f"{name}.weight"] += (dy * scaled).reshape(-1, len(weight)).sum(axis=0)
-            self.gradients[f"{name}.bias"] += dy.reshape(-1, len(weight)).sum(axis=0)
-            dy = dy * weight
-            return (dy - _row_means(dy) - scaled * _row_means(dy * scaled)) * inverse_spread
+            by_row = dy.reshape(-1, len(weight))
+            self.gradients[f"{name}.weight"] += np.einsum("ij,ij->j", by_row, scaled.reshape(by_row.shape))
+            self.gradients[f"{name}.bias"] += by_row.sum(axis=0)
+            dx = dy * weight
+            along = scaled * _row_means(dx, scaled)
+            dx -= _row_means(dx)
+            dx -= along
+            dx *= inverse_spread
+            return dx
 
         return scaled * weight + self.tensors[f"{name}.bias"], back
 
@@ -168,11 +222,12 @@ class Network:
         rate = self.architecture.dropout if rate is None else rate
         if self.random is None or rate == 0:
             return x, lambda dy: dy
-        kept = (self.random.random(x.shape, np.float32) >= rate) * x.dtype.type(1 / (1 - rate))
+        draws = self.random.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
+        kept = (draws >= round(rate * 2**16)) * x.dtype.type(1 / (1 - rate))
         return x * kept, lambda dy: dy * kept
 
-    def _block(self, prefix: str, padding: np.ndarray | None, wanted: slice, x: np.ndarray) -> Step:
-        attended, back_attention = self._attention(prefix, padding, wanted, x)
+    def _block(self, prefix: str, lengths: np.ndarray, wanted: Wanted, x: np.ndarray) -> Step:
+        attended, back_attention = self._attention(prefix, lengths, wanted, x)
         mixed, back_norm = self._norm(f"{prefix}ln1", x[:, wanted] + attended)
         widen, narrow = (partial(self._linear, prefix + name) for name in ("ffn_in", "ffn_out"))
         change, back_change = _chain(mixed, partial(self._norm, f"{prefix}ln2"), widen, gelu, narrow, self._dropout)
@@ -190,38 +245,50 @@ class Network:
         rotated = (y.view(turns.dtype) * turns).view(y.dtype)
         return rotated, lambda dy: back((dy.view(turns.dtype) * turns.conj()).view(y.dtype))
 
-    def _attention(self, prefix: str, padding: np.ndarray | None, wanted: slice, x: np.ndarray) -> Step:
-        (batch, length, hidden), heads = x.shape, self.architecture.heads
+    def _attention(self, prefix: str, lengths: np.ndarray, wanted: Wanted, x: np.ndarray) -> Step:
+        # Scattered positions are picked only after attending, which needs equally many of each list.
+        asking, picked = (wanted, _ALL) if isinstance(wanted, slice) else (_ALL, wanted)
+        heads, starts = self.architecture.heads, lengths.cumsum() - lengths
+        size, positions = x.shape[2] // heads, np.arange(x.shape[1]) - np.repeat(starts, lengths)
+        turns = np.tile(_turns(int(lengths[-1]), size // 2, x.dtype), heads)[positions]
+        queries, back_queries = self._rotated(f"{prefix}q", x[:, asking], turns[asking] * size**-0.5)
+        keys, back_keys = self._rotated(f"{prefix}k", x, turns)
+        values, back_values = self._linear(f"{prefix}v", x)
 
-        def by_head(values: np.ndarray) -> np.ndarray:
-            return values.reshape(batch, -1, heads, hidden // heads).swapaxes(1, 2)
+        mixed, runs = np.empty_like(queries), []
+        for length, first, count in zip(*np.unique(lengths, return_index=True, return_counts=True)):
+            run = np.s_[:, starts[first] : starts[first] + count * length]
+            by_head = partial(_by_head, run=run, lists=len(x) * count, heads=heads)
+            runs.append((by_head, self._attend(*map(by_head, (queries, keys, values, mixed)))))
+        output, back_output = self._linear(f"{prefix}out", mixed[:, picked])
 
-        def by_position(values: np.ndarray) -> np.ndarray:
-            return values.swapaxes(1, 2).reshape(batch, -1, hidden)
+        def back(dy: np.ndarray) -> np.ndarray:
+            d_mixed, (d_queries, d_keys, d_values) = np.zeros_like(mixed), map(np.empty_like, (queries, keys, values))
+            d_mixed[:, picked] = back_output(dy)
+            for by_head, back_run in runs:
+                back_run(*map(by_head, (d_mixed, d_queries, d_keys, d_values)))
+            dx = back_keys(d_keys)
+            dx += back_values(d_values)
+            dx[:, asking] += back_queries(d_queries)
+            return dx
 
-        turns = np.tile(_turns(length, hidden // heads // 2, x.dtype), heads)
-        queries, back_queries = self._rotated(f"{prefix}q", x[:, wanted], turns[wanted] / math.sqrt(hidden // heads))
-        keys, back_keys = self._rotated(f"{prefix}k", x, turns)
-        values, back_values = self._linear(f"{prefix}v", x)
-        queries, keys, values = by_head(queries), by_head(keys), by_head(values)
+        return output, back
 
+    def _attend(self, queries: np.ndarray, keys: np.ndarray, values: np.ndarray, mixed: np.ndarray) -> Callable:
+        """Fill ``mixed`` for lists of one length; return a function that fills the three inputs' gradients."""
         shares = queries @ keys.swapaxes(2, 3).copy()
-        if padding is not None:
-            shares += np.where(padding, -np.inf, 0).astype(x.dtype)[:, None, None]
         shares -= shares.max(axis=3, keepdims=True)
         np.exp(shares, out=shares)
         shares *= 1 / np.einsum("...i->...", shares)[..., None]
         kept, back_dropout = self._dropout(shares)
-        output, back_output = self._linear(f"{prefix}out", by_position(kept @ values))
+        np.matmul(kept, values, out=mixed)
 
-        def back(dy: np.ndarray) -> np.ndarray:
-            d_mixed = by_head(back_output(dy))
+        def back(d_mixed: np.ndarray, d_queries: np.ndarray, d_keys: np.ndarray, d_values: np.ndarray) -> None:
             d_scores = back_dropout(d_mixed @ values.swapaxes(2, 3))
             d_scores -= np.einsum("...i,...i->...", d_scores, shares)[..., None]
             d_scores *= shares
-            dx = back_keys(by_position(d_scores.swapaxes(2, 3) @ queries))
-            dx += back_values(by_position(kept.swapaxes(2, 3) @ d_mixed))
-            dx[:, wanted] += back_queries(by_position(d_scores @ keys))
-            return dx
+            np.matmul(d_scores, keys, out=d_queries)
+            np.matmul(d_scores.swapaxes(2, 3), queries, out=d_keys)
+            np.matmul(kept.swapaxes(2, 3), d_mixed, out=d_values)
 
-        return output, back
+        return back

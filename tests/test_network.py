@@ -52,11 +52,30 @@ def test_every_gradient_matches_finite_differences(head, token_size):
         assert change == pytest.approx(gradient @ nudge.values, rel=1e-5, abs=1e-13), name
 
 
-def test_padding_is_not_attended_to():
-    network = Network(tiny_model(CLASSIFIER))
-    alone, _ = network.encode(np.array([[2, 8, 0, 3]]))
-    padded, _ = network.encode(np.array([[2, 8, 0, 3, 0, 0]]), lengths=np.array([4]))
-    np.testing.assert_allclose(padded[:, :4], alone, atol=1e-13)
+def test_lists_laid_end_to_end_do_not_attend_to_each_other():
+    network, lists = Network(tiny_model(CLASSIFIER)), [[2, 3], [2, 8, 0, 3], [2, 5, 5, 3], [2, 7, 6, 9, 4, 3]]
+    alone = np.concatenate([network.encode(np.array([tokens]))[0] for tokens in lists], axis=1)
+    wanted = np.array([0, 3, 4, 9, 10, 15])
+    joined, _ = network.encode(np.concatenate(lists)[None], wanted, np.array([2, 4, 4, 6]))
+    np.testing.assert_allclose(joined, alone[:, wanted], atol=1e-13)
+
+
+@pytest.mark.parametrize("head", BATCHES)
+def test_the_default_model_in_single_precision_has_the_gradient_of_its_lists_one_by_one(head):
+    random, sizes = np.random.default_rng(5), Architecture(dropout=0, classifier_dropout=0)
+    lists = [random.integers(1, sizes.vocab_size, length) for length in (200, 2, 200, 30, 200, 30, 200, 170, 9)]
+    labels = [np.where(tokens % 5, -100, tokens) if head == MASKED_HEAD else tokens[0] % 2 for tokens in lists]
+    batch = pa.record_batch({"input_ids": lists, "labels": labels, "weight": random.random(len(lists))})
+
+    def gradient_of(batches, dtype):
+        model = Model.untrained(sizes, head, seed=1).in_precision(dtype)
+        gradient = model.with_values(np.zeros_like(model.values))
+        for rows in batches:
+            BATCHES[head][0](Network(model, gradient), rows, True)
+        return gradient.values
+
+    expected = gradient_of([batch[row : row + 1] for row in range(len(lists))], np.float64)
+    assert np.linalg.norm(gradient_of([batch], np.float32) - expected) < 1e-4 * np.linalg.norm(expected)
 
 
 def test_the_first_step_moves_by_the_rate_and_only_matrices_decay():
