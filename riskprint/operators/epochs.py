@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import is_finite
 from riskprint.functions.scores import are_two_logits, cross_entropy, default_probability, is_decided
-from riskprint.operators.ranking import LABEL, SCORE, ranking_metrics
+from riskprint.operators.ranking import LABEL, SCORE, auc_metrics
 
 # The least that a weighted loss is divided by, so that all-zero weights give a loss of 0.
 SMALLEST_TOTAL_WEIGHT = 1e-8
 
 
 def metrics_from_logits(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``ranking_metrics`` of rows with ``logits`` and ``labels``; a plain number is taken as the chance itself."""
+    """The ``auc_metrics`` of rows with ``logits`` and ``labels``; a plain number is taken as the chance itself."""
     two_class = dict(outputs.dtypes)["logits"].startswith("array")
     chance = default_probability("logits") if two_class else F.col("logits")
-    return ranking_metrics(outputs.where(is_decided(LABEL)).withColumn(SCORE, chance), by)
+    return auc_metrics(outputs.where(is_decided(LABEL)).withColumn(SCORE, chance), by)
 
 
 def log_losses(outputs: DataFrame, by: Sequence[str]) -> DataFrame:

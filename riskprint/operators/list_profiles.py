@@ -10,8 +10,7 @@ from riskprint.functions.scores import stability_term
 from riskprint.functions.sequences import known_count, known_tokens, list_length, unknown_count
 from riskprint.operators.drift import stability
 from riskprint.operators.labels import OOT, OUTCOME, TRAIN
-from riskprint.operators.ordering import running_totals
-from riskprint.session import materialize
+from riskprint.operators.ordering import in_ranges, running_totals
 from riskprint.tokens import FIRST_APP_TOKEN, TOKENS, UNK
 from riskprint.vocabulary import Vocabulary
 
@@ -20,14 +19,12 @@ def by_position(lists: DataFrame) -> DataFrame:
     """Per position: the lists that reach it, its unknown apps, its commonest app and the share of tokens up to it."""
     counts = lists.select(F.posexplode(TOKENS).alias("place", "token")).groupBy("place", "token").count()
     token, count = F.col("token"), F.col("count")
-    positions = materialize(
-        counts.groupBy((F.col("place") + 1).alias("pos")).agg(
-            F.sum(count).alias("lists"),
-            total(F.when(token == UNK, count)).alias("unknown"),
-            F.min(F.when(token >= FIRST_APP_TOKEN, F.struct(-count, token)))["token"].alias("top_token"),
-        )
+    positions = counts.groupBy((F.col("place") + 1).alias("pos")).agg(
+        F.sum(count).alias("lists"),
+        total(F.when(token == UNK, count)).alias("unknown"),
+        F.min(F.when(token >= FIRST_APP_TOKEN, F.struct(-count, token)))["token"].alias("top_token"),
     )
-    shares = running_totals(positions, [], "pos", ["lists"])
+    shares = running_totals(in_ranges(positions, "pos"), [], "pos", ["lists"])
     return shares.select(*positions.columns, (F.col("cum_lists") / F.col("total_lists")).alias("kept_share"))
 
 

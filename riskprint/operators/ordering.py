@@ -8,18 +8,21 @@ starts from the sums of the ranges below it.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import is_finite
-from riskprint.operators.joins import join_groups, lookup_table
+from riskprint.functions.basic import array_literal, is_finite
+from riskprint.operators.joins import lookup_table
 from riskprint.session import materialize, shuffle_width
 
 # Ranges are hashed to tasks, which evens out only if each task gets several.
 RANGES_PER_TASK, MAX_RANGES = 8, 50_000
+SKETCHED_TASKS = 8
+
+RANGE = "_range"
 
 
 def with_bin(rows: DataFrame, value: str, edges: Sequence[float], output: str) -> DataFrame:
@@ -35,43 +38,66 @@ def with_bin(rows: DataFrame, value: str, edges: Sequence[float], output: str) -
     return binned.select(*rows.columns, F.col("_found").cast("int").alias(output))
 
 
+def stored_with_edges(rows: DataFrame, value: str, ranges: int) -> tuple[DataFrame, list[float]]:
+    """Keep ``rows`` in the shared folder, and in that same pass find edges that cut their values into equal ranges.
+
+    The rows should come from a shuffle by hash, which makes any few of its tasks a fair sample. Only those
+    are sketched. The edges affect nothing but the balance of the ranges.
+    """
+    sampled = F.when(F.spark_partition_id() < SKETCHED_TASKS, F.col(value).cast("double"))
+    fractions = array_literal((step / ranges for step in range(1, ranges)), "double")
+    sketch, edges = Observation(), F.percentile_approx("_sampled", fractions, 2 * ranges).alias("edges")
+    stored = materialize(rows.withColumn("_sampled", sampled).observe(sketch, edges).drop("_sampled"))
+    return stored, sorted(set(sketch.get["edges"] or [0.0]))
+
+
+def in_ranges(rows: DataFrame, value: str) -> DataFrame:
+    """Keep the result of a grouping by ``value`` in the shared folder, and number each row's ``RANGE`` of values."""
+    stored, edges = stored_with_edges(rows, value, min(RANGES_PER_TASK * shuffle_width(rows.sparkSession), MAX_RANGES))
+    return with_bin(stored, value, edges, RANGE)
+
+
 def value_counts(
     rows: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """One row per group and distinct finite ``value``, with the rows that meet each condition in ``counts``.
 
-    Without conditions all rows are counted as ``n``. The result is kept in the shared folder, since
-    everything built on it reads it more than once.
+    Without conditions all rows are counted as ``n``. The result is stored ``in_ranges``.
     """
     conditions = counts or {"n": F.lit(True)}
     counted = rows.where(is_finite(value)).groupBy(*by, F.col(value).cast("double").alias(value))
-    return materialize(counted.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items())))
+    return in_ranges(counted.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items())), value)
 
 
 def running_totals(
-    counts: DataFrame, by: Sequence[str], value: str, measures: Sequence[str], needed: Column | None = None
+    counts: DataFrame,
+    by: Sequence[str],
+    value: str,
+    measures: Sequence[str],
+    needed: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add to the rows of ``value_counts`` each measure's ``cum_`` up to their value and its group's ``total_``.
 
-    With ``needed``, a condition on those columns, only the rows that meet it are returned. It is
-    first applied to whole ranges as if they were rows, so ranges that fail it are never sorted.
+    Each range gets an opening row with the sums of the ranges below it. That row is shuffled with the
+    others and sorts first, so nothing is joined, stored or counted, however many groups there are.
+
+    ``needed`` is given the whole ranges as if they were rows, with the same added columns, and picks those whose
+    rows are wanted. A range that no group needs is neither shuffled nor sorted.
     """
-    needed = F.lit(True) if needed is None else needed
-    ranged, cell = with_bin(counts, value, _range_edges(counts, value), "_range"), ["_range", *by]
-    range_sums = ranged.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
-    starts = (
-        _accumulated(range_sums, by, "_range", measures)
-        .where(needed)
-        .select(
-            *cell,
-            *(f"total_{name}" for name in measures),
-            *((F.col(f"cum_{name}") - F.col(name)).alias(f"cum_{name}") for name in measures),
-        )
-    )
+    cell, totals = [RANGE, *by], [f"total_{name}" for name in measures]
+    range_sums = counts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
+    ranges = _accumulated(range_sums, by, RANGE, measures)
+    if needed:
+        ranges = needed(ranges)
+        # There are at most MAX_RANGES of these numbers.
+        counts = counts.join(F.broadcast(ranges.select(RANGE).distinct()), RANGE, "left_semi")
+    openings = ranges.select(*cell, *totals, *(F.expr(f"`cum_{name}` - `{name}`").alias(name) for name in measures))
+
     in_range = Window.partitionBy(*cell).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    started = join_groups(ranged, lookup_table(starts), cell, "inner")
-    sums = {f"cum_{name}": F.col(f"cum_{name}") + F.sum(name).over(in_range) for name in measures}
-    return started.withColumns(sums).drop("_range")
+    sums = dict(zip(totals, totals)) | {f"cum_{name}": name for name in measures}
+    opened = counts.unionByName(openings, allowMissingColumns=True)
+    summed = opened.withColumns({name: F.sum(term).over(in_range) for name, term in sums.items()})
+    return summed.dropna(subset=[value, totals[0]]).drop(RANGE)
 
 
 def _accumulated(rows: DataFrame, by: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
@@ -85,12 +111,6 @@ def _accumulated(rows: DataFrame, by: Sequence[str], order: str, measures: Seque
     return rows.select("*", *sums)
 
 
-def _range_edges(counts: DataFrame, value: str) -> list[float]:
-    """Edges that make ranges of about equal size. They come from a sketch, which affects nothing but that balance."""
-    ranges = min(RANGES_PER_TASK * shuffle_width(counts.sparkSession), MAX_RANGES)
-    return sorted(set(counts.approxQuantile(value, [step / ranges for step in range(ranges)], 0.5 / ranges))) or [0.0]
-
-
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int = 10, measure: str = "n") -> DataFrame:
     """The values that cut each group of ``value_counts`` into equal parts, as ``step`` 0 to ``parts``.
 
@@ -104,7 +124,8 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int
         return (top_rank * step > (through - F.col(measure) - 1) * parts) & (top_rank * step < through * parts)
 
     steps = F.sequence(F.lit(0), F.lit(parts))
-    neighbours = running_totals(counts.where(F.col(measure) > 0), by, value, [measure], F.exists(steps, is_next_to))
+    held = counts.where(F.col(measure) > 0)
+    neighbours = running_totals(held, by, value, [measure], lambda ranges: ranges.where(F.exists(steps, is_next_to)))
     low, high, fraction = F.min(value), F.max(value), F.max(top_rank * F.col("step") % parts) / parts
     per_step = neighbours.withColumn("step", F.explode(F.filter(steps, is_next_to))).groupBy(*by, "step")
     return per_step.agg(F.least(low + (high - low) * fraction, high).alias(value))

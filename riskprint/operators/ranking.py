@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from riskprint.functions.basic import is_finite, ratio_or_zero, total
 from riskprint.functions.scores import DECISION_THRESHOLD, bin_number, is_decided
 from riskprint.operators.joins import join_groups
-from riskprint.operators.ordering import quantile_edges, running_totals, value_counts, with_bin
+from riskprint.operators.ordering import RANGE, quantile_edges, running_totals, value_counts, with_bin
 
 SCORE, LABEL = "probs", "labels"
 
@@ -47,15 +47,23 @@ def twice_won_pairs() -> Column:
     return F.expr("if(pos > 0, cast(pos AS decimal(18)) * cast(2 * cum_neg - neg AS decimal(18)), NULL)")
 
 
+def _share_of_pairs(twice_won: Column) -> Column:
+    return ratio_or_zero(F.sum(twice_won).cast("double"), F.expr("2D * sum(pos) * sum(neg)"))
+
+
 def auc_of_curve() -> Column:
     """An aggregate over a group's curve: the area under its ROC curve, 0 if a class is absent."""
-    return ratio_or_zero(F.sum(twice_won_pairs()).cast("double"), F.expr("2D * sum(pos) * sum(neg)"))
+    return _share_of_pairs(twice_won_pairs())
+
+
+def _gap(positives: str = "cum_pos", negatives: str = "cum_neg") -> Column:
+    """How far apart the two classes' distributions are after so many of each."""
+    return F.expr(f"abs({positives} / (total_pos + {KS_GUARD}D) - {negatives} / (total_neg + {KS_GUARD}D))")
 
 
 def ks_of_curve() -> Column:
     """An aggregate over a group's curve: the widest gap between the two classes' distributions."""
-    gap = f"cum_pos / (total_pos + {KS_GUARD}D) - cum_neg / (total_neg + {KS_GUARD}D)"
-    return F.expr(f"if(sum(pos) + sum(neg) > 0, max(abs({gap})), NULL)")
+    return F.when(F.expr("sum(pos) + sum(neg) > 0"), F.max(_gap()))
 
 
 def _with_decision_rates(confusion: DataFrame) -> DataFrame:
@@ -73,15 +81,9 @@ def _confusion_counts(flagged: Column) -> list[Column]:
     return [total(F.when(applies, F.col(side))).alias(name) for name, (applies, side) in cells.items()]
 
 
-def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
-    """Each group's exact ``auc`` and ``ks``, and its ``acc``, ``precision``, ``recall`` and ``f1`` at a threshold.
-
-    ``scored`` counts all rows of the group, and ``n`` the ``positives`` and ``negatives`` among
-    them, on which the metrics rest.
-    """
-    figures = [total("n").alias("scored"), auc_of_curve().alias("auc"), ks_of_curve().alias("ks")]
-    groups = score_curve(scored, by).groupBy(*by).agg(*figures, *_confusion_counts(F.col(SCORE) > threshold))
-    return _with_decision_rates(groups).selectExpr(
+def _with_class_sizes(confusion: DataFrame) -> DataFrame:
+    """Turn confusion counts into the sizes of the classes and the rates of the decisions."""
+    return _with_decision_rates(confusion).selectExpr(
         "* EXCEPT (tp, fp, tn, fn)",
         "tp + fp + tn + fn AS n",
         "tp + fn AS positives",
@@ -90,6 +92,72 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float
     )
 
 
+def _with_negatives_so_far(rows: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("cum_neg", F.sum("neg").over(so_far))
+
+
+def range_summaries(counts: DataFrame, by: Sequence[str], *sums: Column) -> DataFrame:
+    """Per group and range of scores: its ``pos`` and ``neg``, the pairs ``twice_won`` inside it, and further ``sums``.
+
+    A range is summarised where it is sorted, and needs to know nothing of the others.
+    """
+    cell, won = [RANGE, *by], total(twice_won_pairs()).alias("twice_won")
+    classes = (F.sum(side).alias(side) for side in ("pos", "neg"))
+    return _with_negatives_so_far(counts, cell, SCORE).groupBy(*cell).agg(*classes, won, *sums)
+
+
+def merged_summaries(summaries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's exact ``auc`` and the totals of its other sums, from its ``range_summaries``.
+
+    Beyond the pairs won inside it, a range's positives outrank every negative of the ranges below.
+    """
+    across = F.expr("cast(pos AS decimal(18)) * cast(2 * (cum_neg - neg) AS decimal(18))")
+    sums = (total(name).alias(name) for name in summaries.columns if name not in (*by, RANGE, "twice_won"))
+    auc = _share_of_pairs(F.col("twice_won") + across).alias("auc")
+    return _with_negatives_so_far(summaries, by, RANGE).groupBy(*by).agg(*sums, auc)
+
+
+def auc_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """Each group's exact ``auc``, and its ``acc``, ``precision``, ``recall`` and ``f1`` at a threshold.
+
+    ``scored`` counts all rows of the group, and ``n`` the ``positives`` and ``negatives`` among
+    them, on which the metrics rest.
+    """
+    sums = F.sum("n").alias("scored"), *_confusion_counts(F.col(SCORE) > threshold)
+    groups = merged_summaries(range_summaries(_class_counts(scored, by), by, *sums), by)
+    return _with_class_sizes(groups.drop("pos", "neg"))
+
+
+def widest_gap_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of the ``score_curve`` in those ranges of scores that can hold a group's widest gap.
+
+    The sums of the ranges give the gap at the end of each. Within a range it strays furthest if all of one
+    class comes first, and a range that even then falls short of the widest end is not sorted.
+    """
+
+    def promising(ranges: DataFrame) -> DataFrame:
+        at_most = F.greatest(_gap("cum_pos", "(cum_neg - neg)"), _gap("(cum_pos - pos)", "cum_neg"))
+        reached = F.max(_gap()).over(Window.partitionBy(*by))
+        return ranges.withColumn("_reached", reached).where(at_most >= F.col("_reached"))
+
+    return running_totals(_class_counts(judged_rows(scored), by), by, SCORE, ["pos", "neg"], promising)
+
+
+def separation(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's exact ``ks`` over its ``n`` judged rows, and the lowest score that reaches it as ``cut_off``."""
+    widest = F.max(F.struct(_gap().alias("ks"), (-F.col(SCORE)).alias("below"))).alias("widest")
+    groups = widest_gap_curve(scored, by).groupBy(*by).agg(F.expr("max(total_pos + total_neg) AS n"), widest)
+    return groups.select(*by, F.expr("coalesce(n, 0) AS n"), "widest.ks", (-F.col("widest.below")).alias("cut_off"))
+
+
+def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
+    """The ``auc_metrics`` of each group together with its ``ks``, from one ordering of the scores."""
+    figures = [total("n").alias("scored"), auc_of_curve().alias("auc"), ks_of_curve().alias("ks")]
+    groups = score_curve(scored, by).groupBy(*by).agg(*figures, *_confusion_counts(F.col(SCORE) > threshold))
+    return _with_class_sizes(groups)
+
+
 def confusion_by_threshold(scored: DataFrame, by: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """Confusion counts and rates at each of the rising ``thresholds``, numbered from 1 as ``threshold_no``.
 
@@ -179,14 +247,10 @@ def paired_comparison(scored: DataFrame, threshold: float = DECISION_THRESHOLD)
     pair, label = ["model_name", "rival"], F.col(LABEL)
     alone = (F.col(SCORE) > threshold) & (F.col("rival_score") <= threshold)
     counts = value_counts(sides, pair, SCORE, {"pos": label == 1, "neg": label == 0, "alone": alone})
-    per_side = (
-        running_totals(counts, pair, SCORE, ["pos", "neg", "alone"])
-        .groupBy(*pair)
-        .agg((F.sum("pos") + F.sum("neg")).alias("n"), auc_of_curve().alias("auc"), F.sum("alone").alias("only"))
-    )
+    per_side = merged_summaries(range_summaries(counts, pair, F.sum("alone").alias("only")), pair)
     is_a = F.col("model_name") < F.col("rival")
     return per_side.groupBy(F.least(*pair).alias("model_a"), F.greatest(*pair).alias("model_b")).agg(
-        F.max("n").alias("n"),
+        F.expr("max(pos + neg) AS n"),
         *(
             F.max(F.when(on_side, F.col(figure))).alias(f"{figure}_{side}")
             for figure in ("auc", "only")

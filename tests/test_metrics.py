@@ -1,4 +1,5 @@
 import math
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskprint.operators import drift, epochs, ranking
 from riskprint.operators.bootstrap import auc_interval
-from riskprint.operators.ordering import exact_quantiles, value_counts
+from riskprint.operators.ordering import RANGE, exact_quantiles, value_counts
 from riskprint.queries.quality import bootstrap_auc_interval
 from tests.helpers import auc_of, grouped, plain_auc, plain_ks, plain_psi, records, sql_records
 
@@ -33,8 +34,11 @@ def scored(spark, samples):
     return spark.createDataFrame(rows + unusable, "model string, probs double, labels bigint")
 
 
-def test_ranking_metrics_match_counting_by_hand(scored, samples):
-    found = {row["model"]: row for row in records(ranking.ranking_metrics(scored, ["model"]))}
+@pytest.mark.parametrize("measures", [[ranking.ranking_metrics], [ranking.auc_metrics, ranking.separation]])
+def test_ranking_metrics_match_counting_by_hand(scored, samples, measures):
+    found = defaultdict(dict)
+    for row in (row for measure in measures for row in records(measure(scored, ["model"]))):
+        found[row["model"]] |= row
     assert found.keys() == samples.keys()
     for model, (scores, labels) in samples.items():
         assert (found[model]["n"], found[model]["positives"]) == (len(labels), labels.sum())
@@ -44,6 +48,33 @@ def test_ranking_metrics_match_counting_by_hand(scored, samples):
     assert found["constant"]["auc"] == 0.5 and found["one class"]["f1"] == 0
 
 
+@pytest.mark.parametrize("lift", [1.0, -1.0, 0.0])
+def test_the_widest_gap_is_exact_although_few_scores_are_sorted(spark, lift):
+    random = np.random.default_rng(5)
+    labels = (random.random(40_000) < 0.2).astype(int)
+    scores = random.normal(size=len(labels)) + lift * labels
+    scored = spark.createDataFrame(pa.table({"probs": scores, "labels": labels}))
+    (found,) = records(ranking.separation(scored))
+    assert (found["n"], found["ks"]) == (len(labels), plain_ks(scores, labels))
+    assert plain_ks(scores > found["cut_off"], labels) == found["ks"]
+    assert not lift or ranking.widest_gap_curve(scored).count() < len(labels) / 2
+
+
+def test_summaries_count_more_pairs_than_a_long_holds(spark):
+    many = 4 * 10**12
+    counts = [(0.1, 0, many, 0), (0.2, many, many, 0), (0.3, 2 * many, 0, 1), (0.4, 0, many, 1)]
+    counts = spark.createDataFrame(counts, f"probs double, pos long, neg long, {RANGE} int")
+    (found,) = records(ranking.merged_summaries(ranking.range_summaries(counts, []), []))
+    assert found == {"pos": 3 * many, "neg": 3 * many, "auc": pytest.approx(5.5 / 9, rel=1e-15)}
+
+
+def test_no_rows_give_the_same_figures_either_way(scored):
+    nothing = scored.where("labels > 5")
+    (together,), (auc,) = records(ranking.ranking_metrics(nothing)), records(ranking.auc_metrics(nothing))
+    assert auc | {"ks": None} == together and (auc["n"], auc["auc"]) == (0, 0)
+    assert records(ranking.separation(scored.limit(0))) == [{"n": 0, "ks": None, "cut_off": None}]
+
+
 def test_quantiles_match_numpy(scored, samples):
     found = records(exact_quantiles(value_counts(scored, ["model"], "probs"), ["model"], "probs").orderBy("step"))
     for model, (scores, _) in samples.items():
