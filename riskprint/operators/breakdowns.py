@@ -23,6 +23,11 @@ def unique_scores(score_log: DataFrame) -> DataFrame:
     return score_log.where(is_finite(SCORE)).select("score_id", "model_name", "scored_at", SCORE).distinct()
 
 
+def scoring_calls(score_log: DataFrame) -> DataFrame:
+    """Each call of an at-least-once log once, with a null score unless that is finite."""
+    return score_log.withColumn(SCORE, F.when(is_finite(SCORE), F.col(SCORE))).distinct()
+
+
 def metrics_by_grain(scored: DataFrame, by: Sequence[str], grains: Mapping[str, Sequence[str]]) -> DataFrame:
     """The ``ranking_metrics`` of several groupings in one pass; columns outside a row's ``grain`` are null."""
     columns = list(dict.fromkeys(name for names in grains.values() for name in names))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import is_before, month_of
 from riskprint.functions.scores import decision, default_probability
-from riskprint.operators import bootstrap, breakdowns, epochs, ranking, sketches
+from riskprint.operators import bootstrap, breakdowns, epochs, ranking, recalibration, sketches
 from riskprint.operators.labels import OOT_CUTOFF
 from riskprint.sources.tables import read_table
 
@@ -44,12 +44,12 @@ def select_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve; ties count half, and it is 0 if a class is absent."""
-    return ranking.ranking_metrics(_backtest(spark, data_dir), _MODEL).select(*_MODEL, "positives", "negatives", "auc")
+    return ranking.auc_metrics(_backtest(spark, data_dir), _MODEL).select(*_MODEL, "positives", "negatives", "auc")
 
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's Kolmogorov-Smirnov separation of defaults from good loans."""
-    return ranking.ranking_metrics(_backtest(spark, data_dir), _MODEL).select(*_MODEL, "n", "ks")
+    return ranking.separation(_backtest(spark, data_dir), _MODEL).select(*_MODEL, "n", "ks")
 
 
 def cumulative_score_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,13 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.calibration(_backtest(spark, data_dir), _MODEL)
 
 
+def recalibrate_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live score as a calibrated chance, by its model's order-keeping map from the backtest before the cutoff."""
+    steps = recalibration.fit_isotonic(_backtest(spark, data_dir).where(is_before("apply_time", OOT_CUTOFF)), _MODEL)
+    calls = breakdowns.scoring_calls(read_table(spark, data_dir, "score_log").select("score_id", *_MODEL, "probs"))
+    return recalibration.recalibrated(calls, steps, _MODEL)
+
+
 def compare_models_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every two models' AUC and differing decisions on the applications that both scored."""
     return ranking.paired_comparison(_backtest(spark, data_dir))

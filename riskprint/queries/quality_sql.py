@@ -174,3 +174,26 @@ SELECT model_name, month, scored, coalesce(n, 0) AS labelled, coalesce(positives
 FROM (SELECT model_name, month, count(*) AS scored FROM applications GROUP BY ALL)
 LEFT JOIN ({metrics("(FROM applications WHERE labels IN (0, 1))", "model_name, month")}) USING (model_name, month)
 """
+
+# The isotonic value at a score is the greatest, over all starts up to it, of the least rate from that start past it.
+RECALIBRATE_LIVE_SCORES_SQL = f"""
+WITH {JUDGED}, points AS (
+    SELECT model_name, probs, sum(labels) AS pos, count(*) AS n,
+           sum(sum(labels)) OVER rising AS cum_pos, sum(count(*)) OVER rising AS cum_n
+    FROM judged WHERE apply_time < '2026-03-01' GROUP BY model_name, probs
+    WINDOW rising AS (PARTITION BY model_name ORDER BY probs)
+), stretches AS (
+    SELECT low.model_name, high.probs, min((high.cum_pos - low.cum_pos + low.pos) / (high.cum_n - low.cum_n + low.n))
+               OVER (PARTITION BY low.model_name, low.probs ORDER BY high.probs DESC) AS least_rate
+    FROM points AS low JOIN points AS high ON low.model_name = high.model_name AND low.probs <= high.probs
+), fitted AS (
+    SELECT model_name, probs, max(least_rate) AS rate FROM stretches GROUP BY ALL
+), calls AS (
+    SELECT DISTINCT score_id, model_name, CASE WHEN isfinite(probs) THEN probs END AS probs FROM score_log
+)
+SELECT score_id, calls.model_name, calls.probs,
+       CASE WHEN calls.probs IS NOT NULL THEN coalesce(rate, lowest_rate) END AS calibrated
+FROM calls ASOF LEFT JOIN fitted ON calls.model_name = fitted.model_name AND calls.probs >= fitted.probs
+LEFT JOIN (SELECT model_name, min(rate) AS lowest_rate FROM fitted GROUP BY ALL) AS lowest
+    ON calls.model_name = lowest.model_name
+"""
