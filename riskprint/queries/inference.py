@@ -12,6 +12,7 @@ from riskprint.operators.inference import Scorer
 from riskprint.operators.labels import OOT, TRAIN, labelled_lists
 from riskprint.plans import scoring
 from riskprint.plans.pretraining import validate_model
+from riskprint.plans.replay import replay_calls
 from riskprint.session import new_folder
 from riskprint.sources.models import saved_model
 from riskprint.sources.tables import (
@@ -19,6 +20,7 @@ from riskprint.sources.tables import (
     read_table,
     read_uploads,
     report_table,
+    scan_uploads,
     spread,
     write_table,
 )
@@ -48,6 +50,12 @@ def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(scored.select("apply_no", "apps", "unknown", "probs"), new_folder(spark, "scores"))
 
 
+def replay_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live scoring call rescored by the saved model from the upload current at its time, and what changes."""
+    calls, uploads = read_table(spark, data_dir, "score_log"), scan_uploads(spark, data_dir)
+    return replay_calls(calls, uploads, saved_vocabulary(spark, data_dir), _classifier(spark, data_dir))
+
+
 def explain_flagged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every list that the saved classifier flags as a default, its score without each of its apps, ranked."""
     lists = spread(read_table(spark, data_dir, "encoded_lists"))

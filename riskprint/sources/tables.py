@@ -103,9 +103,14 @@ def read_statements_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataF
     return read_table(spark, data_dir, "loan_labels"), read_table(spark, data_dir, "encoded_lists")
 
 
+def scan_uploads(spark: SparkSession, data_dir: str, sources: Sequence[str] = UPLOAD_SOURCES) -> DataFrame:
+    """The upload sources as one scan."""
+    return spark.read.schema(schema_of(UPLOAD_COLUMNS)).parquet(*upload_paths(data_dir, sources))
+
+
 def read_uploads(spark: SparkSession, data_dir: str, sources: Sequence[str] = UPLOAD_SOURCES) -> DataFrame:
     """The upload sources as one scan, ready to be parsed."""
-    return spread(spark.read.schema(schema_of(UPLOAD_COLUMNS)).parquet(*upload_paths(data_dir, sources)))
+    return spread(scan_uploads(spark, data_dir, sources))
 
 
 def read_checked(spark: SparkSession, path: str, required: Required) -> DataFrame:
