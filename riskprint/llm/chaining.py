@@ -1,21 +1,15 @@
-"""Chaining and aligning the matches between one text and one source."""
+"""Chaining the matches between one text and one source."""
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
 from typing import NamedTuple
 
-import numpy as np
-
-# Neighbouring matches may overlap by this many words, as they do around a doubled word.
+# Neighbouring matches may overlap by this many words, as they do around a doubled word, but never wholly.
 MAX_OVERLAP = 3
 MAX_GAP_WORDS = 64
 
-# At its ends an alignment gains 1 for a word and loses this much for an edit, and stops this far below its best.
-EDIT_PENALTY, MAX_DROP = 3, 12
-
 
 class Match(NamedTuple):
     """``size`` words from ``start`` that equal those of the source from ``source_start``."""
@@ -25,16 +19,6 @@ class Match(NamedTuple):
     size: int
 
 
-class Alignment(NamedTuple):
-    """Two ranges of words, and the insertions, deletions and substitutions that turn one into the other."""
-
-    start: int
-    end: int
-    source_start: int
-    source_end: int
-    edits: int
-
-
 class FenwickMaximum:
     """The greatest value in any prefix of a row of rising values, in logarithmic time."""
 
@@ -65,14 +49,14 @@ def chain_scores(matches: Sequence[Match], gap_cost: float) -> tuple[list[float]
     source_ends = sorted({source_start + size for _, source_start, size in matches})
     ended = FenwickMaximum(len(source_ends), (float("-inf"), -1))
     waiting = sorted(((start + size, number) for number, (start, _, size) in enumerate(matches)), reverse=True)
-    scores, predecessors = [], []
+    scores, predecessors, overlap = [], [], min([MAX_OVERLAP, *(size - 1 for *_, size in matches)])
     for start, source_start, size in matches:
-        while waiting[-1][0] - MAX_OVERLAP <= start:
+        while waiting[-1][0] - overlap <= start:
             end, number = waiting.pop()
             source_end = matches[number].source_start + matches[number].size
             credit = scores[number] + gap_cost * (end + source_end)
             ended.raise_to(bisect_left(source_ends, source_end), (credit, number))
-        credit, number = ended.before(bisect_right(source_ends, source_start + MAX_OVERLAP))
+        credit, number = ended.before(bisect_right(source_ends, source_start + overlap))
         gain = credit - gap_cost * (start + source_start)
         scores.append(size + max(gain, 0))
         predecessors.append(number if gain > 0 else -1)
@@ -95,114 +79,3 @@ def chains(matches: Sequence[Match], gap_cost: float) -> Iterator[list[Match]]:
 
 def _gap(earlier: Match, later: Match) -> int:
     return max(later.start - earlier.start, later.source_start - earlier.source_start) - earlier.size
-
-
-def _wavefronts(words: Sequence, source: Sequence) -> Iterator[tuple[int, dict[int, int]]]:
-    """For 0, 1, 2... edits, how many ``words`` can be aligned on each diagonal (Ukkonen, 1985)."""
-    front, size, source_size = {0: -1}, len(words), len(source)
-    for edits in count():
-        reached, front = front.get, {}
-        for diagonal in range(max(-edits, -size), min(edits, source_size) + 1):
-            last = min(size, source_size - diagonal)
-            done = min(max(reached(diagonal, -1) + 1, reached(diagonal + 1, -1) + 1, reached(diagonal - 1, 0)), last)
-            while done < last and words[done] == source[done + diagonal]:
-                done += 1
-            front[diagonal] = done
-        yield edits, front
-
-
-def edit_distance(words: Sequence, source: Sequence) -> int:
-    corner = len(source) - len(words)
-    return next(edits for edits, front in _wavefronts(words, source) if front.get(corner) == len(words))
-
-
-def _extension(words: Sequence, source: Sequence) -> tuple[int, int, int]:
-    """The words, source words and edits of the best alignment of the two beginnings."""
-    best_score, best = 0.0, (0, 0, 0)
-    for edits, front in _wavefronts(words, source):
-        aligned, diagonal = max((done + diagonal / 2, diagonal) for diagonal, done in front.items())
-        score = aligned - EDIT_PENALTY * edits
-        if score > best_score:
-            best_score, best = score, (front[diagonal], front[diagonal] + diagonal, edits)
-        if score < best_score - MAX_DROP:
-            break
-    return best
-
-
-def most_edits(words: int, min_identity: float) -> int:
-    """The most edits that a passage of so many words can have, which is when all of them lengthen it."""
-    return int(words * (1 - min_identity) / min_identity + 1e-9)
-
-
-def _stops(words: Sequence, source: Sequence, max_edits: int) -> np.ndarray:
-    """The words, source words and edits of the furthest alignments of two beginnings that end on an equal word."""
-    stops = {(0, 0): 0}
-    for edits, front in islice(_wavefronts(words, source), max_edits + 1):
-        for diagonal, done in front.items():
-            if done > 0 < done + diagonal and words[done - 1] == source[done + diagonal - 1]:
-                stops.setdefault((done, done + diagonal), edits)
-    # A word of the equal beginnings is not paired anew with a later twin, which would only add edits.
-    equal = max(done for (done, _), edits in stops.items() if not edits)
-    return np.array([(*stop, edits) for stop, edits in stops.items() if not edits or min(stop) > equal]).T
-
-
-def _passage_through(
-    words: Sequence, source: Sequence, match: Match, min_words: int, min_identity: float
-) -> Alignment | None:
-    """The best passage through a match, from trying every pair of ends."""
-    (start, source_start, size), max_edits = match, most_edits(2 * min_words, min_identity)
-    end, source_end = start + size, source_start + size
-    back = _stops(words[:start][::-1], source[:source_start][::-1], max_edits)
-    on = _stops(words[end:], source[source_end:], max_edits)
-    added, source_added, edits = back[:, :, None] + on[:, None, :]
-    longer = np.maximum(added, source_added) + size
-    fits = (added + size >= min_words) & ((longer - edits) / longer >= min_identity)
-    if not fits.any():
-        return None
-    scores = np.where(fits, (added + source_added) / 2 - EDIT_PENALTY * edits, -np.inf)
-    first, last = np.unravel_index(scores.argmax(), scores.shape)
-    back, on = back[:, first].tolist(), on[:, last].tolist()
-    return Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], back[2] + on[2])
-
-
-def align(
-    words: Sequence, source: Sequence, chain: Sequence[Match], min_words: int, min_identity: float
-) -> Iterator[Alignment]:
-    """Fill a chain's gaps and extend its ends. A chain that is then too unlike its source is split at its worst gap.
-
-    Extension stops at its best score, which may be too short or too unlike although other ends would do. So
-    each match that is left outside a passage is then tried with all ends.
-    """
-
-    def gap_edits(earlier: Match, later: Match) -> int:
-        end, source_end = earlier.start + earlier.size, earlier.source_start + earlier.size
-        overlap = max(end - later.start, source_end - later.source_start, 0)
-        return edit_distance(words[end : later.start + overlap], source[source_end : later.source_start + overlap])
-
-    def grown(first: int, last: int) -> Alignment:
-        (start, source_start, _), tail = chain[first], chain[last]
-        end, source_end = tail.start + tail.size, tail.source_start + tail.size
-        back = _extension(words[:start][::-1], source[:source_start][::-1])
-        on = _extension(words[end:], source[source_end:])
-        edits = back[2] + sum(gaps[first:last]) + on[2]
-        return Alignment(start - back[0], end + on[0], source_start - back[1], source_end + on[1], edits)
-
-    gaps, parts = list(map(gap_edits, chain, chain[1:])), [(0, len(chain) - 1)]
-    passages, left = [], []
-    while parts:
-        first, last = parts.pop()
-        found = grown(first, last)
-        longer = max(found.end - found.start, found.source_end - found.source_start)
-        alike = (longer - found.edits) / longer >= min_identity
-        if alike and found.end - found.start >= min_words:
-            passages.append(found)
-        elif alike or first == last:
-            left += chain[first : last + 1]
-        else:
-            worst = max(range(first, last), key=lambda gap: (gaps[gap], -abs(2 * gap - first - last)))
-            parts += [(worst + 1, last), (first, worst)]
-    for match in left:
-        if not any(one.start <= match.start and match.start + match.size <= one.end for one in passages):
-            if found := _passage_through(words, source, match, min_words, min_identity):
-                passages.append(found)
-    yield from sorted(passages)

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskprint.llm import arrays
+from riskprint.llm.alignment import Chains, align
 from riskprint.llm.arrays import numbers, offsets_of, owners, pack, ranges, run_offsets, unnest, unpack
-from riskprint.llm.chaining import Match, align, chains
+from riskprint.llm.chaining import Match, chains
 from riskprint.llm.passage_seeds import (
     MATCH_COLUMNS,
     MATCH_SCHEMA,
@@ -37,7 +38,7 @@ from riskprint.operators.joins import salted_join
 from riskprint.session import materialize
 
 _REGION = "struct<doc_id: long, first: long, end: long>"
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES, _ALIGNED_BYTES = 4 << 20, 1 << 20
 
 
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -51,7 +52,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
     Empty, null and short texts have no passages. Rows that share an id are taken to be repeats of one
     document, which does not repeat itself by that; should their texts differ, spans refer to the one that
-    sorts first. Rows with a null id take no part.
+    sorts first. Rows with a null id take no part. Texts may be of any length, and other columns are not read.
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "passages") as work:
@@ -75,7 +76,10 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and its ``text`` without the ``passages``, so that only their first occurrences remain."""
+    """Each row's ``doc_id`` and its ``text`` without the ``passages``, so that only their first occurrences remain.
+
+    A null text comes back empty. Of differing texts that share an id, only the one that was searched is cut.
+    """
 
     def without(rows: pa.RecordBatch) -> dict:
         texts = []
@@ -88,7 +92,10 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         return {"doc_id": rows["doc_id"], "text": texts}
 
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias("spans"))
-    return map_chunks(ids_and_texts(docs).join(spans, "doc_id", "left"), without, "doc_id long, text string")
+    texts = ids_and_texts(docs).withColumn("digest", F.xxhash64("text"))
+    searched = least_text_per_id(texts.join(spans, "doc_id", "left_semi")).join(spans, "doc_id")
+    cuts = searched.select("doc_id", F.xxhash64("text").alias("digest"), "spans")
+    return map_chunks(texts.join(cuts, ["doc_id", "digest"], "left"), without, "doc_id long, text string")
 
 
 def _outermost(passages: DataFrame, *group: str) -> DataFrame:
@@ -118,7 +125,7 @@ def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: Pas
     pairs = salted_join(chained, of_source, "source_region").join(excerpts, "region")
     spans = "doc_id long, start long, end long, source_doc_id long, source_start long, source_end long"
     schema = f"{spans}, n_words long, edits long, identity double, first_word long, end_word long"
-    found = work.keep(map_chunks(pairs, partial(_aligned, search=search), schema))
+    found = work.keep(map_chunks(pairs, partial(_aligned, search=search), schema, budget=_ALIGNED_BYTES))
     work.release(chained, wanted, excerpts)
     return found
 
@@ -187,22 +194,19 @@ def _excerpts(docs: pa.RecordBatch) -> dict:
 
 
 def _aligned(pairs: pa.RecordBatch, search: PassageSearch) -> dict:
-    own, source = split_words(pairs["text"]), split_words(pairs["source_text"])
+    sides = [split_words(pairs[name], fold=lambda folded: folded) for name in ("text", "source_text")]
+    bounds = np.stack([sides[0].offsets, sides[1].offsets + len(sides[0].hashes)])
     matches, offsets = unpack(pairs["matches"], np.int32)
-    found = []
-    for pair in range(len(pairs)):
-        words, theirs = (side.hashes[side.offsets[pair] : side.offsets[pair + 1]].tolist() for side in (own, source))
-        chain = list(map(Match._make, matches[offsets[pair] : offsets[pair + 1]].reshape(-1, 3).tolist()))
-        alignments = align(words, theirs, chain, search.min_words, search.min_identity)
-        found += [(pair, *one) for one in alignments if one.end <= len(words) and one.source_end <= len(theirs)]
-    pair, first, end, source_first, source_end, edits = np.array(found, np.int64).reshape(-1, 6).T
-
-    longer = np.maximum(end - first, source_end - source_first)
-    columns = {"n_words": end - first, "edits": edits, "identity": (longer - edits) / longer}
+    matches, offsets = matches.reshape(-1, 3).T.astype(np.int64), offsets // 3
+    placed = Chains(matches[:2] + bounds[:, owners(offsets)], matches[2], offsets, bounds[:, :-1], bounds[:, 1:])
+    found = align(np.concatenate([side.hashes for side in sides]), placed, search.min_words, search.min_identity)
+    pair, firsts, ends = found.chain, found.starts - bounds[:, found.chain], found.ends - bounds[:, found.chain]
+
+    columns = {"n_words": found.n_words, "edits": found.edits, "identity": found.identity}
     origin = pairs["region"].field("first").to_numpy()[pair]
-    columns |= {"first_word": origin + first, "end_word": origin + end}
-    for prefix, side, bounds in (("", own, (first, end)), ("source_", source, (source_first, source_end))):
-        start, stop = side.character_spans(pair, *bounds) + pairs[f"{prefix}shift"].to_numpy()[pair]
+    columns |= {"first_word": origin + firsts[0], "end_word": origin + ends[0]}
+    for prefix, side, first, end in zip(("", "source_"), sides, firsts, ends):
+        start, stop = side.character_spans(pair, first, end) + pairs[f"{prefix}shift"].to_numpy()[pair]
         doc_ids = pairs[f"{prefix}region"].field("doc_id").take(pair)
         columns |= {f"{prefix}doc_id": doc_ids, f"{prefix}start": start, f"{prefix}end": stop}
     return columns

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.llm import arrays
+from riskprint.llm.alignment import most_edits
 from riskprint.llm.arrays import merge_spans, offsets_of, owners, pack, ranges, run_offsets, unpack
-from riskprint.llm.chaining import MAX_OVERLAP, most_edits
+from riskprint.llm.chaining import MAX_OVERLAP
 from riskprint.llm.texts import map_chunks
 from riskprint.llm.word_blocks import Block, WordBlocks
 from riskprint.llm.workspace import Workspace
@@ -29,7 +30,10 @@ MATCH_SCHEMA = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
 # Large shuffles run in waves, so that the disk holds only so many bytes per word of the corpus at a time.
 _WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES, _SEED_BYTES = 7, 1 << 27, 20
 
-_MATCH_FIELDS = (*MATCH_COLUMNS[1:], "before", "after")
+# The words on either side of a long match that are kept with it.
+FLANK_WORDS = 8
+
+_MATCH_FIELDS = dict.fromkeys((*MATCH_COLUMNS[1:], "head", "tail"), "long") | {"flanks": "binary"}
 _PLACES = {"keys": np.uint64, "holders": np.int64, "starts": np.int32}
 _PLACES_SCHEMA = "block long, keys binary, holders binary, starts binary"
 
@@ -59,6 +63,11 @@ class PassageSearch:
         """A passage longer than this has a half that is a passage too."""
         return 2 * self.min_words
 
+    @property
+    def lone_run(self) -> int:
+        """The fewest words of a passage's only run with a seed; its other words need an edit for each seed's length."""
+        return self.min_words - self.seed_words * int(self.min_words * (1 - self.min_identity) + 1e-9)
+
     @property
     def margin(self) -> int:
         """The most words of the source that ``reach`` words can repeat."""
@@ -68,7 +77,8 @@ class PassageSearch:
 def first_matches(work: Workspace, blocks: WordBlocks, search: PassageSearch) -> DataFrame:
     """Each document's ``matches`` with the first occurrences of its seeds, united where they continue one another.
 
-    ``before`` and ``after`` are a running hash of the text, whose differences name the words between two matches.
+    ``head`` and ``tail`` are a match's outer seeds. One that could be a passage's only run also has the prints of
+    the words on both sides as its ``flanks``, with zeros beyond the text.
     """
     waves, answered = _waves(blocks.tokens * _SEED_BYTES, blocks.tokens), []
     shards = math.ceil(blocks.shards / waves)
@@ -83,7 +93,7 @@ def first_matches(work: Workspace, blocks: WordBlocks, search: PassageSearch) ->
         return _matched(Block(row), answers, search)
 
     sides = [side.toDF(*side.columns).repartition(blocks.shards, "block") for side in (blocks.table, earlier)]
-    schema = f"doc_id long, matches array<struct<{', '.join(f'{name}: long' for name in _MATCH_FIELDS)}>>"
+    schema = f"doc_id long, matches array<struct<{', '.join(map(': '.join, _MATCH_FIELDS.items()))}>>"
     by_doc = work.keep(sides[0].groupBy("block").cogroup(sides[1].groupBy("block")).applyInArrow(matched, schema))
     work.release(*answered)
     return by_doc
@@ -109,10 +119,17 @@ def _seeds(block: Block, search: PassageSearch) -> tuple[np.ndarray, ...]:
 
 
 def _first_equal(keys: np.ndarray) -> np.ndarray:
-    """For each key, the place of the first that equals it."""
-    order = np.argsort(keys)
-    runs, first = run_offsets(keys[order]), np.empty_like(order)
-    first[order] = np.repeat(np.minimum.reduceat(order, runs[:-1]), np.diff(runs))
+    """For each key, the place of the first that equals it.
+
+    Most keys occur once. Sorting them with their places in the low bits shows which, far faster than ranking them.
+    """
+    first, bits = np.arange(len(keys)), len(keys).bit_length()
+    tagged = np.sort(keys >> bits << bits | first.view(np.uint64))
+    repeats = ~arrays.run_heads(tagged >> bits)
+    order = (tagged[repeats | np.roll(repeats, -1)] & (1 << bits) - 1).view(np.int64)
+    order = order[np.argsort(keys[order], kind="stable")]
+    runs = run_offsets(keys[order])
+    first[order] = np.repeat(order[runs[:-1]], np.diff(runs))
     return first
 
 
@@ -158,10 +175,16 @@ def _matched(block: Block, answers: pa.Table, search: PassageSearch) -> pa.Table
     later = np.flatnonzero(first != np.arange(len(keys)))
     first, sizes = first[later], sizes[later - len(keys)]
     doc, source, starts, theirs, sizes = united(doc_ids[later], doc_ids[first], starts[later], starts[first], sizes)
-    places = offsets_of(block.sizes)[arrays.places_in(doc, block.doc_ids.to_numpy())] + starts
-    running = offsets_of(arrays.mix(arrays.over_windows(block.tokens, 2)).view(np.int64))
-    columns = source, starts, theirs, sizes, running[places], running[places + sizes]
-    docs, matches = run_offsets(doc), pa.StructArray.from_arrays(columns, _MATCH_FIELDS)
+    number = arrays.places_in(doc, block.doc_ids.to_numpy())
+    origins, seed = offsets_of(block.sizes)[number], search.seed_words
+    outer = (block.grams_at(seed, origins + starts + end - 1).view(np.int64) for end in (seed, sizes))
+
+    is_long, beside = sizes >= search.lone_run, np.arange(FLANK_WORDS)
+    words = np.hstack([starts[is_long, None] - FLANK_WORDS + beside, (starts + sizes)[is_long, None] + beside])
+    prints = block.tokens.take(origins[is_long, None] + words, mode="clip").astype(np.uint32) | 1
+    prints *= (words >= 0) & (words < block.sizes[number[is_long], None] - 1)
+    columns = source, starts, theirs, sizes, *outer, pack(prints, offsets_of(is_long * 2 * FLANK_WORDS))
+    docs, matches = run_offsets(doc), pa.StructArray.from_arrays(columns, list(_MATCH_FIELDS))
     return pa.table({"doc_id": doc[docs[:-1]], "matches": pa.ListArray.from_arrays(docs.astype(np.int32), matches)})
 
 

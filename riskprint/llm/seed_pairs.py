@@ -1,8 +1,9 @@
-"""Matching the later holders of seeds with one another, on keys made of two nearby matches.
+"""Matching the later holders of a seed with one another, on keys made of a match and some words near it.
 
-If the parts of a passage first occur in different texts, a copy and its true source are both matched with
-those texts and not with each other. They have the same pairs of nearby matches, however. The first to hold
-a pair in some wording stands for all that hold it so, and a text meets every earlier wording of its pairs.
+If every run that a copy shares with its source first occurs in a third text, both are matched with that
+text and not with each other. But they surround the match with the same words. So a few words near each
+match are keyed by the place that they would have in the third text, and a text meets the first to hold
+each of its keys. A line on a million pages thus gives some matches per page, and never their pairs.
 """
 
 from __future__ import annotations
@@ -11,96 +12,75 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.llm.arrays import combine, mix, numbers, offsets_of, owners, ranges, run_heads, slices_by_size, unnest
-from riskprint.llm.passage_seeds import MATCH_COLUMNS, PassageSearch
+from riskprint.llm.arrays import combine, merge_spans, mix, numbers, owners, ranges, slices_by_size, unnest, unpack
+from riskprint.llm.passage_seeds import FLANK_WORDS, MATCH_COLUMNS, PassageSearch
 from riskprint.llm.workspace import Workspace
 from riskprint.operators.joins import salted_join
 
-# A match is keyed by each stretch of its source in which it has a seed. The length affects only the work.
-_STRETCH_WORDS = 32
-_PAIRS_AT_ONCE = 100_000
+# Places are counted in steps of so many words, so that most keys survive an inserted or deleted word.
+_PLACE_WORDS = 16
+_KEYS_AT_ONCE = 100_000
 
-# Where each of the two matches lies in its source and how long it is, how far apart they start, and the words between.
-_WORDING = ("left", "left_size", "right", "right_size", "distance", "between")
-_COLUMNS = ("key", "doc_id", "start", *_WORDING)
+_KEY_COLUMNS = {"key": "long", "doc_id": "long", "start": "long", "size": "long", "asking": "boolean"}
 
 
 def later_matches(work: Workspace, by_doc: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """For the matches in ``by_doc`` that no ``found`` passage covers, the same words in other earlier texts."""
-    schema = ", ".join(f"`{name}` long" for name in _COLUMNS)
-    pairs = by_doc.mapInArrow(lambda batches: (some for docs in batches for some in _pairs(docs, search)), schema)
-    pairs = work.keep_recurring(pairs, "key")
-    firsts = pairs.groupBy("key", *_WORDING).agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    wordings = work.keep(firsts.select("key", F.struct("first.*", *_WORDING).alias("theirs")))
-
-    def is_open(start: Column, size: str) -> Column:
-        covered = F.exists("spans", lambda span: (span.first_word <= start) & (start + F.col(size) <= span.end_word))
-        return ~F.coalesce(covered, F.lit(False))
-
-    def common(side: str, start: Column, their_start: Column) -> Column:
-        """The words of one match that both texts hold."""
-        own, theirs = F.col(side), F.col(f"theirs.{side}")
-        first = F.greatest(own, theirs)
-        end = F.least(own + F.col(f"{side}_size"), theirs + F.col(f"theirs.{side}_size"))
-        values = F.col("doc_id"), F.col("theirs.doc_id"), start + first - own, their_start + first - theirs, end - first
-        return F.struct(*(value.alias(name) for value, name in zip(values, MATCH_COLUMNS)))
-
-    start, right_start = F.col("start"), F.col("start") + F.col("distance")
+    """For the matches in ``by_doc`` that no ``found`` passage covers, the words near them in other earlier texts."""
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
-    flags = {"left_open": is_open(start, "left_size"), "right_open": is_open(right_start, "right_size")}
-    flagged = pairs.join(spans, "doc_id", "left").withColumns(flags).drop("spans")
-    asking = work.keep(flagged.where("left_open OR right_open"))
-    work.release(pairs)
-
-    left = common("left", start, F.col("theirs.start"))
-    right = common("right", right_start, F.col("theirs.start") + F.col("theirs.distance"))
-    drift = F.abs(right["start"] - left["start"] - right["source_start"] + left["source_start"])
-    met = salted_join(asking, wordings, "key").where(
-        (F.struct("theirs.doc_id", "theirs.start") < F.struct("doc_id", "start"))
-        & (F.least(left["size"], right["size"]) >= search.seed_words)
-        & (drift <= search.margin - search.reach)
+    keys = by_doc.join(spans, "doc_id", "left").mapInArrow(
+        lambda batches: (some for docs in batches for some in _keys(docs, search)),
+        ", ".join(map(" ".join, _KEY_COLUMNS.items())),
     )
-    either = met.select(F.inline(F.array(F.when(F.col("left_open"), left), F.when(F.col("right_open"), right))))
-    matches = work.keep(either.where("source_id < doc_id OR source_start < start").distinct())
-    work.release(asking, wordings)
+    keys = work.keep(keys)
+    shared = work.keep_recurring(keys, "key")
+    firsts = work.keep(shared.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first")))
+    met = salted_join(shared.where("asking"), firsts, "key").where(F.col("first") < F.struct("doc_id", "start"))
+    columns = "doc_id", "first.doc_id", "start", "first.start", "size"
+    matches = work.keep(met.select(*columns).toDF(*MATCH_COLUMNS).distinct())
+    work.release(keys, shared, firsts)
     return matches
 
 
-def _pairs(docs: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Every two matches of a document with at most ``min_words`` between them."""
-    matches, owner = _without_inner_periods(docs["matches"], search.min_words)
-    source, starts, source_starts, sizes, before, after = numbers(matches, *MATCH_COLUMNS[1:], "before", "after")
-    first_stretch = source_starts // _STRETCH_WORDS
-    counts = (source_starts + sizes - search.seed_words) // _STRETCH_WORDS - first_stretch + 1
-    match, stretch = owners(offsets_of(counts)), ranges(first_stretch, counts)
-    low = np.maximum(source_starts[match], stretch * _STRETCH_WORDS)
-    size = np.minimum((source_starts + sizes)[match], (stretch + 1) * _STRETCH_WORDS + search.seed_words - 1) - low
-    doc, start = owner[match], (starts - source_starts)[match] + low
-    keys = mix(combine(mix(source[match].view(np.uint64)), stretch.view(np.uint64)))
-
-    place = doc * ((start + size).max(initial=0) + search.min_words + 1) + start
-    order, doc_ids = np.argsort(place, kind="stable"), docs["doc_id"].to_numpy()[doc]
-    following = np.arange(len(order)) + 1
-    partners = place[order].searchsorted((place + size)[order] + search.min_words, "right") - following
-    for some in slices_by_size(partners, _PAIRS_AT_ONCE):
-        both = np.stack([np.repeat(order[some], partners[some]), order[ranges(following[some], partners[some])]])
-        left, right = both[:, match[both[0]] != match[both[1]]]
-        between = before[match[right]] - after[match[left]]
-        wording = low[left], size[left], low[right], size[right], start[right] - start[left], between
-        key = combine(keys[left], keys[right]).view(np.int64)
-        yield pa.record_batch([key, doc_ids[left], start[left], *wording], list(_COLUMNS))
-
-
-def _without_inner_periods(lists: pa.ListArray, max_period: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The matches and their documents. Periodic text repeats its matches, and is paired by its two ends."""
-    matches, offsets = unnest(lists)
-    source, starts, source_starts, sizes, before = numbers(matches, *MATCH_COLUMNS[1:], "before")
-    keys = np.stack([owners(offsets), source, source_starts, sizes])
-    order = np.lexsort((starts, *keys[::-1]))
-    repeats = ~run_heads(*keys[:, order])[1:] & (np.diff(starts[order]) <= max_period)
-    periods, kept = np.diff(before[order]), np.ones(len(order), bool)
-    kept[order[1:-1]] = ~(repeats[:-1] & repeats[1:] & (periods[:-1] == periods[1:]))
-    return matches.filter(kept), keys[0][kept]
+def _keys(docs: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """Each match with the outer seeds of the matches that follow within a passage, and with its flanks' word pairs.
+
+    What lies wholly in found passages gives no key, since their sources stand for it. A key is ``asking`` for
+    a partner if it has a match outside them.
+    """
+    (matches, offsets), (spans, span_offsets) = unnest(docs["matches"]), unnest(docs["spans"])
+    source, starts, source_starts, sizes, heads, tails = numbers(matches, *MATCH_COLUMNS[1:], "head", "tail")
+    doc, doc_ids, ends = owners(offsets), docs["doc_id"].to_numpy(), starts + sizes
+    span_doc, span_starts, span_ends = merge_spans(owners(span_offsets), *numbers(spans, "first_word", "end_word"))
+
+    def place(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return (doc << 32) + word
+
+    def covered(doc: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        span = place(span_doc, span_starts).searchsorted(place(doc, first), "right")
+        return np.append(-1, place(span_doc, span_ends))[span] >= place(doc, end)
+
+    def keyed(match: np.ndarray, at: np.ndarray, hashes: np.ndarray, size: int, asking: np.ndarray) -> pa.RecordBatch:
+        there = (at + (source_starts - starts)[match]) // _PLACE_WORDS
+        keys = combine(mix(combine(mix(source[match].view(np.uint64)), there.view(np.uint64))), hashes)
+        columns = [keys.view(np.int64), doc_ids[doc[match]], at, np.full(len(at), size), asking]
+        inside = covered(doc[match], np.minimum(starts[match], at), np.maximum(ends[match], at + size))
+        return pa.record_batch(columns, list(_KEY_COLUMNS)).filter(~inside)
+
+    seed, is_open = search.seed_words, ~covered(doc, starts, ends)
+    places, first = np.unique(np.append(place(doc, starts), place(doc, ends - seed)), return_index=True)
+    seeds, following = np.append(heads, tails).view(np.uint64)[first], places.searchsorted(place(doc, ends - seed + 1))
+    partners = places.searchsorted(place(doc, ends + search.min_words), "right") - following
+    partners[covered(doc, starts, ends + search.min_words + seed)] = 0
+    for some in slices_by_size(partners, _KEYS_AT_ONCE):
+        match, other = np.repeat(np.arange(len(doc))[some], partners[some]), ranges(following[some], partners[some])
+        at = places[other] - place(doc[match], 0)
+        yield keyed(match, at, seeds[other], seed, is_open[match] | ~covered(doc[match], at, at + seed))
+
+    prints, print_offsets = unpack(matches["flanks"], np.uint32)
+    prints, flanked = prints.reshape(-1, 2, FLANK_WORDS).astype(np.uint64), np.flatnonzero(np.diff(print_offsets))
+    row, side, word = np.nonzero((prints[:, :, :-1] > 0) & (prints[:, :, 1:] > 0))
+    match, pairs = flanked[row], prints[row, side, word] << 32 | prints[row, side, word + 1]
+    yield keyed(match, np.where(side, ends[match], starts[match] - FLANK_WORDS) + word, mix(pairs), 2, is_open[match])

@@ -1,10 +1,12 @@
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskprint.llm.chaining import MAX_OVERLAP, Match, align, chain_scores, edit_distance
+from riskprint.llm import alignment, fuzzy_passages
+from riskprint.llm.chaining import MAX_OVERLAP, Match, chain_scores
 from riskprint.llm.fuzzy_passages import find_repeated_passages, remove_passages
 from tests.helpers import grouped, records
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, words
@@ -45,6 +47,37 @@ def plain_distance(one, other):
     return row[-1]
 
 
+def edit_distance(one, other):
+    bounds = np.cumsum([0, len(one), len(other)])[:, None]
+    return alignment.edit_distances(np.array(list(map(ord, one + other))), bounds[:2], bounds[1:])[0]
+
+
+def align(one, other, chain, min_words, min_identity):
+    """One chain's alignments as start, end, source start, source end and edits."""
+    bounds, matches = np.cumsum([0, len(one), len(other)])[:, None], np.array(chain).T
+    chains = alignment.Chains(matches[:2] + bounds[:2], matches[2], np.array([0, len(chain)]), bounds[:2], bounds[1:])
+    _, starts, ends, edits = alignment.align(np.array([*one, *other]), chains, min_words, min_identity)
+    return sorted(zip(starts[0], ends[0], starts[1] - len(one), ends[1] - len(one), edits))
+
+
+def plain_links(texts, size=40, max_edits=8):
+    """Every text and earlier text in which some window of the former recurs, by aligning all windows with all texts."""
+    codes = {word: code for code, word in enumerate({word for text in texts for word in text})}
+    coded = [np.array([codes[word] for word in text], np.int16) for text in texts]
+    windows = [(n, text[at : at + size]) for n, text in enumerate(coded) for at in range(len(text) - size + 1)]
+    holders, windows = np.array([n for n, _ in windows]), np.array([window for _, window in windows]).T
+    steps = np.arange(size + 1, dtype=np.int8)[:, None]
+    for source, text in enumerate(coded):
+        later = np.ascontiguousarray(windows[:, holders > source])
+        column, close = np.tile(steps, later.shape[1]), np.zeros(later.shape[1], bool)
+        for word in text:
+            column[1:] = np.minimum(column[:-1] + (later != word), column[1:] + 1)
+            for skipped in (1, 2, 4, 8):
+                column[skipped:] = np.minimum(column[skipped:], column[:-skipped] + skipped)
+            close |= column[-1] <= max_edits
+        yield from ((holder, source) for holder in set(holders[holders > source][close].tolist()))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("abc", max_size=14), st.text("abc", max_size=14))
 def test_edit_distance(one, other):
@@ -128,6 +161,58 @@ def test_an_edited_copy_meets_its_source_although_all_its_seeds_first_occur_else
     assert sorted(found.collect()) == [(6, 5, 50, 1), (15, 14, 49, 6)]
 
 
+def test_a_copy_meets_its_source_although_their_only_run_first_occurs_in_a_third_text(spark):
+    # Made-up texts. In the copies two words near either end are deliberately changed.
+    rows = []
+    for number, (changed, held) in enumerate([((3, 7), slice(8, None)), ((34, 38), slice(34))]):
+        source = [f"w{number}x{at}" for at in range(42)]
+        copy = [f"q{word}" if at in changed else word for at, word in enumerate(source)]
+        rows += enumerate(map(" ".join, (source[held], source, copy)), 10 * number)
+    found = find_repeated_passages(documents(spark, rows)).select("doc_id", "source_doc_id", "n_words", "edits")
+    assert sorted(found.collect()) == [(2, 1, 42, 2), (12, 11, 42, 2)]
+
+
+def test_links_among_texts_of_shared_lines_are_those_of_aligning_all_pairs(spark):
+    # Made-up pages of a few stock lines and little else, and deliberately edited copies of some.
+    draw, lines = random.Random(0), [words(6 + number % 9, f"line {number}") for number in range(40)]
+    texts = [[w for line in draw.sample(lines, 5) for w in (*line, *words(n % 3, draw.random()))] for n in range(100)]
+    for number in range(100):
+        copy = list(draw.choice(texts))
+        for edit in range(draw.randint(1, 9)):
+            at = draw.randrange(len(copy))
+            copy[at : at + draw.randint(0, 1)] = [f"q{number}x{edit}"] * draw.randint(0, 1)
+        texts.append(copy)
+    found = find_repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
+    classes = np.arange(len(texts))
+    for row in found:
+        classes[classes == classes[row.doc_id]] = classes[row.source_doc_id]
+    expected = list(plain_links(texts))
+    assert len(expected) > 150 and np.mean([classes[one] == classes[other] for one, other in expected]) >= 0.95
+    assert len({row.doc_id for row in found} ^ {one for one, _ in expected}) <= 5
+
+
+def test_a_byline_on_every_page_gives_a_few_matches_for_each(spark, monkeypatch):
+    later_matches, counted = fuzzy_passages.later_matches, []
+
+    def counting(*arguments):
+        counted.append((matches := later_matches(*arguments)).count())
+        return matches
+
+    def page(number):
+        own = [f"w{number}x{at}" for at in range(60)]
+        return " ".join([*own[:30], f"this page was written by name{number} and all rights are reserved", *own[30:]])
+
+    monkeypatch.setattr(fuzzy_passages, "later_matches", counting)
+    assert find_repeated_passages(documents(spark, [(number, page(number)) for number in range(1_000)])).isEmpty()
+    assert 0 < counted[0] <= 2 * 1_000
+
+
+def test_of_two_texts_with_one_id_only_the_searched_one_is_cut(spark):
+    docs = documents(spark, [(1, "a first text"), (1, "a second text"), (2, None)])
+    passages = spark.createDataFrame([(1, 2, 8)], "doc_id long, start long, end long")
+    assert sorted(remove_passages(docs, passages).collect()) == [(1, "a second text"), (1, "a text"), (2, "")]
+
+
 def test_long_runs_of_one_word_are_removed_without_pairing_all_their_places(spark):
     docs = documents(spark, [(doc_id, "again " * 3_000) for doc_id in range(3)])
     left = dict(remove_passages(docs, find_repeated_passages(docs)).collect())
