@@ -10,6 +10,7 @@ from riskprint.model.weights import Model
 from riskprint.operators.as_of import as_of_join
 from riskprint.operators.breakdowns import scoring_calls
 from riskprint.operators.encoding import NAMES
+from riskprint.operators.inference import BATCH_SIZE
 from riskprint.operators.joins import key_filter, salted_join
 from riskprint.operators.ranking import SCORE
 from riskprint.plans.scoring import scored_uploads
@@ -25,6 +26,7 @@ def replay_calls(
     uploads: DataFrame,
     vocabulary: Vocabulary,
     model: Model,
+    batch_size: int = BATCH_SIZE,
     threshold: float = DECISION_THRESHOLD,
 ) -> DataFrame:
     """Every call of the log once, with its ``live_probs``, the model's ``replay_probs`` and the decision's ``change``.
@@ -39,10 +41,11 @@ def replay_calls(
     calls, upload = materialize(calls.withColumnRenamed(SCORE, "live_probs")), F.struct(*_UPLOAD).alias("_upload")
     chosen = uploads.join(key_filter(calls, *_UPLOAD), _UPLOAD, "left_semi")
     texts = chosen.groupBy(*_UPLOAD).agg(F.max(NAMES).alias(NAMES))
-    scores = scored_uploads(spread(texts), vocabulary, model).select(upload, F.col(SCORE).alias("replay_probs"))
+    scored = scored_uploads(spread(texts), vocabulary, model, batch_size)
+    scores = materialize(scored.select(upload, F.col(SCORE).alias("replay_probs")))
 
     shift = decision("replay_probs", threshold) - decision("live_probs", threshold)
-    return salted_join(calls.select("*", upload), materialize(scores), "_upload", "left").select(
+    return salted_join(calls.select("*", upload), scores, "_upload", "left").select(
         "score_id",
         "apply_no",
         "model_name",
