@@ -1,16 +1,19 @@
 """Near duplicates among embeddings: vectors meet in the spherical caps they lie in, and are verified there.
 
-Pairs never leave a task. A linked pair is counted in the first filter that both vectors pass, and only each
-vector's count and one link to its least relative are shuffled. Two things keep large groups of copies cheap.
-Equal vectors take part once, with their number. And the vectors of a crowded filter that lie within half the
-linking angle of their mean form a ball, all of whose pairs are linked by the triangle inequality and are never
-compared. What remains of a crowded filter is compared in full, in tiles of bounded size.
+The join on filters carries only a short sketch of each vector, and a whole vector follows only to where it has
+a like one. Pairs never leave a task. A linked pair is counted in the first filter that both vectors pass, and only
+each vector's count and one link to its least relative are shuffled.
+
+Two things keep large groups of copies cheap. Equal vectors take part once, with their number. And the vectors of
+a crowded filter that lie within half the linking angle of their mean form a ball, all of whose pairs are linked by
+the triangle inequality and are never compared. What remains of a crowded filter is compared in full, in tiles of
+bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,15 +25,17 @@ from pyspark.sql import functions as F
 from riskprint.functions.basic import is_finite, total
 from riskprint.llm.arrays import numbers, offsets_of, owners, pack, ranges, run_offsets, unpack
 from riskprint.llm.components import connected_components
-from riskprint.llm.product_codes import design_codes, filter_keys
+from riskprint.llm.product_codes import SKETCH_BITS, design_codes, filter_keys, sign_sketches
 from riskprint.llm.texts import map_chunks
 from riskprint.llm.workspace import Workspace, workspace
 from riskprint.operators.joins import salted_join
 from riskprint.session import materialize, shuffle_width
 
-# A wave of filters shuffles each vector about so many times, which bounds the disk in use.
+# A wave of filters shuffles at most so many times the table's bytes, which bounds the disk in use.
 _COPIES_PER_WAVE, _LEAST_WAVE_BYTES = 2, 1 << 26
-_SHARD_BYTES = 4 << 20
+_SHARD_BYTES, _ENTRY_BYTES = 4 << 20, 48
+
+_PLACE = ["first_id", "filter", "tile", "part"]
 
 # Balls are this much narrower than half the linking angle, which is far more than any rounding error.
 _ANGLE_MARGIN = 1e-6
@@ -40,8 +45,8 @@ _ANGLE_MARGIN = 1e-6
 class CapSearch:
     """Two vectors are linked at a cosine of ``min_cosine`` or more, and never below it.
 
-    A pair at exactly that cosine is found with the chance ``recall``, and closer ones more surely. The other
-    settings affect only the work: the codes grow with the table so that a filter holds about ``filter_size``
+    A pair at exactly that cosine is found with about the chance ``recall``, and closer ones more surely. The
+    sizes affect only the work: the codes grow with the table so that a filter holds about ``filter_size``
     evenly spread vectors, and one with more than ``tile_size`` is crowded.
     """
 
@@ -55,6 +60,16 @@ class CapSearch:
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1) or min(self.filter_size, self.tile_size) < 1:
             raise ValueError("min_cosine and recall must lie between 0 and 1, and both sizes be positive")
 
+    @property
+    def most_differing_bits(self) -> int:
+        """How unlike two sketches may be, so that they lose a tenth as many links as the filters do."""
+        flips, lost = math.acos(self.min_cosine) / math.pi, 0.0
+        for bits in range(SKETCH_BITS, 0, -1):
+            lost += math.comb(SKETCH_BITS, bits) * flips**bits * (1 - flips) ** (SKETCH_BITS - bits)
+            if lost > (1 - self.recall) / 10:
+                return bits
+        return 0
+
 
 def embedding_components(vectors: DataFrame, search: CapSearch = CapSearch(), column: str = "embedding") -> DataFrame:
     """One row per ``vec_id``: the ``n_links`` other vectors it is linked with, and the least id that links lead to.
@@ -76,7 +91,7 @@ def embedding_components(vectors: DataFrame, search: CapSearch = CapSearch(), co
         work.release(rows)
 
         decode = partial(_decoded, dtype=dtype, buckets=math.ceil(distinct.count() / search.filter_size), search=search)
-        schema = "first_id long, copies long, vector binary, filters array<long>"
+        schema = "first_id long, copies long, vector binary, sketch binary, filters array<long>"
         listed = work.keep(map_chunks(distinct.hint("rebalance"), decode, schema, "vector"))
         work.release(distinct)
         points = work.keep(_with_balls(work, listed, dtype, search))
@@ -133,14 +148,16 @@ def _matrices(column: pa.Array, dtype: type) -> Iterator[tuple[np.ndarray, np.nd
 
 
 def _decoded(rows: pa.RecordBatch, dtype: type, buckets: int, search: CapSearch) -> dict:
-    order, lists = [], []
+    order, lists, sketches = [], [], []
     for chosen, matrix, norms in _matrices(rows["vector"], dtype):
         codes = design_codes(matrix.shape[1], buckets, search.min_cosine, search.recall, search.seed)
         row, keys = filter_keys(matrix / norms[:, None], codes)
         order.append(chosen)
+        sketches.append(sign_sketches(matrix, search.seed))
         lists.append(pa.ListArray.from_arrays(run_offsets(row).astype(np.int32), keys))
     rows = rows.take(np.concatenate(order))
-    return dict(zip(rows.column_names, rows.columns)) | {"filters": pa.concat_arrays(lists)}
+    sketches = pack(np.concatenate(sketches), np.arange(len(rows) + 1) * SKETCH_BITS // 8)
+    return dict(zip(rows.column_names, rows.columns)) | {"filters": pa.concat_arrays(lists), "sketch": sketches}
 
 
 def _with_balls(work: Workspace, listed: DataFrame, dtype: type, search: CapSearch) -> DataFrame:
@@ -183,7 +200,7 @@ def tiled_entries(work: Workspace, points: DataFrame, search: CapSearch) -> Data
     A crowded filter is cut into parts, those of its largest ball first, and a tile is two parts or one. No tile
     has both within that ball, so its vectors are copied only once for each part of the rest.
     """
-    entries = points.select("first_id", "ball", F.explode("filters").alias("filter"))
+    entries = points.select("first_id", "ball", "sketch", F.explode("filters").alias("filter"))
     per_ball = entries.groupBy("filter", "ball").count()
     sizes = per_ball.groupBy("filter").agg(F.sum("count").alias("size"), F.max(F.struct("count", "ball")).alias("core"))
     crowded = sizes.where(F.col("size") > search.tile_size).select(
@@ -198,55 +215,69 @@ def tiled_entries(work: Workspace, points: DataFrame, search: CapSearch) -> Data
     core_parts, parts = F.col("core_parts"), F.col("core_parts") + F.col("other_parts")
     part = F.when(in_core, F.pmod(draw, core_parts)).otherwise(core_parts + F.pmod(draw, F.col("other_parts")))
     partners = F.sequence(F.when(in_core, core_parts).otherwise(0), parts - 1)
-    placed = entries.where("other_parts > 0").select("first_id", "filter", part.alias("part"), F.explode(partners))
-    return placed.selectExpr("* EXCEPT (col)", "shiftleft(least(part, col), 32) + greatest(part, col) AS tile")
+    placed = entries.where("other_parts > 0").select("*", part.alias("part"), F.explode(partners).alias("partner"))
+    tile = F.shiftleft(F.least("part", "partner"), 32) + F.greatest("part", "partner")
+    return placed.withColumn("tile", tile).select(*_PLACE, "ball", "sketch")
 
 
 def _verified(work: Workspace, points: DataFrame, dtype: type, search: CapSearch) -> DataFrame:
     """Rows that give a vector ``n_links`` more links outside its ``ball``, and a ``low`` ball that it is joined to."""
-    entries = work.keep(tiled_entries(work, points, search))
     count, size = points.agg(F.count("*"), total(F.length("vector") + 8 * F.size("filters"))).first()
-    shuffled = entries.count() * size // max(count, 1)
-    waves = max(math.ceil(shuffled / max(_COPIES_PER_WAVE * size, _LEAST_WAVE_BYTES)), 1)
-    tasks = shuffle_width(points.sparkSession)
-    shard = F.pmod(F.xxhash64("filter", "tile"), F.lit(max(shuffled // waves // _SHARD_BYTES, 4 * tasks)))
-
-    def linked(rows: pa.Table) -> pa.Table:
-        return _linked(rows, dtype, search.min_cosine)
-
-    found, schema = [], "first_id long, ball long, n_links long, low long"
-    for wave in range(waves):
-        own = entries.where(F.pmod(F.hash("filter", "tile"), F.lit(waves)) == wave)
-        dealt = own.join(points, "first_id").withColumn("shard", shard).repartition(tasks, "shard")
-        found.append(work.keep(dealt.groupBy("shard").applyInArrow(linked, schema)))
+    tasks, most_differing = shuffle_width(points.sparkSession), search.most_differing_bits
+
+    def by_tile(entries: DataFrame, with_vectors: bool, task: Callable, schema: str) -> DataFrame:
+        shuffled = entries.count() * (_ENTRY_BYTES + with_vectors * size // max(count, 1))
+        waves, results = max(math.ceil(shuffled / max(_COPIES_PER_WAVE * size, _LEAST_WAVE_BYTES)), 1), []
+        shard = F.pmod(F.xxhash64("filter", "tile"), F.lit(max(shuffled // waves // _SHARD_BYTES, 4 * tasks)))
+        for wave in range(waves):
+            own = entries.where(F.pmod(F.hash("filter", "tile"), F.lit(waves)) == wave).withColumn("shard", shard)
+            dealt = (own.join(points, "first_id") if with_vectors else own).repartition(tasks, "shard")
+            results.append(work.keep(dealt.groupBy("shard").applyInArrow(task, schema)))
+        return reduce(DataFrame.union, results)
+
+    entries, schema = work.keep(tiled_entries(work, points, search)), ", ".join(f"{name} long" for name in _PLACE)
+    wanted = by_tile(entries, False, lambda rows: _with_like_sketch(rows, most_differing), schema)
     work.release(entries)
-    return reduce(DataFrame.union, found)
+    schema = "first_id long, ball long, n_links long, low long"
+    return by_tile(wanted, True, lambda rows: _linked(rows, dtype, search.min_cosine), schema)
+
+
+def _tiles(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows on the two sides of each tile. In a tile of one part they are the same."""
+    keys, tiles, parts = numbers(rows, "filter", "tile", "part")
+    order = np.lexsort((parts, tiles, keys))
+    for tile in np.split(order, run_offsets(keys[order], tiles[order])[1:-1]):
+        left, right = (tile[parts[tile] == part] for part in divmod(int(tiles[tile[0]]), 1 << 32))
+        if len(left) and len(right):
+            yield left, right
+
+
+def _with_like_sketch(rows: pa.Table, most_differing: int) -> pa.Table:
+    """The entries that may have a link in their tile, and whose vectors are therefore wanted there."""
+    sketches, (balls,) = unpack(rows["sketch"], np.uint64)[0].reshape(len(rows), -1).T, numbers(rows, "ball")
+    wanted = np.zeros(len(rows), bool)
+    for left, right in _tiles(rows):
+        like = sum(np.bitwise_count(bits[left, None] ^ bits[right]) for bits in sketches) <= most_differing
+        like &= balls[left, None] != balls[right]
+        wanted[left], wanted[right] = like.any(axis=1), like.any(axis=0)
+    return rows.select(_PLACE).filter(wanted)
 
 
 def _linked(rows: pa.Table, dtype: type, min_cosine: float) -> pa.Table:
     """Verify every tile of a shard with one matrix product."""
-    first_ids, balls, copies, keys, tiles, parts = numbers(rows, "first_id", "ball", "copies", "filter", "tile", "part")
+    first_ids, balls, copies, keys = numbers(rows, "first_id", "ball", "copies", "filter")
     lists = rows["filters"].combine_chunks()
     filters, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
     n_links, low = np.zeros(len(rows), np.int64), balls.copy()
     for chosen, matrix, norms in _matrices(rows["vector"], dtype):
-        order = np.lexsort((parts[chosen], tiles[chosen], keys[chosen]))
-        chosen, matrix, norms = chosen[order], matrix[order], norms[order]
-        bounds, part = run_offsets(keys[chosen], tiles[chosen]).tolist(), parts[chosen]
-        for start, end in zip(bounds, bounds[1:]):
-            middle = start + part[start:end].searchsorted(part[end - 1])
-            left, right = slice(start, middle if middle > start else end), slice(middle, end)
+        for left, right in _tiles(rows.select(_PLACE).take(chosen)):
             close = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right]) >= min_cosine
-            close &= balls[chosen[left], None] != balls[chosen[right]]
-            if not close.any():
-                continue
-            on_left, on_right = close.any(axis=1), close.any(axis=0)
-            left, right, close = chosen[left][on_left], chosen[right][on_right], close[on_left][:, on_right]
+            left, right = chosen[left], chosen[right]
+            close &= balls[left, None] != balls[right]
             close &= ~_share_earlier_filter(left, right, filters, offsets, keys[left[0]])
-            # In a tile of one part both sides are the same vectors, and the second line repeats the first.
-            n_links[left] = close @ copies[right]
-            n_links[right] = copies[left] @ close
-            low[left], low[right] = _least_relatives(balls[left], balls[right], close)
+            if close.any():
+                n_links[left], n_links[right] = close @ copies[right], copies[left] @ close
+                low[left], low[right] = _least_relatives(balls[left], balls[right], close)
     return pa.table({"first_id": first_ids, "ball": balls, "n_links": n_links, "low": low}).filter(n_links > 0)
 
 

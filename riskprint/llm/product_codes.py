@@ -25,6 +25,8 @@ FILTERS_PER_CODE = 1
 # The number of random vectors, or pairs, from which a height and the chance of sharing a filter are estimated.
 TRIALS = 2_000
 
+SKETCH_BITS = 128
+
 
 class ProductCode(NamedTuple):
     """``words[block, number]`` is a vector in the space of the data, and a direction adds one from each block."""
@@ -113,3 +115,13 @@ def filter_keys(units: np.ndarray, codes: tuple[ProductCode, ...]) -> tuple[np.n
     rows, keys = np.concatenate(rows), np.concatenate(keys).view(np.int64)
     order = np.lexsort((keys, rows))
     return rows[order], keys[order]
+
+
+@lru_cache(maxsize=4)
+def _planes(dimension: int, seed: int) -> np.ndarray:
+    return np.random.default_rng([seed, dimension, SKETCH_BITS]).normal(size=(dimension, SKETCH_BITS))
+
+
+def sign_sketches(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """Each vector's side of some random planes, as bytes. A bit differs with a chance in proportion to the angle."""
+    return np.packbits(vectors @ _planes(vectors.shape[1], seed) > 0, axis=1)
