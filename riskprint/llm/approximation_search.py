@@ -48,16 +48,16 @@ def build_approximation_file(vectors: DataFrame, max_k: int, bits: int = 8) -> A
     """Index the ``vec_id`` and ``vector`` of all rows, for searches of up to ``max_k`` results.
 
     Each dimension is cut into ``2 ** bits`` cells that hold about equally many rows. Rows with a null id,
-    a null vector or a null or non-finite component take no part. Repeated rows count once, and a short
-    vector is taken to end in zeros. Of many equal vectors only those with the least ids are stored, since
-    the others lose every tie.
+    a null vector or a null or non-finite component take no part. Rows that share an id count once, with
+    the vector that sorts first, and a short vector is taken to end in zeros. Other columns are not read. Of
+    many equal vectors only those with the least ids are stored, since the others lose every tie.
     """
     if max_k < 1 or not 1 <= bits <= 8:
         raise ValueError("max_k must be positive, and bits from 1 to 8")
     ship_package(vectors.sparkSession)
-    among_equals = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     ranked = _usable(vectors, "vec_id").withColumn("place", among_equals)
-    rows = materialize(ranked.where(F.col("place") <= max_k + 1).select("vec_id", "vector").distinct())
+    rows = materialize(ranked.where(F.col("place") <= max_k + 1).select("vec_id", "vector"))
 
     inner = F.percentile_approx("value", [step / 2**bits for step in range(1, 2**bits)], 4 << bits)
     edges = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
@@ -87,22 +87,25 @@ def search(
     """For each ``query_id`` and ``vector``, the ``k`` best rows other than the one with its id, by ``rank`` from 1.
 
     ``score`` is the inner product, highest first, or the squared ``euclidean`` distance, lowest first, in
-    double precision. Ties go to the smaller ``vec_id``. Queries are cleaned like indexed rows, and get
+    double precision. For vectors of whole numbers it is worked out and ranked exactly, as ``whole_score``,
+    if a long holds it. Ties go to the smaller ``vec_id``. Queries are cleaned like indexed rows, and get
     fewer results only if there are fewer rows.
     """
     if metric not in METRICS or not 1 <= k <= index.max_k:
         raise ValueError(f"metric must be one of {METRICS}, and k from 1 to the index's max_k")
     with workspace(queries.sparkSession, "vector-search") as work:
-        asked = work.keep(_usable(queries, "query_id").distinct())
+        asked = work.keep(_usable(queries, "query_id"))
         unread = _candidates(work, index, asked, k, metric, block_values)
         nearest = _read_in_bound_order(work, unread, asked, index.rows, k, metric)
-        score = 0.0 - F.col("distance") if metric == "inner_product" else F.col("distance")
-        return materialize(nearest.select("query_id", "rank", "vec_id", score.alias("score")))
+        sign = -1 if metric == "inner_product" else 1
+        scores = f"{sign} * distance + 0 AS score", f"try_multiply(whole, {sign}) AS whole_score"
+        return materialize(nearest.selectExpr("query_id", "rank", "vec_id", *scores))
 
 
 def _usable(vectors: DataFrame, key: str) -> DataFrame:
     rows = vectors.select(F.col(key).cast("long").alias(key), F.col("vector").cast("array<double>").alias("vector"))
-    return rows.where(F.col(key).isNotNull() & F.forall("vector", lambda value: F.abs(value) < math.inf))
+    rows = rows.where(F.col(key).isNotNull() & F.forall("vector", lambda value: F.abs(value) < math.inf))
+    return rows.groupBy(key).agg(F.min("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
@@ -113,9 +116,9 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _leading(rows: DataFrame, by: str, count: int) -> DataFrame:
+def _leading(rows: DataFrame, count: int, *by: str) -> DataFrame:
     """Each query's first rows with their ``rank``. Spark applies the limit before the shuffle too."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(by, "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*by, "vec_id"))
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
@@ -146,13 +149,17 @@ def _candidates(
         schema = "query_id long, vec_id long, lower double, upper double"
         waves.append(work.keep(tiles.applyInArrow(lambda block, queries: scan(block, queries), schema)))
         found, done = reduce(DataFrame.union, waves), end
-        ceilings = _leading(found, "upper", k).where(F.col("rank") == k).select("query_id", "upper")
+        ceilings = _leading(found, k, "upper").where(F.col("rank") == k).select("query_id", "upper")
         bounded = asked.join(ceilings.toDF("query_id", "ceiling"), "query_id", "left").fillna({"ceiling": math.inf})
     return found.drop("upper")
 
 
 def _scan(block: pa.Table, queries: pa.Table, marks: np.ndarray, k: int, metric: str) -> pa.Table:
-    """The rows of a block whose lower bound exceeds neither a query's k-th upper bound there nor its ceiling."""
+    """The rows of a block whose lower bound exceeds neither a query's k-th upper bound there nor its ceiling.
+
+    Of rows that are known to lie exactly at that limit, only those with the k least ids can win the tie.
+    """
+    block = block.sort_by("vec_id")
     width, ids, query_ids = len(marks), block["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     codes, dimensions = unpack(block["cell"])[0].reshape(-1, width), np.arange(width)
     centres = (marks[:, 1:] / 2 + marks[:, :-1] / 2)[dimensions, codes]
@@ -178,6 +185,9 @@ def _scan(block: pa.Table, queries: pa.Table, marks: np.ndarray, k: int, metric:
         kth = min(k, len(ids)) - 1
         limits = np.minimum(np.partition(upper, kth, axis=1)[:, kth], ceilings[first : first + step])
         query, row = np.divmod(np.flatnonzero((lower <= limits[:, None]) & others), len(ids))
+        tied = np.flatnonzero((lower[query, row] == limits[query]) & (upper[query, row] == limits[query]))
+        beaten = tied[ranges(0, np.bincount(query[tied])) >= k]
+        query, row = np.delete(query, beaten), np.delete(row, beaten)
         found.append((own[query], ids[row], lower[query, row], upper[query, row]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "lower", "upper"])
 
@@ -191,14 +201,22 @@ def _read_in_bound_order(
         one, other = F.coalesce(one, F.lit(0.0)), F.coalesce(other, F.lit(0.0))
         return -one * other if metric == "inner_product" else (one - other) * (one - other)
 
-    distance = F.aggregate(F.zip_with("query", "vector", term), F.lit(0.0), lambda total, value: total + value)
+    def whole_term(one: Column, other: Column) -> Column:
+        one, other = (F.when(F.isnull(x), 0).when(x == F.rint(x), x.try_cast("long")) for x in (one, other))
+        if metric == "inner_product":
+            return F.try_subtract(F.lit(0), F.try_multiply(one, other))
+        return F.try_multiply(F.try_subtract(one, other), F.try_subtract(one, other))
+
+    rounded = F.aggregate(F.zip_with("query", "vector", term), F.lit(0.0), lambda total, value: total + value)
+    whole = F.aggregate(F.zip_with("query", "vector", whole_term), F.lit(0).cast("long"), F.try_add)
+    distance = F.coalesce(F.col("whole").cast("double"), rounded).alias("distance")
     nearest = None
     for count in (4 * k, 64 * k, None):
-        read = unread if count is None else work.keep(_leading(unread, "lower", count))
+        read = unread if count is None else work.keep(_leading(unread, count, "lower"))
         with_vectors = salted_join(read, exact.drop("cell"), "vec_id").join(asked.toDF("query_id", "query"), "query_id")
-        measured = with_vectors.select("query_id", "vec_id", distance.alias("distance"))
+        measured = with_vectors.withColumn("whole", whole).select("query_id", "vec_id", distance, "whole")
         known = measured if nearest is None else measured.union(nearest.drop("rank"))
-        nearest = work.keep(_leading(known, "distance", k))
+        nearest = work.keep(_leading(known, k, "distance", "whole"))
 
         kth = nearest.where(F.col("rank") == k).select("query_id", "distance")
         open_still = unread.join(kth, "query_id").where("lower <= distance").drop("distance")

@@ -83,7 +83,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_corpus_table(spark, data_dir, "embeddings").select("vec_id", whole.alias("vector"))
     queries = vectors.where(F.col("vec_id") % 50 == 0).withColumnRenamed("vec_id", "query_id")
     found = search(build_approximation_file(vectors, max_k=5), queries, k=5)
-    return found.withColumn("score", F.col("score").try_cast("long"))
+    return found.select("query_id", "rank", "vec_id", F.col("whole_score").alias("score"))
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_results_are_those_of_brute_force(vectors, metric, bits):
         is_product = metric == "inner_product"
         scores = VECTORS @ VECTORS[query] if is_product else ((VECTORS - VECTORS[query]) ** 2).sum(axis=1)
         best = [other for other in np.argsort(-scores if is_product else scores, kind="stable") if other != query]
-        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best[:3], 1)]
+        expected += [(query, rank, other, scores[other], scores[other]) for rank, other in enumerate(best[:3], 1)]
     assert sorted(found.collect()) == expected
 
 
@@ -44,7 +44,22 @@ def test_the_scan_rules_out_nearly_all_rows(spark):
     assert len(approximation_search._scan(index.rows.toArrow(), queries, index.marks, 5, "inner_product")) < 50 * 20
 
 
+def test_a_zero_query_takes_only_the_least_ids_from_the_scan(vectors):
+    index = build_approximation_file(vectors, 5)
+    queries = pa.table({"query_id": [2], "vector": [[0.0] * 6], "ceiling": [math.inf]})
+    found = approximation_search._scan(index.rows.toArrow(), queries, index.marks, 5, "inner_product")
+    assert found["vec_id"].to_pylist() == [0, 1, 3, 4, 5]
+
+
+def test_whole_scores_beyond_double_precision_and_an_id_with_two_vectors(spark):
+    large = float(1 << 28)
+    rows = [(0, [large, 1.0]), (1, [large, 0.0]), (2, [large, 1.0]), (3, [0.0, 0.5]), (3, [large, 9.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = search(build_approximation_file(vectors, 5), every_twentieth(vectors), 5).orderBy("rank").collect()
+    assert [row[2:] for row in found] == [(2, 2.0**56, 2**56 + 1), (1, 2.0**56, 2**56), (3, 0.5, None)]
+
+
 def test_few_rows_give_fewer_results(spark):
     two, none = (spark.createDataFrame(rows, SCHEMA) for rows in ([(0, [2.0], ""), (1, [-3.0, 1.0], "")], []))
-    assert search(build_approximation_file(two, 5), every_twentieth(two), 5).collect() == [(0, 1, 1, -6)]
+    assert search(build_approximation_file(two, 5), every_twentieth(two), 5).collect() == [(0, 1, 1, -6, -6)]
     assert search(build_approximation_file(none, 5), every_twentieth(two), 5).isEmpty()
