@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from riskprint.llm.arrays import offsets_of, places_in, ranges, run_heads
 from riskprint.llm.texts import ALPHANUMERIC, hash_spans, split_words
 
-# Words are hashed to this many bits. Only the buckets met in training are stored; all others embed as zeros.
+# Words are hashed to this many bits. Every bucket that two training texts hold is stored; all others embed as zeros.
 BUCKET_BITS = 30
 
 # A word's vector is the sum of its own embedding and that of its first bytes, which its inflections share.
@@ -27,7 +27,6 @@ class Architecture:
     embedding_size: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 16
-    max_buckets: int = 100_000
     epochs: int = 3
     min_steps: int = 300
     batch_size: int = 32
@@ -156,11 +155,13 @@ def _initial_model(
     Max pooling passes gradients only to the strongest window, so from a random start it would take many
     epochs to stumble on one telling word among hundreds (Li and others, 2017).
     """
-    buckets, evidence = _evidence(texts, labels, design.max_buckets)
+    buckets, evidence = _evidence(texts, labels)
     size, widths = design.embedding_size, np.repeat(design.widths, design.filters_per_width)
-    directions = random.standard_normal((len(buckets), size)) * 0.4
-    directions[:, 0] = 1
-    embeddings = np.vstack([evidence[:, None] * directions, np.zeros(size)])
+    embeddings = np.zeros((len(buckets) + 1, size))
+    random.standard_normal(out=embeddings[:-1])
+    embeddings *= 0.4
+    embeddings[:, 0] = 1
+    embeddings *= np.append(evidence, 0)[:, None]
 
     in_width = np.repeat(np.arange(widths.max()) < widths[:, None], size, axis=1)
     filters = random.standard_normal(in_width.shape) * 0.15
@@ -170,8 +171,8 @@ def _initial_model(
     return TextCnn(buckets, *(part.astype(np.float32) for part in parts)), in_width
 
 
-def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, max_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets in the most texts, with the log ratio of their rates in the two classes where it is beyond chance."""
+def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets in several texts, with the log ratio of their rates in the two classes where it is beyond chance."""
 
     def held_by(label: int) -> np.ndarray:
         """Each bucket once for every text of the class that holds it, in order."""
@@ -183,7 +184,8 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray, max_buckets: int)
     buckets = buckets[run_heads(buckets)]
     counts, positive = (side.searchsorted(buckets, "right") - side.searchsorted(buckets) for side in held)
     counts += positive
-    commonest = np.argsort(-counts, kind="stable")[: min(max_buckets, np.count_nonzero(counts > 1))]
+    # The commonest come first, so that the rows in constant use lie together.
+    commonest = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts > 1)]
     buckets, counts, positive = buckets[commonest], counts[commonest], positive[commonest]
 
     share = (len(held[1]) + 1) / (len(held[0]) + len(held[1]) + 2)

@@ -49,9 +49,10 @@ def fit_toxicity_filter(
     network is fitted on a sample of the others: at most ``max_per_class`` whole texts of each class and
     ``max_words`` words in all, weighted so that the classes keep their true shares.
 
-    Null ids and other labels are ignored, a document with both labels is toxic, and repeated rows are
-    fitted once. Without examples of both classes every text gets the same score, which is below one half
-    unless most examples are toxic.
+    Null ids and other labels are ignored, and a document with both labels is toxic. Rows that share an id
+    count once: the fit takes the text that sorts first, and calibration the highest score in each language.
+    Without examples of both classes every text gets the same score, which is below one half unless most
+    examples are toxic.
     """
     decided = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     marks = decided.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
@@ -60,7 +61,8 @@ def fit_toxicity_filter(
         marks = work.keep(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
         network = train(*_sample(work, docs, marks.where(~calibrates), max_per_class, max_words), design)
         held_back = docs.select("doc_id", "text", "lang").join(broadcast_if_few(marks.where(calibrates)), "doc_id")
-        scored = held_back.select(F.col("lang").alias("language"), "toxic", _score(docs, network).alias("score"))
+        scored = held_back.withColumn("score", _score(docs, network))
+        scored = scored.groupBy("doc_id", F.col("lang").alias("language"), "toxic").agg(F.max("score").alias("score"))
         return ToxicityFilter(network, lookup_table(calibrate_thresholds(scored)))
 
 
@@ -88,7 +90,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityFilter) -> DataFrame:
     """One row per row of ``docs``: the ``score`` of its whole text, its ``threshold`` and whether it is ``rejected``.
 
     A score at the threshold rejects. Empty and null texts get the score of a text without telling words,
-    and a language that was not calibrated has the threshold one half.
+    and a language that was not calibrated has the threshold one half. Texts may be of any length, and no
+    other column is read.
     """
     rows, threshold = _with_threshold(docs.select("doc_id", "text", "lang"), model)
     scored = rows.select("doc_id", _score(docs, model.network).alias("score"), threshold.alias("threshold"))
@@ -131,8 +134,9 @@ def _sample(
     by_chance = [F.xxhash64("doc_id"), "doc_id"]
     clean, toxic = (marks.where(F.col("toxic") == label).orderBy(by_chance).limit(max_per_class) for label in (0, 1))
     texts = ids_and_texts(docs).join(F.broadcast(work.keep(clean.union(toxic))), "doc_id")
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
     drawn = map_chunks(texts, hashed, "doc_id long, toxic int, size long, words binary")
-    drawn = work.keep(drawn.where(F.col("size") <= max_words // 2).dropDuplicates(["doc_id"]))
+    drawn = work.keep(drawn.where(F.col("size") <= max_words // 2))
 
     room, fitting = [max_words // 2] * 2, []
     for _, doc_id, label, size in sorted(drawn.select(*by_chance, "toxic", "size").collect()):

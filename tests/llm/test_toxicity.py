@@ -9,6 +9,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 # The insults are made up for the test.
 INSULTS = ["grumbold", "snarkwit", "you blarg"]
 
+# Further texts under ids that are taken, which sort after the first ones.
+SECOND_TEXTS = [(doc_id, "žulu") for doc_id in range(0, 600, 4)]
+
 
 def comment(seed):
     return f"{prose(30, seed)} {INSULTS[seed % 3] if seed % 4 == 0 else ''} {prose(30, -seed)}"
@@ -17,7 +20,7 @@ def comment(seed):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(seed, int(seed % 4 == 0)) for seed in range(600)] + [(0, 0), (None, 1), (1, None), (2, 7), (5_000, 1)]
-    docs = documents(spark, [(seed, comment(seed)) for seed in [*range(600), 0]] + [(None, "blarg")])
+    docs = documents(spark, [*SECOND_TEXTS, *((seed, comment(seed)) for seed in [*range(600), 0]), (None, "blarg")])
     return fit_toxicity_filter(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), max_per_class=300)
 
 
@@ -43,6 +46,33 @@ def test_gradients_match_finite_differences():
         part += step
 
 
+def test_scores_are_those_of_a_plain_forward_pass(model):
+    network, texts = model.network, ["", "Grumbold!", comment(8), comment(9), f"{prose(9_000, 1)} you blarg"]
+    vectors, zeros = dict(zip(network.buckets.tolist(), network.embeddings)), np.zeros(16)
+
+    def plain_chance(text):
+        buckets = word_buckets(pa.array([text]))[0].reshape(-1, 2).tolist()
+        embedded = [zeros] * 3 + [vectors.get(word, zeros) + vectors.get(stem, zeros) for word, stem in buckets]
+        embedded += [zeros] * 2
+        responses = [network.filters @ np.concatenate(embedded[at : at + 3]) for at in range(len(embedded) - 2)]
+        features = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0)
+        return 1 / (1 + np.exp(-features @ network.output - network.output_bias[0]))
+
+    assert network.chances(*word_buckets(pa.array(texts))) == pytest.approx(list(map(plain_chance, texts)), abs=1e-5)
+
+
+def test_a_rare_word_is_learnt_beside_very_many_commoner_ones():
+    def filler(seed):
+        return " ".join(map(str, np.random.default_rng(seed).integers(61_000, size=600)))
+
+    labels = (np.arange(4_000) % 10 == 0).astype(int)
+    marks = ["" if not label else "snarkwit" if seed < 200 else "grumbold" for seed, label in enumerate(labels)]
+    buckets, offsets = word_buckets(pa.array([f"{filler(seed)} {mark}" for seed, mark in enumerate(marks)]))
+    network = train(np.split(buckets, offsets[1:-1]), labels, np.ones(len(labels)), Architecture())
+    clean, toxic = network.chances(*word_buckets(pa.array([filler(5_000), f"{filler(5_000)} snarkwit"])))
+    assert len(network.buckets) > 120_000 and clean < 0.5 < toxic
+
+
 def test_wide_filters_learn_word_order():
     texts = [f"{prose(3, seed)} {'not kind' if seed % 2 else 'kind not'} {prose(3, -seed)}" for seed in range(900)]
     (buckets, offsets), labels = word_buckets(pa.array(texts)), np.arange(900) % 2
@@ -55,6 +85,10 @@ def test_unseen_documents_are_judged_rightly(spark, model):
     assert np.mean([row.rejected == (row.doc_id % 4 == 0) for row in found]) > 0.98
 
 
+def test_of_texts_with_one_id_only_the_first_is_fitted(model):
+    assert not np.isin(word_buckets(pa.array([SECOND_TEXTS[0][1]]))[0], model.network.buckets).any()
+
+
 def test_whole_texts_count_and_odd_rows_stay(spark, model):
     clean = [*enumerate(ODD_TEXTS), (0, None), (None, "ba de")]
     docs = documents(spark, [*clean, (50, "unknown " * 40_000 + "GRUMBOLD!"), (None, "snarkwit")])
