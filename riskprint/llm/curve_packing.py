@@ -44,7 +44,8 @@ def pack_along_curve(
     ``tokenizer`` is the content of a ``tokenizers`` file. A document is its ids and then ``end_id``, so an
     empty or null text is one id. ``ids`` holds a piece as little-endian unsigned 32-bit numbers. Sequences
     are numbered from 0, and all but the last are full. Documents with equal ``curve_key`` are ordered by a
-    hash of their id and text. Repeated rows and rows with a null id are packed like any other.
+    hash of their id and text. Repeated rows and rows with a null id are packed like any other. Texts may be
+    of any length, and other columns are not read.
     """
     if sequence_length < 1 or not 1 <= dimensions <= CURVE_BITS:
         raise ValueError(f"sequence_length must be positive, and dimensions from 1 to {CURVE_BITS}")
@@ -90,7 +91,7 @@ def pack_along_curve(
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0, sequence_length: int = 2048) -> DataFrame:
     """One row per sequence: its ``input_ids``, its ``n_tokens`` before padding, and its pieces' documents and offsets.
 
-    A sequence is padded to ``sequence_length`` unless its own length is a power of two.
+    A sequence is padded to ``sequence_length`` unless its own length is a power of two. No pieces give no rows.
     """
 
     @F.arrow_udf("array<int>")

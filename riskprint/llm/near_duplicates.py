@@ -59,7 +59,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Case and the kind of white space do not matter. A text with fewer words than a shingle matches only
     its equals, and all empty and null texts form one class. Rows that share an id are taken to be repeats
     of one document, whose ``n_rows`` they give; should their texts differ, the one that sorts first is
-    verified. Rows with a null id take no part.
+    verified. Rows with a null id take no part. Texts may be of any length, and other columns are not read.
     """
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "near-duplicates") as work:

@@ -45,7 +45,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, shard_bytes: in
     cut a character, so ``kept`` is binary.
 
     An empty or null text has no bytes. Every row is a text of its own, so repeated rows remove each
-    other, and a null id is no different from any other.
+    other, and a null id is no different from any other. Texts may be of any length, and other columns are not read.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")

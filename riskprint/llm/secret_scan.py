@@ -68,7 +68,7 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
     Each known shape is matched from the left without overlaps, and always reported. A random string is
     added unless such a match holds it. Empty and null texts have an empty array; repeated rows and null
-    ids are treated like any other.
+    ids are treated like any other. Texts may be of any length, and other columns are not read.
     """
 
     def scan(rows: pa.RecordBatch) -> dict:

@@ -157,7 +157,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, block_bytes: int = BLOCK_BYTE
 
     ``score`` is the log10 probability of the whole text and its end, and ``base_score`` the same under
     the root alone. ``n_known`` of its ``n_tokens`` were seen in training, and ``mean_depth`` is the mean
-    length of the states used. An empty or null text has one token.
+    length of the states used. An empty or null text has one token. Texts may be of any length, and other
+    columns are not read.
     """
     unknown = -math.log10(tree.tokens + tree.vocabulary + 1)
     with workspace(docs.sparkSession, "suffix-tree-scores") as work:

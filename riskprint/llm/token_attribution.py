@@ -55,7 +55,7 @@ def attribute_tokens(docs: DataFrame, sections: Column, rank_file: bytes, rule:
     A token that crosses an edge goes, by ``rule``, to the section of its ``first`` or ``last`` character, to
     the one with the ``majority`` of its characters (the earlier on a tie), or to all in ``proportional``
     shares. ``crossing_tokens`` counts those that touch the section, wherever they went. Repeated rows and
-    null ids are treated like any other.
+    null ids are treated like any other. Texts may be of any length, and only ``sections`` reads other columns.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from riskprint.llm.arrays import GOLDEN
 from riskprint.llm.curve_packing import assemble_sequences, pack_along_curve
 from riskprint.llm.hilbert import hilbert_keys
 from riskprint.llm.tokenizing import IdEncoder, read_tokenizer_file
@@ -14,7 +15,7 @@ from tests.helpers import records
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
 TEXTS = [prose(80, seed) if seed % 2 else " ".join(map(str, range(seed, 9_000, 131))) for seed in range(60)]
-ROWS = [*enumerate([*TEXTS, prose(5_000, 1), *ODD_TEXTS, *["one copy"] * 30]), (0, TEXTS[0]), (None, "no id")]
+ROWS = [*enumerate([*TEXTS, prose(60_000, 1), *ODD_TEXTS, *["one copy"] * 30]), (0, TEXTS[0]), (None, "no id")]
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,21 @@ def test_like_documents_lie_side_by_side(pieces):
     assert (np.diff([piece["curve_key"] for piece in ordered]) >= 0).all()
 
 
+def test_the_order_is_that_of_a_plain_projection(pieces, tokenizer):
+    plain, vectors = Tokenizer.from_buffer(tokenizer), []
+    for _, text in ROWS:
+        ids = plain.encode(text or "", add_special_tokens=False).ids + [1]
+        counts = np.bincount([number * int(GOLDEN) % 2**64 >> 57 for number in ids], minlength=128)
+        vectors.append(np.rint(255 * np.sqrt(counts / len(ids))))
+    centred = vectors - np.mean(vectors, axis=0)
+    axes = [axis * np.sign(max(axis, key=abs)) for axis in np.linalg.svd(centred)[2][:4]]
+    points = centred @ np.transpose(axes)
+    keys = hilbert_keys(256 / (1 + np.exp(-points / points[:, 0].std())), 8).tolist()
+    found = [(piece["doc_id"], piece["curve_key"]) for piece in in_order(pieces) if piece["start"] == 0]
+    assert [key for _, key in found] == sorted(keys)
+    assert by_id(found) == by_id((doc_id, key) for (doc_id, _), key in zip(ROWS, keys))
+
+
 def test_the_layout_of_the_input_changes_nothing(spark, pieces, tokenizer):
     again = pack_along_curve(documents(spark, ROWS[::-1], partitions=3), tokenizer, end_id=1, sequence_length=256)
     assert in_order(again) == in_order(pieces)
@@ -89,4 +105,5 @@ def test_the_last_sequence_is_padded_unless_its_length_is_a_power_of_two(spark,
 
 
 def test_an_empty_table_has_no_pieces(spark, tokenizer):
-    assert pack_along_curve(documents(spark, []), tokenizer, end_id=1).isEmpty()
+    pieces = pack_along_curve(documents(spark, []), tokenizer, end_id=1)
+    assert pieces.isEmpty() and assemble_sequences(pieces).isEmpty()

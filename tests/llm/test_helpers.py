@@ -1,4 +1,5 @@
 import re
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -57,3 +58,13 @@ def test_a_stored_step_survives_lost_tasks_and_is_removed_afterwards(spark):
         kept = work.keep(map_chunks(documents(spark, enumerate("abcd")), fails_at_first, "doc_id long"))
         assert sorted(kept.collect()) == [(0,), (1,), (2,), (3,)]
     assert not any(files.exists(spark, path) for path in kept.inputFiles())
+
+
+def test_overlapping_workspaces_leave_the_session_as_it_was(spark):
+    setting, first, second = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", ExitStack(), ExitStack()
+    for stack in (first, second):
+        stack.enter_context(workspace(spark, "test"))
+    first.close()
+    assert spark.conf.get(setting) == "true"
+    second.close()
+    assert spark.conf.get(setting) == "false"

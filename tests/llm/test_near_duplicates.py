@@ -91,6 +91,14 @@ def test_templates_and_large_families_below_the_threshold_are_not_compared_pairw
     assert min(probes[-1]) >= 140 and len(probes[-1]) < 5
 
 
+def test_a_lower_threshold_catches_copies_with_a_twentieth_of_their_words_changed(spark):
+    # Made-up texts, and copies with every 20th to 49th word deliberately replaced.
+    texts = [prose(300, seed) for seed in range(60)]
+    texts += [edited(text, 20 + number, number) for number, text in enumerate(texts[:30])]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Likeness(threshold=0.5, bands=64, band_size=3))
+    assert [row.class_id for row in sorted(found.collect())] == [*range(60), *range(30)]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "A  b"), (3, None), (4, ""), (5, "d"), (5, "c"), (5, "e"), (None, "c")]
     docs = documents(spark, rows)

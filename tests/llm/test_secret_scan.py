@@ -1,11 +1,13 @@
+import math
 import random
 import string
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from riskprint.llm.character_models import SYMBOLS, fit_character_models, interpolated
+from riskprint.llm.character_models import ALPHABET, ORDER_WEIGHTS, SYMBOLS, fit_character_models, interpolated
 from riskprint.llm.secret_samples import KEY_ALPHABETS, labelled_samples
 from riskprint.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, words
@@ -31,6 +33,28 @@ def test_every_context_has_a_distribution():
     assert np.allclose(interpolated(counts).sum(axis=2), 1) and interpolated(counts).min() > 0
 
 
+def test_ratios_are_those_of_two_plain_markov_models(spark):
+    def steps(text):
+        padded = "^^" + "".join(chr(byte) if chr(byte) in ALPHABET else "^" for byte in text.encode())
+        return [padded[at : at + 3] for at in range(len(padded) - 2)]
+
+    def plain_bits(samples, text):
+        seen = Counter(step[start:] for sample in samples for step in steps(sample) for start in range(3))
+        contexts, bits = Counter(gram[:-1] for gram in seen.elements()), 0
+        for step in steps(text):
+            chances = [1 / SYMBOLS]
+            for gram in (step[2:], step[1:], step):
+                chances.append((seen[gram] + SYMBOLS * chances[-1]) / (contexts[gram[:-1]] + SYMBOLS))
+            bits += math.log2(np.dot(ORDER_WEIGHTS, chances))
+        return bits
+
+    keys, texts = [HEX, ACCESS, TOKEN, TOKEN], ["", "a", "getElement", HEX[::-1], TOKEN[3:], "x é.y"]
+    rows = [(sample, sample in keys) for sample in (*keys, *ORDINARY)]
+    models = fit_character_models(spark.createDataFrame(rows, "sample string, is_random boolean"))
+    expected = [plain_bits(keys, text) - plain_bits(ORDINARY, text) for text in texts]
+    assert models.score(pa.array(texts)) == pytest.approx(expected)
+
+
 def test_unseen_keys_are_told_from_unseen_identifiers(scanner):
     draw, alphabets = random.Random(0), (*KEY_ALPHABETS, string.ascii_letters)
     keys = ["".join(draw.choices(letters, k=24)) for letters in alphabets for _ in range(50)]

@@ -71,7 +71,7 @@ def test_the_plain_tree_has_states_of_every_length_that_add_up_to_one():
 
 
 def test_scores_are_those_of_the_plain_tree(spark):
-    texts = [*TRAINING[:9], "THE Red fox sleeps", "unseen grey fox runs far", prose(3_000, 1), *ODD_TEXTS]
+    texts = [*TRAINING[:9], "THE Red fox sleeps", "unseen grey fox runs far", prose(60_000, 1), *ODD_TEXTS]
     rows = [*enumerate(texts), (0, texts[0]), (None, "a grey fox")]
     tree = fit_suffix_tree(documents(spark, enumerate(TRAINING)), min_count=3, block_bytes=4_000)
     found, plain = by_id(score_texts(documents(spark, rows), tree, block_bytes=300).collect()), PlainTree(TRAINING)

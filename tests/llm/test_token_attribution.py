@@ -66,6 +66,12 @@ def test_sections_that_do_not_fit_the_text_are_cut_or_completed(spark, ranks):
     ]
 
 
+def test_every_token_of_a_very_long_text_is_counted(spark, ranks, offsets_of):
+    text = "\n".join(prose(50, seed) for seed in range(2_000))
+    found = records(attribute_tokens(documents(spark, [(1, text)]), cut_at(LINE_STARTS, "line"), ranks))
+    assert len(found) == 2_000 and sum(row["tokens"] for row in found) == len(offsets_of(text))
+
+
 def test_long_white_space_is_encoded_like_short(ranks, offsets_of):
     for text in (" \n" * 300 + "a", "\n" * 257 + "a", "\n" * 258 + "a", "\n" * 514):
         assert list(zip(*span_encoder(ranks).spans(pa.array([text])))) == offsets_of(text)
