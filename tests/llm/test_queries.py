@@ -74,15 +74,29 @@ def test_removed_bytes_match_a_count_of_every_window(spark, small_dir, texts):
     assert sorted(queries.repeated_byte_removal(spark, small_dir).collect()) == expected
 
 
-def test_secret_digests_match_their_spans(spark, small_dir, texts):
-    found = queries.secret_spans(spark, small_dir).collect()
-    assert {row.doc_id: row.n_hex for row in found} == {n: len(re.findall("[0-9a-f]{32,}", texts[n])) for n in texts}
+def test_secrets_of_known_shapes_match_a_plain_scan(spark, medium_dir):
+    assigned = "(?ai)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([a-z0-9+/_.=-]+)"
+    shapes = {"assign": (assigned, 8), "access": ("(AKIA[A-Z0-9]+)", 16), "hex": ("([0-9a-f]+)", 32)}
+    texts = {row["doc_id"]: row["text"] for row in table_records(medium_dir, "documents")}
+    found = queries.secret_spans(spark, medium_dir).collect()
+    assert sorted(row.doc_id for row in found) == sorted(texts) and any(row.spans for row in found)
     for row in found:
-        known = [span for span in row.spans.split(",") if span and not span.startswith("random")]
-        assert len(known) == row.n_assign + row.n_access + row.n_hex
+        spans = []
+        for kind, (pattern, least) in shapes.items():
+            own = [(kind, *one.span(1)) for one in re.finditer(pattern, texts[row.doc_id]) if len(one[1]) >= least]
+            assert len(own) == row[f"n_{kind}"]
+            spans += own
+        known = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
+        assert known == [span for span in row.spans.split(",") if span and not span.startswith("random")]
         assert hashlib.sha256(",".join(known).encode()).hexdigest() == row.base_sha256
 
 
+def test_secrets_are_redacted_in_documents_without_a_length(spark):
+    # The password is made up for the test.
+    docs = spark.createDataFrame([(1, "passwd: hunter2hunter2")], "doc_id long, text string")
+    assert corpus_pipeline.remove_secrets(spark, docs, "").collect() == [(1, "passwd: [SECRET]")]
+
+
 def test_every_quoted_item_is_a_leak(spark, small_dir, texts):
     items = table_records(small_dir, "benchmark")
     quoted = {(n, item["item_id"]) for n in texts for item in items if item["text"].lower() in texts[n].lower()}
