@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskprint.llm.workspace import Workspace, workspace
 from riskprint.operators.joins import join_groups, salted_join
-from riskprint.session import materialize, shuffle_width
+from riskprint.session import core_count, materialize, shuffle_width
 from riskprint.sources import files
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -26,34 +26,45 @@ MAX_HEIGHT = 128
 
 _TABLES, _SUMMARY = ("leaves", "nodes", "sources"), "manifest.json"
 
+# A climb shuffles twice per level. With fewer leaves in a task, its shuffle blocks get too small to compress.
+_LEAVES_PER_TASK = 250_000
+
+# All leaves pass through the few nodes at the top, so a node gets a copy in the join for every so many of them.
+LEAVES_PER_SALT = 256
+
+_SALT = "pmod(xxhash64(origin), parent_leaves div {leaves_per_salt} + 1)"
+_FOLDED = "unhex(sha2(lower(hex(overlay(siblings PLACING folded FROM 32 * slot + 1 FOR 0))), 256))"
+
 # Each step appends its siblings as a row of their own, and only the folded hash travels on. Carrying the
 # proof along would shuffle bytes in proportion to the square of the height. LIMIT ALL lifts Spark's limit
 # on the rows of a recursion.
 CLIMB_SQL = f"""
-WITH RECURSIVE climb (origin, step, node, slot, siblings, folded) MAX RECURSION LEVEL {MAX_HEIGHT} AS (
-    SELECT node, 0, parent, slot, siblings, claimed
+WITH RECURSIVE climb (origin, step, node, salt, slot, siblings, folded) MAX RECURSION LEVEL {MAX_HEIGHT} AS (
+    SELECT origin, 0, coalesce(parent, origin), {_SALT}, slot, siblings, if(parent IS NULL, folded, {_FOLDED})
     FROM {{claims}}
     UNION ALL
-    SELECT origin, step + 1, above.parent, above.slot, above.siblings,
-           unhex(sha2(lower(hex(overlay(climb.siblings PLACING folded FROM 32 * climb.slot + 1 FOR 0))), 256))
-    FROM climb JOIN {{inner_nodes}} AS above ON above.node = climb.node
+    SELECT /*+ COALESCE({{tasks}}) */ origin, step + 1, parent, {_SALT}, slot, siblings, {_FOLDED}
+    FROM (SELECT /*+ COALESCE({{tasks}}) */ origin, step, node, salt, folded FROM climb)
+    JOIN {{inner_nodes}} USING (node, salt)
 )
 SELECT * FROM climb LIMIT ALL
 """
 
 
 class Manifest(NamedTuple):
-    """A saved manifest. Its ``root`` is None if the corpus had no rows.
+    """A saved manifest. Its ``root`` and ``root_node`` are None if the corpus had no rows.
 
     ``leaves`` gives each row's ``doc_id``, ``node`` and ``digest``, and the ``tree`` it lies in. ``sources`` gives
     each tree's ``source``, ``n_leaves`` and ``subroot``. ``nodes`` gives every ``node`` its ``digest`` and
-    ``parent``, the digests of the parent's other children as ``siblings``, and its own ``slot`` among them.
+    ``parent``, the digests of the parent's other children as ``siblings``, its own ``slot`` among them, and the
+    numbers ``n_leaves`` and ``parent_leaves`` of the leaves below either.
     """
 
     leaves: DataFrame
     nodes: DataFrame
     sources: DataFrame
     root: str | None
+    root_node: int | None
     fields: tuple[str, ...]
 
 
@@ -78,29 +89,30 @@ def write_manifest(docs: DataFrame, path: str, fields: Sequence[str] = FIELDS, f
     with workspace(spark, "manifest") as work:
         rows = docs.select(F.col("source").cast("string"), "doc_id", leaf_digest(fields).alias("digest"))
         leaves = _numbered(work, rows, ["source"], ["doc_id", "digest"]).withColumn("node", F.col("row") * MAX_HEIGHT)
-        lower, subroots = _grown(work, leaves, fan_out)
-        sizes = leaves.where("position = 0").select("tree", "source", F.col("width").alias("n_leaves"))
-        sources = work.keep(subroots.join(sizes, "tree"))
+        lower, subroots = _grown(work, leaves.withColumn("n_leaves", F.lit(1).cast("long")), fan_out)
+        sources = work.keep(subroots.join(leaves.where("position = 0").select("tree", "source"), "tree"))
         upper, top = _grown(work, _numbered(work, sources.drop("tree"), [], ["source"]), fan_out)
 
-        alone = F.lit(None).cast("long").alias("parent"), F.lit(0).alias("slot"), F.lit(b"").alias("siblings")
+        links = {"parent": "long", "parent_leaves": "long", "slot": "int", "siblings": "binary"}
+        unlinked = top.drop("tree").withColumns({name: F.lit(None).cast(kind) for name, kind in links.items()})
         tables = (
             leaves.select("doc_id", "tree", "node", "digest"),
-            reduce(DataFrame.unionByName, [*lower, *upper, top.select("node", "digest", *alone)]).hint("rebalance"),
+            reduce(DataFrame.unionByName, [*lower, *upper, unlinked]).hint("rebalance"),
             sources.select("tree", "source", "n_leaves", _hex("digest").alias("subroot")),
         )
         for name, table in zip(_TABLES, tables):
             table.write.parquet(files.join(path, name))
-        root = next((row[0] for row in top.select(_hex("digest")).collect()), None)
+        root, root_node = top.select(_hex("digest"), "node").first() or (None, None)
     # The summary comes last, so a folder that has one is complete.
-    files.write_json(spark, files.join(path, _SUMMARY), {"root": root, "fields": list(fields), "fan_out": fan_out})
+    summary = {"root": root, "root_node": root_node, "fields": list(fields), "fan_out": fan_out}
+    files.write_json(spark, files.join(path, _SUMMARY), summary)
     return read_manifest(spark, path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
     summary = files.read_json(spark, files.join(path, _SUMMARY))
     tables = (spark.read.parquet(files.join(path, name)) for name in _TABLES)
-    return Manifest(*tables, summary["root"], tuple(summary["fields"]))
+    return Manifest(*tables, summary["root"], summary["root_node"], tuple(summary["fields"]))
 
 
 def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
@@ -114,25 +126,29 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     not verified. Repeating a row changes nothing here; ``differences`` counts rows.
     """
     with workspace(docs.sparkSession, "audit") as work:
-        claims = materialize(_claims(work, manifest, docs))
-    inner_nodes = manifest.nodes.where(F.col("node") % MAX_HEIGHT != 0)
-    steps = docs.sparkSession.sql(CLIMB_SQL, claims=claims, inner_nodes=inner_nodes)
+        claims = materialize(_claims(work, manifest, docs).withColumnRenamed("node", "origin"))
+    tasks = max(manifest.leaves.count() // _LEAVES_PER_TASK, core_count(docs.sparkSession))
+    salts = F.expr(f"explode(sequence(0L, n_leaves div {LEAVES_PER_SALT}))")
+    inner_nodes = manifest.nodes.where(f"node % {MAX_HEIGHT} != 0 AND parent IS NOT NULL").withColumn("salt", salts)
+    steps = docs.sparkSession.sql(
+        CLIMB_SQL, claims=claims.coalesce(tasks), inner_nodes=inner_nodes, tasks=tasks, leaves_per_salt=LEAVES_PER_SALT
+    )
 
     def sides(step: Column) -> Column:
         siblings, cut = _hex(step["siblings"]), 64 * step["slot"]
         return F.struct(F.left(siblings, cut).alias("before"), F.substr(siblings, cut + 1).alias("after"))
 
-    at_root = F.isnull("node")
+    at_root = F.when(F.col("node") == manifest.root_node, F.col("folded"))
+    appended = F.collect_list(F.when(F.col("slot").isNotNull(), F.struct("step", "slot", "siblings")))
     climbed = (
-        steps.repartition("origin")
+        steps.withColumn("folded", at_root)
+        .coalesce(tasks)
+        .repartition("origin")
         .groupBy("origin")
-        .agg(
-            F.sort_array(F.collect_list(F.when(~at_root, F.struct("step", "slot", "siblings")))).alias("steps"),
-            _hex(F.any_value(F.when(at_root, F.col("folded")), True)).alias("folded_root"),
-        )
+        .agg(F.sort_array(appended).alias("steps"), _hex(F.any_value("folded", True)).alias("folded_root"))
     )
     root = F.lit(manifest.root).cast("string")
-    return claims.join(climbed, F.col("node") == F.col("origin")).select(
+    return claims.join(climbed, "origin").select(
         "doc_id",
         _hex("digest").alias("leaf"),
         "subroot",
@@ -156,13 +172,13 @@ def _hex(digests: Column | str) -> Column:
 
 
 def _claims(work: Workspace, manifest: Manifest, docs: DataFrame) -> DataFrame:
-    """Each leaf's node row and subroot, with the hash that the copy has ``claimed`` for it."""
+    """Each leaf's node row and subroot, with the hash that the copy has for it, which is to be ``folded``."""
     key = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("key")
     copy = work.keep(docs.select(key, leaf_digest(manifest.fields).alias("digest")))
     equal = copy.select("digest", F.lit(True).alias("intact")).distinct()
     leaves = work.keep(salted_join(manifest.leaves.select("*", key), equal, "digest", "left"))
     leaves = work.keep(salted_join(leaves, copy.groupBy("key").agg(F.min("digest").alias("other")), "key", "left"))
-    claimed = F.when(F.col("intact"), F.col("digest")).otherwise(F.col("other")).alias("claimed")
+    claimed = F.when(F.col("intact"), F.col("digest")).otherwise(F.col("other")).alias("folded")
     return (
         salted_join(leaves, manifest.sources.select("tree", "subroot"), "tree")
         .select("doc_id", "node", "subroot", claimed)
@@ -199,29 +215,31 @@ def _numbered(work: Workspace, rows: DataFrame, by: list[str], order: list[str])
 
 def _grown(work: Workspace, leaves: DataFrame, fan_out: int) -> tuple[list[DataFrame], DataFrame]:
     """Build all trees over numbered leaves at once. Return each level's node rows, and the node at each tree's top."""
-    level = leaves.select("tree", "position", "width", "node", "digest")
+    level = leaves.select("tree", "position", "width", "node", "digest", "n_leaves")
     widest = leaves.agg(F.max("width")).first()[0] or 0
     linked, tops = [], [level.where("width = 1")]
-    child = F.struct("position", "node", _hex("digest").alias("hex"))
+    child = F.struct("position", "node", "n_leaves", _hex("digest").alias("hex"))
     while widest > 1:
         runs = work.keep(
             level.where("width > 1")
             .groupBy("tree", "width", F.expr(f"position div {fan_out}").alias("run"))
-            .agg(F.sort_array(F.collect_list(child)).alias("children"))
+            .agg(F.sort_array(F.collect_list(child)).alias("children"), F.sum("n_leaves").alias("parent_leaves"))
             .select(
                 "tree",
                 F.col("run").alias("position"),
                 F.expr(f"(width + {fan_out - 1}) div {fan_out}").alias("width"),
-                F.col("children.node").alias("children"),
+                "parent_leaves",
+                F.transform("children", lambda one: one.dropFields("position", "hex")).alias("children"),
                 F.unhex(F.array_join("children.hex", "")).alias("digests"),
             )
         )
-        parent, start = F.col("children")[0] + 1, 32 * F.col("slot") + 1
-        children = runs.select(parent.alias("parent"), "digests", F.posexplode("children").alias("slot", "node"))
-        own, others = F.substring("digests", start, 32), F.overlay("digests", F.lit(b""), start, 32)
-        linked.append(children.select("node", own.alias("digest"), "parent", "slot", others.alias("siblings")))
+        runs, start = runs.withColumn("parent", F.col("children")[0]["node"] + 1), 32 * F.col("slot") + 1
+        own = F.substring("digests", start, 32).alias("digest")
+        others = F.overlay("digests", F.lit(b""), start, 32).alias("siblings")
+        children = runs.select("*", F.posexplode("children").alias("slot", "child"))
+        linked.append(children.select("child.*", own, "parent", "parent_leaves", "slot", others))
         digest = F.unhex(F.sha2(_hex("digests"), 256))
-        level = runs.select("tree", "position", "width", parent.alias("node"), digest.alias("digest"))
+        level = runs.select("tree", "position", "width", "parent", digest, "parent_leaves").toDF(*level.columns)
         tops.append(level.where("width = 1"))
         widest = -(-widest // fan_out)
-    return linked, reduce(DataFrame.union, tops).select("tree", "node", "digest")
+    return linked, reduce(DataFrame.union, tops).drop("position", "width")

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from riskprint.llm import merkle_manifest
 from riskprint.llm.merkle_manifest import audit, differences, read_manifest, write_manifest
 from riskprint.llm.tables import SCHEMAS
 from tests.helpers import records
@@ -84,7 +85,8 @@ def saved(spark, tmp_path_factory):
     return read_manifest(spark, path)
 
 
-def test_changed_and_missing_rows_fail_and_all_others_verify(spark, saved):
+def test_changed_and_missing_rows_fail_and_all_others_verify(spark, saved, monkeypatch):
+    monkeypatch.setattr(merkle_manifest, "LEAVES_PER_SALT", 4)
     # Deliberately corrupted copies of made-up rows; None stands for a row that was lost.
     changed = {row: (row[0], row[1].replace("\n", ""), *row[2:]) for row in ROWS[:40:3]}
     changed |= {ROWS[1]: None, ROWS[2]: (*ROWS[2][:3], "moved", ROWS[2][4]), ROWS[-1]: None}
