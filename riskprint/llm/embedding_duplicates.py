@@ -198,12 +198,13 @@ def tiled_entries(work: Workspace, points: DataFrame, search: CapSearch) -> Data
     """Where each vector is compared: the ``filter``, the ``tile`` within it, and its own ``part`` of that tile.
 
     A crowded filter is cut into parts, those of its largest ball first, and a tile is two parts or one. No tile
-    has both within that ball, so its vectors are copied only once for each part of the rest.
+    has both within that ball, so its vectors are copied only once for each part of the rest, and a filter
+    with nothing else has no tile.
     """
     entries = points.select("first_id", "ball", "sketch", F.explode("filters").alias("filter"))
     per_ball = entries.groupBy("filter", "ball").count()
     sizes = per_ball.groupBy("filter").agg(F.sum("count").alias("size"), F.max(F.struct("count", "ball")).alias("core"))
-    crowded = sizes.where(F.col("size") > search.tile_size).select(
+    crowded = sizes.where(f"size > {search.tile_size} OR size > 1 AND size = core.count").select(
         "filter",
         F.col("core.ball").alias("core"),
         F.ceil(F.col("core.count") / search.tile_size).alias("core_parts"),

@@ -81,16 +81,16 @@ def test_copies_balls_loose_groups_and_chains_match_all_pairs(spark):
 
 
 def test_a_large_group_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
-    random, tiled, entries = np.random.default_rng(4), embedding_duplicates.tiled_entries, []
+    random, tiled, meetings = np.random.default_rng(4), embedding_duplicates.tiled_entries, []
 
     def counting(*arguments):
-        entries.append((rows := tiled(*arguments)).count())
+        meetings.append((rows := tiled(*arguments)).groupBy("filter").count().where("count > 1").count())
         return rows
 
     monkeypatch.setattr(embedding_duplicates, "tiled_entries", counting)
     group = turned(np.tile(unit(random.normal(size=64)), (20_000, 1)), 0.995, random).astype(np.float32)
     found = embedding_components(table_of(spark, list(enumerate(group))))
-    assert found.select("n_links", "component_id").distinct().collect() == [(19_999, 0)] and entries == [0]
+    assert found.select("n_links", "component_id").distinct().collect() == [(19_999, 0)] and meetings == [0]
 
 
 def test_odd_vectors_and_ids(spark):
