@@ -1,6 +1,6 @@
 """Finding benchmark items, copied or paraphrased, in training documents.
 
-Every passage of every document is compared with the benchmark's passages in a latent semantic space.
+Every passage of every document is looked up among the benchmark's passages in a latent semantic space.
 Where the cosine is high, or a few words in a row equal an item's, the words around are checked against
 the whole item by their longest common subsequence, and for the item's answer. So a verbatim item is found
 however little it weighs in its passage. The benchmark is sent to the executors in blocks of bounded size,
@@ -10,27 +10,27 @@ and no document is shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain, groupby
+from functools import partial, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.llm.arrays import over_windows, owners, ranges, run_heads, slices_by_size
 from riskprint.llm.latent_space import LatentSpace, Passages, Reduction, cut_passages, fit_latent_space
+from riskprint.llm.leak_candidates import GramIndex, PassageIndex, subsequence_bounds, word_prints
 from riskprint.llm.texts import ALPHANUMERIC, Words, chunks, ids_and_texts, split_words, whole_text
+from riskprint.llm.workspace import broadcast_if_few
+from riskprint.session import materialize
 
 BLOCK_BYTES = 4 << 20
 
-_COSINES_AT_ONCE = 1 << 19
-_HITS_AT_ONCE = 1 << 14
-_FILTER_BITS = 20
-# The words in a row that make a candidate: for items shorter than a passage, which it dilutes, and for the others.
-_SHORT_ITEM_GRAM, _LONG_ITEM_GRAM = 3, 4
+_SEARCHED_BYTES = 1 << 20
+_RUN_WORDS = 3
 _LEAK = {
     "item_id": pa.int64(),
     "start": pa.int64(),
@@ -47,13 +47,14 @@ class Evidence:
     """What shows that a document holds an item.
 
     A passage is a candidate at ``min_cosine`` with one of the item's, if it also holds ``min_shared`` of that
-    one's TF-IDF weight. So is any place that shares four words in a row with the item, or three with one that
-    is shorter than a passage. The overlap is the share of the item's words that recur in order within a stretch
-    half as long again. It proves a leak at ``copy_overlap``, or at ``paraphrase_overlap`` if the answer is near.
+    one's TF-IDF weight. So is any place that shares three words in a row with the item. The overlap is the share
+    of the item's words that recur in order within a stretch half as long again. It proves a leak at
+    ``copy_overlap``, or at ``paraphrase_overlap`` if the answer is near.
+
     An item that states no answer is taken to end with it, in ``answer_words`` words. These may be reworded down
     to ``paraphrase_overlap`` too, if twice their number of words recur in all. ``quote_words`` of the item in a
-    row prove a leak whatever their share. Items of fewer than ``min_words`` words are too common to tell from
-    chance, and match nothing.
+    row prove a leak whatever their share. An item of fewer than ``min_words`` words counts only whole and word
+    for word; one that is a common phrase is found wherever that phrase is.
     """
 
     min_cosine: float = 0.45
@@ -64,6 +65,10 @@ class Evidence:
     min_words: int = 6
     quote_words: int = 13
 
+    def __post_init__(self):
+        if self.min_shared <= 0:
+            raise ValueError("min_shared must be positive")
+
 
 def find_leaks(
     docs: DataFrame,
@@ -76,12 +81,18 @@ def find_leaks(
     """One row per row of ``docs`` and item that it holds, with the best such stretch as a span of code points.
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and, if named, a column with the ``answer``. Case and
-    punctuation do not matter. Empty and null texts, on either side, match nothing. Repeated items count
-    once, repeated documents each time, and null ids are carried along.
+    punctuation do not matter. Empty and null texts, on either side, match nothing, and texts may be of any
+    length. Of equally good stretches the first is given. Repeated items count once, and different texts with
+    one id are separate items. Repeated documents count each time, null ids are carried along, and other
+    columns are not read.
     """
     texts = ids_and_texts(docs)
-    searches = _searches(docs, benchmark, evidence, reduction, answer, block_bytes)
-    return reduce(DataFrame.union, (texts.select("doc_id", F.inline(leaks)) for leaks in searches))
+
+    def listed(leaks: Column) -> DataFrame:
+        return texts.select("doc_id", F.inline(leaks))
+
+    earlier, last = _searches(docs, benchmark, evidence, reduction, answer, block_bytes, listed)
+    return reduce(DataFrame.union, earlier, listed(last))
 
 
 def drop_contaminated(
@@ -93,13 +104,15 @@ def drop_contaminated(
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, with all their columns."""
-    identity = F.struct("doc_id", F.xxhash64("text"))
-    last, *others = _searches(docs, benchmark, evidence, reduction, answer, block_bytes)
-    rows = docs.select("text", identity.alias("identity"), F.struct("*").alias("row"))
+    rows = docs.select("text", F.struct("doc_id", F.xxhash64("text")).alias("identity"), F.struct("*").alias("row"))
+
+    def leaking(leaks: Column) -> DataFrame:
+        return rows.where(F.size(leaks) > 0).select("identity")
+
+    earlier, last = _searches(docs, benchmark, evidence, reduction, answer, block_bytes, leaking)
     kept = rows.where(F.size(last) == 0)
-    # Each further block has a pass of its own, so that a task never holds more than one.
-    for leaks in others:
-        kept = kept.join(rows.where(F.size(leaks) > 0).select("identity"), "identity", "left_anti")
+    for dropped in earlier:
+        kept = kept.join(broadcast_if_few(dropped), "identity", "left_anti")
     return kept.select("row.*")
 
 
@@ -110,26 +123,35 @@ def _searches(
     reduction: Reduction,
     answer: str | None,
     block_bytes: int,
-) -> Iterator[Column]:
-    """For each block of the benchmark, the array of its leaks in the column ``text``."""
+    outcome: Callable[[Column], DataFrame],
+) -> tuple[list[DataFrame], Column]:
+    """The stored ``outcome`` of each block of the benchmark but the last, and that one's leaks in the column ``text``.
+
+    A block is withdrawn before the next is fetched, so no process ever holds more than one.
+    """
     answers = (whole_text(answer) if answer else F.lit("")).alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answers).distinct()
     space = fit_latent_space(docs, items, reduction)
     total = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 64)).first()[0] or 1
     blocks = math.ceil(total / block_bytes)
 
-    def search(block: int) -> Column:
+    def sent(block: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).toArrow()
-        shared = docs.sparkSession.sparkContext.broadcast(ItemIndex(own.sort_by("item_id"), space, evidence))
+        return docs.sparkSession.sparkContext.broadcast(ItemIndex(own.sort_by("item_id"), space, evidence))
 
+    def searched(shared: Broadcast) -> Column:
         @F.arrow_udf(_LEAKS)
         def leaks(texts: pa.Array) -> pa.Array:
-            found = [row for part in chunks(texts) for row in shared.value.leaks(texts[part])]
+            found = [row for part in chunks(texts, _SEARCHED_BYTES) for row in shared.value.leaks(texts[part])]
             return pa.array(found, pa.list_(pa.struct(_LEAK)))
 
         return leaks(whole_text())
 
-    return map(search, range(blocks))
+    earlier = []
+    for shared in map(sent, range(blocks - 1)):
+        earlier.append(materialize(outcome(searched(shared))))
+        shared.destroy()
+    return earlier, searched(sent(blocks - 1))
 
 
 class ItemIndex:
@@ -140,17 +162,16 @@ class ItemIndex:
         self._ids = items["item_id"].to_pylist()
         self._passages = cut_passages(items["text"], space.reduction)
         self._answers = split_words(items["answer"], ALPHANUMERIC)
-        self._vectors = space.embed(self._passages)
-        sizes = np.diff(self._passages.words.offsets)
-        grams = np.minimum(np.where(sizes < 2 * space.reduction.stride, _SHORT_ITEM_GRAM, _LONG_ITEM_GRAM), sizes)
-        grams[sizes < evidence.min_words] = 0
-        self._grams = [GramIndex(self._passages.words, grams == size, size) for size in set(grams.tolist()) - {0}]
+        self._latent = PassageIndex(self._passages, space, evidence.min_cosine, evidence.min_shared)
+        words = self._passages.words
+        self._prints, self._sizes = word_prints(words.hashes), np.diff(words.offsets)
+        self._runs = GramIndex(words, self._sizes >= max(evidence.min_words, _RUN_WORDS), _RUN_WORDS)
+        quotes = np.minimum(self._sizes, evidence.quote_words)
+        self._quotes = [GramIndex(words, quotes == size, size) for size in set(quotes.tolist()) - {0}]
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        passages = cut_passages(texts, self._space.reduction)
-        vectors = self._space.embed(passages)
-        proven, candidates = [], chain(self._candidates(passages, vectors), self._exact_candidates(passages, vectors))
-        for (text, item), hits in groupby(sorted(candidates), key=lambda hit: hit[:2]):
+        passages, proven = cut_passages(texts, self._space.reduction), []
+        for (text, item), hits in groupby(sorted(self._candidates(passages)), key=lambda hit: hit[:2]):
             hits = list(hits)
             best = self._best_stretch(_words_of(passages.words, text), item, {first for _, _, first, _ in hits})
             if best:
@@ -162,49 +183,56 @@ class ItemIndex:
             found[text].append((item_id, start, end, min(cosine, 1.0), overlap, has_answer))
         return found
 
-    def _candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """The text, item, first word and cosine of each pair of passages that is close enough to check."""
-        count = max(len(self._vectors), 1)
-        step = max(_COSINES_AT_ONCE // count, 16)
-        for start in range(0, len(vectors), step):
-            cosines = (vectors[start : start + step] @ self._vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self._evidence.min_cosine)
-            own, theirs = start + close // count, close % count
-            wanted = self._passages.terms(theirs)
-            held = np.zeros(wanted.shape, bool)
-            for terms in passages.terms(own).T:
-                held |= wanted == terms[:, None]
-            weights = self._space.idf[wanted]
-            enough = (weights * held).sum(axis=1) >= self._evidence.min_shared * weights.sum(axis=1)
-            columns = passages.text[own], self._passages.text[theirs], passages.first[own], cosines[close]
-            yield from zip(*(column[enough].tolist() for column in columns))
-
-    def _exact_candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """The same for a passage centred on each n-gram of an item, with the cosine of two passages that hold it."""
-        stride = self._space.reduction.stride
-        for text, at, item, item_at in chain.from_iterable(grams.hits(passages.words) for grams in self._grams):
-            own, theirs = _passage_at(passages, text, at, stride), _passage_at(self._passages, item, item_at, stride)
-            cosines = np.einsum("ij,ij->i", vectors[own], self._vectors[theirs])
-            yield from zip(*(column.tolist() for column in (text, item, at - stride, cosines)))
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """The text, item, first word and cosine of each passage that is worth checking against an item.
+
+        For words in a row that is a passage centred on them, with the cosine of two passages that hold them.
+        """
+        stride, words = self._space.reduction.stride, passages.words
+        promising = partial(self._promising, word_prints(words.hashes), words.offsets)
+        for own, theirs, cosines in self._latent.search(passages):
+            hits = passages.text[own], self._passages.text[theirs], passages.first[own]
+            kept = promising(*hits)
+            yield from zip(*(column[kept].tolist() for column in (*hits, cosines)))
+        for grams in (self._runs, *self._quotes):
+            for text, at, item, item_at in grams.hits(words):
+                kept = promising(text, item, at - stride) if grams is self._runs else slice(None)
+                text, at, item = text[kept], at[kept], item[kept]
+                theirs = _passage_at(self._passages, item, item_at[kept], stride)
+                cosines = self._latent.cosines(passages, _passage_at(passages, text, at, stride), theirs)
+                yield from zip(*(column.tolist() for column in (text, item, at - stride, cosines)))
+
+    def _promising(
+        self, prints: np.ndarray, offsets: np.ndarray, text: np.ndarray, item: np.ndarray, first: np.ndarray
+    ) -> np.ndarray:
+        """Whether the stretches around each passage can together hold enough of the item. Neighbours share a bound."""
+        stride, evidence = self._space.reduction.stride, self._evidence
+        number = first // stride + 1
+        keys = (offsets[text] + number) * len(self._ids) + item
+        _, distinct, places = np.unique(keys, return_index=True, return_inverse=True)
+        text, item, first = text[distinct], item[distinct], (number[distinct] - 1) * stride
+        sizes = self._sizes[item]
+        step, width, low, high = _stretches(sizes, stride)
+        starts = offsets[text] + np.maximum(first + low, 0) // step * step
+        ends = np.minimum(offsets[text] + (first + stride - 1 + high) // step * step + width, offsets[text + 1])
+        common = subsequence_bounds(prints, starts, ends, self._prints, self._passages.words.offsets[item], sizes)
+        return (common / sizes >= min(evidence.paraphrase_overlap, evidence.copy_overlap))[places]
 
     def _best_stretch(self, text: np.ndarray, item: int, firsts: set[int]) -> tuple[int, int, float, bool] | None:
         """The first word, end, overlap and answer check of the best proof around the passages at ``firsts``."""
         evidence, stride = self._evidence, self._space.reduction.stride
         wanted = _words_of(self._passages.words, item).tolist()
-        if len(wanted) < evidence.min_words:
-            return None
         stated, ending = _words_of(self._answers, item).tolist(), wanted[-evidence.answer_words :]
         answer = stated or ending
         forwards, backwards = SubsequenceMatcher(wanted), SubsequenceMatcher(wanted[::-1])
-        step = len(wanted) // 4 + 1
-        width = len(wanted) * 3 // 2 + step
-        # Stretches hold the passage's middle or, if they are short, lie anywhere in it.
-        low, high = min(stride - width, 0), max(stride, 2 * stride - width + step)
+        step, width, low, high = map(int, _stretches(len(wanted), stride))
         near = {at for first in firsts for at in range(max(first + low, 0) // step, (first + high) // step + 1)}
 
         best = None
         for start in (at * step for at in sorted(near)):
             words = text[start : start + width].tolist()
+            if len(wanted) < evidence.min_words and not _holds(words, wanted):
+                continue
             common, end = forwards.longest(words)
             overlap = common / len(wanted)
             if best and overlap <= best[2]:
@@ -229,32 +257,6 @@ class ItemIndex:
         return best
 
 
-class GramIndex:
-    """The runs of ``size`` words in the ``chosen`` items."""
-
-    def __init__(self, items: Words, chosen: np.ndarray, size: int):
-        places = ranges(items.offsets[:-1], np.where(chosen, np.diff(items.offsets) - size + 1, 0))
-        keys, item = over_windows(items.hashes, size)[places], owners(items.offsets)[places]
-        order = np.argsort(keys, kind="stable")
-        order = order[run_heads(keys[order], item[order])]
-        self._size, self._keys, self._items = size, keys[order], item[order]
-        self._starts = places[order] - items.offsets[self._items]
-        self._maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self._maybe[keys >> 64 - _FILTER_BITS] = True
-
-    def hits(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
-        """In batches, the text and first word of each run that an item holds, then that item and its word."""
-        keys = over_windows(words.hashes, self._size)
-        places = np.flatnonzero(self._maybe[keys >> 64 - _FILTER_BITS])
-        text = words.offsets.searchsorted(places, "right") - 1
-        first, end = (self._keys.searchsorted(keys[places], side) for side in ("left", "right"))
-        counts = np.where(places + self._size <= words.offsets[text + 1], end - first, 0)
-        own = np.stack([text, places - words.offsets[text]])
-        for some in slices_by_size(counts, _HITS_AT_ONCE):
-            theirs = ranges(first[some], counts[some])
-            yield *np.repeat(own[:, some], counts[some], axis=1), self._items[theirs], self._starts[theirs]
-
-
 class SubsequenceMatcher:
     """Longest common subsequences with one sequence, a whole row of the table per step (Hyyrö, 2004)."""
 
@@ -275,6 +277,16 @@ class SubsequenceMatcher:
         return length, needed
 
 
+def _stretches(size: np.ndarray | int, stride: int) -> tuple:
+    """For items of ``size`` words: the step and width of stretches, and their first and last start from a passage's.
+
+    Stretches hold the passage's middle or, if they are short, lie anywhere in it.
+    """
+    step = size // 4 + 1
+    width = size * 3 // 2 + step
+    return step, width, np.minimum(stride - width, 0), np.maximum(stride, 2 * stride - width + step)
+
+
 def _passage_at(passages: Passages, text: np.ndarray, word: np.ndarray, stride: int) -> np.ndarray:
     first, end = (passages.text.searchsorted(text, side) for side in ("left", "right"))
     return np.minimum(first + word // stride, end - 1)
