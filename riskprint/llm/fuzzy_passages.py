@@ -9,6 +9,7 @@ A match that gives no passage with the first holder is then tried with later one
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -33,7 +34,7 @@ from riskprint.llm.passage_seeds import (
 from riskprint.llm.seed_pairs import later_matches
 from riskprint.llm.texts import ids_and_texts, least_text_per_id, map_chunks, split_words
 from riskprint.llm.word_blocks import word_blocks
-from riskprint.llm.workspace import Workspace, workspace
+from riskprint.llm.workspace import Workspace, broadcast_if_few, workspace
 from riskprint.operators.joins import salted_join
 from riskprint.session import materialize
 
@@ -54,15 +55,14 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     document, which does not repeat itself by that; should their texts differ, spans refer to the one that
     sorts first. Rows with a null id take no part. Texts may be of any length, and other columns are not read.
     """
-    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     with workspace(docs.sparkSession, "passages") as work:
-        folded = map_chunks(least_text_per_id(texts), _folded, "doc_id long, text string", budget=_BLOCK_BYTES)
-        blocks = word_blocks(work, folded, _BLOCK_BYTES)
+        texts = _one_text_per_id(work, ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
+        blocks = word_blocks(work, texts, _BLOCK_BYTES, pc.utf8_lower)
         by_doc, prints = first_matches(work, blocks, search), work.keep(word_prints(blocks, search))
         work.release(blocks.table)
 
         def listed(docs: pa.RecordBatch) -> pa.RecordBatch:
-            doc, *columns = _maximal_matches(docs["matches"], search.min_words)
+            doc, *columns = _maximal_matches(_columns(docs["matches"]), search.min_words)
             return pa.record_batch([docs["doc_id"].take(doc), *columns], list(MATCH_COLUMNS))
 
         matches = work.keep(by_doc.mapInArrow(lambda batches: map(listed, batches), MATCH_SCHEMA))
@@ -105,8 +105,11 @@ def _outermost(passages: DataFrame, *group: str) -> DataFrame:
     return passages.withColumn("reach", reach).where("reach IS NULL OR reach < end").drop("reach")
 
 
-def _folded(docs: pa.RecordBatch) -> dict:
-    return {"doc_id": docs["doc_id"], "text": pc.utf8_lower(docs["text"])}
+def _one_text_per_id(work: Workspace, texts: DataFrame) -> DataFrame:
+    """Each id's text that sorts first. Only the texts of repeated ids are shuffled for that, while those are few."""
+    repeated = broadcast_if_few(work.keep(texts.groupBy("doc_id").count().where("count > 1").select("doc_id")))
+    chosen = work.keep(least_text_per_id(texts.join(repeated, "doc_id", "left_semi")))
+    return texts.join(repeated, "doc_id", "left_anti").union(chosen)
 
 
 def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
@@ -118,7 +121,7 @@ def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: Pas
 
     regions = chained.select(F.inline(F.array("region", "source_region"))).distinct()
     wanted = work.keep(regions.groupBy("doc_id").agg(F.collect_list(F.struct(*regions.columns)).alias("regions")))
-    sources = least_text_per_id(work.only(texts, wanted)).join(wanted, "doc_id")
+    sources = work.only(texts, wanted).join(wanted, "doc_id")
     excerpts = work.keep(map_chunks(sources, _excerpts, f"region {_REGION}, shift long, text string"))
 
     of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
@@ -132,7 +135,8 @@ def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: Pas
 
 def _chained(docs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     """Every chain, with the regions of both texts that it may grow into."""
-    doc, source, *columns = _maximal_matches(docs["matches"], search.min_words)
+    columns = _maximal_matches(united(*_columns(docs["matches"])), search.min_words)
+    doc, source, *columns = np.stack(columns)[:, np.lexsort(columns[2::-1])]
     pairs, doc_ids, margin = run_offsets(doc, source), docs["doc_id"].to_numpy()[doc], search.margin
     matches, regions, source_regions, packed = np.stack(columns, axis=1), [], [], []
     for first, end in zip(pairs[:-1], pairs[1:]):
@@ -147,15 +151,20 @@ def _chained(docs: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
     return pa.record_batch(columns, ["region", "source_region", "matches"])
 
 
-def _maximal_matches(lists: pa.ListArray, min_words: int) -> list[np.ndarray]:
-    """Unite matches that continue one another; return their document, source, start, source start and size in order.
+def _columns(lists: pa.ListArray) -> list[np.ndarray]:
+    """The document, source, start, source start and size of each match."""
+    matches, offsets = unnest(lists)
+    return [owners(offsets), *numbers(matches, *MATCH_COLUMNS[1:])]
+
+
+def _maximal_matches(columns: Sequence[np.ndarray], min_words: int) -> list[np.ndarray]:
+    """The ``columns`` of united matches, without those that longer ones make needless.
 
     A match of ``min_words`` is sure to be reported. Of these each source's longest is kept, and only as
     many others as cover the same words; a shorter match within them is dropped. Periodic text would
     otherwise give a passage per word.
     """
-    matches, offsets = unnest(lists)
-    doc, source, starts, source_starts, sizes = united(owners(offsets), *numbers(matches, *MATCH_COLUMNS[1:]))
+    doc, source, starts, _, sizes = columns
     ends = starts + sizes
 
     shift = doc * (ends.max(initial=0) + 1)
@@ -171,9 +180,7 @@ def _maximal_matches(lists: pa.ListArray, min_words: int) -> list[np.ndarray]:
     kept[sure], kept[cover] = False, True
     by_size = sure[np.lexsort(((starts - ends)[sure], source[sure], doc[sure]))]
     kept[by_size[arrays.run_heads(doc[by_size], source[by_size])]] = True
-
-    order = np.lexsort((starts, source, doc))
-    return [column[order[kept[order]]] for column in (doc, source, starts, source_starts, sizes)]
+    return [column[kept] for column in columns]
 
 
 def _excerpts(docs: pa.RecordBatch) -> dict:

@@ -1,7 +1,8 @@
 """Matching every run of a few words with its first occurrence, and ruling out the matches that cannot grow.
 
 Seeds travel as packed arrays between blocks of documents and shards of the key space. However frequent
-a seed is, its shard hears of it only once from each block.
+a seed is, its shard hears of it only once from each block. A first exchange of four bytes a seed shows
+which ones several blocks hold, and only those travel with their places.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from riskprint.llm import arrays
@@ -28,7 +29,7 @@ MATCH_COLUMNS = ("doc_id", "source_id", "start", "source_start", "size")
 MATCH_SCHEMA = ", ".join(f"{name} long" for name in MATCH_COLUMNS)
 
 # Large shuffles run in waves, so that the disk holds only so many bytes per word of the corpus at a time.
-_WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES, _SEED_BYTES = 7, 1 << 27, 20
+_WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES, _SEED_BYTES = 7, 1 << 27, 24
 
 # The words on either side of a long match that are kept with it.
 FLANK_WORDS = 8
@@ -80,22 +81,30 @@ def first_matches(work: Workspace, blocks: WordBlocks, search: PassageSearch) ->
     ``head`` and ``tail`` are a match's outer seeds. One that could be a passage's only run also has the prints of
     the words on both sides as its ``flanks``, with zeros beyond the text.
     """
-    waves, answered = _waves(blocks.tokens * _SEED_BYTES, blocks.tokens), []
-    shards = math.ceil(blocks.shards / waves)
+
+    def by_block(replies: DataFrame) -> PandasCogroupedOps:
+        sides = [side.toDF(*side.columns).repartition(blocks.shards, "block") for side in (blocks.table, replies)]
+        return sides[0].groupBy("block").cogroup(sides[1].groupBy("block"))
+
+    announce = partial(_announced, search=search, shards=blocks.shards)
+    marks = map_chunks(blocks.table, announce, "shard long, block long, marks binary", "codes", budget=1)
+    marks = marks.repartition(blocks.shards, "shard").groupBy("shard")
+    shared = work.keep(marks.applyInArrow(_shared, "block long, count long, marks binary"))
+
+    waves, answered = _waves((shared.agg(F.sum("count")).first()[0] or 0) * _SEED_BYTES, blocks.tokens), []
+    shards = math.ceil(blocks.shards / max(waves, 2))
     for wave in range(waves):
         deal = partial(_dealt, search=search, shards=shards, wave=wave, waves=waves)
-        dealt = map_chunks(blocks.table, deal, f"shard long, {_PLACES_SCHEMA}", "codes", budget=1)
+        dealt = by_block(shared).applyInArrow(lambda row, marks: deal(row, marks), f"shard long, {_PLACES_SCHEMA}")
         by_shard = dealt.repartition(shards, "shard").groupBy("shard")
         answered.append(work.keep(by_shard.applyInArrow(_earlier, _PLACES_SCHEMA)))
-    earlier = reduce(DataFrame.union, answered)
 
     def matched(row: pa.Table, answers: pa.Table) -> pa.Table:
         return _matched(Block(row), answers, search)
 
-    sides = [side.toDF(*side.columns).repartition(blocks.shards, "block") for side in (blocks.table, earlier)]
     schema = f"doc_id long, matches array<struct<{', '.join(map(': '.join, _MATCH_FIELDS.items()))}>>"
-    by_doc = work.keep(sides[0].groupBy("block").cogroup(sides[1].groupBy("block")).applyInArrow(matched, schema))
-    work.release(*answered)
+    by_doc = work.keep(by_block(reduce(DataFrame.union, answered)).applyInArrow(matched, schema))
+    work.release(shared, *answered)
     return by_doc
 
 
@@ -103,19 +112,59 @@ def _waves(shuffled_bytes: int, tokens: int) -> int:
     return max(math.ceil(shuffled_bytes / max(tokens * _WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES)), 1)
 
 
-def _seeds(block: Block, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """The key, document, start and size of each seed. Those of one size come in the order of the corpus."""
-    doc_ids, counts = block.doc_ids.to_numpy(), np.maximum(block.sizes - search.seed_words, 0)
-    order = np.argsort(doc_ids)
-    doc, starts = np.repeat(order, counts[order]), ranges(0, counts[order]).astype(np.int32)
-    places = offsets_of(block.sizes)[doc] + starts
-    short = arrays.over_windows(np.pad(block.tokens, (0, search.min_words + search.window)), search.seed_words)
-    chosen = np.zeros(len(short), bool)
+def _short_seeds(block: Block, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
+    """The key of the seed from each token, and the places of those within a document, in the order of the corpus."""
+    order = np.argsort(block.doc_ids.to_numpy())
+    places = ranges(offsets_of(block.sizes)[order], np.maximum(block.sizes - search.seed_words, 0)[order])
+    return arrays.over_windows(np.pad(block.tokens, (0, search.min_words + search.window)), search.seed_words), places
+
+
+def _seeds(block: Block, search: PassageSearch, marks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """The keys and places of the short seeds and then of the long ones, and the number of the former.
+
+    With ``marks``, most seeds that begin with none of them are left out.
+    """
+    short, places = _short_seeds(block, search)
+    if marks is not None:
+        low_bits = (16 << len(short).bit_length()) - 1
+        marked = np.zeros(low_bits + 1, bool)
+        marked[marks & low_bits] = True
+        places = places[marked[short.view(np.int64) & low_bits][places]]
+    chosen, last = np.zeros(len(short), bool), search.min_words - search.seed_words
     chosen[arrays.minimizers(short, search.window)] = True
-    whole = np.flatnonzero(chosen[places] & (starts + search.min_words < block.sizes[doc]))
-    long = arrays.over_windows(short, search.min_words, span=search.seed_words)[places[whole]]
-    sizes = np.repeat(np.int32([search.seed_words, search.min_words]), [len(places), len(whole)])
-    return np.append(short[places], long), doc_ids[np.append(doc, doc[whole])], np.append(starts, starts[whole]), sizes
+    whole, origins = places[chosen[places]], offsets_of(block.sizes)
+    whole = whole[whole + search.min_words < origins[origins.searchsorted(whole, "right")]]
+    long = reduce(arrays.combine, (short[whole + at] for at in (*range(0, last, search.seed_words), last)))
+    return np.append(short[places], long), np.append(places, whole), len(places)
+
+
+def _located(block: Block, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The id of the document at each place of a block, and the word within it."""
+    origins = offsets_of(block.sizes)
+    number = origins.searchsorted(places, "right") - 1
+    return block.doc_ids.to_numpy()[number], (places - origins[number]).astype(np.int32)
+
+
+def _announced(row: pa.RecordBatch, search: PassageSearch, shards: int) -> dict:
+    """For each shard, the lower halves of the block's distinct short seeds as their ``marks``."""
+    keys = np.take(*_short_seeds(Block(row), search))
+    keys = np.sort((keys >> 32) * shards & ~arrays.LOW_HALF | keys & arrays.LOW_HALF)
+    keys = keys[arrays.run_heads(keys)]
+    parts = run_offsets(keys >> 32)
+    address = {"shard": keys[parts[:-1]] >> 32, "block": pa.repeat(row["block"][0], len(parts) - 1)}
+    return address | {"marks": pack(keys.astype(np.uint32), parts)}
+
+
+def _shared(rows: pa.Table) -> pa.Table:
+    """For each block, those of its marks that another block has too."""
+    marks, offsets = unpack(rows["marks"], np.uint32)
+    tagged = np.sort(marks.astype(np.uint64) << 32 | owners(offsets).view(np.uint64))
+    repeats = ~arrays.run_heads(tagged >> 32)
+    tagged = tagged[repeats | np.roll(repeats, -1)]
+    tagged = np.sort(tagged << 32 | tagged >> 32)
+    parts = run_offsets(tagged >> 32)
+    address = {"block": rows["block"].take(tagged[parts[:-1]] >> 32), "count": np.diff(parts)}
+    return pa.table(address | {"marks": pack(tagged.astype(np.uint32), parts)})
 
 
 def _first_equal(keys: np.ndarray) -> np.ndarray:
@@ -141,17 +190,16 @@ def _unpacked(rows: pa.Table) -> list[np.ndarray]:
     return [unpack(rows[name], dtype)[0] for name, dtype in _PLACES.items()]
 
 
-def _dealt(row: pa.RecordBatch, search: PassageSearch, shards: int, wave: int, waves: int) -> dict:
-    """For each shard, the block's first occurrences of its seeds of this wave."""
-    seeds = _seeds(Block(row), search)
-    in_wave = np.flatnonzero(seeds[0] % waves == wave)
-    keys, doc_ids, starts = (column[in_wave] for column in seeds[:3])
-    firsts = np.flatnonzero(_first_equal(keys) == np.arange(len(keys)))
+def _dealt(row: pa.Table, shared: pa.Table, search: PassageSearch, shards: int, wave: int, waves: int) -> pa.Table:
+    """For each shard, the block's first occurrences of those seeds of this wave that another block may hold."""
+    block = Block(row)
+    keys, places, _ = _seeds(block, search, unpack(shared["marks"], np.uint32)[0])
+    firsts = np.flatnonzero((_first_equal(keys) == np.arange(len(keys))) & (keys % waves == wave))
     shard = ((keys[firsts] >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
     parts = run_offsets(shard[order])
-    address = {"shard": shard[order[parts[:-1]]], "block": pa.repeat(row["block"][0], len(parts) - 1)}
-    return address | _packed([keys, doc_ids, starts], firsts[order], parts)
+    address = {"shard": shard[order[parts[:-1]]].astype(np.int64), "block": pa.repeat(row["block"][0], len(parts) - 1)}
+    return pa.table(address | _packed([keys[firsts], *_located(block, places[firsts])], order, parts))
 
 
 def _earlier(rows: pa.Table) -> pa.Table:
@@ -169,12 +217,13 @@ def _earlier(rows: pa.Table) -> pa.Table:
 
 
 def _matched(block: Block, answers: pa.Table, search: PassageSearch) -> pa.Table:
-    *own, sizes = _seeds(block, search)
-    keys, doc_ids, starts = map(np.append, _unpacked(answers), own)
-    first = _first_equal(keys)
+    (keys, places, short_seeds), (answered, holders, their_starts) = _seeds(block, search), _unpacked(answers)
+    first = _first_equal(np.append(answered, keys))[len(answered) :] - len(answered)
     later = np.flatnonzero(first != np.arange(len(keys)))
-    first, sizes = first[later], sizes[later - len(keys)]
-    doc, source, starts, theirs, sizes = united(doc_ids[later], doc_ids[first], starts[later], starts[first], sizes)
+    first, sizes = first[later], np.where(later < short_seeds, search.seed_words, search.min_words)
+    (doc, starts), (source, theirs) = _located(block, places[later]), _located(block, places[first.clip(0)])
+    source[first < 0], theirs[first < 0] = holders[first[first < 0]], their_starts[first[first < 0]]
+    doc, source, starts, theirs, sizes = united(doc, source, starts, theirs, sizes)
     number = arrays.places_in(doc, block.doc_ids.to_numpy())
     origins, seed = offsets_of(block.sizes)[number], search.seed_words
     outer = (block.grams_at(seed, origins + starts + end - 1).view(np.int64) for end in (seed, sizes))
@@ -192,10 +241,13 @@ def united(
     doc: np.ndarray, source: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, sizes: np.ndarray
 ) -> tuple[np.ndarray, ...]:
     """The same columns, with one row for matches that continue one another."""
-    keys = np.stack([doc, source, source_starts - starts])
+    # Seeds of a copy come one word after another, and are joined before anything is sorted.
+    runs = run_offsets(doc, source, source_starts - starts, starts - np.arange(len(starts)), sizes)
+    first, ends = runs[:-1], (starts + sizes)[runs[1:] - 1]
+    keys = np.stack([doc[first], source[first], source_starts[first] - starts[first]])
     order = np.lexsort(keys[::-1])
     lines = run_offsets(*keys[:, order])
-    line, starts, ends = merge_spans(owners(lines), starts[order], (starts + sizes)[order])
+    line, starts, ends = merge_spans(owners(lines), starts[first[order]], ends[order])
     doc, source, diagonal = keys[:, order[lines[line]]]
     return doc, source, starts, starts + diagonal, ends - starts
 
@@ -205,20 +257,23 @@ def word_prints(blocks: WordBlocks, search: PassageSearch) -> DataFrame:
 
     def printed(row: pa.RecordBatch) -> dict:
         block = Block(row)
-        counts = block.sizes - 1
-        offsets, words = offsets_of(counts + 2 * search.margin), ranges(offsets_of(block.sizes)[:-1], counts)
-        prints = np.zeros(offsets[-1], np.uint8)
-        prints[ranges(offsets[:-1] + search.margin, counts)] = np.maximum(block.tokens[words] >> 56, 1)
-        return {"doc_id": block.doc_ids, "prints": pack(prints, offsets)}
+        prints, ends = np.maximum(block.tokens.astype(np.uint8), 1), block.sizes.cumsum() - 1
+        prints[ends] = 0
+        prints = np.roll(np.insert(prints, np.repeat(ends, 2 * search.margin - 1), 0), search.margin)
+        return {"doc_id": block.doc_ids, "prints": pack(prints, offsets_of(block.sizes + 2 * search.margin - 1))}
 
     return map_chunks(blocks.table, printed, "doc_id long, prints binary", "codes", budget=1)
 
 
-def _with_context(rows: DataFrame, prints: DataFrame, search: PassageSearch, of_source: bool = False) -> DataFrame:
-    """Add the prints around each row's ``start`` as ``context``, or those of its source as ``source_context``."""
-    doc, start, name = ("source_id", "source_start", "source_context") if of_source else ("doc_id", "start", "context")
-    context = F.substring("prints", (F.col(start) + 1).cast("int"), 2 * search.margin)
-    return salted_join(rows, prints.toDF(doc, "prints"), doc).select(*rows.columns, context.alias(name))
+def _with_contexts(matches: DataFrame, prints: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the prints around each match as ``context`` and ``source_context``. Only a source can be a heavy key."""
+
+    def around(start: str) -> Column:
+        return F.substring("prints", (F.col(start) + 1).cast("int"), 2 * search.margin)
+
+    sourced = salted_join(matches, prints.toDF("source_id", "prints"), "source_id")
+    sourced = sourced.withColumn("source_context", around("source_start")).drop("prints")
+    return sourced.join(prints, "doc_id").withColumn("context", around("start")).drop("prints")
 
 
 def viable(work: Workspace, matches: DataFrame, prints: DataFrame, tokens: int, search: PassageSearch) -> DataFrame:
@@ -226,22 +281,25 @@ def viable(work: Workspace, matches: DataFrame, prints: DataFrame, tokens: int,
     waves, kept = _waves(matches.count() * 2 * search.margin, tokens), []
     for wave in range(waves):
         some = matches.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-        in_context = _with_context(_with_context(some, prints, search), prints, search, of_source=True)
-        kept.append(work.keep(_viable(in_context, search)))
+        kept.append(work.keep(_viable(_with_contexts(some, prints, search), search)))
     return reduce(DataFrame.union, kept)
 
 
 def _viable(matches: DataFrame, search: PassageSearch) -> DataFrame:
     """Of matches with both contexts, those through which a passage can run.
 
-    Equal words have equal prints, so the prints never need more edits than the words do.
+    Equal words have equal prints, so the prints never need more edits than the words do. An edit breaks at most
+    two pairs of neighbouring words, so most matches are ruled out by a mere count of the pairs that recur.
     """
     most_per_word = (1 - search.min_identity) / search.min_identity
     allowed = (np.arange(search.reach + 1, dtype=np.float32) * most_per_word)[:, None]
     still_needed = np.maximum(search.min_words - np.arange(search.reach + 1), 1)
+    least_pairs = search.min_words * (1 - 2 * most_per_word) - 1 - 1e-9
 
     def kept(rows: pa.RecordBatch) -> dict:
         both = [unpack(rows[name])[0].reshape(len(rows), -1).T.copy() for name in ("context", "source_context")]
+        likely = _recurring_pairs(*both, search.margin - search.reach) >= least_pairs
+        rows, both = rows.filter(likely), [side.compress(likely, axis=1) for side in both]
         back = allowed - _least_edits(*(side[search.margin - 1 :: -1] for side in both), search.reach)
         on = allowed - _least_edits(*(side[search.margin :] for side in both), search.reach)
         for words in reversed(range(search.reach)):
@@ -252,6 +310,15 @@ def _viable(matches: DataFrame, search: PassageSearch) -> DataFrame:
     return map_chunks(matches, kept, MATCH_SCHEMA, "context", budget=1 << 20)
 
 
+def _recurring_pairs(own: np.ndarray, source: np.ndarray, band: int) -> np.ndarray:
+    """For each column, how many pairs of neighbouring prints recur in the source at most ``band`` places away."""
+    own, source = (side[:-1].astype(np.uint16) << 8 | side[1:] for side in (own[band : len(own) - band], source))
+    recurs = np.zeros(own.shape, bool)
+    for shift in range(2 * band + 1):
+        recurs |= source[shift : shift + len(own)] == own
+    return recurs.sum(axis=0)
+
+
 def _least_edits(own: np.ndarray, source: np.ndarray, reach: int) -> np.ndarray:
     """For each column, the fewest edits that align its first 0 to ``reach`` words and end on an equal word."""
     band, count = len(source) - reach, own.shape[1]

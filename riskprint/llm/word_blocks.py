@@ -8,7 +8,8 @@ However frequent an n-gram is, its shard hears of it only once from each block.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -90,19 +91,19 @@ class WordBlocks(NamedTuple):
         return map_chunks(self.table, deal, schema, "codes", budget=1)
 
 
-def word_blocks(work: Workspace, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> WordBlocks:
-    """Split ``docs`` at ASCII white space, with A to Z in lower case, and store them in blocks."""
+def word_blocks(work: Workspace, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fold=pc.ascii_lower) -> WordBlocks:
+    """Split ``docs`` at ASCII white space, by default with A to Z in lower case, and store them in blocks."""
     schema = "doc_ids array<long>, sizes array<long>, tokens long, words binary, codes binary"
-    blocks = map_chunks(ids_and_texts(docs), _as_block, schema, budget=block_bytes)
+    blocks = map_chunks(ids_and_texts(docs), partial(_as_block, fold=fold), schema, budget=block_bytes)
     table = work.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
     tokens = table.agg(F.sum("tokens")).first()[0] or 0
     return WordBlocks(table, tokens, max(math.ceil(tokens / TOKENS_PER_SHARD), shuffle_width(docs.sparkSession)))
 
 
-def _as_block(docs: pa.RecordBatch) -> dict:
+def _as_block(docs: pa.RecordBatch, fold: Callable) -> dict:
     tokens, sizes = [], []
     for part in chunks(docs["text"]):
-        words = split_words(docs["text"][part], fold=pc.ascii_lower)
+        words = split_words(docs["text"][part], fold=fold)
         tokens.append(np.insert(words.hashes, words.offsets[1:], END))
         sizes.append(np.diff(words.offsets) + 1)
     coded = pa.array(np.concatenate(tokens)).dictionary_encode()
