@@ -97,7 +97,7 @@ def align(words: np.ndarray, chains: Chains, min_words: int, min_identity: float
 
 def edit_distances(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sizes = ends - starts
-    distances, going = np.zeros(sizes.shape[1], np.int64), np.ones(sizes.shape[1], bool)
+    distances, going = np.zeros(sizes.shape[1], np.int64), sizes.any(axis=0)
     for edits, pairs, front, theirs in _wavefronts(words, starts, sizes, np.ones_like(distances), going):
         distances[pairs] = edits
         going[pairs] = (front + theirs).max(axis=1) < sizes[:, pairs].sum(axis=0)
@@ -124,17 +124,18 @@ def _wavefronts(
         last = np.minimum(size, source_size - diagonals)
         front = np.where((last >= 0) & (last + diagonals >= 0), np.minimum(front, last), _UNREACHED)
 
-        cells = np.nonzero((front >= 0) & (front < last))
-        pair, done = pairs[cells[0]], front[cells]
-        places = origins[:, pair] + steps[pair] * np.stack([done, done + diagonals[cells[1]]])
-        front[cells] = done + _equal_words(words, places, steps[pair], last[cells] - done)
+        step = steps[pairs]
+        places = origins[:, pairs, None] + step[:, None] * np.stack([front, front + diagonals])
+        cells = np.flatnonzero(np.equal(*words.take(places, mode="clip")) & (front >= 0) & (front < last))
+        room = last.take(cells) - front.take(cells)
+        front.flat[cells] += _equal_words(words, places.reshape(2, -1)[:, cells], step[cells // len(diagonals)], room)
         yield edits, pairs, front, front + diagonals
 
 
 def _equal_words(words: np.ndarray, places: np.ndarray, steps: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """How many words in a row are equal from each pair of places on, up to its ``room`` of at least one."""
-    equal = np.equal(*words[places]).astype(np.int64)
-    going = np.flatnonzero(equal)
+    """How many words in a row are equal from each pair of places on, up to its ``room``. The first ones are."""
+    equal = 1 + np.equal(*words.take(places + steps, mode="clip"))
+    going = np.flatnonzero(equal > 1)
     while len(going):
         ahead = steps[going, None] * (equal[going, None] + np.arange(_WORDS_AT_ONCE))
         differs = np.not_equal(*words.take(places[:, going, None] + ahead, mode="clip"))
@@ -165,7 +166,7 @@ def _extensions(words: np.ndarray, origins: np.ndarray, sizes: np.ndarray, steps
 
 def _stops(words: np.ndarray, origins: np.ndarray, sizes: np.ndarray, steps: np.ndarray, max_edits: int) -> np.ndarray:
     """For each number of edits, the two alignments that end on an equal word and reach furthest in either text."""
-    stops, going = np.zeros((3, 2 * max_edits + 2, len(steps)), np.int64), np.ones(len(steps), bool)
+    stops, going = np.zeros((3, 2 * max_edits + 2, len(steps)), np.int32), np.ones(len(steps), bool)
     for edits, pairs, *fronts in islice(_wavefronts(words, origins, sizes, steps, going), max_edits + 1):
         reached = np.stack(fronts)
         on_equal = np.equal(*words.take(origins[:, :, None] + steps[:, None] * (reached - 1), mode="clip"))
@@ -183,10 +184,12 @@ def _passages_through(
     """The best passage through each match that has one and lies in no earlier one, from trying every pair of ends."""
     stops = _stops(words, *_outwards(matches, chains), most_edits(2 * min_words, min_identity))
     back, on = np.split(stops, 2, axis=2)
-    tried = matches._replace(starts=matches.starts[:, None, None], ends=matches.ends[:, None, None])
-    tried = tried.grown(back[:, :, None], on[:, None])
-    fits = (tried.n_words >= min_words) & (tried.identity >= min_identity)
-    scores = np.where(fits, (tried.ends - tried.starts).mean(axis=0) - EDIT_PENALTY * tried.edits, -np.inf)
+    through = back.copy()
+    through[:2] += matches.n_words
+    own, theirs, edits = through[:, :, None] + on[:, None]
+    longer = np.maximum(own, theirs)
+    fits = (own >= min_words) & ((longer - edits) / longer >= min_identity)
+    scores = np.where(fits, own + theirs - 2 * EDIT_PENALTY * edits, np.iinfo(np.int32).min)
     every = np.arange(len(matches.chain))
     first, last = np.divmod(scores.reshape(-1, len(every)).argmax(axis=0), len(scores))
     found, chosen, reach = matches.grown(back[:, first, every], on[:, last, every]), fits.any(axis=(0, 1)), -1

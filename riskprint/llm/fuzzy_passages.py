@@ -56,7 +56,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     sorts first. Rows with a null id take no part. Texts may be of any length, and other columns are not read.
     """
     with workspace(docs.sparkSession, "passages") as work:
-        texts = _one_text_per_id(work, ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
+        texts = _one_text_per_id(work, docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
         blocks = word_blocks(work, texts, _BLOCK_BYTES, pc.utf8_lower)
         by_doc, prints = first_matches(work, blocks, search), work.keep(word_prints(blocks, search))
         work.release(blocks.table)
@@ -108,7 +108,7 @@ def _outermost(passages: DataFrame, *group: str) -> DataFrame:
 def _one_text_per_id(work: Workspace, texts: DataFrame) -> DataFrame:
     """Each id's text that sorts first. Only the texts of repeated ids are shuffled for that, while those are few."""
     repeated = broadcast_if_few(work.keep(texts.groupBy("doc_id").count().where("count > 1").select("doc_id")))
-    chosen = work.keep(least_text_per_id(texts.join(repeated, "doc_id", "left_semi")))
+    chosen = work.keep(least_text_per_id(ids_and_texts(texts).join(repeated, "doc_id", "left_semi")))
     return texts.join(repeated, "doc_id", "left_anti").union(chosen)
 
 
@@ -121,7 +121,7 @@ def _passages(work: Workspace, texts: DataFrame, matches: DataFrame, search: Pas
 
     regions = chained.select(F.inline(F.array("region", "source_region"))).distinct()
     wanted = work.keep(regions.groupBy("doc_id").agg(F.collect_list(F.struct(*regions.columns)).alias("regions")))
-    sources = work.only(texts, wanted).join(wanted, "doc_id")
+    sources = ids_and_texts(work.only(texts, wanted)).join(wanted, "doc_id")
     excerpts = work.keep(map_chunks(sources, _excerpts, f"region {_REGION}, shift long, text string"))
 
     of_source = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))

@@ -35,8 +35,7 @@ _WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES, _SEED_BYTES = 7, 1 << 27, 24
 FLANK_WORDS = 8
 
 _MATCH_FIELDS = dict.fromkeys((*MATCH_COLUMNS[1:], "head", "tail"), "long") | {"flanks": "binary"}
-_PLACES = {"keys": np.uint64, "holders": np.int64, "starts": np.int32}
-_PLACES_SCHEMA = "block long, keys binary, holders binary, starts binary"
+_PLACES_SCHEMA = "block long, keys binary, places binary"
 
 
 @dataclass(frozen=True)
@@ -112,8 +111,14 @@ def _waves(shuffled_bytes: int, tokens: int) -> int:
     return max(math.ceil(shuffled_bytes / max(tokens * _WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES)), 1)
 
 
+def _reuse_freed_memory() -> None:
+    """Once it has freed an array this large, glibc keeps the pages of smaller ones and need not fault them in anew."""
+    np.empty(31 << 20, np.uint8)
+
+
 def _short_seeds(block: Block, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
     """The key of the seed from each token, and the places of those within a document, in the order of the corpus."""
+    _reuse_freed_memory()
     order = np.argsort(block.doc_ids.to_numpy())
     places = ranges(offsets_of(block.sizes)[order], np.maximum(block.sizes - search.seed_words, 0)[order])
     return arrays.over_windows(np.pad(block.tokens, (0, search.min_words + search.window)), search.seed_words), places
@@ -183,11 +188,18 @@ def _first_equal(keys: np.ndarray) -> np.ndarray:
 
 
 def _packed(columns: list[np.ndarray], chosen: np.ndarray, parts: np.ndarray) -> dict:
-    return {name: pack(column[chosen], parts) for name, column in zip(_PLACES, columns)}
+    """Keys, holders and starts. The upper bytes of the last two vary little, and compress when they lie together."""
+    keys, *places = (column[chosen] for column in columns)
+    planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T for column in places])
+    places = pa.array([planes[:, first:end].tobytes() for first, end in zip(parts, parts[1:])], pa.binary())
+    return {"keys": pack(keys, parts), "places": places}
 
 
 def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    return [unpack(rows[name], dtype)[0] for name, dtype in _PLACES.items()]
+    values, offsets = unpack(rows["places"])
+    planes = np.hstack([part.reshape(12, -1) for part in np.split(values, offsets[1:-1])])
+    holders, starts = planes[:8].T.flatten().view(np.int64), planes[8:].T.flatten().view(np.int32)
+    return [unpack(rows["keys"], np.uint64)[0], holders, starts]
 
 
 def _dealt(row: pa.Table, shared: pa.Table, search: PassageSearch, shards: int, wave: int, waves: int) -> pa.Table:
@@ -205,12 +217,12 @@ def _dealt(row: pa.Table, shared: pa.Table, search: PassageSearch, shards: int,
 def _earlier(rows: pa.Table) -> pa.Table:
     """For each block, the first occurrences of those of its seeds that another block holds earlier."""
     keys, doc_ids, starts = _unpacked(rows)
-    row, seed = owners(unpack(rows["starts"], np.int32)[1]), _first_equal(keys)
-    shared = np.flatnonzero(np.bincount(seed)[seed] > 1)
-    order = shared[np.lexsort((doc_ids[shared], seed[shared]))]
-    runs, first = run_offsets(seed[order]), np.arange(len(keys))
-    first[order] = np.repeat(order[runs[:-1]], np.diff(runs))
-    later = shared[first[shared] != shared]
+    row, order = owners(unpack(rows["keys"], np.uint64)[1]), np.argsort(keys)
+    runs, holders, first = run_offsets(keys[order]), doc_ids[order], np.empty_like(order)
+    # A document lies in one block and so holds a key once here.
+    is_first = holders == np.repeat(np.minimum.reduceat(holders, runs[:-1]), np.diff(runs))
+    first[order] = np.repeat(order[is_first], np.diff(runs))
+    later = np.flatnonzero(first != np.arange(len(keys)))
     parts = run_offsets(row[later])
     address = {"block": rows["block"].take(row[later[parts[:-1]]])}
     return pa.table(address | _packed([keys, doc_ids, starts], first[later], parts))
@@ -307,7 +319,7 @@ def _viable(matches: DataFrame, search: PassageSearch) -> DataFrame:
         rows = rows.select(MATCH_COLUMNS).filter((back + on[still_needed]).max(axis=0) > -1e-3)
         return dict(zip(MATCH_COLUMNS, rows.columns))
 
-    return map_chunks(matches, kept, MATCH_SCHEMA, "context", budget=1 << 20)
+    return map_chunks(matches, kept, MATCH_SCHEMA, "context", budget=3 << 20)
 
 
 def _recurring_pairs(own: np.ndarray, source: np.ndarray, band: int) -> np.ndarray:
