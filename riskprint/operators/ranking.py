@@ -146,9 +146,9 @@ def widest_gap_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def separation(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's exact ``ks`` over its ``n`` judged rows, and the lowest score that reaches it as ``cut_off``."""
-    widest = F.max(F.struct(_gap().alias("ks"), (-F.col(SCORE)).alias("below"))).alias("widest")
-    groups = widest_gap_curve(scored, by).groupBy(*by).agg(F.expr("max(total_pos + total_neg) AS n"), widest)
-    return groups.select(*by, F.expr("coalesce(n, 0) AS n"), "widest.ks", (-F.col("widest.below")).alias("cut_off"))
+    n, cut_off = F.expr("coalesce(max(total_pos + total_neg), 0)"), F.max_by(SCORE, F.struct(_gap(), -F.col(SCORE)))
+    groups = widest_gap_curve(scored, by).groupBy(*by)
+    return groups.agg(n.alias("n"), F.max(_gap()).alias("ks"), cut_off.alias("cut_off"))
 
 
 def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD) -> DataFrame:
