@@ -69,46 +69,48 @@ def value_counts(
     return in_ranges(counted.agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items())), value)
 
 
-def running_totals(
-    counts: DataFrame,
-    by: Sequence[str],
-    value: str,
-    measures: Sequence[str],
-    needed: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def running_totals(counts: DataFrame, by: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
     """Add to the rows of ``value_counts`` each measure's ``cum_`` up to their value and its group's ``total_``.
 
     Each range gets an opening row with the sums of the ranges below it. That row is shuffled with the
     others and sorts first, so nothing is joined, stored or counted, however many groups there are.
-
-    ``needed`` is given the whole ranges as if they were rows, with the same added columns, and picks those whose
-    rows are wanted. A range that no group needs is neither shuffled nor sorted.
     """
     cell, totals = [RANGE, *by], [f"total_{name}" for name in measures]
-    range_sums = counts.groupBy(*cell).agg(*(F.sum(name).alias(name) for name in measures))
-    ranges = _accumulated(range_sums, by, RANGE, measures)
-    if needed:
-        ranges = needed(ranges)
-        # There are at most MAX_RANGES of these numbers.
-        counts = counts.join(F.broadcast(ranges.select(RANGE).distinct()), RANGE, "left_semi")
-    openings = ranges.select(*cell, *totals, *(F.expr(f"`cum_{name}` - `{name}`").alias(name) for name in measures))
+    below = (F.expr(f"`cum_{name}` - `{name}`").alias(name) for name in measures)
+    openings = _range_totals(counts, by, measures).select(*cell, *totals, *below)
 
     in_range = Window.partitionBy(*cell).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sums = dict(zip(totals, totals)) | {f"cum_{name}": name for name in measures}
     opened = counts.unionByName(openings, allowMissingColumns=True)
     summed = opened.withColumns({name: F.sum(term).over(in_range) for name, term in sums.items()})
-    return summed.dropna(subset=[value, totals[0]]).drop(RANGE)
+    return summed.dropna(subset=value).drop(RANGE)
 
 
-def _accumulated(rows: DataFrame, by: Sequence[str], order: str, measures: Sequence[str]) -> DataFrame:
-    """Running totals by a plain window, for rows whose number per group is known to be small."""
-    group = Window.partitionBy(*by).orderBy(order)
+def running_totals_within(
+    counts: DataFrame, by: Sequence[str], value: str, measures: Sequence[str], needed: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The ``running_totals`` of only some ranges. A hash join drops the others before anything is sorted.
+
+    ``needed`` is given the whole ranges as if they were rows, with the same added columns, and picks among them.
+    """
+    cell = F.struct(RANGE, *by).alias("_cell")
+    below = (F.expr(f"`cum_{name}` - `{name}`").alias(f"cum_{name}") for name in measures)
+    starts = needed(_range_totals(counts, by, measures)).select(cell, *(f"total_{name}" for name in measures), *below)
+    in_range = Window.partitionBy("_cell").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"cum_{name}": F.col(f"cum_{name}") + F.sum(name).over(in_range) for name in measures}
+    return counts.select("*", cell).join(starts.hint("shuffle_hash"), "_cell").withColumns(sums).drop("_cell", RANGE)
+
+
+def _range_totals(counts: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The sums and running totals of whole ranges, by a plain window: a group has at most ``MAX_RANGES``."""
+    ranges = counts.groupBy(RANGE, *by).agg(*(F.sum(name).alias(name) for name in measures))
+    group = Window.partitionBy(*by).orderBy(RANGE)
     frames = {
         "cum": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     sums = (F.sum(name).over(frame).alias(f"{kind}_{name}") for kind, frame in frames.items() for name in measures)
-    return rows.select("*", *sums)
+    return ranges.select("*", *sums)
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int = 10, measure: str = "n") -> DataFrame:
@@ -124,8 +126,8 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], value: str, parts: int
         return (top_rank * step > (through - F.col(measure) - 1) * parts) & (top_rank * step < through * parts)
 
     steps = F.sequence(F.lit(0), F.lit(parts))
-    held = counts.where(F.col(measure) > 0)
-    neighbours = running_totals(held, by, value, [measure], lambda ranges: ranges.where(F.exists(steps, is_next_to)))
+    held, is_needed = counts.where(F.col(measure) > 0), F.exists(steps, is_next_to)
+    neighbours = running_totals_within(held, by, value, [measure], lambda ranges: ranges.where(is_needed))
     low, high, fraction = F.min(value), F.max(value), F.max(top_rank * F.col("step") % parts) / parts
     per_step = neighbours.withColumn("step", F.explode(F.filter(steps, is_next_to))).groupBy(*by, "step")
     return per_step.agg(F.least(low + (high - low) * fraction, high).alias(value))

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from riskprint.functions.basic import is_finite, ratio_or_zero, total
 from riskprint.functions.scores import DECISION_THRESHOLD, bin_number, is_decided
 from riskprint.operators.joins import join_groups
-from riskprint.operators.ordering import RANGE, quantile_edges, running_totals, value_counts, with_bin
+from riskprint.operators.ordering import (
+    RANGE,
+    quantile_edges,
+    running_totals,
+    running_totals_within,
+    value_counts,
+    with_bin,
+)
 
 SCORE, LABEL = "probs", "labels"
 
@@ -141,7 +148,7 @@ def widest_gap_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         reached = F.max(_gap()).over(Window.partitionBy(*by))
         return ranges.withColumn("_reached", reached).where(at_most >= F.col("_reached"))
 
-    return running_totals(_class_counts(judged_rows(scored), by), by, SCORE, ["pos", "neg"], promising)
+    return running_totals_within(_class_counts(judged_rows(scored), by), by, SCORE, ["pos", "neg"], promising)
 
 
 def separation(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
