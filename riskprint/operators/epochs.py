@@ -4,22 +4,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import is_finite
 from riskprint.functions.scores import are_two_logits, cross_entropy, default_probability, is_decided
-from riskprint.operators.ranking import LABEL, SCORE, auc_metrics
+from riskprint.operators.ranking import LABEL, SCORE, auc_metrics, weighted_metrics
 
 # The least that a weighted loss is divided by, so that all-zero weights give a loss of 0.
 SMALLEST_TOTAL_WEIGHT = 1e-8
 
 
-def metrics_from_logits(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``auc_metrics`` of rows with ``logits`` and ``labels``; a plain number is taken as the chance itself."""
+def scored_outputs(outputs: DataFrame) -> DataFrame:
+    """The rows with ``logits`` and decided ``labels``, each with its score; a plain number is the chance itself."""
     two_class = dict(outputs.dtypes)["logits"].startswith("array")
     chance = default_probability("logits") if two_class else F.col("logits")
-    return auc_metrics(outputs.where(is_decided(LABEL)).withColumn(SCORE, chance), by)
+    return outputs.where(is_decided(LABEL)).withColumn(SCORE, chance)
+
+
+def _sample_weight() -> Column:
+    return F.when(is_finite("weight"), F.col("weight").cast("double")).otherwise(1.0)
+
+
+def metrics_from_logits(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``auc_metrics`` of the ``scored_outputs``."""
+    return auc_metrics(scored_outputs(outputs), by)
+
+
+def weighted_metrics_from_logits(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``weighted_metrics`` of the ``scored_outputs``. As in the loss, an unusable ``weight`` counts as 1."""
+    return weighted_metrics(scored_outputs(outputs), _sample_weight(), by)
 
 
 def log_losses(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -27,7 +41,7 @@ def log_losses(outputs: DataFrame, by: Sequence[str]) -> DataFrame:
     losses = outputs.where(are_two_logits("logits") & is_decided(LABEL)).select(
         *by,
         cross_entropy("logits", LABEL).alias("_loss"),
-        F.when(is_finite("weight"), F.col("weight").cast("double")).otherwise(1.0).alias("_weight"),
+        _sample_weight().alias("_weight"),
     )
     weighted = F.sum(F.col("_weight") * F.col("_loss")) / F.greatest(F.sum("_weight"), F.lit(SMALLEST_TOTAL_WEIGHT))
     return losses.groupBy(*by).agg(

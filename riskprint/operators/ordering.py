@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import array_literal, is_finite
-from riskprint.operators.joins import lookup_table
+from riskprint.operators.joins import lookup_table, salted_join
 from riskprint.session import materialize, shuffle_width
 
 # Ranges are hashed to tasks, which evens out only if each task gets several.
@@ -86,6 +86,23 @@ def running_totals(counts: DataFrame, by: Sequence[str], value: str, measures: S
     return summed.dropna(subset=value).drop(RANGE)
 
 
+def with_running_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Give each row with a finite ``value`` the other columns of that value's row in their ``running_totals``.
+
+    That ranks every row within its group. The rows of a frequent value are spread over many tasks.
+    """
+    key = F.struct(*by, F.col(value).cast("double").alias(value))
+    finite, per_value = rows.where(is_finite(value)), totals.withColumn("_key", key).drop(*by, value)
+    return salted_join(finite.withColumn("_key", key), per_value, "_key", "left").drop("_key")
+
+
+def with_percentile(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The rows with a finite ``value``, each with its ``percentile``: the share of its group below it, equals half."""
+    curve = running_totals(value_counts(rows, by, value), by, value, ["n"])
+    shares = curve.select(*by, value, F.expr("(cum_n - n / 2) / total_n AS percentile"))
+    return with_running_totals(rows.drop("percentile"), shares, by, value)
+
+
 def running_totals_within(
     counts: DataFrame, by: Sequence[str], value: str, measures: Sequence[str], needed: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

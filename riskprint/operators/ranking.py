@@ -17,6 +17,7 @@ from riskprint.functions.scores import DECISION_THRESHOLD, bin_number, is_decide
 from riskprint.operators.joins import join_groups
 from riskprint.operators.ordering import (
     RANGE,
+    in_ranges,
     quantile_edges,
     running_totals,
     running_totals_within,
@@ -35,14 +36,15 @@ def judged_rows(scored: DataFrame) -> DataFrame:
     return scored.where(is_finite(SCORE) & is_decided(LABEL))
 
 
-def _class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def class_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``value_counts`` of the scores: all rows as ``n``, defaults as ``pos`` and good loans as ``neg``."""
     label = F.col(LABEL)
     return value_counts(scored, by, SCORE, {"n": F.lit(True), "pos": label == 1, "neg": label == 0})
 
 
 def score_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct score, its rows ``n``, ``pos`` and ``neg`` with their ``cum_`` and ``total_`` columns."""
-    return running_totals(_class_counts(scored, by), by, SCORE, ["n", "pos", "neg"])
+    return running_totals(class_counts(scored, by), by, SCORE, ["n", "pos", "neg"])
 
 
 def twice_won_pairs() -> Column:
@@ -77,9 +79,9 @@ def _with_decision_rates(confusion: DataFrame) -> DataFrame:
     """Add precision, recall and F1 to confusion counts, each 0 where its denominator is."""
     return confusion.selectExpr(
         "*",
-        "tp / greatest(tp + fp, 1) AS precision",
-        "tp / greatest(tp + fn, 1) AS recall",
-        "2 * tp / greatest(2 * tp + fp + fn, 1) AS f1",
+        "if(tp > 0, tp / (tp + fp), 0) AS precision",
+        "if(tp > 0, tp / (tp + fn), 0) AS recall",
+        "if(tp > 0, 2 * tp / (2 * tp + fp + fn), 0) AS f1",
     )
 
 
@@ -132,7 +134,7 @@ def auc_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float = DE
     them, on which the metrics rest.
     """
     sums = F.sum("n").alias("scored"), *_confusion_counts(F.col(SCORE) > threshold)
-    groups = merged_summaries(range_summaries(_class_counts(scored, by), by, *sums), by)
+    groups = merged_summaries(range_summaries(class_counts(scored, by), by, *sums), by)
     return _with_class_sizes(groups.drop("pos", "neg"))
 
 
@@ -148,7 +150,7 @@ def widest_gap_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         reached = F.max(_gap()).over(Window.partitionBy(*by))
         return ranges.withColumn("_reached", reached).where(at_most >= F.col("_reached"))
 
-    return running_totals_within(_class_counts(judged_rows(scored), by), by, SCORE, ["pos", "neg"], promising)
+    return running_totals_within(class_counts(judged_rows(scored), by), by, SCORE, ["pos", "neg"], promising)
 
 
 def separation(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -165,6 +167,31 @@ def ranking_metrics(scored: DataFrame, by: Sequence[str] = (), threshold: float
     return _with_class_sizes(groups)
 
 
+def weighted_metrics(
+    scored: DataFrame, weight: Column, by: Sequence[str] = (), threshold: float = DECISION_THRESHOLD
+) -> DataFrame:
+    """Each group's ``auc``, ``ks`` and decision rates with every judged row counted as often as its ``weight`` says.
+
+    A weight that is negative, null or not finite counts as 0. The ``n`` rows have a ``total_weight``, and tell
+    as much as ``effective_n`` equally weighted ones would (Kish, 1965). Without any weight, ``ks`` and ``acc``
+    are null and the other figures 0.
+    """
+    usable = F.when(is_finite(weight) & (weight > 0), weight.cast("double")).otherwise(0.0)
+    rows = judged_rows(scored).select(*by, F.col(SCORE).cast("double").alias(SCORE), LABEL, usable.alias("_weight"))
+    terms = {"rows": "1", "pos": f"_weight * {LABEL}", "neg": f"_weight * (1 - {LABEL})", "squares": "pow(_weight, 2)"}
+    sums = rows.groupBy(*by, SCORE).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+    curve = running_totals(in_ranges(sums, SCORE), by, SCORE, ["pos", "neg"])
+    groups = curve.groupBy(*by).agg(
+        total("rows").alias("rows"),
+        ratio_or_zero(F.expr("pow(sum(pos + neg), 2)"), F.sum("squares")).alias("effective_n"),
+        _share_of_pairs(F.expr("pos * (2 * cum_neg - neg)")).alias("auc"),
+        ks_of_curve().alias("ks"),
+        *_confusion_counts(F.col(SCORE) > threshold),
+    )
+    sized = _with_class_sizes(groups).drop("positives", "negatives")
+    return sized.withColumnRenamed("n", "total_weight").withColumnRenamed("rows", "n")
+
+
 def confusion_by_threshold(scored: DataFrame, by: Sequence[str], thresholds: Sequence[float]) -> DataFrame:
     """Confusion counts and rates at each of the rising ``thresholds``, numbered from 1 as ``threshold_no``.
 
@@ -183,7 +210,7 @@ def confusion_by_threshold(scored: DataFrame, by: Sequence[str], thresholds: Seq
 
 def band_gains(scored: DataFrame, by: Sequence[str], bands: int = 10) -> DataFrame:
     """Per quantile ``band`` of the scores: predicted and observed default rate, and the defaults caught from it up."""
-    counts = _class_counts(judged_rows(scored), by)
+    counts = class_counts(judged_rows(scored), by)
     per_band = (
         join_groups(counts, quantile_edges(counts, by, SCORE, bands), by)
         .groupBy(*by, bin_number(SCORE, "edges", bands).alias("band"))
@@ -235,19 +262,24 @@ def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFra
     )
 
 
+def application_scores(scored: DataFrame, by: Sequence[str] = (), model: str = "model_name") -> DataFrame:
+    """One judged row per group, ``apply_no`` and ``model``: its highest score, and the application's highest label."""
+    return (
+        judged_rows(scored)
+        .where(F.col("apply_no").isNotNull() & F.col(model).isNotNull())
+        .groupBy(*by, "apply_no", model)
+        .agg(F.max(SCORE).alias(SCORE), F.max(LABEL).alias(LABEL))
+        .withColumn(LABEL, F.max(LABEL).over(Window.partitionBy(*by, "apply_no")))
+    )
+
+
 def paired_comparison(scored: DataFrame, threshold: float = DECISION_THRESHOLD) -> DataFrame:
     """Every two models' AUC and differing decisions on the applications that both scored.
 
     An application is first reduced to its highest score per model and its highest label, so it
     contributes one row per pair of models, however often it was scored.
     """
-    per_model = (
-        judged_rows(scored)
-        .where(F.col("apply_no").isNotNull() & F.col("model_name").isNotNull())
-        .groupBy("apply_no", "model_name")
-        .agg(F.max(SCORE).alias(SCORE), F.max(LABEL).alias(LABEL))
-        .withColumn(LABEL, F.max(LABEL).over(Window.partitionBy("apply_no")))
-    )
+    per_model = application_scores(scored)
     rivals = per_model.select("apply_no", F.col("model_name").alias("rival"), F.col(SCORE).alias("rival_score"))
     sides = per_model.join(rivals, "apply_no").where(F.col("model_name") != F.col("rival"))
 
