@@ -19,6 +19,7 @@ TOPICS = (
     "examples",
     "labelled_sets",
     "quality",
+    "decisions",
     "stability",
     "inference",
     "training",
