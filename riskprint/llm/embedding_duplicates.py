@@ -2,7 +2,8 @@
 
 The join on filters carries only a short sketch of each vector, and a whole vector follows only to where it has
 a like one. Pairs never leave a task. A linked pair is counted in the first filter that both vectors pass, and only
-each vector's count and one link to its least relative are shuffled.
+each vector's count and one link to its least relative are shuffled. Filters and sketches see the vectors from
+their centre; see ``centring``.
 
 Two things keep large groups of copies cheap. Equal vectors take part once, with their number. And the vectors of
 a crowded filter that lie within half the linking angle of their mean form a ball, all of whose pairs are linked by
@@ -22,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.functions.basic import is_finite, total
+from riskprint.functions.basic import is_finite, total, uniform
 from riskprint.llm.arrays import numbers, offsets_of, owners, pack, ranges, run_offsets, unpack
+from riskprint.llm.centring import centre_of, seen_from
 from riskprint.llm.components import connected_components
 from riskprint.llm.product_codes import SKETCH_BITS, design_codes, filter_keys, sign_sketches
 from riskprint.llm.texts import map_chunks
@@ -47,7 +49,8 @@ class CapSearch:
 
     A pair at exactly that cosine is found with about the chance ``recall``, and closer ones more surely. The
     sizes affect only the work: the codes grow with the table so that a filter holds about ``filter_size``
-    evenly spread vectors, and one with more than ``tile_size`` is crowded.
+    evenly spread vectors, and one with more than ``tile_size`` is crowded. The centre of the filters is fitted
+    on about ``centre_sample`` distinct vectors, and is the origin if that is 0; every vector is indexed.
     """
 
     min_cosine: float = 0.95
@@ -55,15 +58,15 @@ class CapSearch:
     filter_size: int = 48
     tile_size: int = 512
     seed: int = 0
+    centre_sample: int = 2_000
 
     def __post_init__(self):
         if not (0 < self.min_cosine < 1 and 0 < self.recall < 1) or min(self.filter_size, self.tile_size) < 1:
             raise ValueError("min_cosine and recall must lie between 0 and 1, and both sizes be positive")
 
-    @property
-    def most_differing_bits(self) -> int:
-        """How unlike two sketches may be, so that they lose a tenth as many links as the filters do."""
-        flips, lost = math.acos(self.min_cosine) / math.pi, 0.0
+    def most_differing_bits(self, cosine: float) -> int:
+        """How unlike the sketches of a pair at ``cosine`` may be, to lose a tenth as many links as the filters do."""
+        flips, lost = math.acos(cosine) / math.pi, 0.0
         for bits in range(SKETCH_BITS, 0, -1):
             lost += math.comb(SKETCH_BITS, bits) * flips**bits * (1 - flips) ** (SKETCH_BITS - bits)
             if lost > (1 - self.recall) / 10:
@@ -90,8 +93,10 @@ def embedding_components(vectors: DataFrame, search: CapSearch = CapSearch(), co
         members = work.keep(salted_join(rows.select("vec_id", "digest"), firsts, "digest", "left").drop("digest"))
         work.release(rows)
 
-        decode = partial(_decoded, dtype=dtype, buckets=math.ceil(distinct.count() / search.filter_size), search=search)
-        schema = "first_id long, copies long, vector binary, sketch binary, filters array<long>"
+        count = distinct.count()
+        centres, buckets = _centres(distinct, count, dtype, search), math.ceil(count / search.filter_size)
+        decode = partial(_decoded, dtype=dtype, centres=centres, buckets=buckets, search=search)
+        schema = "first_id long, copies long, vector binary, sketch binary, slack int, filters array<long>"
         listed = work.keep(map_chunks(distinct.hint("rebalance"), decode, schema, "vector"))
         work.release(distinct)
         points = work.keep(_with_balls(work, listed, dtype, search))
@@ -147,17 +152,33 @@ def _matrices(column: pa.Array, dtype: type) -> Iterator[tuple[np.ndarray, np.nd
         yield rows, matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _decoded(rows: pa.RecordBatch, dtype: type, buckets: int, search: CapSearch) -> dict:
-    order, lists, sketches = [], [], []
+def _centres(distinct: DataFrame, count: int, dtype: type, search: CapSearch) -> dict[int, np.ndarray]:
+    """The centre for each length of vector that occurs in a sample of the ``count`` distinct ones."""
+    drawn = distinct.where(uniform(F.lit(search.seed), "digest") * count < search.centre_sample)
+    sample = _matrices(drawn.select("digest", "vector").toArrow().sort_by("digest")["vector"], dtype)
+    return {matrix.shape[1]: centre_of(matrix / norms[:, None], search.min_cosine) for _, matrix, norms in sample}
+
+
+def _decoded(rows: pa.RecordBatch, dtype: type, centres: dict, buckets: int, search: CapSearch) -> dict:
+    """Add each vector's ``filters``, its ``sketch``, and as ``slack`` the bits in which a linked one's may differ.
+
+    Either vector's bound on the angle holds for a pair, so the fewer codes and the smaller slack suffice.
+    """
+    order, lists, sketches, slacks = [], [], [], []
     for chosen, matrix, norms in _matrices(rows["vector"], dtype):
-        codes = design_codes(matrix.shape[1], buckets, search.min_cosine, search.recall, search.seed)
-        row, keys = filter_keys(matrix / norms[:, None], codes)
+        length = matrix.shape[1]
+        units, bounds = seen_from(centres.get(length, np.zeros(length)), matrix / norms[:, None], search.min_cosine)
+        cosines, own = np.unique(bounds, return_inverse=True)
+        codes = [design_codes(length, buckets, cosine, search.recall, search.seed) for cosine in cosines]
+        row, keys = filter_keys(units, max(codes, key=len), np.take(list(map(len, codes)), own))
         order.append(chosen)
-        sketches.append(sign_sketches(matrix, search.seed))
+        sketches.append(sign_sketches(units, search.seed))
+        slacks.append(np.take(list(map(search.most_differing_bits, cosines)), own))
         lists.append(pa.ListArray.from_arrays(run_offsets(row).astype(np.int32), keys))
     rows = rows.take(np.concatenate(order))
     sketches = pack(np.concatenate(sketches), np.arange(len(rows) + 1) * SKETCH_BITS // 8)
-    return dict(zip(rows.column_names, rows.columns)) | {"filters": pa.concat_arrays(lists), "sketch": sketches}
+    added = {"filters": pa.concat_arrays(lists), "sketch": sketches, "slack": np.concatenate(slacks)}
+    return dict(zip(rows.column_names, rows.columns)) | added
 
 
 def _with_balls(work: Workspace, listed: DataFrame, dtype: type, search: CapSearch) -> DataFrame:
@@ -201,7 +222,7 @@ def tiled_entries(work: Workspace, points: DataFrame, search: CapSearch) -> Data
     has both within that ball, so its vectors are copied only once for each part of the rest, and a filter
     with nothing else has no tile.
     """
-    entries = points.select("first_id", "ball", "sketch", F.explode("filters").alias("filter"))
+    entries = points.select("first_id", "ball", "sketch", "slack", F.explode("filters").alias("filter"))
     per_ball = entries.groupBy("filter", "ball").count()
     sizes = per_ball.groupBy("filter").agg(F.sum("count").alias("size"), F.max(F.struct("count", "ball")).alias("core"))
     crowded = sizes.where(f"size > {search.tile_size} OR size > 1 AND size = core.count").select(
@@ -218,13 +239,13 @@ def tiled_entries(work: Workspace, points: DataFrame, search: CapSearch) -> Data
     partners = F.sequence(F.when(in_core, core_parts).otherwise(0), parts - 1)
     placed = entries.where("other_parts > 0").select("*", part.alias("part"), F.explode(partners).alias("partner"))
     tile = F.shiftleft(F.least("part", "partner"), 32) + F.greatest("part", "partner")
-    return placed.withColumn("tile", tile).select(*_PLACE, "ball", "sketch")
+    return placed.withColumn("tile", tile).select(*_PLACE, "ball", "sketch", "slack")
 
 
 def _verified(work: Workspace, points: DataFrame, dtype: type, search: CapSearch) -> DataFrame:
     """Rows that give a vector ``n_links`` more links outside its ``ball``, and a ``low`` ball that it is joined to."""
     count, size = points.agg(F.count("*"), total(F.length("vector") + 8 * F.size("filters"))).first()
-    tasks, most_differing = shuffle_width(points.sparkSession), search.most_differing_bits
+    tasks = shuffle_width(points.sparkSession)
 
     def by_tile(entries: DataFrame, with_vectors: bool, task: Callable, schema: str) -> DataFrame:
         shuffled = entries.count() * (_ENTRY_BYTES + with_vectors * size // max(count, 1))
@@ -237,7 +258,7 @@ def _verified(work: Workspace, points: DataFrame, dtype: type, search: CapSearch
         return reduce(DataFrame.union, results)
 
     entries, schema = work.keep(tiled_entries(work, points, search)), ", ".join(f"{name} long" for name in _PLACE)
-    wanted = by_tile(entries, False, lambda rows: _with_like_sketch(rows, most_differing), schema)
+    wanted = by_tile(entries, False, _with_like_sketch, schema)
     work.release(entries)
     schema = "first_id long, ball long, n_links long, low long"
     return by_tile(wanted, True, lambda rows: _linked(rows, dtype, search.min_cosine), schema)
@@ -253,12 +274,13 @@ def _tiles(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield left, right
 
 
-def _with_like_sketch(rows: pa.Table, most_differing: int) -> pa.Table:
+def _with_like_sketch(rows: pa.Table) -> pa.Table:
     """The entries that may have a link in their tile, and whose vectors are therefore wanted there."""
     sketches, (balls,) = unpack(rows["sketch"], np.uint64)[0].reshape(len(rows), -1).T, numbers(rows, "ball")
-    wanted = np.zeros(len(rows), bool)
+    wanted, slacks = np.zeros(len(rows), bool), rows["slack"].to_numpy().astype(np.uint8)
     for left, right in _tiles(rows):
-        like = sum(np.bitwise_count(bits[left, None] ^ bits[right]) for bits in sketches) <= most_differing
+        differing = sum(np.bitwise_count(bits[left, None] ^ bits[right]) for bits in sketches)
+        like = differing <= np.minimum(slacks[left, None], slacks[right])
         like &= balls[left, None] != balls[right]
         wanted[left], wanted[right] = like.any(axis=1), like.any(axis=0)
     return rows.select(_PLACE).filter(wanted)

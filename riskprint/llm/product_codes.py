@@ -9,7 +9,7 @@ searching with applications to lattice sieving").
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -85,32 +85,55 @@ def _exceeding(products: np.ndarray, height: float) -> tuple[np.ndarray, np.ndar
     return rows, filters, sums
 
 
-@lru_cache(maxsize=4)
+class _CodeSeries:
+    """An endless series of codes of one size, drawn as far as they are needed."""
+
+    def __init__(self, dimension: int, words: int, seed: int):
+        random = np.random.default_rng([seed, dimension])
+        self._draw = partial(ProductCode.drawn, dimension, words, random)
+        self._codes, self._chances = [self._draw()], {}
+        self._ones, aside = _unit(random.normal(size=(2, TRIALS, dimension)))
+        self._aside = _unit(aside - self._ones * (aside * self._ones).sum(axis=1, keepdims=True))
+
+    def first(self, count: int) -> tuple[ProductCode, ...]:
+        self._codes += [self._draw() for _ in range(count - len(self._codes))]
+        return tuple(self._codes[:count])
+
+    def chance_to_meet(self, cosine: float) -> float:
+        """How often two vectors at that cosine share a filter of one code."""
+        if cosine not in self._chances:
+            others = _unit(cosine * self._ones + math.sqrt(1 - cosine**2) * self._aside)
+            listed = (filters * TRIALS + rows for rows, filters in map(self._codes[0].decode, (self._ones, others)))
+            self._chances[cosine] = (len(np.unique(np.intersect1d(*listed) % TRIALS)) + 1) / (TRIALS + 2)
+        return self._chances[cosine]
+
+
+_series = lru_cache(maxsize=4)(_CodeSeries)
+
+
 def design_codes(dimension: int, buckets: int, cosine: float, recall: float, seed: int) -> tuple[ProductCode, ...]:
     """Codes that each cut the sphere as finely as ``buckets`` equal parts would.
 
     There are as many as it takes for two vectors at the given ``cosine`` to share a filter with the chance
     ``recall``. Each code is rotated at random, so that chance does not depend on where the two lie.
+    Of the codes for two cosines, the fewer are the first of the more.
     """
-    random = np.random.default_rng([seed, dimension])
-    words = max(math.ceil((buckets * FILTERS_PER_CODE) ** (1 / BLOCKS)), MIN_WORDS)
-    first = ProductCode.drawn(dimension, words, random)
+    series = _series(dimension, max(math.ceil((buckets * FILTERS_PER_CODE) ** (1 / BLOCKS)), MIN_WORDS), seed)
+    return series.first(math.ceil(math.log1p(-recall) / math.log1p(-series.chance_to_meet(cosine))))
 
-    ones, aside = _unit(random.normal(size=(2, TRIALS, dimension)))
-    aside = _unit(aside - ones * (aside * ones).sum(axis=1, keepdims=True))
-    others = _unit(cosine * ones + math.sqrt(1 - cosine**2) * aside)
-    listed = (filters * TRIALS + rows for rows, filters in map(first.decode, (ones, others)))
-    met = len(np.unique(np.intersect1d(*listed) % TRIALS))
-    count = math.ceil(math.log1p(-recall) / math.log1p(-(met + 1) / (TRIALS + 2)))
-    return first, *(ProductCode.drawn(dimension, words, random) for _ in range(count - 1))
 
+def filter_keys(
+    units: np.ndarray, codes: tuple[ProductCode, ...], needed: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The row and 64-bit key of every filter that a unit vector passes, ordered by both.
 
-def filter_keys(units: np.ndarray, codes: tuple[ProductCode, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and 64-bit key of every filter of every code that a unit vector passes, ordered by both."""
+    A vector is decoded in all codes, or in as many of the first ones as are ``needed`` for it.
+    """
     rows, keys = [], []
     for number, code in enumerate(codes):
-        own_rows, filters = code.decode(units)
-        rows.append(own_rows)
+        asking = np.arange(len(units)) if needed is None else np.flatnonzero(needed > number)
+        own_rows, filters = code.decode(units[asking])
+        rows.append(asking[own_rows])
         keys.append(mix(combine(mix(filters.view(np.uint64)), np.uint64(units.shape[1] << 32 | number))))
     rows, keys = np.concatenate(rows), np.concatenate(keys).view(np.int64)
     order = np.lexsort((keys, rows))

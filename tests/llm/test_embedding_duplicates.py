@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskprint.llm import embedding_duplicates
+from riskprint.llm.centring import WIDEST_ANGLE, centre_of, seen_from
 from riskprint.llm.embedding_duplicates import CapSearch, embedding_components
 from riskprint.llm.product_codes import FILTERS_PER_CODE, ProductCode, design_codes, filter_keys
 
@@ -93,6 +94,54 @@ def test_a_large_group_of_near_copies_is_counted_without_being_compared(spark, m
     assert found.select("n_links", "component_id").distinct().collect() == [(19_999, 0)] and meetings == [0]
 
 
+def leaning(count, dimension, lean, random):
+    """Unit vectors whose mean has about the length ``lean``."""
+    return unit(lean * np.eye(dimension)[0] + math.sqrt(1 - lean**2) * unit(random.normal(size=(count, dimension))))
+
+
+@pytest.mark.parametrize(("dimension", "min_cosine"), [(2, 0.999), (3, 0.99), (64, 0.95)])
+def test_no_linked_pair_is_seen_further_apart_than_the_bound_of_either_vector(dimension, min_cosine):
+    random = np.random.default_rng(5)
+    centre = np.eye(dimension)[0] * (1 - math.sqrt(2 - 2 * min_cosine) / math.sin(WIDEST_ANGLE))
+    ones = np.vstack([leaning(20_000, dimension, lean, random) for lean in (0, 0.8, 0.99)])
+    own, bounds = seen_from(centre, ones, min_cosine)
+    theirs, _ = seen_from(centre, turned(ones, min_cosine, random), min_cosine)
+    assert -1e-9 < ((own * theirs).sum(axis=1) - bounds).min() < 1e-3
+    assert bounds.min() >= math.cos(WIDEST_ANGLE) - 1e-3
+
+
+@pytest.mark.parametrize(("lean", "min_cosine", "reached"), [(0.3, 0.95, 0.3), (0.9, 0.95, 0.553), (0.5, 0.7, 0)])
+def test_the_centre_follows_the_mean_as_far_as_the_widest_angle_allows(lean, min_cosine, reached):
+    centre = centre_of(leaning(2_000, 64, lean, np.random.default_rng(8)), min_cosine)
+    assert centre == pytest.approx(np.eye(64)[0] * reached, abs=0.01)
+
+
+def test_a_large_group_of_near_copies_does_not_move_the_centre():
+    random = np.random.default_rng(6)
+    sample = np.vstack([leaning(1_300, 64, 0, random), leaning(700, 64, 0.995, random)])
+    assert not (centre := centre_of(sample, 0.95)).any()
+    assert set(seen_from(centre, sample, 0.95)[1]) == {0.95}
+
+
+def test_vectors_that_all_lean_one_way_keep_their_links_with_far_fewer_comparisons(spark, monkeypatch):
+    random, tiled, comparisons = np.random.default_rng(7), embedding_duplicates.tiled_entries, []
+
+    def counting(work, points, search):
+        sizes = points.select(F.explode("filters")).groupBy("col").count()
+        comparisons.append(sizes.selectExpr("sum(count * count)").first()[0])
+        return tiled(work, points, search)
+
+    monkeypatch.setattr(embedding_duplicates, "tiled_entries", counting)
+    lone = leaning(10_000, 64, 0.8, random)
+    vectors = np.vstack([lone, turned(lone[:2_000], 0.9501, random)]).astype(np.float32)
+    found = sorted(embedding_components(table_of(spark, list(enumerate(vectors)))).collect())
+    linked = {(row.component_id, row.vec_id) for row in found if not row.kept}
+    assert linked <= {(n, n + len(lone)) for n in range(2_000)} and len(linked) >= 0.995 * 2_000
+    assert sum(row.n_links for row in found) == 2 * len(linked)
+    _, from_origin = filter_keys(vectors, design_codes(64, len(vectors) // 48, 0.95, 0.999, 0))
+    assert comparisons[0] < (np.unique(from_origin, return_counts=True)[1] ** 2).sum() / 4
+
+
 def test_odd_vectors_and_ids(spark):
     alone = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0], [-2.0]]
     rows = [*enumerate(alone), (None, [1.0, 0.0]), (10, [1.0, 0.0]), (10, [1.0, 0.0]), (10, None), (11, [1e300, 1.0])]
