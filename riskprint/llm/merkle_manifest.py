@@ -159,6 +159,22 @@ def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
 
 
+def is_proven(root: str, proof: str = "proof", fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a row belongs under a published ``root``, judged by its own fields and its ``proof`` from an ``audit``.
+
+    This needs neither the manifest nor a shuffle, so it suits any extract of a corpus and works on streams.
+    It is false for a null or damaged proof. The empty proof is that of a corpus's only row.
+    """
+
+    def climbed(digest: Column, step: Column) -> Column:
+        before, after = step["before"], step["after"]
+        # Only whole digests may surround the hash, or a text that quotes a foreign row's hash could prove that row.
+        whole = (F.length(before) % 64 == 0) & (F.length(after) % 64 == 0) & ~F.concat(before, after).rlike("[^0-9a-f]")
+        return F.when(whole, F.sha2(F.concat(before, digest, after), 256))
+
+    return F.coalesce(F.aggregate(proof, _hex(leaf_digest(fields)), climbed) == root, F.lit(False))
+
+
 def differences(manifest: Manifest, docs: DataFrame) -> DataFrame:
     """Each ``doc_id`` and ``leaf`` that a copy holds more or less often than the manifest, by a ``surplus`` of rows."""
     copy = docs.select("doc_id", leaf_digest(manifest.fields).alias("digest"), F.lit(1).alias("surplus"))

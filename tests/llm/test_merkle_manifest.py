@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskprint.llm import merkle_manifest
-from riskprint.llm.merkle_manifest import audit, differences, read_manifest, write_manifest
+from riskprint.llm.merkle_manifest import audit, differences, is_proven, read_manifest, write_manifest
 from riskprint.llm.tables import SCHEMAS
 from tests.helpers import records
 from tests.llm.corpora import ODD_TEXTS
@@ -110,6 +110,21 @@ def test_a_hot_source_is_numbered_by_several_tasks(saved):
     assert tasks.distinct().count() >= 3
 
 
+def test_an_extract_is_checked_by_its_proofs_and_the_root_alone(spark):
+    # Made-up forgeries: a changed text, a borrowed proof, damaged ones, and a row whose hash a genuine text quotes.
+    foreign = (7, "never published", "en", "z", 15)
+    quoting = (500, plain_leaf(foreign), "en", "z", 64)
+    rows, _, (root, *_), proofs = zip(*plain_manifest([*ROWS, quoting]))
+    through_quote = (("3:5001:z2:en2:6464:", ""), *proofs[rows.index(quoting)])
+    assert plain_fold(plain_leaf(foreign), through_quote) == root
+    forged = [(rows[0][0], "changed", *rows[0][2:], proofs[0]), (*foreign, through_quote)]
+    forged += [(*rows[0], proof) for proof in (proofs[1], proofs[0][:-1], (), None, [None], [(None, "")])]
+
+    schema = f"{SCHEMAS['documents']}, proof array<struct<before: string, after: string>>"
+    extract = spark.createDataFrame([*((*row, proof) for row, proof in zip(rows, proofs)), *forged], schema)
+    assert [proven for proven, in extract.select(is_proven(root)).collect()] == [True] * len(rows) + [False] * 8
+
+
 def test_added_lost_and_repeated_rows_are_differences(spark, saved):
     added = (999, "new", "en", "z", 3)
     found = differences(saved, table_of(spark, [*ROWS[1:], ROWS[5], added])).collect()
