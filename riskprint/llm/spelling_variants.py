@@ -7,6 +7,7 @@ that removes the false ones. A filter has no false negatives, so the result is e
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskprint.llm.arrays import GOLDEN, mix, run_offsets
@@ -29,6 +30,7 @@ from riskprint.session import materialize, shuffle_width
 LATIN_RUNS = r"[A-Za-zÀ-ÿ]+"
 
 _PROBES_AT_ONCE = 1 << 16
+_TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Row numbers, and for each a word in a matrix of code points.
 _Words = tuple[np.ndarray, np.ndarray]
@@ -58,9 +60,11 @@ def letter_runs(docs: DataFrame, pattern: str = LATIN_RUNS) -> DataFrame:
 
     Null and empty texts have none. Every row counts, also a repeated one or one with a null id.
     """
-    folded = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    words = F.explode(F.regexp_extract_all(folded, F.lit(pattern), 0))
-    return ids_and_texts(docs).select("doc_id", words.alias("word"))
+    return ids_and_texts(docs).select("doc_id", F.explode(_runs(pattern)).alias("word"))
+
+
+def _runs(pattern: str) -> Column:
+    return F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(pattern), 0)
 
 
 def group_spellings(occurrences: DataFrame, search: VariantSearch = VariantSearch()) -> DataFrame:
@@ -94,6 +98,40 @@ def group_spellings(occurrences: DataFrame, search: VariantSearch = VariantSearc
         return materialize(words.join(roots, "word", "left").select("word", "form", root, "n", "n_near", "form_n"))
 
 
+def respell(docs: DataFrame, groups: DataFrame, pattern: str = LATIN_RUNS) -> DataFrame:
+    """Each row's ``doc_id``, its ``text`` with every ``word`` of ``groups`` spelled as its ``root``, and ``n_changed``.
+
+    Rare true words have roots too, so filter the groups to the variants that you trust first. A word in capitals
+    or with a capital at its start stays so. ``pattern`` must mean the same to Java and to Python.
+
+    Every row is returned, also a repeated one or one with a null id, and a null text comes back empty. Of several
+    roots for a word the least is taken. Texts may be of any length, and other columns are not read.
+    """
+
+    def respelled(rows: pa.RecordBatch) -> dict:
+        pairs = zip(rows["text"].to_pylist(), rows["changes"].to_pylist())
+        texts, counts = zip(*(_respelled(text, dict(own), pattern) if own else (text, 0) for text, own in pairs))
+        return {"doc_id": rows["doc_id"], "text": list(texts), "n_changed": list(counts)}
+
+    texts = ids_and_texts(docs).withColumn("digest", F.xxhash64("text"))
+    variants = groups.where("word != root").groupBy("word").agg(F.min("root").alias("root"))
+    words = texts.select("digest", F.explode(F.array_distinct(_runs(pattern))).alias("word"))
+    held = salted_join(words, variants, "word")
+    changes = materialize(held.groupBy("digest").agg(F.collect_set(F.array("word", "root")).alias("changes")))
+    schema = "doc_id long, text string, n_changed long"
+    return map_chunks(salted_join(texts, changes, "digest", "left"), respelled, schema)
+
+
+def _respelled(text: str, roots: dict[str, str], pattern: str) -> tuple[str, int]:
+    parts, done = [], 0
+    for run in re.finditer(pattern, text):
+        if root := roots.get(run[0].translate(_TO_LOWER)):
+            capitals = len(root) if run[0].isupper() else int(run[0][0].isupper())
+            parts.append(text[done : run.start()] + root[:capitals].upper() + root[capitals:])
+            done = run.end()
+    return "".join(parts) + text[done:], len(parts)
+
+
 def near_pairs(work: Workspace, vocabulary: DataFrame, search: VariantSearch) -> DataFrame:
     """Every two words that are one edit apart, once: ``word`` and ``other`` with their counts ``n`` and ``other_n``.
 
