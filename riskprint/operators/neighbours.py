@@ -7,7 +7,8 @@ size however large the table is, so a vector costs about ``depth * cell_rows`` c
 no index is collected or broadcast.
 
 Tasks compare bounded blocks of vectors in memory and emit only each vector's best, and crowded cells
-are split into several blocks on both sides.
+are split into several blocks on both sides. A vector's own cell is searched first, and the others
+report only what is at least as near as the last that it found there.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from riskprint.session import materialize, ship_package, shuffle_width
 SIMILARITIES_AT_ONCE = 1 << 18
 ROUNDING = 1e-12
 
-_FOUND = "apply_no bigint, comparisons bigint, nearest array<struct<remoteness: double, neighbour_no: bigint>>"
+_FOUND = "apply_no bigint, nearest array<struct<remoteness: double, neighbour_no: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -64,11 +65,11 @@ def nearest_neighbours(
     top = int((at_or_above > beam).sum())
     placed = points.withColumns({"cells": F.array(F.lit(0).cast("bigint")), "comparisons": F.lit(0)})
     for level in range(top, 0, -1):
-        found = _nearest_in_cells(placed, level, size, beam, search.block_rows)
+        found = _nearest_in_cells(placed, level, top, size, beam, search.block_rows)
         cells = found.select("apply_no", "comparisons", F.col("nearest.neighbour_no").alias("cells"))
         placed = materialize(points.join(cells, "apply_no"))
 
-    found = _nearest_in_cells(placed, 0, size, k + 1, search.block_rows)
+    found = _nearest_in_cells(placed, 0, top, size, k + 1, search.block_rows)
     others = F.slice(F.filter("nearest", lambda one: one["neighbour_no"] != F.col("apply_no")), 1, k)
     ranked = found.select("apply_no", "comparisons", F.posexplode(others).alias("place", "one"))
     rank, similarity = F.col("place") + 1, 0.0 - F.col("one.remoteness")
@@ -89,19 +90,19 @@ def _levels(points: DataFrame, k: int, search: NeighbourSearch) -> DataFrame:
     return findable.select("apply_no", F.when(F.col("place") == 1, drawn).otherwise(0).alias("level"))
 
 
-def _nearest_in_cells(placed: DataFrame, level: int, size: int, count: int, block_rows: int) -> DataFrame:
-    """For each point, the ``count`` ``nearest`` points of ``level`` whose own first cell is one of its ``cells``."""
+def _nearest_in_cells(placed: DataFrame, level: int, top: int, size: int, count: int, block_rows: int) -> DataFrame:
+    """For each point, the ``count`` ``nearest`` points of ``level`` whose own first cell is one of its ``cells``.
+
+    At the ``top`` level there is only one cell.
+    """
     visits = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
-    so_far = F.when(F.col("visit") == 0, F.col("comparisons")).otherwise(0).alias("comparisons")
-    probes = visits.select("apply_no", "vector", "cell", so_far)
-    is_member = (F.col("visit") == 0) & (F.col("level") >= level)
+    at_home, is_member = F.col("visit") == 0, (F.col("visit") == 0) & (F.col("level") >= level)
     members = visits.where(is_member).select("apply_no", "vector", "cell")
-    sizes = {"rows": F.count("*"), "columns": F.count_if(is_member)}
-    blocks = [F.ceil(rows / block_rows).alias(name) for name, rows in sizes.items()]
-    crowded = lookup_table(visits.groupBy("cell").agg(*blocks).where("rows > 1"))
+    sizes = lookup_table(visits.groupBy("cell").agg(F.count("*").alias("rows"), F.count_if(is_member).alias("columns")))
+    crowded = lookup_table(sizes.where(F.col("rows") > block_rows))
 
     def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
-        own_blocks, other_blocks = (F.greatest(f"{name}s", F.lit(1)) for name in (own, other))
+        own_blocks, other_blocks = (F.expr(f"greatest(ceil(`{name}s` / {block_rows}), 1)") for name in (own, other))
         own_block = F.pmod(F.hash("apply_no"), own_blocks)
         every_block = F.explode(F.sequence(F.lit(0), other_blocks - 1))
         split = side.join(crowded, "cell", "left").select(*side.columns, own_block.alias(own), every_block.alias(other))
@@ -109,35 +110,59 @@ def _nearest_in_cells(placed: DataFrame, level: int, size: int, count: int, bloc
         keys = ["cell", "row", "column"]
         return split.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys)
 
-    # The two sides of a cogroup may not share columns, so one gets new ones of the same names.
-    meetings = in_blocks(probes, "row", "column").cogroup(in_blocks(members.toDF(*members.columns), "column", "row"))
-    found = meetings.applyInArrow(lambda asking, offered: _best(asking, offered, size, count), _FOUND)
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count)
-    return found.groupBy("apply_no").agg(nearest.alias("nearest"), F.sum("comparisons").alias("comparisons"))
+    def searched(asking: DataFrame) -> DataFrame:
+        probes = in_blocks(asking.select("apply_no", "vector", "cell", "floor"), "row", "column")
+        # The two sides of a cogroup may not share columns, so one gets new ones of the same names.
+        meetings = probes.cogroup(in_blocks(members.toDF(*members.columns), "column", "row"))
+        return meetings.applyInArrow(lambda asking, offered: _best(asking, offered, size, count), _FOUND)
+
+    found = searched(visits.where(at_home).withColumn("floor", F.lit(-1.0)))
+    if level < top:
+        found = materialize(found)
+        last = F.when(F.size("nearest") == count, -F.array_max("nearest.remoteness"))
+        floors = found.groupBy("apply_no").agg(F.max(last).alias("floor"))
+        away = placed.join(floors, "apply_no", "left").select("*", F.posexplode("cells").alias("visit", "cell"))
+        found = found.union(searched(away.where(~at_home).fillna({"floor": -1.0})))
+
+    so_far = (F.max("comparisons") + F.sum("columns")).alias("comparisons")
+    both = found.unionByName(visits.join(sizes, "cell").groupBy("apply_no").agg(so_far), allowMissingColumns=True)
+    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count).alias("nearest")
+    # A point's rows lie in different tasks, so there is nothing to merge before the shuffle.
+    gathered = both.repartition(shuffle_width(placed.sparkSession), "apply_no").groupBy("apply_no")
+    return gathered.agg(nearest, F.sum("comparisons").alias("comparisons"))
 
 
 def _best(probes: pa.Table, members: pa.Table, size: int, count: int) -> pa.Table:
-    """Each probe's ``count`` best members. Remoteness is the negated cosine, so the best sort first."""
+    """Each probe's ``count`` best members among those that reach its ``floor``, and no row if none does.
+
+    Remoteness is the negated cosine, so the best sort first.
+    """
     asking, offered = (_units(side["vector"].combine_chunks(), size) for side in (probes, members))
-    numbers, count = members["apply_no"].to_numpy(), min(count, len(offered))
-    chosen, cosines = np.zeros((len(asking), count), np.int64), np.zeros((len(asking), count))
+    numbers, floors = members["apply_no"].to_numpy(), probes["floor"].to_numpy()
+    chosen, cosines, found = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(len(asking), np.int64)
     step = max(16, SIMILARITIES_AT_ONCE // max(len(offered), 1))
-    for start in range(0, len(asking) if count else 0, step):
+    for start in range(0, len(asking) if len(offered) else 0, step):
         rows = slice(start, start + step)
         similarities = asking[rows] @ offered.T
-        needed = np.partition(similarities, -count, axis=1)[:, [-count]] - ROUNDING
-        probe, member = np.divmod(np.flatnonzero(similarities >= needed), len(offered))
+        near = similarities >= floors[rows, None] - ROUNDING
+        if len(many := np.flatnonzero(near.sum(axis=1) > count)):
+            rivals = similarities[many]
+            near[many] = rivals >= np.partition(rivals, -count, axis=1)[:, [-count]] - ROUNDING
+        probe, member = np.divmod(np.flatnonzero(near), len(offered))
         # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
         exact = np.einsum("ij,ij->i", asking[rows][probe], offered[member]).clip(-1, 1)
-        best = probe.searchsorted(np.arange(len(similarities)))[:, None] + np.arange(count)
-        if len(probe) > best.size:
+        sizes = np.bincount(probe, minlength=len(near))
+        best = np.flatnonzero(np.arange(len(probe)) - (sizes.cumsum() - sizes)[probe] < count)
+        if len(probe) > len(best):
             best = np.lexsort((numbers[member], -exact, probe))[best]
-        chosen[rows], cosines[rows] = numbers[member[best]], exact[best]
-
-    pairs = pa.StructArray.from_arrays([-cosines.ravel(), chosen.ravel()], ["remoteness", "neighbour_no"])
-    nearest = pa.ListArray.from_arrays(np.arange(len(asking) + 1) * count, pairs)
-    comparisons = probes["comparisons"].to_numpy().astype(np.int64) + len(offered)
-    return pa.table({"apply_no": probes["apply_no"], "comparisons": comparisons, "nearest": nearest})
+        found[rows] = np.minimum(sizes, count)
+        chosen.append(numbers[member[best]])
+        cosines.append(exact[best])
+
+    columns = [-np.concatenate(cosines), np.concatenate(chosen)]
+    pairs = pa.StructArray.from_arrays(columns, ["remoteness", "neighbour_no"])
+    nearest = pa.ListArray.from_arrays(np.append(0, found.cumsum()), pairs)
+    return pa.table({"apply_no": probes["apply_no"], "nearest": nearest}).filter(found > 0)
 
 
 def _units(vectors: pa.Array, size: int) -> np.ndarray:

@@ -72,6 +72,13 @@ def test_a_search_through_several_levels_finds_nearly_all_neighbours(spark):
     assert np.mean(neighbour_table(found, 3)[3] >= np.sort(vectors @ vectors.T)[:, [-4]] - 1e-9) > 0.95
 
 
+def test_cells_split_into_blocks_give_the_same_neighbours_and_comparisons(spark):
+    vectors = as_frame(spark, units(np.random.default_rng(5).normal(size=(500, 5))))
+    searches = (NeighbourSearch(depth=4, cell_rows=25, block_rows=rows) for rows in (12, 10_000))
+    split, whole = (sorted(nearest_neighbours(vectors, 5, 3, search).collect()) for search in searches)
+    assert split == whole and len(whole) == 1_500 and max(row.comparisons for row in whole) < 500
+
+
 def test_with_few_applications_all_others_are_neighbours(spark):
     own, _, neighbours, similarities = neighbour_table(
         nearest_neighbours(as_frame(spark, [[1, 0], [-1, 0], [0, 0], [0, 2]]), 2), 2
