@@ -4,7 +4,7 @@ One vector in ``cell_rows`` is a pivot, one pivot in ``cell_rows`` is a pivot of
 Each belongs to the cell of its nearest pivot one level up. A search descends from the top: at every
 level it looks through the cells of the ``depth`` nearest pivots that it found above. Cells keep their
 size however large the table is, so a vector costs about ``depth * cell_rows`` comparisons per level, and
-no index is collected or broadcast.
+no index is collected or broadcast. The depth grows with the fourth root of the number of cells.
 
 Tasks compare bounded blocks of vectors in memory and emit only each vector's best, and crowded cells
 are split into several blocks on both sides. A vector's own cell is searched first, and the others
@@ -31,6 +31,9 @@ from riskprint.session import materialize, ship_package, shuffle_width
 SIMILARITIES_AT_ONCE = 1 << 18
 ROUNDING = 1e-12
 
+# The number of cells up to which a search's own depth is used.
+CELLS_AT_DEPTH = 500
+
 _FOUND = "apply_no bigint, nearest array<struct<remoteness: double, neighbour_no: bigint>>"
 
 
@@ -47,6 +50,14 @@ class NeighbourSearch:
         if min(self.depth, self.cell_rows - 1, self.block_rows) < 1:
             raise ValueError("depth and block_rows must be positive, and cell_rows at least 2")
 
+    def depth_among(self, cells: int) -> int:
+        """How many of so many cells are searched.
+
+        The more cells there are, the more of them border on each, so a fixed depth would find ever fewer
+        neighbours. This growth keeps the share found steady for app vectors of 16 values.
+        """
+        return math.ceil(self.depth * max(cells / CELLS_AT_DEPTH, 1) ** 0.25)
+
 
 def nearest_neighbours(
     vectors: DataFrame, size: int, k: int = 10, search: NeighbourSearch = NeighbourSearch()
@@ -60,7 +71,8 @@ def nearest_neighbours(
     points = materialize(points.join(_levels(points, k, search), "apply_no", "left"))
 
     # A level whose pivots would all be searched anyway is skipped, so the descent starts in one cell.
-    beam, per_level = max(search.depth, k + 1), dict(points.dropna().groupBy("level").count().collect())
+    per_level = dict(points.dropna().groupBy("level").count().collect())
+    beam = max(search.depth_among(sum(pivots for level, pivots in per_level.items() if level > 0)), k + 1)
     at_or_above = np.cumsum([per_level.get(level, 0) for level in range(max(per_level, default=0), 0, -1)])
     top = int((at_or_above > beam).sum())
     placed = points.withColumns({"cells": F.array(F.lit(0).cast("bigint")), "comparisons": F.lit(0)})

@@ -79,6 +79,10 @@ def test_cells_split_into_blocks_give_the_same_neighbours_and_comparisons(spark)
     assert split == whole and len(whole) == 1_500 and max(row.comparisons for row in whole) < 500
 
 
+def test_sixteen_times_the_cells_are_searched_twice_as_deep():
+    assert [NeighbourSearch().depth_among(cells) for cells in (0, 500, 8_000, 128_000)] == [16, 16, 32, 64]
+
+
 def test_with_few_applications_all_others_are_neighbours(spark):
     own, _, neighbours, similarities = neighbour_table(
         nearest_neighbours(as_frame(spark, [[1, 0], [-1, 0], [0, 0], [0, 2]]), 2), 2
