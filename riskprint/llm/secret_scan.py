@@ -32,21 +32,25 @@ Span = tuple[str, int, int, float]
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """A run of ``min_length`` key characters is ``random`` if its log-likelihood ratio reaches both limits."""
+    """A run of ``min_length`` key characters is ``random`` if its log-likelihood ratio reaches both limits.
+
+    The span of an assignment is its value or, with ``whole_matches``, all from its name to the end of that value.
+    """
 
     models: CharacterModels
     min_length: int = 16
     min_bits: float = 12.0
     min_bits_per_character: float = 0.4
+    whole_matches: bool = False
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """For each text its secrets' kind, start, end and ratio, ordered by start and then as in ``KINDS``."""
         strings = texts.to_pylist()
         shaped = [(number, *match) for number, text in enumerate(strings) for match in _known_shapes(text)]
-        ratios = self.models.score(pa.array([strings[text][start:end] for text, _, start, end in shaped], pa.string()))
+        ratios = self.models.score(pa.array([match[group] for *_, match, group in shaped], pa.string()))
         found: list[list[Span]] = [[] for _ in strings]
-        for (text, *span), bits in zip(shaped, ratios.tolist()):
-            found[text].append((*span, bits))
+        for (text, kind, match, group), bits in zip(shaped, ratios.tolist()):
+            found[text].append((kind, *match.span(0 if self.whole_matches else group), bits))
         for text, *span in self._random_strings(texts):
             found[text].append(("random", *span))
         return [list(_without_covered(spans)) for spans in found]
@@ -94,11 +98,11 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET
     return docs.withColumn("text", F.coalesce(redacted(whole_text()), "text"))
 
 
-def _known_shapes(text: str) -> Iterator[tuple[str, int, int]]:
+def _known_shapes(text: str) -> Iterator[tuple[str, re.Match, int]]:
     for kind, pattern, group, least in _PATTERNS:
         for match in pattern.finditer(text):
             if len(match[group]) >= least:
-                yield kind, *match.span(group)
+                yield kind, match, group
 
 
 def _without_covered(spans: list[Span]) -> Iterator[Span]:

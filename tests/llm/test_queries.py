@@ -83,7 +83,7 @@ def test_secrets_of_known_shapes_match_a_plain_scan(spark, medium_dir):
     for row in found:
         spans = []
         for kind, (pattern, least) in shapes.items():
-            own = [(kind, *one.span(1)) for one in re.finditer(pattern, texts[row.doc_id]) if len(one[1]) >= least]
+            own = [(kind, *one.span()) for one in re.finditer(pattern, texts[row.doc_id]) if len(one[1]) >= least]
             assert len(own) == row[f"n_{kind}"]
             spans += own
         known = [f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda span: span[1])]
@@ -91,6 +91,15 @@ def test_secrets_of_known_shapes_match_a_plain_scan(spark, medium_dir):
         assert hashlib.sha256(",".join(known).encode()).hexdigest() == row.base_sha256
 
 
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    # The keys are made up for the test.
+    text = f"é😀 Token = '{'0a' * 16}' passwd=short AKIA{'Q7' * 6}"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    spans = "assign:3:44,hex:12:44,access:59:75"
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row[:6] == (1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)
+
+
 def test_secrets_are_redacted_in_documents_without_a_length(spark):
     # The password is made up for the test.
     docs = spark.createDataFrame([(1, "passwd: hunter2hunter2")], "doc_id long, text string")
