@@ -12,28 +12,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskprint.llm.arrays import offsets_of, owners, ranges
-from riskprint.llm.texts import ALPHANUMERIC, Words, chunks, prepare_session, split_words, whole_text
+from riskprint.llm.arrays import offsets_of, owners, pack, ranges, run_offsets, unpack
+from riskprint.llm.texts import ALPHANUMERIC, Words, chunks, map_chunks, prepare_session, split_words, whole_text
+from riskprint.llm.workspace import Workspace, broadcast_if_few, workspace
 from riskprint.operators.task_sums import sum_over_tasks
-from riskprint.session import materialize, shuffle_width
+from riskprint.session import core_count, shuffle_width
 
 _OVERSAMPLING = 8
-_PASSAGES_PER_TASK = 12_500
+_LEAST_PASSAGES_PER_TASK = 100_000
+
+# The bytes of stored terms that are multiplied at a time, and the vectors that are added up within the cache.
+_MULTIPLIED_BYTES, _VECTORS_AT_ONCE = 1 << 19, 1 << 9
 
 
 @dataclass(frozen=True)
 class Reduction:
     """How passages are cut and reduced.
 
-    A passage has twice ``stride`` words, and one starts at every ``stride``. The SVD is fitted on the focus
-    texts and on whole documents, picked by a hash of their text, that hold about ``sample_passages``.
+    A passage has twice ``stride`` words, and one starts at every ``stride``.
     """
 
     stride: int = 12
     term_bits: int = 15
     rank: int = 128
     power_iterations: int = 2
-    sample_passages: int = 50_000
     seed: int = 42
 
 
@@ -84,28 +86,29 @@ class LatentSpace(NamedTuple):
 def fit_latent_space(docs: DataFrame, focus: DataFrame, reduction: Reduction = Reduction()) -> LatentSpace:
     """Weigh terms by their rarity in all passages of ``docs``, and find the leading right singular vectors.
 
-    The matrix has a unit TF-IDF row per passage. The ``focus`` texts, which will be searched for, weigh
-    together at least as much as the corpus, so that the space keeps their rare words. The matrix stays on
-    the executors; each pass multiplies a thin basis by it and by its transpose (Halko and others, 2011).
+    The matrix has a unit TF-IDF row for every passage of every distinct text. The ``focus`` texts, which will be
+    searched for, weigh together at least as much as the corpus, so that the space keeps their rare words. The matrix
+    stays on the executors; each pass multiplies a thin basis by it and by its transpose (Halko and others, 2011).
     """
     prepare_session(docs.sparkSession)
     texts, focus = docs.select(whole_text().alias("text")), focus.select(whole_text().alias("text"))
     frequencies, passages = _passage_frequencies(texts, reduction)
     idf = np.append(np.log((passages + 2) / (frequencies + 1)), 0).astype(np.float32)
 
-    share = min(reduction.sample_passages / max(passages, 1), 1)
-    sampled = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < share * (1 << 40)).distinct()
     in_focus = _passage_frequencies(focus, reduction)[1]
-    boost = max(share * passages / max(in_focus, 1), 1.0)
-    tasks = max(math.ceil((share * passages + in_focus) / _PASSAGES_PER_TASK), 1)
-    weighted = sampled.withColumn("weight", F.lit(1.0)).union(focus.withColumn("weight", F.lit(boost)))
-    rows = materialize(weighted.repartitionById(tasks, F.hash("text")).sortWithinPartitions("text", "weight"))
+    focus = focus.withColumn("weight", F.lit(max(passages / max(in_focus, 1), 1.0)))
+    # Every task adds a whole basis to the sum, so there are no more of them than cores.
+    tasks = min(max(math.ceil((passages + in_focus) / _LEAST_PASSAGES_PER_TASK), 1), core_count(docs.sparkSession))
 
     width = min(reduction.rank + _OVERSAMPLING, len(idf))
     basis = np.random.default_rng(reduction.seed).standard_normal((len(idf), width), np.float32)
-    for _ in range(reduction.power_iterations):
-        basis = _orthonormal(_gram_product(rows, tasks, basis, idf, reduction))
-    energies, turn = np.linalg.eigh((basis.T @ _gram_product(rows, tasks, basis, idf, reduction)).astype(np.float64))
+    with workspace(docs.sparkSession, "latent-space") as work:
+        weighted = _distinct(work, texts).withColumn("weight", F.lit(1.0)).union(focus)
+        rows = work.keep(_matrix(weighted, idf, reduction)).coalesce(tasks)
+        for _ in range(reduction.power_iterations):
+            basis = _orthonormal(_gram_product(rows, tasks, basis, idf, reduction))
+        reduced = basis.T @ _gram_product(rows, tasks, basis, idf, reduction)
+    energies, turn = np.linalg.eigh(reduced.astype(np.float64))
     leading = np.argsort(-energies)[: reduction.rank]
     leading = leading[energies[leading] >= 1e-5 * energies.max()]
     term_vectors = basis @ turn[:, leading].astype(np.float32)
@@ -138,25 +141,81 @@ def _passage_frequencies(texts: DataFrame, reduction: Reduction) -> tuple[np.nda
     return counts[:-1], int(counts[-1])
 
 
+def _distinct(work: Workspace, texts: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those with copies are shuffled for that, while they are few."""
+    hashed = texts.withColumn("digest", F.xxhash64("text"))
+    repeated = broadcast_if_few(work.keep(hashed.groupBy("digest").count().where("count > 1").select("digest")))
+    single, copied = (hashed.join(repeated, "digest", how).select("text") for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct())
+
+
+def _matrix(weighted: DataFrame, idf: np.ndarray, reduction: Reduction) -> DataFrame:
+    """Each text's terms as ``halves``, and as ``scales`` the weight over the squared norm of the passage from each.
+
+    No passage starts at a text's last half, so its scale is zero and texts can be laid end to end.
+    """
+    term_type = np.min_scalar_type(len(idf) - 1)
+
+    def cut(rows: pa.RecordBatch) -> dict:
+        passages = cut_passages(rows["text"], reduction)
+        terms = np.sort(passages.terms())
+        places = np.arange(terms.shape[1], dtype=np.int32)
+        earlier_equals = places - np.maximum.accumulate(places * (np.diff(terms, prepend=np.int32(-1)) > 0), axis=1)
+        # The square of a term's count is the sum of so many odd numbers.
+        squared_norms = np.maximum(((2 * earlier_equals + 1) * idf[terms] ** 2).sum(axis=1), 1e-12)
+        scales = np.zeros(len(passages.halves), np.float32)
+        scales[passages.half] = rows["weight"].to_numpy()[passages.text] / squared_norms
+        counts = np.bincount(passages.text, minlength=len(rows))
+        offsets = offsets_of(counts + (counts > 0))
+        halves = pack(passages.halves.astype(term_type).ravel(), offsets * reduction.stride)
+        return {"halves": halves, "scales": pack(scales, offsets)}
+
+    return map_chunks(weighted, cut, "halves binary, scales binary")
+
+
 def _gram_product(rows: DataFrame, tasks: int, basis: np.ndarray, idf: np.ndarray, reduction: Reduction) -> np.ndarray:
-    """``A' W A basis``, for the TF-IDF matrix ``A`` of the passages of ``rows`` and their weights ``W``."""
-    shape, shared = basis.T.shape, rows.sparkSession.sparkContext.broadcast(basis * idf[:, None])
+    """``A' W A basis``, for the TF-IDF matrix ``A`` and the weights ``W`` that ``rows`` hold.
+
+    Two passages share each half, which is multiplied once for both.
+    """
+    shape, shared = basis.shape, rows.sparkSession.sparkContext.broadcast(basis * idf[:, None])
+    term_type = np.min_scalar_type(len(idf) - 1)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         product = np.zeros(shape, np.float32)
         for batch in batches:
-            for some in (batch[part] for part in chunks(batch["text"])):
-                passages = cut_passages(some["text"], reduction)
-                terms = passages.terms()
-                repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-                squared_norms = np.maximum((repeats * idf[terms] ** 2).sum(axis=1), 1e-12)
-                projected = sum(shared.value[column] for column in terms.T)
-                projected = projected.T * (some["weight"].to_numpy()[passages.text] / squared_norms)
-                for sums, values in zip(product, projected):
-                    sums += np.bincount(terms.ravel(), np.repeat(values, terms.shape[1]), len(idf))
-        return np.multiply(product, idf, out=product)
+            for some in (batch[part] for part in chunks(batch["halves"], _MULTIPLIED_BYTES)):
+                halves = unpack(some["halves"], term_type)[0].reshape(-1, reduction.stride)
+                vectors = np.empty((len(halves), shape[1]), np.float32)
+                for part, sums in _row_sums(shared.value, halves):
+                    vectors[part] = sums
+                projected = vectors[:-1] + vectors[1:]
+                projected *= unpack(some["scales"], np.float32)[0][:-1, None]
+                vectors[:-1], vectors[-1:] = projected, 0
+                vectors[1:] += projected
+                _add_to_terms(product, halves, vectors)
+        return np.multiply(product, idf[:, None], out=product)
 
     try:
-        return sum_over_tasks(rows, multiply, basis.size, tasks, np.float32, max_fetched_values=0).reshape(shape).T
+        return sum_over_tasks(rows, multiply, basis.size, tasks, np.float32, max_fetched_values=0).reshape(shape)
     finally:
         shared.destroy()
+
+
+def _row_sums(vectors: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For a few rows of ``chosen`` at a time, the sum of the ``vectors`` that each names."""
+    step = max(_VECTORS_AT_ONCE // chosen.shape[1], 1)
+    for part in (slice(start, start + step) for start in range(0, len(chosen), step)):
+        yield part, vectors.take(chosen[part].T, axis=0).sum(axis=0)
+
+
+def _add_to_terms(product: np.ndarray, halves: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each half's vector to the rows of all its terms. Terms that occur equally often are summed together."""
+    order = np.argsort(halves.ravel(), kind="stable")
+    terms, holders = halves.ravel()[order], order // halves.shape[1]
+    runs = run_offsets(terms)
+    counts = np.diff(runs)
+    for count in np.unique(counts).tolist():
+        starts = runs[:-1][counts == count]
+        for part, sums in _row_sums(vectors, holders[starts[:, None] + np.arange(count)]):
+            product[terms[starts[part]]] += sums

@@ -80,6 +80,17 @@ def test_the_singular_values_are_those_of_the_dense_matrix(spark):
     assert np.allclose(space.singular_values[:10], exact[:10], rtol=0.02)
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space_and_copies_count_once(spark):
+    texts = [prose(100 + seed % 3, seed) for seed in range(2_500)]
+    reduction = Reduction(stride=2, term_bits=6, rank=65)
+    docs = documents(spark, enumerate([*texts, *texts[:500], "", None]))
+    space = fit_latent_space(docs, documents(spark, []), reduction)
+    terms = cut_passages(pa.array(texts), reduction).terms()
+    matrix = (terms[:, :, None] == np.arange(65)).sum(axis=1) * space.idf.astype(float)
+    exact = np.linalg.svd(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), compute_uv=False)
+    assert len(terms) > 120_000 and np.allclose(space.singular_values[:40], exact[:40], rtol=1e-3)
+
+
 def test_copies_and_paraphrases_are_recalled_and_clean_documents_left_alone(spark):
     items = [prose(15 + seed % 45, seed) for seed in range(400)]
 
