@@ -6,6 +6,7 @@ costs a task no more than a rare one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 
 from riskprint.functions.basic import day_of, month_of, total
 from riskprint.operators.encoding import NAMES
-from riskprint.session import materialize
+from riskprint.session import core_count, materialize
 from riskprint.tokens import FIRST_APP_TOKEN, SPECIAL_NAMES
 from riskprint.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary
 
 # An app needs this many occurrences to get a token; the size limit includes the special tokens.
 MIN_COUNT, MAX_SIZE = 200, 10_000
 
+# A task holds the pairs of app and application that so many lists give.
+LISTS_PER_TASK = 25_000
+
 
 def name_counts(lists: DataFrame, names: str = NAMES) -> DataFrame:
     """The ``occurrences`` of every ``app``, with one row for the null names if there are any."""
@@ -29,14 +33,20 @@ def name_counts(lists: DataFrame, names: str = NAMES) -> DataFrame:
     return entries.groupBy("app").agg(F.count("_place").alias("occurrences")).where(F.col("occurrences") > 0)
 
 
-def app_reach(lists: DataFrame, names: str = NAMES) -> DataFrame:
-    """Every app's ``occurrences``, the ``lists`` that hold it and their distinct ``applications``."""
+def app_reach(lists: DataFrame, names: str = NAMES, lists_per_task: int = LISTS_PER_TASK) -> DataFrame:
+    """Every app's ``occurrences``, the ``lists`` that hold it and their distinct ``applications``.
+
+    Nearly all pairs of app and application differ, so merging them where they are read would only fill memory.
+    They are dealt out first, to a number of tasks that grows with the lists.
+    """
+    tasks = max(math.ceil(lists.count() / lists_per_task), core_count(lists.sparkSession))
     ordered = lists.select("apply_no", F.sort_array(names).alias("_names"))
     entries = ordered.select("*", F.posexplode_outer("_names").alias("_place", "app")).where(F.col("app").isNotNull())
     is_first_in_list = ~F.get("_names", F.col("_place") - 1).eqNullSafe(F.col("app"))
-    return entries.groupBy("app").agg(
+    pairs = entries.select("app", "apply_no", is_first_in_list.alias("_is_first")).repartition(tasks, "app", "apply_no")
+    return pairs.groupBy("app").agg(
         F.count("*").alias("occurrences"),
-        F.count_if(is_first_in_list).alias("lists"),
+        F.count_if("_is_first").alias("lists"),
         F.count_distinct("apply_no").alias("applications"),
     )
 
