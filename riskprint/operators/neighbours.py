@@ -3,29 +3,33 @@
 One vector in ``cell_rows`` is a pivot, one pivot in ``cell_rows`` is a pivot of the next level, and so on.
 Each belongs to the cell of its nearest pivot one level up. A search descends from the top: at every
 level it looks through the cells of the ``depth`` nearest pivots that it found above. Cells keep their
-size however large the table is, so a vector costs about ``depth * cell_rows`` comparisons per level, and
-no index is collected or broadcast. The depth grows with the fourth root of the number of cells.
+size however large the table is, so a vector costs about ``depth * cell_rows`` comparisons per level.
+The depth grows with the fourth root of the number of cells.
 
-Tasks compare bounded blocks of vectors in memory and emit only each vector's best, and crowded cells
-are split into several blocks on both sides. A vector's own cell is searched first, and the others
-report only what is at least as near as the last that it found there.
+The pivots are broadcast, so the descent moves no rows. The lowest cells are gathered into districts of
+cells that lie close together, and a vector travels once to each district in which it searches, however
+many cells that is. Crowded districts are split into several blocks on both sides. A vector's nearest cell
+is searched first, and the others report only what is at least as near as the last that it found there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskprint.functions.basic import uniform
 from riskprint.functions.vectors import is_nonzero
-from riskprint.model.batches import as_matrix
-from riskprint.operators.joins import lookup_table
-from riskprint.session import materialize, ship_package, shuffle_width
+from riskprint.model.batches import Ragged, as_matrix, as_vectors
+from riskprint.session import core_count, materialize, ship_package, shuffle_width
 
 # How many similarities a task holds at a time, and how far two of them may differ by rounding alone.
 SIMILARITIES_AT_ONCE = 1 << 18
@@ -34,16 +38,27 @@ ROUNDING = 1e-12
 # The number of cells up to which a search's own depth is used.
 CELLS_AT_DEPTH = 500
 
-_FOUND = "apply_no bigint, nearest array<struct<remoteness: double, neighbour_no: bigint>>"
+# A district has so many cells that each gets enough vectors to compare only from several Arrow batches.
+BATCHES_AT_ONCE = 4
+
+_PLACED = "apply_no bigint, vector array<double>, level bigint, cells array<int>, comparisons bigint"
+_NEAREST = "array<struct<remoteness: double, neighbour_no: bigint>>"
+_FOUND = f"apply_no bigint, nearest {_NEAREST}, comparisons bigint, compared bigint"
+
+# Pairs of vectors: the places of the one that asks and of the member, and their cosine.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
-    """A greater ``depth`` finds more true neighbours at a proportional cost. ``block_rows`` affects no result."""
+    """A greater ``depth`` finds more true neighbours at a proportional cost.
+
+    A task holds about ``block_rows`` vectors, which affects no result. Every task also holds one in ``cell_rows``.
+    """
 
     depth: int = 16
     cell_rows: int = 200
-    block_rows: int = 20_000
+    block_rows: int = 1_000_000
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -68,20 +83,22 @@ def nearest_neighbours(
     """
     ship_package(vectors.sparkSession)
     points = materialize(vectors.select("apply_no", "vector")).where(is_nonzero("vector"))
-    points = materialize(points.join(_levels(points, k, search), "apply_no", "left"))
+    levels = materialize(_levels(points, k, search))
 
     # A level whose pivots would all be searched anyway is skipped, so the descent starts in one cell.
-    per_level = dict(points.dropna().groupBy("level").count().collect())
+    per_level = dict(levels.groupBy("level").count().collect())
     beam = max(search.depth_among(sum(pivots for level, pivots in per_level.items() if level > 0)), k + 1)
     at_or_above = np.cumsum([per_level.get(level, 0) for level in range(max(per_level, default=0), 0, -1)])
     top = int((at_or_above > beam).sum())
-    placed = points.withColumns({"cells": F.array(F.lit(0).cast("bigint")), "comparisons": F.lit(0)})
+    pivots, index = materialize(points.join(F.broadcast(levels.where("level > 0")), "apply_no")), []
     for level in range(top, 0, -1):
-        found = _nearest_in_cells(placed, level, top, size, beam, search.block_rows)
-        cells = found.select("apply_no", "comparisons", F.col("nearest.neighbour_no").alias("cells"))
-        placed = materialize(points.join(cells, "apply_no"))
+        index.append(_Cells(_placed(pivots.where(F.col("level") >= level), index, size, beam).toArrow(), size))
 
-    found = _nearest_in_cells(placed, 0, top, size, k + 1, search.block_rows)
+    # Districts are planned a little below the size of a block, since cells vary.
+    width = max(3 * search.block_rows // (4 * search.cell_rows), 1)
+    labels = np.argsort(_in_districts(index[-1].units, width)) if index else None
+    placed = materialize(_placed(points.join(levels, "apply_no", "left"), index, size, beam, labels))
+    found = _nearest_in_districts(placed, width, size, k + 1, search.block_rows)
     others = F.slice(F.filter("nearest", lambda one: one["neighbour_no"] != F.col("apply_no")), 1, k)
     ranked = found.select("apply_no", "comparisons", F.posexplode(others).alias("place", "one"))
     rank, similarity = F.col("place") + 1, 0.0 - F.col("one.remoteness")
@@ -102,79 +119,157 @@ def _levels(points: DataFrame, k: int, search: NeighbourSearch) -> DataFrame:
     return findable.select("apply_no", F.when(F.col("place") == 1, drawn).otherwise(0).alias("level"))
 
 
-def _nearest_in_cells(placed: DataFrame, level: int, top: int, size: int, count: int, block_rows: int) -> DataFrame:
-    """For each point, the ``count`` ``nearest`` points of ``level`` whose own first cell is one of its ``cells``.
-
-    At the ``top`` level there is only one cell.
-    """
-    visits = placed.select("*", F.posexplode("cells").alias("visit", "cell"))
-    at_home, is_member = F.col("visit") == 0, (F.col("visit") == 0) & (F.col("level") >= level)
-    members = visits.where(is_member).select("apply_no", "vector", "cell")
-    sizes = lookup_table(visits.groupBy("cell").agg(F.count("*").alias("rows"), F.count_if(is_member).alias("columns")))
-    crowded = lookup_table(sizes.where(F.col("rows") > block_rows))
-
-    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
-        own_blocks, other_blocks = (F.expr(f"greatest(ceil(`{name}s` / {block_rows}), 1)") for name in (own, other))
-        own_block = F.pmod(F.hash("apply_no"), own_blocks)
-        every_block = F.explode(F.sequence(F.lit(0), other_blocks - 1))
-        split = side.join(crowded, "cell", "left").select(*side.columns, own_block.alias(own), every_block.alias(other))
-        # A fixed number of tasks, since these groups cost far more than their bytes suggest.
-        keys = ["cell", "row", "column"]
-        return split.repartition(shuffle_width(side.sparkSession), *keys).groupBy(*keys)
-
-    def searched(asking: DataFrame) -> DataFrame:
-        probes = in_blocks(asking.select("apply_no", "vector", "cell", "floor"), "row", "column")
-        # The two sides of a cogroup may not share columns, so one gets new ones of the same names.
-        meetings = probes.cogroup(in_blocks(members.toDF(*members.columns), "column", "row"))
-        return meetings.applyInArrow(lambda asking, offered: _best(asking, offered, size, count), _FOUND)
-
-    found = searched(visits.where(at_home).withColumn("floor", F.lit(-1.0)))
-    if level < top:
-        found = materialize(found)
-        last = F.when(F.size("nearest") == count, -F.array_max("nearest.remoteness"))
-        floors = found.groupBy("apply_no").agg(F.max(last).alias("floor"))
-        away = placed.join(floors, "apply_no", "left").select("*", F.posexplode("cells").alias("visit", "cell"))
-        found = found.union(searched(away.where(~at_home).fillna({"floor": -1.0})))
-
-    so_far = (F.max("comparisons") + F.sum("columns")).alias("comparisons")
-    both = found.unionByName(visits.join(sizes, "cell").groupBy("apply_no").agg(so_far), allowMissingColumns=True)
+class _Cells:
+    """Placed points as the members of their first cells, in the order of those."""
+
+    def __init__(self, members: pa.Table, size: int):
+        homes, numbers = pc.list_element(members["cells"], 0).to_numpy(), members["apply_no"].to_numpy()
+        order = np.lexsort((numbers, homes))
+        self.homes, self.numbers, self.units = homes[order], numbers[order], np.empty((len(order), size))
+        places, done = np.argsort(order), 0
+        for vectors in members["vector"].chunks:
+            self.units[places[done : done + len(vectors)]] = _units(vectors, size)
+            done += len(vectors)
+
+    def nearest(self, asking: np.ndarray, cells: Ragged, count: int) -> tuple[_Pairs, np.ndarray]:
+        """Each unit vector's ``count`` best members in its ``cells``, best first, and how many those cells hold."""
+        probes, floors = cells.row_numbers(), np.full(len(asking), -1.0)
+        is_first = np.arange(len(probes)) == cells.starts[probes]
+        best = self._best([*self._near(asking, probes[is_first], cells.values[is_first], floors, count)], count)
+        sizes = np.bincount(best[0], minlength=len(asking))
+        floors[sizes == count] = best[2][sizes.cumsum()[sizes == count] - 1]
+        best = self._best([best, *self._near(asking, probes[~is_first], cells.values[~is_first], floors, count)], count)
+        held = np.bincount(self.homes, minlength=cells.values.max(initial=0) + 1)[cells.values]
+        return best, np.bincount(probes, held, len(asking)).astype(np.int64)
+
+    def _near(
+        self, asking: np.ndarray, probes: np.ndarray, cells: np.ndarray, floors: np.ndarray, count: int
+    ) -> Iterator[_Pairs]:
+        """For each visit of a probe to a cell, the members that reach its floor and are among the best there."""
+        order = np.argsort(cells)
+        visited, firsts = np.unique(cells[order], return_index=True)
+        bounds = (self.homes.searchsorted(visited, side).tolist() for side in ("left", "right"))
+        for visitors, first, end in zip(np.split(probes[order], firsts[1:]), *bounds):
+            offered, step = self.units[first:end], max(16, SIMILARITIES_AT_ONCE // max(end - first, 1))
+            for start in range(0, len(visitors) if len(offered) else 0, step):
+                rows = visitors[start : start + step]
+                own = asking[rows]
+                similarities = own @ offered.T
+                near = similarities >= floors[rows, None] - ROUNDING
+                if len(many := np.flatnonzero(near.sum(axis=1) > count)):
+                    rivals = similarities[many]
+                    near[many] = rivals >= np.partition(rivals, -count, axis=1)[:, [-count]] - ROUNDING
+                probe, member = np.divmod(np.flatnonzero(near), len(offered))
+                # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
+                pairs = rows[probe], member + first, np.einsum("ij,ij->i", own[probe], offered[member]).clip(-1, 1)
+                yield self._best([pairs], count) if len(probe) > 2 * count * len(rows) else pairs
+
+    def _best(self, found: Sequence[_Pairs], count: int) -> _Pairs:
+        """Each probe's ``count`` highest cosines in falling order, ties to the lower number."""
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        probes, members, cosines = map(np.concatenate, zip(none, *found))
+        # Sorting by cosine and then by probe is far faster than by all three keys, and the same without ties.
+        order = np.argsort(-cosines)
+        order = order[np.argsort(probes[order].astype(np.min_scalar_type(probes.max(initial=0))), kind="stable")]
+        is_new = (np.diff(probes[order], prepend=-1) != 0) | (np.diff(cosines[order], prepend=2) != 0)
+        tied = np.flatnonzero(~is_new | ~np.roll(is_new, -1))
+        order[tied] = order[tied][np.lexsort((self.numbers[members[order[tied]]], is_new.cumsum()[tied]))]
+        sizes = np.bincount(probes)
+        order = order[np.arange(len(order)) - np.repeat(sizes.cumsum() - sizes, sizes) < count]
+        return probes[order], members[order], cosines[order]
+
+
+def _placed(
+    points: DataFrame, index: Sequence[_Cells], size: int, beam: int, labels: np.ndarray | None = None
+) -> DataFrame:
+    """Add the ``cells`` to which each point descends, nearest first: the places of their pivots, or those ``labels``."""
+    shared = points.sparkSession.sparkContext.broadcast((list(index), labels))
+
+    def descend(rows: pa.RecordBatch) -> pa.RecordBatch:
+        (levels, names), asking = shared.value, _units(rows["vector"], size)
+        cells, comparisons = as_vectors(np.zeros((len(rows), 1), np.int32)), np.zeros(len(rows), np.int64)
+        for level in levels:
+            (probes, pivots, _), compared = level.nearest(asking, Ragged(cells), beam)
+            pivots = names[pivots] if names is not None and level is levels[-1] else pivots
+            cells, comparisons = _by_probe(probes, pivots.astype(np.int32), len(rows)), comparisons + compared
+        return rows.append_column("cells", cells).append_column("comparisons", pa.array(comparisons))
+
+    return points.select("apply_no", "vector", "level").mapInArrow(lambda batches: map(descend, batches), _PLACED)
+
+
+def _in_districts(pivots: np.ndarray, width: int) -> np.ndarray:
+    """An order of the pivots in which every ``width`` lie close together, by halving them across their widest axis."""
+    if len(pivots) <= width:
+        return np.arange(len(pivots))
+    centred = pivots - pivots.mean(axis=0)
+    order = np.argsort(centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1])
+    halves = np.split(order, [math.ceil(len(pivots) / width) // 2 * width])
+    return np.concatenate([half[_in_districts(pivots[half], width)] for half in halves])
+
+
+def _nearest_in_districts(placed: DataFrame, width: int, size: int, count: int, block_rows: int) -> DataFrame:
+    """For each point, the ``count`` ``nearest`` points with a ``level`` whose own first cell is one of its ``cells``."""
+    spark = placed.sparkSession
+
+    def district_of(cell: Column) -> Column:
+        return (cell / width).cast("int")
+
+    visits = placed.withColumn("district", F.explode(F.array_distinct(F.transform("cells", district_of))))
+    probes = visits.withColumn("cells", F.filter("cells", lambda cell: district_of(cell) == F.col("district")))
+    at_home = {"district": district_of(F.col("cells")[0]), "cells": F.slice("cells", 1, 1)}
+    members = placed.where(F.col("level").isNotNull()).withColumns(at_home)
+
+    is_member = F.col("level").isNotNull() & (at_home["district"] == F.col("district"))
+    sizes = visits.groupBy("district").agg(F.count("*").alias("probes"), F.count_if(is_member).alias("members"))
+    sizes = sizes.toArrow()
+    asking, offered = sizes["probes"].to_numpy(), sizes["members"].to_numpy()
+    probes_per_task = min(max(asking.sum() // core_count(spark), 1), block_rows)
+    rows, columns = (np.maximum(side, 1) for side in (asking // probes_per_task, -(-offered // block_rows)))
+    tasks = rows * columns
+    blocks = {"district": sizes["district"], "rows": rows, "columns": columns, "first": tasks.cumsum() - tasks}
+    blocks = F.broadcast(spark.createDataFrame(pa.table(blocks)))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Each point in one block of its ``own`` side, which meets every block of the ``other``."""
+        every_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        split = side.join(blocks, "district").select("*", F.pmod(F.hash("apply_no"), f"{own}s").alias(own), every_block)
+        task = (F.col("first") + F.col("row") * F.col("columns") + F.col("column")).cast("int").alias("task")
+        return split.select("apply_no", "vector", "cells", "comparisons", F.lit(own == "row").alias("asks"), task)
+
+    both = dealt(members, "column", "row").union(dealt(probes, "row", "column"))
+    meetings = both.repartitionById(max(int(tasks.sum()), 1), "task").sortWithinPartitions("asks")
+    found = meetings.mapInArrow(partial(_searched, size=size, count=count), _FOUND)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, count).alias("nearest")
     # A point's rows lie in different tasks, so there is nothing to merge before the shuffle.
-    gathered = both.repartition(shuffle_width(placed.sparkSession), "apply_no").groupBy("apply_no")
-    return gathered.agg(nearest, F.sum("comparisons").alias("comparisons"))
+    gathered = found.repartition(max(shuffle_width(spark), int(tasks.sum())), "apply_no").groupBy("apply_no")
+    return gathered.agg(nearest, (F.max("comparisons") + F.sum("compared")).alias("comparisons"))
 
 
-def _best(probes: pa.Table, members: pa.Table, size: int, count: int) -> pa.Table:
-    """Each probe's ``count`` best members among those that reach its ``floor``, and no row if none does.
+def _searched(batches: Iterator[pa.RecordBatch], size: int, count: int) -> Iterator[pa.RecordBatch]:
+    """Hold a block's members, which come first, and stream its probes past them.
 
     Remoteness is the negated cosine, so the best sort first.
     """
-    asking, offered = (_units(side["vector"].combine_chunks(), size) for side in (probes, members))
-    numbers, floors = members["apply_no"].to_numpy(), probes["floor"].to_numpy()
-    chosen, cosines, found = [np.zeros(0, np.int64)], [np.zeros(0)], np.zeros(len(asking), np.int64)
-    step = max(16, SIMILARITIES_AT_ONCE // max(len(offered), 1))
-    for start in range(0, len(asking) if len(offered) else 0, step):
-        rows = slice(start, start + step)
-        similarities = asking[rows] @ offered.T
-        near = similarities >= floors[rows, None] - ROUNDING
-        if len(many := np.flatnonzero(near.sum(axis=1) > count)):
-            rivals = similarities[many]
-            near[many] = rivals >= np.partition(rivals, -count, axis=1)[:, [-count]] - ROUNDING
-        probe, member = np.divmod(np.flatnonzero(near), len(offered))
-        # Recomputed pair by pair, so that equal vectors tie exactly in whichever block they meet.
-        exact = np.einsum("ij,ij->i", asking[rows][probe], offered[member]).clip(-1, 1)
-        sizes = np.bincount(probe, minlength=len(near))
-        best = np.flatnonzero(np.arange(len(probe)) - (sizes.cumsum() - sizes)[probe] < count)
-        if len(probe) > len(best):
-            best = np.lexsort((numbers[member], -exact, probe))[best]
-        found[rows] = np.minimum(sizes, count)
-        chosen.append(numbers[member[best]])
-        cosines.append(exact[best])
-
-    columns = [-np.concatenate(cosines), np.concatenate(chosen)]
-    pairs = pa.StructArray.from_arrays(columns, ["remoteness", "neighbour_no"])
-    nearest = pa.ListArray.from_arrays(np.append(0, found.cumsum()), pairs)
-    return pa.table({"apply_no": probes["apply_no"], "nearest": nearest}).filter(found > 0)
+    offered = []
+    for batch in batches:
+        offered.append(batch.filter(pc.invert(batch["asks"])))
+        if batch["asks"].true_count:
+            break
+    else:
+        return
+    members, batches = _Cells(pa.Table.from_batches(offered), size), chain([batch.filter(batch["asks"])], batches)
+    offered.clear()
+    while some := list(islice(batches, BATCHES_AT_ONCE)):
+        rows = pa.concat_batches(some)
+        (probes, best, cosines), compared = members.nearest(_units(rows["vector"], size), Ragged(rows["cells"]), count)
+        pairs = pa.StructArray.from_arrays([-cosines, members.numbers[best]], ["remoteness", "neighbour_no"])
+        columns = [rows["apply_no"], _by_probe(probes, pairs, len(rows)), rows["comparisons"], compared]
+        yield pa.record_batch(columns, ["apply_no", "nearest", "comparisons", "compared"])
+
+
+def _by_probe(probes: np.ndarray, values: np.ndarray | pa.Array, count: int) -> pa.Array:
+    """A list for each of ``count`` probes, from ``values`` in the order of their ``probes``."""
+    return pa.ListArray.from_arrays(probes.searchsorted(np.arange(count + 1)).astype(np.int32), values)
 
 
 def _units(vectors: pa.Array, size: int) -> np.ndarray:
