@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskprint.llm.latent_space import LatentSpace, Passages, Reduction, cut_passages, fit_latent_space
 from riskprint.llm.leak_candidates import GramIndex, PassageIndex, subsequence_bounds, word_prints
-from riskprint.llm.texts import ALPHANUMERIC, Words, chunks, ids_and_texts, split_words, whole_text
+from riskprint.llm.texts import ALPHANUMERIC, Words, chunks, ids_and_texts, return_free_memory, split_words, whole_text
 from riskprint.llm.workspace import broadcast_if_few
 from riskprint.session import materialize
 
@@ -132,6 +132,7 @@ def _searches(
     answers = (whole_text(answer) if answer else F.lit("")).alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answers).distinct()
     space = fit_latent_space(docs, items, reduction)
+    return_free_memory()
     total = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 64)).first()[0] or 1
     blocks = math.ceil(total / block_bytes)
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from riskprint.llm.arrays import offsets_of, places_in, ranges, run_heads
-from riskprint.llm.texts import ALPHANUMERIC, hash_spans, split_words
+from riskprint.llm.texts import ALPHANUMERIC, hash_spans, return_free_memory, split_words
 
 # Words are hashed to this many bits. Every bucket that two training texts hold is stored; all others embed as zeros.
 BUCKET_BITS = 30
@@ -91,17 +91,18 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray,
     """Minimise the weighted cross-entropy, by Adam for the filters and the output and by AdaGrad for the embeddings."""
     random = np.random.default_rng(design.seed)
     model, in_width = _initial_model(texts, labels, weights, design, random)
+    return_free_memory()
     if len(set(labels.tolist())) < 2:
         model.output[:] = 0
         return model
     weights, by_bucket = weights / weights.mean(), model.buckets.argsort()
     known, row_of = np.append(model.buckets[by_bucket], 1 << BUCKET_BITS), np.append(by_bucket, -1).astype(np.int32)
 
-    def embedding_rows(text: np.ndarray) -> np.ndarray:
-        places = known.searchsorted(text)
-        return np.where(known[places] == text, row_of[places], -1)
-
-    texts = list(map(embedding_rows, texts))
+    def embedding_rows(buckets: np.ndarray) -> np.ndarray:
+        """Looked up batch by batch, since the rows of all texts would take as much memory again as the texts."""
+        distinct, back = np.unique(buckets, return_inverse=True)
+        places = known.searchsorted(distinct)
+        return np.where(known[places] == distinct, row_of[places], -1)[back]
 
     dense = (model.filters, model.filter_bias, model.output, model.output_bias)
     means, squares = ([np.zeros_like(part) for part in dense] for _ in range(2))
@@ -111,7 +112,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, weights: np.ndarray,
     visits = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     for step, batch in enumerate(visits[: steps * design.batch_size].reshape(steps, -1), 1):
         chosen = [texts[number] for number in batch]
-        rows, offsets = np.concatenate(chosen), offsets_of(list(map(len, chosen)))
+        rows, offsets = embedding_rows(np.concatenate(chosen)), offsets_of(list(map(len, chosen)))
         kept = (random.random((len(batch), len(model.output))) >= design.dropout) / (1 - design.dropout)
         examples = rows, offsets, labels[batch], weights[batch] / len(batch)
         touched, of_rows, (of_filters, *others) = gradients(model, *examples, kept)
@@ -177,7 +178,10 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarr
     def held_by(label: int) -> np.ndarray:
         """Each bucket once for every text of the class that holds it, in order."""
         ordered = (np.sort(text) for text, own in zip(texts, labels) if own == label)
-        return np.sort(np.concatenate([np.zeros(0, np.int32), *(text[run_heads(text)] for text in ordered)]))
+        buckets = np.concatenate([np.zeros(0, np.int32), *(text[run_heads(text)] for text in ordered)])
+        buckets.sort()
+        return_free_memory()
+        return buckets
 
     held = [held_by(0), held_by(1)]
     buckets = np.sort(np.concatenate([side[run_heads(side)] for side in held]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskprint.llm.arrays import pack
 from riskprint.llm.text_cnn import Architecture, TextCnn, train, word_buckets
-from riskprint.llm.texts import chunks, ids_and_texts, map_chunks, prepare_session, whole_text
+from riskprint.llm.texts import chunks, ids_and_texts, map_chunks, prepare_session, return_free_memory, whole_text
 from riskprint.llm.workspace import Workspace, broadcast_if_few, workspace
 from riskprint.operators.joins import lookup_table
 
@@ -60,6 +60,7 @@ def fit_toxicity_filter(
     with workspace(docs.sparkSession, "toxicity") as work:
         marks = work.keep(marks.join(docs.select("doc_id"), "doc_id", "left_semi"))
         network = train(*_sample(work, docs, marks.where(~calibrates), max_per_class, max_words), design)
+        return_free_memory()
         held_back = docs.select("doc_id", "text", "lang").join(broadcast_if_few(marks.where(calibrates)), "doc_id")
         scored = held_back.withColumn("score", _score(docs, network))
         scored = scored.groupBy("doc_id", F.col("lang").alias("language"), "toxic").agg(F.max("score").alias("score"))

@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -107,3 +109,14 @@ def test_without_examples_nothing_is_rejected(spark):
     untaught = fit_toxicity_filter(documents(spark, []), spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(documents(spark, []), untaught).isEmpty()
     assert drop_toxic(documents(spark, [(1, "grumbold")]), untaught).count() == 1
+
+
+def test_training_holds_no_second_copy_of_its_texts():
+    texts = np.random.default_rng(0).integers(8, size=(20_000, 200), dtype=np.int32)
+    given = list(texts), np.arange(len(texts)) % 2, np.ones(len(texts))
+    tracemalloc.start()
+    try:
+        train(*given, Architecture(epochs=1))
+        assert tracemalloc.get_traced_memory()[1] < texts.nbytes / 2
+    finally:
+        tracemalloc.stop()
