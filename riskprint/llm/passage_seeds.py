@@ -23,6 +23,7 @@ from riskprint.llm.chaining import MAX_OVERLAP
 from riskprint.llm.texts import map_chunks
 from riskprint.llm.word_blocks import Block, WordBlocks
 from riskprint.llm.workspace import Workspace
+from riskprint.model.batches import reuse_freed_memory
 from riskprint.operators.joins import salted_join
 
 MATCH_COLUMNS = ("doc_id", "source_id", "start", "source_start", "size")
@@ -111,14 +112,9 @@ def _waves(shuffled_bytes: int, tokens: int) -> int:
     return max(math.ceil(shuffled_bytes / max(tokens * _WAVE_BYTES_PER_WORD, _LEAST_WAVE_BYTES)), 1)
 
 
-def _reuse_freed_memory() -> None:
-    """Once it has freed an array this large, glibc keeps the pages of smaller ones and need not fault them in anew."""
-    np.empty(31 << 20, np.uint8)
-
-
 def _short_seeds(block: Block, search: PassageSearch) -> tuple[np.ndarray, np.ndarray]:
     """The key of the seed from each token, and the places of those within a document, in the order of the corpus."""
-    _reuse_freed_memory()
+    reuse_freed_memory()
     order = np.argsort(block.doc_ids.to_numpy())
     places = ranges(offsets_of(block.sizes)[order], np.maximum(block.sizes - search.seed_words, 0)[order])
     return arrays.over_windows(np.pad(block.tokens, (0, search.min_words + search.window)), search.seed_words), places

@@ -11,7 +11,7 @@ from riskprint.operators.inference import Scorer
 from riskprint.operators.joins import salted_join
 from riskprint.operators.ranking import SCORE
 from riskprint.session import materialize, shuffle_width
-from riskprint.tokens import FIRST_APP_TOKEN, TOKENS
+from riskprint.tokens import TOKENS
 from riskprint.vocabulary import Vocabulary
 
 
@@ -24,15 +24,12 @@ def flag_reasons(lists: DataFrame, scorer: Scorer, vocabulary: Vocabulary, thres
     """
     spark = lists.sparkSession
     seen = lists.select("apply_no", kept_tokens(TOKENS, scorer.architecture.max_len).alias("kept"))
-    flagged = materialize(seen.withColumn(SCORE, scorer.default_probability("kept")).where(F.col(SCORE) > threshold))
-
-    apps = F.filter(F.array_distinct("kept"), lambda token: token >= FIRST_APP_TOKEN)
-    trials = flagged.select("kept").distinct().withColumn("token", F.explode(apps))
-    # A long list has up to a few hundred costly trials, so they are dealt out one by one.
-    trials = trials.repartition(shuffle_width(spark), "kept", "token")
-    tried = trials.withColumn("probs_without", scorer.default_probability(F.array_remove("kept", F.col("token"))))
-    ordered = F.sort_array(F.collect_list(F.struct("probs_without", "token")))
-    reasons = materialize(tried.groupBy("kept").agg(ordered.alias("reasons")))
+    # Scoring costs far more than moving a list, so the work does not follow the input's few or uneven files.
+    scored = seen.repartition(shuffle_width(spark)).withColumn(SCORE, scorer.default_probability("kept"))
+    flagged = materialize(scored.where(F.col(SCORE) > threshold))
+
+    distinct = flagged.select("kept").distinct().repartition(shuffle_width(spark))
+    reasons = materialize(distinct.withColumn("reasons", F.sort_array(scorer.probabilities_without("kept"))))
 
     ranked = salted_join(flagged, reasons, "kept").select("*", F.posexplode("reasons").alias("place", "reason"))
     rows = ranked.select("apply_no", SCORE, "reason.*", (F.col("place") + 1).alias("reason_rank"))

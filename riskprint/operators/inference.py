@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from riskprint.functions.basic import ColumnOrName
 from riskprint.functions.sequences import framed, kept_tokens
 from riskprint.model.batches import Ragged, as_matrix, as_vectors, blocks_by_width, without_copies
-from riskprint.model.network import Network, softmax_losses
+from riskprint.model.network import OPENING, Network, softmax_losses
 from riskprint.model.weights import Model, ModelError
 from riskprint.operators.encoding import name_encoder
 from riskprint.session import ship_package
-from riskprint.tokens import CLS, NO_TARGET, SEP, UNK
+from riskprint.tokens import CLS, FIRST_APP_TOKEN, NO_TARGET, SEP, UNK
 from riskprint.vocabulary import Vocabulary
 
 BATCH_SIZE = 256
@@ -24,7 +24,7 @@ BATCH_SIZE = 256
 # How many rows' logits over the whole vocabulary are held at a time.
 LOGIT_ROWS = 16
 
-_OPENING = slice(0, 1)
+_TRIALS_AT_ONCE = 10_000
 
 
 def check_vocabulary(model: Model, vocabulary: Vocabulary) -> None:
@@ -54,6 +54,11 @@ class Scorer:
         """The classifier's chance of default for a token list."""
         return self._apply(_default_probabilities, "double", self._input_ids(tokens))
 
+    def probabilities_without(self, tokens: ColumnOrName) -> Column:
+        """For each distinct app ``token`` that the model sees of a list, ``probs_without`` any of its occurrences."""
+        kind = "array<struct<probs_without: double, token: int>>"
+        return self._apply(_probabilities_without, kind, self._input_ids(tokens))
+
     def name_scores(self, names: ColumnOrName, vocabulary: Vocabulary) -> Column:
         """For a list of app names, encoded and scored in one call: its ``apps``, the ``unknown`` ones and ``probs``."""
         encode, kind = name_encoder(self._spark, vocabulary), "struct<apps: int, unknown: int, probs: double>"
@@ -97,7 +102,7 @@ def _opening_vectors(network: Network, batch_size: int, input_ids: pa.Array) ->
     inputs = _checked_inputs(network, distinct)
     vectors = np.empty((len(distinct), 1, network.architecture.hidden_size))
     for rows, width in blocks_by_width(inputs.lengths, batch_size):
-        vectors[rows], _ = network.encode(inputs.block(rows, width), _OPENING)
+        vectors[rows], _ = network.encode(inputs.block(rows, width), OPENING)
     return vectors[places]
 
 
@@ -106,8 +111,41 @@ def _embeddings(network: Network, batch_size: int, input_ids: pa.Array) -> pa.Ar
 
 
 def _default_probabilities(network: Network, batch_size: int, input_ids: pa.Array) -> pa.Array:
-    logits, _ = network.class_logits(_opening_vectors(network, batch_size, input_ids))
-    return pa.array(np.exp(-np.logaddexp(0, logits[:, 0, 0] - logits[:, 0, 1])))
+    return pa.array(_chances(network, _opening_vectors(network, batch_size, input_ids)))
+
+
+def _chances(network: Network, vectors: np.ndarray) -> np.ndarray:
+    logits, _ = network.class_logits(vectors)
+    return np.exp(-np.logaddexp(0, logits[:, 0, 0] - logits[:, 0, 1]))
+
+
+def _probabilities_without(network: Network, batch_size: int, input_ids: pa.Array) -> pa.Array:
+    """Apps that a list holds once share its first attention. The rest are scored as lists of their own."""
+    inputs = _checked_inputs(network, input_ids)
+    owners, apps = inputs.row_numbers(), np.flatnonzero(inputs.values >= FIRST_APP_TOKEN)
+    pairs = owners[apps] * network.architecture.vocab_size + inputs.values[apps]
+    _, firsts, counts = np.unique(pairs, return_index=True, return_counts=True)
+    trials, once, chances = apps[firsts], np.zeros(len(owners), bool), np.full(len(owners), np.nan)
+    once[trials[counts == 1]] = network.tensors["token"].dtype == np.float64
+
+    for rows, width in blocks_by_width(inputs.lengths, batch_size):
+        places = inputs.starts[rows, None] + np.arange(width)
+        if (omitted := once[places]).any():
+            vectors = network.openings_without(inputs.values[places], omitted)
+            with np.errstate(invalid="ignore"):
+                chances[places[omitted]] = _chances(network, vectors[omitted][:, None])
+
+    others = trials[np.isnan(chances[trials])]
+    for some in (others[start : start + _TRIALS_AT_ONCE] for start in range(0, len(others), _TRIALS_AT_ONCE)):
+        whole = Ragged(input_ids.take(owners[some]))
+        stays = whole.values != np.repeat(inputs.values[some], whole.lengths)
+        offsets = np.append(0, stays.cumsum())[np.append(whole.starts, len(stays))].astype(np.int32)
+        shortened = pa.ListArray.from_arrays(offsets, whole.values[stays])
+        chances[some] = _default_probabilities(network, batch_size, shortened).to_numpy()
+
+    fields = [chances[trials], inputs.values[trials].astype(np.int32)]
+    offsets = owners[trials].searchsorted(np.arange(len(input_ids) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["probs_without", "token"]))
 
 
 def _counted_scores(network: Network, batch_size: int, lists: pa.Array) -> pa.Array:

@@ -218,3 +218,16 @@ def test_uploads_go_to_python_once_to_be_encoded_and_scored(spark, small_dir, ca
     scored_uploads(uploads, Vocabulary(("a", "b")), model).explain()
     plan = capsys.readouterr().out
     assert plan.count("EvalPython") == plan.count("apply_model(") == 1
+
+
+@pytest.mark.parametrize("sharpness", [1, 10_000])
+def test_scores_without_each_app_are_those_of_the_shortened_lists(spark, sharpness):
+    model = Model.untrained(Architecture(20, 10, 8, 8, layers=2, heads=2, ffn_size=4), CLASSIFIER, seed=1)
+    model = model.with_values(model.values + np.random.default_rng(2).normal(0, 0.3, model.values.size))
+    model.tensors()["b0.q.weight"][...] *= sharpness
+    given = [None, [], [1, 1], [7], [7, 7], [9, 1, 7, 0, 9, 8], [*range(5, 13), 5, 19]]
+    scorer, rows = Scorer(spark, model), spark.createDataFrame([(tokens,) for tokens in given], "tokens array<int>")
+    tried = rows.withColumn("trials", scorer.probabilities_without("tokens")).selectExpr("tokens", "inline(trials)")
+    tried = tried.selectExpr("probs_without", "array_remove(slice(tokens, 1, 8), token) AS rest")
+    found = tried.select("probs_without", scorer.default_probability("rest")).collect()
+    assert len(found) == 13 and [row[0] for row in found] == pytest.approx([row[1] for row in found], abs=1e-12)

@@ -107,3 +107,16 @@ def test_a_new_head_keeps_the_backbone():
 def test_heads_need_an_even_number_of_values():
     with pytest.raises(ModelError):
         Architecture(hidden_size=12, heads=4)
+
+
+@pytest.mark.parametrize("layers", [1, 2, 3])
+def test_omissions_that_share_their_first_attention_equal_lists_encoded_afresh(layers):
+    random, sizes = np.random.default_rng(6), Architecture(12, 64, 6, 8, layers, heads=2, ffn_size=10)
+    model = Model.untrained(sizes, CLASSIFIER, seed=1)
+    network = Network(model.with_values(model.values + random.normal(0, 0.3, model.values.size)))
+    lists, omitted = random.integers(12, size=(5, 40)), random.random((5, 40)) < 0.7
+    vectors = network.openings_without(lists, omitted)
+    afresh = [network.encode(np.delete(lists[row], place)[None])[0][0, 0] for row, place in np.argwhere(omitted)]
+    np.testing.assert_allclose(vectors[omitted], afresh, atol=1e-12)
+    assert np.isnan(vectors[~omitted]).all()
+    assert np.array_equal(network.openings_without(lists[2:3], omitted[2:3])[0], vectors[2], equal_nan=True)
