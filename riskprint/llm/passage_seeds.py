@@ -273,13 +273,13 @@ def word_prints(blocks: WordBlocks, search: PassageSearch) -> DataFrame:
     return map_chunks(blocks.table, printed, "doc_id long, prints binary", "codes", budget=1)
 
 
-def _with_contexts(matches: DataFrame, prints: DataFrame, search: PassageSearch) -> DataFrame:
+def _with_contexts(matches: DataFrame, prints: DataFrame, source_prints: DataFrame, search: PassageSearch) -> DataFrame:
     """Add the prints around each match as ``context`` and ``source_context``. Only a source can be a heavy key."""
 
     def around(start: str) -> Column:
         return F.substring("prints", (F.col(start) + 1).cast("int"), 2 * search.margin)
 
-    sourced = salted_join(matches, prints.toDF("source_id", "prints"), "source_id")
+    sourced = salted_join(matches, source_prints.toDF("source_id", "prints"), "source_id")
     sourced = sourced.withColumn("source_context", around("source_start")).drop("prints")
     return sourced.join(prints, "doc_id").withColumn("context", around("start")).drop("prints")
 
@@ -288,8 +288,9 @@ def viable(work: Workspace, matches: DataFrame, prints: DataFrame, tokens: int,
     """The stored ``matches`` through which a passage can run, in a corpus of so many ``tokens``."""
     waves, kept = _waves(matches.count() * 2 * search.margin, tokens), []
     for wave in range(waves):
-        some = matches.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-        kept.append(work.keep(_viable(_with_contexts(some, prints, search), search)))
+        in_wave = F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave
+        some = _with_contexts(matches.where(in_wave), prints.where(in_wave), prints, search)
+        kept.append(work.keep(_viable(some, search)))
     return reduce(DataFrame.union, kept)
 
 
@@ -305,6 +306,7 @@ def _viable(matches: DataFrame, search: PassageSearch) -> DataFrame:
     least_pairs = search.min_words * (1 - 2 * most_per_word) - 1 - 1e-9
 
     def kept(rows: pa.RecordBatch) -> dict:
+        reuse_freed_memory()
         both = [unpack(rows[name])[0].reshape(len(rows), -1).T.copy() for name in ("context", "source_context")]
         likely = _recurring_pairs(*both, search.margin - search.reach) >= least_pairs
         rows, both = rows.filter(likely), [side.compress(likely, axis=1) for side in both]

@@ -4,47 +4,94 @@ If every run that a copy shares with its source first occurs in a third text, bo
 text and not with each other. But they surround the match with the same words. So a few words near each
 match are keyed by the place that they would have in the third text, and a text meets the first to hold
 each of its keys. A line on a million pages thus gives some matches per page, and never their pairs.
+
+The larger the corpus, the more of its seeds meet by chance, and the keys grow with the square of that share.
+Few of them recur, so they travel as packed arrays, and only those that do become rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskprint.llm import arrays
 from riskprint.llm.arrays import combine, merge_spans, mix, numbers, owners, ranges, slices_by_size, unnest, unpack
 from riskprint.llm.passage_seeds import FLANK_WORDS, MATCH_COLUMNS, PassageSearch
 from riskprint.llm.workspace import Workspace
 from riskprint.operators.joins import salted_join
+from riskprint.session import shuffle_width
 
 # Places are counted in steps of so many words, so that most keys survive an inserted or deleted word.
 _PLACE_WORDS = 16
-_KEYS_AT_ONCE = 100_000
+_KEYS_AT_ONCE, _KEYS_PER_BUNDLE = 100_000, 500_000
+
+# A match has at most a key for each word of a passage and of its flanks, which bounds what a shard holds.
+_MATCHES_PER_SHARD = 100_000
 
-_KEY_COLUMNS = {"key": "long", "doc_id": "long", "start": "long", "size": "long", "asking": "boolean"}
+_KEY_FIELDS = {"key": np.int64, "doc_id": np.int64, "start": np.int32, "size": np.int32, "asking": np.bool_}
+_KEY = np.dtype([*_KEY_FIELDS.items(), ("recurs", np.bool_)])
 
 
 def later_matches(work: Workspace, by_doc: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
     """For the matches in ``by_doc`` that no ``found`` passage covers, the words near them in other earlier texts."""
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
-    keys = by_doc.join(spans, "doc_id", "left").mapInArrow(
-        lambda batches: (some for docs in batches for some in _keys(docs, search)),
-        ", ".join(map(" ".join, _KEY_COLUMNS.items())),
-    )
-    keys = work.keep(keys)
-    shared = work.keep_recurring(keys, "key")
+    count = by_doc.agg(F.sum(F.size("matches.start"))).first()[0] or 0
+    shards = max(math.ceil(count / _MATCHES_PER_SHARD), shuffle_width(by_doc.sparkSession))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_dealt(keys, shards) for keys in _bundles(some for docs in batches for some in _keys(docs, search)))
+
+    dealt = by_doc.join(spans, "doc_id", "left").mapInArrow(deal, "shard long, keys binary")
+    by_shard, schema = dealt.groupBy("shard"), "key long, doc_id long, start long, size long, asking boolean"
+    shared = work.keep(by_shard.applyInArrow(_recurring, schema))
     firsts = work.keep(shared.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first")))
     met = salted_join(shared.where("asking"), firsts, "key").where(F.col("first") < F.struct("doc_id", "start"))
     columns = "doc_id", "first.doc_id", "start", "first.start", "size"
     matches = work.keep(met.select(*columns).toDF(*MATCH_COLUMNS).distinct())
-    work.release(keys, shared, firsts)
+    work.release(shared, firsts)
     return matches
 
 
-def _keys(docs: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
+def _bundles(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    held, size = [], 0
+    for keys in parts:
+        held.append(keys)
+        if (size := size + len(keys)) >= _KEYS_PER_BUNDLE:
+            yield np.concatenate(held)
+            held, size = [], 0
+    if size:
+        yield np.concatenate(held)
+
+
+def _by_key(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, with those marked that recur among them, and whether each is the first of its value."""
+    keys = keys.take(np.argsort(keys["key"]))
+    heads = arrays.run_heads(keys["key"])
+    keys["recurs"] |= ~(heads & np.roll(heads, -1))
+    return keys, heads
+
+
+def _dealt(keys: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A key's shard hears of it once. Its further holders are known to recur, and are spread over all shards."""
+    keys, heads = _by_key(keys)
+    shard = np.where(heads, keys["key"] >> 32, np.arange(len(keys))) % shards
+    order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
+    parts = arrays.run_offsets(shard[order])
+    return pa.record_batch({"shard": shard[order[parts[:-1]]], "keys": arrays.pack(keys.take(order), parts)})
+
+
+def _recurring(rows: pa.Table) -> pa.Table:
+    keys, _ = _by_key(unpack(rows["keys"], _KEY)[0])
+    keys = keys.compress(keys["recurs"])
+    return pa.table({name: keys[name].astype(bool if name == "asking" else np.int64) for name in _KEY_FIELDS})
+
+
+def _keys(docs: pa.RecordBatch, search: PassageSearch) -> Iterator[np.ndarray]:
     """Each match with the outer seeds of the matches that follow within a passage, and with its flanks' word pairs.
 
     What lies wholly in found passages gives no key, since their sources stand for it. A key is ``asking`` for
@@ -62,12 +109,14 @@ def _keys(docs: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatc
         span = place(span_doc, span_starts).searchsorted(place(doc, first), "right")
         return np.append(-1, place(span_doc, span_ends))[span] >= place(doc, end)
 
-    def keyed(match: np.ndarray, at: np.ndarray, hashes: np.ndarray, size: int, asking: np.ndarray) -> pa.RecordBatch:
+    def keyed(match: np.ndarray, at: np.ndarray, hashes: np.ndarray, size: int, asking: np.ndarray) -> np.ndarray:
         there = (at + (source_starts - starts)[match]) // _PLACE_WORDS
         keys = combine(mix(combine(mix(source[match].view(np.uint64)), there.view(np.uint64))), hashes)
-        columns = [keys.view(np.int64), doc_ids[doc[match]], at, np.full(len(at), size), asking]
+        entries = np.zeros(len(at), _KEY)
+        for name, column in zip(_KEY_FIELDS, (keys.view(np.int64), doc_ids[doc[match]], at, size, asking)):
+            entries[name] = column
         inside = covered(doc[match], np.minimum(starts[match], at), np.maximum(ends[match], at + size))
-        return pa.record_batch(columns, list(_KEY_COLUMNS)).filter(~inside)
+        return entries.compress(~inside)
 
     seed, is_open = search.seed_words, ~covered(doc, starts, ends)
     places, first = np.unique(np.append(place(doc, starts), place(doc, ends - seed)), return_index=True)

@@ -1,11 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskprint.llm import alignment, fuzzy_passages
+from riskprint.llm import alignment, fuzzy_passages, passage_seeds, seed_pairs
 from riskprint.llm.chaining import MAX_OVERLAP, Match, chain_scores
 from riskprint.llm.fuzzy_passages import find_repeated_passages, remove_passages
 from tests.helpers import grouped, records
@@ -221,3 +222,19 @@ def test_long_runs_of_one_word_are_removed_without_pairing_all_their_places(spar
 
 def test_an_empty_table_has_no_passages(spark):
     assert find_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_only_recurring_keys_become_rows_and_a_frequent_one_fills_no_shard():
+    keys = np.zeros(30_000, seed_pairs._KEY)
+    keys["key"], keys["doc_id"] = np.random.default_rng(0).integers(-(2**63), 2**63, len(keys)), np.arange(len(keys))
+    keys["key"][::3], keys["key"][[1, 29_998]], keys["key"][[2, 5]], keys["key"][[4, 7, 20_000]] = 7, -8, 9, 1 << 40
+    dealt = pa.Table.from_batches(seed_pairs._dealt(bundle, 16) for bundle in np.split(keys, 3))
+    shards = [dealt.filter(dealt["shard"].to_numpy() == shard) for shard in range(16)]
+    found = [seed_pairs._recurring(rows)["doc_id"].to_pylist() for rows in shards]
+    assert sorted(sum(found, [])) == sorted([*range(0, 30_000, 3), 1, 29_998, 2, 5, 4, 7, 20_000])
+    assert dealt.num_rows == 3 * 16 and max(map(len, found)) < 700
+
+
+def test_matches_sifted_in_several_waves_give_the_same_passages(docs, passages, monkeypatch):
+    monkeypatch.setattr(passage_seeds, "_waves", lambda *_: 2)
+    assert sorted(find_repeated_passages(docs).collect()) == sorted(passages.collect())
