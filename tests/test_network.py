@@ -120,3 +120,21 @@ def test_omissions_that_share_their_first_attention_equal_lists_encoded_afresh(l
     np.testing.assert_allclose(vectors[omitted], afresh, atol=1e-12)
     assert np.isnan(vectors[~omitted]).all()
     assert np.array_equal(network.openings_without(lists[2:3], omitted[2:3])[0], vectors[2], equal_nan=True)
+
+
+def test_a_classifier_attends_from_only_the_openings_in_its_last_block(monkeypatch):
+    model, attend, asking = tiny_model(CLASSIFIER), Network._attend, []
+    input_ids, lengths = np.array([[2, 3, 2, 8, 9, 3, 2, 5, 5, 3]]), np.array([2, 4, 4])
+
+    def counting(network, queries, *others):
+        asking.append(len(queries) * queries.shape[2])
+        return attend(network, queries, *others)
+
+    def encoded(wanted):
+        network = Network(model, model.with_values(np.zeros_like(model.values)), np.random.default_rng(3))
+        return network._attention("b1.", lengths, np.array(wanted), network._embed(input_ids)[0])[0]
+
+    among_all = encoded([0, 2, 6, 7])[:, :3]
+    monkeypatch.setattr(Network, "_attend", counting)
+    np.testing.assert_allclose(encoded([0, 2, 6]), among_all, atol=1e-13)
+    assert sum(asking) == 3
