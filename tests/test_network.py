@@ -5,8 +5,9 @@ import pyarrow as pa
 import pytest
 
 from riskprint.model.learning import AdamW, LearningState, classifier_gradient, masked_token_gradient, scheduled_rate
-from riskprint.model.network import Network, gelu
+from riskprint.model.network import Network, gelu, softmax_losses
 from riskprint.model.weights import CLASSIFIER, EMBEDDINGS, MASKED_HEAD, Architecture, Model, ModelError
+from riskprint.operators.inference import _masked_predictions
 
 INPUTS = [[2, 5, 4, 7, 5, 3], [2, 8, 9, 4, 3], [2, 3]]
 HIDDEN = [[-100, 5, 6, -100, -100, -100], [-100, -100, -100, 11, -100], [-100, -100]]
@@ -138,3 +139,23 @@ def test_a_classifier_attends_from_only_the_openings_in_its_last_block(monkeypat
     monkeypatch.setattr(Network, "_attend", counting)
     np.testing.assert_allclose(encoded([0, 2, 6]), among_all, atol=1e-13)
     assert sum(asking) == 3
+
+
+@pytest.mark.parametrize("layers", [1, 3])
+def test_only_hidden_tokens_pass_the_last_feed_forward_layers_of_a_prediction(monkeypatch, layers):
+    random, sizes = np.random.default_rng(7), Architecture(12, 64, 6, 8, layers, heads=2, ffn_size=10)
+    model = Model.untrained(sizes, MASKED_HEAD, seed=1)
+    network = Network(model.with_values(model.values + random.normal(0, 0.3, model.values.size)))
+    lists, hidden = random.integers(12, size=(5, 40)), random.random((5, 40)) < 0.15
+    logits, _ = network.token_logits(network.masked_head(network.encode(lists)[0][hidden])[0])
+    feed_forward, passed = Network._feed_forward, {}
+
+    def counting(network, prefix, x):
+        passed[prefix] = passed.get(prefix, 0) + x.size // sizes.hidden_size
+        return feed_forward(network, prefix, x)
+
+    monkeypatch.setattr(Network, "_feed_forward", counting)
+    labels = pa.array(np.where(hidden, lists, -100).tolist())
+    losses = _masked_predictions(network, 2, pa.array(lists.tolist()), labels, 0).flatten().field("loss")
+    np.testing.assert_allclose(losses, softmax_losses(logits, lists[hidden])[0], atol=1e-12)
+    assert passed[f"b{layers - 1}."] == hidden.sum()
