@@ -1,9 +1,11 @@
 import math
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskprint.model.batches import POSITIONS_PER_BLOCK
 from riskprint.model.learning import AdamW, LearningState, classifier_gradient, masked_token_gradient, scheduled_rate
 from riskprint.model.network import Network, gelu, softmax_losses
 from riskprint.model.weights import CLASSIFIER, EMBEDDINGS, MASKED_HEAD, Architecture, Model, ModelError
@@ -159,3 +161,40 @@ def test_only_hidden_tokens_pass_the_last_feed_forward_layers_of_a_prediction(mo
     losses = _masked_predictions(network, 2, pa.array(lists.tolist()), labels, 0).flatten().field("loss")
     np.testing.assert_allclose(losses, softmax_losses(logits, lists[hidden])[0], atol=1e-12)
     assert passed[f"b{layers - 1}."] == hidden.sum()
+
+
+def peak_bytes(work):
+    """The most memory that ``work`` holds at once, after a first call has filled the caches."""
+    work()
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_scoring_takes_no_more_memory_with_more_layers(dtype):
+    lists = np.random.default_rng(8).integers(12, size=(32, 32))
+
+    def peak(layers):
+        model = Model.untrained(Architecture(12, 32, 32, 64, layers, ffn_size=256), CLASSIFIER, seed=1)
+        network = Network(model.in_precision(dtype))
+        return peak_bytes(lambda: network.encode(lists))
+
+    assert peak(6) < 1.1 * peak(2)
+
+
+@pytest.mark.parametrize("head", BATCHES)
+def test_training_holds_the_values_of_one_block_of_lists_at_a_time(head):
+    model = Model.untrained(Architecture(12, 32, 32, 64, ffn_size=256), head, seed=1)
+    network = Network(model, model.with_values(np.zeros_like(model.values)), np.random.default_rng(3))
+
+    def peak(blocks):
+        lists = np.random.default_rng(9).integers(12, size=(blocks * POSITIONS_PER_BLOCK // 32, 32))
+        labels = np.where(lists % 6, -100, lists) if head == MASKED_HEAD else lists[:, 0] % 2
+        batch = pa.record_batch({"input_ids": lists.tolist(), "labels": labels.tolist(), "weight": np.ones(len(lists))})
+        return peak_bytes(lambda: BATCHES[head][0](network, batch, True))
+
+    assert peak(3) < 1.2 * peak(1)
