explain_flagged_scores: share attention sums between omissions

Symptom: Explaining flagged lists took 295 Python CPU seconds for 319,253 lists (13 MB), 21,903 a GB.
Evidence: The stage that omits each app took 247 of 314 task seconds. A third of its profile was the first attention, whose whole table was multiplied again for every omitted app, several long lists at a time.
Fix: Eight neighbouring omissions now share one sum over the rest of the list, and only one long list's tables are held at a time. Scores agree to rounding.
Effect: at 1 GB of input CPU 4102 -> 2401 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 27138 -> 19524 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 153 -> 101 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 1 GB of input CPU 2967 -> 2969 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from functools import cache, partial
-from itertools import islice
 
 import numpy as np
 
@@ -30,6 +29,12 @@ _ALL, OPENING = slice(None), slice(0, 1)
 # The exponential of a score this far below the highest still has all its digits in double precision.
 _WIDEST_SCORE_RANGE = 600
 
+# So many neighbouring omissions of a list share their attention to the rest of it.
+_GAPS_AT_ONCE = 8
+
+# Lists are shortened side by side until they have this many positions, over all those omissions.
+_SHORTENED_POSITIONS = 2 * POSITIONS_PER_BLOCK
+
 _CDF_REACH, _CDF_STEPS = 9, 1024
 _TANH_REACH, _TANH_DEGREE = 5.0, 5
 
@@ -132,6 +137,24 @@ def _by_head(x: np.ndarray, run: tuple[slice, slice], lists: int, heads: int) ->
     return x[run].reshape(lists, -1, heads, x.shape[2] // heads).swapaxes(1, 2)
 
 
+def _sums_around(gaps: np.ndarray, values: np.ndarray, *sides: tuple[np.ndarray, np.ndarray]) -> Iterator[np.ndarray]:
+    """Weighted sums of ``values`` without each of some neighbouring ``gaps``, by list, head, gap, value and query.
+
+    Each side's queries have one table of shares for the keys before a gap, and one for those that move up after it.
+    Only the keys between the gaps are of both kinds, so all others are summed once.
+    """
+    first, last, early, late = gaps[0], gaps[-1], values[..., :-1], values[..., 1:]
+    is_early, (lists, heads, size, _) = np.arange(first, last) < gaps[:, None, None], values.shape
+    between = [early[:, :, None, :, first:last] * is_early, late[:, :, None, :, first:last] * ~is_early]
+    between = np.concatenate(between, axis=4).reshape(lists, heads, len(gaps) * size, -1)
+    for of_early, of_late in sides:
+        outside = early[..., :first] @ of_early[:, :, :first] + late[..., last:] @ of_late[:, :, last:]
+        sums = between @ np.concatenate([of_early[:, :, first:last], of_late[:, :, first:last]], axis=2)
+        sums = sums.reshape(lists, heads, len(gaps), size, -1)
+        sums += outside[:, :, None]
+        yield sums
+
+
 def softmax_losses(logits: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's cross-entropy, and the sums that turn the overwritten ``logits`` into chances."""
     logits -= logits.max(axis=1, keepdims=True)
@@ -173,12 +196,14 @@ class Network:
         All other places get NaN, as do rows whose attention is too sharp to be shared between their omissions.
         """
         vectors = np.full((*input_ids.shape, self.architecture.hidden_size), np.nan)
-        trials, lengths = self._closed_up(self._embed(input_ids)[0], omitted), np.array([input_ids.shape[1] - 1])
-        while some := list(islice(trials, max(POSITIONS_PER_BLOCK // input_ids.size, 1))):
-            rows, places, x, mixed = map(np.concatenate, zip(*some))
-            x += self._linear("b0.out", mixed)[0]
-            final, _ = self._chain(x, partial(self._feed_forward, "b0."), *self._blocks(lengths, OPENING)[1:])
-            vectors[rows, places] = final[:, 0]
+        embedded, length = self._embed(input_ids)[0], input_ids.shape[1]
+        layers = [partial(self._feed_forward, "b0."), *self._blocks(np.array([length - 1]), OPENING)[1:]]
+        lists = max(_SHORTENED_POSITIONS // (length * _GAPS_AT_ONCE), 1)
+        for some in (slice(start, start + lists) for start in range(0, len(input_ids), lists)):
+            for rows, places, x, mixed in self._closed_up(embedded[some], omitted[some]):
+                x += self._linear("b0.out", mixed)[0]
+                del mixed
+                vectors[some][rows, places] = self._chain(x, *layers)[0][:, 0]
         return vectors
 
     def class_logits(self, vectors: np.ndarray) -> Step:
@@ -311,10 +336,10 @@ class Network:
         return mixed, lambda dy: back_norm(dy + back_change(dy))
 
     def _closed_up(self, x: np.ndarray, omitted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Place by place: the rows that omit it, that place, and their first block's inputs and mixed values.
+        """A few places at a time: the rows that omit one, that place, and their first block's inputs and mixed values.
 
-        A score there depends only on two tokens and their distance, which is one less across the gap. So moving
-        the gap by one place changes one row and one column of the shares, and none is computed more than once.
+        A score there depends only on two tokens and their distance, which is one less across the gap. So three
+        tables of shares, by list, head, key and query, serve all the gaps.
         """
         (lists, length, hidden), heads = x.shape, self.architecture.heads
         by_head, size = partial(_by_head, run=np.s_[:, :], lists=lists, heads=heads), hidden // heads
@@ -322,30 +347,36 @@ class Network:
 
         def scores(asking: np.ndarray, asked: np.ndarray) -> np.ndarray:
             queries, _ = self._rotated("b0.q", asking, turns[: asking.shape[1]] * size**-0.5)
-            return by_head(queries) @ by_head(self._rotated("b0.k", asked, turns[: asked.shape[1]])[0]).swapaxes(2, 3)
+            return by_head(self._rotated("b0.k", asked, turns[: asked.shape[1]])[0]) @ by_head(queries).swapaxes(2, 3)
 
         beside, ahead, behind = scores(x, x), scores(x[:, :-1], x[:, 1:]), scores(x[:, 1:], x[:, :-1])
-        highest = beside.max(axis=3)
+        highest = beside.max(axis=2)
         for across, asking in ((ahead, highest[..., :-1]), (behind, highest[..., 1:])):
-            np.maximum(asking, across.max(axis=3), out=asking)
+            np.maximum(asking, across.max(axis=2), out=asking)
         # Every token attends to itself, so its own share bounds the sum of its shares from below.
         highest[(highest - beside.diagonal(axis1=2, axis2=3)).max(axis=(1, 2)) > _WIDEST_SCORE_RANGE] = np.nan
         for table, asking in ((beside, highest), (ahead, highest[..., :-1]), (behind, highest[..., 1:])):
-            np.exp(np.subtract(table, asking[..., None], out=table), out=table)
-
-        values = by_head(self._linear("b0.v", x)[0])
-        values = np.concatenate([values, np.ones_like(values[..., :1])], axis=3)
-        shares, kept_values, kept = beside[..., 1:, 1:].copy(), values[:, :, 1:].copy(), x[:, 1:].copy()
-        for gap in range(length):
-            if gap:
-                back = gap - 1
-                shares[..., back, :gap], shares[..., back, gap:] = beside[..., back, :gap], ahead[..., back, gap:]
-                shares[..., :gap, back], shares[..., gap:, back] = beside[..., :gap, back], behind[..., gap:, back]
-                kept_values[:, :, back], kept[:, back] = values[:, :, back], x[:, back]
-            if len(rows := np.flatnonzero(omitted[:, gap])):
-                sums = (shares @ kept_values).swapaxes(1, 2)[rows]
-                mixed = (sums[..., :-1] / sums[..., -1:]).reshape(len(rows), length - 1, hidden)
-                yield rows, np.full(len(rows), gap), kept[rows], mixed
+            np.exp(np.subtract(table, asking[:, :, None], out=table), out=table)
+
+        # A last value of 1 adds up the shares themselves.
+        values = by_head(self._linear("b0.v", x)[0]).swapaxes(2, 3)
+        values = np.ascontiguousarray(np.concatenate([values, np.ones_like(values[:, :, :1])], axis=2))
+        positions = np.arange(length - 1)
+
+        def mixed(gaps: np.ndarray, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+            first, last = gaps[0], gaps[-1]
+            asking_before = beside[..., :-1, :last], ahead[..., :last]
+            asking_after = behind[..., first:], beside[..., 1:, first + 1 :]
+            before, after = _sums_around(gaps, values, asking_before, asking_after)
+            np.copyto(after[..., : last - first], before[..., first:], where=gaps[:-1] < gaps[:, None, None])
+            sums = np.concatenate([before[..., :first], after], axis=4)[rows, :, places]
+            return (sums[:, :, :-1] / sums[:, :, -1:]).reshape(len(rows), hidden, -1).swapaxes(1, 2)
+
+        for gaps in np.split(np.arange(length), range(_GAPS_AT_ONCE, length, _GAPS_AT_ONCE)):
+            rows, places = np.nonzero(omitted[:, gaps])
+            if len(rows):
+                kept = positions + (positions >= gaps[places, None])
+                yield rows, gaps[places], x[rows[:, None], kept], mixed(gaps, rows, places)
 
     def _rotated(self, name: str, x: np.ndarray, turns: np.ndarray) -> Step:
         y, back = self._linear(name, x, self._paired)

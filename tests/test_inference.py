@@ -7,6 +7,7 @@ import pytest
 
 from riskprint.model.weights import BACKBONE, CLASSIFIER, Architecture, Model, ModelError
 from riskprint.operators.examples import padded_examples
+from riskprint.operators.explanations import flag_reasons
 from riskprint.operators.external_models import external_outputs
 from riskprint.operators.inference import Scorer
 from riskprint.plans.scoring import CLASSIFIER_PARTS, scored_uploads
@@ -189,6 +190,17 @@ def test_flagged_lists_are_scored_without_each_of_their_apps(spark, messy_dir, p
     assert_same_rows(records(inference.explain_flagged_scores(spark, messy_dir)), expected)
 
 
+def test_repeated_rows_and_null_ids_get_the_same_reasons_and_lists_without_apps_get_none(spark):
+    model = Model.untrained(Architecture(30, 24, 8, 8, layers=2, heads=2, ffn_size=4), CLASSIFIER, seed=1)
+    apps, vocabulary = [*range(5, 25), 7], Vocabulary(tuple(f"app{number}" for number in range(25)))
+    given = [(1, apps), (1, apps), (None, apps), (2, None), (3, []), (4, [1, 0])]
+    rows = spark.createDataFrame(given, f"apply_no bigint, {TOKENS} array<int>")
+    found = flag_reasons(rows, Scorer(spark, model), vocabulary, threshold=0).collect()
+    anonymous = sorted(row[1:] for row in found if row.apply_no is None)
+    assert [row[1] for row in anonymous] == [*range(5, 25)]
+    assert sorted(row[1:] for row in found if row.apply_no is not None) == sorted(anonymous * 2)
+
+
 def test_a_safetensors_checkpoint_is_loaded(spark, tmp_path):
     model = Model.untrained(Architecture(30, 12, 2, 4, layers=2, heads=2, ffn_size=6), CLASSIFIER, seed=1)
     outer = {"emb_norm": "app_embeddings.LayerNorm", "proj": "app_embeddings.proj", "classifier": "classifier"}

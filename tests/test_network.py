@@ -125,6 +125,15 @@ def test_omissions_that_share_their_first_attention_equal_lists_encoded_afresh(l
     assert np.array_equal(network.openings_without(lists[2:3], omitted[2:3])[0], vectors[2], equal_nan=True)
 
 
+@pytest.mark.parametrize("length", [2, 3, 8, 9, 10, 16, 17, 200])
+def test_every_place_of_a_list_can_be_omitted_whatever_its_length(length):
+    network, tokens = Network(tiny_model(CLASSIFIER)), np.random.default_rng(length).integers(12, size=length)
+    afresh = [network.encode(np.delete(tokens, place)[None])[0][0, 0] for place in range(length)]
+    vectors = network.openings_without(np.array([tokens, tokens]), np.ones((2, length), bool))
+    np.testing.assert_allclose(vectors[0], afresh, atol=1e-12)
+    assert np.array_equal(vectors[0], vectors[1])
+
+
 def test_a_classifier_attends_from_only_the_openings_in_its_last_block(monkeypatch):
     model, attend, asking = tiny_model(CLASSIFIER), Network._attend, []
     input_ids, lengths = np.array([[2, 3, 2, 8, 9, 3, 2, 5, 5, 3]]), np.array([2, 4, 4])
@@ -186,6 +195,15 @@ def test_scoring_takes_no_more_memory_with_more_layers(dtype):
     assert peak(6) < 1.1 * peak(2)
 
 
+def test_omissions_hold_the_attention_of_one_long_list_at_a_time():
+    network, lists = Network(tiny_model(CLASSIFIER)), np.random.default_rng(10).integers(12, size=(5, 200))
+
+    def peak(count):
+        return peak_bytes(lambda: network.openings_without(lists[:count], np.ones((count, 200), bool)))
+
+    assert peak(5) < 1.5 * peak(1)
+
+
 @pytest.mark.parametrize("head", BATCHES)
 def test_training_holds_the_values_of_one_block_of_lists_at_a_time(head):
     model = Model.untrained(Architecture(12, 32, 32, 64, ffn_size=256), head, seed=1)
